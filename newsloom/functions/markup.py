@@ -1,0 +1,178 @@
+"""The per-page helper behind HTML selection: which elements a page has, and their text.
+
+Spark has no tolerant HTML reader, so this is the one step of collection that runs in Python.
+Unclosed elements end where a browser ends them. Two repairs of a browser are left out: an unclosed
+inline element is not reopened in the next block, and stray content is not moved out of a table.
+"""
+
+from __future__ import annotations
+
+import re
+from collections import defaultdict
+from collections.abc import Container
+from dataclasses import dataclass
+from html import unescape
+from html.entities import html5
+
+# Element groups of the HTML standard's tree construction rules.
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _HEADINGS | set(
+    """address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption
+    figure footer form header hgroup hr li main menu nav ol p pre section summary table ul
+    """.split()
+)
+_SCOPES = set("applet button caption marquee object table td template th".split())
+_SECTIONS = {"thead", "tbody", "tfoot"}
+_TABLE_PARENTS = {
+    **dict.fromkeys(_SECTIONS | {"caption", "colgroup"}, {"table"}),
+    "tr": _SECTIONS | {"table"},
+    **dict.fromkeys(("td", "th"), _SECTIONS | {"table", "tr"}),
+}
+_SPECIAL = _BLOCKS | _SCOPES | set(_TABLE_PARENTS)
+
+# Tag -> (the open elements that it ends, the elements that stop the search for them).
+_ENDED_BY_START = {
+    "a": ({"a"}, _SPECIAL),
+    "body": ({"head"}, ()),
+    "option": ({"option"}, _SPECIAL),
+    "li": ({"li"}, _SPECIAL - {"address", "div", "p"}),
+    **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _SPECIAL - {"address", "div", "p"})),
+}
+_ENDED_BY_END = {
+    **{name: ({name}, _SCOPES) for name in _SPECIAL},
+    **{name: ({name}, {"table"}) for name in (*_TABLE_PARENTS, "table")},
+    **dict.fromkeys(_HEADINGS, (_HEADINGS, _SCOPES)),
+    **dict.fromkeys(("body", "html"), ((), ())),
+    "li": ({"li"}, _SCOPES | {"ol", "ul"}),
+}
+
+_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
+_TEXT_THEN_MARKUP = re.compile(
+    rf"""((?:[^<]++|<(?![a-z!?/]))*+)
+    (?: <(script|style|title|textarea|iframe)(?=[\s/>])({_TAG_BODY})>
+            (.*?)(?:</\2(?=[\s/>])[^>]*+>?|\Z)      # an element that holds no markup
+      | <(/?)([a-z][^\s/>]*+)({_TAG_BODY})>         # a start or end tag
+      | <!--(?:-?>|.*?(?:--!?>|\Z))                 # a comment
+      | </?[a-z].* | <[^>]*+>? | \Z                 # a cut-off tag, a doctype or the end
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_CHARACTER_ENTITY = re.compile(r"&(#?[a-zA-Z0-9]+[;=]?)")
+
+
+@dataclass(slots=True, eq=False)
+class Element:
+    """One element. Its text is the page's text pieces from `start` up to `end`."""
+
+    name: str
+    tag_body: str
+    parent: Element | None
+    start: int
+    end: int | None = None
+
+    def attribute(self, wanted: str) -> str | None:
+        for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self.tag_body):
+            if name.lower() == wanted:
+                value = double_quoted or single_quoted or bare
+                return _CHARACTER_ENTITY.sub(_decode_entity, value) if "&" in value else value
+        return None
+
+    def nearest(self, candidates: Container[Element]) -> Element | None:
+        """The closest ancestor among `candidates`."""
+        ancestor = self.parent
+        while ancestor and ancestor not in candidates:
+            ancestor = ancestor.parent
+        return ancestor
+
+
+def _decode_entity(entity: re.Match) -> str:
+    """In an attribute, a query parameter such as &copy=1 or &currentpage=0 is no entity."""
+    return unescape(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
+
+
+class Page:
+    """The elements of one page in document order, and the pieces of text between its tags."""
+
+    def __init__(self, html: str) -> None:
+        self.pieces: list[str] = []
+        self.elements: list[Element] = []
+        self.by_name: dict[str, list[Element]] = defaultdict(list)
+        self._current = Element("", "", None, 0)
+        steps = _TEXT_THEN_MARKUP.findall(html.replace("\r\n", "\n").replace("\r", "\n"))
+        for text, opaque, opaque_body, content, slash, name, tag_body in steps:
+            if text:
+                self._add_text(text)
+            if slash:
+                self._end_tag(name.lower())
+            elif name:
+                self._start_tag(name.lower(), tag_body)
+            elif opaque:
+                self._open(opaque.lower(), opaque_body)
+                self._add_text(content)
+                self._close_below(self._current.parent)
+
+    def text(self, element: Element, without: list[Element] | None = None) -> str:
+        """All text below `element`, but for that of the disjoint descendants in `without`."""
+        start, kept = element.start, []
+        for nested in without or ():
+            kept += self.pieces[start : nested.start]
+            start = len(self.pieces) if nested.end is None else nested.end
+        return "".join(kept + self.pieces[start : element.end])
+
+    def _add_text(self, text: str) -> None:
+        name = self._current.name
+        if name in ("pre", "textarea") and self._current is self.elements[-1]:
+            if self._current.start == len(self.pieces):
+                text = text.removeprefix("\n")
+        literal = "&" not in text or name in ("script", "style", "iframe")
+        self.pieces.append(text if literal else unescape(text))
+
+    def _start_tag(self, name: str, tag_body: str) -> None:
+        if name in _TABLE_PARENTS:
+            parent = self._find_open(_TABLE_PARENTS[name], ())
+            if not parent:
+                return
+            self._close_below(parent)
+            if name in ("tr", "td", "th") and parent.name == "table":
+                self._open("tbody", "")
+            if name in ("td", "th") and parent.name != "tr":
+                self._open("tr", "")
+        if name in _ENDED_BY_START:
+            self._close(*_ENDED_BY_START[name])
+        if name in _BLOCKS:
+            self._close(("p",), _SCOPES)
+            if name in _HEADINGS and self._current.name in _HEADINGS:
+                self._close_below(self._current.parent)
+        self._open(name, tag_body)
+        if name in _VOID:
+            self._close_below(self._current.parent)
+
+    def _end_tag(self, name: str) -> None:
+        closed = self._close(*(_ENDED_BY_END.get(name) or ((name,), _SPECIAL)))
+        if not closed and name == "p":
+            self._open("p", "")
+            self._close_below(self._current.parent)
+
+    def _open(self, name: str, tag_body: str) -> None:
+        self._current = element = Element(name, tag_body, self._current, len(self.pieces))
+        self.elements.append(element)
+        self.by_name[name].append(element)
+
+    def _find_open(self, names: Container[str], barriers: Container[str]) -> Element | None:
+        element = self._current
+        while element and element.name not in names:
+            element = None if element.name in barriers else element.parent
+        return element
+
+    def _close(self, names: Container[str], barriers: Container[str]) -> bool:
+        element = self._find_open(names, barriers)
+        if element:
+            self._close_below(element.parent)
+        return element is not None
+
+    def _close_below(self, ancestor: Element) -> None:
+        while self._current is not ancestor:
+            self._current.end = len(self.pieces)
+            self._current = self._current.parent

@@ -1,0 +1,104 @@
+"""Annotates the `body` of any table of articles with tokens, word classes and entities."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from newsloom.functions.spans import entity_names, runs, with_texts
+from newsloom.functions.tokens import normalize, token_texts
+from newsloom.operators.segment import Segmenter
+from newsloom.operators.tagging import LinearTaggers
+from newsloom.schemas import ENTITY_KINDS, TASKS
+
+
+@dataclass(frozen=True)
+class Annotator:
+    """Segments each body once and runs all its taggers over the tokens, inside the article's row."""
+
+    segmenter: Segmenter
+    taggers: LinearTaggers
+
+    @property
+    def kinds(self) -> list[str]:
+        """The kinds of entities for which it has a tagger."""
+        return [task for task in self.taggers.tasks if task in ENTITY_KINDS]
+
+    def tag(self, articles: DataFrame) -> DataFrame:
+        """Add tokens and the taggers' decisions; they are null for a blank body."""
+        return self.taggers.tag(self.segmenter.segment(articles))
+
+    def entities(self, kind: str) -> Column:
+        """The start_pos, end_pos and text of each entity of `kind` in a tagged row."""
+        return with_texts(self.taggers.spans(kind), F.col("tokens"))
+
+    def names(self, kind: str) -> Column:
+        """The names of a tagged row's entities of `kind`, in order and with repeats."""
+        return entity_names(self.entities(kind))
+
+    def entity_lists(self) -> list[Column]:
+        """The columns ner_<kind> of a tagged row: its entities' texts in order."""
+        return [self.entities(kind)["text"].alias(f"ner_{kind}") for kind in self.kinds]
+
+    def annotate(self, articles: DataFrame) -> DataFrame:
+        """Add tokenized, pos_tags and the entity lists. Rows with a blank body get nulls."""
+        pos_tags = F.zip_with(
+            "tokens",
+            self.taggers.label_nos("pos"),
+            lambda token, label_no: F.struct(*self._pos_tag(token, label_no)),
+        )
+        return self.tag(articles).select(
+            *articles.columns,
+            F.col("tokens").alias("tokenized"),
+            pos_tags.alias("pos_tags"),
+            *self.entity_lists(),
+        )
+
+    def token_rows(self, articles: DataFrame, key: Sequence[str]) -> DataFrame:
+        """One row per token: `key`, pos, token, norm and its word class as tag."""
+        pairs = F.arrays_zip("tokens", self.taggers.label_nos("pos").alias("label_no"))
+        return (
+            self.tag(articles)
+            .select(*key, F.posexplode(pairs).alias("pos", "pair"))
+            .select(*key, "pos", *self._pos_tag(F.col("pair.tokens"), F.col("pair.label_no")))
+        )
+
+    def entity_rows(self, articles: DataFrame, key: Sequence[str]) -> DataFrame:
+        """One row per entity: `key`, kind, start_pos, end_pos, text."""
+        return _entity_rows(self.tag(articles), key, {k: self.entities(k) for k in self.kinds})
+
+    def name_rows(self, articles: DataFrame, key: Sequence[str], distinct: bool = False) -> DataFrame:
+        """One row per named entity, or per `distinct` name of an article: `key`, kind, name."""
+        names = {kind: self.names(kind) for kind in self.kinds}
+        if distinct:
+            names = {kind: F.array_distinct(found) for kind, found in names.items()}
+        by_kind = _by_kind(self.tag(articles), key, names)
+        return by_kind.select(*key, "kind", F.explode("found").alias("name"))
+
+    def _pos_tag(self, token: Column, label_no: Column) -> list[Column]:
+        tag = self.taggers.label_name("pos", label_no)
+        return [token.alias("token"), normalize(token).alias("norm"), tag.alias("tag")]
+
+
+def unpack_labels(labelled_docs: DataFrame) -> DataFrame:
+    """Hand-labelled documents with `tokens` as plain texts, gold_<task> labels and unit_starts."""
+    gold = {f"gold_{task}": F.col(f"tokens.{task}_tag") for task in TASKS}
+    return labelled_docs.withColumns(
+        {**gold, "unit_starts": F.col("tokens.unit_start"), "tokens": token_texts("tokens.token")}
+    )
+
+
+def gold_entities(docs: DataFrame, kinds: Sequence[str] = ENTITY_KINDS) -> DataFrame:
+    """The hand-made entities of `unpack_labels` rows: doc_id, kind, start_pos, end_pos, text."""
+    found = {kind: with_texts(runs(F.col(f"gold_{kind}")), F.col("tokens")) for kind in kinds}
+    return _entity_rows(docs, ["doc_id"], found)
+
+
+def _by_kind(docs: DataFrame, key: Sequence[str], arrays: Mapping[str, Column]) -> DataFrame:
+    kinds = [F.struct(F.lit(kind).alias("kind"), a.alias("found")) for kind, a in arrays.items()]
+    return docs.select(*key, F.inline(F.array(*kinds)))
+
+
+def _entity_rows(docs: DataFrame, key: Sequence[str], entities: Mapping[str, Column]) -> DataFrame:
+    return _by_kind(docs, key, entities).select(*key, "kind", F.inline("found"))

@@ -1,0 +1,167 @@
+"""Reports on the crawler: what it found, what it still has to fetch, and how its fetches went."""
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from newsloom.operators.extract import ARTICLE, LISTING, read_captures, read_listings
+from newsloom.operators.joins import first_row, join_summary, last_row
+from newsloom.operators.pages import FETCH_ORDER, is_good, with_run_date
+
+UNKNOWN_LAYOUT = "unknown"
+SESSION_GAP = dt.timedelta(minutes=30)
+FETCH_DEADLINE = dt.timedelta(hours=1)
+
+_SESSION_COUNTS = ("n_fetches", "n_articles", "n_failed")
+
+
+def listed_links(listings: DataFrame) -> DataFrame:
+    """One row per link of the result of `read_listings`, with link_pos and url."""
+    return listings.select("*", F.posexplode("links").alias("link_pos", "url")).drop("links")
+
+
+def sightings(listings: DataFrame) -> DataFrame:
+    """One row per listing capture and distinct url on it: listing_id, url, seen_at."""
+    return listings.select(
+        F.col("capture_id").alias("listing_id"),
+        F.explode(F.array_distinct("links")).alias("url"),
+        F.col("fetched_at").alias("seen_at"),
+    )
+
+
+def first_sightings(seen: DataFrame, *more: Column) -> DataFrame:
+    """Per url, its earliest sighting and the number of listings that link to it."""
+    n_listings = F.count("*").alias("n_listings")
+    return first_row(seen, ["url"], ["seen_at", "listing_id"], n_listings, *more).withColumnsRenamed(
+        {"seen_at": "first_seen_at", "listing_id": "first_capture_id"}
+    )
+
+
+def refetch_list(captures: DataFrame, sites: DataFrame) -> DataFrame:
+    """The linked URLs without any good capture, with how often they were linked and tried."""
+    linked = (
+        listed_links(read_listings(captures, sites))
+        .groupBy("url")
+        .agg(F.count("*").alias("n_links"), F.min("fetched_at").alias("first_linked_at"))
+    )
+    attempts = last_row(
+        captures.select("url", *FETCH_ORDER, "status", is_good().alias("good")).distinct(),
+        ["url"],
+        FETCH_ORDER,
+        F.count("*").alias("n_attempts"),
+        F.bool_or("good").alias("fetched"),
+    )
+    return (
+        linked.join(attempts, "url", "left")
+        .fillna({"n_attempts": 0, "fetched": False})
+        .where(~F.col("fetched"))
+        .select("url", "n_links", "first_linked_at", "n_attempts", F.col("status").alias("last_status"))
+    )
+
+
+def crawl_health(captures: DataFrame, sites: DataFrame) -> DataFrame:
+    """Fetches, failures and unreadable pages, rolled up from a site's day to the whole crawl."""
+    flagged = with_run_date(captures).withColumn("good", is_good())
+    good, kind = F.col("good"), F.col("kind")
+    has_links = F.coalesce(F.array_size("links") > 0, F.lit(False))
+    outcomes = {
+        "n_good": good,
+        "n_empty_listings": good & (kind == LISTING) & ~has_links,
+        "n_unreadable": good & (kind == ARTICLE) & F.col("missing").isNotNull(),
+    }
+    fetches = read_captures(flagged, sites, keep_other_sites=True).select(
+        "capture_id",
+        F.coalesce("layout", F.lit(UNKNOWN_LAYOUT)).alias("layout"),
+        "site",
+        "run_date",
+        "url",
+        *[outcome.alias(name) for name, outcome in outcomes.items()],
+    )
+    level = F.get(F.lit(["day", "site", "layout", "all"]), F.bit_count(F.grouping_id()))
+    return (
+        fetches.distinct()
+        .rollup("layout", "site", "run_date")
+        .agg(
+            level.alias("level"),
+            F.count("*").alias("n_fetches"),
+            F.count_distinct("url").alias("n_urls"),
+            *[F.count_if(name).alias(name) for name in outcomes],
+        )
+        .select("level", "layout", "site", "run_date", "n_fetches", "n_urls", *outcomes)
+    )
+
+
+def time_slot(instant: Column | str, width: dt.timedelta) -> Column:
+    """The number of the interval of `width` that holds `instant`."""
+    return F.floor(F.unix_seconds(instant) / int(width.total_seconds()))
+
+
+def activity_slots(captures: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
+    """Each site's fetches summed up per interval of `gap`. Also works on a stream.
+
+    No session can end inside such an interval, so these rows are all that `crawl_sessions` needs,
+    and a busy site has no more of them than a quiet one.
+    """
+    fetches = captures.select("capture_id", "site", "fetched_at", "kind", is_good().alias("good"))
+    return (
+        fetches.dropDuplicates(["capture_id"])
+        .groupBy("site", time_slot("fetched_at", gap).alias("slot"))
+        .agg(
+            F.min("fetched_at").alias("started_at"),
+            F.max("fetched_at").alias("ended_at"),
+            F.count("*").alias("n_fetches"),
+            F.count_if(F.col("kind") == ARTICLE).alias("n_articles"),
+            F.count_if(~F.col("good")).alias("n_failed"),
+        )
+    )
+
+
+def crawl_sessions(slots: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
+    """Join a site's `activity_slots` into sessions; a pause of more than `gap` starts a new one."""
+    in_time = Window.partitionBy("site").orderBy("slot")
+    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_time))
+    return (
+        slots.withColumn("is_start", pause > gap // dt.timedelta(microseconds=1))
+        .withColumn("session_no", F.count_if("is_start").over(in_time))
+        .groupBy("site", "session_no")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            *[F.sum(name).alias(name) for name in _SESSION_COUNTS],
+        )
+        .drop("session_no")
+    )
+
+
+def match_fetches(
+    seen: DataFrame, fetches: DataFrame, deadline: dt.timedelta = FETCH_DEADLINE
+) -> DataFrame:
+    """Add to each sighting the first of `fetches` (url, page_id, fetched_at) within `deadline`.
+
+    This is an as-of join by sorting: sightings and fetches of one url and time slot are put on a
+    common line of distinct instants, so no sighting is ever paired with more than one fetch.
+    """
+    slot_of_fetch = time_slot("fetched_at", deadline)
+    fetch_times = fetches.select(
+        "url",
+        F.explode(F.array(slot_of_fetch, slot_of_fetch - 1)).alias("slot"),
+        F.col("fetched_at").alias("seen_at"),
+        F.struct("fetched_at", "page_id").alias("fetch"),
+    )
+    seen = seen.withColumn("slot", time_slot("seen_at", deadline))
+    instant = ["url", "slot", "seen_at"]
+    from_now_on = Window.partitionBy("url", "slot").orderBy(F.desc("seen_at"))
+    upcoming = (
+        fetch_times.unionByName(seen.select(*instant), allowMissingColumns=True)
+        .groupBy(*instant)
+        .agg(F.min("fetch").alias("fetch"))
+        .withColumn("fetch", F.min("fetch").over(from_now_on))
+        .where(
+            F.unix_micros("fetch.fetched_at") - F.unix_micros("seen_at")
+            <= deadline // dt.timedelta(microseconds=1)
+        )
+    )
+    return join_summary(seen, upcoming, instant, "left").select(
+        "listing_id", "url", "seen_at", "fetch.page_id", "fetch.fetched_at"
+    )

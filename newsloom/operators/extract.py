@@ -1,0 +1,142 @@
+"""Reads captured pages by their site's layout: listings into links, articles into records.
+
+Pages are read where they are scanned, and only the much smaller results are shuffled.
+"""
+
+from collections import defaultdict
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from newsloom.functions.arrays import first
+from newsloom.functions.dates import local_day, thai_date
+from newsloom.functions.text import strip
+from newsloom.operators.html import Rule, select_blocks, select_from_all
+from newsloom.operators.layouts import LAYOUTS, Layout, lead_and_body
+from newsloom.operators.pages import is_good
+from newsloom.schemas import RECORD_FIELDS, STRIPPED_FIELDS
+
+LISTING, ARTICLE = "listing", "article"
+ALL_LAYOUTS = tuple(LAYOUTS)
+
+
+def read_captures(
+    captures: DataFrame,
+    sites: DataFrame,
+    layouts: Collection[str] = ALL_LAYOUTS,
+    kinds: Collection[str] = (LISTING, ARTICLE),
+    keep_other_sites: bool = False,
+) -> DataFrame:
+    """Replace each capture's html by its layout and by what the page says.
+
+    Listings get `links`, their article URLs in order. Articles get the record's fields,
+    published_at, and `missing`, which names the required element that the page lacks and is null
+    for a record. Failed fetches, and captures of other kinds or layouts, are passed on unread.
+    """
+    rule_sets = {}
+    for name in layouts:
+        layout = LAYOUTS[name]
+        listing_rules = {"links": Rule("a", within=layout.link_holders, attribute="href")}
+        rules = {LISTING: listing_rules, ARTICLE: layout.article_rules}
+        rule_sets.update({f"{name} {kind}": rules[kind] for kind in kinds})
+
+    if keep_other_sites:
+        captures = captures.join(sites, "site", "left")
+    else:
+        captures = captures.join(sites.where(F.col("layout").isin(*layouts)), "site")
+    rule_set = F.concat_ws(" ", "layout", "kind")
+    blocks = select_blocks(rule_sets, rule_set, F.when(is_good(), F.col("html")))
+    columns = {}
+    if LISTING in kinds:
+        columns["links"] = _by_layout({name: _links(LAYOUTS[name]) for name in layouts})
+    if ARTICLE in kinds:
+        columns |= _record(layouts)
+    return captures.withColumn("blocks", blocks).withColumns(columns).drop("html", "blocks")
+
+
+def _by_layout(choices: dict[str, Column], data_type: str = "string") -> Column:
+    chosen = None
+    for name, value in choices.items():
+        chosen = (F if chosen is None else chosen).when(F.expr(f"layout = '{name}'"), value)
+    return F.lit(None).cast(data_type) if chosen is None else chosen
+
+
+def _links(layout: Layout) -> Column:
+    def target(anchors: Column) -> Column:
+        anchor = first(anchors)
+        url = anchor["attribute"]
+        if layout.relative_links:
+            url = F.concat(F.lit("https://"), "site", url)
+        return F.when(anchor["text"] == layout.link_label, url) if layout.link_label else url
+
+    return F.array_compact(F.transform(F.col("blocks")["links"], target))
+
+
+def _record(layouts: Collection[str]) -> dict[str, Column]:
+    blocks = F.col("blocks")
+    choices: dict[str, dict[str, Column]] = defaultdict(dict)
+    for name in layouts:
+        reading = LAYOUTS[name].read(blocks, F.col("site"))
+        absent = [F.when(F.isnull(value), element) for element, value in reading.required.items()]
+        for field, value in {**reading.fields, "missing": F.coalesce(*absent)}.items():
+            choices[field][name] = value
+
+    published_at = _by_layout(choices["published_at"], "timestamp")
+    was_read = blocks.isNotNull() & (F.col("kind") == ARTICLE)
+    return {
+        "source": _by_layout(choices["source"]),
+        **{field: strip(_by_layout(choices[field])) for field in STRIPPED_FIELDS},
+        "news_date": F.coalesce(
+            local_day(published_at), thai_date(_by_layout(choices["thai_date"]))
+        ),
+        "published_at": published_at,
+        "missing": F.when(was_read, _by_layout(choices["missing"])).otherwise("article content"),
+    }
+
+
+def read_articles(
+    captures: DataFrame, sites: DataFrame, layouts: Collection[str] = ALL_LAYOUTS
+) -> DataFrame:
+    """One row per good article capture_id with its record, or with what is `missing`.
+
+    Also works on a stream, where the ids seen so far are kept as state.
+    """
+    pages = captures.where(is_good() & (F.col("kind") == ARTICLE))
+    return (
+        read_captures(pages, sites, layouts, [ARTICLE])
+        .select("capture_id", "layout", "site", "url", *RECORD_FIELDS, "published_at", "missing")
+        .dropDuplicates(["capture_id"])
+    )
+
+
+def read_listings(
+    captures: DataFrame, sites: DataFrame, layouts: Collection[str] = ALL_LAYOUTS
+) -> DataFrame:
+    """One row per good listing capture_id: site, fetched_at and links. Also works on a stream."""
+    pages = captures.where(is_good() & (F.col("kind") == LISTING))
+    return (
+        read_captures(pages, sites, layouts, [LISTING])
+        .select("capture_id", "site", "fetched_at", "links")
+        .dropDuplicates(["capture_id"])
+    )
+
+
+def read_plain_pages(pages: DataFrame) -> DataFrame:
+    """Title, lead and body from the first article element, for sites without a layout."""
+    rules = {"title": Rule("h1", within="article"), "paragraphs": Rule("p", within="article")}
+    blocks = F.col("blocks")
+    texts = F.col("texts")
+    lead, body = lead_and_body(texts)
+    return (
+        pages.select("page_id", "url", select_from_all(rules, F.col("html")).alias("blocks"))
+        .withColumn("texts", F.array_remove(first(blocks["paragraphs"])["text"], ""))
+        .select(
+            "page_id",
+            "url",
+            strip(first(first(blocks["title"]))["text"]).alias("title"),
+            strip(lead).alias("subtitle"),
+            F.when(lead.isNotNull(), strip(body)).alias("body"),
+            F.coalesce(F.array_size(texts), F.lit(0)).alias("n_paragraphs"),
+        )
+    )

@@ -1,0 +1,97 @@
+"""Facts read from the entities of single articles: amounts, who did what, and upcoming dates."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from newsloom.functions.arrays import first
+from newsloom.functions.dates import thai_date
+from newsloom.functions.money import money
+from newsloom.functions.spans import entity_name
+from newsloom.operators.annotate import Annotator
+
+# Events of an article, in the order in which they count at one position.
+_AMOUNT_STARTS, _VERB, _NEWLINE, _ORGANIZATION_ENDS = range(4)
+
+
+def money_amounts(articles: DataFrame, annotator: Annotator) -> DataFrame:
+    """Each currency entity with its currency and amount, which are null if it is unreadable."""
+    return (
+        annotator.tag(articles)
+        .select("article_id", F.inline(annotator.entities("cur")))
+        .withColumn("money", money(F.col("text")))
+        .select("article_id", "start_pos", "text", "money.*")
+    )
+
+
+def amount_facts(articles: DataFrame, annotator: Annotator) -> DataFrame:
+    """Organisation, verb and amount, where the three follow each other on one line.
+
+    An article's events are scanned once in order. Each organisation opens a stretch that lasts
+    until the next, and an amount is a fact if its stretch has had a verb but no newline so far.
+    """
+
+    def event(position: Column, kind: int, text: Column) -> Column:
+        return F.struct(position.alias("pos"), F.lit(kind).alias("event"), text.alias("text"))
+
+    def entity_events(kind: str, edge: str, event_kind: int) -> Column:
+        return F.transform(
+            annotator.entities(kind), lambda e: event(e[edge], event_kind, entity_name(e["text"]))
+        )
+
+    tokens = F.col("tokens")
+    events = F.concat(
+        entity_events("cur", "start_pos", _AMOUNT_STARTS),
+        entity_events("org", "end_pos", _ORGANIZATION_ENDS),
+        F.transform(tokens, lambda t, at: F.when(t == "\n", event(at, _NEWLINE, t))),
+        F.transform(
+            annotator.taggers.labels("pos"),
+            lambda tag, at: F.when(tag == "VERB", event(at, _VERB, tokens[at])),
+        ),
+    )
+    in_article = Window.partitionBy("article_id").orderBy("pos", "event")
+    in_stretch = Window.partitionBy("article_id", "stretch").orderBy("pos", "event")
+
+    def first_text(kind: int) -> Column:
+        return F.first(F.when(F.col("event") == kind, F.col("text")), True).over(in_stretch)
+
+    return (
+        annotator.tag(articles)
+        .select("article_id", F.inline(events))
+        .where(F.isnotnull("text"))
+        .withColumn("stretch", F.count_if(F.col("event") == _ORGANIZATION_ENDS).over(in_article))
+        .withColumns(
+            {
+                "organization": first_text(_ORGANIZATION_ENDS),
+                "verb": first_text(_VERB),
+                "newline": first_text(_NEWLINE),
+            }
+        )
+        .where((F.col("event") == _AMOUNT_STARTS) & F.isnull("newline"))
+        .dropna(subset=["organization", "verb"])
+        .select(
+            "article_id",
+            F.col("pos").alias("amount_pos"),
+            "organization",
+            "verb",
+            F.col("text").alias("amount_text"),
+        )
+    )
+
+
+def event_calendar(articles: DataFrame, annotator: Annotator) -> DataFrame:
+    """The dates after publication that articles give, under each one's first organisation."""
+    dates = F.array_distinct(F.transform(annotator.names("dat"), lambda text: thai_date(text)))
+    return (
+        annotator.tag(articles.where(F.isnotnull("news_date")))
+        .select(
+            "news_date", first(annotator.names("org")).alias("organization"), dates.alias("dates")
+        )
+        .select("news_date", "organization", F.explode_outer("dates").alias("event_date"))
+        .where(F.when(F.isnotnull("organization"), F.col("event_date")) > F.col("news_date"))
+        .groupBy("organization", "event_date")
+        .agg(
+            F.count("*").alias("n_articles"),
+            F.min("news_date").alias("first_reported"),
+            F.max("news_date").alias("last_reported"),
+        )
+    )

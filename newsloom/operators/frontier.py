@@ -1,0 +1,124 @@
+"""Which listing pages to read: category pages, exchange searches and their result pages."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from newsloom.functions.arrays import first
+from newsloom.operators.html import Rule, select_from_all
+from newsloom.operators.joins import first_row, join_summary
+from newsloom.operators.ordering import number_rows
+from newsloom.operators.pages import FETCH_ORDER, PAGE_KEY, good_captures, latest_of_day
+
+# The sites' listing URLs. Braces name the column whose value is inserted.
+CATEGORY_URLS = {
+    "blog": "https://{site}/archives/category/{category}/page/{page_no}",
+    "newspaper": "http://{site}/{category}/list/{page_no}",
+}
+TODAY_URL = "https://{site}/set/todaynews.do?period=all&language=th&country=TH"
+SEARCH_URL = (
+    "https://{site}/set/newslist.do?to={to_date}&headline="
+    "&submit=%E0%B8%84%E0%B9%89%E0%B8%99%E0%B8%AB%E0%B8%B2&symbol={company}&source="
+    "&newsGroupId=&securityType=&currentpage=0&language=th&from={from_date}&country=TH"
+)
+WIRE_URL = "https://{site}/stock-latest/{run_date}"
+
+# The listing pages of each category that the daily job reads.
+DAILY_PAGE_RANGES = {"blog": range(1, 4), "newspaper": range(1, 5)}
+
+_PAGE_PARAMETER = "currentpage="
+_PAGINATION_BAR = {"bar": Rule("li", within="nav[class='pagination-set text-center']")}
+
+
+def fill_url(template: str) -> Column:
+    """`template` with its columns' values inserted as they are; null is inserted as nothing."""
+    parts = []
+    for piece in template.split("}"):
+        literal, _, column = piece.partition("{")
+        parts += [F.lit(literal), column] if column else [F.lit(literal)]
+    return F.concat_ws("", *parts)
+
+
+def _distinct_categories(
+    categories: DataFrame, sites: DataFrame, page_ranges: Mapping[str, range]
+) -> DataFrame:
+    unknown = set(page_ranges) - set(CATEGORY_URLS)
+    if unknown:
+        raise ValueError(f"these layouts have no category pages: {sorted(unknown)}")
+    configured = categories.join(sites.where(F.col("layout").isin(*page_ranges)), "site")
+    return first_row(configured, ["site", "layout", "category"], ["config_id", "cat_pos"])
+
+
+def _with_pages(categories: DataFrame, page_ranges: Mapping[str, range]) -> DataFrame:
+    def per_layout(value_of) -> Column:
+        choices = [F.when(F.col("layout") == name, value_of(name)) for name in CATEGORY_URLS]
+        return F.coalesce(*choices)
+
+    pages = per_layout(lambda name: F.lit(list(page_ranges.get(name, ()))).cast("array<int>"))
+    return categories.select(
+        "*", F.size(pages).alias("n_pages"), F.posexplode(pages).alias("page_pos", "page_no")
+    ).withColumn("url", per_layout(lambda name: fill_url(CATEGORY_URLS[name])))
+
+
+def category_pages(
+    categories: DataFrame, sites: DataFrame, page_ranges: Mapping[str, range] = DAILY_PAGE_RANGES
+) -> DataFrame:
+    """One url per site, distinct category and page_no; config_id and cat_pos give their order."""
+    return _with_pages(_distinct_categories(categories, sites, page_ranges), page_ranges).select(
+        "site", "layout", "category", "config_id", "cat_pos", "page_no", "url"
+    )
+
+
+def category_frontier(
+    categories: DataFrame, sites: DataFrame, page_ranges: Mapping[str, range] = DAILY_PAGE_RANGES
+) -> DataFrame:
+    """`category_pages` with list_ord, which numbers each site's pages from 0 in crawling order."""
+    distinct = _distinct_categories(categories, sites, page_ranges)
+    numbered = number_rows(distinct, ["site"], ["config_id", "cat_pos"], "category_no")
+    list_ord = F.col("category_no") * F.col("n_pages") + F.col("page_pos")
+    return _with_pages(numbered, page_ranges).select(
+        "site", "category", "page_no", "layout", list_ord.cast("int").alias("list_ord"), "url"
+    )
+
+
+def today_pages(sites: DataFrame) -> DataFrame:
+    """The url of each exchange site's list of the day's notices."""
+    return sites.where(F.col("layout") == "exchange").withColumn("url", fill_url(TODAY_URL))
+
+
+def search_frontier(searches: DataFrame) -> DataFrame:
+    """The first result page of each request for notices: search_id, site, url."""
+    url = F.when(F.col("today"), fill_url(TODAY_URL)).otherwise(fill_url(SEARCH_URL))
+    return searches.select("search_id", "site", url.alias("url"))
+
+
+def search_pages(searches: DataFrame, captures: DataFrame) -> DataFrame:
+    """Every result page of each search on each day that its first page was captured.
+
+    Returns search_id, site, run_date, page_no, url and n_pages. The first page's pagination bar
+    has one entry for each further page.
+    """
+    frontier = search_frontier(searches)
+    n_entries = F.array_size(first(select_from_all(_PAGINATION_BAR, F.col("html"))["bar"]))
+    first_pages = latest_of_day(
+        good_captures(captures)
+        # Every search URL ends like this, which spares the join nearly all of the html.
+        .where(F.col("url").endswith(SEARCH_URL.rpartition("}")[2]))
+        .join(frontier, "url", "left_semi")
+        .select(*PAGE_KEY, *FETCH_ORDER, n_entries.alias("n_entries"))
+    )
+    page_zero = F.lit(f"{_PAGE_PARAMETER}0")
+    last_page = F.coalesce(F.when(F.contains("url", page_zero), F.col("n_entries")), F.lit(0))
+    return (
+        join_summary(frontier, first_pages, ["url"])
+        .select("*", F.explode(F.sequence(F.lit(0), last_page)).alias("page_no"))
+        .select(
+            "search_id",
+            "site",
+            "run_date",
+            "page_no",
+            F.replace("url", page_zero, F.concat(F.lit(_PAGE_PARAMETER), "page_no")).alias("url"),
+            (last_page + 1).alias("n_pages"),
+        )
+    )

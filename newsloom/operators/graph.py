@@ -1,0 +1,148 @@
+"""The network of names that articles mention together, analysed without listing its pairs.
+
+An article with m names stands for m * m links, so the graph is kept as the articles' name sets.
+Ranking passes scores through these sets at a cost of m. Neighbourhoods are combined as 64-bit
+masks over names numbered by frequency, which puts the names that meet most into the same masks.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from newsloom.operators.components import connected_components
+from newsloom.operators.joins import join_summary
+from newsloom.operators.ordering import number_rows
+from newsloom.runtime import materialize
+
+MAX_BROADCAST_NODES = 2_000_000
+
+_BITS = 64
+_SALTS = 1024
+_ITERATIONS_PER_CHECKPOINT = 4
+
+
+class MentionGraph:
+    """Built from rows of article_id and `names`, an array that may have repeats."""
+
+    def __init__(self, articles: DataFrame) -> None:
+        name_sets = articles.groupBy(F.sort_array(F.array_distinct("names")).alias("names")).agg(
+            F.min("article_id").alias("set_id"), F.count("*").alias("n_articles")
+        )
+        members = materialize(
+            name_sets.select(
+                "set_id",
+                "n_articles",
+                (F.size("names") - 1).alias("n_others"),
+                F.explode("names").alias("name"),
+            )
+        )
+        names = members.groupBy("name").agg(
+            F.sum(F.col("n_articles") * F.col("n_others")).alias("strength"),
+            (-F.count("*")).alias("rarity"),
+        )
+        self._nodes = materialize(number_rows(names, [], ["rarity", "name"], "node").drop("rarity"))
+        self._members = members.where(F.col("n_others") > 0).join(self._nodes, "name")
+
+    def rank(
+        self, iterations: int = 20, damping: float = 0.85, max_broadcast: int = MAX_BROADCAST_NODES
+    ) -> DataFrame:
+        """Weighted PageRank: name, n_neighbors, score. Names without links spread theirs evenly."""
+        n_nodes, n_lone = self._nodes.agg(F.count("*"), F.count_if(F.col("strength") == 0)).first()
+        even_share = 1 / max(n_nodes, 1)
+        members = materialize(self._members.select("set_id", "n_articles", "node", "strength"))
+        by_set = members.repartition("set_id")
+        share = F.col("score") / F.col("strength")
+        from_others = F.sum(share).over(Window.partitionBy("set_id")) - share
+
+        # All lone names have the same score, which is also what every name gets for free.
+        scores, base = None, even_share
+        for iteration in range(1, iterations + 1):
+            if scores is None:
+                scored = by_set.withColumn("score", F.lit(even_share))
+            elif n_nodes <= max_broadcast:
+                scored = by_set.join(F.broadcast(scores), "node")
+            else:
+                scored = join_summary(members, scores, ["node"])
+            base = (1 - damping + damping * n_lone * base) * even_share
+            scores = (
+                scored.select("node", (F.col("n_articles") * from_others).alias("received"))
+                .groupBy("node")
+                .agg((base + damping * F.sum("received")).alias("score"))
+            )
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+                scores = materialize(scores)
+
+        degrees = (
+            _neighbour_masks(members)
+            .groupBy("node", "block")
+            .agg(F.bit_or("mask").alias("mask"))
+            .groupBy("node")
+            .agg((F.sum(F.bit_count("mask")) - 1).alias("n_neighbors"))
+        )
+        return (
+            self._nodes.join(degrees, "node", "left")
+            .join(scores, "node", "left")
+            .fillna({"n_neighbors": 0, "score": base})
+            .select("name", "n_neighbors", "score")
+        )
+
+    def groups(self) -> DataFrame:
+        """Components of the names that share two or more articles: name, group_name, group_size."""
+        masks = _neighbour_masks(self._members).withColumns(
+            {
+                "repeated": F.when(F.col("n_articles") > 1, F.col("mask")).otherwise(0),
+                "salt": F.pmod(F.xxhash64("set_id"), F.lit(_SALTS)),
+            }
+        )
+        partners = _overlap(_overlap(masks, ["node", "block", "salt"]), ["node", "block"])
+        # Tying a name and its partners to the lowest partner keeps the components with few edges.
+        edges = (
+            partners.where(F.col("repeated") != 0)
+            .select("node", _nodes_in("repeated").alias("partners"))
+            .select(
+                F.array_min("partners").alias("a"),
+                F.explode(F.array_append("partners", F.col("node"))).alias("b"),
+            )
+        )
+        placed = self._nodes.join(connected_components(edges), "node", "left").select(
+            "name", F.coalesce("component", "node").alias("component")
+        )
+        groups = placed.groupBy("component").agg(
+            F.min("name").alias("group_name"), F.count("*").alias("group_size")
+        )
+        return join_summary(placed, groups, ["component"]).drop("component")
+
+
+def _nodes_in(mask: str) -> Column:
+    set_bits = F.filter(F.sequence(F.lit(0), F.lit(_BITS - 1)), lambda bit: F.getbit(mask, bit) == 1)
+    return F.transform(set_bits, lambda bit: F.col("block") * _BITS + bit)
+
+
+def _neighbour_masks(members: DataFrame) -> DataFrame:
+    """For each node of each name set, the set's nodes (itself included) as rows of block, mask.
+
+    A set is shuffled apart block by block before it is unfolded, so a huge one shares out evenly.
+    """
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("node") % _BITS).cast("int"))
+    return (
+        members.groupBy("set_id", "n_articles", F.floor(F.col("node") / _BITS).alias("block"))
+        .agg(F.bit_or(own_bit).alias("mask"))
+        .groupBy("set_id", "n_articles")
+        .agg(F.collect_list(F.struct("block", "mask")).alias("masks"))
+        .select("*", F.inline("masks"))
+        .repartition("set_id", "block")
+        .select("set_id", "n_articles", "masks", F.explode(_nodes_in("mask")).alias("node"))
+        .select("set_id", "n_articles", "node", F.inline("masks"))
+    )
+
+
+def _overlap(masks: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per `key`, the bits that are in any `mask`, and those that are `repeated` among them."""
+    before = Window.partitionBy(*key).orderBy("mask").rowsBetween(Window.unboundedPreceding, -1)
+    seen_before = F.coalesce(F.bit_or("mask").over(before), F.lit(0)).bitwiseAND(F.col("mask"))
+    return (
+        masks.withColumn("repeated", F.col("repeated").bitwiseOR(seen_before))
+        .groupBy(*key)
+        .agg(F.bit_or("mask").alias("mask"), F.bit_or("repeated").alias("repeated"))
+    )

@@ -1,0 +1,159 @@
+"""Selects elements from pages under a rule set, one Arrow batch of pages at a time.
+
+Only selection happens in Python. What the selected blocks mean (first or last, kept or dropped,
+lead or body) is decided by column expressions on the result.
+"""
+
+import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from newsloom.functions.markup import Element, Page
+
+_BLOCK = pa.struct({"element": pa.string(), "text": pa.string(), "attribute": pa.string()})
+_FIELDS = pa.map_(pa.string(), pa.list_(pa.list_(_BLOCK)))
+
+_TEST = r"""\.([\w-]+)|#([\w-]+)|\[([\w-]+)=["']([^"']*)["']\]"""
+_STEP = rf"(?=[^\s,])([\w-]*|\*)((?:{_TEST})*)(?![^\s,])"
+
+
+@dataclass(frozen=True)
+class _Step:
+    """One compound selector: a tag name, class names and exact attribute values."""
+
+    name: str
+    classes: tuple[str, ...]
+    attributes: tuple[tuple[str, str], ...]
+
+    def find(self, page: Page) -> list[Element]:
+        found = page.by_name.get(self.name, []) if self.name else page.elements
+        for wanted in self.classes:
+            found = [e for e in found if wanted in (e.attribute("class") or "").split()]
+        for name, value in self.attributes:
+            found = [e for e in found if e.tag_body and e.attribute(name) == value]
+        return found
+
+
+class Selector:
+    """CSS selection by tag, .class, #id and [name='value'], with ancestors and alternatives."""
+
+    def __init__(self, css: str) -> None:
+        if not re.fullmatch(rf"\s*(?:{_STEP}\s*)+(?:,\s*(?:{_STEP}\s*)+)*", css):
+            raise ValueError(f"unsupported selector: {css!r}")
+        self._chains: list[list[_Step]] = [[]]
+        for part in re.finditer(f",|{_STEP}", css):
+            if part[0] == ",":
+                self._chains.append([])
+                continue
+            tests = re.findall(_TEST, part[2])
+            classes = tuple(class_name for class_name, *_ in tests if class_name)
+            exact = tuple((name or "id", id_ or value) for cls, id_, name, value in tests if not cls)
+            self._chains[-1].append(_Step(part[1].lower().strip("*"), classes, exact))
+
+    def find(self, page: Page) -> list[Element]:
+        """The matching elements in document order, each once."""
+        matches: list[Element] = []
+        for outermost, *inner in self._chains:
+            found = outermost.find(page)
+            for step in inner:
+                ancestors = set(found)
+                found = [e for e in step.find(page) if e.nearest(ancestors)] if found else []
+            matches += found
+        if len(self._chains) == 1:
+            return matches
+        matched = set(matches)
+        return [element for element in page.elements if element in matched]
+
+
+@dataclass
+class Rule:
+    """What to select for one field.
+
+    The result has one list of blocks per element that matches `within`, or a single list for the
+    whole page. Each block carries the value of `attribute`. With `own_text`, text inside a nested
+    match belongs to that match only.
+    """
+
+    css: str
+    within: str | None = None
+    attribute: str | None = None
+    own_text: bool = False
+    _targets: Selector = field(init=False, repr=False)
+    _scopes: Selector | None = field(init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        self._targets = Selector(self.css)
+        self._scopes = Selector(self.within) if self.within else None
+
+    def apply(self, page: Page) -> list[list[tuple]]:
+        targets = self._targets.find(page)
+        nested = defaultdict(list)
+        if self.own_text:
+            matched = set(targets)
+            for target in targets:
+                nested[target.nearest(matched)].append(target)
+
+        def block(element: Element) -> tuple:
+            value = element.attribute(self.attribute) if self.attribute else None
+            return element.name, page.text(element, nested.get(element)), value
+
+        if self._scopes is None:
+            return [[block(target) for target in targets]]
+        groups = {scope: [] for scope in self._scopes.find(page)}
+        for target in targets:
+            scope = target
+            while scope := scope.nearest(groups):
+                groups[scope].append(block(target))
+        return list(groups.values())
+
+
+def select_blocks(
+    rule_sets: Mapping[str, Mapping[str, Rule]], rule_set: Column, html: Column
+) -> Column:
+    """Read each page once, under the rule set that its row names.
+
+    Returns a map from field to lists of blocks (element, text, attribute). A row without html or
+    without a known rule set gives null, and its page is not sent to Python.
+    """
+
+    def read(name: str, markup: str | None) -> list[tuple] | None:
+        if markup is None:
+            return None
+        page = Page(markup)
+        return [(field_name, rule.apply(page)) for field_name, rule in rule_sets[name].items()]
+
+    @F.arrow_udf(from_arrow_type(_FIELDS))
+    def read_pages(names: pa.Array, pages: pa.Array) -> pa.Array:
+        return pa.array(list(map(read, names.to_pylist(), pages.to_pylist())), _FIELDS)
+
+    wanted = F.when(rule_set.isin(*rule_sets), F.make_valid_utf8(html))
+    # Without the mark, a filter on the result would be pushed down and read every page again.
+    return read_pages.asNondeterministic()(rule_set, wanted)
+
+
+def select_from_all(rules: Mapping[str, Rule], html: Column) -> Column:
+    """`select_blocks` with the same rules for every page."""
+    return select_blocks({"all": rules}, F.lit("all"), html)
+
+
+def html_blocks(pages: DataFrame, key: Sequence[str], selectors: Mapping[str, str]) -> DataFrame:
+    """One row per page, field and matching element: `key`, field, pos, element, text, href.
+
+    Rows with equal `key` are copies. They are merged after reading, so no html is shuffled.
+    """
+    rules = {name: Rule(css, attribute="href") for name, css in selectors.items()}
+    return (
+        pages.select(*key, select_from_all(rules, F.col("html")).alias("fields"))
+        .select(*key, F.map_entries("fields").alias("fields"))
+        .dropDuplicates(list(key))
+        .select(*key, F.inline("fields").alias("field", "blocks"))
+        .select(*key, "field", F.posexplode(F.col("blocks")[0]).alias("pos", "block"))
+        .select(*key, "field", "pos", "block.*")
+        .withColumnRenamed("attribute", "href")
+    )

@@ -1,0 +1,61 @@
+"""What the linear and the neural taggers share when they score an Arrow batch of documents."""
+
+from collections.abc import Iterator, Mapping
+
+import numpy as np
+import pyarrow as pa
+
+from newsloom.functions.tokens import NORMALIZED_TASKS, normalize_text
+from newsloom.sources.taggers import UNKNOWN_TOKEN
+
+# Models beyond these sizes are not broadcast; their tables are joined to the tokens instead.
+MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_VALUES = 32_000_000
+
+_TOKENS_PER_CHUNK = 16_384
+
+
+class TokenBatch:
+    """The tokens of several documents laid end to end, as `codes` into their `distinct` texts.
+
+    Anything that depends only on a token's text is thus computed once per distinct text.
+    """
+
+    def __init__(self, documents: pa.Array) -> None:
+        encoded = documents.flatten().fill_null("").dictionary_encode()
+        self.distinct: list[str] = encoded.dictionary.to_pylist()
+        self.codes: np.ndarray = encoded.indices.to_numpy()
+        lengths = documents.value_lengths().fill_null(0).to_numpy()
+        self.offsets: np.ndarray = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        self._document_of = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        self._is_null = documents.is_null()
+        self._neighbours = {0: self.codes}
+
+    def forms(self, task: str) -> list[str]:
+        """The distinct texts as the tagger of `task` reads them."""
+        return list(map(normalize_text, self.distinct)) if task in NORMALIZED_TASKS else self.distinct
+
+    def neighbours(self, shift: int) -> np.ndarray:
+        """The code of the token `shift` places on; len(distinct) beyond the document's ends."""
+        if shift not in self._neighbours:
+            at = np.arange(len(self.codes)) + shift
+            clipped = at.clip(0, len(self.codes) - 1)
+            inside = (at == clipped) & (self._document_of[clipped] == self._document_of)
+            self._neighbours[shift] = np.where(inside, self.codes[clipped], len(self.distinct))
+        return self._neighbours[shift]
+
+    def chunks(self) -> Iterator[slice]:
+        """Ranges of tokens small enough for their score matrix to stay in the CPU cache."""
+        for start in range(0, len(self.codes), _TOKENS_PER_CHUNK):
+            yield slice(start, start + _TOKENS_PER_CHUNK)
+
+    def per_document(self, values: np.ndarray) -> pa.Array:
+        """One value per token, as one list per document; null for a null document."""
+        return pa.ListArray.from_arrays(self.offsets, values, mask=self._is_null)
+
+
+def entry_numbers(forms: list[str], entries: Mapping[str, int]) -> np.ndarray:
+    """The entry of each form, else of its lower case, else of the unknown word, else -1."""
+    unknown = entries.get(UNKNOWN_TOKEN, -1)
+    found = (entries[f] if f in entries else entries.get(f.lower(), unknown) for f in forms)
+    return np.fromiter(found, np.int64, len(forms))

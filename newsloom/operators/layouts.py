@@ -1,0 +1,190 @@
+"""The four page layouts: what to select from their pages, and how that becomes a record.
+
+To support another kind of site, add a `Layout` to `LAYOUTS` and say in the frontier where its
+listing pages are.
+"""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from newsloom.functions.arrays import first, last, rest
+from newsloom.functions.dates import iso_instant
+from newsloom.functions.text import remove, split_at_space, strip
+from newsloom.operators.html import Rule
+
+# Texts that the sites print: a section prefix, two adverts ("don't miss important news" and "see
+# all photos") and the label of a link to a notice ("details").
+BLOG_SECTION_MARKER = "Breaking News,"
+NEWSPAPER_BOILERPLATE = "ไม่พลาดข่าวสำคัญ"
+WIRE_BOILERPLATE = "ดูรูปทั้งหมด"
+DETAILS_LABEL = "รายละเอียด"
+
+# Labels of a notice's header rows (date, headline, security, source), in order of precedence.
+NOTICE_LABELS = {
+    "thai_date": "วันที่",
+    "title": "หัวข้อข่าว",
+    "tag": "หลักทรัพย์",
+    "source": "แหล่งข่าว",
+}
+
+
+@dataclass(frozen=True)
+class Reading:
+    """How a page's blocks become a record.
+
+    `fields` holds the record's texts, not yet stripped, and either thai_date (a text) or
+    published_at. `required` maps the name of each element that a page must have to a value that is
+    null without it.
+    """
+
+    fields: Mapping[str, Column]
+    required: Mapping[str, Column]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """One kind of site. Its links are the first anchors of the elements in `link_holders`."""
+
+    link_holders: str
+    article_rules: Mapping[str, Rule]
+    read: Callable[[Column, Column], Reading]
+    link_label: str | None = None
+    relative_links: bool = False
+
+
+def _texts(blocks: Column, field: str) -> Column:
+    """The texts of a field's blocks on the page, or in the first scope of a `within` rule."""
+    return first(blocks[field])["text"]
+
+
+def without_boilerplate(texts: Column, phrase: str) -> Column:
+    """Drop the blocks that are exactly empty or contain `phrase`."""
+    return F.filter(texts, lambda text: (text != "") & ~text.contains(phrase))
+
+
+def lead_and_body(texts: Column) -> tuple[Column, Column]:
+    """The first block, and the others joined by newlines."""
+    return first(texts), F.array_join(rest(texts), "\n")
+
+
+def header_value(rows: Column, field: str) -> Column:
+    """The value of the last label-and-value row whose label stands for `field`."""
+    labels = list(NOTICE_LABELS.values())
+    earlier = labels[: labels.index(NOTICE_LABELS[field])]
+    pattern = "(?s)^" + "".join(f"(?!.*{label})" for label in earlier) + f".*{NOTICE_LABELS[field]}"
+    row = last(F.filter(rows, lambda cells: first(cells)["text"].rlike(pattern)))
+    return F.get(row, 1)["text"]
+
+
+def split_dateline(dateline: Column) -> dict[str, Column]:
+    """Read "section agency -- weekday day month year ..."; thai_date is null without "--"."""
+    pieces = F.split(dateline, "--")
+    before, after = split_at_space(first(pieces)), split_at_space(F.get(pieces, 1))
+    return {
+        "news_type": F.coalesce(first(before), F.lit("")),
+        "source": F.array_join(rest(before), " "),
+        "thai_date": F.array_join(F.slice(after, 2, 3), " "),
+    }
+
+
+def _read_blog(blocks: Column, site: Column) -> Reading:
+    title, section, tag = (first(_texts(blocks, name)) for name in ("title", "section", "tag"))
+    lead, body = lead_and_body(_texts(blocks, "paragraphs"))
+    time = first(first(blocks["time"]))
+    return Reading(
+        fields={
+            "source": site,
+            "news_type": remove(section, BLOG_SECTION_MARKER),
+            "title": title,
+            "subtitle": remove(lead, F.concat(site, F.lit(">>"))),
+            "body": body,
+            "tag": tag,
+            "published_at": iso_instant(time["attribute"]),
+        },
+        required={"title": title, "section": section, "date": time, "paragraph": lead, "tag": tag},
+    )
+
+
+def _read_newspaper(blocks: Column, site: Column) -> Reading:
+    title, date = first(_texts(blocks, "title")), first(_texts(blocks, "date"))
+    section = last(_texts(blocks, "section"))
+    lead, body = lead_and_body(
+        without_boilerplate(_texts(blocks, "paragraphs"), NEWSPAPER_BOILERPLATE)
+    )
+    return Reading(
+        fields={
+            "source": site,
+            "news_type": section,
+            "title": title,
+            "subtitle": lead,
+            "body": body,
+            "thai_date": remove(date, "\n"),
+        },
+        required={"title": title, "section": section, "date": date, "paragraph": lead},
+    )
+
+
+def _read_notice(blocks: Column, site: Column) -> Reading:
+    rows = blocks["header"]
+    header = {field: header_value(rows, field) for field in NOTICE_LABELS}
+    rows_complete = F.forall(rows, lambda cells: F.size(cells) >= 2)
+    return Reading(
+        fields={**header, "source": strip(header["source"]), "body": first(_texts(blocks, "body"))},
+        required={"text box": first(blocks["body"]), "header value": F.when(rows_complete, True)},
+    )
+
+
+def _read_wire(blocks: Column, site: Column) -> Reading:
+    title = first(_texts(blocks, "title"))
+    dateline, body = lead_and_body(without_boilerplate(_texts(blocks, "story"), WIRE_BOILERPLATE))
+    return Reading(
+        fields={"title": title, "body": body, **split_dateline(dateline)},
+        required={"title": title, "dateline": F.when(dateline.contains("--"), True)},
+    )
+
+
+# In the order in which a day's snapshot lists them.
+LAYOUTS = {
+    "wire": Layout(
+        link_holders="h3",
+        article_rules={
+            "title": Rule("div#main-story h2"),
+            "story": Rule("div#story-body div, div#story-body p", own_text=True),
+        },
+        read=_read_wire,
+    ),
+    "blog": Layout(
+        link_holders="h2.entry-title",
+        article_rules={
+            "title": Rule("h2.main-title"),
+            "section": Rule("span.cat-links"),
+            "tag": Rule("a", within="span.tags-links"),
+            "time": Rule("time", attribute="datetime"),
+            "paragraphs": Rule("div.entry-content p"),
+        },
+        read=_read_blog,
+    ),
+    "newspaper": Layout(
+        link_holders="h3.post_title",
+        article_rules={
+            "title": Rule("h1", within="div.section_6"),
+            "section": Rule("div[class='col-sm-10 col-xs-5'] span"),
+            "date": Rule("div.event_date"),
+            "paragraphs": Rule("div.text-read p"),
+        },
+        read=_read_newspaper,
+    ),
+    "exchange": Layout(
+        link_holders="tbody td",
+        link_label=DETAILS_LABEL,
+        relative_links=True,
+        article_rules={
+            "header": Rule("div", within="div[class='row col-md-offset-3 col-md-7'] div.row"),
+            "body": Rule("pre", within="div[class='col-md-offset-3 col-md-7']"),
+        },
+        read=_read_notice,
+    ),
+}

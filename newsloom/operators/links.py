@@ -1,0 +1,113 @@
+"""From listing pages to links, and from links to the records of the same day's pages."""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from newsloom.operators.extract import ALL_LAYOUTS, read_captures
+from newsloom.operators.frontier import category_pages, today_pages
+from newsloom.operators.ordering import number_rows
+from newsloom.operators.pages import FETCH_ORDER, PAGE_KEY, good_captures, latest_of_day
+from newsloom.operators.walk import next_page_walk
+from newsloom.schemas import RECORD_FIELDS
+
+NO_PAGE, BAD_PAGE = "no_page", "bad_page"
+
+# Category pages list old articles too, so the daily job filters these layouts by date.
+DAY_FILTERED_LAYOUTS = ("blog", "newspaper")
+
+_LINK_ORDER = ("config_id", "cat_pos", "page_no", "step", "link_pos")
+
+
+def read_daily_pages(
+    captures: DataFrame, sites: DataFrame, layouts: Collection[str] = ALL_LAYOUTS, **options
+) -> DataFrame:
+    """Each day's page of each URL, as `read_captures` reads it."""
+    read = read_captures(good_captures(captures), sites, layouts, **options)
+    return latest_of_day(read.drop("site", "kind", "status", "published_at")).drop(FETCH_ORDER[0])
+
+
+def wire_listings(captures: DataFrame, sites: DataFrame) -> DataFrame:
+    """The wire sites' listing pages of each day: site, layout, run_date, step, url."""
+    visits = next_page_walk(captures, sites)
+    return visits.select("site", F.lit("wire").alias("layout"), "run_date", "step", "url")
+
+
+def daily_listings(captures: DataFrame, sites: DataFrame, categories: DataFrame) -> DataFrame:
+    """The listing pages of all sites. run_date is null for those that are read every day."""
+    return (
+        category_pages(categories, sites)
+        .drop("category")
+        .unionByName(wire_listings(captures, sites), allowMissingColumns=True)
+        .unionByName(today_pages(sites), allowMissingColumns=True)
+    )
+
+
+def discover_links(listings: DataFrame, pages: DataFrame) -> DataFrame:
+    """One row per link on each day's page of `listings`, which have a url and a layout.
+
+    Adds run_date, listing_url, link_pos and the link's url to the listing's other columns. A
+    listing that has a run_date counts on that day only.
+    """
+    listed = pages.where(F.size("links") > 0).select(
+        "url", "layout", F.col("run_date").alias("page_date"), "links"
+    )
+    found = listings.join(listed, ["url", "layout"])
+    if "run_date" in listings.columns:
+        found = found.where(F.coalesce("run_date", "page_date") == F.col("page_date"))
+    return (
+        found.drop("run_date")
+        .withColumnsRenamed({"url": "listing_url", "page_date": "run_date"})
+        .select("*", F.posexplode("links").alias("link_pos", "url"))
+        .drop("links")
+    )
+
+
+def number_links(links: DataFrame) -> DataFrame:
+    """Add link_no, which counts a site's links of a day in crawling order."""
+    return number_rows(links, ["run_date", "site"], _LINK_ORDER, "link_no")
+
+
+def resolve_links(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add to every link the record of its page, or the reason and detail of having none."""
+    articles = pages.select(
+        *PAGE_KEY, "capture_id", F.col("layout").alias("page_layout"), "missing", *RECORD_FIELDS
+    )
+    no_page = F.col("capture_id").isNull()
+    detail = (
+        F.when(no_page, "no successful fetch on the run date")
+        .when(F.col("page_layout") != F.col("layout"), "the page has another site's layout")
+        .otherwise(F.concat(F.lit("the page has no "), "missing"))
+    )
+    reason = F.when(no_page, NO_PAGE).when(detail.isNotNull(), BAD_PAGE)
+    return (
+        links.join(articles, list(PAGE_KEY), "left")
+        .withColumns({"reason": reason, "detail": detail})
+        .drop("page_layout", "missing")
+    )
+
+
+def rejected(resolved: DataFrame) -> DataFrame:
+    """The resolved links that gave no record."""
+    return resolved.where(F.col("reason").isNotNull()).drop(*RECORD_FIELDS)
+
+
+def accepted(resolved: DataFrame) -> DataFrame:
+    """The resolved links that gave a record."""
+    return resolved.where(F.col("reason").isNull()).drop("reason", "detail", "capture_id")
+
+
+def published_on_run_date(day_of_month_only: bool = False) -> Column:
+    """Whether news_date is the run date; old snapshots compared only the day of the month."""
+    if day_of_month_only:
+        return F.dayofmonth("news_date") == F.dayofmonth("run_date")
+    return F.col("news_date") == F.col("run_date")
+
+
+def snapshot_records(resolved: DataFrame) -> DataFrame:
+    """Each day's news, with doc_no counting it by layout, then site, then crawling order."""
+    fresh = ~F.col("layout").isin(*DAY_FILTERED_LAYOUTS) | published_on_run_date()
+    layout_no = F.array_position(F.lit(list(ALL_LAYOUTS)), F.col("layout"))
+    records = accepted(resolved).where(fresh).withColumn("layout_no", layout_no)
+    return number_rows(records, ["run_date"], ["layout_no", "site", *_LINK_ORDER], "doc_no")

@@ -1,0 +1,124 @@
+"""Who the news names: what is trending, who appears with whom, and how the press follows notices."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from newsloom.functions.text import has_content
+from newsloom.operators.annotate import Annotator
+from newsloom.operators.joins import join_summary
+from newsloom.runtime import materialize
+
+DAYS_PER_WEEK = 7
+PRESS_LAYOUTS = ("blog", "newspaper", "wire")
+
+_NAMES_PER_TILE = 128
+
+
+def trending_names(mentions: DataFrame, top: int = 10) -> DataFrame:
+    """Per run_date and kind, the names whose articles most outnumber those of the week before.
+
+    `mentions` has one row per article, kind and name.
+    """
+    week_before = (
+        Window.partitionBy("kind", "name")
+        .orderBy(F.unix_date("run_date"))
+        .rangeBetween(-DAYS_PER_WEEK, -1)
+    )
+    lift = DAYS_PER_WEEK * F.col("n_articles") / (DAYS_PER_WEEK + F.col("n_before"))
+    by_lift = Window.partitionBy("run_date", "kind").orderBy(F.desc("lift"), "name")
+    return (
+        mentions.groupBy("run_date", "kind", "name")
+        .agg(F.count("*").alias("n_articles"))
+        .withColumn("n_before", F.coalesce(F.sum("n_articles").over(week_before), F.lit(0)))
+        .withColumn("lift", lift)
+        # Spark applies this limit in every task before the shuffle, so no day meets in one task.
+        .withColumn("place", F.row_number().over(by_lift))
+        .where(F.col("place") <= top)
+        .select("run_date", "kind", "place", "name", "n_articles", "n_before", "lift")
+    )
+
+
+def sliding_mentions(mentions: DataFrame, n_days: int = DAYS_PER_WEEK) -> DataFrame:
+    """Records and mentions per name in every window of `n_days` run dates.
+
+    `mentions` has one row per entity. Days are summed first, then shared out to their windows.
+    """
+    starts = F.sequence(F.date_sub("run_date", n_days - 1), F.col("run_date"))
+    return (
+        mentions.groupBy("run_date", "name")
+        .agg(F.count_distinct("article_id").alias("n_records"), F.count("*").alias("n_mentions"))
+        .withColumn("window_start", F.explode(starts))
+        .groupBy("window_start", "name")
+        .agg(F.sum("n_records").alias("n_records"), F.sum("n_mentions").alias("n_mentions"))
+    )
+
+
+def person_organization_links(articles: DataFrame, annotator: Annotator) -> DataFrame:
+    """Each person and organisation that share an article, with their pointwise mutual information.
+
+    The pairs are the result, so they must be formed. Long name lists are cut into tiles that are
+    shuffled apart, and equal tiles are counted once, before any pair exists.
+    """
+
+    def distinct_names(kind: str) -> Column:
+        return F.sort_array(F.array_distinct(annotator.names(kind)))
+
+    def tiles(names: str) -> Column:
+        starts = F.sequence(F.lit(1), F.size(names), F.lit(_NAMES_PER_TILE))
+        return F.explode(F.transform(starts, lambda start: F.slice(names, start, _NAMES_PER_TILE)))
+
+    def totals(names: str, name: str) -> DataFrame:
+        mentions = named.select(F.explode(names).alias(name))
+        return mentions.groupBy(name).agg(F.count("*").alias(f"n_{name}"))
+
+    named = materialize(
+        annotator.tag(articles).select(
+            "run_date", distinct_names("per").alias("persons"), distinct_names("org").alias("orgs")
+        )
+    )
+    shared = [F.sum("n_articles").alias("n_articles"), F.max("last_run_date").alias("last_run_date")]
+    pairs = (
+        named.where((F.size("persons") > 0) & (F.size("orgs") > 0))
+        .withColumn("persons", tiles("persons"))
+        .withColumn("orgs", tiles("orgs"))
+        .groupBy("persons", "orgs")
+        .agg(F.count("*").alias("n_articles"), F.max("run_date").alias("last_run_date"))
+        .withColumn("person", F.explode("persons"))
+        .withColumn("organization", F.explode("orgs"))
+        .groupBy("person", "organization")
+        .agg(*shared)
+    )
+    for names, name in (("persons", "person"), ("orgs", "organization")):
+        pairs = join_summary(pairs, totals(names, name), [name])
+    expected = F.col("n_person") / named.count() * F.col("n_organization")
+    pmi = F.ln(F.col("n_articles") / expected).alias("pmi")
+    return pairs.select("person", "organization", "n_articles", "last_run_date", pmi)
+
+
+def notice_press_lag(
+    articles: DataFrame, sites: DataFrame, annotator: Annotator, max_lag: int = DAYS_PER_WEEK
+) -> DataFrame:
+    """Per exchange notice, the press articles that name its ticker within `max_lag` days.
+
+    Coverage is summed per ticker and day before it meets the notices, so a much-named company
+    never multiplies its notices by its articles.
+    """
+    dated = articles.where(F.isnotnull("news_date")).join(sites, "site")
+    notices = dated.where((F.col("layout") == "exchange") & has_content("tag")).select(
+        "article_id", F.upper("tag").alias("ticker"), "news_date"
+    )
+    press = annotator.tag(dated.where(F.col("layout").isin(*PRESS_LAYOUTS)))
+    coverage = (
+        press.select("news_date", "site", F.explode(F.array_distinct(annotator.names("org"))))
+        .groupBy(F.col("col").alias("ticker"), "news_date", "site")
+        .count()
+        .withColumn("lag", F.explode(F.lit(list(range(max_lag + 1)))))
+        .groupBy("ticker", F.date_sub("news_date", "lag").alias("news_date"))
+        .agg(
+            F.sum("count").alias("n_press"),
+            F.count_distinct("site").alias("n_sites"),
+            F.min("lag").alias("lag_days"),
+        )
+    )
+    covered = join_summary(notices, coverage, ["ticker", "news_date"], "left")
+    return covered.fillna(0, ["n_press", "n_sites"])

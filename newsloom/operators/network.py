@@ -1,0 +1,187 @@
+"""Distributed batch inference with the caller's neural taggers, one model per task."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Protocol
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from newsloom.functions.tokens import CHAR_IDS, CHARS_PER_TOKEN, char_ids_of_text
+from newsloom.operators.inference import MAX_BROADCAST_VALUES, TokenBatch, entry_numbers
+from newsloom.operators.tagging import decision_rows
+from newsloom.operators.vocabulary import look_up_words
+from newsloom.runtime import broadcast_model
+from newsloom.sources.taggers import UNKNOWN_TOKEN, TaggerError, TaggerTables
+
+
+@dataclass(frozen=True)
+class ModelInput:
+    """Whole documents. The arrays have one row per distinct token, as numbered by `tokens`."""
+
+    tokens: TokenBatch
+    word_ids: np.ndarray
+    word_vecs: np.ndarray
+    char_ids: np.ndarray
+
+
+class SequenceModel(Protocol):
+    """What a caller's model must offer. It is pickled once and kept by each Python worker."""
+
+    labels: Sequence[str]
+
+    def check(self, vec_size: int) -> None:
+        """Raise `TaggerError` unless the model's parts fit each other and the word vectors."""
+
+    def predict(self, inputs: ModelInput) -> np.ndarray:
+        """The probability of each label (columns) for each token of the batch (rows)."""
+
+
+@dataclass(frozen=True)
+class WindowNetwork:
+    """One hidden layer over the vectors of three adjacent words and the pooled characters."""
+
+    labels: Sequence[str]
+    char_vecs: np.ndarray
+    hidden_w: np.ndarray
+    output_w: np.ndarray
+
+    @classmethod
+    def load_all(cls, tables: TaggerTables) -> dict[str, WindowNetwork]:
+        """The network of every task in `tagger_models`."""
+        matrices = ("char_vecs", "hidden_w", "output_w")
+        networks = {}
+        for task, model in tables.fetch_models(None, *matrices).items():
+            try:
+                arrays = [np.array(model[name], np.float64) for name in matrices]
+            except ValueError as error:
+                raise TaggerError(f"a matrix of {task} has rows of different lengths") from error
+            networks[task] = cls(model["labels"], *arrays)
+        return networks
+
+    def check(self, vec_size: int) -> None:
+        char_size, n_hidden = self.char_vecs.shape[-1], self.hidden_w.shape[-1]
+        expected = {
+            "char_vecs": (max(CHAR_IDS.values()) + 1, char_size),
+            "hidden_w": (3 * vec_size + char_size, n_hidden),
+            "output_w": (n_hidden, len(self.labels)),
+        }
+        for name, shape in expected.items():
+            if getattr(self, name).shape != shape:
+                raise TaggerError(f"{name} has shape {getattr(self, name).shape}, not {shape}")
+
+    def predict(self, inputs: ModelInput) -> np.ndarray:
+        tokens, size = inputs.tokens, inputs.word_vecs.shape[1]
+        pooled = self.char_vecs[inputs.char_ids[:, 0]]
+        for column in inputs.char_ids.T[1:]:
+            np.maximum(pooled, self.char_vecs[column], out=pooled)
+
+        # The hidden layer is linear in its input's parts, so each is multiplied per distinct token.
+        for_previous, for_own, for_next, for_chars = np.split(self.hidden_w, [size, 2 * size, 3 * size])
+        beyond_ends = np.pad(inputs.word_vecs, ((0, 1), (0, 0)))
+        parts = {
+            -1: beyond_ends @ for_previous,
+            0: inputs.word_vecs @ for_own + pooled @ for_chars,
+            1: beyond_ends @ for_next,
+        }
+        probabilities = np.empty((len(tokens.codes), len(self.labels)))
+        for chunk in tokens.chunks():
+            hidden = sum(part[tokens.neighbours(shift)[chunk]] for shift, part in parts.items())
+            logits = np.tanh(hidden) @ self.output_w
+            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+            probabilities[chunk] = odds / odds.sum(axis=1, keepdims=True)
+        return probabilities
+
+
+def score_tokens(
+    docs: DataFrame,
+    key: Sequence[str],
+    vocab: DataFrame,
+    models: Mapping[str, SequenceModel],
+    max_values: int = MAX_BROADCAST_VALUES,
+) -> DataFrame:
+    """One row per token and task: `key`, task, pos, label_no, label, probability.
+
+    Vocabularies of up to `max_values` vector values are broadcast with the model. Larger ones are
+    joined to the tokens, so that each document carries just the entries it needs.
+    """
+    vocab = vocab.where(F.col("task").isin(*models)).select("task", "token", "word_id", "vec")
+    n_values = _check_vocabularies(vocab, models)
+    fetched = vocab.toArrow() if n_values <= max_values else None
+    scored = {}
+    for number, (task, model) in enumerate(models.items()):
+        if fetched is None:
+            docs = _with_entries(docs, key, vocab, task, f"entries_{number}")
+            entries, own_entries = None, F.col(f"entries_{number}")
+        else:
+            entries, own_entries = fetched.filter(pa.compute.field("task") == task), F.lit(False)
+        scored[f"scored_{number}"] = _scorer(docs, task, model, entries)("tokens", own_entries)
+    per_task = [
+        F.struct(F.lit(task).alias("task"), F.lit(list(model.labels)).alias("names"), f"{name}.*")
+        for name, (task, model) in zip(scored, models.items())
+    ]
+    return decision_rows(docs.withColumns(scored), key, per_task, "probability")
+
+
+def _check_vocabularies(vocab: DataFrame, models: Mapping[str, SequenceModel]) -> int:
+    """Check every model against its vocabulary, and return the number of vector values."""
+    sizes = vocab.groupBy("task").agg(
+        F.min(F.size("vec")).alias("shortest"),
+        F.max(F.size("vec")).alias("longest"),
+        F.sum(F.size("vec")).alias("n_values"),
+        F.bool_or(F.col("token") == UNKNOWN_TOKEN).alias("has_unknown"),
+    )
+    by_task = {row.task: row for row in sizes.collect()}
+    for task, model in models.items():
+        if task not in by_task or not by_task[task].has_unknown:
+            raise TaggerError(f"the vocabulary of {task} has no {UNKNOWN_TOKEN}")
+        if by_task[task].shortest != by_task[task].longest:
+            raise TaggerError(f"the word vectors of {task} differ in length")
+        model.check(by_task[task].longest)
+    return sum(row.n_values for row in by_task.values())
+
+
+def _with_entries(
+    docs: DataFrame, key: Sequence[str], vocab: DataFrame, task: str, name: str
+) -> DataFrame:
+    tokens = docs.select(*key, F.posexplode("tokens").alias("pos", "token"))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "word_id", "vec"))).alias(name)
+    entries = look_up_words(tokens, vocab, [task]).groupBy(*key).agg(in_order)
+    return docs.join(entries, list(key), "left")
+
+
+def _scorer(docs: DataFrame, task: str, model: SequenceModel, entries: pa.Table | None):
+    """A function of a document's tokens and, where `entries` is None, of their own entries."""
+    numbers = entries and {token: no for no, token in enumerate(entries["token"].to_pylist())}
+    table = entries and entries.select(["word_id", "vec"]).to_struct_array().combine_chunks()
+    shared = broadcast_model(docs.sparkSession, (model, numbers, table))
+
+    @F.arrow_udf("label_nos array<int>, scores array<double>")
+    def score(documents: pa.Array, own_entries: pa.Array) -> pa.Array:
+        network, entry_of, all_entries = shared.value
+        batch = TokenBatch(documents)
+        forms = batch.forms(task)
+        probabilities = np.empty((0, len(network.labels)))
+        if forms:
+            if all_entries is None:
+                found = own_entries.flatten().take(np.unique(batch.codes, return_index=True)[1])
+            else:
+                found = all_entries.take(entry_numbers(forms, entry_of))
+            vecs = found.field("vec").flatten().to_numpy(zero_copy_only=False)
+            chars = np.frombuffer(b"".join(map(char_ids_of_text, forms)), np.uint8)
+            inputs = ModelInput(
+                batch,
+                word_ids=found.field("word_id").to_numpy(),
+                word_vecs=vecs.astype(np.float64).reshape(len(forms), -1),
+                char_ids=chars.reshape(len(forms), CHARS_PER_TOKEN),
+            )
+            probabilities = network.predict(inputs)
+        best = probabilities.argmax(axis=1).astype(np.int32)
+        lists = map(batch.per_document, (best, probabilities.max(axis=1).astype(np.float64)))
+        return pa.StructArray.from_arrays(list(lists), names=["label_nos", "scores"])
+
+    return score.asNondeterministic()

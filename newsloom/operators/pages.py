@@ -1,0 +1,39 @@
+"""Which capture stands for a URL on a day: the last one that succeeded."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from newsloom.functions.dates import local_day
+from newsloom.operators.joins import last_row
+
+PAGE_KEY = ("url", "run_date")
+FETCH_ORDER = ("fetched_at", "capture_id")
+
+
+def is_good() -> Column:
+    """Whether a capture holds a page; never null."""
+    return F.col("status").eqNullSafe(200) & F.col("html").isNotNull()
+
+
+def with_run_date(captures: DataFrame) -> DataFrame:
+    return captures.withColumn("run_date", local_day("fetched_at"))
+
+
+def good_captures(captures: DataFrame) -> DataFrame:
+    """The captures that hold a page, with their run_date."""
+    return with_run_date(captures.where(is_good()))
+
+
+def latest_of_day(good: DataFrame) -> DataFrame:
+    """One row per url and run_date. Callers read pages first, so that no html is shuffled."""
+    return last_row(good, PAGE_KEY, FETCH_ORDER)
+
+
+def daily_pages(captures: DataFrame) -> DataFrame:
+    """Each day's page of each URL, with its html and the day's number of fetches."""
+    fetches = with_run_date(captures).groupBy(*PAGE_KEY)
+    return (
+        latest_of_day(good_captures(captures).drop("status"))
+        .withColumn("n_chars", F.length("html"))
+        .join(fetches.agg(F.count_distinct("capture_id").alias("n_fetches")), list(PAGE_KEY))
+    )

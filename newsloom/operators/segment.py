@@ -1,0 +1,192 @@
+"""Splits text without spaces into words, guided by a word list and without losing a character.
+
+Terms are cut out from left to right, the longest first, but never between two ASCII letters or
+digits. What lies between them falls into runs of letters, numbers such as 3.5, and single other
+characters. The whole rule is one regular expression, so segmentation stays in the JVM.
+"""
+
+import itertools
+import os
+import re
+from collections.abc import Mapping, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from newsloom.functions.arrays import computed_once
+from newsloom.functions.text import digest, has_content
+from newsloom.operators.joins import join_summary
+from newsloom.runtime import fetch_if_small
+
+MAX_COMPILED_TERMS = 100_000
+MAX_COMPILED_TERM_LENGTH = 200
+
+_NOTHING = "(?!)"
+_ASCII_WORD = "[A-Za-z0-9]"
+_LETTER = r"[\p{L}\p{M}]"
+_BRANCHES_PER_RANGE = 8
+
+# TERM stands for any term, and NUMERIC_TERM for at least those that begin with a digit or a dot.
+_TOKEN = (
+    r"(?s)\s"
+    "|(TERM)"
+    f"|{_LETTER}(?:(?={_LETTER})(?!TERM).)*+"
+    r"|\p{Nd}(?:(?!NUMERIC_TERM)\.?(?!NUMERIC_TERM)\p{Nd})*+"
+    "|."
+)
+_TOKEN_PARTS = re.split("(NUMERIC_TERM|TERM)", _TOKEN)
+
+
+class Segmenter:
+    """Segments texts by the `term` column of a word list.
+
+    A list of up to `max_terms` terms becomes a prefix tree inside the expression, and no row is
+    shuffled. A larger list stays distributed: a join finds the terms that occur in each text, and
+    the text is split by an expression of just these.
+    """
+
+    def __init__(self, terms: DataFrame, max_terms: int = MAX_COMPILED_TERMS) -> None:
+        self._terms = terms.select("term")
+        if_short = F.when(F.length("term") <= MAX_COMPILED_TERM_LENGTH, F.col("term"))
+        fetched = fetch_if_small(terms.select(if_short), max_terms)
+        self._pattern = None
+        if fetched is not None and not fetched[0].null_count:
+            pattern = pa.table({"pattern": [token_pattern(fetched[0].to_pylist())]})
+            # As a subquery rather than a literal, the word list stays out of every printed plan.
+            self._pattern = terms.sparkSession.createDataFrame(pattern).scalar()
+
+    def segment(
+        self, docs: DataFrame, text: str = "body", output: str = "tokens", split_blank: bool = False
+    ) -> DataFrame:
+        """Add `output`, the tokens of `text`; null for a blank text unless `split_blank`."""
+        return self._find_all(docs, text, {output: 0}, split_blank)
+
+    def token_rows(self, docs: DataFrame, key: Sequence[str], text: str = "body") -> DataFrame:
+        """One row per token of `text`: `key`, pos, token."""
+        tokens = F.posexplode(computed_once("tokens")).alias("pos", "token")
+        return self.segment(docs, text).select(*key, tokens)
+
+    def flagged_token_rows(self, docs: DataFrame, key: Sequence[str]) -> DataFrame:
+        """`token_rows` of the body with in_lexicon: whether the token was cut out as a term."""
+        return (
+            self._find_all(docs, "body", {"token": 0, "term": 1}, split_blank=False)
+            .select(*key, F.posexplode(F.arrays_zip("token", "term")).alias("pos", "match"))
+            .select(*key, "pos", "match.token", (F.col("match.term") != "").alias("in_lexicon"))
+        )
+
+    def _find_all(
+        self, docs: DataFrame, text: str, groups: Mapping[str, int], split_blank: bool
+    ) -> DataFrame:
+        rows, pattern = docs, self._pattern
+        if pattern is None:
+            rows, pattern = self._with_own_pattern(docs, text), F.col("own_pattern")
+        wanted = F.col(text) if split_blank else F.when(has_content(text), F.col(text))
+        found = [F.regexp_extract_all(wanted, pattern, no).alias(name) for name, no in groups.items()]
+        return rows.select(*docs.columns, *found)
+
+    def _with_own_pattern(self, docs: DataFrame, text: str) -> DataFrame:
+        # k different lengths take about k * k / 2 characters, so there are few in any word list.
+        lengths = [row[0] for row in self._terms.select(F.length("term")).distinct().collect()]
+        keyed = docs.withColumn("text_key", digest(text))
+        substrings = F.regexp_extract_all(text, F.format_string("(?s)(?=(.{%d}))", "length"), 1)
+        escaped = F.regexp_replace("term", r"[\p{ASCII}&&\W]", r"\\$0")
+        ranked = F.struct(F.length("term"), escaped.alias("escaped"))
+        longest_first = F.sort_array(F.collect_set(ranked), asc=False)["escaped"]
+        present = (
+            keyed.select("text_key", text)
+            .distinct()
+            .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
+            .select("text_key", F.explode(F.array_distinct(substrings)).alias("term"))
+            .join(self._terms, "term", "left_semi")
+            .groupBy("text_key")
+            .agg(F.array_join(longest_first, "|").alias("own_terms"))
+        )
+        edge = F.lit(f"(?!(?={_ASCII_WORD})(?<={_ASCII_WORD}))")
+        choice = F.format_string("(?:%s)", F.coalesce("own_terms", F.lit(_NOTHING)))
+        term = F.concat(edge, choice, edge)
+        parts: list[Column] = [term if "TERM" in part else F.lit(part) for part in _TOKEN_PARTS]
+        return join_summary(keyed, present, ["text_key"], "left").withColumn(
+            "own_pattern", F.concat(*parts)
+        )
+
+
+def token_pattern(terms: Sequence[str]) -> str:
+    """The Java expression that matches the next token; group 1 is set if that is a term."""
+    ordered = sorted(set(terms))
+    numeric = [term for term in ordered if term[0] == "." or term[0].isdecimal()]
+    trees = {"TERM": _any_term(ordered), "NUMERIC_TERM": _any_term(numeric)}
+    return "".join(trees.get(part, part) for part in _TOKEN_PARTS)
+
+
+def _is_ascii_word(char: str) -> bool:
+    return char.isascii() and char.isalnum()
+
+
+def _any_term(ordered: Sequence[str]) -> str:
+    latin = [term for term in ordered if _is_ascii_word(term[0])]
+    other = [term for term in ordered if not _is_ascii_word(term[0])]
+    at_word_start = f"(?={_ASCII_WORD})(?<!{_ASCII_WORD})"
+    return f"{at_word_start}{_prefix_tree(latin, 0)}|{_prefix_tree(other, 0)}"
+
+
+def _prefix_tree(ordered: Sequence[str], depth: int) -> str:
+    """Matches the longest of the sorted terms, whose first `depth` characters were matched."""
+    if not ordered:
+        return _NOTHING
+    shared = os.path.commonprefix([ordered[0], ordered[-1]])
+    term_end = f"(?!{_ASCII_WORD})" if shared and _is_ascii_word(shared[-1]) else ""
+    if len(ordered) == 1:
+        return re.escape(shared[depth:]) + term_end
+
+    is_term = ordered[0] == shared
+    longer = itertools.groupby(ordered[is_term:], lambda term: term[len(shared)])
+    branches = {re.escape(char): _prefix_tree(list(group), len(shared)) for char, group in longer}
+    choices = list(branches.values())
+    if len(choices) > 2 * _BRANCHES_PER_RANGE:
+        # Java tries alternatives in turn; one look at a character range skips several at once.
+        choices = [
+            f"(?=[{chars[0]}-{chars[-1]}])(?:{'|'.join(map(branches.get, chars))})"
+            for chars in itertools.batched(branches, _BRANCHES_PER_RANGE)
+        ]
+    return f"{re.escape(shared[depth:])}(?:{'|'.join(choices + [term_end] * is_term)})"
+
+
+def changed_segmentations(records: DataFrame, old: Segmenter, new: Segmenter) -> DataFrame:
+    """The articles that the two word lists split differently, with their new tokens."""
+    both = new.segment(old.segment(records, output="old_tokens"), output="new_tokens")
+    agree = F.zip_with("old_tokens", "new_tokens", lambda before, after: before.eqNullSafe(after))
+    change = F.struct(
+        F.size("old_tokens").alias("n_old"),
+        F.size("new_tokens").alias("n_new"),
+        (F.array_position(agree, False) - 1).cast("int").alias("first_diff_pos"),
+        "new_tokens",
+    )
+    # A filter would be pushed below the segmentations and repeat them; a generator is not.
+    if_changed = F.when(F.col("old_tokens") != F.col("new_tokens"), F.array(change))
+    return both.select("article_id", F.inline(if_changed))
+
+
+def lexicon_candidates(
+    articles: DataFrame, terms: DataFrame, segmenter: Segmenter, min_articles: int = 2
+) -> DataFrame:
+    """Words of two or more characters that recur in `articles` but are no term yet."""
+    tokens = segmenter.token_rows(articles, ["article_id", "site", "run_date"])
+    words = tokens.where(F.col("token").rlike(r"(?s)^\p{L}."))
+    return (
+        words.join(terms.select(F.col("term").alias("token")), "token", "left_anti")
+        .groupBy("token", "site")
+        .agg(
+            F.count_distinct("article_id").alias("n_articles"),
+            F.count("*").alias("n_uses"),
+            F.min("run_date").alias("run_date"),
+        )
+        .groupBy("token")
+        .agg(
+            F.sum("n_articles").alias("n_articles"),
+            F.count("*").alias("n_sites"),
+            F.sum("n_uses").alias("n_uses"),
+            F.min("run_date").alias("first_run_date"),
+        )
+        .where(F.col("n_articles") >= min_articles)
+    )

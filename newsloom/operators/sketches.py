@@ -1,0 +1,73 @@
+"""Dashboard figures from mergeable summaries whose size does not depend on the data's."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from newsloom.functions.tokens import is_word
+from newsloom.operators.crawl import UNKNOWN_LAYOUT
+
+# 2 ** 14 HyperLogLog registers give a standard error of 0.8 percent.
+_LOG2_REGISTERS = 14
+
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+
+def daily_name_sketches(mentions: DataFrame) -> DataFrame:
+    """Per kind and run_date, n_mentions and a sketch of the distinct names."""
+    return mentions.groupBy("kind", "run_date").agg(
+        F.count("*").alias("n_mentions"), F.hll_sketch_agg("name", _LOG2_REGISTERS).alias("sketch")
+    )
+
+
+def distinct_names_by_week(sketches: DataFrame) -> DataFrame:
+    """Merge daily sketches per kind and week, and for all time under a null week_start."""
+    return (
+        sketches.withColumn("week_start", F.trunc("run_date", "week"))
+        .groupingSets([["kind", "week_start"], ["kind"]], "kind", "week_start")
+        .agg(
+            F.sum("n_mentions").alias("n_mentions"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_names"),
+        )
+    )
+
+
+def frequent_words(tokens: DataFrame, min_share: float = 0.002) -> DataFrame:
+    """Each month's words with `min_share` of its word occurrences, and none with under half that.
+
+    A frequent-items sketch that tracks 20 / min_share words is off by at most 0.14 * min_share of
+    the occurrences, so a cut at three quarters of the share separates the two.
+    """
+    n_reported, n_tracked = math.ceil(2 / min_share), math.ceil(20 / min_share)
+    top_words = F.call_function("approx_top_k", F.col("word"), F.lit(n_reported), F.lit(n_tracked))
+    return (
+        tokens.where(is_word(F.col("token")))
+        .select(F.trunc("run_date", "month").alias("month_start"), F.lower("token").alias("word"))
+        .groupBy("month_start")
+        .agg(top_words.alias("top"), F.count("*").alias("n_words"))
+        .select("month_start", F.inline("top").alias("word", "approx_count"), "n_words")
+        .where(F.col("approx_count") >= 0.75 * min_share * F.col("n_words"))
+    )
+
+
+def length_quantiles(segmented: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per layout, the number of articles with tokens and the `QUANTILES` of their lengths."""
+    # A filter would be pushed below the segmentation and repeat it; a generator is not.
+    if_any = F.explode(F.array_compact(F.array(F.array_size("tokens")))).alias("n_tokens")
+    return (
+        segmented.select("site", if_any)
+        .join(sites, "site", "left")
+        .groupBy(F.coalesce("layout", F.lit(UNKNOWN_LAYOUT)).alias("layout"))
+        .agg(
+            F.count("*").alias("n_articles"),
+            F.percentile_approx("n_tokens", list(QUANTILES.values())).alias("quantiles"),
+            F.max("n_tokens").alias("max_tokens"),
+        )
+        .select(
+            "layout",
+            "n_articles",
+            *[F.col("quantiles")[place].alias(name) for place, name in enumerate(QUANTILES)],
+            "max_tokens",
+        )
+    )

@@ -1,0 +1,70 @@
+"""Extractive summaries: two of an article's own paragraphs that cover its most telling words."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from newsloom.functions.text import paragraphs
+from newsloom.functions.tokens import words
+from newsloom.operators.joins import join_summary
+from newsloom.operators.segment import Segmenter
+from newsloom.runtime import materialize
+
+
+def summarize(articles: DataFrame, segmenter: Segmenter) -> DataFrame:
+    """Per article with words: n_paragraphs, summary, and the share of word weight it covers.
+
+    A word weighs tf * ln(1 + N / df). The heaviest paragraph is taken first, then the one that
+    adds most. This greedy choice covers at least three quarters of what the best pair does, at a
+    cost linear in the article's length.
+    """
+    lines = articles.select("article_id", F.posexplode(paragraphs("body")).alias("line_no", "line"))
+    lines = materialize(
+        segmenter.segment(lines, "line").select(*lines.columns, words("tokens").alias("words"))
+    )
+    uses = lines.select("article_id", "line_no", F.explode("words").alias("word"))
+    n_articles = lines.where(F.size("words") > 0).agg(F.count_distinct("article_id")).scalar()
+    rarity = F.ln(1 + n_articles / F.col("df"))
+    frequencies = uses.groupBy("word").agg(F.count_distinct("article_id").alias("df"))
+
+    def over(*key: str) -> Window:
+        return Window.partitionBy("article_id", *key)
+
+    def best_line(weight: Column) -> Column:
+        # Rounding keeps the order of a sum's terms from deciding between equal paragraphs.
+        return F.struct(F.round(weight, 9), -F.col("line_no"), "line_no", weight.alias("weight"))
+
+    is_first = F.col("line_no") == F.col("first.line_no")
+    choices = (
+        join_summary(uses, frequencies.select("word", rarity.alias("rarity")), ["word"])
+        .repartition("article_id")
+        .groupBy("article_id", "line_no", "word")
+        .agg(F.sum("rarity").alias("share"))
+        .withColumn("weight", F.sum("share").over(over("word")))
+        .withColumn("line_weight", F.sum("weight").over(over("line_no")))
+        .withColumn("first", F.max(best_line(F.col("line_weight"))).over(over()))
+        .withColumn("covered", F.bool_or(is_first).over(over("word")))
+        .groupBy("article_id", "first", "line_no")
+        .agg(
+            F.sum("share").alias("share"),
+            F.sum(F.when(F.col("covered"), 0).otherwise(F.col("weight"))).alias("gain"),
+        )
+        .groupBy("article_id", "first")
+        .agg(
+            F.sum("share").alias("total"),
+            F.max(F.when(~is_first, best_line(F.col("gain")))).alias("second"),
+        )
+    )
+
+    any_other_line = (F.col("first.line_no") == 0).cast("int")
+    is_chosen = is_first | (F.col("line_no") == F.coalesce("second.line_no", any_other_line))
+    covered = F.col("first.weight") + F.coalesce("second.weight", F.lit(0))
+    chosen = F.sort_array(F.collect_list(F.when(is_chosen, F.struct("line_no", "line"))))
+    return (
+        lines.join(choices, "article_id")
+        .groupBy("article_id")
+        .agg(
+            F.count("*").cast("int").alias("n_paragraphs"),
+            F.array_join(chosen["line"], "\n").alias("summary"),
+            F.round(F.max(covered / F.col("total")), 12).alias("coverage"),
+        )
+    )

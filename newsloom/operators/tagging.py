@@ -1,0 +1,275 @@
+"""Linear taggers: a label's score is the sum of its weights for nearby words and their casing.
+
+Each token is decided alone. The highest score wins, and the lowest label number on a tie.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from newsloom.functions.spans import OUTSIDE, runs
+from newsloom.functions.text import digest
+from newsloom.functions.tokens import Casing, casing, casing_of_text
+from newsloom.operators.inference import (
+    MAX_BROADCAST_ROWS,
+    MAX_BROADCAST_VALUES,
+    TokenBatch,
+    entry_numbers,
+)
+from newsloom.operators.joins import join_summary
+from newsloom.operators.vocabulary import look_up_words
+from newsloom.runtime import broadcast_model, concurrently, fetch_if_small
+from newsloom.sources.taggers import UNKNOWN_TOKEN, TaggerError, TaggerTables
+
+
+class LinearTaggers:
+    """The taggers of `tasks`, or of all tasks in the tables.
+
+    Taggers of a checked size are broadcast and applied to whole documents without a shuffle.
+    Larger ones stay distributed and are joined to the tokens. Both ways give the same result.
+    """
+
+    def __init__(
+        self,
+        tables: TaggerTables,
+        tasks: Sequence[str] | None = None,
+        max_rows: int = MAX_BROADCAST_ROWS,
+    ) -> None:
+        spark = tables.vocab.sparkSession
+        wanted = F.col("task").isin(*tasks) if tasks else F.lit(True)
+        self._vocab = tables.vocab.where(wanted).select("task", "token", "word_id")
+        self._weights = tables.weights.where(wanted)
+        models, vocab, weights = concurrently(
+            spark,
+            lambda: tables.fetch_models(tasks),
+            lambda: fetch_if_small(self._vocab, max_rows),
+            lambda: fetch_if_small(self._weights, max_rows),
+        )
+        self.label_names = {task: model["labels"] for task, model in models.items()}
+        self.tasks = tuple(models)
+        self._dense = None
+        if vocab is not None and weights is not None:
+            n_labels = max(map(len, self.label_names.values()))
+            if len(vocab) * len(weights["shift"].unique()) * n_labels <= MAX_BROADCAST_VALUES:
+                dense = [_DenseTagger.build(*item, vocab, weights) for item in self.label_names.items()]
+                self._dense = broadcast_model(spark, dense)
+
+    def require_complete(self) -> None:
+        """Raise unless every tagger has weights and a vocabulary with the unknown word."""
+        if self._dense:
+            complete = {tagger.task for tagger in self._dense.value if tagger.is_complete}
+        else:
+            unknown = self._vocab.where(F.col("token") == UNKNOWN_TOKEN).select("task")
+            complete = {row.task for row in unknown.intersect(self._weights.select("task")).collect()}
+        lacking = [task for task in self.tasks if task not in complete]
+        if lacking:
+            raise TaggerError(f"no weights, or no {UNKNOWN_TOKEN} entry, for {', '.join(lacking)}")
+
+    def tag(self, docs: DataFrame, with_scores: bool = False) -> DataFrame:
+        """Add `decisions` on the `tokens` of each row, to be read through the methods below."""
+        outputs = ("label_no", "score") if with_scores else ("label_no",)
+        if self._dense:
+            return docs.withColumn("decisions", self._decide_in_batches(outputs))
+        return self._decide_by_joins(docs, outputs)
+
+    def label_nos(self, task: str) -> Column:
+        """The label number of each token of a tagged row."""
+        return F.col(f"decisions.label_no_{self.tasks.index(task)}")
+
+    def label_name(self, task: str, label_no: Column) -> Column:
+        return F.get(F.lit(self.label_names[task]), label_no)
+
+    def labels(self, task: str) -> Column:
+        """The label of each token of a tagged row."""
+        return F.transform(self.label_nos(task), lambda number: self.label_name(task, number))
+
+    def spans(self, task: str) -> Column:
+        """The start_pos and end_pos of each run of tokens that are not labelled O."""
+        outside = [number for number, name in enumerate(self.label_names[task]) if name == OUTSIDE]
+        return runs(self.label_nos(task), lambda number: ~number.isin(outside))
+
+    def token_decisions(self, docs: DataFrame, key: Sequence[str]) -> DataFrame:
+        """One row per token and task: `key`, task, pos, label_no, label, score."""
+        per_task = [
+            F.struct(
+                F.lit(task).alias("task"),
+                F.lit(self.label_names[task]).alias("names"),
+                F.col(f"decisions.label_no_{number}").alias("label_nos"),
+                F.col(f"decisions.score_{number}").alias("scores"),
+            )
+            for number, task in enumerate(self.tasks)
+        ]
+        return decision_rows(self.tag(docs, with_scores=True), key, per_task, "score")
+
+    def _decide_in_batches(self, outputs: Sequence[str]) -> Column:
+        dense = self._dense
+        types = {"label_no": "array<int>", "score": "array<bigint>"}
+        fields = {f"{name}_{n}": types[name] for n in range(len(self.tasks)) for name in outputs}
+
+        @F.arrow_udf(", ".join(f"{name} {data_type}" for name, data_type in fields.items()))
+        def decide(documents: pa.Array) -> pa.Array:
+            batch = TokenBatch(documents)
+            decided = [tagger.decide(batch) for tagger in dense.value]
+            lists = [batch.per_document(result[name]) for result in decided for name in outputs]
+            return pa.StructArray.from_arrays(lists, names=list(fields))
+
+        # Without the mark, a filter on the result would be pushed down and tag every row again.
+        return decide.asNondeterministic()("tokens")
+
+    def _decide_by_joins(self, docs: DataFrame, outputs: Sequence[str]) -> DataFrame:
+        keyed = docs.withColumn("text_key", digest("tokens"))
+        tokens = (
+            keyed.select("text_key", "tokens")
+            .distinct()
+            .select("text_key", F.size("tokens").alias("n"), F.posexplode("tokens").alias("pos", "token"))
+        )
+
+        def feature(kind: str, value: Column) -> Column:
+            return F.struct(F.lit(kind).alias("kind"), value.cast("bigint").alias("value"))
+
+        # Every token has the feature "any", whose zero weights make every label a candidate.
+        token_features = look_up_words(tokens, self._vocab, self.tasks).withColumn(
+            "feature",
+            F.explode(
+                F.array(
+                    feature("word", F.col("word_id")),
+                    feature("casing", casing(F.col("form"))),
+                    feature("any", F.lit(0)),
+                )
+            ),
+        )
+        candidates = docs.sparkSession.createDataFrame(
+            [(task, no) for task, names in self.label_names.items() for no in range(len(names))],
+            "task string, label_no int",
+        )
+        zeros = {"feature": feature("any", F.lit(0)), "shift": F.lit(0), "weight": F.lit(0)}
+        weight_features = F.array(feature("word", F.col("word_id")), feature("casing", F.col("casing")))
+        weights = (
+            self._weights.join(candidates, ["task", "label_no"], "left_semi")
+            .withColumn("feature", F.explode(weight_features))
+            .where(F.isnotnull("feature.value"))
+            .withColumnRenamed("word_id", "weight_word_id")
+            .unionByName(candidates.withColumns(zeros), allowMissingColumns=True)
+        )
+        counted_by_word = F.coalesce(F.col("word_id") == F.col("weight_word_id"), F.lit(False))
+        best = F.max(F.struct("score", -F.col("label_no"), "label_no"))
+        decisions = (
+            token_features.join(weights, ["task", "feature"])
+            .where((F.col("feature.kind") != "casing") | ~counted_by_word)
+            .withColumn("pos", F.col("pos") - F.col("shift"))
+            .where(F.col("pos").between(0, F.col("n") - 1))
+            .groupBy("text_key", "task", "pos", "label_no")
+            .agg(F.sum("weight").alias("score"))
+            .groupBy("text_key", "task", "pos")
+            .agg(best.alias("best"))
+        )
+
+        def in_order(task: str, name: str) -> Column:
+            own = F.when(F.col("task") == task, F.struct("pos", f"best.{name}"))
+            return F.sort_array(F.collect_list(own))[name]
+
+        lists = {
+            f"{name}_{number}": in_order(task, name)
+            for number, task in enumerate(self.tasks)
+            for name in outputs
+        }
+        per_text = decisions.groupBy("text_key").agg(*[v.alias(name) for name, v in lists.items()])
+        no_tokens = F.when(F.size("tokens") == 0, F.array())
+        packed = F.struct(*[F.coalesce(name, no_tokens).alias(name) for name in lists])
+        return join_summary(keyed, per_text, ["text_key"], "left").select(
+            *docs.columns, packed.alias("decisions")
+        )
+
+
+def decision_rows(
+    docs: DataFrame, key: Sequence[str], per_task: Sequence[Column], score_name: str
+) -> DataFrame:
+    """Unfold structs of task, names, label_nos and scores into one row per task and token."""
+    decided = F.posexplode(F.arrays_zip("label_nos", "scores")).alias("pos", "decided")
+    label_no = F.col("decided.label_nos")
+    return (
+        docs.select(*key, F.inline(F.array(*per_task)))
+        .select(*key, "task", "names", decided)
+        .select(
+            *key,
+            "task",
+            "pos",
+            label_no.alias("label_no"),
+            F.get("names", label_no).alias("label"),
+            F.col("decided.scores").alias(score_name),
+        )
+    )
+
+
+@dataclass(frozen=True)
+class _DenseTagger:
+    """One task's weights as arrays by shift, then by word or casing, then by label."""
+
+    task: str
+    word_rows: dict[str, int]
+    shifts: list[int]
+    by_word: np.ndarray
+    by_casing: np.ndarray
+    # (shift_no, word row, casing, label_no, weight) of weights that name a word and a casing.
+    by_both: np.ndarray
+
+    @classmethod
+    def build(cls, task: str, labels: list[str], vocab: pa.Table, weights: pa.Table) -> _DenseTagger:
+        vocab = vocab.filter(pc.field("task") == task)
+        is_label = (pc.field("label_no") >= 0) & (pc.field("label_no") < len(labels))
+        weights = weights.filter((pc.field("task") == task) & is_label)
+        word_ids, shifts = vocab["word_id"].unique(), weights["shift"].unique()
+
+        def places(values: pa.ChunkedArray, known: pa.Array) -> np.ndarray:
+            return pc.index_in(values, known).fill_null(-1).to_numpy()
+
+        cells = np.column_stack(
+            [
+                places(weights["shift"], shifts),
+                places(weights["word_id"], word_ids),
+                places(weights["casing"], pa.array(range(len(Casing)), pa.int32())),
+                weights["label_no"].to_numpy(),
+                weights["weight"].to_numpy(),
+            ]
+        )
+        # The extra last row stays zero. It serves tokens that have no entry at all.
+        by_word = np.zeros((len(shifts), len(word_ids) + 1, len(labels)), np.int64)
+        by_casing = np.zeros((len(shifts), len(Casing), len(labels)), np.int64)
+        for column, table in ((1, by_word), (2, by_casing)):
+            named = cells[cells[:, column] >= 0]
+            np.add.at(table, (named[:, 0], named[:, column], named[:, 3]), named[:, 4])
+        word_rows = dict(zip(vocab["token"].to_pylist(), places(vocab["word_id"], word_ids).tolist()))
+        by_both = cells[(cells[:, 1:3] >= 0).all(axis=1)]
+        return cls(task, word_rows, shifts.to_pylist(), by_word, by_casing, by_both)
+
+    @property
+    def is_complete(self) -> bool:
+        return UNKNOWN_TOKEN in self.word_rows and bool(self.shifts)
+
+    def decide(self, batch: TokenBatch) -> dict[str, np.ndarray]:
+        forms = batch.forms(self.task)
+        rows = entry_numbers(forms, self.word_rows)
+        casings = np.fromiter(map(casing_of_text, forms), np.int64, len(forms))
+        votes = self.by_word[:, rows] + self.by_casing[:, casings]
+        for shift_no, row, shape, label_no, weight in self.by_both:
+            votes[shift_no, (rows == row) & (casings == shape), label_no] -= weight
+        # The place beyond a document's ends votes for nothing.
+        votes = np.pad(votes, ((0, 0), (0, 1), (0, 0)))
+
+        label_nos = np.zeros(len(batch.codes), np.int32)
+        best_scores = np.zeros(len(batch.codes), np.int64)
+        for chunk in batch.chunks() if self.shifts else ():
+            scores = sum(
+                table.take(batch.neighbours(shift)[chunk], axis=0)
+                for shift, table in zip(self.shifts, votes)
+            )
+            label_nos[chunk] = best = scores.argmax(axis=1)
+            best_scores[chunk] = scores[np.arange(len(best)), best]
+        return {"label_no": label_nos, "score": best_scores}

@@ -1,0 +1,78 @@
+"""Translates titles and bodies with the caller's model, line by line."""
+
+import re
+from collections.abc import Callable, Mapping, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from newsloom.functions.dates import THAI_MONTHS, THAI_MONTHS_SHORT
+from newsloom.functions.money import BAHT, MILLION
+from newsloom.functions.text import digest, has_content
+from newsloom.operators.joins import join_summary
+
+# A model takes a batch of lines and returns their translations. It travels with every task, so one
+# with large weights should hold their path and load them on first use.
+TranslationModel = Callable[[Sequence[str]], Sequence[str]]
+
+_ENGLISH_MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+
+# English for the Thai words of dates and amounts.
+FINANCE_TERMS = {
+    **dict(zip(THAI_MONTHS + THAI_MONTHS_SHORT, _ENGLISH_MONTHS * 2)),
+    MILLION: "million",
+    BAHT: "baht",
+}
+
+
+class Glossary:
+    """The simplest model: it replaces known terms, the longest first, and keeps all other text."""
+
+    def __init__(self, terms: Mapping[str, str]) -> None:
+        self._terms = dict(terms)
+        self._term = re.compile("|".join(map(re.escape, sorted(terms, key=len, reverse=True))))
+        self._run = re.compile(f" ?((?:(?:{self._term.pattern}) ?)+)")
+
+    def __call__(self, lines: Sequence[str]) -> list[str]:
+        return [self._run.sub(self._spaced, line).strip(" ") for line in lines]
+
+    def _spaced(self, run: re.Match) -> str:
+        return f" {' '.join(self._terms[term] for term in self._term.findall(run[1]))} "
+
+
+def translate_articles(articles: DataFrame, model: TranslationModel) -> DataFrame:
+    """The article_id, url, translated title and translated body of each article.
+
+    Inference is the costly step and news repeats itself, so every distinct line is translated
+    once. Line breaks, blank lines and nulls stay as they are.
+    """
+
+    @F.arrow_udf("string")
+    def translate(lines: pa.Array) -> pa.Array:
+        return pa.array(model(lines.to_pylist()), pa.string())
+
+    # Line 0 is the title, so an article without a body keeps its row.
+    title_and_body = F.concat(F.array("title"), F.coalesce(F.split("body", "\n"), F.array()))
+    lines = articles.select(
+        "article_id", "url", F.posexplode(title_and_body).alias("line_no", "line")
+    ).withColumn("line_key", digest("line"))
+    translations = (
+        lines.where(has_content("line"))
+        .select("line_key", "line")
+        .distinct()
+        .select("line_key", translate("line").alias("translation"))
+    )
+    places = lines.withColumn("line", F.when(~has_content("line"), F.col("line")))
+    text = F.coalesce("translation", "line").alias("text")
+    body = F.sort_array(F.collect_list(F.when(F.col("line_no") > 0, F.struct("line_no", text))))
+    return (
+        join_summary(places, translations, ["line_key"], "left")
+        .groupBy("article_id", "url")
+        .agg(
+            F.min_by(text, "line_no").alias("title"),
+            F.when(F.size(body) > 0, F.array_join(body["text"], "\n")).alias("body"),
+        )
+    )

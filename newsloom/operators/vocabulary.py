@@ -1,0 +1,126 @@
+"""The taggers' vocabularies: building them, looking tokens up in them, and watching them age."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from newsloom.functions.arrays import computed_once
+from newsloom.functions.tokens import NORMALIZED_TASKS, casing, char_ids, normalize
+from newsloom.operators.ordering import number_rows
+from newsloom.schemas import TASKS
+from newsloom.sources.taggers import PADDING_TOKEN, UNKNOWN_TOKEN
+
+RESERVED_TOKENS = (PADDING_TOKEN, UNKNOWN_TOKEN)
+EXACT, LOWER, UNKNOWN = "exact", "lower", "unknown"
+
+
+def with_forms(tokens: DataFrame, tasks: Sequence[str] = TASKS) -> DataFrame:
+    """Repeat each row for every task, with the form in which that task reads its token."""
+    form = F.when(F.col("task").isin(*NORMALIZED_TASKS), F.col("norm")).otherwise(F.col("token"))
+    return (
+        tokens.withColumn("norm", normalize(F.col("token")))
+        .withColumn("task", F.explode(F.lit(list(tasks))))
+        .withColumn("form", form)
+        .drop("norm")
+    )
+
+
+def look_up_words(tokens: DataFrame, vocab: DataFrame, tasks: Sequence[str] = TASKS) -> DataFrame:
+    """`with_forms`, plus the entry of the form, else of its lower case, else of the unknown word.
+
+    The entry's columns are those of `vocab` beside task and token; `matched` says which it was.
+    """
+    values = [name for name in vocab.columns if name not in ("task", "token")]
+    vocab = vocab.where(F.col("task").isin(*tasks))
+
+    def entries(key: str, name: str) -> DataFrame:
+        return vocab.select("task", F.col("token").alias(key), F.struct(*values).alias(name))
+
+    one_per_task = entries("token", UNKNOWN).where(F.col("token") == UNKNOWN_TOKEN).drop("token")
+    entry = F.coalesce(EXACT, LOWER, UNKNOWN)
+    matched = F.when(F.isnotnull(EXACT), EXACT).when(F.isnotnull(LOWER), LOWER).otherwise(UNKNOWN)
+    return (
+        with_forms(tokens, tasks)
+        .join(entries("form", EXACT), ["task", "form"], "left")
+        .withColumn("lower_form", F.when(F.isnull(EXACT), F.lower("form")).otherwise(F.col("form")))
+        .join(entries("lower_form", LOWER), ["task", "lower_form"], "left")
+        .join(F.broadcast(one_per_task), "task", "left")
+        .select(
+            *tokens.columns,
+            "task",
+            "form",
+            *[entry[name].alias(name) for name in values],
+            matched.alias("matched"),
+        )
+    )
+
+
+def sequence_features(docs: DataFrame, vocab: DataFrame, task: str) -> DataFrame:
+    """Per doc_id, the aligned word_ids, case_ids and char_ids of its tokens' forms for `task`.
+
+    The 70 character ids per token are built last, so they never pass through a shuffle.
+    """
+    tokens = docs.select("doc_id", F.posexplode_outer("tokens").alias("pos", "token"))
+    item = F.struct("pos", "word_id", casing(F.col("form")).alias("casing"), "form")
+    items = F.col("items")
+    return (
+        look_up_words(tokens, vocab.select("task", "token", "word_id"), [task])
+        .select("doc_id", F.when(F.isnotnull("pos"), item).alias("item"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select(
+            "doc_id",
+            F.size(items).alias("n_tokens"),
+            items["word_id"].alias("word_ids"),
+            items["casing"].alias("case_ids"),
+            F.transform(items["form"], char_ids).alias("char_ids"),
+        )
+    )
+
+
+def count_forms(docs: DataFrame, tasks: Sequence[str]) -> DataFrame:
+    """How often each task meets each form in the arrays `tokens`: task, token, n_uses."""
+    counts = docs.select(F.explode(computed_once("tokens")).alias("token")).groupBy("token").count()
+    return (
+        with_forms(counts, tasks)
+        .where(~F.col("token").isin(*RESERVED_TOKENS))
+        .groupBy("task", F.col("form").alias("token"))
+        .agg(F.sum("count").alias("n_uses"))
+    )
+
+
+def build_vocabulary(docs: DataFrame, tasks: Sequence[str] = TASKS) -> DataFrame:
+    """`count_forms` with a word_id: first the reserved tokens, then by falling use."""
+    forms = count_forms(docs, tasks).withColumn("rarity", -F.col("n_uses"))
+    ranked = number_rows(forms, ["task"], ["rarity", "token"], "rank").select(
+        "task", "token", (F.col("rank") + len(RESERVED_TOKENS)).alias("word_id"), "n_uses"
+    )
+    reserved = (
+        docs.sparkSession.range(1, numPartitions=1)
+        .select(F.explode(F.lit(list(tasks))).alias("task"), F.lit(0).alias("n_uses"))
+        .select("*", F.posexplode(F.lit(list(RESERVED_TOKENS))).alias("word_id", "token"))
+    )
+    return ranked.unionByName(reserved)
+
+
+def vocabulary_coverage(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Per task and run_date, how many of `tokens` its vocabulary knows.
+
+    Tokens are counted first, so each distinct one is looked up once per day.
+    """
+    counts = tokens.groupBy("run_date", "token").count()
+    matched = F.col("matched")
+    return (
+        look_up_words(counts, vocab.select("task", "token", "word_id"))
+        .groupBy("task", "run_date")
+        .agg(
+            F.sum("count").alias("n_tokens"),
+            *[
+                F.sum(F.when(matched == way, F.col("count")).otherwise(0)).alias(f"n_{way}")
+                for way in (EXACT, LOWER, UNKNOWN)
+            ],
+            F.count_distinct(F.when(matched == UNKNOWN, F.col("form"))).alias("n_unknown_forms"),
+        )
+        .withColumn("unknown_share", F.col("n_unknown") / F.col("n_tokens"))
+    )

@@ -1,0 +1,110 @@
+"""Follows the chains of next-page links on wire sites, for all sites and days at once.
+
+A walk ends at a page that was not captured, at a link that leaves the day, or where it would
+visit a page again. It has no depth limit.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from newsloom.functions.arrays import bind, first, last
+from newsloom.operators.frontier import WIRE_URL, fill_url
+from newsloom.operators.html import Rule, select_from_all
+from newsloom.operators.joins import join_summary
+from newsloom.operators.pages import FETCH_ORDER, PAGE_KEY, good_captures, latest_of_day, with_run_date
+from newsloom.runtime import materialize
+
+MAX_PAGES_IN_ROW = 1000
+
+_WALK = ["site", "run_date"]
+_NEXT_LINK = {"next": Rule("a", within="div.more-news", attribute="href")}
+
+
+def next_page_edges(captures: DataFrame, sites: DataFrame) -> DataFrame:
+    """The daily pages that a walk can reach, with their link: site, run_date, url, next_url."""
+    wire_sites = sites.where(F.col("layout") == "wire")
+    href = first(first(select_from_all(_NEXT_LINK, F.col("html"))["next"]))["attribute"]
+    next_url = F.concat(F.lit("https://"), "site", href).alias("next_url")
+    return latest_of_day(
+        good_captures(captures)
+        .where(_names_run_date("url"))
+        .withColumn("site", F.regexp_extract("url", "^https://([^/?#]*)", 1))
+        .join(wire_sites, "site", "left_semi")
+        .select("site", *PAGE_KEY, *FETCH_ORDER, next_url)
+    ).drop(*FETCH_ORDER)
+
+
+def next_page_walk(
+    captures: DataFrame, sites: DataFrame, max_pages_in_row: int = MAX_PAGES_IN_ROW
+) -> DataFrame:
+    """One row per visited page: site, run_date, step, url, captured, next_url.
+
+    A site's day of up to `max_pages_in_row` pages is walked inside one row. Larger ones are
+    walked by joins that double their stride, so n pages take log2(n) passes and no single task.
+    """
+    edges = materialize(next_page_edges(captures, sites))
+    starts = (
+        with_run_date(captures)
+        .select(*_WALK)
+        .distinct()
+        .join(sites.where(F.col("layout") == "wire"), "site", "left_semi")
+        .withColumn("url", fill_url(WIRE_URL))
+    )
+    followed = edges.where(_names_run_date("next_url"))
+    large = followed.groupBy(*_WALK).count().where(F.col("count") > max_pages_in_row).drop("count")
+    if large.isEmpty():
+        visits = _walk_in_row(starts, followed)
+    else:
+        in_small, in_large = (
+            [join_summary(rows, large, _WALK, how) for rows in (starts, followed)]
+            for how in ("left_anti", "left_semi")
+        )
+        visits = _walk_in_row(*in_small).unionByName(_walk_by_doubling(*in_large))
+    return (
+        visits.join(edges.withColumn("captured", F.lit(True)), [*_WALK, "url"], "left")
+        .fillna({"captured": False})
+        .select(*_WALK, "step", "url", "captured", "next_url")
+    )
+
+
+def _names_run_date(url: str) -> Column:
+    return F.contains(url, F.col("run_date").cast("string"))
+
+
+def _walk_in_row(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    links = F.map_from_entries(F.collect_list(F.struct("url", "next_url"))).alias("links")
+
+    def advance(path: Column, _: Column) -> Column:
+        return bind(
+            F.try_element_at("links", last(path)),
+            lambda url: F.when(~F.array_contains(path, url), F.array_append(path, url)).otherwise(
+                path
+            ),
+        )
+
+    start = F.array("url")
+    path = F.coalesce(F.aggregate(F.map_keys("links"), start, advance), start)
+    return starts.join(edges.groupBy(*_WALK).agg(links), _WALK, "left").select(
+        *_WALK, F.posexplode(path).alias("step", "url")
+    )
+
+
+def _walk_by_doubling(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Before each pass, `visits` holds the steps below `stride` and `jumps` leap `stride` links."""
+    page = [*_WALK, "url"]
+    visits, jumps, stride, n_visits = starts.withColumn("step", F.lit(0)), edges, 1, 0
+    while True:
+        reached = visits.join(jumps, page).select(
+            *_WALK, F.col("next_url").alias("url"), (F.col("step") + stride).alias("step")
+        )
+        visits = materialize(
+            visits.unionByName(reached).groupBy(*page).agg(F.min("step").alias("step"))
+        )
+        n_before, n_visits = n_visits, visits.count()
+        if n_visits == n_before:
+            return visits
+        halfway = jumps.select(*_WALK, F.col("url").alias("origin"), F.col("next_url").alias("url"))
+        jumps = materialize(
+            halfway.join(jumps, page).select(*_WALK, F.col("origin").alias("url"), "next_url")
+        )
+        stride *= 2
