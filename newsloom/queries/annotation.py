@@ -11,11 +11,11 @@ from newsloom.operators.annotate import gold_entities
 from newsloom.operators.network import WindowNetwork, score_tokens
 from newsloom.operators.records import article_records
 from newsloom.operators.tagging import LinearTaggers
-from newsloom.plans import annotate
+from newsloom.plans import annotate, publish
 from newsloom.plans.archive import store_snapshots
-from newsloom.plans.loading import load_annotator, load_labelled, load_records
+from newsloom.plans.loading import load_annotator, load_current, load_labelled, load_records
 from newsloom.runtime import new_work_folder
-from newsloom.schemas import ANNOTATION_FIELDS, ENTITY_KINDS
+from newsloom.schemas import ANNOTATION_FIELDS, ENTITY_KINDS, RECORD_FIELDS
 from newsloom.sources.tables import Tables
 from newsloom.sources.taggers import TaggerTables
 
@@ -94,3 +94,11 @@ def annotate_incremental(
     table.update(records.where(F.col("stored_at") < first_update_at))
     table.update(records)
     return table.read()
+
+
+def annotated_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annotated search document of each current article, as read back from the files."""
+    tables = Tables(spark, data_dir)
+    articles = load_current(tables, *RECORD_FIELDS)
+    documents = publish.export_annotated(articles, load_annotator(tables), new_work_folder(spark))
+    return documents.select("url", "index_name", "doc_key", "title", *ANNOTATION_FIELDS)

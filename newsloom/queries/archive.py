@@ -9,9 +9,9 @@ from newsloom.functions.dates import Days
 from newsloom.operators import records
 from newsloom.operators.ordering import with_batch_no
 from newsloom.plans import archive, publish
-from newsloom.plans.loading import load_annotator, load_current, load_segmenter
+from newsloom.plans.loading import load_current
 from newsloom.runtime import new_work_folder
-from newsloom.schemas import ANNOTATION_FIELDS, RECORD_FIELDS
+from newsloom.schemas import RECORD_FIELDS
 from newsloom.sources.dated import snapshot_table
 from newsloom.sources.tables import Tables
 
@@ -71,18 +71,3 @@ def article_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
     articles = load_current(Tables(spark, data_dir), *RECORD_FIELDS)
     documents = publish.export_articles(articles, new_work_folder(spark))
     return documents.select("url", "index_name", "doc_key", *RECORD_FIELDS)
-
-
-def annotated_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The annotated search document of each current article, as read back from the files."""
-    tables = Tables(spark, data_dir)
-    articles = load_current(tables, *RECORD_FIELDS)
-    documents = publish.export_annotated(articles, load_annotator(tables), new_work_folder(spark))
-    return documents.select("url", "index_name", "doc_key", "title", *ANNOTATION_FIELDS)
-
-
-def api_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current article as a nested JSON document with paragraphs and number-masked tokens."""
-    tables = Tables(spark, data_dir)
-    articles = load_current(tables, "source", "news_date", "tag", "news_type", "body")
-    return publish.export_api_documents(articles, load_segmenter(tables), new_work_folder(spark))
