@@ -1,11 +1,17 @@
 """Array helpers that keep the work on one document inside its row."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """A constant array, sent to the JVM in one call where `lit` makes one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, however often a lambda in `body` reads it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -15,16 +15,15 @@ _QUANTITY = f"{_DECIMAL}(?:{MILLION})?"
 
 
 def money(text: Column) -> Column:
-    """A struct of currency and amount for texts such as $2.5 or 1,250 ล้านบาท; otherwise null."""
+    """A struct of currency and amount for texts such as $2.5 or 1,250 ล้านบาท; nulls for others."""
 
     def read(compact: Column) -> Column:
-        currency = F.when(compact.startswith("$"), "USD").otherwise("THB")
+        in_dollars, in_baht = rf"^\${_QUANTITY}\z", rf"^{_QUANTITY}{BAHT}\z"
+        currency = F.when(compact.rlike(in_dollars), "USD").when(compact.rlike(in_baht), "THB")
         # An exponent scales before rounding to binary, so 1.1 million is exactly 1100000.
         exponent = F.when(compact.contains(MILLION), "e6").otherwise("")
-        amount = F.concat(F.regexp_extract(compact, _DECIMAL, 0), exponent).try_cast("double")
-        return F.when(
-            compact.rlike(rf"^(?:\${_QUANTITY}|{_QUANTITY}{BAHT})\z"),
-            F.struct(currency.alias("currency"), amount.alias("amount")),
-        )
+        quantity = F.concat(F.regexp_extract(compact, _DECIMAL, 0), exponent).try_cast("double")
+        amount = F.when(currency.isNotNull(), quantity)
+        return F.struct(currency.alias("currency"), amount.alias("amount"))
 
     return bind(ascii_digits(F.regexp_replace(text, r"[\p{IsWhite_Space},]", "")), read)

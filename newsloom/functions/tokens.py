@@ -11,7 +11,7 @@ from enum import IntEnum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsloom.functions.arrays import bind, positions, stretches
+from newsloom.functions.arrays import array_literal, bind, positions, stretches
 
 NUMBER_FORM = "num"
 
@@ -133,11 +133,17 @@ def casing_of_text(token: str) -> int:
 
 def char_ids(token: Column) -> Column:
     """The ids of the token's last 70 characters, padded on the right to 70."""
-    tail = F.substring(token, -CHARS_PER_TOKEN, CHARS_PER_TOKEN)
-    known = F.regexp_replace(tail, f"[^{re.escape(ALPHABET)}]", chr(UNKNOWN_CHAR_ID))
-    coded = F.translate(known, ALPHABET, "".join(map(chr, CHAR_IDS.values())))
-    # The empty text splits into one empty piece, whose code is the padding id.
-    ids = F.transform(F.split(coded, ""), lambda char: F.ascii(char))
+    id_by_code = [
+        CHAR_IDS.get(chr(code), UNKNOWN_CHAR_ID) for code in range(ord(max(ALPHABET)) + 1)
+    ]
+    table = array_literal(id_by_code, "int")
+
+    def char_id(char: Column) -> Column:
+        # The empty token splits into one empty piece, which is padding.
+        known = F.when(char == "", PADDING_CHAR_ID).otherwise(F.get(table, F.ascii(char)))
+        return F.coalesce(known, F.lit(UNKNOWN_CHAR_ID))
+
+    ids = F.transform(F.split(F.substring(token, -CHARS_PER_TOKEN, CHARS_PER_TOKEN), ""), char_id)
     n_padding = CHARS_PER_TOKEN - F.greatest(F.length(token), F.lit(1))
     return F.concat(ids, F.array_repeat(F.lit(PADDING_CHAR_ID), n_padding))
 

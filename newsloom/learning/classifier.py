@@ -17,9 +17,15 @@ def train_classifier(docs: DataFrame, label: str) -> PipelineModel:
     """
     stages = [
         StringIndexer(inputCol="label", outputCol="label_no"),
-        CountVectorizer(inputCol="tokens", outputCol="features", binary=True, vocabSize=MAX_FEATURES),
+        CountVectorizer(
+            inputCol="tokens", outputCol="features", binary=True, vocabSize=MAX_FEATURES
+        ),
         LogisticRegression(
-            labelCol="label_no", family="multinomial", regParam=0.03, elasticNetParam=0.9, maxIter=20
+            labelCol="label_no",
+            family="multinomial",
+            regParam=0.03,
+            elasticNetParam=0.9,
+            maxIter=20,
         ),
     ]
     examples = docs.select("tokens", F.col(label).alias("label")).dropna().persist()

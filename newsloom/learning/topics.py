@@ -1,5 +1,6 @@
 """Topics of the news by latent Dirichlet allocation."""
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
@@ -18,13 +19,17 @@ _MIN_ARTICLES_TO_PRUNE = 200
 _MIN_ARTICLES_PER_STEP = 2000
 
 
-def train_topics(docs: DataFrame, n_topics: int, iterations: int = 20, seed: int = 1) -> PipelineModel:
+def train_topics(
+    docs: DataFrame, n_topics: int, iterations: int = 20, seed: int = 1
+) -> PipelineModel:
     """Learn topics from `words`. The rows are read several times, so pass them materialised.
 
     A word counts once per article, which keeps a few very long articles from owning a topic.
     """
     n_docs = docs.count()
-    counter = CountVectorizer(inputCol="words", outputCol="features", binary=True, vocabSize=MAX_WORDS)
+    counter = CountVectorizer(
+        inputCol="words", outputCol="features", binary=True, vocabSize=MAX_WORDS
+    )
     if n_docs >= _MIN_ARTICLES_TO_PRUNE:
         counter.setMinDF(_MIN_ARTICLES_PER_WORD).setMaxDF(_MAX_ARTICLE_SHARE)
     encoder = counter.fit(docs)
@@ -46,9 +51,12 @@ def train_topics(docs: DataFrame, n_topics: int, iterations: int = 20, seed: int
 def describe_topics(model: PipelineModel, n_words: int = 10) -> DataFrame:
     """Each topic with its top_words, the most probable first."""
     encoder, lda = model.stages
-    vocabulary, described = encoder.vocabulary, lda.describeTopics(n_words)
-    topics = [(row.topic, [vocabulary[at] for at in row.termIndices]) for row in described.collect()]
-    return described.sparkSession.createDataFrame(topics, "topic int, top_words array<string>")
+    described = lda.describeTopics(n_words)
+    topics, vocabulary = described.toArrow(), encoder.vocabulary
+    top_words = [[vocabulary[at] for at in places] for places in topics["termIndices"].to_pylist()]
+    return described.sparkSession.createDataFrame(
+        pa.table({"topic": topics["topic"], "top_words": top_words})
+    )
 
 
 def topic_mixes(docs: DataFrame, model: PipelineModel) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from newsloom.functions.arrays import first
 from newsloom.functions.dates import local_day, thai_date
 from newsloom.functions.text import strip
-from newsloom.operators.html import Rule, select_blocks, select_from_all
-from newsloom.operators.layouts import LAYOUTS, Layout, lead_and_body
-from newsloom.operators.pages import is_good
+from newsloom.operators.crawl.html import Rule, select_blocks, select_from_all
+from newsloom.operators.crawl.layouts import LAYOUTS, Layout, lead_and_body
+from newsloom.operators.crawl.pages import is_good
 from newsloom.schemas import RECORD_FIELDS, STRIPPED_FIELDS
 
 LISTING, ARTICLE = "listing", "article"

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.arrays import first
-from newsloom.operators.html import Rule, select_from_all
+from newsloom.operators.crawl.html import Rule, select_from_all
+from newsloom.operators.crawl.pages import FETCH_ORDER, PAGE_KEY, good_captures, latest_of_day
 from newsloom.operators.joins import first_row, join_summary
 from newsloom.operators.ordering import number_rows
-from newsloom.operators.pages import FETCH_ORDER, PAGE_KEY, good_captures, latest_of_day
 
 # The sites' listing URLs. Braces name the column whose value is inserted.
 CATEGORY_URLS = {
@@ -122,3 +122,13 @@ def search_pages(searches: DataFrame, captures: DataFrame) -> DataFrame:
             (last_page + 1).alias("n_pages"),
         )
     )
+
+
+def count_result_pages(searches: DataFrame, captures: DataFrame) -> DataFrame:
+    """Per search_id and run_date, n_pages and n_captured; they differ if the answer has gaps."""
+    captured = good_captures(captures).select(*PAGE_KEY, F.lit(True).alias("captured")).distinct()
+    return (
+        join_summary(search_pages(searches, captures), captured, PAGE_KEY, "left")
+        .groupBy("search_id", "run_date")
+        .agg(F.count("*").alias("n_pages"), F.count("captured").alias("n_captured"))
+    )

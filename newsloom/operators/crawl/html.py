@@ -4,6 +4,7 @@ Only selection happens in Python. What the selected blocks mean (first or last,
 lead or body) is decided by column expressions on the result.
 """
 
+import functools
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from newsloom.functions.markup import Element, Page
+from newsloom.operators.crawl.markup import Element, Page
 
 _BLOCK = pa.struct({"element": pa.string(), "text": pa.string(), "attribute": pa.string()})
 _FIELDS = pa.map_(pa.string(), pa.list_(pa.list_(_BLOCK)))
@@ -34,9 +35,11 @@ class _Step:
     def find(self, page: Page) -> list[Element]:
         found = page.by_name.get(self.name, []) if self.name else page.elements
         for wanted in self.classes:
-            found = [e for e in found if wanted in (e.attribute("class") or "").split()]
+            likely = [e for e in found if wanted in e.tag_body or "&" in e.tag_body]
+            found = [e for e in likely if wanted in (e.attribute("class") or "").split()]
         for name, value in self.attributes:
-            found = [e for e in found if e.tag_body and e.attribute(name) == value]
+            likely = [e for e in found if value in e.tag_body or "&" in e.tag_body]
+            found = [e for e in likely if e.attribute(name) == value]
         return found
 
 
@@ -53,7 +56,9 @@ class Selector:
                 continue
             tests = re.findall(_TEST, part[2])
             classes = tuple(class_name for class_name, *_ in tests if class_name)
-            exact = tuple((name or "id", id_ or value) for cls, id_, name, value in tests if not cls)
+            exact = tuple(
+                (name or "id", id_ or value) for cls, id_, name, value in tests if not cls
+            )
             self._chains[-1].append(_Step(part[1].lower().strip("*"), classes, exact))
 
     def find(self, page: Page) -> list[Element]:
@@ -130,7 +135,8 @@ def select_blocks(
 
     @F.arrow_udf(from_arrow_type(_FIELDS))
     def read_pages(names: pa.Array, pages: pa.Array) -> pa.Array:
-        return pa.array(list(map(read, names.to_pylist(), pages.to_pylist())), _FIELDS)
+        read_once = functools.cache(read)
+        return pa.array(list(map(read_once, names.to_pylist(), pages.to_pylist())), _FIELDS)
 
     wanted = F.when(rule_set.isin(*rule_sets), F.make_valid_utf8(html))
     # Without the mark, a filter on the result would be pushed down and read every page again.

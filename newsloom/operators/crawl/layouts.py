@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.arrays import first, last, rest
 from newsloom.functions.dates import iso_instant
 from newsloom.functions.text import remove, split_at_space, strip
-from newsloom.operators.html import Rule
+from newsloom.operators.crawl.html import Rule
 
 # Texts that the sites print: a section prefix, two adverts ("don't miss important news" and "see
 # all photos") and the label of a link to a notice ("details").

@@ -5,11 +5,11 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.extract import ALL_LAYOUTS, read_captures
-from newsloom.operators.frontier import category_pages, today_pages
+from newsloom.operators.crawl.extract import ALL_LAYOUTS, read_captures
+from newsloom.operators.crawl.frontier import category_pages, today_pages
+from newsloom.operators.crawl.pages import FETCH_ORDER, PAGE_KEY, good_captures, latest_of_day
+from newsloom.operators.crawl.walk import next_page_walk
 from newsloom.operators.ordering import number_rows
-from newsloom.operators.pages import FETCH_ORDER, PAGE_KEY, good_captures, latest_of_day
-from newsloom.operators.walk import next_page_walk
 from newsloom.schemas import RECORD_FIELDS
 
 NO_PAGE, BAD_PAGE = "no_page", "bad_page"

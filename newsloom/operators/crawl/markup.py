@@ -16,6 +16,7 @@ from html.entities import html5
 
 # Element groups of the HTML standard's tree construction rules.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_VERBATIM = {"script", "style", "iframe"}
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | set(
     """address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption
@@ -101,16 +102,21 @@ class Page:
         self.by_name: dict[str, list[Element]] = defaultdict(list)
         self._current = Element("", "", None, 0)
         steps = _TEXT_THEN_MARKUP.findall(html.replace("\r\n", "\n").replace("\r", "\n"))
+        follows_pre = False
         for text, opaque, opaque_body, content, slash, name, tag_body in steps:
+            if follows_pre:
+                text = text.removeprefix("\n")
             if text:
-                self._add_text(text)
+                self.pieces.append(unescape(text) if "&" in text else text)
+            name = name.lower()
+            follows_pre = name == "pre" and not slash
             if slash:
-                self._end_tag(name.lower())
+                self._end_tag(name)
             elif name:
-                self._start_tag(name.lower(), tag_body)
+                self._start_tag(name, tag_body)
             elif opaque:
                 self._open(opaque.lower(), opaque_body)
-                self._add_text(content)
+                self.pieces.append(content if opaque.lower() in _VERBATIM else unescape(content))
                 self._close_below(self._current.parent)
 
     def text(self, element: Element, without: list[Element] | None = None) -> str:
@@ -121,14 +127,6 @@ class Page:
             start = len(self.pieces) if nested.end is None else nested.end
         return "".join(kept + self.pieces[start : element.end])
 
-    def _add_text(self, text: str) -> None:
-        name = self._current.name
-        if name in ("pre", "textarea") and self._current is self.elements[-1]:
-            if self._current.start == len(self.pieces):
-                text = text.removeprefix("\n")
-        literal = "&" not in text or name in ("script", "style", "iframe")
-        self.pieces.append(text if literal else unescape(text))
-
     def _start_tag(self, name: str, tag_body: str) -> None:
         if name in _TABLE_PARENTS:
             parent = self._find_open(_TABLE_PARENTS[name], ())
@@ -142,7 +140,8 @@ class Page:
         if name in _ENDED_BY_START:
             self._close(*_ENDED_BY_START[name])
         if name in _BLOCKS:
-            self._close(("p",), _SCOPES)
+            if "p" in self.by_name:
+                self._close(("p",), _SCOPES)
             if name in _HEADINGS and self._current.name in _HEADINGS:
                 self._close_below(self._current.parent)
         self._open(name, tag_body)
@@ -150,8 +149,10 @@ class Page:
             self._close_below(self._current.parent)
 
     def _end_tag(self, name: str) -> None:
-        closed = self._close(*(_ENDED_BY_END.get(name) or ((name,), _SPECIAL)))
-        if not closed and name == "p":
+        current = self._current
+        if current.name == name and name != "body":
+            current.end, self._current = len(self.pieces), current.parent
+        elif not self._close(*(_ENDED_BY_END.get(name) or ((name,), _SPECIAL))) and name == "p":
             self._open("p", "")
             self._close_below(self._current.parent)
 

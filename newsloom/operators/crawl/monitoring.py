@@ -5,9 +5,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.operators.extract import ARTICLE, LISTING, read_captures, read_listings
+from newsloom.operators.crawl.extract import ARTICLE, LISTING, read_captures, read_listings
+from newsloom.operators.crawl.pages import FETCH_ORDER, is_good, with_run_date
 from newsloom.operators.joins import first_row, join_summary, last_row
-from newsloom.operators.pages import FETCH_ORDER, is_good, with_run_date
 
 UNKNOWN_LAYOUT = "unknown"
 SESSION_GAP = dt.timedelta(minutes=30)
@@ -33,9 +33,8 @@ def sightings(listings: DataFrame) -> DataFrame:
 def first_sightings(seen: DataFrame, *more: Column) -> DataFrame:
     """Per url, its earliest sighting and the number of listings that link to it."""
     n_listings = F.count("*").alias("n_listings")
-    return first_row(seen, ["url"], ["seen_at", "listing_id"], n_listings, *more).withColumnsRenamed(
-        {"seen_at": "first_seen_at", "listing_id": "first_capture_id"}
-    )
+    first = first_row(seen, ["url"], ["seen_at", "listing_id"], n_listings, *more)
+    return first.withColumnsRenamed({"seen_at": "first_seen_at", "listing_id": "first_capture_id"})
 
 
 def refetch_list(captures: DataFrame, sites: DataFrame) -> DataFrame:
@@ -56,7 +55,9 @@ def refetch_list(captures: DataFrame, sites: DataFrame) -> DataFrame:
         linked.join(attempts, "url", "left")
         .fillna({"n_attempts": 0, "fetched": False})
         .where(~F.col("fetched"))
-        .select("url", "n_links", "first_linked_at", "n_attempts", F.col("status").alias("last_status"))
+        .select(
+            "url", "n_links", "first_linked_at", "n_attempts", F.col("status").alias("last_status")
+        )
     )
 
 
@@ -92,6 +93,14 @@ def crawl_health(captures: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def missing_elements(articles: DataFrame) -> DataFrame:
+    """The pages of `read_articles` without a record, counted per site and missing element."""
+    unreadable = articles.select("layout", "site", "missing", "capture_id", "url").dropna()
+    n_pages = F.count("*").alias("n_pages")
+    counted = last_row(unreadable, ["layout", "site", "missing"], ["capture_id"], n_pages)
+    return counted.withColumnsRenamed({"capture_id": "example_id", "url": "example_url"})
+
+
 def time_slot(instant: Column | str, width: dt.timedelta) -> Column:
     """The number of the interval of `width` that holds `instant`."""
     return F.floor(F.unix_seconds(instant) / int(width.total_seconds()))

@@ -31,9 +31,11 @@ def latest_of_day(good: DataFrame) -> DataFrame:
 
 def daily_pages(captures: DataFrame) -> DataFrame:
     """Each day's page of each URL, with its html and the day's number of fetches."""
-    fetches = with_run_date(captures).groupBy(*PAGE_KEY)
+    n_fetches = F.count_distinct("capture_id").alias("n_fetches")
+    fetches = with_run_date(captures).groupBy(*PAGE_KEY).agg(n_fetches)
     return (
         latest_of_day(good_captures(captures).drop("status"))
         .withColumn("n_chars", F.length("html"))
-        .join(fetches.agg(F.count_distinct("capture_id").alias("n_fetches")), list(PAGE_KEY))
+        # Both sides are partitioned by the page already, so this join shuffles nothing.
+        .join(fetches.hint("merge"), list(PAGE_KEY))
     )

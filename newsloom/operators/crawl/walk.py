@@ -8,10 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.arrays import bind, first, last
-from newsloom.operators.frontier import WIRE_URL, fill_url
-from newsloom.operators.html import Rule, select_from_all
+from newsloom.operators.crawl.frontier import WIRE_URL, fill_url
+from newsloom.operators.crawl.html import Rule, select_from_all
+from newsloom.operators.crawl.pages import (
+    FETCH_ORDER,
+    PAGE_KEY,
+    good_captures,
+    latest_of_day,
+    with_run_date,
+)
 from newsloom.operators.joins import join_summary
-from newsloom.operators.pages import FETCH_ORDER, PAGE_KEY, good_captures, latest_of_day, with_run_date
 from newsloom.runtime import materialize
 
 MAX_PAGES_IN_ROW = 1000

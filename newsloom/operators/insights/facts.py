@@ -7,7 +7,7 @@ from newsloom.functions.arrays import first
 from newsloom.functions.dates import thai_date
 from newsloom.functions.money import money
 from newsloom.functions.spans import entity_name
-from newsloom.operators.annotate import Annotator
+from newsloom.operators.language.annotate import Annotator
 
 # Events of an article, in the order in which they count at one position.
 _AMOUNT_STARTS, _VERB, _NEWLINE, _ORGANIZATION_ENDS = range(4)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.operators.components import connected_components
-from newsloom.operators.joins import join_summary
+from newsloom.operators.joins import Lookup, join_summary
 from newsloom.operators.ordering import number_rows
 from newsloom.runtime import materialize
 
@@ -41,8 +41,9 @@ class MentionGraph:
             F.sum(F.col("n_articles") * F.col("n_others")).alias("strength"),
             (-F.count("*")).alias("rarity"),
         )
-        self._nodes = materialize(number_rows(names, [], ["rarity", "name"], "node").drop("rarity"))
-        self._members = members.where(F.col("n_others") > 0).join(self._nodes, "name")
+        nodes = Lookup(number_rows(names, [], ["rarity", "name"], "node").drop("rarity"))
+        self._nodes = nodes.table
+        self._members = nodes.attach(members.where(F.col("n_others") > 0), "name")
 
     def rank(
         self, iterations: int = 20, damping: float = 0.85, max_broadcast: int = MAX_BROADCAST_NODES
@@ -54,24 +55,26 @@ class MentionGraph:
         by_set = members.repartition("set_id")
         share = F.col("score") / F.col("strength")
         from_others = F.sum(share).over(Window.partitionBy("set_id")) - share
+        received = (F.col("n_articles") * from_others).alias("received")
 
-        # All lone names have the same score, which is also what every name gets for free.
-        scores, base = None, even_share
+        def next_base(base):
+            """The score of a lone name, which is also what every other name gets for free."""
+            return (1 - damping + damping * n_lone * base) * even_share
+
+        # As a column rather than a literal, the base lets all iterations share their compiled code.
+        base = next_base(F.max("base"))
+        update = base.alias("base"), (base + damping * F.sum("received")).alias("score")
+        scored = by_set.withColumns(dict.fromkeys(("base", "score"), F.lit(even_share)))
+        lone_score = even_share
         for iteration in range(1, iterations + 1):
-            if scores is None:
-                scored = by_set.withColumn("score", F.lit(even_share))
-            elif n_nodes <= max_broadcast:
+            lone_score = next_base(lone_score)
+            scores = scored.select("node", "base", received).groupBy("node").agg(*update)
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+                scores = materialize(scores)
+            if n_nodes <= max_broadcast:
                 scored = by_set.join(F.broadcast(scores), "node")
             else:
                 scored = join_summary(members, scores, ["node"])
-            base = (1 - damping + damping * n_lone * base) * even_share
-            scores = (
-                scored.select("node", (F.col("n_articles") * from_others).alias("received"))
-                .groupBy("node")
-                .agg((base + damping * F.sum("received")).alias("score"))
-            )
-            if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-                scores = materialize(scores)
 
         degrees = (
             _neighbour_masks(members)
@@ -83,7 +86,7 @@ class MentionGraph:
         return (
             self._nodes.join(degrees, "node", "left")
             .join(scores, "node", "left")
-            .fillna({"n_neighbors": 0, "score": base})
+            .fillna({"n_neighbors": 0, "score": lone_score})
             .select("name", "n_neighbors", "score")
         )
 
@@ -115,7 +118,9 @@ class MentionGraph:
 
 
 def _nodes_in(mask: str) -> Column:
-    set_bits = F.filter(F.sequence(F.lit(0), F.lit(_BITS - 1)), lambda bit: F.getbit(mask, bit) == 1)
+    set_bits = F.filter(
+        F.sequence(F.lit(0), F.lit(_BITS - 1)), lambda bit: F.getbit(mask, bit) == 1
+    )
     return F.transform(set_bits, lambda bit: F.col("block") * _BITS + bit)
 
 
@@ -124,7 +129,9 @@ def _neighbour_masks(members: DataFrame) -> DataFrame:
 
     A set is shuffled apart block by block before it is unfolded, so a huge one shares out evenly.
     """
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("node") % _BITS).cast("int"))
+    own_bit = F.call_function(
+        "shiftleft", F.lit(1).cast("bigint"), (F.col("node") % _BITS).cast("int")
+    )
     return (
         members.groupBy("set_id", "n_articles", F.floor(F.col("node") / _BITS).alias("block"))
         .agg(F.bit_or(own_bit).alias("mask"))

@@ -1,11 +1,11 @@
-"""Who the news names: what is trending, who appears with whom, and how the press follows notices."""
+"""Who the news names: trends, joint mentions, and how the press follows exchange notices."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import has_content
-from newsloom.operators.annotate import Annotator
-from newsloom.operators.joins import join_summary
+from newsloom.operators.joins import Lookup, join_summary
+from newsloom.operators.language.annotate import Annotator
 from newsloom.runtime import materialize
 
 DAYS_PER_WEEK = 7
@@ -76,7 +76,9 @@ def person_organization_links(articles: DataFrame, annotator: Annotator) -> Data
             "run_date", distinct_names("per").alias("persons"), distinct_names("org").alias("orgs")
         )
     )
-    shared = [F.sum("n_articles").alias("n_articles"), F.max("last_run_date").alias("last_run_date")]
+    shared = [
+        F.sum("n_articles").alias("n_articles"), F.max("last_run_date").alias("last_run_date")
+    ]
     pairs = (
         named.where((F.size("persons") > 0) & (F.size("orgs") > 0))
         .withColumn("persons", tiles("persons"))
@@ -89,7 +91,7 @@ def person_organization_links(articles: DataFrame, annotator: Annotator) -> Data
         .agg(*shared)
     )
     for names, name in (("persons", "person"), ("orgs", "organization")):
-        pairs = join_summary(pairs, totals(names, name), [name])
+        pairs = Lookup(totals(names, name)).attach(pairs, name)
     expected = F.col("n_person") / named.count() * F.col("n_organization")
     pmi = F.ln(F.col("n_articles") / expected).alias("pmi")
     return pairs.select("person", "organization", "n_articles", "last_run_date", pmi)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.tokens import is_word
-from newsloom.operators.crawl import UNKNOWN_LAYOUT
+from newsloom.operators.crawl.monitoring import UNKNOWN_LAYOUT
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8 percent.
 _LOG2_REGISTERS = 14

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.text import paragraphs
 from newsloom.functions.tokens import words
-from newsloom.operators.joins import join_summary
-from newsloom.operators.segment import Segmenter
+from newsloom.operators.joins import Lookup
+from newsloom.operators.language.segment import Segmenter
 from newsloom.runtime import materialize
 
+# Weights are whole numbers of this fraction, so that equal paragraphs tie in any order of adding.
+_WEIGHT_UNIT = 2**36
+
 
 def summarize(articles: DataFrame, segmenter: Segmenter) -> DataFrame:
     """Per article with words: n_paragraphs, summary, and the share of word weight it covers.
@@ -23,48 +26,56 @@ def summarize(articles: DataFrame, segmenter: Segmenter) -> DataFrame:
     )
     uses = lines.select("article_id", "line_no", F.explode("words").alias("word"))
     n_articles = lines.where(F.size("words") > 0).agg(F.count_distinct("article_id")).scalar()
-    rarity = F.ln(1 + n_articles / F.col("df"))
     frequencies = uses.groupBy("word").agg(F.count_distinct("article_id").alias("df"))
-
-    def over(*key: str) -> Window:
-        return Window.partitionBy("article_id", *key)
-
-    def best_line(weight: Column) -> Column:
-        # Rounding keeps the order of a sum's terms from deciding between equal paragraphs.
-        return F.struct(F.round(weight, 9), -F.col("line_no"), "line_no", weight.alias("weight"))
+    rarity = (F.ln(1 + n_articles / F.col("df")) * _WEIGHT_UNIT).cast("bigint")
+    weighted = Lookup(frequencies.select("word", rarity.alias("rarity"))).attach(uses, "word")
+    choices = _choose_two_lines(weighted)
 
     is_first = F.col("line_no") == F.col("first.line_no")
-    choices = (
-        join_summary(uses, frequencies.select("word", rarity.alias("rarity")), ["word"])
-        .repartition("article_id")
-        .groupBy("article_id", "line_no", "word")
-        .agg(F.sum("rarity").alias("share"))
-        .withColumn("weight", F.sum("share").over(over("word")))
-        .withColumn("line_weight", F.sum("weight").over(over("line_no")))
-        .withColumn("first", F.max(best_line(F.col("line_weight"))).over(over()))
-        .withColumn("covered", F.bool_or(is_first).over(over("word")))
-        .groupBy("article_id", "first", "line_no")
-        .agg(
-            F.sum("share").alias("share"),
-            F.sum(F.when(F.col("covered"), 0).otherwise(F.col("weight"))).alias("gain"),
-        )
-        .groupBy("article_id", "first")
-        .agg(
-            F.sum("share").alias("total"),
-            F.max(F.when(~is_first, best_line(F.col("gain")))).alias("second"),
-        )
-    )
-
     any_other_line = (F.col("first.line_no") == 0).cast("int")
     is_chosen = is_first | (F.col("line_no") == F.coalesce("second.line_no", any_other_line))
     covered = F.col("first.weight") + F.coalesce("second.weight", F.lit(0))
     chosen = F.sort_array(F.collect_list(F.when(is_chosen, F.struct("line_no", "line"))))
     return (
-        lines.join(choices, "article_id")
+        lines.join(choices.hint("merge"), "article_id")
         .groupBy("article_id")
         .agg(
             F.count("*").cast("int").alias("n_paragraphs"),
             F.array_join(chosen["line"], "\n").alias("summary"),
-            F.round(F.max(covered / F.col("total")), 12).alias("coverage"),
+            F.max(covered / F.col("total")).alias("coverage"),
+        )
+    )
+
+
+def _choose_two_lines(uses: DataFrame) -> DataFrame:
+    """Per article_id: its total weight, and the line_no and added weight of first and second."""
+
+    def best_line(weight: str) -> Column:
+        return F.struct(F.col(weight).alias("weight"), -F.col("line_no"), "line_no")
+
+    # Words that occur in the same lines are chosen or missed together, so they count as one.
+    shares = (
+        uses.repartition("article_id")
+        .groupBy("article_id", "word")
+        .agg(F.sort_array(F.collect_set("line_no")).alias("lines"), F.sum("rarity").alias("weight"))
+        .groupBy("article_id", "lines")
+        .agg(F.sum("weight").alias("weight"))
+        .select("*", F.explode("lines").alias("line_no"))
+    )
+    in_article = Window.partitionBy("article_id")
+    in_line = Window.partitionBy("article_id", "line_no")
+    weight, line_no, first_no = F.col("weight"), F.col("line_no"), F.col("first.line_no")
+    return (
+        shares.withColumn("line_weight", F.sum(weight).over(in_line))
+        .withColumn("first", F.max(best_line("line_weight")).over(in_article))
+        .groupBy("article_id", "first", "line_no")
+        .agg(
+            F.sum(F.when(line_no == F.col("lines")[0], weight)).alias("first_met"),
+            F.sum(F.when(F.array_contains("lines", first_no), 0).otherwise(weight)).alias("gain"),
+        )
+        .groupBy("article_id", "first")
+        .agg(
+            F.sum("first_met").alias("total"),
+            F.max(F.when(line_no != first_no, best_line("gain"))).alias("second"),
         )
     )

@@ -2,9 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from newsloom.runtime import materialize
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
@@ -22,6 +26,27 @@ def join_summary(
     return joined.drop("packed_key")
 
 
+class Lookup:
+    """A table that is computed once and measured, to be joined with many more rows than it has.
+
+    Spark does not count the rows that an explode adds, so left alone it may broadcast a table of
+    tokens rather than the vocabulary. Here the measured size decides: the table is broadcast up to
+    `max_bytes`, and beyond that both sides are shuffled, with hot keys split adaptively.
+    """
+
+    def __init__(self, table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> None:
+        size = Observation()
+        row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns)
+        self.table = materialize(table.observe(size, F.sum(row_bytes).alias("n_bytes")))
+        self._strategy = "broadcast" if (size.get.get("n_bytes") or 0) <= max_bytes else "merge"
+
+    def attach(
+        self, rows: DataFrame, key: str | list[str], how: str = "inner", **renamed: str
+    ) -> DataFrame:
+        """Join `rows` with the table on `key`, after renaming the table's columns as given."""
+        return rows.join(self.table.withColumnsRenamed(renamed).hint(self._strategy), key, how)
+
+
 def last_row(rows: DataFrame, key: Sequence[str], order: Sequence[str], *more: Column) -> DataFrame:
     """Each key's last row by `order`, with the aggregates in `more`.
 
@@ -30,7 +55,9 @@ def last_row(rows: DataFrame, key: Sequence[str], order: Sequence[str], *more: C
     return _pick(F.max_by, rows, key, order, more)
 
 
-def first_row(rows: DataFrame, key: Sequence[str], order: Sequence[str], *more: Column) -> DataFrame:
+def first_row(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], *more: Column
+) -> DataFrame:
     """Each key's first row by `order`, reduced like `last_row`."""
     return _pick(F.min_by, rows, key, order, more)
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.spans import entity_names, runs, with_texts
 from newsloom.functions.tokens import normalize, token_texts
-from newsloom.operators.segment import Segmenter
-from newsloom.operators.tagging import LinearTaggers
+from newsloom.operators.language.segment import Segmenter
+from newsloom.operators.language.tagging import LinearTaggers
 from newsloom.schemas import ENTITY_KINDS, TASKS
 
 
 @dataclass(frozen=True)
 class Annotator:
-    """Segments each body once and runs all its taggers over the tokens, inside the article's row."""
+    """Segments each body once and runs all taggers over its tokens, within the article's row."""
 
     segmenter: Segmenter
     taggers: LinearTaggers
@@ -68,7 +68,9 @@ class Annotator:
         """One row per entity: `key`, kind, start_pos, end_pos, text."""
         return _entity_rows(self.tag(articles), key, {k: self.entities(k) for k in self.kinds})
 
-    def name_rows(self, articles: DataFrame, key: Sequence[str], distinct: bool = False) -> DataFrame:
+    def name_rows(
+        self, articles: DataFrame, key: Sequence[str], distinct: bool = False
+    ) -> DataFrame:
         """One row per named entity, or per `distinct` name of an article: `key`, kind, name."""
         names = {kind: self.names(kind) for kind in self.kinds}
         if distinct:

@@ -1,9 +1,11 @@
 """What the linear and the neural taggers share when they score an Arrow batch of documents."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from newsloom.functions.tokens import NORMALIZED_TASKS, normalize_text
 from newsloom.sources.taggers import UNKNOWN_TOKEN
@@ -33,7 +35,9 @@ class TokenBatch:
 
     def forms(self, task: str) -> list[str]:
         """The distinct texts as the tagger of `task` reads them."""
-        return list(map(normalize_text, self.distinct)) if task in NORMALIZED_TASKS else self.distinct
+        return list(
+            map(normalize_text, self.distinct)
+        ) if task in NORMALIZED_TASKS else self.distinct
 
     def neighbours(self, shift: int) -> np.ndarray:
         """The code of the token `shift` places on; len(distinct) beyond the document's ends."""
@@ -59,3 +63,32 @@ def entry_numbers(forms: list[str], entries: Mapping[str, int]) -> np.ndarray:
     unknown = entries.get(UNKNOWN_TOKEN, -1)
     found = (entries[f] if f in entries else entries.get(f.lower(), unknown) for f in forms)
     return np.fromiter(found, np.int64, len(forms))
+
+
+def decision_rows(
+    docs: DataFrame,
+    key: Sequence[str],
+    by_task: Mapping[str, tuple[Sequence[str], Column, Column]],
+    score_name: str,
+) -> DataFrame:
+    """Unfold each task's label names, label numbers and scores into a row per task and token."""
+    tasks = [
+        F.struct(
+            F.lit(task).alias("task"),
+            F.lit(list(names)).alias("names"),
+            F.arrays_zip(label_nos.alias("label_no"), scores.alias("score")).alias("decided"),
+        )
+        for task, (names, label_nos, scores) in by_task.items()
+    ]
+    return (
+        docs.select(*key, F.inline(F.array(*tasks)))
+        .select(*key, "task", "names", F.posexplode("decided").alias("pos", "decision"))
+        .select(
+            *key,
+            "task",
+            "pos",
+            "decision.label_no",
+            F.get("names", "decision.label_no").alias("label"),
+            F.col("decision.score").alias(score_name),
+        )
+    )

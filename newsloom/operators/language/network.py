@@ -8,13 +8,19 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.tokens import CHAR_IDS, CHARS_PER_TOKEN, char_ids_of_text
-from newsloom.operators.inference import MAX_BROADCAST_VALUES, TokenBatch, entry_numbers
-from newsloom.operators.tagging import decision_rows
-from newsloom.operators.vocabulary import look_up_words
+from newsloom.operators.language.inference import (
+    MAX_BROADCAST_VALUES,
+    TokenBatch,
+    decision_rows,
+    entry_numbers,
+)
+from newsloom.operators.language.vocabulary import look_up_words
 from newsloom.runtime import broadcast_model
 from newsloom.sources.taggers import UNKNOWN_TOKEN, TaggerError, TaggerTables
 
@@ -81,7 +87,9 @@ class WindowNetwork:
             np.maximum(pooled, self.char_vecs[column], out=pooled)
 
         # The hidden layer is linear in its input's parts, so each is multiplied per distinct token.
-        for_previous, for_own, for_next, for_chars = np.split(self.hidden_w, [size, 2 * size, 3 * size])
+        for_previous, for_own, for_next, for_chars = np.split(
+            self.hidden_w, [size, 2 * size, 3 * size]
+        )
         beyond_ends = np.pad(inputs.word_vecs, ((0, 1), (0, 0)))
         parts = {
             -1: beyond_ends @ for_previous,
@@ -112,19 +120,18 @@ def score_tokens(
     vocab = vocab.where(F.col("task").isin(*models)).select("task", "token", "word_id", "vec")
     n_values = _check_vocabularies(vocab, models)
     fetched = vocab.toArrow() if n_values <= max_values else None
-    scored = {}
+    scored, by_task = {}, {}
     for number, (task, model) in enumerate(models.items()):
+        name = f"scored_{number}"
         if fetched is None:
-            docs = _with_entries(docs, key, vocab, task, f"entries_{number}")
-            entries, own_entries = None, F.col(f"entries_{number}")
+            docs = _with_entries(docs, key, vocab, task, name)
+            scorer, own_entries = _Scorer(task, model, None), F.col(name)
         else:
-            entries, own_entries = fetched.filter(pa.compute.field("task") == task), F.lit(False)
-        scored[f"scored_{number}"] = _scorer(docs, task, model, entries)("tokens", own_entries)
-    per_task = [
-        F.struct(F.lit(task).alias("task"), F.lit(list(model.labels)).alias("names"), f"{name}.*")
-        for name, (task, model) in zip(scored, models.items())
-    ]
-    return decision_rows(docs.withColumns(scored), key, per_task, "probability")
+            scorer = _Scorer(task, model, fetched.filter(pc.field("task") == task))
+            own_entries = F.lit(False)
+        scored[name] = _in_batches(broadcast_model(docs.sparkSession, scorer), own_entries)
+        by_task[task] = (model.labels, F.col(name)["label_nos"], F.col(name)["probabilities"])
+    return decision_rows(docs.withColumns(scored), key, by_task, "probability")
 
 
 def _check_vocabularies(vocab: DataFrame, models: Mapping[str, SequenceModel]) -> int:
@@ -154,34 +161,42 @@ def _with_entries(
     return docs.join(entries, list(key), "left")
 
 
-def _scorer(docs: DataFrame, task: str, model: SequenceModel, entries: pa.Table | None):
-    """A function of a document's tokens and, where `entries` is None, of their own entries."""
-    numbers = entries and {token: no for no, token in enumerate(entries["token"].to_pylist())}
-    table = entries and entries.select(["word_id", "vec"]).to_struct_array().combine_chunks()
-    shared = broadcast_model(docs.sparkSession, (model, numbers, table))
-
-    @F.arrow_udf("label_nos array<int>, scores array<double>")
-    def score(documents: pa.Array, own_entries: pa.Array) -> pa.Array:
-        network, entry_of, all_entries = shared.value
+def _in_batches(scorer: Broadcast, own_entries: Column) -> Column:
+    @F.arrow_udf("label_nos array<int>, probabilities array<double>")
+    def score(documents: pa.Array, entries: pa.Array) -> pa.Array:
         batch = TokenBatch(documents)
-        forms = batch.forms(task)
-        probabilities = np.empty((0, len(network.labels)))
-        if forms:
-            if all_entries is None:
-                found = own_entries.flatten().take(np.unique(batch.codes, return_index=True)[1])
-            else:
-                found = all_entries.take(entry_numbers(forms, entry_of))
-            vecs = found.field("vec").flatten().to_numpy(zero_copy_only=False)
-            chars = np.frombuffer(b"".join(map(char_ids_of_text, forms)), np.uint8)
-            inputs = ModelInput(
-                batch,
-                word_ids=found.field("word_id").to_numpy(),
-                word_vecs=vecs.astype(np.float64).reshape(len(forms), -1),
-                char_ids=chars.reshape(len(forms), CHARS_PER_TOKEN),
-            )
-            probabilities = network.predict(inputs)
-        best = probabilities.argmax(axis=1).astype(np.int32)
-        lists = map(batch.per_document, (best, probabilities.max(axis=1).astype(np.float64)))
-        return pa.StructArray.from_arrays(list(lists), names=["label_nos", "scores"])
-
-    return score.asNondeterministic()
+        probabilities = scorer.value.probabilities(batch, entries).astype(np.float64, copy=False)
+        best = probabilities.argmax(axis=1).astype(np.int32), probabilities.max(axis=1)
+        lists = [batch.per_document(values) for values in best]
+        return pa.StructArray.from_arrays(lists, names=["label_nos", "probabilities"])
+
+    return score.asNondeterministic()("tokens", own_entries)
+
+
+class _Scorer:
+    """A model with its vocabulary, or without one if every document brings its own entries."""
+
+    def __init__(self, task: str, model: SequenceModel, vocab: pa.Table | None) -> None:
+        self._task, self._model, self._entries = task, model, None
+        if vocab is not None:
+            self._entries = vocab.select(["word_id", "vec"]).to_struct_array().combine_chunks()
+            self._entry_of = {token: no for no, token in enumerate(vocab["token"].to_pylist())}
+
+    def probabilities(self, batch: TokenBatch, own_entries: pa.Array) -> np.ndarray:
+        forms = batch.forms(self._task)
+        if not forms:
+            return np.empty((0, len(self._model.labels)))
+        if self._entries is None:
+            _, first_uses = np.unique(batch.codes, return_index=True)
+            entries = own_entries.flatten().take(first_uses)
+        else:
+            entries = self._entries.take(entry_numbers(forms, self._entry_of))
+        vecs = entries.field("vec").flatten().to_numpy(zero_copy_only=False)
+        chars = np.frombuffer(b"".join(map(char_ids_of_text, forms)), np.uint8)
+        inputs = ModelInput(
+            tokens=batch,
+            word_ids=entries.field("word_id").to_numpy(),
+            word_vecs=vecs.astype(np.float64).reshape(len(forms), -1),
+            char_ids=chars.reshape(len(forms), CHARS_PER_TOKEN),
+        )
+        return self._model.predict(inputs)

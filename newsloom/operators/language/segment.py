@@ -30,11 +30,12 @@ _BRANCHES_PER_RANGE = 8
 # TERM stands for any term, and NUMERIC_TERM for at least those that begin with a digit or a dot.
 _TOKEN = (
     r"(?s)\s"
-    "|(TERM)"
-    f"|{_LETTER}(?:(?={_LETTER})(?!TERM).)*+"
-    r"|\p{Nd}(?:(?!NUMERIC_TERM)\.?(?!NUMERIC_TERM)\p{Nd})*+"
-    "|."
+    # Advance over letters until a term starts or the letters end.
+    f"|{_LETTER}*?(?:(?=(TERM))|(?!{_LETTER}))"
+    # If there were any, they are the token. Otherwise it is the term, a number or one character.
+    r"(?:(?!\G)|(\1)|\p{Nd}(?:(?!NUMERIC_TERM)\.?(?!NUMERIC_TERM)\p{Nd})*+|.)"
 )
+_WHOLE_TOKEN, _TOKEN_IF_TERM = 0, 2
 _TOKEN_PARTS = re.split("(NUMERIC_TERM|TERM)", _TOKEN)
 
 
@@ -60,7 +61,7 @@ class Segmenter:
         self, docs: DataFrame, text: str = "body", output: str = "tokens", split_blank: bool = False
     ) -> DataFrame:
         """Add `output`, the tokens of `text`; null for a blank text unless `split_blank`."""
-        return self._find_all(docs, text, {output: 0}, split_blank)
+        return self._find_all(docs, text, {output: _WHOLE_TOKEN}, split_blank)
 
     def token_rows(self, docs: DataFrame, key: Sequence[str], text: str = "body") -> DataFrame:
         """One row per token of `text`: `key`, pos, token."""
@@ -69,8 +70,9 @@ class Segmenter:
 
     def flagged_token_rows(self, docs: DataFrame, key: Sequence[str]) -> DataFrame:
         """`token_rows` of the body with in_lexicon: whether the token was cut out as a term."""
+        groups = {"token": _WHOLE_TOKEN, "term": _TOKEN_IF_TERM}
         return (
-            self._find_all(docs, "body", {"token": 0, "term": 1}, split_blank=False)
+            self._find_all(docs, "body", groups, split_blank=False)
             .select(*key, F.posexplode(F.arrays_zip("token", "term")).alias("pos", "match"))
             .select(*key, "pos", "match.token", (F.col("match.term") != "").alias("in_lexicon"))
         )
@@ -82,7 +84,9 @@ class Segmenter:
         if pattern is None:
             rows, pattern = self._with_own_pattern(docs, text), F.col("own_pattern")
         wanted = F.col(text) if split_blank else F.when(has_content(text), F.col(text))
-        found = [F.regexp_extract_all(wanted, pattern, no).alias(name) for name, no in groups.items()]
+        found = [
+            F.regexp_extract_all(wanted, pattern, no).alias(name) for name, no in groups.items()
+        ]
         return rows.select(*docs.columns, *found)
 
     def _with_own_pattern(self, docs: DataFrame, text: str) -> DataFrame:
@@ -112,7 +116,7 @@ class Segmenter:
 
 
 def token_pattern(terms: Sequence[str]) -> str:
-    """The Java expression that matches the next token; group 1 is set if that is a term."""
+    """The Java expression that matches the next token of a text."""
     ordered = sorted(set(terms))
     numeric = [term for term in ordered if term[0] == "." or term[0].isdecimal()]
     trees = {"TERM": _any_term(ordered), "NUMERIC_TERM": _any_term(numeric)}
@@ -174,7 +178,7 @@ def lexicon_candidates(
     tokens = segmenter.token_rows(articles, ["article_id", "site", "run_date"])
     words = tokens.where(F.col("token").rlike(r"(?s)^\p{L}."))
     return (
-        words.join(terms.select(F.col("term").alias("token")), "token", "left_anti")
+        join_summary(words, terms.select(F.col("term").alias("token")), ["token"], "left_anti")
         .groupBy("token", "site")
         .agg(
             F.count_distinct("article_id").alias("n_articles"),

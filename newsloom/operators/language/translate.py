@@ -69,7 +69,7 @@ def translate_articles(articles: DataFrame, model: TranslationModel) -> DataFram
     text = F.coalesce("translation", "line").alias("text")
     body = F.sort_array(F.collect_list(F.when(F.col("line_no") > 0, F.struct("line_no", text))))
     return (
-        join_summary(places, translations, ["line_key"], "left")
+        join_summary(places, translations.hint("merge"), ["line_key"], "left")
         .groupBy("article_id", "url")
         .agg(
             F.min_by(text, "line_no").alias("title"),

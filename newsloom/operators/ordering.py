@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.operators.joins import Lookup
 from newsloom.runtime import materialize
 
 
@@ -24,7 +25,9 @@ def sort_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(ordered.withColumns(place))
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
     """Add `name`, which counts each group's rows from 0 by `order`. Group keys are not null."""
     sliced = sort_into_slices(rows, [*group, *order])
     so_far = Window.partitionBy(*group).orderBy("slice_no")
@@ -34,9 +37,8 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
         .agg(F.count("*").alias("n_rows"), F.min("row_id").alias("first_id"))
         .select(*group, "slice_no", (n_earlier - F.col("first_id")).alias("id_shift"))
     )
-    return sliced.join(shifts, [*group, "slice_no"]).select(
-        *rows.columns, (F.col("row_id") + F.col("id_shift")).alias(name)
-    )
+    shifted = Lookup(shifts).attach(sliced, [*group, "slice_no"])
+    return shifted.select(*rows.columns, (F.col("row_id") + F.col("id_shift")).alias(name))
 
 
 def with_batch_no(rows: DataFrame, arrival: Column, n_batches: int) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.dates import calendar_date, epoch_instant, iso_instant, local_day
 from newsloom.functions.text import digest, strip
+from newsloom.operators.crawl.links import DAY_FILTERED_LAYOUTS, published_on_run_date
 from newsloom.operators.joins import last_row
-from newsloom.operators.links import DAY_FILTERED_LAYOUTS, published_on_run_date
 from newsloom.operators.ordering import sort_into_slices
 from newsloom.schemas import RECORD_FIELDS, STRIPPED_FIELDS
 
@@ -99,7 +99,9 @@ def article_revisions(records: DataFrame) -> DataFrame:
     own = F.col("distance") == 0
     return (
         counted.join(slice_versions, ["url", "slice_no"])
-        .select("*", F.posexplode(F.array(version_no, version_no - 1)).alias("distance", "version_no"))
+        .select(
+            "*", F.posexplode(F.array(version_no, version_no - 1)).alias("distance", "version_no")
+        )
         .where(F.col("version_no") > 0)
         .groupBy("url", "version_no")
         .agg(

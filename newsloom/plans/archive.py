@@ -19,12 +19,14 @@ def store_snapshots(records: DataFrame, output: str, days: Days | None = None) -
     """
     if days:
         records = records.where(F.col("run_date").between(days.first, days.last))
-    rows = records.withColumns({"doc_no": F.col("article_id"), "layout": F.lit(None).cast("string")})
+    rows = records.withColumns(
+        {"doc_no": F.col("article_id"), "layout": F.lit(None).cast("string")}
+    )
     snapshot_table(records.sparkSession, f"{output}/snapshots").write(rows, days)
 
 
 def import_legacy_files(files: DataFrame, output: str) -> DataFrame:
-    """Migrate old daily files into a table by run date, quarantine the broken ones, read it back."""
+    """Migrate old daily files into a table by run date and return it; quarantine broken ones."""
     spark = files.sparkSession
     decoded = materialize(legacy.decode_files(files))
     records = clean_records(legacy.stored_records(decoded)).select(
@@ -62,10 +64,10 @@ class ArticleTable:
         records.select("article_id").write.parquet(f"{self._ledger}/batch={batch}", "overwrite")
         ledger = self._spark.read.schema("article_id bigint, batch bigint").parquet(self._ledger)
         unseen = records.join(ledger.where(F.col("batch") < batch), "article_id", "left_anti")
-        totals = unseen.groupBy("url").agg(
-            F.min("run_date").alias("first_run_date"), F.count_distinct("article_id").alias("n_records")
+        versions = unseen.dropDuplicates(["article_id"]).withColumns(
+            {"first_run_date": F.col("run_date"), "n_records": F.lit(1)}
         )
-        self._table.commit(current_articles(unseen).join(totals, "url"), batch)
+        self._table.commit(_merge_versions(versions), batch)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import Days, local_day
-from newsloom.operators import frontier, links
-from newsloom.operators.extract import ALL_LAYOUTS, LISTING, read_articles
+from newsloom.operators.crawl import frontier, links
+from newsloom.operators.crawl.extract import ALL_LAYOUTS, LISTING, read_articles
+from newsloom.operators.crawl.pages import PAGE_KEY, daily_pages
 from newsloom.operators.joins import last_row
-from newsloom.operators.pages import PAGE_KEY, daily_pages
-from newsloom.runtime import concurrently, materialize, spread
+from newsloom.runtime import concurrently, materialize
 from newsloom.sources import bulk
 from newsloom.sources.configs import categories, unreadable_configs
 from newsloom.sources.dated import CompletedDays, DatedTable, snapshot_table, write_by_day
@@ -112,7 +112,7 @@ class Collector:
 
     def extract(self, layout: str) -> DataFrame:
         """The record of every article capture of `layout`. Other pages go to the quarantine."""
-        pages = materialize(read_articles(self._captures(None), self._sites, [layout]))
+        pages = materialize(read_articles(self._captures(None, spread=True), self._sites, [layout]))
         unreadable = pages.where(F.col("missing").isNotNull())
         unreadable.select("capture_id", "site", "url", "missing").write.json(
             f"{self._output}/quarantine/{layout}_pages", "overwrite"
@@ -121,11 +121,8 @@ class Collector:
 
     def store_pages(self, days: Days | None = None) -> DataFrame:
         """Store the page that stands for each URL on each day, and read the table back."""
-        captures = self._tables.read("captures")
-        if days:
-            captures = captures.where(days.cover(F.col("fetched_at")))
         table = DatedTable(self._spark, f"{self._output}/pages", _PAGES)
-        table.write(daily_pages(captures), days, regroup=False)
+        table.write(daily_pages(self._captures(days)), days, regroup=False)
         return table.read(days)
 
     def export_links(self, days: Days | None = None) -> DataFrame:
@@ -143,9 +140,9 @@ class Collector:
         table.write(links.rejected(resolved), days)
         return table.read(days)
 
-    def _captures(self, days: Days | None) -> DataFrame:
-        captures = self._tables.read("captures")
-        return spread(captures.where(days.cover(F.col("fetched_at"))) if days else captures)
+    def _captures(self, days: Days | None, spread: bool = False) -> DataFrame:
+        captures = (self._tables.read_spread if spread else self._tables.read)("captures")
+        return captures.where(days.cover(F.col("fetched_at"))) if days else captures
 
     def _daily_listings(self, captures: DataFrame) -> DataFrame:
         return links.daily_listings(captures, self._sites, self.categories())
@@ -154,10 +151,10 @@ class Collector:
         self, listings_of: Callable[[DataFrame], DataFrame], days: Days | None, **reading
     ) -> tuple[DataFrame, DataFrame]:
         """The links on the listings, and the day's pages, each of which is read only once."""
-        captures = self._captures(days)
+        captures = self._captures(days, spread=True)
         listings, pages = concurrently(
             self._spark,
-            lambda: listings_of(captures),
+            lambda: listings_of(self._captures(days)),
             lambda: materialize(links.read_daily_pages(captures, self._sites, **reading)),
         )
         return links.discover_links(listings, pages), pages
@@ -171,7 +168,11 @@ class Collector:
         return materialize(links.resolve_links(*self._discover(listings_of, days, layouts=layouts)))
 
     def _feed(
-        self, name: str, layout: str, listings_of: Callable[[DataFrame], DataFrame], days: Days | None
+        self,
+        name: str,
+        layout: str,
+        listings_of: Callable[[DataFrame], DataFrame],
+        days: Days | None,
     ) -> DataFrame:
         resolved = self._resolve(listings_of, days, [layout])
         self._quarantine_links(resolved, name, days)

@@ -4,13 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from newsloom.operators.annotate import Annotator, unpack_labels
+from newsloom.operators.language.annotate import Annotator, unpack_labels
+from newsloom.operators.language.segment import Segmenter
+from newsloom.operators.language.tagging import LinearTaggers
 from newsloom.operators.records import VERSION_ORDER, article_records, current_articles
-from newsloom.operators.segment import Segmenter
-from newsloom.operators.tagging import LinearTaggers
 from newsloom.runtime import concurrently
 from newsloom.schemas import TASKS
-from newsloom.sources.lexicon import lexicon_terms
+from newsloom.sources.lexicon import lexicon_terms, listed_terms
 from newsloom.sources.tables import Tables
 from newsloom.sources.taggers import TaggerTables
 
@@ -20,7 +20,7 @@ def load_terms(tables: Tables) -> DataFrame:
 
 
 def load_segmenter(tables: Tables) -> Segmenter:
-    return Segmenter(load_terms(tables))
+    return Segmenter(listed_terms(tables.read("lexicon_lines")))
 
 
 def load_annotator(tables: Tables, tasks: Sequence[str] = TASKS) -> Annotator:
@@ -41,7 +41,8 @@ def load_records(tables: Tables) -> DataFrame:
 
 def load_current(tables: Tables, *columns: str) -> DataFrame:
     """Each url's current record, with run_date, article_id and no more than `columns` shuffled."""
-    return current_articles(load_records(tables).select("url", *VERSION_ORDER, *columns))
+    records = article_records(tables.read("articles"))
+    return current_articles(records.select("url", *VERSION_ORDER, *columns))
 
 
 def load_labelled(tables: Tables) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.text import paragraphs
 from newsloom.functions.tokens import fold_numbers
-from newsloom.operators.annotate import Annotator
-from newsloom.operators.segment import Segmenter
+from newsloom.operators.language.annotate import Annotator
+from newsloom.operators.language.segment import Segmenter
 from newsloom.sources import bulk
 
 NUMBER_PLACEHOLDER = "<number>"
@@ -30,7 +30,9 @@ def export_annotated(
 ) -> DataFrame:
     """Write annotated search documents, under the ids that `export_articles` uses."""
     path = f"{output}/export/annotated"
-    annotator.annotate(articles).select(bulk.annotated_entry(index)).write.mode("overwrite").text(path)
+    annotator.annotate(articles).select(
+        bulk.annotated_entry(index)
+    ).write.mode("overwrite").text(path)
     return bulk.read_bulk_files(articles.sparkSession, path, bulk.ANNOTATED_KEYS)
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.spans import entity_name
-from newsloom.operators import evaluation
-from newsloom.operators.annotate import gold_entities
-from newsloom.operators.network import WindowNetwork, score_tokens
+from newsloom.operators.language import evaluation
+from newsloom.operators.language.annotate import gold_entities
+from newsloom.operators.language.network import WindowNetwork, score_tokens
+from newsloom.operators.language.tagging import LinearTaggers
 from newsloom.operators.records import article_records
-from newsloom.operators.tagging import LinearTaggers
 from newsloom.plans import annotate, publish
 from newsloom.plans.archive import store_snapshots
 from newsloom.plans.loading import load_annotator, load_current, load_labelled, load_records
@@ -30,7 +30,9 @@ def tagger_model_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best label and its score for every hand-made token, by each linear tagger."""
     tables = Tables(spark, data_dir)
-    return LinearTaggers(TaggerTables.read(tables)).token_decisions(load_labelled(tables), ["doc_id"])
+    return LinearTaggers(TaggerTables.read(tables)).token_decisions(
+        load_labelled(tables), ["doc_id"]
+    )
 
 
 def network_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,9 @@ def pos_tag_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every currency amount, organisation, person and date in the archive, with its position."""
     tables = Tables(spark, data_dir)
-    entities = load_annotator(tables, ENTITY_KINDS).entity_rows(load_records(tables), ["article_id"])
+    entities = load_annotator(tables, ENTITY_KINDS).entity_rows(
+        load_records(tables), ["article_id"]
+    )
     return entities.withColumn("name", entity_name(F.col("text")))
 
 

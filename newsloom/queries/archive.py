@@ -37,7 +37,9 @@ def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.article_revisions(_records(spark, data_dir))
 
 
-def snapshot_store(spark: SparkSession, data_dir: str, since: dt.date = PUBLISHED_SINCE) -> DataFrame:
+def snapshot_store(
+    spark: SparkSession, data_dir: str, since: dt.date = PUBLISHED_SINCE
+) -> DataFrame:
     """Store the archive as JSON snapshots, rerun the last day, and read what is new `since`."""
     stored, output = _records(spark, data_dir), new_work_folder(spark)
     snapshots = snapshot_table(spark, f"{output}/snapshots")

@@ -6,8 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.functions.dates import Days
-from newsloom.operators import crawl, extract, frontier, html, walk
-from newsloom.operators.pages import is_good
+from newsloom.operators.crawl import extract, frontier, html, monitoring, walk
+from newsloom.operators.crawl.pages import is_good
 from newsloom.plans.annotate import collect_entities
 from newsloom.plans.collect import Collector
 from newsloom.runtime import new_work_folder
@@ -45,7 +45,7 @@ def daily_collect(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DA
 
 
 def collect_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshots of all captured days, from a run that stops after a day and one that resumes."""
+    """The snapshots of all captured days, from a run that ends after a day and a restart."""
     tables, output = Tables(spark, data_dir), new_work_folder(spark)
     collector = Collector(tables, output)
     days = collector.captured_days()
@@ -55,9 +55,12 @@ def collect_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return collector.snapshots.read().select("run_date", "doc_no", "layout", *_LINKED_RECORD[1:])
 
 
-def collect_to_entities(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+def collect_to_entities(
+    spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE
+) -> DataFrame:
     """Both daily jobs in turn: the amounts, organisations, persons and dates in a day's news."""
-    return collect_entities(Tables(spark, data_dir), new_work_folder(spark), run_date).drop("run_date")
+    tables, output = Tables(spark, data_dir), new_work_folder(spark)
+    return collect_entities(tables, output, Days.single(run_date)).drop("run_date")
 
 
 def _category_feed(spark: SparkSession, data_dir: str, layout: str, since: dt.date) -> DataFrame:
@@ -87,7 +90,9 @@ def collect_exchange_today(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_exchange_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notices on all result pages of every request for a ticker and date range."""
-    notices = _collector(spark, data_dir).search_feed(Tables(spark, data_dir).read("notice_searches"))
+    notices = _collector(spark, data_dir).search_feed(
+        Tables(spark, data_dir).read("notice_searches")
+    )
     return notices.select("search_id", "run_date", "page_no", *_LINKED_RECORD)
 
 
@@ -125,7 +130,9 @@ def category_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category pages to fetch for every blog and newspaper, numbered per site."""
     tables = Tables(spark, data_dir)
-    return frontier.category_frontier(categories(tables.read("category_configs")), tables.read("sites"))
+    return frontier.category_frontier(
+        categories(tables.read("category_configs")), tables.read("sites")
+    )
 
 
 def search_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,12 +143,20 @@ def search_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
     """All result pages of each request for notices, and their number, from the pagination bar."""
     tables = Tables(spark, data_dir)
-    return frontier.search_pages(tables.read("notice_searches"), tables.read("captures")).drop("site")
+    return frontier.search_pages(
+        tables.read("notice_searches"), tables.read("captures")
+    ).drop("site")
+
+
+def listing_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many result pages each request for notices has per day, and how many were captured."""
+    tables = Tables(spark, data_dir)
+    return frontier.count_result_pages(tables.read("notice_searches"), tables.read("captures"))
 
 
 def _links(spark: SparkSession, data_dir: str, *layouts: str) -> DataFrame:
     listings = extract.read_listings(*_captures_and_sites(spark, data_dir), layouts)
-    return crawl.listed_links(listings).select("capture_id", "link_pos", "site", "url")
+    return monitoring.listed_links(listings).select("capture_id", "link_pos", "site", "url")
 
 
 def heading_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +169,13 @@ def notice_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return _links(spark, data_dir, "exchange")
 
 
+def next_page_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next-page link of every wire listing of each day, whether or not a walk reaches it."""
+    tables = Tables(spark, data_dir)
+    edges = walk.next_page_edges(tables.read("captures"), tables.read("sites"))
+    return edges.select("site", "run_date", "url", "next_url")
+
+
 def next_page_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing pages that each wire site's next-page links lead through on each day."""
     tables = Tables(spark, data_dir)
@@ -162,12 +184,17 @@ def next_page_walk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawler's retry queue: linked articles that were never fetched successfully."""
-    return crawl.refetch_list(*_captures_and_sites(spark, data_dir))
+    return monitoring.refetch_list(*_captures_and_sites(spark, data_dir))
 
 
 def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed fetches and unreadable pages by day, site and layout, and in all."""
-    return crawl.crawl_health(*_captures_and_sites(spark, data_dir))
+    return monitoring.crawl_health(*_captures_and_sites(spark, data_dir))
+
+
+def unreadable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which required elements each site's article pages lack, with a page to look at."""
+    return monitoring.missing_elements(extract.read_articles(*_captures_and_sites(spark, data_dir)))
 
 
 def html_blocks(

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.operators import facts, mentions, related, search, sketches, translate
-from newsloom.operators.graph import MentionGraph
-from newsloom.operators.summaries import summarize
-from newsloom.operators.syntax import parse_clauses
+from newsloom.operators.insights import facts, mentions, related, search, sketches
+from newsloom.operators.insights.graph import MentionGraph
+from newsloom.operators.insights.summaries import summarize
+from newsloom.operators.language import translate
+from newsloom.operators.language.syntax import parse_clauses
 from newsloom.plans.loading import load_annotator, load_current, load_records, load_segmenter
 from newsloom.runtime import new_work_folder
 from newsloom.schemas import ENTITY_KINDS
@@ -51,7 +52,9 @@ def notice_press_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each exchange notice, how soon and how widely the press named the company."""
     tables = Tables(spark, data_dir)
     articles = load_current(tables, "site", "tag", "news_date", "body")
-    return mentions.notice_press_lag(articles, tables.read("sites"), load_annotator(tables, ["org"]))
+    return mentions.notice_press_lag(
+        articles, tables.read("sites"), load_annotator(tables, ["org"])
+    )
 
 
 def _organization_graph(spark: SparkSession, data_dir: str) -> MentionGraph:
@@ -108,7 +111,9 @@ def news_translation(
     Without a model, a glossary puts only the words of dates and amounts into English.
     """
     articles = load_current(Tables(spark, data_dir), "title", "body")
-    return translate.translate_articles(articles, model or translate.Glossary(translate.FINANCE_TERMS))
+    return translate.translate_articles(
+        articles, model or translate.Glossary(translate.FINANCE_TERMS)
+    )
 
 
 def news_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +126,9 @@ def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different entities the news names per week and overall, from stored sketches."""
     tables = Tables(spark, data_dir)
     named = load_annotator(tables, ENTITY_KINDS).name_rows(load_records(tables), ["run_date"])
-    stored = write_and_read(sketches.daily_name_sketches(named), f"{new_work_folder(spark)}/sketches")
+    stored = write_and_read(
+        sketches.daily_name_sketches(named), f"{new_work_folder(spark)}/sketches"
+    )
     return sketches.distinct_names_by_week(stored)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from newsloom.functions import tokens
 from newsloom.functions.arrays import computed_once
 from newsloom.functions.dates import thai_date
-from newsloom.operators import evaluation, segment, vocabulary
-from newsloom.operators.annotate import gold_entities
+from newsloom.operators.language import evaluation, segment, vocabulary
+from newsloom.operators.language.annotate import gold_entities
 from newsloom.plans import publish
 from newsloom.plans.loading import (
     load_current,
@@ -45,7 +45,9 @@ def segmentation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     docs = load_labelled(tables).withColumn("text", F.array_join("tokens", ""))
     segmented = load_segmenter(tables).segment(docs, "text", "predicted")
-    return evaluation.segmentation_counts(segmented, "tokens", "predicted").select("*", evaluation.f1())
+    return evaluation.segmentation_counts(
+        segmented, "tokens", "predicted"
+    ).select("*", evaluation.f1())
 
 
 def lexicon_update_resegment(

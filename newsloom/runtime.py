@@ -9,6 +9,8 @@ from typing import Any
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +46,13 @@ def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     return fetched if fetched.num_rows <= max_rows else None
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(0).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+    ).limit(0)
+
+
 def broadcast_model(spark: SparkSession, model: Any) -> Broadcast:
     """Broadcast a model of checked size together with its classes, which workers may not have."""
     return spark.sparkContext.broadcast(_WithCode(model))
@@ -59,10 +68,11 @@ class _WithCode:
         return cloudpickle.loads, (cloudpickle.dumps(self._value),)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Large scans are not shuffled."""
+def spread(scan: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
+    """Deal the rows out evenly if the scan has at most `splits_per_core`. Larger scans stay put."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    is_narrow = scan.rdd.getNumPartitions() <= splits_per_core * cores
+    return scan.repartition(cores) if is_narrow else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

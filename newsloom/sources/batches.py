@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from newsloom.runtime import no_rows
 from newsloom.sources.files import Folder
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -57,8 +58,8 @@ class BatchedTable:
         self._spark = spark
         self._batches = Folder(spark, f"{path}/batches")
         self._bases = Folder(spark, f"{path}/bases")
-        self._columns = columns
-        self._names = StructType.fromDDL(columns).names
+        self._schema = StructType.fromDDL(f"{columns}, batch bigint")
+        self._names = self._schema.names[:-1]
         self._combine = combine
         self._compact_every = compact_every
 
@@ -92,10 +93,9 @@ class BatchedTable:
         folder.touch(f"batch={batch}/{_COMMITTED}")
 
     def _load(self, folder: Folder, batches: list[int]) -> DataFrame:
-        schema = f"{self._columns}, batch bigint"
         if not batches:
-            return self._spark.createDataFrame([], schema).limit(0)
-        reader = self._spark.read.schema(schema).option("basePath", folder.path)
+            return no_rows(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", folder.path)
         return reader.parquet(*[f"{folder.path}/batch={batch}" for batch in batches])
 
     @staticmethod

@@ -22,7 +22,9 @@ def _parse_whole(text: Column, data_type: str) -> Column:
     the first sets the error field and the second keeps the closing field from being read.
     """
     wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"value {data_type}, complete boolean, error string", _STRICT_JSON)
+    parsed = F.from_json(
+        wrapped, f"value {data_type}, complete boolean, error string", _STRICT_JSON
+    )
     return bind(parsed, lambda p: F.when(p["complete"] & p["error"].isNull(), p["value"]))
 
 

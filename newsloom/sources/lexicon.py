@@ -7,11 +7,15 @@ from newsloom.functions.dates import local_day
 from newsloom.functions.text import strip
 
 
+def listed_terms(lines: DataFrame) -> DataFrame:
+    """The stripped, non-blank lines as term and added_on, with their repeats."""
+    return lines.select(strip("line_text").alias("term"), "added_on").where(F.col("term") != "")
+
+
 def lexicon_terms(lines: DataFrame) -> DataFrame:
-    """One row per distinct stripped line: term, n_chars, n_lines and the earliest added_on."""
+    """One row per distinct term: term, n_chars, n_lines and the earliest added_on."""
     return (
-        lines.select(strip("line_text").alias("term"), "added_on")
-        .where(F.col("term") != "")
+        listed_terms(lines)
         .groupBy("term")
         .agg(F.count("*").alias("n_lines"), F.min("added_on").alias("added_on"))
         .select("term", F.length("term").alias("n_chars"), "n_lines", "added_on")
@@ -22,5 +26,7 @@ def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     """Text files of one term per line as `lexicon_terms`, added on the file's last change."""
     changed_on = local_day("_metadata.file_modification_time")
     return lexicon_terms(
-        spark.read.text(path).select(F.col("value").alias("line_text"), changed_on.alias("added_on"))
+        spark.read.text(path).select(
+            F.col("value").alias("line_text"), changed_on.alias("added_on")
+        )
     )

@@ -23,8 +23,13 @@ class Tables:
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
     def read_spread(self, name: str) -> DataFrame:
-        """The table on all cores, for jobs that do much work per row."""
-        return spread(self.read(name))
+        """The table on all cores, for jobs that do much work per row.
+
+        Reading a page costs twenty times what shuffling it does, and repeated pages compress into
+        very uneven splits, so pages are dealt out until there are several splits per core.
+        """
+        scan = self.read(name)
+        return spread(scan, splits_per_core=4) if "html" in scan.columns else spread(scan)
 
 
 def write_and_read(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:

@@ -5,11 +5,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.annotate import Annotator
-from newsloom.operators.mentions import sliding_mentions
+from newsloom.operators.insights.mentions import sliding_mentions
+from newsloom.operators.insights.search import first_matches, search_words
+from newsloom.operators.joins import Lookup
+from newsloom.operators.language.annotate import Annotator
+from newsloom.operators.language.segment import Segmenter
 from newsloom.operators.records import VERSION_ORDER, article_records, current_articles
-from newsloom.operators.search import first_matches, search_words
-from newsloom.operators.segment import Segmenter
 from newsloom.plans.loading import load_annotator, load_segmenter
 from newsloom.schemas import ANNOTATION_FIELDS, ANNOTATIONS
 from newsloom.sources.batches import BatchedTable, latest_by, summed_by
@@ -112,18 +113,24 @@ class SearchAlerts(StreamJob):
     def segmenter(self) -> Segmenter:
         return load_segmenter(self.tables)
 
+    @cached_property
+    def wanted(self) -> Lookup:
+        return search_words(self.tables.read("saved_searches"), self.segmenter)
+
     @cached_property
     def alerts(self) -> BatchedTable:
-        columns = "saved_id bigint, url string, article_id bigint, stored_at timestamp, title string"
+        columns = """saved_id bigint, url string, article_id bigint, stored_at timestamp,
+            title string"""
         return self.table("alerts", columns)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return article_records(stream).select("url", "article_id", "stored_at", "title", "body")
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        wanted = search_words(self.tables.read("saved_searches"), self.segmenter)
-        matches = first_matches(self.segmenter.segment(changes), wanted)
-        self.alerts.commit(matches.join(self.alerts.read(), ["saved_id", "url"], "left_anti"), batch)
+        matches = first_matches(self.segmenter.segment(changes), self.wanted)
+        self.alerts.commit(
+            matches.join(self.alerts.read(), ["saved_id", "url"], "left_anti"), batch
+        )
 
     def result(self) -> DataFrame:
         return self.alerts.read()

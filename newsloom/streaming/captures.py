@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import Days
-from newsloom.operators import crawl
-from newsloom.operators.extract import LISTING, read_articles, read_captures, read_listings
+from newsloom.operators.crawl import monitoring
+from newsloom.operators.crawl.extract import LISTING, read_articles, read_captures, read_listings
+from newsloom.operators.crawl.pages import good_captures
 from newsloom.operators.joins import join_summary
-from newsloom.operators.pages import good_captures
 from newsloom.runtime import concurrently, materialize
 from newsloom.schemas import RECORD
 from newsloom.sources.batches import BatchedTable, latest_by
@@ -62,10 +62,10 @@ class NewLinks(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # In a stream this is the batch's start time, which Spark logs and reuses on a retry.
-        seen = crawl.sightings(read_listings(stream, self.tables.read("sites")))
+        seen = monitoring.sightings(read_listings(stream, self.tables.read("sites")))
         stamped = seen.withColumn("batch_time", F.current_timestamp())
         is_new = F.min("batch_time") == F.max("batch_time")
-        return crawl.first_sightings(stamped, is_new.alias("is_new"))
+        return monitoring.first_sightings(stamped, is_new.alias("is_new"))
 
     def store(self, changes: DataFrame, batch: int) -> None:
         changes = materialize(changes)
@@ -121,9 +121,11 @@ class LinkFetchMatch(StreamJob):
         touched = changes.select(F.explode(urls).alias("url")).distinct()
         seen, fetched = (
             join_summary(rows, touched, ["url"], "left_semi")
-            for rows in (crawl.sightings(listings), fetches.withColumnRenamed("capture_id", "page_id"))
+            for rows in (
+                monitoring.sightings(listings), fetches.withColumnRenamed("capture_id", "page_id")
+            )
         )
-        self.matches.commit(crawl.match_fetches(seen, fetched), batch)
+        self.matches.commit(monitoring.match_fetches(seen, fetched), batch)
 
     def result(self) -> DataFrame:
         return self.matches.read()
@@ -141,10 +143,10 @@ class CrawlSessions(StreamJob):
         return self.table("slots", columns, latest_by("site", "slot"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return crawl.activity_slots(stream)
+        return monitoring.activity_slots(stream)
 
     def store(self, changes: DataFrame, batch: int) -> None:
         self.slots.commit(changes, batch)
 
     def result(self) -> DataFrame:
-        return crawl.crawl_sessions(self.slots.read())
+        return monitoring.crawl_sessions(self.slots.read())

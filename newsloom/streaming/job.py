@@ -10,7 +10,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from newsloom.operators.ordering import with_batch_no
 from newsloom.runtime import spread
@@ -45,16 +45,16 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, changes: DataFrame, batch: int) -> None:
-        """Write one batch, in a way that may be repeated. Read `changes` exactly once."""
+        """Write one batch, in a way that may be repeated."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's output so far."""
 
-    def start(
-        self, inbox: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH, **trigger
-    ) -> StreamingQuery:
-        """Follow the Parquet files below `inbox`, from where the last run of this job stopped."""
+    def writer(
+        self, inbox: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
+    ) -> DataStreamWriter:
+        """The job over the Parquet files below `inbox`. It starts where its last run stopped."""
         stream = self.tables.spark.readStream.load(
             inbox,
             "parquet",
@@ -64,14 +64,16 @@ class StreamJob(ABC):
             # By default Spark skips files that are a week older than the newest one.
             maxFileAge="36500d",
         )
-        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self.store)
-        if trigger:
-            writer = writer.trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.output}/progress")
+        return (
+            self.transform(stream)
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.output}/progress")
+            .foreachBatch(self.store)
+        )
 
     def catch_up(self, inbox: str) -> None:
         """Process what has arrived in `inbox` by now, then stop."""
-        self.start(inbox, availableNow=True).awaitTermination()
+        self.writer(inbox).trigger(availableNow=True).start().awaitTermination()
 
     def replay(self, n_deliveries: int = 3) -> DataFrame:
         """Build the output from the stored `source` table, delivered in its order of arrival.
@@ -82,7 +84,7 @@ class StreamJob(ABC):
         has_time = "stored_at" in stored.columns
         arrival = F.unix_micros("stored_at") if has_time else F.monotonically_increasing_id()
         staged = Folder(self.tables.spark, f"{self.output}/replay")
-        deliveries = spread(with_batch_no(stored, arrival, n_deliveries))
+        deliveries = spread(with_batch_no(stored, arrival, n_deliveries), 4 * n_deliveries)
         deliveries.write.partitionBy("batch_no").parquet(staged.path)
         for number in sorted(map(int, staged.partition_values("batch_no"))):
             staged.move(f"batch_no={number}", f"inbox/{number}")
