@@ -2,11 +2,23 @@ import os
 from pathlib import Path
 
 import duckdb
+import hypothesis
 import pytest
 
 from newsloom.schemas import INPUT_TABLES
 from newsloom.session import build_session
 
+# Every example is a Spark job, so there are few of them and each holds many rows.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(hypothesis.HealthCheck),
+    phases=[hypothesis.Phase.explicit, hypothesis.Phase.generate],
+)
+hypothesis.settings.load_profile("spark")
+
 
 def pytest_addoption(parser):
     parser.addoption(

@@ -75,7 +75,7 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was executed."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
 @contextlib.contextmanager

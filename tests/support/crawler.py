@@ -60,7 +60,9 @@ def header_rows(page):
 
 
 def notice_record(page, site):
-    fields = {"วันที่": "news_date", "หัวข้อข่าว": "title", "หลักทรัพย์": "tag", "แหล่งข่าว": "source"}
+    fields = {
+        "วันที่": "news_date", "หัวข้อข่าว": "title", "หลักทรัพย์": "tag", "แหล่งข่าว": "source"
+    }
     texts = page.all("div", exact_class="col-md-offset-3 col-md-7")[0].all("pre")
     record = {"body": strip(texts[0].text()) if texts else None}
     for row in header_rows(page):
@@ -105,13 +107,22 @@ def page_links(page, layout, site):
     return [f"https://{site}{a.attributes['href']}" for a in anchors if a.text() == "รายละเอียด"]
 
 
+def next_url(capture):
+    anchors = [a for box in capture["tree"].all("div", "more-news")[:1] for a in box.all("a")[:1]]
+    if anchors and "href" in anchors[0].attributes:
+        return f"https://{capture['site']}{anchors[0].attributes['href']}"
+    return None
+
+
 class Crawl:
     """The captures of a folder, each with its tree, links and record."""
 
     def __init__(self, folder):
         self.layouts = {row["site"]: row["layout"] for row in read_rows(folder, "sites")}
         unique = {row["capture_id"]: row for row in read_rows(folder, "captures")}
-        self.captures = [self._read(capture) for capture in sorted(unique.values(), key=fetch_order)]
+        self.captures = [
+            self._read(capture) for capture in sorted(unique.values(), key=fetch_order)
+        ]
         self.good = [capture for capture in self.captures if capture["tree"]]
         self.pages = {(capture["url"], capture["run_date"]): capture for capture in self.good}
         self.days = sorted({capture["run_date"] for capture in self.captures})
@@ -146,9 +157,7 @@ class Crawl:
         url, visited = f"https://{site}/stock-latest/{day}", []
         while (site, day) in self.active and url and str(day) in url and url not in visited:
             page = self.pages.get((url, day))
-            boxes = page["tree"].all("div", "more-news")[:1] if page else []
-            hrefs = [a.attributes.get("href") for box in boxes for a in box.all("a")[:1]]
-            following = f"https://{site}{hrefs[0]}" if hrefs and hrefs[0] is not None else None
+            following = page and next_url(page)
             yield dict(step=len(visited), url=url, captured=bool(page), next_url=following)
             visited.append(url)
             url = following
@@ -168,7 +177,9 @@ class Crawl:
         for position, url in enumerate(self.pages.get((listing_url, day), {}).get("links", [])):
             page = self.pages.get((url, day), {})
             yield {
-                **dict(site=site, run_date=day, listing_url=listing_url, link_pos=position, url=url),
+                **dict(
+                    site=site, run_date=day, listing_url=listing_url, link_pos=position, url=url
+                ),
                 **dict(capture_id=page.get("capture_id"), has_record=bool(page.get("record"))),
                 **(page.get("record") or {}),
             }

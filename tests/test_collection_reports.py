@@ -8,7 +8,7 @@ import pytest
 from newsloom.queries import annotation_sql, collection, collection_sql, streams
 from tests.support import dom
 from tests.support.compare import assert_same_rows, write_table
-from tests.support.crawler import Crawl, header_rows, read_rows
+from tests.support.crawler import Crawl, header_rows, next_url, read_rows
 from tests.support.language import strip
 
 
@@ -94,6 +94,23 @@ def test_plain_pages(spark, data_dir):
     assert_same_rows(collection.extract_plain_pages(spark, data_dir), expected)
 
 
+def test_unreadable_pages(spark, data_dir, crawl):
+    failed = [p for p in crawl.good if p["layout"] and p["kind"] == "article" and not p["record"]]
+    rows = collection.unreadable_pages(spark, data_dir).collect()
+    assert sum(row.n_pages for row in rows) == len(failed)
+    examples = {(row.site, row.example_id, row.example_url) for row in rows}
+    assert examples <= {(page["site"], page["capture_id"], page["url"]) for page in failed}
+
+
+def test_next_page_edges(spark, data_dir, crawl):
+    expected = [
+        page | {"next_url": next_url(page)}
+        for (url, day), page in crawl.pages.items()
+        if page["layout"] == "wire" and str(day) in url
+    ]
+    assert_same_rows(collection.next_page_edges(spark, data_dir), expected)
+
+
 def test_next_page_walk(spark, data_dir, crawl):
     expected = [
         visit | {"site": site, "run_date": day}
@@ -108,6 +125,18 @@ def test_search_pagination(spark, data_dir, result_pages):
     assert_same_rows(collection.search_pagination(spark, data_dir), result_pages)
 
 
+def test_listing_count(spark, data_dir, crawl, result_pages):
+    captured = defaultdict(list)
+    for page in result_pages:
+        day = page["run_date"]
+        captured[page["search_id"], day].append((page["url"], day) in crawl.pages)
+    expected = [
+        {"search_id": search_id, "run_date": day, "n_pages": len(found), "n_captured": sum(found)}
+        for (search_id, day), found in captured.items()
+    ]
+    assert_same_rows(collection.listing_count(spark, data_dir), expected)
+
+
 def test_search_feed(spark, data_dir, crawl, result_pages):
     expected = [
         page | link
@@ -226,7 +255,9 @@ def test_streamed_fetch_matches(spark, data_dir, crawl):
 
     def match(listing, url):
         seen_at = listing["fetched_at"]
-        in_time = [f for f in fetches[url] if 0 <= (f["fetched_at"] - seen_at).total_seconds() <= 3600]
+        in_time = [
+            f for f in fetches[url] if 0 <= (f["fetched_at"] - seen_at).total_seconds() <= 3600
+        ]
         fetch = in_time[0] if in_time else {}
         return {
             **{"listing_id": listing["capture_id"], "url": url, "seen_at": seen_at},

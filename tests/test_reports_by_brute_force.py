@@ -69,12 +69,15 @@ def test_legacy_files_read_like_stored_records(spark, data_dir, sql, tmp_path):
 
 
 def test_network_scores(spark, data_dir, sql):
-    vecs = {(row["task"], row["word_id"]): row["vec"] for row in read_rows(data_dir, "tagger_vocab")}
+    vecs = {
+        (row["task"], row["word_id"]): row["vec"] for row in read_rows(data_dir, "tagger_vocab")
+    }
     models = {row["task"]: row for row in read_rows(data_dir, "tagger_models")}
     docs = sql(f"""
+        WITH found AS ({text_sql.WORD_IDS})
         SELECT doc_id, task, list(word_id ORDER BY pos) AS ids, list(chars ORDER BY pos) AS chars
-        FROM ({text_sql.WORD_IDS})
-        JOIN (SELECT form, {text_sql.char_ids("form")} AS chars FROM ({text_sql.WORD_IDS}) GROUP BY form)
+        FROM found
+        JOIN (SELECT form, {text_sql.char_ids("form")} AS chars FROM found GROUP BY form)
         USING (form) GROUP BY ALL
     """)
     expected = []
@@ -88,7 +91,9 @@ def test_network_scores(spark, data_dir, sql):
         expected += [
             {"doc_id": doc["doc_id"], "task": doc["task"], "pos": pos, "label_no": int(best)}
             | {"label": model["label_names"][best].strip(), "probability": probability}
-            for pos, (best, probability) in enumerate(zip(odds.argmax(1), odds.max(1) / odds.sum(1)))
+            for pos, (best, probability) in enumerate(
+                zip(odds.argmax(1), odds.max(1) / odds.sum(1))
+            )
         ]
     assert_same_rows(annotation.network_scores(spark, data_dir), expected)
 
@@ -178,7 +183,9 @@ def test_summaries_come_close_to_the_best_two_paragraphs(spark, data_dir, curren
     assert sorted(row.article_id for row in rows) == sorted(current_tokens)
     for row in rows:
         tokens = current_tokens[row.article_id]
-        weights = {w: n * math.log(1 + len(rows) / df[w]) for w, n in Counter(words(tokens)).items()}
+        weights = {
+            w: n * math.log(1 + len(rows) / df[w]) for w, n in Counter(words(tokens)).items()
+        }
         lines = [list(line) for _, line in itertools.groupby(tokens, lambda token: token == "\n")]
         parts = [(strip("".join(line)), set(words(line))) for line in lines if strip("".join(line))]
         covered = {
