@@ -21,7 +21,6 @@ from newsloom.sources.bulk import DEFAULT_INDEX
 from newsloom.sources.dated import write_by_day
 from newsloom.sources.tables import Tables
 from newsloom.streaming import articles, captures
-from newsloom.streaming.job import STATE_SETTINGS
 
 STREAMS = {
     "extract": captures.ExtractArticles,
@@ -120,11 +119,9 @@ def _export(tables: Tables, options: argparse.Namespace) -> None:
 
 def _stream(tables: Tables, options: argparse.Namespace) -> None:
     """Run a streaming job over the Parquet files that land in a folder."""
-    for key, value in STATE_SETTINGS.items():
-        tables.spark.conf.set(key, value)
     job = STREAMS[options.name](tables, f"{options.output}/streams/{options.name}")
     if options.follow:
-        job.writer(options.inbox).start().awaitTermination()
+        job.start(options.inbox).awaitTermination()
     else:
         job.catch_up(options.inbox)
 

@@ -30,6 +30,8 @@ def train_classifier(docs: DataFrame, label: str) -> PipelineModel:
     ]
     examples = docs.select("tokens", F.col(label).alias("label")).dropna().persist()
     try:
+        if examples.isEmpty():
+            raise ValueError(f"no training document has a {label}")
         return Pipeline(stages=stages).fit(examples)
     finally:
         examples.unpersist()

@@ -27,12 +27,15 @@ def train_topics(
     A word counts once per article, which keeps a few very long articles from owning a topic.
     """
     n_docs = docs.count()
+    if not n_docs:
+        raise ValueError("there are no articles with words to learn topics from")
     counter = CountVectorizer(
         inputCol="words", outputCol="features", binary=True, vocabSize=MAX_WORDS
     )
-    if n_docs >= _MIN_ARTICLES_TO_PRUNE:
-        counter.setMinDF(_MIN_ARTICLES_PER_WORD).setMaxDF(_MAX_ARTICLE_SHARE)
-    encoder = counter.fit(docs)
+    pruning = {counter.minDF: _MIN_ARTICLES_PER_WORD, counter.maxDF: _MAX_ARTICLE_SHARE}
+    encoder = counter.fit(docs, pruning) if n_docs >= _MIN_ARTICLES_TO_PRUNE else None
+    if encoder is None or len(encoder.vocabulary) < n_topics:
+        encoder = counter.fit(docs)
     lda = LDA(
         k=n_topics,
         maxIter=iterations,

@@ -15,9 +15,10 @@ from newsloom.functions.text import strip
 from newsloom.operators.crawl.html import Rule, select_blocks, select_from_all
 from newsloom.operators.crawl.layouts import LAYOUTS, Layout, lead_and_body
 from newsloom.operators.crawl.pages import is_good
+from newsloom.operators.joins import drop_copies
 from newsloom.schemas import RECORD_FIELDS, STRIPPED_FIELDS
 
-LISTING, ARTICLE = "listing", "article"
+LISTING, ARTICLE = ALL_KINDS = ("listing", "article")
 ALL_LAYOUTS = tuple(LAYOUTS)
 
 
@@ -25,14 +26,15 @@ def read_captures(
     captures: DataFrame,
     sites: DataFrame,
     layouts: Collection[str] = ALL_LAYOUTS,
-    kinds: Collection[str] = (LISTING, ARTICLE),
+    kinds: Collection[str] = ALL_KINDS,
     keep_other_sites: bool = False,
 ) -> DataFrame:
     """Replace each capture's html by its layout and by what the page says.
 
     Listings get `links`, their article URLs in order. Articles get the record's fields,
     published_at, and `missing`, which names the required element that the page lacks and is null
-    for a record. Failed fetches, and captures of other kinds or layouts, are passed on unread.
+    for a record. Failed fetches and other kinds of pages are passed on unread, and so are the
+    captures of sites without one of the `layouts` if `keep_other_sites`.
     """
     rule_sets = {}
     for name in layouts:
@@ -56,10 +58,10 @@ def read_captures(
 
 
 def _by_layout(choices: dict[str, Column], data_type: str = "string") -> Column:
-    chosen = None
-    for name, value in choices.items():
-        chosen = (F if chosen is None else chosen).when(F.expr(f"layout = '{name}'"), value)
-    return F.lit(None).cast(data_type) if chosen is None else chosen
+    """The choice for the row's layout, or null if that layout has none."""
+    layout = F.col("layout")
+    chosen = [F.when(layout == name, value) for name, value in choices.items()]
+    return F.coalesce(*chosen) if chosen else F.lit(None).cast(data_type)
 
 
 def _links(layout: Layout) -> Column:
@@ -103,11 +105,10 @@ def read_articles(
     Also works on a stream, where the ids seen so far are kept as state.
     """
     pages = captures.where(is_good() & (F.col("kind") == ARTICLE))
-    return (
-        read_captures(pages, sites, layouts, [ARTICLE])
-        .select("capture_id", "layout", "site", "url", *RECORD_FIELDS, "published_at", "missing")
-        .dropDuplicates(["capture_id"])
+    articles = read_captures(pages, sites, layouts, [ARTICLE]).select(
+        "capture_id", "layout", "site", "url", *RECORD_FIELDS, "published_at", "missing"
     )
+    return drop_copies(articles, "capture_id")
 
 
 def read_listings(
@@ -115,11 +116,8 @@ def read_listings(
 ) -> DataFrame:
     """One row per good listing capture_id: site, fetched_at and links. Also works on a stream."""
     pages = captures.where(is_good() & (F.col("kind") == LISTING))
-    return (
-        read_captures(pages, sites, layouts, [LISTING])
-        .select("capture_id", "site", "fetched_at", "links")
-        .dropDuplicates(["capture_id"])
-    )
+    listings = read_captures(pages, sites, layouts, [LISTING])
+    return drop_copies(listings.select("capture_id", "site", "fetched_at", "links"), "capture_id")
 
 
 def read_plain_pages(pages: DataFrame) -> DataFrame:

@@ -46,7 +46,11 @@ class Reading:
 
 @dataclass(frozen=True)
 class Layout:
-    """One kind of site. Its links are the first anchors of the elements in `link_holders`."""
+    """One kind of site.
+
+    A listing's links are the first anchors of the elements that match `link_holders`; with
+    `link_label`, only those with exactly that text. `read` takes an article's blocks and its site.
+    """
 
     link_holders: str
     article_rules: Mapping[str, Rule]
@@ -55,6 +59,11 @@ class Layout:
     relative_links: bool = False
 
 
+def layout_or_unknown() -> Column:
+    """The layout column for reports that also cover the sites that nobody can read yet."""
+    return F.coalesce("layout", F.lit("unknown")).alias("layout")
+
+
 def _texts(blocks: Column, field: str) -> Column:
     """The texts of a field's blocks on the page, or in the first scope of a `within` rule."""
     return first(blocks[field])["text"]
@@ -72,11 +81,13 @@ def lead_and_body(texts: Column) -> tuple[Column, Column]:
 
 def header_value(rows: Column, field: str) -> Column:
     """The value of the last label-and-value row whose label stands for `field`."""
-    labels = list(NOTICE_LABELS.values())
-    earlier = labels[: labels.index(NOTICE_LABELS[field])]
-    pattern = "(?s)^" + "".join(f"(?!.*{label})" for label in earlier) + f".*{NOTICE_LABELS[field]}"
-    row = last(F.filter(rows, lambda cells: first(cells)["text"].rlike(pattern)))
-    return F.get(row, 1)["text"]
+
+    def stands_for_field(cells: Column) -> Column:
+        label = first(cells)["text"]
+        named = [F.when(label.contains(part), name) for name, part in NOTICE_LABELS.items()]
+        return F.coalesce(*named) == field
+
+    return F.get(last(F.filter(rows, stands_for_field)), 1)["text"]
 
 
 def split_dateline(dateline: Column) -> dict[str, Column]:

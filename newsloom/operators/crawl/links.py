@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.operators.crawl.extract import ALL_LAYOUTS, read_captures
 from newsloom.operators.crawl.frontier import category_pages, today_pages
-from newsloom.operators.crawl.pages import FETCH_ORDER, PAGE_KEY, good_captures, latest_of_day
+from newsloom.operators.crawl.pages import PAGE_KEY, good_captures, latest_of_day
 from newsloom.operators.crawl.walk import next_page_walk
 from newsloom.operators.ordering import number_rows
 from newsloom.schemas import RECORD_FIELDS
@@ -21,11 +21,11 @@ _LINK_ORDER = ("config_id", "cat_pos", "page_no", "step", "link_pos")
 
 
 def read_daily_pages(
-    captures: DataFrame, sites: DataFrame, layouts: Collection[str] = ALL_LAYOUTS, **options
+    captures: DataFrame, sites: DataFrame, layouts: Collection[str], kinds: Collection[str]
 ) -> DataFrame:
     """Each day's page of each URL, as `read_captures` reads it."""
-    read = read_captures(good_captures(captures), sites, layouts, **options)
-    return latest_of_day(read.drop("site", "kind", "status", "published_at")).drop(FETCH_ORDER[0])
+    read = read_captures(good_captures(captures), sites, layouts, kinds)
+    return latest_of_day(read.drop("site", "kind", "status", "published_at")).drop("fetched_at")
 
 
 def wire_listings(captures: DataFrame, sites: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.operators.crawl.extract import ARTICLE, LISTING, read_captures, read_listings
+from newsloom.operators.crawl.layouts import layout_or_unknown
 from newsloom.operators.crawl.pages import FETCH_ORDER, is_good, with_run_date
-from newsloom.operators.joins import first_row, join_summary, last_row
+from newsloom.operators.joins import drop_copies, first_row, join_summary, last_row
 
-UNKNOWN_LAYOUT = "unknown"
 SESSION_GAP = dt.timedelta(minutes=30)
 FETCH_DEADLINE = dt.timedelta(hours=1)
 
@@ -73,7 +73,7 @@ def crawl_health(captures: DataFrame, sites: DataFrame) -> DataFrame:
     }
     fetches = read_captures(flagged, sites, keep_other_sites=True).select(
         "capture_id",
-        F.coalesce("layout", F.lit(UNKNOWN_LAYOUT)).alias("layout"),
+        layout_or_unknown(),
         "site",
         "run_date",
         "url",
@@ -114,7 +114,7 @@ def activity_slots(captures: DataFrame, gap: dt.timedelta = SESSION_GAP) -> Data
     """
     fetches = captures.select("capture_id", "site", "fetched_at", "kind", is_good().alias("good"))
     return (
-        fetches.dropDuplicates(["capture_id"])
+        drop_copies(fetches, "capture_id")
         .groupBy("site", time_slot("fetched_at", gap).alias("slot"))
         .agg(
             F.min("fetched_at").alias("started_at"),

@@ -7,7 +7,7 @@ visit a page again. It has no depth limit.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.arrays import bind, first, last
+from newsloom.functions.arrays import first, last
 from newsloom.operators.crawl.frontier import WIRE_URL, fill_url
 from newsloom.operators.crawl.html import Rule, select_from_all
 from newsloom.operators.crawl.pages import (
@@ -61,11 +61,9 @@ def next_page_walk(
     if large.isEmpty():
         visits = _walk_in_row(starts, followed)
     else:
-        in_small, in_large = (
-            [join_summary(rows, large, _WALK, how) for rows in (starts, followed)]
-            for how in ("left_anti", "left_semi")
-        )
-        visits = _walk_in_row(*in_small).unionByName(_walk_by_doubling(*in_large))
+        small_sites = [join_summary(rows, large, _WALK, "left_anti") for rows in (starts, followed)]
+        large_sites = [join_summary(rows, large, _WALK, "left_semi") for rows in (starts, followed)]
+        visits = _walk_in_row(*small_sites).unionByName(_walk_by_doubling(*large_sites))
     return (
         visits.join(edges.withColumn("captured", F.lit(True)), [*_WALK, "url"], "left")
         .fillna({"captured": False})
@@ -81,12 +79,9 @@ def _walk_in_row(starts: DataFrame, edges: DataFrame) -> DataFrame:
     links = F.map_from_entries(F.collect_list(F.struct("url", "next_url"))).alias("links")
 
     def advance(path: Column, _: Column) -> Column:
-        return bind(
-            F.try_element_at("links", last(path)),
-            lambda url: F.when(~F.array_contains(path, url), F.array_append(path, url)).otherwise(
-                path
-            ),
-        )
+        next_url = F.try_element_at("links", last(path))
+        is_new = ~F.array_contains(path, next_url)
+        return F.when(is_new, F.array_append(path, next_url)).otherwise(path)
 
     start = F.array("url")
     path = F.coalesce(F.aggregate(F.map_keys("links"), start, advance), start)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.text import has_content
 from newsloom.operators.joins import Lookup, join_summary
 from newsloom.operators.language.annotate import Annotator
+from newsloom.operators.ordering import top_rows
 from newsloom.runtime import materialize
 
 DAYS_PER_WEEK = 7
@@ -25,17 +26,14 @@ def trending_names(mentions: DataFrame, top: int = 10) -> DataFrame:
         .rangeBetween(-DAYS_PER_WEEK, -1)
     )
     lift = DAYS_PER_WEEK * F.col("n_articles") / (DAYS_PER_WEEK + F.col("n_before"))
-    by_lift = Window.partitionBy("run_date", "kind").orderBy(F.desc("lift"), "name")
-    return (
+    daily = (
         mentions.groupBy("run_date", "kind", "name")
         .agg(F.count("*").alias("n_articles"))
         .withColumn("n_before", F.coalesce(F.sum("n_articles").over(week_before), F.lit(0)))
         .withColumn("lift", lift)
-        # Spark applies this limit in every task before the shuffle, so no day meets in one task.
-        .withColumn("place", F.row_number().over(by_lift))
-        .where(F.col("place") <= top)
-        .select("run_date", "kind", "place", "name", "n_articles", "n_before", "lift")
     )
+    best = top_rows(daily, ["run_date", "kind"], [F.desc("lift"), "name"], top)
+    return best.select("run_date", "kind", "place", "name", "n_articles", "n_before", "lift")
 
 
 def sliding_mentions(mentions: DataFrame, n_days: int = DAYS_PER_WEEK) -> DataFrame:

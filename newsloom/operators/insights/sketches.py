@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.tokens import is_word
-from newsloom.operators.crawl.monitoring import UNKNOWN_LAYOUT
+from newsloom.operators.crawl.layouts import layout_or_unknown
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8 percent.
 _LOG2_REGISTERS = 14
@@ -58,7 +58,7 @@ def length_quantiles(segmented: DataFrame, sites: DataFrame) -> DataFrame:
     return (
         segmented.select("site", if_any)
         .join(sites, "site", "left")
-        .groupBy(F.coalesce("layout", F.lit(UNKNOWN_LAYOUT)).alias("layout"))
+        .groupBy(layout_or_unknown())
         .agg(
             F.count("*").alias("n_articles"),
             F.percentile_approx("n_tokens", list(QUANTILES.values())).alias("quantiles"),

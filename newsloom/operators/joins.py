@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -47,6 +48,18 @@ class Lookup:
         return rows.join(self.table.withColumnsRenamed(renamed).hint(self._strategy), key, how)
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One of the rows with each `key`. On a stream, the keys seen so far are kept as state."""
+    if rows.isStreaming:
+        # Streaming deduplication has no map-side step, so all copies would go to a single task.
+        @F.arrow_udf("boolean")
+        def is_first_in_batch(keys: pa.Array) -> pa.Array:
+            return pa.array(~keys.to_pandas().duplicated())
+
+        rows = rows.where(is_first_in_batch.asNondeterministic()(key))
+    return rows.dropDuplicates([key])
+
+
 def last_row(rows: DataFrame, key: Sequence[str], order: Sequence[str], *more: Column) -> DataFrame:
     """Each key's last row by `order`, with the aggregates in `more`.
 

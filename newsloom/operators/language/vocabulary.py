@@ -79,9 +79,13 @@ def sequence_features(docs: DataFrame, vocab: DataFrame, task: str) -> DataFrame
     )
 
 
-def count_forms(docs: DataFrame, tasks: Sequence[str]) -> DataFrame:
-    """How often each task meets each form in the arrays `tokens`: task, token, n_uses."""
-    counts = docs.select(F.explode(computed_once("tokens")).alias("token")).groupBy("token").count()
+def count_tokens(docs: DataFrame) -> DataFrame:
+    """Each distinct token of the arrays `tokens`, with its count."""
+    return docs.select(F.explode(computed_once("tokens")).alias("token")).groupBy("token").count()
+
+
+def count_forms(counts: DataFrame, tasks: Sequence[str]) -> DataFrame:
+    """From `count_tokens`, how often each task meets each form: task, token, n_uses."""
     return (
         with_forms(counts, tasks)
         .where(~F.col("token").isin(*RESERVED_TOKENS))
@@ -92,7 +96,7 @@ def count_forms(docs: DataFrame, tasks: Sequence[str]) -> DataFrame:
 
 def build_vocabulary(docs: DataFrame, tasks: Sequence[str] = TASKS) -> DataFrame:
     """`count_forms` with a word_id: first the reserved tokens, then by falling use."""
-    forms = count_forms(docs, tasks).withColumn("rarity", -F.col("n_uses"))
+    forms = count_forms(count_tokens(docs), tasks).withColumn("rarity", -F.col("n_uses"))
     ranked = number_rows(forms, ["task"], ["rarity", "token"], "rank").select(
         "task", "token", (F.col("rank") + len(RESERVED_TOKENS)).alias("word_id"), "n_uses"
     )

@@ -41,6 +41,18 @@ def number_rows(
     return shifted.select(*rows.columns, (F.col("row_id") + F.col("id_shift")).alias(name))
 
 
+def top_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n_rows: int
+) -> DataFrame:
+    """Each group's first `n_rows` by `order`, with their place from 1.
+
+    Spark applies a limit of up to 1,000 in every task before the shuffle, so a large group never
+    meets in one task.
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= n_rows)
+
+
 def with_batch_no(rows: DataFrame, arrival: Column, n_batches: int) -> DataFrame:
     """Add batch_no, which cuts `rows` into about equal batches in order of the number `arrival`."""
     arrived = rows.withColumn("arrival", arrival)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.dates import Days, local_day
 from newsloom.operators.crawl import frontier, links
-from newsloom.operators.crawl.extract import ALL_LAYOUTS, LISTING, read_articles
+from newsloom.operators.crawl.extract import ALL_KINDS, ALL_LAYOUTS, LISTING, read_articles
 from newsloom.operators.crawl.pages import PAGE_KEY, daily_pages
 from newsloom.operators.joins import last_row
 from newsloom.runtime import concurrently, materialize
@@ -33,6 +33,9 @@ _PAGES = """url string, capture_id bigint, site string, kind string, fetched_at
 _LINKS = "site string, link_no bigint, listing_url string, link_pos int, url string"
 _REJECTS = f"{_LINKS}, reason string, capture_id bigint, detail string"
 
+# Gives a job's listing pages from the captures of its days.
+_ListingsOf = Callable[[DataFrame], DataFrame]
+
 
 class Collector:
     """The collection jobs over `tables`. Where `days` is optional, None means all captured days."""
@@ -48,15 +51,17 @@ class Collector:
 
     def collect(self, days: Days) -> None:
         """The daily job: replace the snapshots, index files and rejected links of `days`."""
-        resolved = self._resolve(self._daily_listings, days)
+        resolved = materialize(links.resolve_links(*self._discover(self._daily_listings, days)))
+        records = links.snapshot_records(resolved)
+        once_per_url = last_row(records, PAGE_KEY, ["doc_no"])
+        entries = once_per_url.select("run_date", bulk.article_entry(self._index))
+        index_path = f"{self._output}/index/articles"
         concurrently(
             self._spark,
+            lambda: self.snapshots.write(records, days, regroup=False),
+            lambda: write_by_day(entries, index_path, "text", days, regroup=False),
             lambda: self._quarantine_links(resolved, "daily", days),
-            lambda: self.snapshots.write(links.snapshot_records(resolved), days, regroup=False),
         )
-        once_per_url = last_row(self.snapshots.read(days), PAGE_KEY, ["doc_no"])
-        entries = once_per_url.select("run_date", bulk.article_entry(self._index))
-        write_by_day(entries, f"{self._output}/index/articles", "text", days, regroup=False)
         self.completed.add(days)
 
     def backfill(self, days: Days, days_per_pass: int = 7) -> list[dt.date]:
@@ -148,34 +153,26 @@ class Collector:
         return links.daily_listings(captures, self._sites, self.categories())
 
     def _discover(
-        self, listings_of: Callable[[DataFrame], DataFrame], days: Days | None, **reading
+        self,
+        listings_of: _ListingsOf,
+        days: Days | None,
+        layouts: Collection[str] = ALL_LAYOUTS,
+        kinds: Collection[str] = ALL_KINDS,
     ) -> tuple[DataFrame, DataFrame]:
-        """The links on the listings, and the day's pages, each of which is read only once."""
+        """The links on the listings, and each day's pages with what they say."""
         captures = self._captures(days, spread=True)
         listings, pages = concurrently(
             self._spark,
             lambda: listings_of(self._captures(days)),
-            lambda: materialize(links.read_daily_pages(captures, self._sites, **reading)),
+            lambda: materialize(links.read_daily_pages(captures, self._sites, layouts, kinds)),
         )
         return links.discover_links(listings, pages), pages
 
-    def _resolve(
-        self,
-        listings_of: Callable[[DataFrame], DataFrame],
-        days: Days | None,
-        layouts: Collection[str] = ALL_LAYOUTS,
-    ) -> DataFrame:
-        return materialize(links.resolve_links(*self._discover(listings_of, days, layouts=layouts)))
-
     def _feed(
-        self,
-        name: str,
-        layout: str,
-        listings_of: Callable[[DataFrame], DataFrame],
-        days: Days | None,
+        self, job: str, layout: str, listings_of: _ListingsOf, days: Days | None
     ) -> DataFrame:
-        resolved = self._resolve(listings_of, days, [layout])
-        self._quarantine_links(resolved, name, days)
+        resolved = materialize(links.resolve_links(*self._discover(listings_of, days, [layout])))
+        self._quarantine_links(resolved, job, days)
         return links.accepted(resolved)
 
     def _quarantine_links(self, resolved: DataFrame, job: str, days: Days | None) -> None:

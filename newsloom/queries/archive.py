@@ -12,6 +12,7 @@ from newsloom.plans import archive, publish
 from newsloom.plans.loading import load_current
 from newsloom.runtime import new_work_folder
 from newsloom.schemas import RECORD_FIELDS
+from newsloom.sources.bulk import DEFAULT_INDEX
 from newsloom.sources.dated import snapshot_table
 from newsloom.sources.tables import Tables
 
@@ -68,8 +69,10 @@ def article_upsert(spark: SparkSession, data_dir: str, n_batches: int = 3) -> Da
     return table.read()
 
 
-def article_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_index_export(
+    spark: SparkSession, data_dir: str, index: str = DEFAULT_INDEX
+) -> DataFrame:
     """The search document of each current article, as read back from the bulk-load files."""
     articles = load_current(Tables(spark, data_dir), *RECORD_FIELDS)
-    documents = publish.export_articles(articles, new_work_folder(spark))
+    documents = publish.export_articles(articles, new_work_folder(spark), index)
     return documents.select("url", "index_name", "doc_key", *RECORD_FIELDS)

@@ -82,9 +82,8 @@ def numeric_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_casing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape class of every distinct hand-made token, and how often the token occurs."""
     return (
-        _labelled_tokens(spark, data_dir)
-        .groupBy("token")
-        .agg(F.count("*").alias("n_uses"))
+        vocabulary.count_tokens(load_labelled(Tables(spark, data_dir)))
+        .withColumnRenamed("count", "n_uses")
         .withColumn("casing", tokens.casing(F.col("token")))
         .withColumn("casing_name", F.get(F.lit(tokens.CASING_NAMES), "casing"))
     )

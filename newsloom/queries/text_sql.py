@@ -137,14 +137,14 @@ WITH flagged AS (
     FROM flagged WINDOW doc AS (PARTITION BY id ORDER BY pos)
 ), numbered AS (
     SELECT *, pos - row_number() OVER (PARTITION BY id, in_run ORDER BY pos) AS run FROM marked
-), judged AS (
+), decided AS (
     SELECT *, min(pos) OVER same_run AS run_start, in_run AND NOT (count(*) OVER same_run >= 3
         AND bool_or(regexp_matches(token, '[^0-9.,]')) OVER same_run) AS folds
     FROM numbered WINDOW same_run AS (PARTITION BY id, in_run, run)
 ), merged AS (
     SELECT id, if(folds, '{placeholder}', token) AS piece, if(folds, run_start, pos) AS start_pos,
         max(pos) AS end_pos
-    FROM judged GROUP BY ALL
+    FROM decided GROUP BY ALL
 )
 SELECT id, (row_number() OVER (PARTITION BY id ORDER BY start_pos) - 1)::INT AS out_pos,
     piece AS token, start_pos, end_pos

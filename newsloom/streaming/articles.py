@@ -27,6 +27,10 @@ class AnnotateArticles(StreamJob):
     def annotator(self) -> Annotator:
         return load_annotator(self.tables)
 
+    @cached_property
+    def annotations(self) -> DatedTable:
+        return self.dated_table("annotations", f"article_id bigint, url string, {ANNOTATIONS}")
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return article_records(stream).select("article_id", "run_date", "url", "body")
 
@@ -34,18 +38,10 @@ class AnnotateArticles(StreamJob):
         # Ranges keep each day in few files, and still share a large day out over many tasks.
         cores = changes.sparkSession.sparkContext.defaultParallelism
         annotated = self.annotator.annotate(changes.repartitionByRange(cores, *VERSION_ORDER))
-        annotated.drop("body").withColumn("batch", F.lit(batch)).write.save(
-            f"{self.output}/annotations",
-            "parquet",
-            "overwrite",
-            partitionBy=["run_date", "batch"],
-            partitionOverwriteMode="dynamic",
-        )
+        self.annotations.append(annotated, batch)
 
     def result(self) -> DataFrame:
-        columns = f"article_id bigint, url string, {ANNOTATIONS}, batch bigint"
-        stored = DatedTable(self.tables.spark, f"{self.output}/annotations", columns)
-        return stored.read().select("article_id", "run_date", "url", *ANNOTATION_FIELDS)
+        return self.annotations.read().select("article_id", "run_date", "url", *ANNOTATION_FIELDS)
 
 
 class UpsertArticles(StreamJob):

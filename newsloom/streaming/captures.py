@@ -6,14 +6,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.dates import Days
 from newsloom.operators.crawl import monitoring
 from newsloom.operators.crawl.extract import LISTING, read_articles, read_captures, read_listings
 from newsloom.operators.crawl.pages import good_captures
-from newsloom.operators.joins import join_summary
+from newsloom.operators.joins import drop_copies, join_summary
 from newsloom.runtime import concurrently, materialize
 from newsloom.schemas import RECORD
 from newsloom.sources.batches import BatchedTable, latest_by
+from newsloom.sources.dated import DatedTable
 from newsloom.streaming.job import StreamJob
 
 
@@ -89,9 +89,9 @@ class LinkFetchMatch(StreamJob):
     source = "captures"
 
     @cached_property
-    def log(self) -> BatchedTable:
+    def log(self) -> DatedTable:
         columns = "capture_id bigint, url string, fetched_at timestamp, links array<string>"
-        return self.table("good_captures", columns)
+        return self.dated_table("good_captures", columns)
 
     @cached_property
     def matches(self) -> BatchedTable:
@@ -100,32 +100,26 @@ class LinkFetchMatch(StreamJob):
         return self.table("matches", columns, latest_by("listing_id", "url"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        sites = self.tables.read("sites")
-        return (
-            read_captures(good_captures(stream), sites, kinds=[LISTING], keep_other_sites=True)
-            .select("capture_id", "url", "fetched_at", "run_date", "links")
-            .dropDuplicates(["capture_id"])
-        )
+        good, sites = good_captures(stream), self.tables.read("sites")
+        read = read_captures(good, sites, kinds=[LISTING], keep_other_sites=True)
+        return drop_copies(read.drop("site", "layout", "kind", "status"), "capture_id")
 
     def store(self, changes: DataFrame, batch: int) -> None:
         changes = materialize(changes)
-        self.log.commit(changes, batch)
-        first, last = changes.agg(F.min("run_date"), F.max("run_date")).first()
-        if first is None:
-            return
-        day = dt.timedelta(days=1)
-        logged = self.log.read()
-        listings = logged.where(Days(first - day, last).cover(F.col("fetched_at")))
-        fetches = logged.where(Days(first - day, last + day).cover(F.col("fetched_at")))
-        urls = F.array_append(F.coalesce("links", F.array()), F.col("url"))
-        touched = changes.select(F.explode(urls).alias("url")).distinct()
-        seen, fetched = (
-            join_summary(rows, touched, ["url"], "left_semi")
-            for rows in (
-                monitoring.sightings(listings), fetches.withColumnRenamed("capture_id", "page_id")
-            )
-        )
-        self.matches.commit(monitoring.match_fetches(seen, fetched), batch)
+        self.log.append(changes.hint("rebalance", "run_date"), batch)
+        touched_days = [row.run_date for row in changes.select("run_date").distinct().collect()]
+        own_and_linked = F.array_append(F.coalesce("links", F.array()), F.col("url"))
+        touched_urls = changes.select(F.explode(own_and_linked).alias("url")).distinct()
+
+        def logged(*offsets: int) -> DataFrame:
+            return self.log.read(day + dt.timedelta(n) for day in touched_days for n in offsets)
+
+        def touched(rows: DataFrame) -> DataFrame:
+            return join_summary(rows, touched_urls, ["url"], "left_semi")
+
+        seen = touched(monitoring.sightings(logged(-1, 0)))
+        fetches = touched(logged(-1, 0, 1).withColumnRenamed("capture_id", "page_id"))
+        self.matches.commit(monitoring.match_fetches(seen, fetches), batch)
 
     def result(self) -> DataFrame:
         return self.matches.read()

@@ -6,16 +6,19 @@ repeated after a failure changes nothing.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from newsloom.operators.ordering import with_batch_no
-from newsloom.runtime import spread
+from newsloom.runtime import is_local, spread
 from newsloom.schemas import INPUT_TABLES
 from newsloom.sources.batches import BatchedTable, Combine
+from newsloom.sources.dated import DatedTable
 from newsloom.sources.files import Folder
 from newsloom.sources.tables import Tables
 
@@ -51,10 +54,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output so far."""
 
-    def writer(
-        self, inbox: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
-    ) -> DataStreamWriter:
-        """The job over the Parquet files below `inbox`. It starts where its last run stopped."""
+    def start(
+        self, inbox: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH, **trigger
+    ) -> StreamingQuery:
+        """Follow the Parquet files below `inbox`, from where the job's last run stopped."""
         stream = self.tables.spark.readStream.load(
             inbox,
             "parquet",
@@ -64,16 +67,15 @@ class StreamJob(ABC):
             # By default Spark skips files that are a week older than the newest one.
             maxFileAge="36500d",
         )
-        return (
-            self.transform(stream)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.output}/progress")
-            .foreachBatch(self.store)
-        )
+        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self.store)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        with _state_settings(self.tables.spark):
+            return writer.start(checkpointLocation=f"{self.output}/progress")
 
     def catch_up(self, inbox: str) -> None:
         """Process what has arrived in `inbox` by now, then stop."""
-        self.writer(inbox).trigger(availableNow=True).start().awaitTermination()
+        self.start(inbox, availableNow=True).awaitTermination()
 
     def replay(self, n_deliveries: int = 3) -> DataFrame:
         """Build the output from the stored `source` table, delivered in its order of arrival.
@@ -94,3 +96,24 @@ class StreamJob(ABC):
     def table(self, name: str, columns: str, combine: Combine | None = None) -> BatchedTable:
         """A table below the job's output folder."""
         return BatchedTable(self.tables.spark, f"{self.output}/{name}", columns, combine)
+
+    def dated_table(self, name: str, columns: str) -> DatedTable:
+        """A table by run date below the job's output folder."""
+        return DatedTable(self.tables.spark, f"{self.output}/{name}", columns)
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, just until a query has copied them."""
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and the default of 200 swamps a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

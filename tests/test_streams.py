@@ -4,7 +4,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from newsloom.streaming import articles, captures
-from newsloom.streaming.job import STATE_SETTINGS
 from tests.support.compare import make_tables, settings, tuples, write_table
 from tests.support.sites import LANGUAGE_TABLES, SITES, article, march, notice, notice_list
 
@@ -32,7 +31,7 @@ def run(spark, tmp_path):
             job_type(tables, output).catch_up(str(inbox))
         return job_type(tables, output)
 
-    with settings(spark, {"spark.sql.shuffle.partitions": "2", **STATE_SETTINGS}):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield run_job
 
 
