@@ -19,22 +19,18 @@ def is_inside(label: Column) -> Column:
 def runs(labels: Column, inside: Callable[[Column], Column] = is_inside) -> Column:
     """The maximal runs of `inside` labels, as structs of inclusive start_pos and end_pos."""
 
-    def edges(flags: Column) -> Column:
-        def flag(position: Column) -> Column:
-            return F.coalesce(F.get(flags, position), F.lit(False))
-
-        gaps = F.sequence(F.lit(0), F.array_size(flags))
-        return F.filter(gaps, lambda gap: flag(gap) != flag(gap - 1))
-
-    def pair_up(bounds: Column) -> Column:
-        return F.transform(
-            F.filter(bounds, lambda _, index: index.bitwiseAND(1) == 0),
-            lambda start, index: F.struct(
-                start.alias("start_pos"), (bounds[index * 2 + 1] - 1).alias("end_pos")
-            ),
+    def bounds(marked: Column) -> Column:
+        def without_neighbour(step: int) -> Column:
+            return F.filter(marked, lambda at, no: ~F.get(marked, no + step).eqNullSafe(at + step))
+
+        return F.zip_with(
+            without_neighbour(-1),
+            without_neighbour(1),
+            lambda start, end: F.struct(start.alias("start_pos"), end.alias("end_pos")),
         )
 
-    return bind(bind(F.transform(labels, lambda label: inside(label)), edges), pair_up)
+    if_inside = F.transform(labels, lambda label, position: F.when(inside(label), position))
+    return bind(F.array_compact(if_inside), bounds)
 
 
 def with_texts(spans: Column, tokens: Column) -> Column:

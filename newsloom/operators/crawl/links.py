@@ -23,8 +23,9 @@ _LINK_ORDER = ("config_id", "cat_pos", "page_no", "step", "link_pos")
 def read_daily_pages(
     captures: DataFrame, sites: DataFrame, layouts: Collection[str], kinds: Collection[str]
 ) -> DataFrame:
-    """Each day's page of each URL, as `read_captures` reads it."""
-    read = read_captures(good_captures(captures), sites, layouts, kinds)
+    """Each day's page of each URL of the given `layouts` and `kinds`, read by `read_captures`."""
+    wanted = good_captures(captures.where(F.col("kind").isin(*kinds)))
+    read = read_captures(wanted, sites, layouts, kinds)
     return latest_of_day(read.drop("site", "kind", "status", "published_at")).drop("fetched_at")
 
 

@@ -1,6 +1,6 @@
 """Extractive summaries: two of an article's own paragraphs that cover its most telling words."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import paragraphs
@@ -10,7 +10,7 @@ from newsloom.operators.language.segment import Segmenter
 from newsloom.runtime import materialize
 
 # Weights are whole numbers of this fraction, so that equal paragraphs tie in any order of adding.
-_WEIGHT_UNIT = 2**36
+_WEIGHT_UNIT = 2**32
 
 
 def summarize(articles: DataFrame, segmenter: Segmenter) -> DataFrame:
@@ -53,29 +53,31 @@ def _choose_two_lines(uses: DataFrame) -> DataFrame:
     def best_line(weight: str) -> Column:
         return F.struct(F.col(weight).alias("weight"), -F.col("line_no"), "line_no")
 
-    # Words that occur in the same lines are chosen or missed together, so they count as one.
+    def per_article(*key: str) -> WindowSpec:
+        return Window.partitionBy("article_id", *key)
+
+    # Words that occur in the same lines are chosen or missed together, so one stands for them all.
     shares = (
         uses.repartition("article_id")
         .groupBy("article_id", "word")
         .agg(F.sort_array(F.collect_set("line_no")).alias("lines"), F.sum("rarity").alias("weight"))
         .groupBy("article_id", "lines")
-        .agg(F.sum("weight").alias("weight"))
-        .select("*", F.explode("lines").alias("line_no"))
+        .agg(F.min(F.xxhash64("word")).alias("word"), F.sum("weight").alias("weight"))
+        .select("article_id", "word", "weight", F.posexplode("lines").alias("use_no", "line_no"))
     )
-    in_article = Window.partitionBy("article_id")
-    in_line = Window.partitionBy("article_id", "line_no")
-    weight, line_no, first_no = F.col("weight"), F.col("line_no"), F.col("first.line_no")
+    weight, is_first = F.col("weight"), F.col("line_no") == F.col("first.line_no")
     return (
-        shares.withColumn("line_weight", F.sum(weight).over(in_line))
-        .withColumn("first", F.max(best_line("line_weight")).over(in_article))
+        shares.withColumn("line_weight", F.sum(weight).over(per_article("line_no")))
+        .withColumn("first", F.max(best_line("line_weight")).over(per_article()))
+        .withColumn("is_covered", F.bool_or(is_first).over(per_article("word")))
         .groupBy("article_id", "first", "line_no")
         .agg(
-            F.sum(F.when(line_no == F.col("lines")[0], weight)).alias("first_met"),
-            F.sum(F.when(F.array_contains("lines", first_no), 0).otherwise(weight)).alias("gain"),
+            F.sum(F.when(F.col("use_no") == 0, weight)).alias("introduced"),
+            F.sum(F.when(F.col("is_covered"), 0).otherwise(weight)).alias("gain"),
         )
         .groupBy("article_id", "first")
         .agg(
-            F.sum("first_met").alias("total"),
-            F.max(F.when(line_no != first_no, best_line("gain"))).alias("second"),
+            F.sum("introduced").alias("total"),
+            F.max(F.when(~is_first, best_line("gain"))).alias("second"),
         )
     )

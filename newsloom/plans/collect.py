@@ -22,7 +22,7 @@ from newsloom.operators.crawl import frontier, links
 from newsloom.operators.crawl.extract import ALL_KINDS, ALL_LAYOUTS, LISTING, read_articles
 from newsloom.operators.crawl.pages import PAGE_KEY, daily_pages
 from newsloom.operators.joins import last_row
-from newsloom.runtime import concurrently, materialize
+from newsloom.runtime import concurrently, materialize, spread
 from newsloom.sources import bulk
 from newsloom.sources.configs import categories, unreadable_configs
 from newsloom.sources.dated import CompletedDays, DatedTable, snapshot_table, write_by_day
@@ -117,7 +117,7 @@ class Collector:
 
     def extract(self, layout: str) -> DataFrame:
         """The record of every article capture of `layout`. Other pages go to the quarantine."""
-        pages = materialize(read_articles(self._captures(None, spread=True), self._sites, [layout]))
+        pages = materialize(read_articles(spread(self._captures(None)), self._sites, [layout]))
         unreadable = pages.where(F.col("missing").isNotNull())
         unreadable.select("capture_id", "site", "url", "missing").write.json(
             f"{self._output}/quarantine/{layout}_pages", "overwrite"
@@ -145,8 +145,8 @@ class Collector:
         table.write(links.rejected(resolved), days)
         return table.read(days)
 
-    def _captures(self, days: Days | None, spread: bool = False) -> DataFrame:
-        captures = (self._tables.read_spread if spread else self._tables.read)("captures")
+    def _captures(self, days: Days | None) -> DataFrame:
+        captures = self._tables.read("captures")
         return captures.where(days.cover(F.col("fetched_at"))) if days else captures
 
     def _daily_listings(self, captures: DataFrame) -> DataFrame:
@@ -160,11 +160,13 @@ class Collector:
         kinds: Collection[str] = ALL_KINDS,
     ) -> tuple[DataFrame, DataFrame]:
         """The links on the listings, and each day's pages with what they say."""
-        captures = self._captures(days, spread=True)
+        captures = self._captures(days)
+        # A day's captures lie together, so they fill only a few of the table's splits.
+        dealt = spread(captures, splits_per_core=4) if days else spread(captures)
         listings, pages = concurrently(
             self._spark,
-            lambda: listings_of(self._captures(days)),
-            lambda: materialize(links.read_daily_pages(captures, self._sites, layouts, kinds)),
+            lambda: listings_of(captures),
+            lambda: materialize(links.read_daily_pages(dealt, self._sites, layouts, kinds)),
         )
         return links.discover_links(listings, pages), pages
 

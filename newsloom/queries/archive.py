@@ -56,7 +56,7 @@ def snapshot_store(
 
 def legacy_snapshot_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the old twice-encoded daily files, migrated to a typed table."""
-    files = Tables(spark, data_dir).read("legacy_snapshots")
+    files = Tables(spark, data_dir).read_spread("legacy_snapshots")
     return archive.import_legacy_files(files, new_work_folder(spark))
 
 

@@ -14,7 +14,7 @@ from newsloom.operators.records import VERSION_ORDER, article_records, current_a
 from newsloom.plans.loading import load_annotator, load_segmenter
 from newsloom.schemas import ANNOTATION_FIELDS, ANNOTATIONS
 from newsloom.sources.batches import BatchedTable, latest_by, summed_by
-from newsloom.sources.dated import DatedTable
+from newsloom.sources.dated import DatedTable, in_day_order
 from newsloom.streaming.job import StreamJob
 
 
@@ -35,10 +35,7 @@ class AnnotateArticles(StreamJob):
         return article_records(stream).select("article_id", "run_date", "url", "body")
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        # Ranges keep each day in few files, and still share a large day out over many tasks.
-        cores = changes.sparkSession.sparkContext.defaultParallelism
-        annotated = self.annotator.annotate(changes.repartitionByRange(cores, *VERSION_ORDER))
-        self.annotations.append(annotated, batch)
+        self.annotations.append(self.annotator.annotate(in_day_order(changes, "article_id")), batch)
 
     def result(self) -> DataFrame:
         return self.annotations.read().select("article_id", "run_date", "url", *ANNOTATION_FIELDS)

@@ -106,7 +106,7 @@ class LinkFetchMatch(StreamJob):
 
     def store(self, changes: DataFrame, batch: int) -> None:
         changes = materialize(changes)
-        self.log.append(changes.hint("rebalance", "run_date"), batch)
+        self.log.append(changes, batch)
         touched_days = [row.run_date for row in changes.select("run_date").distinct().collect()]
         own_and_linked = F.array_append(F.coalesce("links", F.array()), F.col("url"))
         touched_urls = changes.select(F.explode(own_and_linked).alias("url")).distinct()
@@ -117,6 +117,8 @@ class LinkFetchMatch(StreamJob):
         def touched(rows: DataFrame) -> DataFrame:
             return join_summary(rows, touched_urls, ["url"], "left_semi")
 
+        # Starting from the log puts these joins in the job's session, where hot keys are split;
+        # Spark turns adaptive execution off in the session of a stateful stream.
         seen = touched(monitoring.sightings(logged(-1, 0)))
         fetches = touched(logged(-1, 0, 1).withColumnRenamed("capture_id", "page_id"))
         self.matches.commit(monitoring.match_fetches(seen, fetches), batch)
