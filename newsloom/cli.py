@@ -19,6 +19,7 @@ from newsloom.schemas import ENTITY_KINDS, RECORD_FIELDS
 from newsloom.session import build_session
 from newsloom.sources.bulk import DEFAULT_INDEX
 from newsloom.sources.dated import write_by_day
+from newsloom.sources.loose_files import read_legacy_files
 from newsloom.sources.tables import Tables
 from newsloom.streaming import articles, captures
 
@@ -102,7 +103,11 @@ def _update(tables: Tables, options: argparse.Namespace) -> None:
 
 def _import_legacy(tables: Tables, options: argparse.Namespace) -> None:
     """Migrate the daily files of the old format."""
-    archive.import_legacy_files(tables.read("legacy_snapshots"), options.output)
+    if options.files:
+        files = read_legacy_files(tables.spark, options.files)
+    else:
+        files = tables.read_spread("legacy_snapshots")
+    archive.import_legacy_files(files, options.output)
 
 
 def _export(tables: Tables, options: argparse.Namespace) -> None:
@@ -169,7 +174,8 @@ def build_parser() -> argparse.ArgumentParser:
     feed.add_argument("--pages", type=int, nargs=2, metavar=("FROM", "BEFORE"))
     feed.add_argument("--since", type=dt.date.fromisoformat, help="earliest date of publication")
     add("update", _update)
-    add("import-legacy", _import_legacy)
+    migration = add("import-legacy", _import_legacy)
+    migration.add_argument("--files", help="read this folder instead of legacy_snapshots")
     export = add("export", _export, ["articles", "annotated", "api"])
     export.add_argument("--null-text", action="store_true", help='articles: "None" for no text')
     stream = add("stream", _stream, list(STREAMS))

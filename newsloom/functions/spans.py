@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.arrays import bind
 from newsloom.functions.text import strip
 
-OUTSIDE = "O"
+BEGINS, INSIDE, OUTSIDE = "B", "I", "O"
 
 
 def is_inside(label: Column) -> Column:

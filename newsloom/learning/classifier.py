@@ -7,14 +7,26 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.runtime import materialize
+
 MAX_FEATURES = 2**18
 
+# Every iteration is a Spark job, so a small training set is faster in few partitions.
+_MIN_PARTITIONS = 4
+_DOCS_PER_PARTITION = 10_000
+
 
-def train_classifier(docs: DataFrame, label: str) -> PipelineModel:
+def train_classifier(
+    docs: DataFrame, label: str, penalty: float = 0.03, iterations: int = 20
+) -> PipelineModel:
     """Learn the column `label` from `tokens`, over the rows where it is not null.
 
-    A few cue words carry the label, so an L1 penalty is used to silence the thousands of others.
+    A few cue words carry the label, so the penalty is mostly L1, which silences all the others.
     """
+    examples = materialize(docs.select("tokens", F.col(label).alias("label")).dropna())
+    n_docs = examples.count()
+    if not n_docs:
+        raise ValueError(f"no training document has a {label}")
     stages = [
         StringIndexer(inputCol="label", outputCol="label_no"),
         CountVectorizer(
@@ -23,25 +35,21 @@ def train_classifier(docs: DataFrame, label: str) -> PipelineModel:
         LogisticRegression(
             labelCol="label_no",
             family="multinomial",
-            regParam=0.03,
+            regParam=penalty,
             elasticNetParam=0.9,
-            maxIter=20,
+            maxIter=iterations,
         ),
     ]
-    examples = docs.select("tokens", F.col(label).alias("label")).dropna().persist()
-    try:
-        if examples.isEmpty():
-            raise ValueError(f"no training document has a {label}")
-        return Pipeline(stages=stages).fit(examples)
-    finally:
-        examples.unpersist()
+    n_partitions = max(_MIN_PARTITIONS, n_docs // _DOCS_PER_PARTITION)
+    return Pipeline(stages=stages).fit(examples.coalesce(n_partitions))
 
 
 def classify(docs: DataFrame, model: PipelineModel) -> DataFrame:
     """Replace `tokens` by the predicted label and the model's confidence in it."""
     kept = [name for name in docs.columns if name != "tokens"]
     labels = F.lit(model.stages[0].labels)
-    return PipelineModel(model.stages[1:]).transform(docs).select(
+    scored = PipelineModel(model.stages[1:]).transform(docs)
+    return scored.select(
         *kept,
         F.get(labels, F.col("prediction").cast("int")).alias("predicted"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),

@@ -81,13 +81,13 @@ def amount_facts(articles: DataFrame, annotator: Annotator) -> DataFrame:
 def event_calendar(articles: DataFrame, annotator: Annotator) -> DataFrame:
     """The dates after publication that articles give, under each one's first organisation."""
     dates = F.array_distinct(F.transform(annotator.names("dat"), lambda text: thai_date(text)))
+    upcoming = F.filter(dates, lambda date: date > F.col("news_date"))
+    events = F.struct(first(annotator.names("org")).alias("organization"), upcoming.alias("dates"))
     return (
         annotator.tag(articles.where(F.isnotnull("news_date")))
-        .select(
-            "news_date", first(annotator.names("org")).alias("organization"), dates.alias("dates")
-        )
-        .select("news_date", "organization", F.explode_outer("dates").alias("event_date"))
-        .where(F.when(F.isnotnull("organization"), F.col("event_date")) > F.col("news_date"))
+        .select("news_date", F.inline(F.array(events)))
+        .where(F.isnotnull("organization"))
+        .withColumn("event_date", F.explode("dates"))
         .groupBy("organization", "event_date")
         .agg(
             F.count("*").alias("n_articles"),

@@ -26,6 +26,7 @@ class MentionGraph:
     """Built from rows of article_id and `names`, an array that may have repeats."""
 
     def __init__(self, articles: DataFrame) -> None:
+        # Articles with the same names, such as copies, are one set of greater weight.
         name_sets = articles.groupBy(F.sort_array(F.array_distinct("names")).alias("names")).agg(
             F.min("article_id").alias("set_id"), F.count("*").alias("n_articles")
         )
@@ -57,7 +58,7 @@ class MentionGraph:
         from_others = F.sum(share).over(Window.partitionBy("set_id")) - share
         received = (F.col("n_articles") * from_others).alias("received")
 
-        def next_base(base):
+        def next_base(base: float | Column) -> float | Column:
             """The score of a lone name, which is also what every other name gets for free."""
             return (1 - damping + damping * n_lone * base) * even_share
 
@@ -129,9 +130,7 @@ def _neighbour_masks(members: DataFrame) -> DataFrame:
 
     A set is shuffled apart block by block before it is unfolded, so a huge one shares out evenly.
     """
-    own_bit = F.call_function(
-        "shiftleft", F.lit(1).cast("bigint"), (F.col("node") % _BITS).cast("int")
-    )
+    own_bit = F.expr(f"shiftleft(1L, int(node % {_BITS}))")
     return (
         members.groupBy("set_id", "n_articles", F.floor(F.col("node") / _BITS).alias("block"))
         .agg(F.bit_or(own_bit).alias("mask"))

@@ -1,6 +1,6 @@
 """Joins and reductions that hold up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
@@ -39,7 +39,8 @@ class Lookup:
         size = Observation()
         row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns)
         self.table = materialize(table.observe(size, F.sum(row_bytes).alias("n_bytes")))
-        self._strategy = "broadcast" if (size.get.get("n_bytes") or 0) <= max_bytes else "merge"
+        n_bytes = size.get.get("n_bytes")
+        self._strategy = "broadcast" if n_bytes is not None and n_bytes <= max_bytes else "merge"
 
     def attach(
         self, rows: DataFrame, key: str | list[str], how: str = "inner", **renamed: str
@@ -75,7 +76,13 @@ def first_row(
     return _pick(F.min_by, rows, key, order, more)
 
 
-def _pick(choose, rows: DataFrame, key: Sequence[str], order: Sequence[str], more) -> DataFrame:
+def _pick(
+    choose: Callable[[Column, Column], Column],
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    more: Sequence[Column],
+) -> DataFrame:
     values = [name for name in rows.columns if name not in key]
     chosen = choose(F.struct(*values), F.struct(*order)).alias("chosen")
     reduced = rows.groupBy(*key).agg(chosen, *more)

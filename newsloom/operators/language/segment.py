@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.arrays import computed_once
+from newsloom.functions.arrays import array_literal, bind, computed_once
 from newsloom.functions.text import digest, has_content
 from newsloom.operators.joins import join_summary
 from newsloom.runtime import fetch_if_small
 
-MAX_COMPILED_TERMS = 100_000
+MAX_COMPILED_TERMS = 250_000
 MAX_COMPILED_TERM_LENGTH = 200
 
 _NOTHING = "(?!)"
@@ -90,29 +90,38 @@ class Segmenter:
         return rows.select(*docs.columns, *found)
 
     def _with_own_pattern(self, docs: DataFrame, text: str) -> DataFrame:
-        # k different lengths take about k * k / 2 characters, so there are few in any word list.
-        lengths = [row[0] for row in self._terms.select(F.length("term")).distinct().collect()]
         keyed = docs.withColumn("text_key", digest(text))
-        substrings = F.regexp_extract_all(text, F.format_string("(?s)(?=(.{%d}))", "length"), 1)
-        escaped = F.regexp_replace("term", r"[\p{ASCII}&&\W]", r"\\$0")
-        ranked = F.struct(F.length("term"), escaped.alias("escaped"))
-        longest_first = F.sort_array(F.collect_set(ranked), asc=False)["escaped"]
-        present = (
-            keyed.select("text_key", text)
-            .distinct()
-            .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
-            .select("text_key", F.explode(F.array_distinct(substrings)).alias("term"))
-            .join(self._terms, "term", "left_semi")
-            .groupBy("text_key")
-            .agg(F.array_join(longest_first, "|").alias("own_terms"))
-        )
+        likely = _likely_terms(keyed.select("text_key", F.col(text).alias("text")), self._terms)
+        present = F.filter("likely_terms", lambda term: F.contains(text, term))
+        escaped = F.transform(present, lambda t: F.regexp_replace(t, r"[\p{ASCII}&&\W]", r"\\$0"))
+        choices = F.format_string("(?:%s)", F.concat_ws("|", escaped, F.lit(_NOTHING)))
         edge = F.lit(f"(?!(?={_ASCII_WORD})(?<={_ASCII_WORD}))")
-        choice = F.format_string("(?:%s)", F.coalesce("own_terms", F.lit(_NOTHING)))
-        term = F.concat(edge, choice, edge)
-        parts: list[Column] = [term if "TERM" in part else F.lit(part) for part in _TOKEN_PARTS]
-        return join_summary(keyed, present, ["text_key"], "left").withColumn(
-            "own_pattern", F.concat(*parts)
-        )
+
+        def pattern(term: Column) -> Column:
+            return F.concat(*[term if "TERM" in part else F.lit(part) for part in _TOKEN_PARTS])
+
+        found = join_summary(keyed, likely, ["text_key"], "left")
+        return found.withColumn("own_pattern", bind(F.concat(edge, choices, edge), pattern))
+
+
+def _likely_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per text_key, the terms of which the text has at least the first half, the longest first.
+
+    A term is filed under its first 1, 2, 4, 8, ... characters, so that only the substrings of
+    these few lengths have to be looked up.
+    """
+    head_length = F.expr("shiftleft(1, length(bin(length(term))) - 1)")
+    lengths = [length for (length,) in terms.select(head_length).distinct().collect()]
+    substrings = F.regexp_extract_all("text", F.format_string("(?s)(?=(.{%d}))", "length"), 1)
+    longest_first = F.sort_array(F.collect_set(F.struct(F.length("term"), "term")), asc=False)
+    return (
+        texts.distinct()
+        .withColumn("length", F.explode(array_literal(lengths, "int")))
+        .select("text_key", F.explode(F.array_distinct(substrings)).alias("head"))
+        .join(terms.withColumn("head", F.left("term", head_length)).hint("merge"), "head")
+        .groupBy("text_key")
+        .agg(longest_first["term"].alias("likely_terms"))
+    )
 
 
 def token_pattern(terms: Sequence[str]) -> str:

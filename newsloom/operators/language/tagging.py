@@ -90,6 +90,20 @@ class LinearTaggers:
         outside = [number for number, name in enumerate(self.label_names[task]) if name == OUTSIDE]
         return runs(self.label_nos(task), lambda number: ~number.isin(outside))
 
+    def labelled_tokens(self, docs: DataFrame, key: Sequence[str]) -> DataFrame:
+        """One row per token and task: `key`, task, pos, token, label."""
+
+        def of_task(task: str) -> Column:
+            pairs = F.arrays_zip(F.col("tokens").alias("token"), self.labels(task).alias("label"))
+            return F.struct(F.lit(task).alias("task"), pairs.alias("pairs"))
+
+        return (
+            self.tag(docs)
+            .select(*key, F.inline(F.array(*map(of_task, self.tasks))))
+            .select(*key, "task", F.posexplode("pairs").alias("pos", "pair"))
+            .select(*key, "task", "pos", "pair.*")
+        )
+
     def token_decisions(self, docs: DataFrame, key: Sequence[str]) -> DataFrame:
         """One row per token and task: `key`, task, pos, label_no, label, score."""
         by_task = {

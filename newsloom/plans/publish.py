@@ -30,9 +30,8 @@ def export_annotated(
 ) -> DataFrame:
     """Write annotated search documents, under the ids that `export_articles` uses."""
     path = f"{output}/export/annotated"
-    annotator.annotate(articles).select(
-        bulk.annotated_entry(index)
-    ).write.mode("overwrite").text(path)
+    entries = annotator.annotate(articles).select(bulk.annotated_entry(index))
+    entries.write.mode("overwrite").text(path)
     return bulk.read_bulk_files(articles.sparkSession, path, bulk.ANNOTATED_KEYS)
 
 

@@ -117,7 +117,8 @@ def link_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capture that stands for each URL on each day, as stored with its html."""
-    return _collector(spark, data_dir).store_pages().select(
+    stored = _collector(spark, data_dir).store_pages()
+    return stored.select(
         "url", "run_date", "capture_id", "site", "kind", "fetched_at", "n_chars", "n_fetches"
     )
 
@@ -143,9 +144,8 @@ def search_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
     """All result pages of each request for notices, and their number, from the pagination bar."""
     tables = Tables(spark, data_dir)
-    return frontier.search_pages(
-        tables.read("notice_searches"), tables.read("captures")
-    ).drop("site")
+    pages = frontier.search_pages(tables.read("notice_searches"), tables.read("captures"))
+    return pages.drop("site")
 
 
 def listing_count(spark: SparkSession, data_dir: str) -> DataFrame:

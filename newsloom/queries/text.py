@@ -45,9 +45,8 @@ def segmentation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     docs = load_labelled(tables).withColumn("text", F.array_join("tokens", ""))
     segmented = load_segmenter(tables).segment(docs, "text", "predicted")
-    return evaluation.segmentation_counts(
-        segmented, "tokens", "predicted"
-    ).select("*", evaluation.f1())
+    counts = evaluation.segmentation_counts(segmented, "tokens", "predicted")
+    return counts.select("*", evaluation.f1())
 
 
 def lexicon_update_resegment(

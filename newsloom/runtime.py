@@ -52,9 +52,8 @@ def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(0).select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
-    ).limit(0)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*nulls).limit(0)
 
 
 def broadcast_model(spark: SparkSession, model: Any) -> Broadcast:

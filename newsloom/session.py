@@ -10,7 +10,9 @@ SETTINGS = {
     # One site, URL or word can hold a third of the rows: always split such join partitions.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a call site for every column expression triples the time to build a plan.
+    # One pass of the daily job compiles more than the 100 programs that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a call site for every column expression slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsloom.runtime import spread
 from newsloom.schemas import INPUT_TABLES
@@ -31,13 +30,3 @@ def write_and_read(rows: DataFrame, path: str, file_format: str = "parquet") ->
     """Store `rows` at `path`, which must not exist yet, and return them as read from there."""
     rows.write.save(path, file_format)
     return rows.sparkSession.read.load(path, file_format, rows.schema)
-
-
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder tree of saved UTF-8 `.html` files as a `pages` table; url is the file's URI."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.html", recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64("path").alias("page_id"),
-        F.col("path").alias("url"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
-    )

@@ -13,6 +13,7 @@ from newsloom.schemas import RECORD, RECORD_FIELDS
 from newsloom.sources import configs
 from newsloom.sources.batches import BatchedTable, latest_by, summed_by
 from newsloom.sources.dated import DatedTable
+from newsloom.sources.loose_files import read_config_files, read_legacy_files
 from tests.support.compare import assert_same_rows, frame, settings, tuples
 from tests.support.sites import article, march
 
@@ -72,6 +73,18 @@ def test_legacy_files_are_imported_whole_or_quarantined(spark, tmp_path):
     assert tuples(quarantined, "snapshot_id", "file_name") == [file[:2] for file in files[3:]]
 
 
+def test_configuration_and_legacy_files_are_read_from_folders(spark, tmp_path):
+    for folder in ("configs", "old"):
+        (tmp_path / folder).mkdir()
+    (tmp_path / "configs" / "sites.json").write_text('{\n"a": ["x",\n"y"]}')
+    (tmp_path / "old" / "news_20200301.json").write_text(json.dumps('{"0": {"title": "T"}}'))
+
+    found = configs.categories(read_config_files(spark, f"{tmp_path}/configs"))
+    assert tuples(found, "site", "cat_pos", "category") == [("a", 0, "x"), ("a", 1, "y")]
+    records = import_legacy_files(read_legacy_files(spark, f"{tmp_path}/old"), f"{tmp_path}/out")
+    assert tuples(records, "run_date", "title") == [(march(1), "T")]
+
+
 @pytest.mark.parametrize("file_format", ["json", "parquet"])
 def test_a_rerun_replaces_only_its_own_days(spark, tmp_path, file_format):
     def rows(*values):
