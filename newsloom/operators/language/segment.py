@@ -9,6 +9,7 @@ import itertools
 import os
 import re
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.arrays import array_literal, bind, computed_once
 from newsloom.functions.text import digest, has_content
 from newsloom.operators.joins import join_summary
-from newsloom.runtime import fetch_if_small
+from newsloom.runtime import concurrently, fetch_if_small
 
 MAX_COMPILED_TERMS = 250_000
 MAX_COMPILED_TERM_LENGTH = 200
@@ -51,11 +52,17 @@ class Segmenter:
         self._terms = terms.select("term")
         if_short = F.when(F.length("term") <= MAX_COMPILED_TERM_LENGTH, F.col("term"))
         fetched = fetch_if_small(terms.select(if_short), max_terms)
-        self._pattern = None
+        self._patterns = None
         if fetched is not None and not fetched[0].null_count:
-            pattern = pa.table({"pattern": [token_pattern(fetched[0].to_pylist())]})
             # As a subquery rather than a literal, the word list stays out of every printed plan.
-            self._pattern = terms.sparkSession.createDataFrame(pattern).scalar()
+            patterns = pa.Table.from_pylist([_compile(fetched[0].to_pylist())])
+            self._patterns = terms.sparkSession.createDataFrame(patterns)
+
+    def may_contain_term(self, text: str) -> Column:
+        """False only if no term occurs in `text`. Always true for a list too large to compile."""
+        if self._patterns is None:
+            return F.lit(True)
+        return F.regexp_like(text, self._patterns.select("any_term").scalar())
 
     def segment(
         self, docs: DataFrame, text: str = "body", output: str = "tokens", split_blank: bool = False
@@ -80,9 +87,10 @@ class Segmenter:
     def _find_all(
         self, docs: DataFrame, text: str, groups: Mapping[str, int], split_blank: bool
     ) -> DataFrame:
-        rows, pattern = docs, self._pattern
-        if pattern is None:
+        if self._patterns is None:
             rows, pattern = self._with_own_pattern(docs, text), F.col("own_pattern")
+        else:
+            rows, pattern = docs, self._patterns.select("next_token").scalar()
         wanted = F.col(text) if split_blank else F.when(has_content(text), F.col(text))
         found = [
             F.regexp_extract_all(wanted, pattern, no).alias(name) for name, no in groups.items()
@@ -124,12 +132,13 @@ def _likely_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def token_pattern(terms: Sequence[str]) -> str:
-    """The Java expression that matches the next token of a text."""
+def _compile(terms: Sequence[str]) -> dict[str, str]:
+    """The Java expressions that match a text's next_token and any_term."""
     ordered = sorted(set(terms))
     numeric = [term for term in ordered if term[0] == "." or term[0].isdecimal()]
     trees = {"TERM": _any_term(ordered), "NUMERIC_TERM": _any_term(numeric)}
-    return "".join(trees.get(part, part) for part in _TOKEN_PARTS)
+    next_token = "".join(trees.get(part, part) for part in _TOKEN_PARTS)
+    return {"next_token": next_token, "any_term": trees["TERM"]}
 
 
 def _is_ascii_word(char: str) -> bool:
@@ -165,9 +174,17 @@ def _prefix_tree(ordered: Sequence[str], depth: int) -> str:
     return f"{re.escape(shared[depth:])}(?:{'|'.join(choices + [term_end] * is_term)})"
 
 
-def changed_segmentations(records: DataFrame, old: Segmenter, new: Segmenter) -> DataFrame:
-    """The articles that the two word lists split differently, with their new tokens."""
-    both = new.segment(old.segment(records, output="old_tokens"), output="new_tokens")
+def changed_segmentations(
+    records: DataFrame, old_terms: DataFrame, added_terms: DataFrame
+) -> DataFrame:
+    """The articles that `added_terms` make split differently, with their new tokens.
+
+    Only an article in which an added term occurs can change, so only those are segmented.
+    """
+    lists = (old_terms, added_terms, old_terms.unionByName(added_terms))
+    old, added, new = concurrently(records.sparkSession, *[partial(Segmenter, t) for t in lists])
+    affected = records.withColumn("body", F.when(added.may_contain_term("body"), F.col("body")))
+    both = new.segment(old.segment(affected, output="old_tokens"), output="new_tokens")
     agree = F.zip_with("old_tokens", "new_tokens", lambda before, after: before.eqNullSafe(after))
     change = F.struct(
         F.size("old_tokens").alias("n_old"),

@@ -10,6 +10,7 @@ from newsloom.schemas import RECORD, RECORD_FIELDS
 from newsloom.sources import legacy
 from newsloom.sources.batches import BatchedTable
 from newsloom.sources.dated import snapshot_table, write_by_day
+from newsloom.sources.tables import write_quarantine
 
 
 def store_snapshots(records: DataFrame, output: str, days: Days | None = None) -> None:
@@ -35,7 +36,7 @@ def import_legacy_files(files: DataFrame, output: str) -> DataFrame:
     unreadable = legacy.unreadable_files(decoded)
     concurrently(
         spark,
-        lambda: unreadable.write.json(f"{output}/quarantine/legacy_files", "overwrite"),
+        lambda: write_quarantine(unreadable, f"{output}/quarantine/legacy_files"),
         lambda: write_by_day(records, f"{output}/legacy_records"),
     )
     stored = spark.read.schema(records.schema).parquet(f"{output}/legacy_records")
@@ -53,21 +54,18 @@ class ArticleTable:
         first_run_date date, n_records bigint"""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._ledger = f"{path}/merged_ids"
         self._table = BatchedTable(spark, path, self._COLUMNS, _merge_versions)
 
     def merge(self, records: DataFrame) -> None:
         """Insert new urls and update known ones. Until it ends, readers see the earlier table."""
-        batch = self._table.next_batch()
-        # A ledger folder counts once the table has the batch of the same number.
-        records.select("article_id").write.parquet(f"{self._ledger}/batch={batch}", "overwrite")
-        ledger = self._spark.read.schema("article_id bigint, batch bigint").parquet(self._ledger)
-        unseen = records.join(ledger.where(F.col("batch") < batch), "article_id", "left_anti")
-        versions = unseen.dropDuplicates(["article_id"]).withColumns(
-            {"first_run_date": F.col("run_date"), "n_records": F.lit(1)}
+        merged_ids = self._table.read_companion("merged_ids", "article_id bigint")
+        unseen = records.dropDuplicates(["article_id"]).join(merged_ids, "article_id", "left_anti")
+        versions = unseen.withColumns({"first_run_date": F.col("run_date"), "n_records": F.lit(1)})
+        self._table.commit(
+            _merge_versions(versions),
+            self._table.next_batch(),
+            merged_ids=unseen.select("article_id"),
         )
-        self._table.commit(_merge_versions(versions), batch)
 
     def read(self) -> DataFrame:
         return self._table.read()

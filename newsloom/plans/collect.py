@@ -12,7 +12,7 @@ Everything is written below one output folder:
 
 import datetime as dt
 import itertools
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from newsloom.runtime import concurrently, materialize, spread
 from newsloom.sources import bulk
 from newsloom.sources.configs import categories, unreadable_configs
 from newsloom.sources.dated import CompletedDays, DatedTable, snapshot_table, write_by_day
-from newsloom.sources.tables import Tables
+from newsloom.sources.tables import Tables, write_quarantine
 
 _PAGES = """url string, capture_id bigint, site string, kind string, fetched_at timestamp,
     n_chars int, n_fetches bigint, html string"""
@@ -64,24 +64,23 @@ class Collector:
         )
         self.completed.add(days)
 
-    def backfill(self, days: Days, days_per_pass: int = 7) -> list[dt.date]:
+    def backfill(self, days: Iterable[dt.date], days_per_pass: int = 7) -> list[dt.date]:
         """Collect those of `days` that are not complete, and return them.
 
         Consecutive days share one pass over the captures. A stop loses at most the running pass,
         whose half-written days the next call replaces.
         """
-        pending = self.completed.pending(days)
+        pending = self.completed.pending(sorted(set(days)))
         for _, streak in itertools.groupby(enumerate(pending), lambda p: p[1].toordinal() - p[0]):
             consecutive = [day for _, day in streak]
             for batch in itertools.batched(consecutive, days_per_pass):
                 self.collect(Days(batch[0], batch[-1]))
         return pending
 
-    def captured_days(self) -> Days | None:
-        """The days from the first capture to the last, or None without captures."""
-        ends = local_day(F.min("fetched_at")), local_day(F.max("fetched_at"))
-        first, last = self._tables.read("captures").select(*ends).first()
-        return Days(first, last) if first else None
+    def captured_days(self) -> list[dt.date]:
+        """The local days that have any capture, in order."""
+        days = self._captures(None).select(local_day("fetched_at")).distinct()
+        return sorted(day for (day,) in days.collect())
 
     def category_feed(
         self, layout: str, pages: range, since: dt.date, days: Days | None = None
@@ -112,15 +111,16 @@ class Collector:
     def categories(self) -> DataFrame:
         """The configured categories. Files that cannot be read go to the quarantine."""
         configs = self._tables.read("category_configs")
-        unreadable_configs(configs).write.json(f"{self._output}/quarantine/configs", "overwrite")
+        write_quarantine(unreadable_configs(configs), f"{self._output}/quarantine/configs")
         return categories(configs)
 
     def extract(self, layout: str) -> DataFrame:
         """The record of every article capture of `layout`. Other pages go to the quarantine."""
         pages = materialize(read_articles(spread(self._captures(None)), self._sites, [layout]))
         unreadable = pages.where(F.col("missing").isNotNull())
-        unreadable.select("capture_id", "site", "url", "missing").write.json(
-            f"{self._output}/quarantine/{layout}_pages", "overwrite"
+        write_quarantine(
+            unreadable.select("capture_id", "site", "url", "missing"),
+            f"{self._output}/quarantine/{layout}_pages",
         )
         return pages.where(F.col("missing").isNull()).drop("missing", "layout")
 

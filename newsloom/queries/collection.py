@@ -49,9 +49,8 @@ def collect_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, output = Tables(spark, data_dir), new_work_folder(spark)
     collector = Collector(tables, output)
     days = collector.captured_days()
-    if days:
-        collector.backfill(Days.single(days.first))
-        Collector(tables, output).backfill(days)
+    collector.backfill(days[:1])
+    Collector(tables, output).backfill(days)
     return collector.snapshots.read().select("run_date", "doc_no", "layout", *_LINKED_RECORD[1:])
 
 
@@ -99,7 +98,8 @@ def collect_exchange_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_wire_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The story behind each link on every wire site's chain of listing pages, for all days."""
     collector = _collector(spark, data_dir)
-    stories = collector.wire_feed(collector.captured_days() or Days.single(RUN_DATE))
+    days = collector.captured_days() or [RUN_DATE]
+    stories = collector.wire_feed(Days(days[0], days[-1]))
     return stories.select("run_date", "step", *_LINKED_RECORD)
 
 

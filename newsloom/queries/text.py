@@ -54,9 +54,9 @@ def lexicon_update_resegment(
 ) -> DataFrame:
     """The articles whose tokens change through the terms added after `old_until`."""
     tables = Tables(spark, data_dir)
-    terms = load_terms(tables)
-    old, new = map(segment.Segmenter, (terms.where(F.col("added_on") <= old_until), terms))
-    return segment.changed_segmentations(load_records(tables), old, new)
+    terms, is_old = load_terms(tables), F.col("added_on") <= old_until
+    old, added = terms.where(is_old), terms.where(~is_old)
+    return segment.changed_segmentations(load_records(tables), old, added)
 
 
 def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,19 @@
 """A table that grows by numbered batches, for upserts and exactly-once streaming output.
 
-Each batch is a Parquet folder that counts once its marker file exists. Earlier batches are never
-touched, so a stop in the middle of a write leaves the table as it was, a replayed batch number is
-ignored, and a write costs the size of the batch rather than that of the table.
+Each attempt at a batch goes to a new folder, which counts once its marker file exists. Nothing is
+ever replaced, so a stop in the middle of a write leaves the table as it was, a replayed batch
+number is ignored, and a write costs the size of the batch rather than that of the table.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsloom.runtime import no_rows
-from newsloom.sources.files import Folder
+from newsloom.runtime import concurrently, no_rows
+from newsloom.sources.files import Folder, unique_name
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -44,7 +45,7 @@ class BatchedTable:
     """The batches under `path`. Without `combine` their rows are simply appended.
 
     Every `compact_every` batches the combined rows are written as a new base, after which readers
-    open only that base and later batches. Superseded folders are left to a retention policy.
+    open only that base and later batches. Superseded `rows` may then be expired.
     """
 
     def __init__(
@@ -65,39 +66,53 @@ class BatchedTable:
 
     def next_batch(self) -> int:
         """The number after that of the last committed batch."""
-        return max(self._committed(self._batches), default=-1) + 1
+        return max(_committed(self._batches), default=-1) + 1
 
-    def commit(self, rows: DataFrame, batch: int) -> None:
-        """Store `rows` as batch number `batch`, unless that batch is already there."""
-        if self._batches.has(f"batch={batch}/{_COMMITTED}"):
+    def commit(self, rows: DataFrame, batch: int, **companions: DataFrame) -> None:
+        """Store `rows` as batch number `batch`, unless that batch is already there.
+
+        `companions` are further tables that count if and only if this batch does.
+        """
+        if self._batches.find(f"batch={batch}/*/{_COMMITTED}"):
             # A stream saves its state only when the batch is read, so read it even so.
             rows.write.save(format="noop", mode="append")
             return
-        self._store(rows, self._batches, batch)
+        self._store(self._batches, batch, rows=rows.select(*self._names), **companions)
         if self._combine and (batch + 1) % self._compact_every == 0:
-            self._store(self.read(), self._bases, batch)
-
-    def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table's rows. `restrict` may drop whole keys before their versions are combined."""
-        base = max(self._committed(self._bases), default=-1)
-        later = [batch for batch in self._committed(self._batches) if batch > base]
-        rows = self._load(self._batches, later)
-        if base >= 0:
-            rows = rows.unionByName(self._load(self._bases, [base]))
-        for step in filter(None, (restrict, self._combine)):
-            rows = step(rows)
-        return rows.select(*self._names)
-
-    def _store(self, rows: DataFrame, folder: Folder, batch: int) -> None:
-        rows.select(*self._names).write.parquet(f"{folder.path}/batch={batch}", "overwrite")
-        folder.touch(f"batch={batch}/{_COMMITTED}")
-
-    def _load(self, folder: Folder, batches: list[int]) -> DataFrame:
-        if not batches:
-            return no_rows(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", folder.path)
-        return reader.parquet(*[f"{folder.path}/batch={batch}" for batch in batches])
-
-    @staticmethod
-    def _committed(folder: Folder) -> list[int]:
-        return [int(batch) for batch in folder.partition_values("batch", _COMMITTED)]
+            self._store(self._bases, batch, rows=self.read())
+
+    def read(self) -> DataFrame:
+        bases, batches = _committed(self._bases), _committed(self._batches)
+        base = max(bases, default=-1)
+        later = [f"{path}/rows" for batch, path in batches.items() if batch > base]
+        rows = self._load(self._batches, later, self._schema)
+        if bases:
+            rows = rows.unionByName(self._load(self._bases, [f"{bases[base]}/rows"], self._schema))
+        return (self._combine(rows) if self._combine else rows).select(*self._names)
+
+    def read_companion(self, name: str, columns: str) -> DataFrame:
+        """The rows that all committed batches stored under `name`, with their batch."""
+        paths = [f"{path}/{name}" for path in _committed(self._batches).values()]
+        return self._load(self._batches, paths, StructType.fromDDL(f"{columns}, batch bigint"))
+
+    def _store(self, folder: Folder, batch: int, **parts: DataFrame) -> None:
+        attempt = f"batch={batch}/{unique_name()}"
+        writes = [
+            partial(part.write.parquet, f"{folder.path}/{attempt}/{name}")
+            for name, part in parts.items()
+        ]
+        concurrently(self._spark, *writes)
+        folder.touch(f"{attempt}/{_COMMITTED}")
+
+    def _load(self, folder: Folder, paths: list[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return no_rows(self._spark, schema)
+        return self._spark.read.load(paths, "parquet", schema, basePath=folder.path)
+
+
+def _committed(folder: Folder) -> dict[int, str]:
+    """The folder of each batch's committed attempt."""
+    return {
+        int(batch.removeprefix("batch=")): f"{folder.path}/{batch}/{attempt}"
+        for batch, attempt, _ in folder.find(f"batch=*/*/{_COMMITTED}")
+    }

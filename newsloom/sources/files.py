@@ -1,8 +1,16 @@
 """Small folder operations on whichever file system Spark reads: local, HDFS or an object store."""
 
+import time
+import uuid
+
 from pyspark.sql import SparkSession
 
 
+def unique_name() -> str:
+    """A folder name that no other write has, and that sorts by time."""
+    return f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+
+
 class Folder:
     """A folder given by path or URI. It need not exist yet."""
 
@@ -11,15 +19,15 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._resolve("").getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def has(self, name: str) -> bool:
-        return self._file_system.exists(self._resolve(name))
+    def find(self, pattern: str) -> list[list[str]]:
+        """The paths that match a glob `pattern`, each as its names below this folder."""
+        found = self._file_system.globStatus(self._resolve(pattern)) or ()
+        depth = pattern.count("/") + 1
+        return sorted(status.getPath().toString().split("/")[-depth:] for status in found)
 
-    def partition_values(self, column: str, marker: str = "") -> list[str]:
-        """The values of the subfolders `column=value`; with `marker`, of those that hold it."""
-        found = self._file_system.globStatus(self._resolve(f"{column}=*/{marker}")) or ()
-        paths = (status.getPath() for status in found)
-        names = ((path.getParent() if marker else path).getName() for path in paths)
-        return sorted(name.removeprefix(f"{column}=") for name in names)
+    def partition_values(self, column: str) -> list[str]:
+        """The values of the entries named `column=value`."""
+        return [name.removeprefix(f"{column}=") for (name,) in self.find(f"{column}=*")]
 
     def touch(self, name: str) -> None:
         self._file_system.create(self._resolve(name), True).close()

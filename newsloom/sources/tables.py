@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.runtime import spread
 from newsloom.schemas import INPUT_TABLES
+from newsloom.sources.files import unique_name
 
 
 @dataclass(frozen=True)
@@ -30,3 +31,8 @@ def write_and_read(rows: DataFrame, path: str, file_format: str = "parquet") ->
     """Store `rows` at `path`, which must not exist yet, and return them as read from there."""
     rows.write.save(path, file_format)
     return rows.sparkSession.read.load(path, file_format, rows.schema)
+
+
+def write_quarantine(rows: DataFrame, path: str) -> None:
+    """Add what one run could not read to the JSON table at `path`, under a new value of `run`."""
+    rows.write.json(f"{path}/run={unique_name()}")

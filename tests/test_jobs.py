@@ -116,7 +116,7 @@ def test_entities_resume_from_the_snapshot_and_a_rerun_can_empty_it(spark, table
     assert tuples(entities, "doc_no", "kind", "text") == [(0, "org", "ACME"), (1, "org", "ACME")]
 
     Collector(without_captures, str(output)).collect(day)
-    for folder in ("snapshots", "index", "quarantine"):
+    for folder in ("snapshots", "index", "quarantine/daily_links"):
         assert json_lines(output / folder) == []
 
 
