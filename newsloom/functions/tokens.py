@@ -5,7 +5,6 @@ inside a task, so these three have a plain Python twin next to their column expr
 """
 
 import re
-import string
 from enum import IntEnum
 
 from pyspark.sql import Column
@@ -34,18 +33,22 @@ PUNCTUATION_TAGS = {
     ":": "<colon>",
     ".": "<full_stop>",
     "$": "<dollar>",
-    **dict.fromkeys(" \t", "<space>"),
-    **dict.fromkeys("'\"“”‘’", "<quotation>"),
+    " ": "<space>",
+    "\t": "<space>",
+    "'": "<quotation>",
+    '"': "<quotation>",
+    "“": "<quotation>",
+    "”": "<quotation>",
+    "‘": "<quotation>",
+    "’": "<quotation>",
 }
 
-# The characters that the taggers know, in the order of their ids, which start at 2.
+# The characters that the taggers know, in the order of their ids, which start at 2. The last line
+# is all of Unicode's Thai block.
 ALPHABET = (
-    " "
-    + string.digits
-    + string.ascii_lowercase
-    + string.ascii_uppercase
-    + ".,-_()[]{}!?:;#'\"/\\%$`&=*+@^~|"
-    + "".join(map(chr, [*range(0x0E01, 0x0E3B), *range(0x0E3F, 0x0E5C)]))
+    " 0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    ".,-_()[]{}!?:;#'\"/\\%$`&=*+@^~|"
+    "กขฃคฅฆงจฉชซฌญฎฏฐฑฒณดตถทธนบปผฝพฟภมยรฤลฦวศษสหฬอฮฯะัาำิีึืฺุู฿เแโใไๅๆ็่้๊๋์ํ๎๏๐๑๒๓๔๕๖๗๘๙๚๛"
 )
 PADDING_CHAR_ID = 0
 UNKNOWN_CHAR_ID = 1

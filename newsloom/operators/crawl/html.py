@@ -34,6 +34,7 @@ class _Step:
 
     def find(self, page: Page) -> list[Element]:
         found = page.by_name.get(self.name, []) if self.name else page.elements
+        # Attributes are parsed only if the tag spells the value out or may hide it in entities.
         for wanted in self.classes:
             likely = [e for e in found if wanted in e.tag_body or "&" in e.tag_body]
             found = [e for e in likely if wanted in (e.attribute("class") or "").split()]

@@ -50,7 +50,7 @@ _ENDED_BY_END = {
 
 _TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
 _TEXT_THEN_MARKUP = re.compile(
-    rf"""((?:[^<]++|<(?![a-z!?/]))*+)
+    rf"""((?:[^<]++|<(?![a-z!?]|/.))*+)
     (?: <(script|style|title|textarea|iframe)(?=[\s/>])({_TAG_BODY})>
             (.*?)(?:</\2(?=[\s/>])[^>]*+>?|\Z)      # an element that holds no markup
       | <(/?)([a-z][^\s/>]*+)({_TAG_BODY})>         # a start or end tag
@@ -121,8 +121,10 @@ class Page:
 
     def text(self, element: Element, without: list[Element] | None = None) -> str:
         """All text below `element`, but for that of the disjoint descendants in `without`."""
+        if not without:
+            return "".join(self.pieces[element.start : element.end])
         start, kept = element.start, []
-        for nested in without or ():
+        for nested in without:
             kept += self.pieces[start : nested.start]
             start = len(self.pieces) if nested.end is None else nested.end
         return "".join(kept + self.pieces[start : element.end])

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,17 +44,7 @@ class Annotator:
 
     def annotate(self, articles: DataFrame) -> DataFrame:
         """Add tokenized, pos_tags and the entity lists. Rows with a blank body get nulls."""
-        pos_tags = F.zip_with(
-            "tokens",
-            self.taggers.label_nos("pos"),
-            lambda token, label_no: F.struct(*self._pos_tag(token, label_no)),
-        )
-        return self.tag(articles).select(
-            *articles.columns,
-            F.col("tokens").alias("tokenized"),
-            pos_tags.alias("pos_tags"),
-            *self.entity_lists(),
-        )
+        return self.tag(articles).select(*articles.columns, *self._annotations)
 
     def token_rows(self, articles: DataFrame, key: Sequence[str]) -> DataFrame:
         """One row per token: `key`, pos, token, norm and its word class as tag."""
@@ -78,6 +69,16 @@ class Annotator:
         by_kind = _by_kind(self.tag(articles), key, names)
         return by_kind.select(*key, "kind", F.explode("found").alias("name"))
 
+    @cached_property
+    def _annotations(self) -> list[Column]:
+        pos_tags = F.zip_with(
+            "tokens",
+            self.taggers.label_nos("pos"),
+            lambda token, label_no: F.struct(*self._pos_tag(token, label_no)),
+        )
+        tokenized = F.col("tokens").alias("tokenized")
+        return [tokenized, pos_tags.alias("pos_tags"), *self.entity_lists()]
+
     def _pos_tag(self, token: Column, label_no: Column) -> list[Column]:
         tag = self.taggers.label_name("pos", label_no)
         return [token.alias("token"), normalize(token).alias("norm"), tag.alias("tag")]

@@ -1,5 +1,6 @@
 """A document tree on the standard library's HTML parser; it shares no code with the library."""
 
+import re
 from html.parser import HTMLParser
 
 VOID = {"br", "hr", "img", "input", "link", "meta"}
@@ -78,5 +79,7 @@ class _Builder(HTMLParser):
 def parse(html: str) -> Node:
     builder = _Builder()
     builder.feed(html)
-    builder.close()
+    # A browser drops a tag or comment that the page cuts off, whereas close() makes it text.
+    if not re.match(r"</?[a-zA-Z]|<!", builder.rawdata):
+        builder.close()
     return builder.stack[0]

@@ -1,8 +1,11 @@
 """Rule-based and approximate operators on small, made-up texts."""
 
+import datetime as dt
+
 import pytest
 
 from newsloom.learning.vectors import neighbour_check, train_word_vectors
+from newsloom.operators.insights import sketches
 from newsloom.operators.insights.related import related_articles
 from newsloom.operators.insights.search import postings
 from newsloom.operators.insights.summaries import summarize
@@ -10,6 +13,7 @@ from newsloom.operators.language.segment import Segmenter
 from newsloom.operators.language.syntax import parse_clauses
 from newsloom.operators.language.translate import FINANCE_TERMS, Glossary, translate_articles
 from tests.support.compare import frame, tuples
+from tests.support.sites import SITES, march
 
 
 def test_a_clause_has_subject_verb_object_and_modifiers(spark):
@@ -76,3 +80,35 @@ def test_words_used_alike_get_alike_vectors(spark):
     classes = [("bank", "NOUN"), ("fund", "NOUN"), ("rose", "VERB"), ("fell", "VERB")]
     check = neighbour_check(vectors, frame(spark, "word string, word_class string", classes))
     assert tuples(check) == [(4, 1.0, 0.5)]
+
+
+def test_frequent_words_stand_out_from_more_words_than_the_sketch_can_hold(spark):
+    token = "if(id % 500 = 0, 'Often', if(id % 1001 = 1, 'seldom', string(id)))"
+    tokens = spark.range(300_000).selectExpr("DATE '2020-03-31' AS run_date", f"{token} AS token")
+    ((month, word, count, n_words),) = tuples(sketches.frequent_words(tokens))
+    assert (month, word, n_words) == (march(1), "often", 300_000)
+    assert count == pytest.approx(600, abs=300)
+
+
+def test_daily_sketches_merge_into_weeks_without_counting_a_name_twice(spark):
+    mentions = spark.range(150_000).selectExpr(
+        "'org' AS kind",
+        "DATE '2020-03-01' + int(id / 50000) AS run_date",
+        "string(id % 70000) AS name",
+    )
+    weeks = sketches.distinct_names_by_week(sketches.daily_name_sketches(mentions))
+    assert tuples(weeks, "week_start", "n_mentions", "approx_names") == [
+        (None, 150_000, pytest.approx(70_000, rel=0.05)),
+        (march(2) - dt.timedelta(weeks=1), 50_000, pytest.approx(50_000, rel=0.05)),
+        (march(2), 100_000, pytest.approx(70_000, rel=0.05)),
+    ]
+
+
+def test_length_quantiles_skip_blank_bodies_and_cover_unknown_sites(spark):
+    rows = [("blog.example", ["x"] * length) for length in range(1, 101)]
+    rows += [("blog.example", None), ("wire.example", None), ("unlisted.example", ["x"])]
+    segmented = frame(spark, "site string, tokens array<string>", rows)
+    assert tuples(sketches.length_quantiles(segmented, frame(spark, "sites", SITES))) == [
+        ("blog", 100, 50, 90, 99, 100),
+        ("unknown", 1, 1, 1, 1, 1),
+    ]
