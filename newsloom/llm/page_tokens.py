@@ -37,6 +37,7 @@ _FURNITURE_NAMES = re.compile(
     re.VERBOSE,
 )
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _DIGITS = re.compile(r"\d+")
 _MAX_CACHED_TAGS = 100_000
 
@@ -126,7 +127,8 @@ class TokenizedPage:
         if key not in self._tag_cache:
             name = element.name
             names = " ".join(element.attribute(part) or "" for part in ("class", "id", "role"))
-            is_furniture = name in _FURNITURE_TAGS or bool(_FURNITURE_NAMES.search(names.lower()))
+            words = _CAMEL_HUMP.sub(" ", names).lower()
+            is_furniture = name in _FURNITURE_TAGS or bool(_FURNITURE_NAMES.search(words))
             is_hidden = element.attribute("hidden") is not None or _HIDDEN_STYLE.search(
                 element.attribute("style") or ""
             )
