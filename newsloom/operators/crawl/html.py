@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from newsloom.operators.crawl.markup import Element, Page
+from newsloom.operators.crawl.markup import Ancestors, Element, Page
 
 _BLOCK = pa.struct({"element": pa.string(), "text": pa.string(), "attribute": pa.string()})
 _FIELDS = pa.map_(pa.string(), pa.list_(pa.list_(_BLOCK)))
@@ -68,8 +68,7 @@ class Selector:
         for outermost, *inner in self._chains:
             found = outermost.find(page)
             for step in inner:
-                ancestors = set(found)
-                found = [e for e in step.find(page) if e.nearest(ancestors)] if found else []
+                found = found and list(filter(Ancestors(set(found)).nearest, step.find(page)))
             matches += found
         if len(self._chains) == 1:
             return matches
@@ -101,9 +100,9 @@ class Rule:
         targets = self._targets.find(page)
         nested = defaultdict(list)
         if self.own_text:
-            matched = set(targets)
+            matched = Ancestors(set(targets))
             for target in targets:
-                nested[target.nearest(matched)].append(target)
+                nested[matched.nearest(target)].append(target)
 
         def block(element: Element) -> tuple:
             value = element.attribute(self.attribute) if self.attribute else None
@@ -112,9 +111,10 @@ class Rule:
         if self._scopes is None:
             return [[block(target) for target in targets]]
         groups = {scope: [] for scope in self._scopes.find(page)}
+        scopes = Ancestors(groups)
         for target in targets:
             scope = target
-            while scope := scope.nearest(groups):
+            while scope := scopes.nearest(scope):
                 groups[scope].append(block(target))
         return list(groups.values())
 

@@ -1,15 +1,16 @@
 """The per-page helper behind HTML selection: which elements a page has, and their text.
 
 Spark has no tolerant HTML reader, so this is the one step of collection that runs in Python.
-Unclosed elements end where a browser ends them. Two repairs of a browser are left out: an unclosed
-inline element is not reopened in the next block, and stray content is not moved out of a table.
+It makes a browser's repairs: unclosed elements end, formatting is reopened in later blocks and split
+around misnested ones, stray content moves out of tables, and a template's content is not part of
+the page. It is no full HTML5 parser; frames, `select` and foreign content get no special rules.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Container
+from collections.abc import Collection, Container
 from dataclasses import dataclass
 from html import unescape
 from html.entities import html5
@@ -31,10 +32,16 @@ _TABLE_PARENTS = {
     **dict.fromkeys(("td", "th"), _SECTIONS | {"table", "tr"}),
 }
 _SPECIAL = _BLOCKS | _SCOPES | set(_TABLE_PARENTS)
+_FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
+_FORMATTING_SCOPES = _SCOPES - {"button", "table"}
+_TABLE_FRAME = _SECTIONS | {"table", "tr"}
+_FITS_TABLE_FRAME = {*_TABLE_PARENTS, "col", "form", "script", "style", "template"}
+# Beyond so many unclosed formatting tags, the oldest that is no link is not reopened any more.
+_MAX_REOPENED = 12
 
 # Tag -> (the open elements that it ends, the elements that stop the search for them).
 _ENDED_BY_START = {
-    "a": ({"a"}, _SPECIAL),
+    "table": ({"table"}, _FORMATTING_SCOPES),
     "body": ({"head"}, ()),
     "option": ({"option"}, _SPECIAL),
     "li": ({"li"}, _SPECIAL - {"address", "div", "p"}),
@@ -46,6 +53,7 @@ _ENDED_BY_END = {
     **dict.fromkeys(_HEADINGS, (_HEADINGS, _SCOPES)),
     **dict.fromkeys(("body", "html"), ((), ())),
     "li": ({"li"}, _SCOPES | {"ol", "ul"}),
+    "template": ({"template"}, ()),
 }
 
 _TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
@@ -70,8 +78,8 @@ class Element:
     name: str
     tag_body: str
     parent: Element | None
-    start: int
-    end: int | None = None
+    start: int = 0
+    end: int = 0
 
     def attribute(self, wanted: str) -> str | None:
         for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self.tag_body):
@@ -80,12 +88,22 @@ class Element:
                 return _CHARACTER_ENTITY.sub(_decode_entity, value) if "&" in value else value
         return None
 
-    def nearest(self, candidates: Container[Element]) -> Element | None:
-        """The closest ancestor among `candidates`."""
-        ancestor = self.parent
-        while ancestor and ancestor not in candidates:
-            ancestor = ancestor.parent
-        return ancestor
+
+class Ancestors:
+    """Finds the closest ancestor among `candidates`, and walks no element twice to do so."""
+
+    def __init__(self, candidates: Container[Element]) -> None:
+        self._candidates = candidates
+        self._known: dict[Element | None, Element | None] = {None: None}
+
+    def nearest(self, element: Element) -> Element | None:
+        passed, above = [], element.parent
+        while above not in self._candidates and above not in self._known:
+            passed.append(above)
+            above = above.parent
+        found = self._known.get(above, above)
+        self._known.update(dict.fromkeys(passed, found))
+        return found
 
 
 def _decode_entity(entity: re.Match) -> str:
@@ -100,14 +118,51 @@ class Page:
         self.pieces: list[str] = []
         self.elements: list[Element] = []
         self.by_name: dict[str, list[Element]] = defaultdict(list)
-        self._current = Element("", "", None, 0)
+        tree = _Tree(html)
+        path = [(tree.root, iter(tree.children[tree.root]))]
+        while path:
+            parent, rest = path[-1]
+            for child in rest:
+                if type(child) is str:
+                    self.pieces.append(child)
+                    continue
+                child.parent, child.start = parent, len(self.pieces)
+                self.elements.append(child)
+                self.by_name[child.name].append(child)
+                path.append((child, iter(() if child.name == "template" else tree.children[child])))
+                break
+            else:
+                path.pop()[0].end = len(self.pieces)
+
+    def text(self, element: Element, without: list[Element] | None = None) -> str:
+        """All text below `element`, but for that of the disjoint descendants in `without`."""
+        if not without:
+            return "".join(self.pieces[element.start : element.end])
+        start, kept = element.start, []
+        for nested in without:
+            kept += self.pieces[start : nested.start]
+            start = nested.end
+        return "".join(kept + self.pieces[start : element.end])
+
+
+class _Tree:
+    """The `children` of every element below `root`: elements and texts."""
+
+    def __init__(self, html: str) -> None:
+        self.root = Element("", "", None)
+        self.children: dict[Element, list[Element | str]] = {self.root: []}
+        self._stack = [self.root]
+        # By name, where the open elements are in the stack, so that no search walks it.
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        # Per table cell: the formatting that has had no end tag, and whether it is open.
+        self._formatting: list[dict[Element, bool]] = [{}]
         steps = _TEXT_THEN_MARKUP.findall(html.replace("\r\n", "\n").replace("\r", "\n"))
         follows_pre = False
         for text, opaque, opaque_body, content, slash, name, tag_body in steps:
             if follows_pre:
                 text = text.removeprefix("\n")
             if text:
-                self.pieces.append(unescape(text) if "&" in text else text)
+                self._text(unescape(text) if "&" in text else text)
             name = name.lower()
             follows_pre = name == "pre" and not slash
             if slash:
@@ -115,67 +170,114 @@ class Page:
             elif name:
                 self._start_tag(name, tag_body)
             elif opaque:
-                self._open(opaque.lower(), opaque_body)
-                self.pieces.append(content if opaque.lower() in _VERBATIM else unescape(content))
-                self._close_below(self._current.parent)
+                is_verbatim = opaque.lower() in _VERBATIM
+                element = self._open(opaque.lower(), opaque_body)
+                self.children[element].append(content if is_verbatim else unescape(content))
+                self._close_from(len(self._stack) - 1)
 
-    def text(self, element: Element, without: list[Element] | None = None) -> str:
-        """All text below `element`, but for that of the disjoint descendants in `without`."""
-        if not without:
-            return "".join(self.pieces[element.start : element.end])
-        start, kept = element.start, []
-        for nested in without:
-            kept += self.pieces[start : nested.start]
-            start = len(self.pieces) if nested.end is None else nested.end
-        return "".join(kept + self.pieces[start : element.end])
+    def _text(self, text: str) -> None:
+        if self._stack[-1].name in _TABLE_FRAME and not text.strip(" \t\n\f"):
+            self._insert(text, fits_table=True)
+            return
+        if self._formatting[-1]:
+            self._reopen_formatting()
+        self._insert(text, fits_table=False)
 
     def _start_tag(self, name: str, tag_body: str) -> None:
         if name in _TABLE_PARENTS:
-            parent = self._find_open(_TABLE_PARENTS[name], ())
-            if not parent:
+            depth = self._find_open(_TABLE_PARENTS[name], ("template",))
+            if not depth:
                 return
-            self._close_below(parent)
-            if name in ("tr", "td", "th") and parent.name == "table":
+            self._close_from(depth + 1)
+            if name in ("tr", "td", "th") and self._stack[-1].name == "table":
                 self._open("tbody", "")
-            if name in ("td", "th") and parent.name != "tr":
+            if name in ("td", "th") and self._stack[-1].name != "tr":
                 self._open("tr", "")
-        if name in _ENDED_BY_START:
+        elif name in _ENDED_BY_START:
             self._close(*_ENDED_BY_START[name])
         if name in _BLOCKS:
-            if "p" in self.by_name:
+            if self._depths["p"]:
                 self._close(("p",), _SCOPES)
-            if name in _HEADINGS and self._current.name in _HEADINGS:
-                self._close_below(self._current.parent)
-        self._open(name, tag_body)
-        if name in _VOID:
-            self._close_below(self._current.parent)
+            if name in _HEADINGS and self._stack[-1].name in _HEADINGS:
+                self._close_from(len(self._stack) - 1)
+        elif self._formatting[-1] and name not in _SPECIAL:
+            if name == "a":
+                self._end_formatting("a")
+            self._reopen_formatting()
+        is_empty = name in _VOID or (name == "form" and self._stack[-1].name in _TABLE_FRAME)
+        element = self._open(name, tag_body)
+        if is_empty:
+            self._close_from(len(self._stack) - 1)
+        elif name in _FORMATTING:
+            self._formatting[-1][element] = True
+            if len(self._formatting[-1]) > _MAX_REOPENED:
+                del self._formatting[-1][next(e for e in self._formatting[-1] if e.name != "a")]
 
     def _end_tag(self, name: str) -> None:
-        current = self._current
-        if current.name == name and name != "body":
-            current.end, self._current = len(self.pieces), current.parent
+        if name in _FORMATTING and self._end_formatting(name):
+            return
+        if self._stack[-1].name == name and name != "body":
+            self._close_from(len(self._stack) - 1)
         elif not self._close(*(_ENDED_BY_END.get(name) or ((name,), _SPECIAL))) and name == "p":
             self._open("p", "")
-            self._close_below(self._current.parent)
+            self._close_from(len(self._stack) - 1)
+
+    def _reopen_formatting(self) -> None:
+        if not all(self._formatting[-1].values()):
+            self._formatting[-1] = {
+                element if is_open else self._open(element.name, element.tag_body): True
+                for element, is_open in self._formatting[-1].items()
+            }
 
-    def _open(self, name: str, tag_body: str) -> None:
-        self._current = element = Element(name, tag_body, self._current, len(self.pieces))
-        self.elements.append(element)
-        self.by_name[name].append(element)
+    def _end_formatting(self, name: str) -> bool:
+        """Blocks that are still open inside it move out, and get a copy around their content."""
+        ended = [element for element in self._formatting[-1] if element.name == name][-1:]
+        for element in ended:
+            if self._formatting[-1].pop(element) and (depth := self._find_open((name,), _SCOPES)):
+                blocks = [inner for inner in self._stack[depth:] if inner.name in _SPECIAL]
+                for block in blocks:
+                    self.children[block.parent].pop()
+                self._close_from(depth)
+                for block in blocks:
+                    copy = Element(name, element.tag_body, self._open(block.name, block.tag_body))
+                    self.children[copy], self.children[copy.parent] = self.children[block], [copy]
+        return bool(ended)
 
-    def _find_open(self, names: Container[str], barriers: Container[str]) -> Element | None:
-        element = self._current
-        while element and element.name not in names:
-            element = None if element.name in barriers else element.parent
+    def _insert(self, node: Element | str, fits_table: bool) -> None:
+        if fits_table or self._stack[-1].name not in _TABLE_FRAME:
+            self.children[self._stack[-1]].append(node)
+        else:
+            self.children[self._stack[self._depths["table"][-1]].parent].insert(-1, node)
+
+    def _open(self, name: str, tag_body: str) -> Element:
+        element = Element(name, tag_body, self._stack[-1])
+        self._insert(element, name in _FITS_TABLE_FRAME)
+        self.children[element] = []
+        self._depths[name].append(len(self._stack))
+        self._stack.append(element)
+        if name in _FORMATTING_SCOPES:
+            self._formatting.append({})
         return element
 
-    def _close(self, names: Container[str], barriers: Container[str]) -> bool:
-        element = self._find_open(names, barriers)
-        if element:
-            self._close_below(element.parent)
-        return element is not None
+    def _find_open(self, names: Collection[str], barriers: Collection[str]) -> int:
+        """The depth of the innermost open element of `names`; 0 if a barrier is further in."""
+        depth = self._innermost(names)
+        is_free = depth in (0, len(self._stack) - 1) or depth >= self._innermost(barriers)
+        return depth if is_free else 0
+
+    def _innermost(self, names: Collection[str]) -> int:
+        return max([depths[-1] for depths in map(self._depths.get, names) if depths], default=0)
+
+    def _close(self, names: Collection[str], barriers: Collection[str]) -> bool:
+        if depth := self._find_open(names, barriers):
+            self._close_from(depth)
+        return depth > 0
 
-    def _close_below(self, ancestor: Element) -> None:
-        while self._current is not ancestor:
-            self._current.end = len(self.pieces)
-            self._current = self._current.parent
+    def _close_from(self, depth: int) -> None:
+        while len(self._stack) > depth:
+            element = self._stack.pop()
+            self._depths[element.name].pop()
+            if element.name in _FORMATTING_SCOPES:
+                self._formatting.pop()
+            elif element in self._formatting[-1]:
+                self._formatting[-1][element] = False
