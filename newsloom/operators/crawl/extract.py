@@ -15,11 +15,13 @@ from newsloom.functions.text import strip
 from newsloom.operators.crawl.html import Rule, select_blocks, select_from_all
 from newsloom.operators.crawl.layouts import LAYOUTS, Layout, lead_and_body
 from newsloom.operators.crawl.pages import is_good
-from newsloom.operators.joins import drop_copies
+from newsloom.operators.joins import MAX_BROADCAST_BYTES, Lookup, drop_copies
+from newsloom.runtime import is_narrow, on_all_cores
 from newsloom.schemas import RECORD_FIELDS, STRIPPED_FIELDS
 
 LISTING, ARTICLE = ALL_KINDS = ("listing", "article")
 ALL_LAYOUTS = tuple(LAYOUTS)
+READING_KEY = ["capture_id", "layout"]
 
 
 def read_captures(
@@ -36,6 +38,30 @@ def read_captures(
     for a record. Failed fetches and other kinds of pages are passed on unread, and so are the
     captures of sites without one of the `layouts` if `keep_other_sites`.
     """
+    wanted = sites if keep_other_sites else sites.where(F.col("layout").isin(*layouts))
+    how = "left" if keep_other_sites else "inner"
+    placed = Lookup(wanted, MAX_BROADCAST_BYTES).attach_evenly(captures, "site", "capture_id", how)
+    return _read(placed, layouts, kinds)
+
+
+def read_requested(
+    captures: DataFrame, requests: DataFrame, layouts: Collection[str], kind: str
+) -> DataFrame:
+    """One row per capture_id and layout in `requests`, with what that page says as a `kind`.
+
+    The request decides how a page is read, whatever site and kind it was captured under. No other
+    capture is parsed.
+    """
+    wanted = Lookup(requests.select(*READING_KEY).dropna().distinct())
+    pages = wanted.attach(captures, "capture_id").withColumn("kind", F.lit(kind))
+    if is_narrow(captures):
+        pages = on_all_cores(pages)
+    said = ["links"] if kind == LISTING else ["missing", *RECORD_FIELDS]
+    return _read(pages, layouts, [kind]).select(*READING_KEY, *said).dropDuplicates(READING_KEY)
+
+
+def _read(captures: DataFrame, layouts: Collection[str], kinds: Collection[str]) -> DataFrame:
+    """`read_captures` for rows that have their layout already."""
     rule_sets = {}
     for name in layouts:
         layout = LAYOUTS[name]
@@ -43,10 +69,6 @@ def read_captures(
         rules = {LISTING: listing_rules, ARTICLE: layout.article_rules}
         rule_sets.update({f"{name} {kind}": rules[kind] for kind in kinds})
 
-    if keep_other_sites:
-        captures = captures.join(sites, "site", "left")
-    else:
-        captures = captures.join(sites.where(F.col("layout").isin(*layouts)), "site")
     rule_set = F.concat_ws(" ", "layout", "kind")
     blocks = select_blocks(rule_sets, rule_set, F.when(is_good(), F.col("html")))
     columns = {}

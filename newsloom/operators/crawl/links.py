@@ -1,15 +1,24 @@
 """From listing pages to links, and from links to the records of the same day's pages."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.crawl.extract import ALL_LAYOUTS, read_captures
+from newsloom.operators.crawl.extract import (
+    ALL_LAYOUTS,
+    ARTICLE,
+    LISTING,
+    READING_KEY,
+    read_requested,
+)
 from newsloom.operators.crawl.frontier import category_pages, today_pages
-from newsloom.operators.crawl.pages import PAGE_KEY, good_captures, latest_of_day
+from newsloom.operators.crawl.pages import FETCH_ORDER, PAGE_KEY, good_captures, latest_of_day
 from newsloom.operators.crawl.walk import next_page_walk
+from newsloom.operators.joins import join_summary
 from newsloom.operators.ordering import number_rows
+from newsloom.runtime import materialize
 from newsloom.schemas import RECORD_FIELDS
 
 NO_PAGE, BAD_PAGE = "no_page", "bad_page"
@@ -20,15 +29,6 @@ DAY_FILTERED_LAYOUTS = ("blog", "newspaper")
 _LINK_ORDER = ("config_id", "cat_pos", "page_no", "step", "link_pos")
 
 
-def read_daily_pages(
-    captures: DataFrame, sites: DataFrame, layouts: Collection[str], kinds: Collection[str]
-) -> DataFrame:
-    """Each day's page of each URL of the given `layouts` and `kinds`, read by `read_captures`."""
-    wanted = good_captures(captures.where(F.col("kind").isin(*kinds)))
-    read = read_captures(wanted, sites, layouts, kinds)
-    return latest_of_day(read.drop("site", "kind", "status", "published_at")).drop("fetched_at")
-
-
 def wire_listings(captures: DataFrame, sites: DataFrame) -> DataFrame:
     """The wire sites' listing pages of each day: site, layout, run_date, step, url."""
     visits = next_page_walk(captures, sites)
@@ -45,24 +45,74 @@ def daily_listings(captures: DataFrame, sites: DataFrame, categories: DataFrame)
     )
 
 
-def discover_links(listings: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row per link on each day's page of `listings`, which have a url and a layout.
+class DailyPages:
+    """Each day's page of each URL, chosen among all good captures and read only on request.
 
-    Adds run_date, listing_url, link_pos and the link's url to the listing's other columns. A
-    listing that has a run_date counts on that day only.
+    A page is read by the layout of the site that lists or links it, which is one of `layouts`.
     """
-    listed = pages.where(F.size("links") > 0).select(
-        "url", "layout", F.col("run_date").alias("page_date"), "links"
-    )
-    found = listings.join(listed, ["url", "layout"])
-    if "run_date" in listings.columns:
-        found = found.where(F.coalesce("run_date", "page_date") == F.col("page_date"))
-    return (
-        found.drop("run_date")
-        .withColumnsRenamed({"url": "listing_url", "page_date": "run_date"})
-        .select("*", F.posexplode("links").alias("link_pos", "url"))
-        .drop("links")
-    )
+
+    def __init__(self, captures: DataFrame, layouts: Collection[str] = ALL_LAYOUTS) -> None:
+        self._captures, self._layouts = good_captures(captures), layouts
+        fetches = self._captures.select(*PAGE_KEY, *FETCH_ORDER)
+        self._chosen = materialize(latest_of_day(fetches).drop("fetched_at"))
+
+    def links_on(self, listings: DataFrame) -> DataFrame:
+        """One row per link on each day's page of `listings`, which have a url and a layout.
+
+        Adds run_date, listing_url, link_pos and the link's url to the listing's other columns. A
+        listing that has a run_date counts on that day only.
+        """
+        found = listings.join(self._chosen.withColumnRenamed("run_date", "page_date"), "url")
+        if "run_date" in listings.columns:
+            found = found.where(F.coalesce("run_date", "page_date") == F.col("page_date"))
+        renamed = {"url": "listing_url", "page_date": "run_date"}
+        found = materialize(found.drop("run_date").withColumnsRenamed(renamed))
+        read = read_requested(self._captures, found, self._layouts, LISTING)
+        return (
+            join_summary(found, read, READING_KEY)
+            .select("*", F.posexplode("links").alias("link_pos", "url"))
+            .drop("links", "capture_id")
+        )
+
+    def resolve(self, links: DataFrame) -> "ResolvedLinks":
+        """Read the same day's page behind each of `links` as an article."""
+        paired = materialize(links.join(self._chosen, list(PAGE_KEY), "left"))
+        records = read_requested(self._captures, paired, self._layouts, ARTICLE)
+        return ResolvedLinks(paired, materialize(records))
+
+
+@dataclass(frozen=True)
+class ResolvedLinks:
+    """Links with their page's capture_id, and apart from them each page's record, stored once."""
+
+    links: DataFrame
+    records: DataFrame
+
+    def rejected(self) -> DataFrame:
+        """The links that gave no record, with the reason and detail."""
+        no_page = F.col("capture_id").isNull()
+        lacks = F.concat(F.lit("the page has no "), "missing")
+        explained = {
+            "reason": F.when(no_page, NO_PAGE).otherwise(BAD_PAGE),
+            "detail": F.when(no_page, "no successful fetch on the run date").otherwise(lacks),
+        }
+        unreadable = self.records.select(*READING_KEY, "missing").dropna()
+        judged = self.links.join(unreadable, READING_KEY, "left").withColumns(explained)
+        return judged.where(F.isnotnull("detail")).drop("missing")
+
+    def accepted(self) -> DataFrame:
+        """The links that gave a record, with its fields."""
+        return self.with_records(self.links)
+
+    def snapshot_links(self) -> DataFrame:
+        """The links of each day's news, with doc_no counting by layout, site and crawling order."""
+        fresh = ~F.col("layout").isin(*DAY_FILTERED_LAYOUTS) | published_on_run_date()
+        layout_no = F.array_position(F.lit(list(ALL_LAYOUTS)), F.col("layout")).alias("layout_no")
+        kept = self.accepted().where(fresh).select(*self.links.columns, layout_no)
+        return number_rows(kept, ["run_date"], ["layout_no", "site", *_LINK_ORDER], "doc_no")
+
+    def with_records(self, links: DataFrame) -> DataFrame:
+        return links.join(self.records.where(F.isnull("missing")).drop("missing"), READING_KEY)
 
 
 def number_links(links: DataFrame) -> DataFrame:
@@ -70,45 +120,8 @@ def number_links(links: DataFrame) -> DataFrame:
     return number_rows(links, ["run_date", "site"], _LINK_ORDER, "link_no")
 
 
-def resolve_links(links: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add to every link the record of its page, or the reason and detail of having none."""
-    articles = pages.select(
-        *PAGE_KEY, "capture_id", F.col("layout").alias("page_layout"), "missing", *RECORD_FIELDS
-    )
-    no_page = F.col("capture_id").isNull()
-    detail = (
-        F.when(no_page, "no successful fetch on the run date")
-        .when(F.col("page_layout") != F.col("layout"), "the page has another site's layout")
-        .otherwise(F.concat(F.lit("the page has no "), "missing"))
-    )
-    reason = F.when(no_page, NO_PAGE).when(detail.isNotNull(), BAD_PAGE)
-    return (
-        links.join(articles, list(PAGE_KEY), "left")
-        .withColumns({"reason": reason, "detail": detail})
-        .drop("page_layout", "missing")
-    )
-
-
-def rejected(resolved: DataFrame) -> DataFrame:
-    """The resolved links that gave no record."""
-    return resolved.where(F.col("reason").isNotNull()).drop(*RECORD_FIELDS)
-
-
-def accepted(resolved: DataFrame) -> DataFrame:
-    """The resolved links that gave a record."""
-    return resolved.where(F.col("reason").isNull()).drop("reason", "detail", "capture_id")
-
-
 def published_on_run_date(day_of_month_only: bool = False) -> Column:
     """Whether news_date is the run date; old snapshots compared only the day of the month."""
     if day_of_month_only:
         return F.dayofmonth("news_date") == F.dayofmonth("run_date")
     return F.col("news_date") == F.col("run_date")
-
-
-def snapshot_records(resolved: DataFrame) -> DataFrame:
-    """Each day's news, with doc_no counting it by layout, then site, then crawling order."""
-    fresh = ~F.col("layout").isin(*DAY_FILTERED_LAYOUTS) | published_on_run_date()
-    layout_no = F.array_position(F.lit(list(ALL_LAYOUTS)), F.col("layout"))
-    records = accepted(resolved).where(fresh).withColumn("layout_no", layout_no)
-    return number_rows(records, ["run_date"], ["layout_no", "site", *_LINK_ORDER], "doc_no")

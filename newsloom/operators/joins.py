@@ -6,9 +6,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from newsloom.runtime import materialize
+from newsloom.runtime import materialize, total_bytes
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+N_SALTS = 128
 
 
 def join_summary(
@@ -37,16 +38,27 @@ class Lookup:
 
     def __init__(self, table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> None:
         size = Observation()
-        row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns)
-        self.table = materialize(table.observe(size, F.sum(row_bytes).alias("n_bytes")))
+        self.table = materialize(table.observe(size, total_bytes(table).alias("n_bytes")))
         n_bytes = size.get.get("n_bytes")
-        self._strategy = "broadcast" if n_bytes is not None and n_bytes <= max_bytes else "merge"
+        self.is_broadcast = self.table.isEmpty() if n_bytes is None else n_bytes <= max_bytes
 
     def attach(
         self, rows: DataFrame, key: str | list[str], how: str = "inner", **renamed: str
     ) -> DataFrame:
         """Join `rows` with the table on `key`, after renaming the table's columns as given."""
-        return rows.join(self.table.withColumnsRenamed(renamed).hint(self._strategy), key, how)
+        strategy = "broadcast" if self.is_broadcast else "merge"
+        return rows.join(self.table.withColumnsRenamed(renamed).hint(strategy), key, how)
+
+    def attach_evenly(self, rows: DataFrame, key: str, row_id: str, how: str) -> DataFrame:
+        """`attach`, but a shuffle spreads each key over many tasks by `row_id`.
+
+        For heavy rows, and for stateful streams, which have no adaptive execution.
+        """
+        if self.is_broadcast:
+            return self.attach(rows, key, how)
+        copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(N_SALTS - 1))))
+        salted = rows.withColumn("salt", F.pmod(F.hash(row_id), F.lit(N_SALTS)))
+        return salted.join(copies.hint("merge"), [key, "salt"], how).drop("salt")
 
 
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:

@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.dates import Days, local_day
 from newsloom.operators.crawl import frontier, links
-from newsloom.operators.crawl.extract import ALL_KINDS, ALL_LAYOUTS, LISTING, read_articles
+from newsloom.operators.crawl.extract import ALL_LAYOUTS, read_articles
 from newsloom.operators.crawl.pages import PAGE_KEY, daily_pages
 from newsloom.operators.joins import last_row
 from newsloom.runtime import concurrently, materialize, spread
 from newsloom.sources import bulk
 from newsloom.sources.configs import categories, unreadable_configs
 from newsloom.sources.dated import CompletedDays, DatedTable, snapshot_table, write_by_day
+from newsloom.sources.loose_files import read_config_files
 from newsloom.sources.tables import Tables, write_quarantine
 
 _PAGES = """url string, capture_id bigint, site string, kind string, fetched_at timestamp,
@@ -38,11 +39,21 @@ _ListingsOf = Callable[[DataFrame], DataFrame]
 
 
 class Collector:
-    """The collection jobs over `tables`. Where `days` is optional, None means all captured days."""
+    """The collection jobs over `tables`. Where `days` is optional, None means all captured days.
 
-    def __init__(self, tables: Tables, output: str, index: str = bulk.DEFAULT_INDEX) -> None:
+    With `configs`, a JSON file or a folder of them, categories come from there and not the table.
+    """
+
+    def __init__(
+        self,
+        tables: Tables,
+        output: str,
+        index: str = bulk.DEFAULT_INDEX,
+        configs: str | None = None,
+    ) -> None:
         self._spark = tables.spark
         self._tables = tables
+        self._config_files = configs and read_config_files(self._spark, configs)
         self._sites = tables.read("sites")
         self._output = output
         self._index = index
@@ -51,30 +62,38 @@ class Collector:
 
     def collect(self, days: Days) -> None:
         """The daily job: replace the snapshots, index files and rejected links of `days`."""
-        resolved = materialize(links.resolve_links(*self._discover(self._daily_listings, days)))
-        records = links.snapshot_records(resolved)
-        once_per_url = last_row(records, PAGE_KEY, ["doc_no"])
-        entries = once_per_url.select("run_date", bulk.article_entry(self._index))
-        index_path = f"{self._output}/index/articles"
+        found, pages = self._discover(self._daily_listings, days)
+        resolved = pages.resolve(found)
+
+        def write_news() -> None:
+            numbered = resolved.snapshot_links()
+            once_per_url = resolved.with_records(last_row(numbered, PAGE_KEY, ["doc_no"]))
+            entries = once_per_url.select("run_date", bulk.article_entry(self._index))
+            concurrently(
+                self._spark,
+                lambda: self.snapshots.write(resolved.with_records(numbered), days),
+                lambda: write_by_day(entries, f"{self._output}/index/articles", "text", days),
+            )
+
         concurrently(
-            self._spark,
-            lambda: self.snapshots.write(records, days, regroup=False),
-            lambda: write_by_day(entries, index_path, "text", days, regroup=False),
-            lambda: self._quarantine_links(resolved, "daily", days),
+            self._spark, write_news, lambda: self._quarantine_links(resolved, "daily", days)
         )
         self.completed.add(days)
 
+    def collect_each(self, days: Iterable[dt.date], days_per_pass: int = 7) -> None:
+        """`collect` for any days. Consecutive ones share their passes over the captures."""
+        numbered = enumerate(sorted(set(days)))
+        for _, streak in itertools.groupby(numbered, lambda pair: pair[1].toordinal() - pair[0]):
+            for batch in itertools.batched([day for _, day in streak], days_per_pass):
+                self.collect(Days(batch[0], batch[-1]))
+
     def backfill(self, days: Iterable[dt.date], days_per_pass: int = 7) -> list[dt.date]:
         """Collect those of `days` that are not complete, and return them.
 
-        Consecutive days share one pass over the captures. A stop loses at most the running pass,
-        whose half-written days the next call replaces.
+        A stop loses at most the running pass, whose half-written days the next call replaces.
         """
         pending = self.completed.pending(sorted(set(days)))
-        for _, streak in itertools.groupby(enumerate(pending), lambda p: p[1].toordinal() - p[0]):
-            consecutive = [day for _, day in streak]
-            for batch in itertools.batched(consecutive, days_per_pass):
-                self.collect(Days(batch[0], batch[-1]))
+        self.collect_each(pending, days_per_pass)
         return pending
 
     def captured_days(self) -> list[dt.date]:
@@ -110,7 +129,7 @@ class Collector:
 
     def categories(self) -> DataFrame:
         """The configured categories. Files that cannot be read go to the quarantine."""
-        configs = self._tables.read("category_configs")
+        configs = self._config_files or self._tables.read("category_configs")
         write_quarantine(unreadable_configs(configs), f"{self._output}/quarantine/configs")
         return categories(configs)
 
@@ -127,12 +146,12 @@ class Collector:
     def store_pages(self, days: Days | None = None) -> DataFrame:
         """Store the page that stands for each URL on each day, and read the table back."""
         table = DatedTable(self._spark, f"{self._output}/pages", _PAGES)
-        table.write(daily_pages(self._captures(days)), days, regroup=False)
+        table.write(daily_pages(self._captures(days)), days)
         return table.read(days)
 
     def export_links(self, days: Days | None = None) -> DataFrame:
         """Write each site's numbered links of each day as JSON, and read them back."""
-        found, _ = self._discover(self._daily_listings, days, kinds=[LISTING])
+        found, _ = self._discover(self._daily_listings, days)
         table = DatedTable(self._spark, f"{self._output}/links", _LINKS, "json")
         table.write(links.number_links(found), days, regroup=False)
         return table.read(days)
@@ -140,9 +159,9 @@ class Collector:
     def report_rejects(self, days: Days | None = None) -> DataFrame:
         """Store the links of `export_links` that give no record, and read them back."""
         found, pages = self._discover(self._daily_listings, days)
-        resolved = links.resolve_links(links.number_links(found), pages)
+        resolved = pages.resolve(links.number_links(found))
         table = DatedTable(self._spark, f"{self._output}/quarantine/numbered_links", _REJECTS)
-        table.write(links.rejected(resolved), days)
+        table.write(resolved.rejected(), days)
         return table.read(days)
 
     def _captures(self, days: Days | None) -> DataFrame:
@@ -153,30 +172,24 @@ class Collector:
         return links.daily_listings(captures, self._sites, self.categories())
 
     def _discover(
-        self,
-        listings_of: _ListingsOf,
-        days: Days | None,
-        layouts: Collection[str] = ALL_LAYOUTS,
-        kinds: Collection[str] = ALL_KINDS,
-    ) -> tuple[DataFrame, DataFrame]:
-        """The links on the listings, and each day's pages with what they say."""
+        self, listings_of: _ListingsOf, days: Days | None, layouts: Collection[str] = ALL_LAYOUTS
+    ) -> tuple[DataFrame, links.DailyPages]:
+        """The links on the listings, and the pages that they may lead to."""
         captures = self._captures(days)
-        # A day's captures lie together, so they fill only a few of the table's splits.
-        dealt = spread(captures, splits_per_core=4) if days else spread(captures)
         listings, pages = concurrently(
             self._spark,
             lambda: listings_of(captures),
-            lambda: materialize(links.read_daily_pages(dealt, self._sites, layouts, kinds)),
+            lambda: links.DailyPages(captures, layouts),
         )
-        return links.discover_links(listings, pages), pages
+        return pages.links_on(listings), pages
 
     def _feed(
         self, job: str, layout: str, listings_of: _ListingsOf, days: Days | None
     ) -> DataFrame:
-        resolved = materialize(links.resolve_links(*self._discover(listings_of, days, [layout])))
+        found, pages = self._discover(listings_of, days, [layout])
+        resolved = pages.resolve(found)
         self._quarantine_links(resolved, job, days)
-        return links.accepted(resolved)
+        return resolved.accepted()
 
-    def _quarantine_links(self, resolved: DataFrame, job: str, days: Days | None) -> None:
-        path = f"{self._output}/quarantine/{job}_links"
-        write_by_day(links.rejected(resolved), path, "json", days)
+    def _quarantine_links(self, resolved: links.ResolvedLinks, job: str, days: Days | None) -> None:
+        write_by_day(resolved.rejected(), f"{self._output}/quarantine/{job}_links", "json", days)

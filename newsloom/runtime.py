@@ -8,10 +8,12 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+MAX_MODEL_BYTES = 2**30
+
 
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -50,32 +52,57 @@ def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     return fetched if fetched.num_rows <= max_rows else None
 
 
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate for about how much memory `rows` take; null if there are none."""
+    return F.sum(F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns))
+
+
+def fetch_if_light(rows: DataFrame, max_bytes: int) -> pa.Table | None:
+    """All of `rows` as an Arrow table, or None if they measure more than `max_bytes`."""
+    n_bytes = rows.agg(total_bytes(rows)).first()[0] or 0
+    return rows.toArrow() if n_bytes <= max_bytes else None
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(0).select(*nulls).limit(0)
 
 
-def broadcast_model(spark: SparkSession, model: Any) -> Broadcast:
-    """Broadcast a model of checked size together with its classes, which workers may not have."""
-    return spark.sparkContext.broadcast(_WithCode(model))
+def broadcast_model(spark: SparkSession, model: Any, max_bytes: int = MAX_MODEL_BYTES) -> Broadcast:
+    """Measure a model and broadcast it together with its classes, which workers may not have."""
+    pickled = cloudpickle.dumps(model)
+    if len(pickled) > max_bytes:
+        raise ValueError(
+            f"a model of {len(pickled)} bytes is too large to broadcast; "
+            "let it hold the path of its weights and load them on first use"
+        )
+    return spark.sparkContext.broadcast(_WithCode(pickled))
 
 
 class _WithCode:
-    """Unpickles as the wrapped value. Broadcasts use plain pickle, which only names classes."""
+    """Unpickles as the pickled value. Broadcasts use plain pickle, which only names classes."""
 
-    def __init__(self, value: Any) -> None:
-        self._value = value
+    def __init__(self, pickled: bytes) -> None:
+        self._pickled = pickled
 
     def __reduce__(self) -> tuple:
-        return cloudpickle.loads, (cloudpickle.dumps(self._value),)
+        return cloudpickle.loads, (self._pickled,)
+
+
+def is_narrow(scan: DataFrame, splits_per_core: float = 0.5) -> bool:
+    """Whether a scan has so few splits that it would leave cores idle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.rdd.getNumPartitions() <= splits_per_core * cores
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def spread(scan: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
     """Deal the rows out evenly if the scan has at most `splits_per_core`. Larger scans stay put."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_narrow = scan.rdd.getNumPartitions() <= splits_per_core * cores
-    return scan.repartition(cores) if is_narrow else scan
+    return on_all_cores(scan) if is_narrow(scan, splits_per_core) else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

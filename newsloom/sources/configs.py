@@ -28,8 +28,8 @@ def categories(configs: DataFrame) -> DataFrame:
 
 
 def unreadable_configs(configs: DataFrame) -> DataFrame:
-    """The files that `categories` leaves out: config_id, config_json, reason."""
+    """The files that `categories` leaves out, each with the reason."""
     reason = F.when(F.col("config_json").isNull(), "no content").otherwise(
         "not a JSON object from site to a list of categories"
     )
-    return configs.where(~_is_valid()).select("config_id", "config_json", reason.alias("reason"))
+    return configs.where(~_is_valid()).withColumn("reason", reason)

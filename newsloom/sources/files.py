@@ -19,6 +19,9 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._resolve("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, name: str = "") -> bool:
+        return self._file_system.exists(self._resolve(name))
+
     def find(self, pattern: str) -> list[list[str]]:
         """The paths that match a glob `pattern`, each as its names below this folder."""
         found = self._file_system.globStatus(self._resolve(pattern)) or ()
@@ -40,3 +43,9 @@ class Folder:
 
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+def require_path(spark: SparkSession, path: str, purpose: str) -> None:
+    """Stop with a message that names `purpose` unless there is a file or folder at `path`."""
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"{purpose} not found at {path}")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.dates import local_day
 from newsloom.functions.text import strip
+from newsloom.sources.files import require_path
 
 
 def listed_terms(lines: DataFrame) -> DataFrame:
@@ -24,6 +25,7 @@ def lexicon_terms(lines: DataFrame) -> DataFrame:
 
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     """Text files of one term per line as `lexicon_terms`, added on the file's last change."""
+    require_path(spark, path, "word list")
     changed_on = local_day("_metadata.file_modification_time")
     return lexicon_terms(
         spark.read.text(path).select(

@@ -6,15 +6,22 @@ Each file becomes one row of the table of the same content. Its id is a hash of
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.sources.files import require_path
+
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Saved `.html` files as a `pages` table; url is the file's URI."""
     return _whole_files(spark, folder, "*.html").toDF("page_id", "url", "html")
 
 
-def read_config_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Category configuration files as a `category_configs` table."""
-    return _whole_files(spark, folder, "*.json").drop("path").toDF("config_id", "config_json")
+def read_config_files(spark: SparkSession, path: str) -> DataFrame:
+    """One category configuration file or a folder of them, as `category_configs` with file_name.
+
+    A file whose name is a number has that id, which lets names decide the order of the files.
+    """
+    files = _whole_files(spark, path, "*.json").toDF("config_id", "file_name", "config_json")
+    number = F.regexp_extract("file_name", r"/(-?\d+)\.json\z", 1).try_cast("bigint")
+    return files.withColumn("config_id", F.coalesce(number, "config_id"))
 
 
 def read_legacy_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +30,7 @@ def read_legacy_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    require_path(spark, folder, f"{pattern} files")
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     text = F.make_valid_utf8(F.col("content").cast("string"))
     return files.select(F.xxhash64("path"), "path", text)

@@ -107,6 +107,13 @@ def page_links(page, layout, site):
     return [f"https://{site}{a.attributes['href']}" for a in anchors if a.text() == "รายละเอียด"]
 
 
+def page_record(page, layout, site):
+    try:
+        return EMPTY_RECORD | READERS[layout](page, site)
+    except IndexError:
+        return None
+
+
 def next_url(capture):
     anchors = [a for box in capture["tree"].all("div", "more-news")[:1] for a in box.all("a")[:1]]
     if anchors and "href" in anchors[0].attributes:
@@ -143,10 +150,7 @@ class Crawl:
         if tree and layout in READERS and capture["kind"] == "listing":
             links = page_links(tree, layout, site)
         elif tree and layout in READERS:
-            try:
-                record = EMPTY_RECORD | READERS[layout](tree, site)
-            except IndexError:
-                record = None
+            record = page_record(tree, layout, site)
         day = capture["fetched_at"].astimezone(LOCAL_ZONE).date()
         return capture | dict(layout=layout, run_date=day, tree=tree, links=links, record=record)
 
@@ -173,16 +177,15 @@ class Crawl:
         return [f"https://{site}{TODAY_PATH}"]
 
     def links_on(self, site, day, listing_url):
-        """A listing's links of one day, each with its page's capture_id and record."""
-        for position, url in enumerate(self.pages.get((listing_url, day), {}).get("links", [])):
+        """A listing's links of one day, with each page's capture_id and record by `site`'s layout."""
+        layout, listing = self.layouts.get(site), self.pages.get((listing_url, day))
+        is_read = listing and layout in READERS
+        urls = page_links(listing["tree"], layout, listing["site"]) if is_read else []
+        for position, url in enumerate(urls):
             page = self.pages.get((url, day), {})
-            yield {
-                **dict(
-                    site=site, run_date=day, listing_url=listing_url, link_pos=position, url=url
-                ),
-                **dict(capture_id=page.get("capture_id"), has_record=bool(page.get("record"))),
-                **(page.get("record") or {}),
-            }
+            record = page and page_record(page["tree"], layout, page["site"])
+            link = dict(site=site, run_date=day, listing_url=listing_url, link_pos=position, url=url)
+            yield link | dict(capture_id=page.get("capture_id"), has_record=bool(record), **record or {})
 
     def links(self, layouts=tuple(READERS), days=None):
         """The links of all sites and days, in the order of the snapshots."""
