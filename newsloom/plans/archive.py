@@ -8,7 +8,7 @@ from newsloom.operators.records import clean_records, current_articles
 from newsloom.runtime import concurrently, materialize
 from newsloom.schemas import RECORD, RECORD_FIELDS
 from newsloom.sources import legacy
-from newsloom.sources.batches import BatchedTable
+from newsloom.sources.batches import COMPACT_EVERY, BatchedTable
 from newsloom.sources.dated import snapshot_table, write_by_day
 from newsloom.sources.tables import write_quarantine
 
@@ -53,19 +53,21 @@ class ArticleTable:
     _COLUMNS = f"""url string, article_id bigint, run_date date, site string, {RECORD},
         first_run_date date, n_records bigint"""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = BatchedTable(spark, path, self._COLUMNS, _merge_versions)
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = COMPACT_EVERY) -> None:
+        self._table = BatchedTable(
+            spark, path, self._COLUMNS, _merge_versions, compact_every, ledger="article_id bigint"
+        )
 
     def merge(self, records: DataFrame) -> None:
         """Insert new urls and update known ones. Until it ends, readers see the earlier table."""
-        merged_ids = self._table.read_companion("merged_ids", "article_id bigint")
-        unseen = records.dropDuplicates(["article_id"]).join(merged_ids, "article_id", "left_anti")
-        versions = unseen.withColumns({"first_run_date": F.col("run_date"), "n_records": F.lit(1)})
-        self._table.commit(
-            _merge_versions(versions),
-            self._table.next_batch(),
-            merged_ids=unseen.select("article_id"),
+        unseen = self._table.unseen(records)
+        # Repeated records are counted away on narrow rows, so bodies are shuffled only once.
+        distinct = unseen.select("url", "article_id", "run_date").distinct()
+        totals = distinct.groupBy("url").agg(
+            F.min("run_date").alias("first_run_date"), F.count("*").alias("n_records")
         )
+        versions = current_articles(unseen).join(totals.hint("merge"), "url")
+        self._table.commit(versions, self._table.next_batch(), keys=distinct)
 
     def read(self) -> DataFrame:
         return self._table.read()

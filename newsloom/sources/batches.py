@@ -5,18 +5,23 @@ ever replaced, so a stop in the middle of a write leaves the table as it was, a
 number is ignored, and a write costs the size of the batch rather than that of the table.
 """
 
+import bisect
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from newsloom.operators.joins import Lookup
 from newsloom.runtime import concurrently, no_rows
 from newsloom.sources.files import Folder, unique_name
 
 Combine = Callable[[DataFrame], DataFrame]
 
+COMPACT_EVERY = 16
+N_KEY_BUCKETS = 4096
+
 _COMMITTED = "_COMMITTED"
 
 
@@ -42,10 +47,14 @@ def summed_by(*key: str) -> Combine:
 
 
 class BatchedTable:
-    """The batches under `path`. Without `combine` their rows are simply appended.
+    """The batches 0, 1, 2, ... under `path`. Without `combine` their rows are simply appended.
+
+    Every `compact_every` batches are merged into one part, as many such parts into a larger one,
+    and so on. So a row is rewritten only a few times, and readers list and open only a few parts.
+    The `rows` and `keys` that were merged may be expired, but not their marker files. A table
+    must always be opened with the same `compact_every`.
 
-    Every `compact_every` batches the combined rows are written as a new base, after which readers
-    open only that base and later batches. Superseded `rows` may then be expired.
+    With the columns of a `ledger`, each batch also records keys, which `unseen` then filters out.
     """
 
     def __init__(
@@ -54,48 +63,86 @@ class BatchedTable:
         path: str,
         columns: str,
         combine: Combine | None = None,
-        compact_every: int = 64,
+        compact_every: int = COMPACT_EVERY,
+        ledger: str | None = None,
     ) -> None:
         self._spark = spark
         self._batches = Folder(spark, f"{path}/batches")
-        self._bases = Folder(spark, f"{path}/bases")
+        self._merged = Folder(spark, f"{path}/merged")
         self._schema = StructType.fromDDL(f"{columns}, batch bigint")
         self._names = self._schema.names[:-1]
         self._combine = combine
-        self._compact_every = compact_every
+        self._compact_every = max(compact_every, 2)
+        self._ledger = ledger and StructType.fromDDL(f"{ledger}, bucket int, batch bigint")
+        self._key = self._ledger.names[:-2] if ledger else []
 
     def next_batch(self) -> int:
-        """The number after that of the last committed batch."""
-        return max(_committed(self._batches), default=-1) + 1
+        """The number after that of the last committed batch, found by bisection."""
+        limit = 1
+        while _committed(self._batches, limit - 1):
+            limit *= 2
+        return bisect.bisect(range(limit), False, key=lambda no: not _committed(self._batches, no))
 
-    def commit(self, rows: DataFrame, batch: int, **companions: DataFrame) -> None:
+    def commit(self, rows: DataFrame, batch: int, keys: DataFrame | None = None) -> None:
         """Store `rows` as batch number `batch`, unless that batch is already there.
 
-        `companions` are further tables that count if and only if this batch does.
+        The ledger's columns of `keys` count if and only if this batch does.
         """
-        if self._batches.find(f"batch={batch}/*/{_COMMITTED}"):
+        if _committed(self._batches, batch):
             # A stream saves its state only when the batch is read, so read it even so.
             rows.write.save(format="noop", mode="append")
             return
-        self._store(self._batches, batch, rows=rows.select(*self._names), **companions)
-        if self._combine and (batch + 1) % self._compact_every == 0:
-            self._store(self._bases, batch, rows=self.read())
+        if batch and not _committed(self._batches, batch - 1):
+            raise ValueError(f"batch {batch - 1} is missing in {self._batches.path}")
+        parts = {"rows": rows.select(*self._names)}
+        if self._ledger:
+            parts["keys"] = keys.select(*self._key, self._bucket()).sortWithinPartitions("bucket")
+        self._store(self._batches, batch, parts)
+        if (span := self._span(batch)) > 1:
+            self._compact(range(batch - span + 1, batch + 1))
 
     def read(self) -> DataFrame:
-        bases, batches = _committed(self._bases), _committed(self._batches)
-        base = max(bases, default=-1)
-        later = [f"{path}/rows" for batch, path in batches.items() if batch > base]
-        rows = self._load(self._batches, later, self._schema)
-        if bases:
-            rows = rows.unionByName(self._load(self._bases, [f"{bases[base]}/rows"], self._schema))
-        return (self._combine(rows) if self._combine else rows).select(*self._names)
+        return self._rows(range(self.next_batch()))
 
-    def read_companion(self, name: str, columns: str) -> DataFrame:
-        """The rows that all committed batches stored under `name`, with their batch."""
-        paths = [f"{path}/{name}" for path in _committed(self._batches).values()]
-        return self._load(self._batches, paths, StructType.fromDDL(f"{columns}, batch bigint"))
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` whose key is not in the ledger. They are read twice.
 
-    def _store(self, folder: Folder, batch: int, **parts: DataFrame) -> None:
+        Only their keys' buckets are read, and the ledger is not shuffled while the keys are few.
+        """
+        if not self.next_batch():
+            return rows
+        offered = Lookup(rows.select(*self._key).distinct())
+        known = offered.attach(self.ledger_near(offered.table), self._key, "left_semi")
+        return Lookup(known.select(*self._key)).attach(rows, self._key, "left_anti")
+
+    def ledger_near(self, keys: DataFrame) -> DataFrame:
+        """The ledger's entries in the buckets of `keys`. Files and pages without any are skipped."""
+        buckets = [str(bucket) for (bucket,) in keys.select(self._bucket()).distinct().collect()]
+        entries = self._load(range(self.next_batch()), "keys", self._ledger)
+        return entries.where(f"bucket IN ({', '.join(buckets) or 'NULL'})")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self._key), F.lit(N_KEY_BUCKETS)).alias("bucket")
+
+    def _span(self, batch: int) -> int:
+        """How many batches the part covers that is merged after `batch`."""
+        span = 1
+        while (batch + 1) % (span * self._compact_every) == 0:
+            span *= self._compact_every
+        return span
+
+    def _compact(self, batches: range) -> None:
+        rows = self._rows(batches)
+        parts = {"rows": rows if self._combine else rows.hint("rebalance")}
+        if self._ledger:
+            parts["keys"] = self._load(batches, "keys", self._ledger).drop("batch").sort("bucket")
+        self._store(self._merged, batches[-1], parts)
+
+    def _rows(self, batches: range) -> DataFrame:
+        rows = self._load(batches, "rows", self._schema)
+        return (self._combine(rows) if self._combine else rows).select(*self._names)
+
+    def _store(self, folder: Folder, batch: int, parts: dict[str, DataFrame]) -> None:
         attempt = f"batch={batch}/{unique_name()}"
         writes = [
             partial(part.write.parquet, f"{folder.path}/{attempt}/{name}")
@@ -104,15 +151,23 @@ class BatchedTable:
         concurrently(self._spark, *writes)
         folder.touch(f"{attempt}/{_COMMITTED}")
 
-    def _load(self, folder: Folder, paths: list[str], schema: StructType) -> DataFrame:
-        if not paths:
-            return no_rows(self._spark, schema)
-        return self._spark.read.load(paths, "parquet", schema, basePath=folder.path)
+    def _load(self, batches: range, name: str, schema: StructType) -> DataFrame:
+        """What `batches` stored under `name`, from merged parts wherever these are complete."""
+        paths, batch = {self._merged: [], self._batches: []}, batches.stop - 1
+        while batch in batches:
+            span = self._span(batch)
+            folder = self._merged if span > 1 and _committed(self._merged, batch) else self._batches
+            paths[folder].append(f"{_committed(folder, batch)}/{name}")
+            batch -= span if folder is self._merged else 1
+        parts = [
+            self._spark.read.load(found, "parquet", schema, basePath=folder.path)
+            for folder, found in paths.items()
+            if found
+        ]
+        return reduce(DataFrame.unionByName, parts) if parts else no_rows(self._spark, schema)
 
 
-def _committed(folder: Folder) -> dict[int, str]:
-    """The folder of each batch's committed attempt."""
-    return {
-        int(batch.removeprefix("batch=")): f"{folder.path}/{batch}/{attempt}"
-        for batch, attempt, _ in folder.find(f"batch=*/*/{_COMMITTED}")
-    }
+def _committed(folder: Folder, batch: int) -> str | None:
+    """The folder of the batch's committed attempt, if it has one."""
+    markers = folder.find(f"batch={batch}/*/{_COMMITTED}")
+    return f"{folder.path}/batch={batch}/{markers[-1][1]}" if markers else None

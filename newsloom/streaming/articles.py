@@ -12,9 +12,10 @@ from newsloom.operators.language.annotate import Annotator
 from newsloom.operators.language.segment import Segmenter
 from newsloom.operators.records import VERSION_ORDER, article_records, current_articles
 from newsloom.plans.loading import load_annotator, load_segmenter
+from newsloom.runtime import materialize
 from newsloom.schemas import ANNOTATION_FIELDS, ANNOTATIONS
-from newsloom.sources.batches import BatchedTable, latest_by, summed_by
-from newsloom.sources.dated import DatedTable, in_day_order
+from newsloom.sources.batches import BatchedTable, summed_by
+from newsloom.sources.dated import DatedTable
 from newsloom.streaming.job import StreamJob
 
 
@@ -35,14 +36,19 @@ class AnnotateArticles(StreamJob):
         return article_records(stream).select("article_id", "run_date", "url", "body")
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        self.annotations.append(self.annotator.annotate(in_day_order(changes, "article_id")), batch)
+        by_day = changes.hint("rebalance", "run_date")
+        self.annotations.append(self.annotator.annotate(by_day), batch)
 
     def result(self) -> DataFrame:
         return self.annotations.read().select("article_id", "run_date", "url", *ANNOTATION_FIELDS)
 
 
 class UpsertArticles(StreamJob):
-    """Keeps the current version of each url. A late record counts but replaces nothing newer."""
+    """Keeps the current version of each url. A late record counts but replaces nothing newer.
+
+    The stream's state is the article_ids seen so far. Versions meet in the table, when it is read
+    or compacted, so no body is kept as state and each is shuffled once on its way in.
+    """
 
     source = "articles"
 
@@ -50,17 +56,19 @@ class UpsertArticles(StreamJob):
     def articles(self) -> BatchedTable:
         columns = """url string, article_id bigint, run_date date, title string, body string,
             news_date date, n_records bigint, last_stored_at timestamp"""
-        return self.table("articles", columns, latest_by("url"))
+        return self.table("articles", columns, _newest_with_totals)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         records = article_records(stream).select(
-            "url", *VERSION_ORDER, "stored_at", "title", "body", "news_date"
-        )
-        return current_articles(
-            records.dropDuplicates(["article_id"]),
-            F.count("*").alias("n_records"),
-            F.max("stored_at").alias("last_stored_at"),
+            "url",
+            *VERSION_ORDER,
+            "title",
+            "body",
+            "news_date",
+            F.lit(1).cast("bigint").alias("n_records"),
+            F.col("stored_at").alias("last_stored_at"),
         )
+        return records.dropDuplicates(["article_id"])
 
     def store(self, changes: DataFrame, batch: int) -> None:
         self.articles.commit(changes, batch)
@@ -69,6 +77,13 @@ class UpsertArticles(StreamJob):
         return self.articles.read()
 
 
+def _newest_with_totals(versions: DataFrame) -> DataFrame:
+    totals = F.struct(F.sum("n_records").alias("n"), F.max("last_stored_at").alias("last"))
+    return current_articles(versions, totals.alias("totals")).withColumns(
+        {"n_records": F.col("totals.n"), "last_stored_at": F.col("totals.last")}
+    )
+
+
 class EntityWindows(StreamJob):
     """Counts each organisation's mentions in sliding windows of seven run dates.
 
@@ -114,16 +129,15 @@ class SearchAlerts(StreamJob):
     def alerts(self) -> BatchedTable:
         columns = """saved_id bigint, url string, article_id bigint, stored_at timestamp,
             title string"""
-        return self.table("alerts", columns)
+        return self.table("alerts", columns, ledger="saved_id bigint, url string")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return article_records(stream).select("url", "article_id", "stored_at", "title", "body")
 
     def store(self, changes: DataFrame, batch: int) -> None:
         matches = first_matches(self.segmenter.segment(changes), self.wanted)
-        self.alerts.commit(
-            matches.join(self.alerts.read(), ["saved_id", "url"], "left_anti"), batch
-        )
+        new = self.alerts.unseen(materialize(matches))
+        self.alerts.commit(new, batch, keys=new)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

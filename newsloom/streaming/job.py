@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from newsloom.operators.ordering import with_batch_no
 from newsloom.runtime import is_local, spread
 from newsloom.schemas import INPUT_TABLES
-from newsloom.sources.batches import BatchedTable, Combine
+from newsloom.sources.batches import COMPACT_EVERY, BatchedTable, Combine
 from newsloom.sources.dated import DatedTable
 from newsloom.sources.files import Folder
 from newsloom.sources.tables import Tables
@@ -37,6 +37,7 @@ class StreamJob(ABC):
     """A job over arriving files of the table `source`. Other tables are read from `tables`."""
 
     source: ClassVar[str]
+    compact_every: ClassVar[int] = COMPACT_EVERY
 
     def __init__(self, tables: Tables, output: str) -> None:
         self.tables = tables
@@ -93,9 +94,12 @@ class StreamJob(ABC):
             self.catch_up(f"{staged.path}/inbox")
         return self.result()
 
-    def table(self, name: str, columns: str, combine: Combine | None = None) -> BatchedTable:
+    def table(
+        self, name: str, columns: str, combine: Combine | None = None, ledger: str | None = None
+    ) -> BatchedTable:
         """A table below the job's output folder."""
-        return BatchedTable(self.tables.spark, f"{self.output}/{name}", columns, combine)
+        path = f"{self.output}/{name}"
+        return BatchedTable(self.tables.spark, path, columns, combine, self.compact_every, ledger)
 
     def dated_table(self, name: str, columns: str) -> DatedTable:
         """A table by run date below the job's output folder."""

@@ -14,7 +14,7 @@ from newsloom.sources import configs
 from newsloom.sources.batches import BatchedTable, latest_by, summed_by
 from newsloom.sources.dated import DatedTable
 from newsloom.sources.loose_files import read_config_files, read_legacy_files
-from tests.support.compare import assert_same_rows, frame, settings, tuples
+from tests.support.compare import assert_same_rows, final_plan, frame, settings, tuples
 from tests.support.sites import article, march
 
 ODD_TEXTS = [None, "", "null", ' "q" \\ \n\r\t', "ข่าว😀 ", '{"index":{"_id":"x"}}\n', "\x00"]
@@ -138,3 +138,20 @@ def test_batches_survive_replays_failures_and_compaction(spark, tmp_path, combin
     table.commit(rows(("a", 5)), 2)
     assert tuples(table.read()) == expected
     assert not [path for path in table.read().inputFiles() if "batches/batch=0" in path]
+
+
+def test_many_batches_are_read_from_few_parts_and_keys_from_their_buckets(spark, tmp_path):
+    table = BatchedTable(spark, str(tmp_path), "id bigint", compact_every=3, ledger="id bigint")
+    for batch in range(13):
+        rows = spark.range(10 * batch, 10 * batch + 10, numPartitions=1)
+        table.commit(rows, batch, keys=rows)
+    assert table.next_batch() == 13 and tuples(table.read()) == tuples(spark.range(130))
+    assert tuples(table.unseen(spark.range(5, 140, 2))) == tuples(spark.range(131, 140, 2))
+
+    near = table.ledger_near(spark.range(1))
+    assert tuples(near, "id") == [(0,)] and "EqualTo(bucket" in final_plan(near.distinct())
+    for stored in table.read(), near:
+        parts = {tuple(path.split("/")[-5:-3]) for path in stored.inputFiles()}
+        assert parts == {("merged", "batch=8"), ("merged", "batch=11"), ("batches", "batch=12")}
+    with pytest.raises(ValueError, match="batch 13 is missing"):
+        table.commit(rows, 14, keys=rows)

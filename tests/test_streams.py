@@ -80,6 +80,21 @@ def test_a_late_record_counts_but_replaces_nothing_newer(run):
     assert tuples(job.result(), "article_id", "body", "n_records") == [(1, None, 2)]
 
 
+def test_the_state_of_the_upsert_holds_ids_and_no_bodies(run):
+    job = run(articles.UpsertArticles, [article(7, "u", 1, "a long body")])
+    state = job.tables.spark.read.load(f"{job.output}/progress", "statestore").collect()
+    assert [row.key.asDict() for row in state] == [{"article_id": 7}] and "body" not in str(state)
+
+
+def test_an_alert_is_not_repeated_after_compaction(run):
+    class OftenCompacted(articles.SearchAlerts):
+        compact_every = 2
+
+    job = run(OftenCompacted, *[[article(no, "uvwu"[no], 1, "ACME rose")] for no in range(4)])
+    assert tuples(job.result(), "url", "article_id") == [("u", 0), ("v", 1), ("w", 2)]
+    assert all("merged/batch=3" in path for path in job.result().inputFiles())
+
+
 def test_late_records_are_annotated_into_their_own_day(run):
     job = run(articles.AnnotateArticles, [article(1, "u", 1, "ACME")], [article(2, "u", 1, "None")])
     assert tuples(job.result(), "article_id", "run_date", "ner_org") == [
