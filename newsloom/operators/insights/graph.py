@@ -40,6 +40,7 @@ class MentionGraph:
         )
         names = members.groupBy("name").agg(
             F.sum(F.col("n_articles") * F.col("n_others")).alias("strength"),
+            F.sum(F.when(F.col("n_others") > 0, F.col("n_articles"))).alias("n_joint_mentions"),
             (-F.count("*")).alias("rarity"),
         )
         nodes = Lookup(number_rows(names, [], ["rarity", "name"], "node").drop("rarity"))
@@ -93,7 +94,9 @@ class MentionGraph:
 
     def groups(self) -> DataFrame:
         """Components of the names that share two or more articles: name, group_name, group_size."""
-        masks = _neighbour_masks(self._members).withColumns(
+        # A name that has company in only one article cannot share two, so it is never paired.
+        recurring = self._members.where(F.col("n_joint_mentions") > 1)
+        masks = _neighbour_masks(recurring).withColumns(
             {
                 "repeated": F.when(F.col("n_articles") > 1, F.col("mask")).otherwise(0),
                 "salt": F.pmod(F.xxhash64("set_id"), F.lit(_SALTS)),

@@ -18,10 +18,15 @@ from pyspark.sql import functions as F
 from newsloom.functions.arrays import array_literal, bind, computed_once
 from newsloom.functions.text import digest, has_content
 from newsloom.operators.joins import join_summary
-from newsloom.runtime import concurrently, fetch_if_small
+from newsloom.runtime import concurrently, fetch_if_light, fetch_if_small
 
 MAX_COMPILED_TERMS = 250_000
-MAX_COMPILED_TERM_LENGTH = 200
+
+# Terms of any length are compiled. Those beyond this one are measured before they are fetched.
+_SHORT_TERM_CHARS = 200
+_MAX_LONG_TERM_BYTES = 32 * 2**20
+# Python and Java both recurse once per fork on the way to a term.
+_MAX_FORKS = 200
 
 _NOTHING = "(?!)"
 _ASCII_WORD = "[A-Za-z0-9]"
@@ -50,13 +55,11 @@ class Segmenter:
 
     def __init__(self, terms: DataFrame, max_terms: int = MAX_COMPILED_TERMS) -> None:
         self._terms = terms.select("term")
-        if_short = F.when(F.length("term") <= MAX_COMPILED_TERM_LENGTH, F.col("term"))
-        fetched = fetch_if_small(terms.select(if_short), max_terms)
         self._patterns = None
-        if fetched is not None and not fetched[0].null_count:
+        listed = _fetch_terms(self._terms, max_terms)
+        if listed is not None and (compiled := _compile(listed)):
             # As a subquery rather than a literal, the word list stays out of every printed plan.
-            patterns = pa.Table.from_pylist([_compile(fetched[0].to_pylist())])
-            self._patterns = terms.sparkSession.createDataFrame(patterns)
+            self._patterns = terms.sparkSession.createDataFrame(pa.Table.from_pylist([compiled]))
 
     def may_contain_term(self, text: str) -> Column:
         """False only if no term occurs in `text`. Always true for a list too large to compile."""
@@ -132,11 +135,24 @@ def _likely_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def _compile(terms: Sequence[str]) -> dict[str, str]:
-    """The Java expressions that match a text's next_token and any_term."""
+def _fetch_terms(terms: DataFrame, max_terms: int) -> list[str] | None:
+    """All terms, unless they are too many or too large together."""
+    is_short = F.length("term") <= _SHORT_TERM_CHARS
+    short = fetch_if_small(terms.select(F.when(is_short, F.col("term"))), max_terms)
+    if short is None or not short[0].null_count:
+        return None if short is None else short[0].to_pylist()
+    long = fetch_if_light(terms.where(~is_short), _MAX_LONG_TERM_BYTES)
+    return None if long is None else short[0].drop_null().to_pylist() + long[0].to_pylist()
+
+
+def _compile(terms: Sequence[str]) -> dict[str, str] | None:
+    """The Java expressions for a text's next_token and any_term; None if they nest too deeply."""
     ordered = sorted(set(terms))
     numeric = [term for term in ordered if term[0] == "." or term[0].isdecimal()]
-    trees = {"TERM": _any_term(ordered), "NUMERIC_TERM": _any_term(numeric)}
+    try:
+        trees = {"TERM": _any_term(ordered), "NUMERIC_TERM": _any_term(numeric)}
+    except RecursionError:
+        return None
     next_token = "".join(trees.get(part, part) for part in _TOKEN_PARTS)
     return {"next_token": next_token, "any_term": trees["TERM"]}
 
@@ -152,10 +168,12 @@ def _any_term(ordered: Sequence[str]) -> str:
     return f"{at_word_start}{_prefix_tree(latin, 0)}|{_prefix_tree(other, 0)}"
 
 
-def _prefix_tree(ordered: Sequence[str], depth: int) -> str:
+def _prefix_tree(ordered: Sequence[str], depth: int, n_forks: int = 0) -> str:
     """Matches the longest of the sorted terms, whose first `depth` characters were matched."""
     if not ordered:
         return _NOTHING
+    if n_forks > _MAX_FORKS:
+        raise RecursionError(f"more than {_MAX_FORKS} terms branch off {ordered[0]!r}")
     shared = os.path.commonprefix([ordered[0], ordered[-1]])
     term_end = f"(?!{_ASCII_WORD})" if shared and _is_ascii_word(shared[-1]) else ""
     if len(ordered) == 1:
@@ -163,7 +181,10 @@ def _prefix_tree(ordered: Sequence[str], depth: int) -> str:
 
     is_term = ordered[0] == shared
     longer = itertools.groupby(ordered[is_term:], lambda term: term[len(shared)])
-    branches = {re.escape(char): _prefix_tree(list(group), len(shared)) for char, group in longer}
+    branches = {
+        re.escape(char): _prefix_tree(list(group), len(shared), n_forks + 1)
+        for char, group in longer
+    }
     choices = list(branches.values())
     if len(choices) > 2 * _BRANCHES_PER_RANGE:
         # Java tries alternatives in turn; one look at a character range skips several at once.

@@ -8,7 +8,7 @@ from newsloom.operators.language.evaluation import segmentation_counts
 from newsloom.operators.language.segment import MAX_COMPILED_TERMS, Segmenter
 from newsloom.sources.lexicon import read_word_list
 from tests.support import language
-from tests.support.compare import frame, tuples
+from tests.support.compare import final_plan, frame, tuples
 
 both_ways = pytest.mark.parametrize(
     "max_terms", [MAX_COMPILED_TERMS, 0], ids=["compiled", "joined"]
@@ -74,6 +74,16 @@ def test_very_long_texts_and_terms_are_handled_whole(spark):
     assert segment(spark, ["ก" * 2001], ["ก" * 1000]) == [["ก" * 1000, "ก" * 1000, "ก"]]
 
 
+def test_a_long_term_needs_no_join(spark):
+    docs = frame(spark, "body string", [("ก" * 202,)])
+    assert "Join" not in final_plan(segmenter(spark, ["ข", "ก" * 201]).segment(docs))
+
+
+def test_hundreds_of_terms_may_begin_with_each_other(spark):
+    terms = ["ก" * length for length in range(1, 400)]
+    assert segment(spark, ["ก" * 500], terms) == [["ก" * 399, "ก" * 101]]
+
+
 def test_a_token_is_correct_only_if_both_its_ends_agree(spark):
     docs = [
         (1, ["ab", "", "c", "d😀", "e"], ["a", "b", "c", "d😀e"]), (2, ["a"], ["a"]), (3, [], None)
