@@ -5,21 +5,31 @@ import datetime as dt
 import functools
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from newsloom.functions.dates import Days
+from newsloom.operators.crawl.extract import read_plain_pages
 from newsloom.operators.crawl.frontier import DAILY_PAGE_RANGES
+from newsloom.operators.language import translate
+from newsloom.operators.language.annotate import Annotator
 from newsloom.operators.records import with_null_text
 from newsloom.plans import annotate, archive, publish, train
 from newsloom.plans.collect import Collector
-from newsloom.plans.loading import load_annotator, load_current, load_records, load_segmenter
+from newsloom.plans.loading import (
+    SEGMENTER,
+    load_annotator,
+    load_current,
+    load_records,
+    model_folders,
+)
 from newsloom.queries import annotation, collection, insights, text
 from newsloom.queries import archive as archive_reports
-from newsloom.schemas import ENTITY_KINDS, RECORD_FIELDS
+from newsloom.schemas import ENTITY_KINDS, RECORD_FIELDS, TASKS
 from newsloom.session import build_session
 from newsloom.sources.bulk import DEFAULT_INDEX
 from newsloom.sources.dated import write_by_day
-from newsloom.sources.loose_files import read_legacy_files
+from newsloom.sources.loose_files import read_legacy_files, read_page_files
 from newsloom.sources.tables import Tables
 from newsloom.streaming import articles, captures
 
@@ -34,12 +44,15 @@ STREAMS = {
     "alerts": articles.SearchAlerts,
 }
 MODELS = {
+    "annotator": train.annotator,
     "segmenter": train.word_segmenter,
     "pos": train.pos_tagger,
     "entities": train.entity_taggers,
     "discourse": train.discourse_splitter,
     "sentiment": functools.partial(train.text_classifier, label="sentiment"),
     "intent": functools.partial(train.text_classifier, label="intent"),
+    "company-sentiment": train.company_sentiment,
+    "company-names": train.company_names,
     "topics": train.topic_model,
     "vectors": train.word_vectors,
 }
@@ -51,19 +64,30 @@ REPORTS = {
 }
 
 
+def _collector(tables: Tables, options: argparse.Namespace) -> Collector:
+    return Collector(tables, options.output, options.index, options.configs)
+
+
+def _annotator(
+    tables: Tables, options: argparse.Namespace, tasks: Sequence[str] = TASKS
+) -> Annotator:
+    folders = (model_folders(options.models) if options.models else {}) | dict(options.model)
+    return load_annotator(tables, tasks, folders, options.word_list)
+
+
 def _collect(tables: Tables, options: argparse.Namespace) -> None:
     """Turn the captures of some days into snapshots and index files."""
-    Collector(tables, options.output, options.index).collect(options.days)
+    _collector(tables, options).collect(options.days)
 
 
 def _backfill(tables: Tables, options: argparse.Namespace) -> None:
     """Collect those days of a range that are not complete yet."""
-    Collector(tables, options.output, options.index).backfill(options.days)
+    _collector(tables, options).backfill(options.days)
 
 
 def _feed(tables: Tables, options: argparse.Namespace) -> None:
     """Collect one kind of site, or the requests in notice_searches."""
-    collector, name, days = Collector(tables, options.output), options.name, options.days
+    collector, name, days = _collector(tables, options), options.name, options.days
     if name in DAILY_PAGE_RANGES:
         pages = range(*options.pages) if options.pages else DAILY_PAGE_RANGES[name]
         records = collector.category_feed(name, pages, options.since or days.first, days)
@@ -78,26 +102,57 @@ def _feed(tables: Tables, options: argparse.Namespace) -> None:
 
 def _links(tables: Tables, options: argparse.Namespace) -> None:
     """Write the discovered links of some days, and those that give no article."""
-    collector = Collector(tables, options.output)
+    collector = _collector(tables, options)
     collector.export_links(options.days)
     collector.report_rejects(options.days)
 
 
 def _annotate(tables: Tables, options: argparse.Namespace) -> None:
     """Annotate the snapshots of some days and write their index files."""
-    annotate.annotate_snapshots(tables, options.output, options.days, options.index)
+    annotator = _annotator(tables, options)
+    annotate.annotate_snapshots(tables.spark, annotator, options.output, options.days, options.index)
+
+
+def _daily(tables: Tables, options: argparse.Namespace) -> None:
+    """Collect some days and annotate them."""
+    annotator, output = _annotator(tables, options), options.output
+    annotate.run_daily_jobs(tables, annotator, output, options.days, options.index, options.configs)
+
+
+def _outline(tables: Tables, options: argparse.Namespace) -> None:
+    """Write the tokens, word classes and entities of the whole archive by run date."""
+    annotate.outline_archive(load_records(tables), _annotator(tables, options), options.output)
+
+
+def _plain_pages(tables: Tables, options: argparse.Namespace) -> None:
+    """Write the title, lead and body of the saved HTML files in a folder."""
+    pages = read_page_files(tables.spark, options.files)
+    read_plain_pages(pages).write.parquet(f"{options.output}/plain_pages")
+
+
+def _translate(tables: Tables, options: argparse.Namespace) -> None:
+    """Translate the current articles with a model or a phrase table."""
+    if options.loader:
+        translator = translate.by_model(pkgutil.resolve_name(options.loader))
+    else:
+        phrases = tables.spark.read.csv(options.phrases, translate.PHRASE_TABLE, "\t", quote="")
+        translator = translate.by_phrases(phrases)
+    translated = insights.news_translation(tables.spark, tables.folder, translator)
+    translated.write.parquet(f"{options.output}/translations")
 
 
 def _entities(tables: Tables, options: argparse.Namespace) -> None:
     """Collect some days unless they are complete, then write their entities."""
-    annotate.collect_entities(tables, options.output, options.days)
+    collector, annotator = _collector(tables, options), _annotator(tables, options, ENTITY_KINDS)
+    annotate.collect_entities(tables, options.output, options.days, collector, annotator)
 
 
 def _update(tables: Tables, options: argparse.Namespace) -> None:
     """Merge the archive into the current-article table and annotate what changed."""
     current = archive.ArticleTable(tables.spark, f"{options.output}/current/articles")
     current.merge(load_records(tables))
-    annotator, path = load_annotator(tables, ENTITY_KINDS), f"{options.output}/current/annotations"
+    annotator = _annotator(tables, options, ENTITY_KINDS)
+    path = f"{options.output}/current/annotations"
     annotate.AnnotationTable(tables.spark, path, annotator).update(current.read())
 
 
@@ -114,9 +169,11 @@ def _export(tables: Tables, options: argparse.Namespace) -> None:
     """Write the archive's current articles as search or API documents."""
     current = load_current(tables, *RECORD_FIELDS)
     if options.name == "api":
-        publish.export_api_documents(current, load_segmenter(tables), options.output)
+        segmenter = _annotator(tables, options, tasks=()).segmenter
+        publish.export_api_documents(current, segmenter, options.output)
     elif options.name == "annotated":
-        publish.export_annotated(current, load_annotator(tables), options.output, options.index)
+        annotator = _annotator(tables, options)
+        publish.export_annotated(current, annotator, options.output, options.index)
     else:
         documents = with_null_text(current) if options.null_text else current
         publish.export_articles(documents, options.output, options.index)
@@ -149,11 +206,31 @@ def day_range(written: str) -> Days:
     return Days(dt.date.fromisoformat(first), dt.date.fromisoformat(last or first))
 
 
+def model_folder(written: str) -> tuple[str, str]:
+    """Read org=/models/org."""
+    name, _, folder = written.partition("=")
+    if name not in (SEGMENTER, *TASKS) or not folder:
+        raise argparse.ArgumentTypeError(f"expected {'|'.join((SEGMENTER, *TASKS))}=FOLDER")
+    return name, folder
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("newsloom", description="Collect and annotate news on Spark.")
     parser.add_argument("--tables", required=True, help="folder of the input tables")
     parser.add_argument("--output", required=True, help="folder below which jobs write")
     parser.add_argument("--index", default=DEFAULT_INDEX, help="name of the search index")
+    inputs = parser.add_argument_group("inputs that replace tables")
+    inputs.add_argument("--configs", help="a JSON file of categories by site, or a folder of them")
+    inputs.add_argument("--word-list", help="a text file with one term per line")
+    inputs.add_argument("--models", help="a folder with a subfolder for each of the six models")
+    inputs.add_argument(
+        "--model",
+        type=model_folder,
+        action="append",
+        default=[],
+        metavar="NAME=FOLDER",
+        help="the folder of the segmenter or of one task's tagger; may be repeated",
+    )
     jobs = parser.add_subparsers(required=True, metavar="job")
 
     def add(name: str, run: Callable, names: Sequence[str] = (), dated: bool = False):
@@ -168,12 +245,18 @@ def build_parser() -> argparse.ArgumentParser:
     add("collect", _collect, dated=True)
     add("backfill", _backfill, dated=True)
     add("annotate", _annotate, dated=True)
+    add("daily", _daily, dated=True)
     add("entities", _entities, dated=True)
     add("links", _links, dated=True)
     feed = add("feed", _feed, [*DAILY_PAGE_RANGES, "exchange", "search", "wire"], dated=True)
     feed.add_argument("--pages", type=int, nargs=2, metavar=("FROM", "BEFORE"))
     feed.add_argument("--since", type=dt.date.fromisoformat, help="earliest date of publication")
     add("update", _update)
+    add("outline", _outline)
+    add("plain-pages", _plain_pages).add_argument("files", help="folder of .html files")
+    means = add("translate", _translate).add_mutually_exclusive_group(required=True)
+    means.add_argument("--loader", help="package.module:function that returns the model")
+    means.add_argument("--phrases", help="lines of a phrase, a tab and its translation")
     migration = add("import-legacy", _import_legacy)
     migration.add_argument("--files", help="read this folder instead of legacy_snapshots")
     export = add("export", _export, ["articles", "annotated", "api"])

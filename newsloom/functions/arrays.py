@@ -46,6 +46,20 @@ def rest(values: Column) -> Column:
     return F.filter(values, lambda _, position: position > 0)
 
 
+def running_sum(numbers: Column) -> Column:
+    """The sums up to and including each element, by doubling: n log n steps for n elements."""
+
+    def add_earlier(sums: Column, power: Column) -> Column:
+        distance = F.call_function("shiftleft", F.lit(1), power.cast("int"))
+        return F.transform(sums, lambda x, at: x + F.coalesce(F.get(sums, at - distance), F.lit(0)))
+
+    def add_up(held: Column) -> Column:
+        powers = F.sequence(F.lit(0), F.floor(F.log2(F.size(held) + 1)))
+        return F.aggregate(powers, held, add_earlier)
+
+    return bind(numbers, add_up)
+
+
 def stretches(starts: Column, length: Column) -> Column:
     """Cut 0..length-1 at the ascending `starts` into structs of inclusive start_pos, end_pos."""
 

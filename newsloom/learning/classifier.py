@@ -2,14 +2,15 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.runtime import materialize
 
-MAX_FEATURES = 2**18
+# All tokens are hashed into so many buckets, which fixes the size of a model.
+N_BUCKETS = 2**18
 
 # Every iteration is a Spark job, so a small training set is faster in few partitions.
 _MIN_PARTITIONS = 4
@@ -29,9 +30,9 @@ def train_classifier(
         raise ValueError(f"no training document has a {label}")
     stages = [
         StringIndexer(inputCol="label", outputCol="label_no"),
-        CountVectorizer(
-            inputCol="tokens", outputCol="features", binary=True, vocabSize=MAX_FEATURES
-        ),
+        HashingTF(inputCol="tokens", outputCol="buckets", binary=True, numFeatures=N_BUCKETS),
+        # Buckets that no text or every text has can get no weight, but would slow the optimiser.
+        VarianceThresholdSelector(featuresCol="buckets", outputCol="features"),
         LogisticRegression(
             labelCol="label_no",
             family="multinomial",

@@ -1,65 +1,86 @@
-"""Topics of the news by latent Dirichlet allocation."""
+"""Topics of the news by latent Dirichlet allocation.
 
-import pyarrow as pa
+Every word is hashed into a fixed number of buckets, so the model's size does not depend on the
+vocabulary. No word is left out and every iteration reads all articles.
+"""
+
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_WORDS = 2**16
+from newsloom.operators.joins import last_row
 
-# Words in more than this share of the articles are grammar rather than subject matter. Below
-# _MIN_ARTICLES_TO_PRUNE, frequencies say too little to leave out any word.
-_MAX_ARTICLE_SHARE = 0.18
-_MIN_ARTICLES_PER_WORD = 5
-_MIN_ARTICLES_TO_PRUNE = 200
+N_BUCKETS = 2**16
 
-_MIN_ARTICLES_PER_STEP = 2000
+# Words count for half where they are so widespread that they are grammar rather than subject
+# matter, and where they are in so few articles that they link hardly any.
+_WIDESPREAD_SHARE = 0.18
+_FEW_ARTICLES = 4
+# The most telling words count as so many uses, which lets a few of them outweigh the priors.
+_FULL_WEIGHT = 4
 
 
 def train_topics(
-    docs: DataFrame, n_topics: int, iterations: int = 20, seed: int = 1
+    docs: DataFrame, n_topics: int, iterations: int = 20, seed: int = 1, n_buckets: int = N_BUCKETS
 ) -> PipelineModel:
     """Learn topics from `words`. The rows are read several times, so pass them materialised.
 
     A word counts once per article, which keeps a few very long articles from owning a topic.
     """
-    n_docs = docs.count()
-    if not n_docs:
+    if docs.isEmpty():
         raise ValueError("there are no articles with words to learn topics from")
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", binary=True, vocabSize=MAX_WORDS
-    )
-    pruning = {counter.minDF: _MIN_ARTICLES_PER_WORD, counter.maxDF: _MAX_ARTICLE_SHARE}
-    encoder = counter.fit(docs, pruning) if n_docs >= _MIN_ARTICLES_TO_PRUNE else None
-    if encoder is None or len(encoder.vocabulary) < n_topics:
-        encoder = counter.fit(docs)
+    hasher = HashingTF(inputCol="words", outputCol="present", binary=True, numFeatures=n_buckets)
+    weights = _bucket_weights(hasher.transform(docs))
+    # Empty buckets would take up most of the topics' prior mass.
+    used = np.flatnonzero(weights)
+    encoder = [
+        hasher,
+        VectorSlicer(indices=used.tolist(), inputCol="present", outputCol="used"),
+        ElementwiseProduct(
+            scalingVec=Vectors.dense(weights[used]), inputCol="used", outputCol="features"
+        ),
+    ]
     lda = LDA(
         k=n_topics,
         maxIter=iterations,
-        # The steps' mini-batches add up to at least two passes over all articles.
-        subsamplingRate=min(1.0, max(2 / iterations, _MIN_ARTICLES_PER_STEP / n_docs)),
+        subsamplingRate=1.0,
         learningOffset=1.0,
         # Mild priors keep short articles from settling on a topic before the topics have formed.
-        docConcentration=[0.7],
+        docConcentration=[2.0],
         topicConcentration=0.5,
         optimizeDocConcentration=False,
         seed=seed,
     )
-    return PipelineModel([encoder, lda.fit(encoder.transform(docs))])
+    return PipelineModel([*encoder, lda.fit(PipelineModel(encoder).transform(docs))])
+
+
+def _bucket_weights(hashed: DataFrame) -> np.ndarray:
+    """Positive for every bucket in use, and `_FULL_WEIGHT` for the most telling."""
+    fitted = IDF(inputCol="present", outputCol="weighted").fit(hashed)
+    n_articles = np.rint((fitted.numDocs + 1) / np.exp(fitted.idf.toArray()) - 1)
+    is_grammar = (n_articles / fitted.numDocs / _WIDESPREAD_SHARE) ** 8
+    weights = n_articles**2 / (n_articles**2 + _FEW_ARTICLES**2) / (1 + is_grammar)
+    return _FULL_WEIGHT * weights / (weights.max() or 1)
 
 
-def describe_topics(model: PipelineModel, n_words: int = 10) -> DataFrame:
-    """Each topic with its top_words, the most probable first."""
-    encoder, lda = model.stages
-    described = lda.describeTopics(n_words)
-    topics, vocabulary = described.toArrow(), encoder.vocabulary
-    top_words = [[vocabulary[at] for at in places] for places in topics["termIndices"].to_pylist()]
-    return described.sparkSession.createDataFrame(
-        pa.table({"topic": topics["topic"], "top_words": top_words})
+def describe_topics(model: PipelineModel, docs: DataFrame, n_words: int = 10) -> DataFrame:
+    """Each topic with its top_words: for its likeliest buckets, their commonest word in `docs`."""
+    hasher, slicer, _, lda = model.stages
+    uses = docs.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    bucket = F.get(F.unwrap_udt(F.col("used"))["indices"], 0).alias("bucket")
+    hashed = PipelineModel([hasher, slicer]).transform(uses.withColumn("words", F.array("word")))
+    names = last_row(hashed.select(bucket, "count", "word"), ["bucket"], ["count", "word"])
+    # There are exactly n_words of these rows per topic.
+    likeliest = lda.describeTopics(n_words).select(
+        "topic", F.posexplode("termIndices").alias("place", "bucket")
     )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("top_words")
+    return names.join(F.broadcast(likeliest), "bucket").groupBy("topic").agg(in_order)
 
 
 def topic_mixes(docs: DataFrame, model: PipelineModel) -> DataFrame:

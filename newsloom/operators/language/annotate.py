@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.spans import entity_names, runs, with_texts
 from newsloom.functions.tokens import normalize, token_texts
 from newsloom.operators.language.segment import Segmenter
-from newsloom.operators.language.tagging import LinearTaggers
+from newsloom.operators.language.tagging import Taggers
 from newsloom.schemas import ENTITY_KINDS, TASKS
 
 
@@ -19,7 +19,7 @@ class Annotator:
     """Segments each body once and runs all taggers over its tokens, within the article's row."""
 
     segmenter: Segmenter
-    taggers: LinearTaggers
+    taggers: Taggers
 
     @property
     def kinds(self) -> list[str]:
@@ -46,6 +46,26 @@ class Annotator:
         """Add tokenized, pos_tags and the entity lists. Rows with a blank body get nulls."""
         return self.tag(articles).select(*articles.columns, *self._annotations)
 
+    def outline(self, articles: DataFrame, key: Sequence[str]) -> DataFrame:
+        """`key`, n_chars, tokenized, plain pos_tags, and all entities with their token positions."""
+
+        def of_kind(kind: str) -> Column:
+            return F.transform(
+                self.entities(kind),
+                lambda entity: F.struct(
+                    F.lit(kind).alias("kind"),
+                    *[entity[field].alias(field) for field in ("start_pos", "end_pos", "text")],
+                ),
+            )
+
+        return self.tag(articles).select(
+            *key,
+            F.coalesce(F.length("body"), F.lit(0)).alias("n_chars"),
+            F.col("tokens").alias("tokenized"),
+            self.taggers.labels("pos").alias("pos_tags"),
+            F.concat(*map(of_kind, sorted(self.kinds))).alias("entities"),
+        )
+
     def token_rows(self, articles: DataFrame, key: Sequence[str]) -> DataFrame:
         """One row per token: `key`, pos, token, norm and its word class as tag."""
         pairs = F.arrays_zip("tokens", self.taggers.label_nos("pos").alias("label_no"))

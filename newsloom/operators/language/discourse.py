@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.arrays import stretches
 from newsloom.functions.spans import BEGINS, INSIDE, with_texts
 from newsloom.operators.language.evaluation import COUNTS
-from newsloom.operators.language.tagging import LinearTaggers
+from newsloom.operators.language.tagging import Taggers
 
 UNIT_TASK = "unit"
 
@@ -18,7 +18,7 @@ def unit_labels(unit_starts: Column | str) -> Column:
     return F.transform(unit_starts, lambda starts: F.when(starts, BEGINS).when(~starts, INSIDE))
 
 
-def split_units(docs: DataFrame, key: Sequence[str], taggers: LinearTaggers) -> DataFrame:
+def split_units(docs: DataFrame, key: Sequence[str], taggers: Taggers) -> DataFrame:
     """One row per unit of `tokens`: `key`, start_pos, end_pos, text. Units cover every token."""
     tokens = F.col("tokens")
     starts = F.array_prepend(_later_starts(taggers.labels(UNIT_TASK)), 0)
@@ -26,7 +26,7 @@ def split_units(docs: DataFrame, key: Sequence[str], taggers: LinearTaggers) ->
     return taggers.tag(docs).select(*key, F.inline(F.when(F.size(tokens) > 0, units)))
 
 
-def start_counts(docs: DataFrame, taggers: LinearTaggers) -> DataFrame:
+def start_counts(docs: DataFrame, taggers: Taggers) -> DataFrame:
     """Per document, the `COUNTS` of predicted starts against unit_starts, without position 0."""
     starts = taggers.tag(docs).select(
         _later_starts(unit_labels("unit_starts")).alias("gold"),

@@ -13,13 +13,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.text import digest
 from newsloom.functions.tokens import CHAR_IDS, CHARS_PER_TOKEN, char_ids_of_text
+from newsloom.operators.joins import join_summary
 from newsloom.operators.language.inference import (
     MAX_BROADCAST_VALUES,
     TokenBatch,
     decision_rows,
     entry_numbers,
 )
+from newsloom.operators.language.tagging import Taggers
 from newsloom.operators.language.vocabulary import look_up_words
 from newsloom.runtime import broadcast_model
 from newsloom.sources.taggers import UNKNOWN_TOKEN, TaggerError, TaggerTables
@@ -57,11 +60,15 @@ class WindowNetwork:
     output_w: np.ndarray
 
     @classmethod
-    def load_all(cls, tables: TaggerTables) -> dict[str, WindowNetwork]:
-        """The network of every task in `tagger_models`."""
+    def load_all(
+        cls, tables: TaggerTables, tasks: Sequence[str] | None = None
+    ) -> dict[str, WindowNetwork]:
+        """The network of each of `tasks`, or of every task in `tagger_models`."""
         matrices = ("char_vecs", "hidden_w", "output_w")
         networks = {}
-        for task, model in tables.fetch_models(None, *matrices).items():
+        for task, model in tables.fetch_models(tasks, *matrices).items():
+            if not all(model[name] for name in matrices):
+                raise TaggerError(f"there are neither linear weights nor a network for {task}")
             try:
                 arrays = [np.array(model[name], np.float64) for name in matrices]
             except ValueError as error:
@@ -105,6 +112,48 @@ class WindowNetwork:
         return probabilities
 
 
+class NetworkTaggers(Taggers):
+    """The caller's `models` by task, checked against their entries in `vocab`.
+
+    Vocabularies of up to `max_values` vector values are broadcast with the model. Larger ones are
+    joined to the tokens, so that each document carries just the entries it needs.
+    """
+
+    def __init__(
+        self,
+        vocab: DataFrame,
+        models: Mapping[str, SequenceModel],
+        max_values: int = MAX_BROADCAST_VALUES,
+    ) -> None:
+        vocab = vocab.where(F.col("task").isin(*models)).select("task", "token", "word_id", "vec")
+        fetched = vocab.toArrow() if _check_vocabularies(vocab, models) <= max_values else None
+        self.label_names = {task: model.labels for task, model in models.items()}
+        self._joined_vocab = vocab if fetched is None else None
+        self._scorers = {}
+        for task, model in models.items():
+            entries = None if fetched is None else fetched.filter(pc.field("task") == task)
+            self._scorers[task] = broadcast_model(vocab.sparkSession, _Scorer(task, model, entries))
+
+    def tag(self, docs: DataFrame) -> DataFrame:
+        scored = {}
+        for task, scorer in self._scorers.items():
+            name, own_entries = self._column(task), F.lit(False)
+            if self._joined_vocab is not None:
+                docs, own_entries = _with_entries(docs, self._joined_vocab, task, name), F.col(name)
+            scored[name] = _in_batches(scorer, own_entries)
+        return docs.withColumns(scored)
+
+    def label_nos(self, task: str) -> Column:
+        return F.col(self._column(task))["label_nos"]
+
+    def probabilities(self, task: str) -> Column:
+        """The probability of each token's label in a tagged row."""
+        return F.col(self._column(task))["probabilities"]
+
+    def _column(self, task: str) -> str:
+        return f"scored_{self.tasks.index(task)}"
+
+
 def score_tokens(
     docs: DataFrame,
     key: Sequence[str],
@@ -112,26 +161,13 @@ def score_tokens(
     models: Mapping[str, SequenceModel],
     max_values: int = MAX_BROADCAST_VALUES,
 ) -> DataFrame:
-    """One row per token and task: `key`, task, pos, label_no, label, probability.
-
-    Vocabularies of up to `max_values` vector values are broadcast with the model. Larger ones are
-    joined to the tokens, so that each document carries just the entries it needs.
-    """
-    vocab = vocab.where(F.col("task").isin(*models)).select("task", "token", "word_id", "vec")
-    n_values = _check_vocabularies(vocab, models)
-    fetched = vocab.toArrow() if n_values <= max_values else None
-    scored, by_task = {}, {}
-    for number, (task, model) in enumerate(models.items()):
-        name = f"scored_{number}"
-        if fetched is None:
-            docs = _with_entries(docs, key, vocab, task, name)
-            scorer, own_entries = _Scorer(task, model, None), F.col(name)
-        else:
-            scorer = _Scorer(task, model, fetched.filter(pc.field("task") == task))
-            own_entries = F.lit(False)
-        scored[name] = _in_batches(broadcast_model(docs.sparkSession, scorer), own_entries)
-        by_task[task] = (model.labels, F.col(name)["label_nos"], F.col(name)["probabilities"])
-    return decision_rows(docs.withColumns(scored), key, by_task, "probability")
+    """One row per token and task: `key`, task, pos, label_no, label, probability."""
+    taggers = NetworkTaggers(vocab, models, max_values)
+    by_task = {
+        task: (names, taggers.label_nos(task), taggers.probabilities(task))
+        for task, names in taggers.label_names.items()
+    }
+    return decision_rows(taggers.tag(docs), key, by_task, "probability")
 
 
 def _check_vocabularies(vocab: DataFrame, models: Mapping[str, SequenceModel]) -> int:
@@ -152,13 +188,14 @@ def _check_vocabularies(vocab: DataFrame, models: Mapping[str, SequenceModel]) -
     return sum(row.n_values for row in by_task.values())
 
 
-def _with_entries(
-    docs: DataFrame, key: Sequence[str], vocab: DataFrame, task: str, name: str
-) -> DataFrame:
-    tokens = docs.select(*key, F.posexplode("tokens").alias("pos", "token"))
+def _with_entries(docs: DataFrame, vocab: DataFrame, task: str, name: str) -> DataFrame:
+    """Rows need no key: equal token lists are looked up once and found again by their digest."""
+    keyed = docs.withColumn("text_key", digest("tokens"))
+    texts = keyed.select("text_key", "tokens").distinct()
+    tokens = texts.select("text_key", F.posexplode("tokens").alias("pos", "token"))
     in_order = F.sort_array(F.collect_list(F.struct("pos", "word_id", "vec"))).alias(name)
-    entries = look_up_words(tokens, vocab, [task]).groupBy(*key).agg(in_order)
-    return docs.join(entries, list(key), "left")
+    entries = look_up_words(tokens, vocab, [task]).groupBy("text_key").agg(in_order)
+    return join_summary(keyed, entries, ["text_key"], "left").drop("text_key")
 
 
 def _in_batches(scorer: Broadcast, own_entries: Column) -> Column:

@@ -1,9 +1,7 @@
-"""Linear taggers: a label's score is the sum of its weights for nearby words and their casing.
+"""What annotation needs of any taggers, and the linear ones."""
 
-Each token is decided alone. The highest score wins, and the lowest label number on a tie.
-"""
-
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +18,77 @@ from newsloom.runtime import broadcast_model, concurrently, fetch_if_small
 from newsloom.sources.taggers import UNKNOWN_TOKEN, TaggerError, TaggerTables
 
 
-class LinearTaggers:
+class Taggers(ABC):
+    """Labels the `tokens` of a row for each task in `label_names`, inside that row."""
+
+    label_names: Mapping[str, Sequence[str]]
+
+    @property
+    def tasks(self) -> tuple[str, ...]:
+        return tuple(self.label_names)
+
+    @abstractmethod
+    def tag(self, docs: DataFrame) -> DataFrame:
+        """Add columns with the decisions on each row, to be read through the methods below."""
+
+    @abstractmethod
+    def label_nos(self, task: str) -> Column:
+        """The label number of each token of a tagged row."""
+
+    def label_name(self, task: str, label_no: Column) -> Column:
+        return F.get(F.lit(list(self.label_names[task])), label_no)
+
+    def labels(self, task: str) -> Column:
+        """The label of each token of a tagged row."""
+        return F.transform(self.label_nos(task), lambda number: self.label_name(task, number))
+
+    def spans(self, task: str) -> Column:
+        """The start_pos and end_pos of each run of tokens that are not labelled O."""
+        outside = [number for number, name in enumerate(self.label_names[task]) if name == OUTSIDE]
+        return runs(self.label_nos(task), lambda number: ~number.isin(outside))
+
+    def labelled_tokens(self, docs: DataFrame, key: Sequence[str]) -> DataFrame:
+        """One row per token and task: `key`, task, pos, token, label."""
+
+        def of_task(task: str) -> Column:
+            pairs = F.arrays_zip(F.col("tokens").alias("token"), self.labels(task).alias("label"))
+            return F.struct(F.lit(task).alias("task"), pairs.alias("pairs"))
+
+        return (
+            self.tag(docs)
+            .select(*key, F.inline(F.array(*map(of_task, self.tasks))))
+            .select(*key, "task", F.posexplode("pairs").alias("pos", "pair"))
+            .select(*key, "task", "pos", "pair.*")
+        )
+
+
+class MixedTaggers(Taggers):
+    """Each task by the taggers given for it, such as linear ones for some and networks for others."""
+
+    def __init__(self, by_task: Mapping[str, Taggers]) -> None:
+        self._by_task = by_task
+        self.label_names = {task: taggers.label_names[task] for task, taggers in by_task.items()}
+
+    def tag(self, docs: DataFrame) -> DataFrame:
+        for taggers in dict.fromkeys(self._by_task.values()):
+            own = [task for task, given in self._by_task.items() if given is taggers]
+            decided = [taggers.label_nos(task).alias(self._column(task)) for task in own]
+            docs = taggers.tag(docs).select(*docs.columns, *decided)
+        return docs
+
+    def label_nos(self, task: str) -> Column:
+        return F.col(self._column(task))
+
+    def _column(self, task: str) -> str:
+        return f"label_nos_{self.tasks.index(task)}"
+
+
+class LinearTaggers(Taggers):
     """The taggers of `tasks`, or of all tasks in the tables.
 
+    A label's score is the sum of its weights for nearby words and their casing. Each token is
+    decided alone. The highest score wins, and the lowest label number on a tie.
+
     Taggers of a checked size are broadcast and applied to whole documents without a shuffle.
     Larger ones stay distributed and are joined to the tokens. Both ways give the same result.
     """
@@ -43,7 +109,6 @@ class LinearTaggers:
             lambda: fetch_if_small(self._vocab, max_rows),
             lambda: fetch_if_small(self._weights, max_rows),
         )
-        self.tasks = tuple(models)
         self.label_names = {task: model["labels"] for task, model in models.items()}
         self._n_labels = {task: len(names) for task, names in self.label_names.items()}
         self._dense = None
@@ -68,42 +133,14 @@ class LinearTaggers:
             raise TaggerError(f"no weights, or no {UNKNOWN_TOKEN} entry, for {', '.join(lacking)}")
 
     def tag(self, docs: DataFrame, with_scores: bool = False) -> DataFrame:
-        """Add `decisions` on the `tokens` of each row, to be read through the methods below."""
         outputs = ("label_no", "score") if with_scores else ("label_no",)
         if not self._dense:
             return with_joined_decisions(docs, self._vocab, self._weights, self._n_labels, outputs)
         return docs.withColumn("decisions", dense_decisions(self._dense, len(self.tasks), outputs))
 
     def label_nos(self, task: str) -> Column:
-        """The label number of each token of a tagged row."""
         return F.col(f"decisions.label_no_{self.tasks.index(task)}")
 
-    def label_name(self, task: str, label_no: Column) -> Column:
-        return F.get(F.lit(self.label_names[task]), label_no)
-
-    def labels(self, task: str) -> Column:
-        """The label of each token of a tagged row."""
-        return F.transform(self.label_nos(task), lambda number: self.label_name(task, number))
-
-    def spans(self, task: str) -> Column:
-        """The start_pos and end_pos of each run of tokens that are not labelled O."""
-        outside = [number for number, name in enumerate(self.label_names[task]) if name == OUTSIDE]
-        return runs(self.label_nos(task), lambda number: ~number.isin(outside))
-
-    def labelled_tokens(self, docs: DataFrame, key: Sequence[str]) -> DataFrame:
-        """One row per token and task: `key`, task, pos, token, label."""
-
-        def of_task(task: str) -> Column:
-            pairs = F.arrays_zip(F.col("tokens").alias("token"), self.labels(task).alias("label"))
-            return F.struct(F.lit(task).alias("task"), pairs.alias("pairs"))
-
-        return (
-            self.tag(docs)
-            .select(*key, F.inline(F.array(*map(of_task, self.tasks))))
-            .select(*key, "task", F.posexplode("pairs").alias("pos", "pair"))
-            .select(*key, "task", "pos", "pair.*")
-        )
-
     def token_decisions(self, docs: DataFrame, key: Sequence[str]) -> DataFrame:
         """One row per token and task: `key`, task, pos, label_no, label, score."""
         by_task = {

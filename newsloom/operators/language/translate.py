@@ -1,20 +1,25 @@
-"""Translates titles and bodies with the caller's model, line by line."""
+"""Translates titles and bodies line by line, with the caller's model or phrase table."""
 
-import re
-from collections.abc import Callable, Mapping, Sequence
+import functools
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import THAI_MONTHS, THAI_MONTHS_SHORT
 from newsloom.functions.money import BAHT, MILLION
-from newsloom.functions.text import digest, has_content
-from newsloom.operators.joins import join_summary
+from newsloom.functions.text import digest, has_content, strip
+from newsloom.operators.joins import Lookup, join_summary
+from newsloom.operators.language.segment import Segmenter
+from newsloom.runtime import broadcast_model
 
-# A model takes a batch of lines and returns their translations. It travels with every task, so one
-# with large weights should hold their path and load them on first use.
+# A model takes a batch of lines and returns their translations.
 TranslationModel = Callable[[Sequence[str]], Sequence[str]]
+# A translator turns rows of line_key and line into rows of line_key and translation.
+Translator = Callable[[DataFrame], DataFrame]
+
+PHRASE_TABLE = "phrase string, translation string"
 
 _ENGLISH_MONTHS = (
     "January February March April May June July August September October November December"
@@ -28,51 +33,91 @@ FINANCE_TERMS = {
 }
 
 
-class Glossary:
-    """The simplest model: it replaces known terms, the longest first, and keeps all other text."""
+def finance_phrases(spark: SparkSession) -> DataFrame:
+    """`FINANCE_TERMS` as a phrase table."""
+    columns = {"phrase": [*FINANCE_TERMS], "translation": [*FINANCE_TERMS.values()]}
+    return spark.createDataFrame(pa.table(columns))
+
+
+def by_model(load_model: Callable[[], TranslationModel]) -> Translator:
+    """Translate with a model that each Python worker loads once. Only the loader is shipped."""
+
+    def translator(lines: DataFrame) -> DataFrame:
+        shared = broadcast_model(lines.sparkSession, _LoadedOnce(load_model))
+
+        @F.arrow_udf("string")
+        def translate(batch: pa.Array) -> pa.Array:
+            return pa.array(shared.value.model(batch.to_pylist()), pa.string())
+
+        return lines.select("line_key", translate("line").alias("translation"))
+
+    return translator
+
+
+class _LoadedOnce:
+    def __init__(self, load_model: Callable[[], TranslationModel]) -> None:
+        self._load_model = load_model
+
+    @functools.cached_property
+    def model(self) -> TranslationModel:
+        return self._load_model()
+
+
+def by_phrases(phrases: DataFrame) -> Translator:
+    """Replace the phrases of a `PHRASE_TABLE` of any size, leftmost and longest first.
+
+    Other text stays, set off by spaces. Of several translations, the first in order applies.
+    """
+    usable = phrases.select(strip("phrase").alias("term"), "translation").dropna()
+    table = Lookup(
+        usable.where(F.col("term") != "").groupBy("term").agg(F.min("translation").alias("target"))
+    )
 
-    def __init__(self, terms: Mapping[str, str]) -> None:
-        self._terms = dict(terms)
-        self._term = re.compile("|".join(map(re.escape, sorted(terms, key=len, reverse=True))))
-        self._run = re.compile(f" ?((?:(?:{self._term.pattern}) ?)+)")
+    def written(piece: Column, number: Column) -> Column:
+        before = F.get("pieces", number - 1)
+        are_words = has_content(before["token"]) & has_content(piece["token"])
+        is_border = are_words & F.isnotnull(F.coalesce(before["target"], piece["target"]))
+        return F.concat_ws("", F.when(is_border, " "), F.coalesce(piece["target"], piece["token"]))
 
-    def __call__(self, lines: Sequence[str]) -> list[str]:
-        return [self._run.sub(self._spaced, line).strip(" ") for line in lines]
+    def translator(lines: DataFrame) -> DataFrame:
+        tokens = Segmenter(table.table).token_rows(lines, ["line_key"], "line")
+        pieces = F.sort_array(F.collect_list(F.struct("pos", "token", "target"))).alias("pieces")
+        translation = F.array_join(F.transform("pieces", written), "").alias("translation")
+        replaced = table.attach(tokens, "token", "left", term="token")
+        return replaced.groupBy("line_key").agg(pieces).select("line_key", translation)
 
-    def _spaced(self, run: re.Match) -> str:
-        return f" {' '.join(self._terms[term] for term in self._term.findall(run[1]))} "
+    return translator
 
 
-def translate_articles(articles: DataFrame, model: TranslationModel) -> DataFrame:
-    """The article_id, url, translated title and translated body of each article.
+def translate_articles(articles: DataFrame, translator: Translator) -> DataFrame:
+    """The article_id, url, translated title and body, and untranslated_share of each article.
 
-    Inference is the costly step and news repeats itself, so every distinct line is translated
-    once. Line breaks, blank lines and nulls stay as they are.
+    That share is the part of its Thai characters that are left, and 0 if it had none. Inference
+    is the costly step and news repeats itself, so every distinct line is translated once. Line
+    breaks, blank lines and nulls stay as they are.
     """
 
-    @F.arrow_udf("string")
-    def translate(lines: pa.Array) -> pa.Array:
-        return pa.array(model(lines.to_pylist()), pa.string())
+    def n_thai(text: str) -> Column:
+        return F.regexp_count(text, F.lit(r"\p{IsThai}"))
 
     # Line 0 is the title, so an article without a body keeps its row.
     title_and_body = F.concat(F.array("title"), F.coalesce(F.split("body", "\n"), F.array()))
     lines = articles.select(
         "article_id", "url", F.posexplode(title_and_body).alias("line_no", "line")
     ).withColumn("line_key", digest("line"))
-    translations = (
-        lines.where(has_content("line"))
-        .select("line_key", "line")
-        .distinct()
-        .select("line_key", translate("line").alias("translation"))
+    translations = translator(lines.where(has_content("line")).select("line_key", "line").distinct())
+    places = lines.withColumns(
+        {"n_thai": n_thai("line"), "line": F.when(~has_content("line"), F.col("line"))}
     )
-    places = lines.withColumn("line", F.when(~has_content("line"), F.col("line")))
     text = F.coalesce("translation", "line").alias("text")
     body = F.sort_array(F.collect_list(F.when(F.col("line_no") > 0, F.struct("line_no", text))))
+    share_left = F.try_divide(F.sum(n_thai("translation")), F.sum("n_thai"))
     return (
         join_summary(places, translations.hint("merge"), ["line_key"], "left")
         .groupBy("article_id", "url")
         .agg(
             F.min_by(text, "line_no").alias("title"),
             F.when(F.size(body) > 0, F.array_join(body["text"], "\n")).alias("body"),
+            F.least(F.coalesce(share_left, F.lit(0.0)), F.lit(1.0)).alias("untranslated_share"),
         )
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.arrays import computed_once
@@ -100,12 +100,17 @@ def build_vocabulary(docs: DataFrame, tasks: Sequence[str] = TASKS) -> DataFrame
     ranked = number_rows(forms, ["task"], ["rarity", "token"], "rank").select(
         "task", "token", (F.col("rank") + len(RESERVED_TOKENS)).alias("word_id"), "n_uses"
     )
-    reserved = (
-        docs.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit(list(tasks))).alias("task"), F.lit(0).alias("n_uses"))
+    reserved = reserved_entries(docs.sparkSession, tasks).withColumn("n_uses", F.lit(0))
+    return ranked.unionByName(reserved)
+
+
+def reserved_entries(spark: SparkSession, tasks: Sequence[str]) -> DataFrame:
+    """task, word_id and token of the entries with which every vocabulary begins."""
+    return (
+        spark.range(1, numPartitions=1)
+        .select(F.explode(F.lit(list(tasks))).alias("task"))
         .select("*", F.posexplode(F.lit(list(RESERVED_TOKENS))).alias("word_id", "token"))
     )
-    return ranked.unionByName(reserved)
 
 
 def vocabulary_coverage(tokens: DataFrame, vocab: DataFrame) -> DataFrame:

@@ -1,19 +1,23 @@
 """Loads the word list, the taggers and the article views that several jobs start from."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.operators.language.annotate import Annotator, unpack_labels
+from newsloom.operators.language.network import NetworkTaggers, WindowNetwork
 from newsloom.operators.language.segment import Segmenter
-from newsloom.operators.language.tagging import LinearTaggers
+from newsloom.operators.language.tagging import LinearTaggers, MixedTaggers, Taggers
 from newsloom.operators.records import VERSION_ORDER, article_records, current_articles
 from newsloom.runtime import concurrently
 from newsloom.schemas import TASKS
-from newsloom.sources.lexicon import lexicon_terms, listed_terms
+from newsloom.sources.files import require_path
+from newsloom.sources.lexicon import lexicon_terms, listed_terms, read_word_list
 from newsloom.sources.tables import Tables
 from newsloom.sources.taggers import TaggerTables
 
+SEGMENTER = "segmenter"
+
 
 def load_terms(tables: Tables) -> DataFrame:
     return lexicon_terms(tables.read("lexicon_lines"))
@@ -23,15 +27,60 @@ def load_segmenter(tables: Tables) -> Segmenter:
     return Segmenter(listed_terms(tables.read("lexicon_lines")))
 
 
-def load_annotator(tables: Tables, tasks: Sequence[str] = TASKS) -> Annotator:
-    """The word list and the taggers of `tasks`. Raises `TaggerError` if one is missing."""
-    segmenter, taggers = concurrently(
-        tables.spark,
-        lambda: load_segmenter(tables),
-        lambda: LinearTaggers(TaggerTables.read(tables), tasks),
-    )
+def model_folders(root: str, names: Sequence[str] = (SEGMENTER, *TASKS)) -> dict[str, str]:
+    """One folder per model below `root`, as training writes them."""
+    return {name: f"{root}/{name}" for name in names}
+
+
+def load_annotator(
+    tables: Tables,
+    tasks: Sequence[str] = TASKS,
+    folders: Mapping[str, str] | None = None,
+    word_list: str | None = None,
+) -> Annotator:
+    """The segmenter and the taggers of `tasks`. A missing or incomplete one raises an error.
+
+    `folders` names the folder of any task's tagger, linear or a network, and under `SEGMENTER` that
+    of a trained segmenter. Else the text file `word_list` segments. The rest comes from `tables`.
+    """
+    spark, folders = tables.spark, folders or {}
+
+    def segmenter() -> Segmenter:
+        if SEGMENTER in folders:
+            require_path(spark, f"{folders[SEGMENTER]}/_SUCCESS", "a complete segmenter")
+            return Segmenter(spark.read.schema("term string").parquet(folders[SEGMENTER]))
+        return Segmenter(read_word_list(spark, word_list)) if word_list else load_segmenter(tables)
+
+    def taggers() -> Taggers:
+        parts = load_tagger_folders(spark, {t: folders[t] for t in tasks if t in folders})
+        if supplied := [task for task in tasks if task not in folders]:
+            parts.append(_linear(TaggerTables.read(tables), supplied))
+        by_task = {task: part for task in tasks for part in parts if task in part.tasks}
+        return parts[0] if len(parts) == 1 else MixedTaggers(by_task)
+
+    return Annotator(*concurrently(spark, segmenter, taggers))
+
+
+def load_tagger_folders(spark: SparkSession, folders: Mapping[str, str]) -> list[Taggers]:
+    """The linear taggers and the networks in the folders of some tasks, as far as there are any."""
+    stored = {task: TaggerTables.read_folder(spark, task, path) for task, path in folders.items()}
+    linear = [task for task, tables in stored.items() if tables.weights is not None]
+    networks = [task for task in stored if task not in linear]
+    return [
+        load(TaggerTables.union([stored[task] for task in tasks]), tasks)
+        for load, tasks in ((_linear, linear), (_networks, networks))
+        if tasks
+    ]
+
+
+def _linear(tables: TaggerTables, tasks: Sequence[str]) -> Taggers:
+    taggers = LinearTaggers(tables, tasks)
     taggers.require_complete()
-    return Annotator(segmenter, taggers)
+    return taggers
+
+
+def _networks(tables: TaggerTables, tasks: Sequence[str]) -> Taggers:
+    return NetworkTaggers(tables.vocab, WindowNetwork.load_all(tables, tasks))
 
 
 def load_records(tables: Tables) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reports from the supplied taggers: labels, entities, their quality and the annotation jobs."""
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,15 @@ from newsloom.operators.language.tagging import LinearTaggers
 from newsloom.operators.records import article_records
 from newsloom.plans import annotate, publish
 from newsloom.plans.archive import store_snapshots
-from newsloom.plans.loading import load_annotator, load_current, load_labelled, load_records
-from newsloom.runtime import new_work_folder
-from newsloom.schemas import ANNOTATION_FIELDS, ENTITY_KINDS, RECORD_FIELDS
+from newsloom.plans.loading import (
+    load_annotator,
+    load_current,
+    load_labelled,
+    load_records,
+    model_folders,
+)
+from newsloom.runtime import concurrently, new_work_folder
+from newsloom.schemas import ANNOTATION_FIELDS, ENTITY_KINDS, RECORD_FIELDS, TASKS
 from newsloom.sources.tables import Tables
 from newsloom.sources.taggers import TaggerTables
 
@@ -80,9 +87,24 @@ def article_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annotate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive as snapshots and run the annotation job over all of them."""
+    return _annotated_archive(Tables(spark, data_dir), new_work_folder(spark), {})
+
+
+def annotate_with_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annotation job with the supplied networks, each loaded from a folder of its own."""
     tables, output = Tables(spark, data_dir), new_work_folder(spark)
-    store_snapshots(article_records(tables.read("articles")), output)
-    return annotate.annotate_snapshots(tables, output).select(
+    folders = model_folders(f"{output}/networks", TASKS)
+    dataclasses.replace(TaggerTables.read(tables), weights=None).write_folders(folders)
+    return _annotated_archive(tables, output, folders).drop("title")
+
+
+def _annotated_archive(tables: Tables, output: str, folders: dict[str, str]) -> DataFrame:
+    annotator, _ = concurrently(
+        tables.spark,
+        lambda: load_annotator(tables, folders=folders),
+        lambda: store_snapshots(article_records(tables.read("articles")), output),
+    )
+    return annotate.annotate_snapshots(tables.spark, annotator, output).select(
         F.col("doc_no").alias("article_id"), "run_date", "url", "title", *ANNOTATION_FIELDS
     )
 

@@ -104,16 +104,16 @@ def syntactic_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_translation(
-    spark: SparkSession, data_dir: str, model: translate.TranslationModel | None = None
+    spark: SparkSession, data_dir: str, translator: translate.Translator | None = None
 ) -> DataFrame:
-    """The title and body of each current article, translated by `model`.
+    """The translated title and body of each current article, and how much is still Thai.
 
-    Without a model, a glossary puts only the words of dates and amounts into English.
+    Pass `translate.by_model` or `translate.by_phrases`. The default phrase table has only the words
+    of dates and amounts.
     """
     articles = load_current(Tables(spark, data_dir), "title", "body")
-    return translate.translate_articles(
-        articles, model or translate.Glossary(translate.FINANCE_TERMS)
-    )
+    translator = translator or translate.by_phrases(translate.finance_phrases(spark))
+    return translate.translate_articles(articles, translator)
 
 
 def news_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import strip
-from newsloom.runtime import concurrently, fetch_if_small
+from newsloom.runtime import concurrently, fetch_if_light
+from newsloom.sources.files import Folder
 from newsloom.sources.tables import Tables
 
 PADDING_TOKEN = "PADDING_TOKEN"
 UNKNOWN_TOKEN = "UNKNOWN_TOKEN"
 
-_TABLE_NAMES = ("tagger_vocab", "tagger_weights", "tagger_models")
-_MAX_TASKS = 100
+# What the driver accepts of a set of taggers: their label names, and their networks' matrices.
+MAX_LABEL_BYTES = 16 * 2**20
+MAX_NETWORK_BYTES = 2**30
+
+_VOCAB, _WEIGHTS, _MODELS = _TABLE_NAMES = ("tagger_vocab", "tagger_weights", "tagger_models")
 
 
 class TaggerError(ValueError):
@@ -26,27 +30,54 @@ class TaggerError(ValueError):
 
 @dataclass(frozen=True)
 class TaggerTables:
-    """Tables with the columns of `tagger_vocab`, `tagger_weights` and `tagger_models`."""
+    """Tables with the columns of `tagger_vocab`, `tagger_weights` and `tagger_models`.
+
+    Networks need no linear weights, so a task's folder without that table holds a network.
+    """
 
     vocab: DataFrame
-    weights: DataFrame
+    weights: DataFrame | None
     models: DataFrame
 
     @classmethod
     def read(cls, tables: Tables) -> TaggerTables:
         return cls(*map(tables.read, _TABLE_NAMES))
 
-    def write(self, tables: Tables) -> None:
-        """Store the three tables in a folder that has none of them yet."""
-        parts = zip((self.vocab, self.weights, self.models), map(tables.path, _TABLE_NAMES))
-        concurrently(tables.spark, *[partial(part.write.parquet, path) for part, path in parts])
+    @classmethod
+    def read_folder(cls, spark: SparkSession, task: str, folder: str) -> TaggerTables:
+        """The tagger of `task` from a folder of its own."""
+        tables = Tables(spark, folder)
+        stored = [name for name in _TABLE_NAMES if Folder(spark, tables.path(name)).exists()]
+        if lacking := [name for name in (_VOCAB, _MODELS) if name not in stored]:
+            raise TaggerError(f"{folder} has no {' and no '.join(lacking)} for {task}")
+        parts = {name: tables.read(name).where(F.col("task") == task) for name in stored}
+        return cls(*map(parts.get, _TABLE_NAMES))
+
+    @classmethod
+    def union(cls, parts: Sequence[TaggerTables]) -> TaggerTables:
+        """Several sets of linear taggers, or several of networks, as one."""
+        tables = zip(*[(part.vocab, part.weights, part.models) for part in parts])
+        return cls(*[same[0] and reduce(DataFrame.union, same) for same in tables])
+
+    def write_folders(self, folders: Mapping[str, str]) -> None:
+        """Store each task's rows in its own folder, which has none of the tables yet."""
+        spark, parts = self.vocab.sparkSession, (self.vocab, self.weights, self.models)
+        writes = [
+            partial(part.where(F.col("task") == task).write.parquet, Tables(spark, path).path(name))
+            for task, path in folders.items()
+            for name, part in zip(_TABLE_NAMES, parts)
+            if part is not None
+        ]
+        concurrently(spark, *writes)
 
     def fetch_models(self, tasks: Sequence[str] | None, *columns: str) -> dict[str, dict]:
         """The stripped `labels` and the `columns` of each of `tasks`, or of all tasks."""
         labels = F.transform("label_names", lambda name: strip(name)).alias("labels")
-        fetched = fetch_if_small(self.models.select("task", labels, *columns), _MAX_TASKS)
+        rows = self.models if tasks is None else self.models.where(F.col("task").isin(*tasks))
+        max_bytes = MAX_NETWORK_BYTES if columns else MAX_LABEL_BYTES
+        fetched = fetch_if_light(rows.select("task", labels, *columns), max_bytes)
         if fetched is None:
-            raise TaggerError(f"tagger_models has more than {_MAX_TASKS} tasks")
+            raise TaggerError(f"the wanted rows of tagger_models take more than {max_bytes} bytes")
         models = {row["task"]: row for row in fetched.to_pylist()}
         wanted = sorted(models) if tasks is None else tasks
         missing = [task for task in wanted if not models.get(task, {}).get("labels")]

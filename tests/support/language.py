@@ -4,7 +4,11 @@ import datetime as dt
 
 import regex
 
-from newsloom.functions.dates import THAI_MONTHS, THAI_MONTHS_SHORT
+# The Thai months in full and abbreviated, January first.
+MONTHS = """
+    มกราคม กุมภาพันธ์ มีนาคม เมษายน พฤษภาคม มิถุนายน กรกฎาคม สิงหาคม กันยายน ตุลาคม พฤศจิกายน ธันวาคม
+    ม.ค. ก.พ. มี.ค. เม.ย. พ.ค. มิ.ย. ก.ค. ส.ค. ก.ย. ต.ค. พ.ย. ธ.ค.
+""".split()
 
 GAP_TOKEN = regex.compile(r"[\p{L}\p{M}]+|\p{Nd}+(?:\.\p{Nd}+)*|.", regex.DOTALL)
 
@@ -16,7 +20,7 @@ def strip(text):
 def thai_date(text):
     try:
         day, month, year = text.split()[:3]
-        month_no = (THAI_MONTHS + THAI_MONTHS_SHORT).index(month) % 12 + 1
+        month_no = MONTHS.index(month) % 12 + 1
         return dt.date(int(year) - 543, month_no, int(day))
     except ValueError:
         return None

@@ -1,18 +1,28 @@
 """Rule-based and approximate operators on small, made-up texts."""
 
 import datetime as dt
+import os
+import random
+import uuid
 
 import pytest
 
 from newsloom.learning.vectors import neighbour_check, train_word_vectors
-from newsloom.operators.insights import sketches
+from newsloom.operators.insights import related, sketches
+from newsloom.operators.insights.companies import daily_sentiment
 from newsloom.operators.insights.related import related_articles
 from newsloom.operators.insights.search import postings
 from newsloom.operators.insights.summaries import summarize
 from newsloom.operators.language.segment import Segmenter
 from newsloom.operators.language.syntax import parse_clauses
-from newsloom.operators.language.translate import FINANCE_TERMS, Glossary, translate_articles
-from tests.support.compare import frame, tuples
+from newsloom.operators.language.translate import (
+    PHRASE_TABLE,
+    by_model,
+    by_phrases,
+    finance_phrases,
+    translate_articles,
+)
+from tests.support.compare import frame, settings, tuples
 from tests.support.sites import SITES, march
 
 
@@ -44,10 +54,42 @@ def test_the_glossary_translates_dates_and_amounts_and_keeps_the_rest(spark):
         (3, "w", "", ""),
     ]
     articles = frame(spark, "article_id int, url string, title string, body string", rows)
-    assert tuples(translate_articles(articles, Glossary(FINANCE_TERMS))) == [
-        (1, "u", None, "ข่าว5 million baht ข่าว\n \n1 March 2563"),
-        (2, "v", "baht", None),
-        (3, "w", "", ""),
+    assert tuples(translate_articles(articles, by_phrases(finance_phrases(spark)))) == [
+        (1, "u", None, "ข่าว5 million baht ข่าว\n \n1 March 2563", 8 / 18),
+        (2, "v", "baht", None, 0),
+        (3, "w", "", "", 0),
+    ]
+
+
+def test_the_longest_phrase_of_a_table_applies(spark):
+    phrases = [("ตลาด", "market"), (" ตลาดหุ้น", "stock market"), ("ขึ้น", "up"), ("ขึ้น", "rose")]
+    translator = by_phrases(frame(spark, PHRASE_TABLE, [*phrases, ("", "x"), ("มาก", None)]))
+    articles = spark.sql("SELECT 1 article_id, 'u' url, 'ตลาดหุ้นขึ้นมาก' title, 'ตลาด' body")
+    assert tuples(translate_articles(articles, translator), "title", "body") == [
+        ("stock market rose มาก", "market")
+    ]
+
+
+def test_each_worker_loads_the_translation_model_once(spark):
+    def load_model():
+        copy = f"{os.getpid()} {uuid.uuid4()}"
+        return lambda lines: [copy] * len(lines)
+
+    articles = spark.range(300).selectExpr("id article_id", "'u' url", "string(id) title", "'' body")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        copies = set(tuples(translate_articles(articles, by_model(load_model)), "title"))
+    assert len(copies) == len({title.split()[0] for (title,) in copies})
+
+
+def test_an_article_counts_once_for_each_ticker_that_it_names(spark):
+    rows = [(march(1), "positive", ["ACME", "ACME", "Zed", "ZED"]), (None, "positive", ["ACME"])]
+    rows += [(march(1), "neutral", ["ACME", "NEW"]), (march(2), "negative", ["ZED"])]
+    judged = frame(spark, "news_date date, sentiment string, names array<string>", rows)
+    tags = frame(spark, "tag string", zip(["acme", "ACME", "zed", "", None]))
+    assert tuples(daily_sentiment(judged, tags)) == [
+        ("ACME", march(1), 2, 1, 1, 0, 0.5),
+        ("ZED", march(1), 1, 1, 0, 0, 1),
+        ("ZED", march(2), 1, 0, 0, 1, -1),
     ]
 
 
@@ -66,9 +108,41 @@ def test_every_copy_in_a_large_group_finds_five_others(spark):
     docs = [["all", *"abcdefghijkl"]] * 300 + [["all", letter] for letter in "abcdefghijkl" * 15]
     docs += [["all"], ["all", "unique"], None]
     segmented = frame(spark, "article_id int, tokens array<string>", enumerate(docs))
-    related = tuples(related_articles(postings(segmented)))
-    assert [article_id for article_id, *_ in related] == sorted(list(range(480)) * 5)
-    assert all(docs[a] == docs[b] and a != b and s == pytest.approx(1) for a, b, s in related)
+    found = tuples(related_articles(postings(segmented)))
+    assert [article_id for article_id, *_ in found] == sorted(list(range(480)) * 5)
+    assert all(docs[a] == docs[b] and a != b and s == pytest.approx(1) for a, b, s in found)
+
+
+@pytest.fixture
+def share_found(spark, monkeypatch):
+    """Gives the share of the true similarities that is found, and how many blocks were exact."""
+
+    def measure(docs, n_blocks):
+        index = postings(frame(spark, "article_id int, tokens array<string>", enumerate(docs)))
+        true_total = sum(row[2] for row in tuples(related_articles(index, risk=0)))
+        exact_nearest, calls = related.exact_nearest, []
+        monkeypatch.setattr(related, "exact_nearest", lambda *a: calls.append(a) or exact_nearest(*a))
+        block = 1 + sum(len(set(doc)) for doc in docs) // n_blocks
+        found = tuples(related_articles(index, entries_per_block=block))
+        return sum(row[2] for row in found) / true_total, len(calls)
+
+    return measure
+
+
+def test_neighbours_are_found_that_share_none_of_their_ten_heaviest_words(share_found):
+    # Each heavy word links two strangers; the 120 light words are those of a group of eight.
+    n_docs, chance = 800, random.Random(1)
+    docs = [[f"light{no // 8}x{word}" for word in range(120)] for no in range(n_docs)]
+    for word in range(10):
+        for place, no in enumerate(chance.sample(range(n_docs), n_docs)):
+            docs[no] += [f"heavy{word}x{place // 2}"]
+    share, n_exact_blocks = share_found(docs, 4)
+    assert share >= 0.8 and n_exact_blocks > 1
+
+
+def test_one_exact_block_is_enough_where_the_search_does_well(share_found):
+    docs = [[f"story{no // 6}x{word}" for word in range(4)] + [f"day{no % 7}"] for no in range(4800)]
+    assert share_found(docs, 8) == (pytest.approx(1), 1)
 
 
 def test_words_used_alike_get_alike_vectors(spark):
@@ -78,8 +152,17 @@ def test_words_used_alike_get_alike_vectors(spark):
     assert all(len(vec) == 300 and any(vec) for _, vec in tuples(vectors, "word", "vec"))
     assert vectors.count() == 7
     classes = [("bank", "NOUN"), ("fund", "NOUN"), ("rose", "VERB"), ("fell", "VERB")]
-    check = neighbour_check(vectors, frame(spark, "word string, word_class string", classes))
-    assert tuples(check) == [(4, 1.0, 0.5)]
+    classes = frame(spark, "word string, word_class string", classes)
+    for words_per_block in 1, 100:
+        assert tuples(neighbour_check(vectors, classes, words_per_block)) == [(4, 1.0, 0.5)]
+
+
+def test_the_neighbour_check_covers_any_number_of_words(spark):
+    words = spark.range(21_000).selectExpr(
+        "string(id) word", "string(id % 2) word_class", "array(float(id % 2), float(1 - id % 2)) vec"
+    )
+    check = neighbour_check(words.drop("word_class"), words.drop("vec"))
+    assert tuples(check) == [(21_000, 1.0, 0.5)]
 
 
 def test_frequent_words_stand_out_from_more_words_than_the_sketch_can_hold(spark):

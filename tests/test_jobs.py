@@ -6,15 +6,26 @@ import pytest
 
 from newsloom import cli
 from newsloom.functions.dates import Days
+from newsloom.operators.crawl import html
 from newsloom.operators.records import article_records
 from newsloom.plans import collect
-from newsloom.plans.annotate import AnnotationTable, collect_entities
-from newsloom.plans.archive import ArticleTable
+from newsloom.plans.annotate import AnnotationTable, annotate_snapshots, collect_entities
+from newsloom.plans.archive import ArticleTable, store_snapshots
 from newsloom.plans.collect import Collector
 from newsloom.plans.loading import load_annotator
 from newsloom.schemas import ENTITY_KINDS
-from tests.support.compare import frame, make_tables, tuples
-from tests.support.sites import LANGUAGE_TABLES, SITES, article, march, notice, notice_list
+from newsloom.sources.taggers import TaggerError
+from tests.support.compare import frame, make_tables, settings, tuples
+from tests.support.sites import (
+    BLOG_PAGE,
+    LANGUAGE_TABLES,
+    SITES,
+    article,
+    capture,
+    march,
+    notice,
+    notice_list,
+)
 
 CAPTURES = [
     notice_list(1, [1], "01 23:00"),
@@ -74,6 +85,123 @@ def test_the_daily_jobs_from_the_command_line(tables, output):
     assert (annotated["NER_org"], annotated["POS"][1]) == (["ACME"], [" ", "<space>", "NOUN"])
 
 
+def test_a_linked_page_is_read_by_the_layout_of_its_link(spark, tmp_path, output):
+    def filed(row, site, kind="article"):
+        return row[0], site, row[2], kind, *row[4:]
+
+    captures = [
+        filed(notice_list(1, [1, 2, 3, 4, 5]), "bourse.example"),
+        notice(11, 1),
+        filed(notice(12, 2), "other.example"),
+        filed(notice(13, 3), "bourse.example", "listing"),
+        filed(notice(14, 4), "blog.example"),
+        notice(15, 5),
+        filed(notice(16, 5, "02 11:00", html="<p>gone"), "unlisted.example"),
+    ]
+    collector = Collector(make_tables(spark, tmp_path, captures=captures, sites=SITES), str(output))
+    collector.collect(Days.single(march(2)))
+    assert tuples(collector.snapshots.read(), "doc_no", "title") == [(n, "Gamma") for n in range(4)]
+    assert tuples(collector.exchange_feed(), "link_pos") == [(0,), (1,), (2,), (3,)]
+    assert tuples(collector.report_rejects(), "reason", "capture_id") == [("bad_page", 16)]
+
+
+def test_superseded_and_unlinked_pages_are_not_parsed(spark, tmp_path, output, monkeypatch):
+    class Choosy(html.Page):
+        def __init__(self, markup):
+            if markup == "unwanted":
+                raise ValueError("a page was parsed in vain")
+            super().__init__(markup)
+
+    monkeypatch.setattr(html, "Page", Choosy)
+    unwanted = [notice(8, 2, "02 01:00", html="unwanted"), notice(9, 9, html="unwanted")]
+    tables = make_tables(spark, tmp_path, captures=CAPTURES + unwanted, sites=SITES)
+    assert Collector(tables, str(output)).exchange_feed().count() == 3
+
+
+def test_the_pages_of_a_small_day_are_one_file(spark, tmp_path, output):
+    captures = [notice(no, no, f"0{1 + no % 2} 09:00") for no in range(200)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pages = Collector(make_tables(spark, tmp_path, captures=captures), str(output)).store_pages()
+    assert pages.count() == 200 and len(pages.inputFiles()) == 2
+
+
+def test_the_index_keeps_only_the_newest_document_in_any_order_of_runs(spark, tables, output):
+    annotator = load_annotator(tables)
+
+    def indexed_after(day):
+        annotate_snapshots(spark, annotator, str(output), [march(day)])
+        return sorted(row["body"] for row in json_lines(output / "index" / "annotated")[1::2])
+
+    stored = [article(1, "u", 1, "u1"), article(2, "v", 1, "v1"), article(3, "u", 2, "u2")]
+    store_snapshots(records(spark, *stored), str(output))
+    assert indexed_after(1) == ["u1", "v1"]
+    assert indexed_after(2) == indexed_after(1) == ["u2", "v1"]
+    store_snapshots(records(spark, article(4, "v", 2, "v2")), str(output))
+    assert indexed_after(2) == ["u1", "v2"]
+
+
+def test_the_daily_jobs_run_from_configuration_and_word_list_files(spark, tmp_path, output):
+    page = BLOG_PAGE.replace("2019-08-05", "2020-03-02").replace("One", "Big Bank")
+    captures = []
+    for no, name in enumerate(["first", "second"]):
+        url = f"https://blog.example/{name}"
+        listing = f"<h2 class=entry-title><a href={url}></a></h2>"
+        listing_url = f"https://blog.example/archives/category/{name}/page/1"
+        captures += [capture(no, listing_url, listing, kind="listing"), capture(10 + no, url, page)]
+    tables = make_tables(spark, tmp_path, captures=captures, sites=SITES, **LANGUAGE_TABLES)
+    (configs := tmp_path / "configs").mkdir()
+    for name, text in ("10", '{"blog.example": ["second"]}'), ("9", '{"blog.example": ["first"]}'):
+        (configs / f"{name}.json").write_text(text)
+    (configs / "cut.json").write_text("{")
+    (words := tmp_path / "words.txt").write_text("Big Bank\r\n")
+
+    run(tables, output, "--configs", str(configs), "--word-list", str(words), "daily", "2020-03-02")
+    snapshot = sorted((row["doc_no"], row["url"][21:]) for row in json_lines(output / "snapshots"))
+    assert snapshot == [(0, "first"), (1, "second")]
+    assert json_lines(output / "index" / "annotated")[1]["tokenized"][0] == "Big Bank"
+    (unreadable,) = json_lines(output / "quarantine" / "configs")
+    assert unreadable["file_name"].endswith("cut.json")
+    for option in "--configs", "--word-list":
+        with pytest.raises(FileNotFoundError, match="not found at .*absent"):
+            run(tables, output, option, str(tmp_path / "absent"), "daily", "2020-03-02")
+
+
+def test_models_trained_from_the_command_line_annotate(spark, tables, tmp_path, output):
+    def item(token):
+        labels = {f"{kind}_tag": "B" if kind == "per" and token == "ACME" else "O" for kind in ENTITY_KINDS}
+        return {"token": token, "pos_tag": "NAME" if token == "ACME" else "REST", **labels}
+
+    docs = [
+        {"doc_id": no, "fold": fold, "tokens": list(map(item, ["ACME", " ", str(no), ",", "000"]))}
+        for no, fold in enumerate(["train"] * 40 + ["test"])
+    ]
+    run(make_tables(spark, tmp_path / "labelled", labelled_docs=docs), output, "train", "annotator")
+    scores = {row["task"]: row.get("f1") for row in json_lines(output / "models/annotator/metrics")}
+    assert (scores["pos"], scores["per"]) == (1, 1)
+
+    def outline(name, *options):
+        run(tables, output / name, *options, "outline")
+        row = spark.read.parquet(f"{output}/{name}/outlines").where("article_id = 2").first()
+        return row.pos_tags[0], [entity.kind for entity in row.entities]
+
+    folder = f"{output}/models/annotator/model"
+    assert outline("all", "--models", folder) == ("NAME", ["per"])
+    assert outline("one", "--model", f"per={folder}/per") == ("NOUN", ["org", "per"])
+    with pytest.raises(TaggerError, match="no labels for org"):
+        outline("swapped", "--models", folder, "--model", f"org={folder}/per")
+    with pytest.raises(TaggerError, match="has no tagger_vocab and no tagger_models for dat"):
+        outline("absent", "--model", f"dat={folder}/absent")
+
+
+def test_saved_pages_and_phrase_tables_from_the_command_line(spark, tables, tmp_path, output):
+    (tmp_path / "a.html").write_text("<article><h1>Title</h1></article>")
+    (tmp_path / "phrases.tsv").write_text("ACME\t\"Acme\" Ltd\n")
+    run(tables, output, "plain-pages", str(tmp_path / "a.html"))
+    run(tables, output, "translate", "--phrases", str(tmp_path / "phrases.tsv"))
+    assert tuples(spark.read.parquet(f"{output}/plain_pages"), "title") == [("Title",)]
+    assert tuples(spark.read.parquet(f"{output}/translations"), "body") == [('"Acme" Ltd 1,000',)]
+
+
 def test_the_archive_jobs_from_the_command_line(spark, tables, output):
     run(tables, output, "update")
     run(tables, output, "export", "api")
@@ -137,6 +265,13 @@ def test_merges_may_overlap_and_arrive_out_of_order(spark, tmp_path):
     ]
 
 
+def test_a_replay_changes_nothing_after_the_ledger_was_compacted(spark, tmp_path):
+    table = ArticleTable(spark, str(tmp_path), compact_every=2)
+    for number in 1, 2, 3, 1, 2:
+        table.merge(records(spark, article(number, "u", number, f"version {number}")))
+    assert tuples(table.read(), "body", "n_records") == [("version 3", 3)]
+
+
 def test_an_update_tags_only_new_and_edited_bodies(spark, tables, output):
     first = [
         article(1, "kept", 1, "ACME"), article(2, "edited", 1, ""), article(3, "null", 1, None)

@@ -12,7 +12,7 @@ from newsloom.learning.taggers import train_taggers
 from newsloom.operators.language import discourse
 from newsloom.operators.language.tagging import LinearTaggers
 from newsloom.sources.taggers import TaggerError
-from tests.support.compare import frame, tuples
+from tests.support.compare import frame, settings, tuples
 
 DOCS = "doc_id bigint, tokens array<string>"
 
@@ -44,6 +44,47 @@ def test_taggers_learn_from_context_and_label_unseen_words(spark):
     assert tuples(discourse.start_counts(test, taggers)) == [(0, 0, 0), (1, 1, 1)]
 
 
+def test_the_rarest_of_very_many_words_keeps_its_own_weights(spark):
+    filler = spark.range(2 * 101).selectExpr(
+        "id doc_id",
+        "transform(sequence(1, 1000), no -> concat('w', id % 101, 'x', no)) tokens",
+        "array_repeat('O', 1000) labels",
+    )
+    cue = spark.sql("SELECT -1 doc_id, array('zzz9') tokens, array('B') labels")
+    trained = train_taggers(filler.union(cue), {"org": F.col("labels")}, passes=1)
+    assert trained.vocab.count() == 101_000 + 3
+    own = trained.weights.join(trained.vocab.where("token = 'zzz9'"), "word_id")
+    assert [weight > 0 for _, weight in tuples(own, "label_no", "weight")] == [True, False]
+
+
+def test_weights_depend_on_no_partitioning_and_any_number_of_labels_is_learned(spark):
+    docs = spark.range(900).selectExpr(
+        "id doc_id", "transform(sequence(1, 100), no -> string(pmod(hash(id, no), 70))) tokens"
+    )
+
+    def weights(n_partitions):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
+            trained = train_taggers(docs.repartition(n_partitions), {"own": F.col("tokens")}, 2)
+            return trained, tuples(trained.weights)
+
+    (trained, few), (_, many) = weights(2), weights(7)
+    assert few == many
+    labelled = LinearTaggers(trained).labelled_tokens(docs.limit(20), ["doc_id"])
+    assert labelled.where("label <> token").isEmpty()
+
+
+def test_a_cue_word_counts_although_very_many_words_are_more_frequent(spark):
+    filler = spark.range(27 * 3).selectExpr(
+        "transform(sequence(1, 10000), no -> concat('w', id % 27, 'x', no)) tokens",
+        "array('good', 'bad', 'plain')[int(id / 27)] mood",
+    )
+    cues = spark.range(2).selectExpr("array('zzz') tokens", "'good' mood")
+    model = train_classifier(filler.union(cues), "mood", iterations=5)
+    unseen = frame(spark, DOCS, enumerate([["zzz"], []]))
+    (_, label, with_cue), (*_, without) = tuples(classify(unseen, model))
+    assert label == "good" and with_cue > without
+
+
 def test_the_classifier_finds_the_cue_words(spark):
     chance = random.Random(8)
     cues = {"rose": "positive", "fell": "negative", "held": None}
@@ -62,12 +103,22 @@ def test_topics_separate_two_vocabularies(spark):
     chance = random.Random(9)
     rows = [(no, chance.sample("abcdefgh" if no < 30 else "stuvwxyz", 6)) for no in range(60)]
     columns = "article_id bigint, words array<string>"
-    model = topics.train_topics(frame(spark, columns, rows).coalesce(1), n_topics=2)
+    docs = frame(spark, columns, rows).coalesce(1)
+    model = topics.train_topics(docs, n_topics=2)
     *known, unknown = tuples(topics.topic_mixes(frame(spark, columns, [*rows, (60, ["?"])]), model))
     first = known[0][1]
     assert [topic for _, topic, _ in known] == [first] * 30 + [1 - first] * 30
     assert unknown == (60, 0, [0.5, 0.5])
-    assert set(dict(tuples(topics.describe_topics(model, 8)))[first]) == set("abcdefgh")
+    assert set(dict(tuples(topics.describe_topics(model, docs, 8)))[first]) == set("abcdefgh")
+
+
+def test_topics_give_weight_to_the_rarest_and_the_commonest_words(spark):
+    docs = spark.range(300, numPartitions=1).selectExpr(
+        "id article_id", "array('everywhere', concat('once', id), string(id % 9)) words"
+    )
+    model = topics.train_topics(docs, n_topics=2, iterations=2)
+    (first,) = model.transform(docs.limit(1)).collect()
+    assert first.features.numNonzeros() == 3 and model.stages[-1].getSubsamplingRate() == 1
 
 
 def test_training_without_labels_stops_with_a_clear_error(spark):

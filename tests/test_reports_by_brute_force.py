@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from newsloom.operators.language.translate import by_model
 from newsloom.queries import (
     annotation,
     annotation_sql,
@@ -217,7 +218,8 @@ def test_translation_keeps_every_line_in_place(spark, data_dir, sql):
     def mirrored(text):
         return text and "\n".join(line[::-1] if strip(line) else line for line in text.split("\n"))
 
-    translated = insights.news_translation(spark, data_dir, lambda lines: [t[::-1] for t in lines])
+    mirror = by_model(lambda: lambda lines: [line[::-1] for line in lines])
+    translated = insights.news_translation(spark, data_dir, mirror).drop("untranslated_share")
     expected = [
         row | {"title": row["title"] and row["title"][::-1], "body": mirrored(row["body"])}
         for row in sql(archive_sql.CURRENT_ARTICLES).to_pylist()

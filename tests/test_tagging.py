@@ -2,16 +2,23 @@
 
 import dataclasses
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
 
 from newsloom.functions.tokens import casing_of_text, normalize_text
-from newsloom.operators.language.network import WindowNetwork, score_tokens
+from newsloom.operators.language.annotate import Annotator
+from newsloom.operators.language.network import NetworkTaggers, WindowNetwork, score_tokens
+from newsloom.operators.language.segment import Segmenter
 from newsloom.operators.language.tagging import LinearTaggers
 from newsloom.plans.loading import load_annotator
+from newsloom.queries import annotation
+from newsloom.schemas import ENTITY_KINDS
+from newsloom.sources.tables import Tables
 from newsloom.sources.taggers import TaggerError, TaggerTables
 from tests.support.compare import assert_same_rows, frame, make_tables, settings, tuples
+from tests.support.language import entity_bounds
 from tests.support.sites import LANGUAGE_TABLES
 
 TOKENS = ["bank", "Bank", "ACME", "acme", "12", "3.5", ",", " ", "", "ข่าว"]
@@ -125,3 +132,31 @@ def test_any_model_of_the_caller_gets_word_and_character_ids(spark):
     docs = frame(spark, "doc_id int, tokens array<string>", [(0, ["bank", "Bank", "Bond"])])
     scored = score_tokens(docs, ["doc_id"], vocabulary(spark, WORD_IDS), {"cur": CapitalisedBank()})
     assert tuples(scored, "pos", "label") == [(0, "no"), (1, "yes"), (2, "no")]
+
+    taggers = NetworkTaggers(vocabulary(spark, WORD_IDS), {"cur": CapitalisedBank()})
+    annotator = Annotator(Segmenter(frame(spark, "term string", [])), taggers)
+    entities = annotator.entity_rows(frame(spark, "no int, body string", [(0, "a Bank")]), ["no"])
+    assert tuples(entities) == [(0, "cur", 2, 2, "Bank")]
+
+
+def test_the_annotation_job_follows_the_scores_of_the_networks(spark, data_dir):
+    annotated = annotation.annotate_with_networks(spark, data_dir)
+    supplied = TaggerTables.read(Tables(spark, data_dir))
+    docs = annotated.selectExpr("article_id", "tokenized AS tokens")
+    scored = score_tokens(docs, ["article_id"], supplied.vocab, WindowNetwork.load_all(supplied))
+    labels = defaultdict(list)
+    for row in scored.toArrow().sort_by("pos").select(["article_id", "task", "label"]).to_pylist():
+        labels[row["article_id"], row["task"]].append(row["label"])
+    rows = annotated.toArrow().to_pylist()
+    assert len(rows) == Tables(spark, data_dir).read("articles").count()
+    for row in filter(lambda row: row["tokenized"], rows):
+        assert [entry["tag"] for entry in row["pos_tags"]] == labels[row["article_id"], "pos"]
+        for kind in ENTITY_KINDS:
+            bounds = sorted(entity_bounds(labels[row["article_id"], kind]))
+            assert row[f"ner_{kind}"] == ["".join(row["tokenized"][a : b + 1]) for a, b in bounds]
+
+
+def test_other_tasks_in_the_tables_do_not_count_against_a_limit(spark, tmp_path):
+    many = LANGUAGE_TABLES["tagger_models"] + [(f"task {no}", ["O"]) for no in range(500)]
+    tables = make_tables(spark, tmp_path, **LANGUAGE_TABLES | {"tagger_models": many})
+    assert load_annotator(tables, ["org"]).kinds == ["org"]
