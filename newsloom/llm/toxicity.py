@@ -3,7 +3,8 @@
 A text has one score s, the weighted sum of its features, and P(grade > k) = sigmoid(s - t[k]) for
 ascending thresholds t. All thresholds share the weights, so the probabilities never cross. The
 model is fitted on a bounded sample of labelled rows, has a fixed size, and scores texts where they
-are scanned.
+are scanned. For fitting, each feature is scaled by how much more toxic texts use it than others
+(Wang and Manning, 2012), so that rare insults outweigh chance patterns among common words.
 """
 
 from dataclasses import dataclass
@@ -23,9 +24,11 @@ STEM_BYTES = 6
 MAX_EXAMPLES = 20_000
 MAX_FEATURE_VALUES = 6_000_000
 
-L1_PENALTY = 0.6
-L2_PENALTY = 0.01
-MAX_SWEEPS = 60
+# Every feature is taken to be in so many more examples, of the usual mix of grades.
+PRIOR_EXAMPLES = 8
+L1_PENALTY = 0.2
+L2_PENALTY = 1.0
+MAX_SWEEPS = 40
 # So many more weights may leave zero in each sweep, those with the steepest gradient first.
 NEW_WEIGHTS_PER_SWEEP = 40
 TOLERANCE = 0.01
@@ -33,12 +36,16 @@ TOLERANCE = 0.01
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    """Ascending `grades`, one threshold between each two, and the weights that are not zero."""
+    """Ascending `grades`, one threshold between each two, and the weights that are not zero.
+
+    `toxic_share` is the share of the examples that had a grade above 0.
+    """
 
     grades: np.ndarray
     thresholds: np.ndarray
     features: np.ndarray
     weights: np.ndarray
+    toxic_share: float
 
     def probabilities(self, scores: np.ndarray) -> np.ndarray:
         """One row per score and one column per grade."""
@@ -82,8 +89,9 @@ def score_severity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     """Add expected_severity, grade, grade_probabilities, p_toxic and toxic.
 
     `grade` is the median of the predicted distribution, the lower one in a tie. `p_toxic` is the
-    probability of a grade above 0, and `toxic` says that the median is. A text without words has
-    the score 0, like a text of which the model knows no word.
+    probability of a grade above 0, and `toxic` says that it exceeds a half or, if lower, the share
+    of toxic examples, which weighs the errors on both kinds of text alike. A text without words
+    has the score 0, like a text of which the model knows no word, and is never called toxic.
     """
     shared = broadcast_model(docs.sparkSession, model)
 
@@ -99,7 +107,8 @@ def score_severity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
             median = fitted.grades[(chances.cumsum(axis=1) < 0.5).sum(axis=1)]
             listed = batches.lists(np.arange(len(texts) + 1) * len(fitted.grades), chances.ravel())
             p_toxic = chances[:, fitted.grades > 0].sum(axis=1)
-            return chances @ fitted.grades, median, listed, p_toxic, median > 0
+            is_toxic = (p_toxic > min(fitted.toxic_share, 0.5)) & (scores > 0)
+            return chances @ fitted.grades, median, listed, p_toxic, is_toxic
 
         return grade
 
@@ -119,8 +128,7 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     keys, counts = np.unique(keys, return_counts=True)
     text_no, features = keys >> FEATURE_BITS, keys & (2**FEATURE_BITS - 1)
     # A word said once counts as 1 in a text of 200 words, and less in longer ones.
-    damping = (300 / (100 + words.counts)) ** 0.25
-    return text_no, features, np.sqrt(counts) * damping[text_no]
+    return text_no, features, np.sqrt(counts * 300 / (100 + words.counts[text_no]))
 
 
 def _feature_lists(texts: pa.Array) -> tuple:
@@ -133,6 +141,10 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
+def _logit(shares: np.ndarray) -> np.ndarray:
+    return np.log(shares / (1 - shares))
+
+
 class _Fit:
     """Minimises the negative log-likelihood with an elastic-net penalty by coordinate descent."""
 
@@ -144,10 +156,12 @@ class _Fit:
         self.values = batches.list_parts(examples["values"].combine_chunks())[0][order]
         self.bounds = batches.group_bounds(features[order])
         self.features = features[order[self.bounds[:-1]]]
+        self.scales = self._scales()
+        self.values *= np.repeat(self.scales.astype(np.float32), np.diff(self.bounds))
         self.weights, self.scores = np.zeros(len(self.features)), np.zeros(len(examples))
         shares = np.cumsum(np.bincount(self.levels))[:-1] / len(examples)
         # Level k lies between cuts k and k + 1.
-        self.cuts = np.concatenate([[-np.inf], np.log(shares / (1 - shares)), [np.inf]])
+        self.cuts = np.concatenate([[-np.inf], _logit(shares), [np.inf]])
 
     def run(self) -> OrdinalModel:
         for _ in range(MAX_SWEEPS if len(self.grades) > 1 else 0):
@@ -156,8 +170,23 @@ class _Fit:
             if max(steps) < TOLERANCE:
                 break
         used = self.weights != 0
-        grades = self.grades if len(self.grades) else np.zeros(1, np.int32)
-        return OrdinalModel(grades, self.cuts[1:-1], self.features[used], self.weights[used])
+        return OrdinalModel(
+            grades=self.grades if len(self.grades) else np.zeros(1, np.int32),
+            thresholds=self.cuts[1:-1],
+            features=self.features[used],
+            weights=(self.weights * self.scales)[used],
+            toxic_share=np.count_nonzero(self.grades[self.levels] > 0) / max(len(self.levels), 1),
+        )
+
+    def _scales(self) -> np.ndarray:
+        """The squared rise that each feature gives to the log odds of more than the lowest grade."""
+        is_higher = self.levels > 0
+        if not is_higher.any():
+            return np.zeros(len(self.features))
+        share, n_uses = is_higher.mean(), np.diff(self.bounds)
+        n_higher = np.add.reduceat(is_higher[self.rows], self.bounds[:-1], dtype=np.int64)
+        own_share = (n_higher + PRIOR_EXAMPLES * share) / (n_uses + PRIOR_EXAMPLES)
+        return np.maximum(_logit(own_share) - _logit(share), 0) ** 2
 
     def _edges(self, rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The predicted chances of a grade below each example's own, and of one up to its own."""

@@ -43,7 +43,7 @@ def test_held_out_documents_are_told_apart(spark, data_dir):
     truth = grades.where("doc_id % 4 = 1").dropna().withColumnRenamed("grade", "truth")
     scored = score_severity(docs, model).join(truth, "doc_id").toPandas()
     toxic, clean = (scored[scored["truth"] == grade] for grade in (1, 0))
-    assert toxic["toxic"].mean() > 0.5 and clean["toxic"].mean() < 0.03
+    assert toxic["toxic"].mean() > 0.6 and clean["toxic"].mean() < 0.03
 
 
 def test_the_report_covers_all_documents_and_agrees_with_the_labels(spark, data_dir, stored):
