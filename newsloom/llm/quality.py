@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm import batches
@@ -26,18 +26,21 @@ MIN_GROUP_ROWS = 30
 KEPT_SHARE = 0.9999
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_HELPERS = ("n_lines", "n_capitals")
+_HELPERS = ("n_lines", "n_capitals", "n_echoes")
 
-# Transforms that make the statistics roughly normal, and the least spread assumed for each.
+# Transforms that make the statistics roughly normal, and the least spread assumed for each. What is
+# added to a denominator keeps one repeated line from condemning a short text.
 TRANSFORMS = {
     "ln(n_words)": 0.5,
     "ln(word_chars / n_words)": 0.08,
     "sqrt(n_symbols / word_chars)": 0.035,
     "sqrt(n_capitals / word_chars)": 0.06,
-    "sqrt(n_dup_lines / n_lines)": 0.12,
-    "sqrt(n_repeat_words / n_words)": 0.12,
+    "sqrt(n_echoes / (n_words + 10))": 0.08,
+    "sqrt(n_dup_lines / (n_lines + 5))": 0.12,
+    "sqrt(n_repeat_words / (n_words + 100))": 0.12,
 }
 
+_WHOLE_CORPUS = ""
 _IS_SYMBOL = bytes(byte in SYMBOLS for byte in range(256))
 _IS_CAPITAL = bytes(ord("A") <= byte <= ord("Z") for byte in range(256))
 _STARTS_WORD_CHAR = bytes(NOT_SPACE[byte] and not 0x80 <= byte < 0xC0 for byte in range(256))
@@ -48,7 +51,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     word_chars counts the code points in words, n_symbols those of `SYMBOLS`, and n_capitals A-Z.
     n_lines counts the lines that have a word, and n_dup_lines those equal to an earlier one.
-    n_repeat_words counts the words in any window of eight that the text has more than once.
+    n_repeat_words counts the words in any window of eight that the text has more than once, and
+    n_echoes those that equal the word before.
     """
     columns = ", ".join(f"{name} bigint" for name in STATISTICS + _HELPERS)
     return with_computed(docs, whole_text(), columns, lambda: _count)
@@ -76,20 +80,18 @@ def judge_quality(
     vector = F.when(~F.col("base_failed"), F.array(*map(F.expr, TRANSFORMS)))
     described = counted.withColumn("vector", vector)
 
-    whole_corpus = F.lit("")
     examples = described.where("NOT base_failed").select(
-        F.explode(F.array("group_id", whole_corpus)).alias("group_id"),
+        F.explode(F.array("group_id", F.lit(_WHOLE_CORPUS))).alias("group_id"),
         "vector",
         F.xxhash64("doc_id", *STATISTICS, *_HELPERS).alias("lot"),
     )
     models = Mcd(list(TRANSFORMS.values()), part_rows).fit(examples, min_group_rows)
 
-    def measure(rows: DataFrame, known: Column) -> DataFrame:
-        squared = F.coalesce(known, squared_distance(len(TRANSFORMS))).alias("squared")
-        return models.attach(rows, "group_id", "left").select(*described.columns, squared)
-
-    in_group = measure(described, F.lit(None))
-    measured = measure(in_group.withColumn("group_id", F.left("group_id", F.lit(0))), F.col("squared"))
+    placed = models.attach(described, "group_id", "left")
+    if overall := models.table.where(F.col("group_id") == _WHOLE_CORPUS).first():
+        parts = "center", "whitening"
+        placed = placed.withColumns({part: F.coalesce(part, F.lit(overall[part])) for part in parts})
+    measured = placed.withColumn("squared", squared_distance(len(TRANSFORMS)))
     is_near = F.coalesce("squared", F.lit(0)) <= chi_square_quantile(kept_share, len(TRANSFORMS))
     kept = (~F.col("base_failed") & is_near).alias("kept")
     distance = F.sqrt("squared").alias("distance")
@@ -105,14 +107,17 @@ def _count(texts: pa.Array) -> tuple:
         return np.add.reduceat(flags, bounds, dtype=np.int64)[:-1] * (np.diff(bounds) > 0)
 
     n_lines, n_dup_lines = _count_lines(words, bounds)
+    hashes, text_no = words.hashes(), words.text_numbers()
+    is_echo = ~batches.is_first(hashes) & ~batches.is_first(text_no)
     return (
         words.counts,
         count_bytes(_STARTS_WORD_CHAR),
         count_bytes(_IS_SYMBOL),
         n_dup_lines,
-        _count_repeated_words(words),
+        np.bincount(text_no[_in_repeated_window(hashes, text_no)], minlength=len(texts)),
         n_lines,
         count_bytes(_IS_CAPITAL),
+        np.bincount(text_no[is_echo], minlength=len(texts)),
     )
 
 
@@ -128,8 +133,8 @@ def _count_lines(words: Words, text_bounds: np.ndarray) -> tuple[np.ndarray, np.
     return n_lines, n_lines - np.bincount(text_no[firsts], minlength=len(n_lines))
 
 
-def _count_repeated_words(words: Words) -> np.ndarray:
-    windows, text_no = hash_windows(words.hashes(), REPEAT_WINDOW), words.text_numbers()
+def _in_repeated_window(word_hashes: np.ndarray, text_no: np.ndarray) -> np.ndarray:
+    windows = hash_windows(word_hashes, REPEAT_WINDOW)
     firsts = np.flatnonzero(text_no[: len(windows)] == text_no[REPEAT_WINDOW - 1 :])
     keys = salted(windows[firsts], text_no[firsts])
     ordered = np.sort(keys)
@@ -139,4 +144,4 @@ def _count_repeated_words(words: Words) -> np.ndarray:
         firsts = firsts[repeated.take(np.searchsorted(repeated, keys), mode="clip") == keys]
         for offset in range(REPEAT_WINDOW):
             is_covered[firsts + offset] = True
-    return np.bincount(text_no[is_covered], minlength=len(words.counts))
+    return is_covered

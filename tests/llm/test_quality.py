@@ -68,6 +68,12 @@ def test_what_is_usual_for_one_source_is_an_outlier_in_another(spark):
     assert tuples(judged.where("NOT kept"), "doc_id") == [(100,), (101,), (102,)]
 
 
+def test_stuttering_is_rejected_but_one_repeated_line_is_not(spark):
+    line, stutter = prose(1, 9), " ".join(word for word in prose(2, 8).split() for _ in range(6))
+    texts = [stutter, f"{line}\n{prose(3, 45)}\n{line}", *(prose(no, 50 + no) for no in range(60))]
+    assert tuples(judge_quality(documents(spark, texts)).where("NOT kept"), "doc_id") == [(0,)]
+
+
 def test_equal_rows_give_a_regular_estimate(spark):
     docs = frame(spark, CORPUS_TABLES["documents"], [(1, prose(1, 50), "aa", "web", 0)] * 200)
     (row,) = judge_quality(docs, part_rows=50).distinct().collect()
