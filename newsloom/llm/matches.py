@@ -5,25 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsloom.functions.arrays import bind
+from newsloom.functions.arrays import bind, running_sum
 
 _MATCHES = "array<struct<start: int, end: int, value: string>>"
 
 
-def running_sum(numbers: Column) -> Column:
-    """The sums up to and including each element, by doubling: n log n steps for n elements."""
-
-    def add_earlier(sums: Column, power: Column) -> Column:
-        distance = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda x, at: x + F.coalesce(F.get(sums, at - distance), F.lit(0)))
-
-    def add_up(held: Column) -> Column:
-        powers = F.sequence(F.lit(0), F.floor(F.log2(F.size(held) + 1)))
-        return F.aggregate(powers, held, add_earlier)
-
-    return bind(numbers, add_up)
-
-
 def find_matches(text: Column, pattern: str) -> Column:
     """start, end and value of the leftmost non-overlapping matches; code points, end exclusive.
 

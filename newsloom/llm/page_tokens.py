@@ -88,7 +88,6 @@ class TokenizedPage:
         self._mark_furniture()
 
     def _walk(self) -> None:
-        n_pieces = len(self._page.pieces)
         # The innermost block element around each element, or None where nothing is seen.
         around: dict[Element | None, Block | None] = {}
         ends: list[int] = []
@@ -99,12 +98,11 @@ class TokenizedPage:
                 continue
             while self._block is not outer:
                 self._close(ends.pop())
-            end = n_pieces if element.end is None else element.end
             if kind == "link":
-                self._n_linked += sum(map(len, self._page.pieces[element.start : end]))
+                self._n_linked += sum(map(len, self._page.pieces[element.start : element.end]))
             elif kind == "unseen":
                 self._pending += self._page.pieces[self._read : element.start]
-                self._read, around[element] = end, None
+                self._read, around[element] = element.end, None
             else:
                 self._end_text(element.start)
                 token = _token(outer.token, label)
@@ -113,10 +111,10 @@ class TokenizedPage:
                 outer.children.append(block)
                 self.blocks.append(block)
                 self.tokens.append(token)
-                ends.append(end)
+                ends.append(element.end)
         while ends:
             self._close(ends.pop())
-        self._end_text(n_pieces)
+        self._end_text(len(self._page.pieces))
         self.root.last = len(self.tokens)
 
     def _describe(self, element: Element) -> tuple[str | None, str, bool]:

@@ -192,7 +192,7 @@ def _united(spans: DataFrame, key: list[str], start: Column, end: Column) -> Dat
         edges = np.column_stack([starts, ends - 1]).ravel() % 2**32
         return [batches.lists(2 * np.searchsorted(starts >> 32, np.arange(len(bounds))), edges)]
 
-    packed = F.collect_list(F.shiftleft(start.cast("bigint"), 32) + end).alias("edges")
+    packed = F.collect_set(F.shiftleft(start.cast("bigint"), 32) + end).alias("edges")
     gathered = spans.groupBy(*key).agg(packed)
     return with_computed(gathered, F.col("edges"), "edges array<int>", lambda: unite)
 
