@@ -36,6 +36,7 @@ CHAR_TO_BYTE = {char: byte for byte, char in BYTE_TO_CHAR.items()}
 _STARTS_VISIBLE = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
 _SLICE_BYTES = 4 * 2**20
 _WORDS_PER_CALL = 1024
+_MAX_REMEMBERED_BYTES = 32 * 2**20
 
 _IDS = "token_ids array<int>"
 _OFFSETS = "token_starts array<int>, token_ends array<int>"
@@ -112,7 +113,11 @@ class _Codec:
     """The loaded tokenizer, and the bytes of each id. The entry after the last id is U+FFFD."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer
+        self._known_words = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
         vocabulary = tokenizer.get_vocab()
         tokens = ["�".encode()] * (max(vocabulary.values()) + 2)
         for token, token_id in vocabulary.items():
@@ -125,18 +130,13 @@ class _Codec:
         self._starts_inside = ~starts_char[bounds[:-1]]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Encode each distinct word of the batch once.
-
-        The split pattern always begins a new match at a space that a visible character follows,
-        so texts can be cut there without changing their tokens.
-        """
+        """Cut the texts into words, and encode each distinct word once."""
         data, text_bounds = batches.byte_parts(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == 0x20) & byte_mask(data[1:], _STARTS_VISIBLE)
+        is_cut = _starts_word(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = batches.binaries(cuts, data).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
+        encoded = self._recall_or_encode(words.dictionary).take(words.indices)
         bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
         return batches.lists(bounds, encoded.values)
 
@@ -160,13 +160,37 @@ class _Codec:
         ends = chars_begun[1:] - text_start
         return token_ids, batches.lists(bounds, starts), batches.lists(bounds, ends)
 
+    def _recall_or_encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. The first that a worker meets are remembered."""
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        places[is_new] = len(self._known_words) + np.arange(is_new.sum())
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(words.filter(is_new))])
+        if self._known_words.nbytes + ids.nbytes < _MAX_REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, words.filter(is_new)])
+            self._known_ids = ids
+        return ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Long strings are encoded fastest, so words are joined wherever that changes no token."""
+        data, word_bounds = batches.byte_parts(words)
+        is_cut = ~_starts_word(data)[word_bounds]
+        is_cut[:-1] |= np.diff(word_bounds) < 2
+        is_cut[::_WORDS_PER_CALL] = True
         parts = [np.zeros(0, np.int32)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].cast(pa.large_string()).to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        for joined in batches.binaries(word_bounds[is_cut], data).to_pylist():
+            (encoding,) = self._tokenizer.encode_batch_fast([joined.decode()])
             parts.append(np.array(encoding.ids, np.int32))
         ids = np.concatenate(parts)
-        word_bounds = batches.bounds_of(pc.binary_length(words).to_numpy())
         token_bounds = batches.bounds_of(self._n_bytes[ids])
         return batches.lists(np.searchsorted(token_bounds, word_bounds), ids)
+
+
+def _starts_word(data: np.ndarray) -> np.ndarray:
+    """For each position and the end: whether it is a space that a visible character follows.
+
+    The split pattern always begins a new match there, whatever came before.
+    """
+    starts = np.zeros(len(data) + 1, bool)
+    starts[:-2] = (data[:-1] == 0x20) & byte_mask(data[1:], _STARTS_VISIBLE)
+    return starts
