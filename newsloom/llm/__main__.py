@@ -15,7 +15,7 @@ REPORTS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser("newsloom.llm", description="Write a corpus report as Parquet.")
+    parser = argparse.ArgumentParser("newsloom.llm", description="Write a report as Parquet.")
     parser.add_argument("report", choices=REPORTS)
     parser.add_argument("--tables", required=True, help="folder of the input tables")
     parser.add_argument("--output", required=True, help="new folder for the result")

@@ -19,7 +19,7 @@ from newsloom.llm import batches
 from newsloom.llm.words import GOLDEN, Words, hash_windows, mix, salted
 
 # The distribution function of a Poisson variable with mean 1, scaled to 53 bits.
-_POISSON = (np.cumsum([1 / math.factorial(n) for n in range(16)]) / math.e * 2**53).astype(np.uint64)
+_POISSON = np.cumsum([2**53 / math.e / math.factorial(n) for n in range(16)]).astype(np.uint64)
 _DARTS_AT_ONCE = 2**16
 
 

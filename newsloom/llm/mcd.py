@@ -49,8 +49,8 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 def squared_distance(n_dimensions: int) -> Column:
     """The squared Mahalanobis distance of the column `vector` under a joined model."""
     rows, columns = np.tril_indices(n_dimensions)
-    terms = np.array([f"whitening[{n}] * (vector[{j}] - center[{j}])" for n, j in enumerate(columns)])
-    whitened = (" + ".join(terms[rows == i]) for i in range(n_dimensions))
+    terms = [f"whitening[{n}] * (vector[{j}] - center[{j}])" for n, j in enumerate(columns)]
+    whitened = (" + ".join(np.array(terms)[rows == i]) for i in range(n_dimensions))
     return F.expr(" + ".join(f"pow({coordinate}, 2)" for coordinate in whitened))
 
 
@@ -137,7 +137,7 @@ class Mcd:
         return self._row(bands, center, whitening, log_det, is_final)
 
     def _nearest_half(self, moments: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        """The estimate from moments in order of distance. The last that is needed counts in part."""
+        """The estimate from moments in order of distance. The last one needed counts in part."""
         counts = moments[:, 0]
         half = (counts.sum() + self.n_dimensions + 1) // 2
         shares = np.clip((half - counts.cumsum()) / counts + 1, 0, 1)

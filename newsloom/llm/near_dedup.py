@@ -64,8 +64,8 @@ class NearDedup:
         copies = rows.groupBy("identity").agg(F.count("*").alias("n_copies"))
         grouped = copies.join(classes, F.col("identity.digest") == F.col("digest"))
         n_kept = unused_name(docs, "n_kept")
-        is_head = F.col("identity") == F.col("head")
-        verdicts = grouped.select("identity", (F.col("n_copies") * is_head.cast("int")).alias(n_kept))
+        is_head = (F.col("identity") == F.col("head")).cast("int")
+        verdicts = grouped.select("identity", (F.col("n_copies") * is_head).alias(n_kept))
         judged = attach(docs, _identity(), verdicts)
 
         kept = judged.where(F.coalesce(n_kept, F.lit(1)) == 1).drop(n_kept)
@@ -104,7 +104,7 @@ class NearDedup:
         )
         nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
         components = connected_components(self._links(docs, nodes))
-        placed = nodes.select("node", "digest", "identity", "n_rows").join(components, "node", "left")
+        placed = nodes.drop("signature", "bands").join(components, "node", "left")
         placed = placed.withColumn("component", F.coalesce("component", "node"))
         classes = placed.groupBy("component").agg(
             F.min("identity").alias("head"), F.sum("n_rows").alias("class_size")

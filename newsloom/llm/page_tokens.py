@@ -118,7 +118,7 @@ class TokenizedPage:
         self.root.last = len(self.tokens)
 
     def _describe(self, element: Element) -> tuple[str | None, str, bool]:
-        """What a tag is to the reader, its label in a path, and whether it is named as furniture."""
+        """What a tag is to the reader, its label in a path, and whether it names furniture."""
         key = element.name, element.tag_body
         if key[0] == "a":
             return "link", "", False

@@ -89,8 +89,8 @@ def judge_quality(
 
     placed = models.attach(described, "group_id", "left")
     if overall := models.table.where(F.col("group_id") == _WHOLE_CORPUS).first():
-        parts = "center", "whitening"
-        placed = placed.withColumns({part: F.coalesce(part, F.lit(overall[part])) for part in parts})
+        for part in "center", "whitening":
+            placed = placed.withColumn(part, F.coalesce(part, F.lit(overall[part])))
     measured = placed.withColumn("squared", squared_distance(len(TRANSFORMS)))
     is_near = F.coalesce("squared", F.lit(0)) <= chi_square_quantile(kept_share, len(TRANSFORMS))
     kept = (~F.col("base_failed") & is_near).alias("kept")

@@ -57,7 +57,7 @@ class SuffixDedup:
     shard_bytes: int = SHARD_BYTES
 
     def __post_init__(self) -> None:
-        if not 8 <= self.width <= min(self.shard_bytes // 2, 4096) or self.shard_bytes > SHARD_BYTES:
+        if not (8 <= self.width <= 4096 and 2 * self.width <= self.shard_bytes <= SHARD_BYTES):
             raise ValueError("need 8 <= width <= 4096 and 2 * width <= shard_bytes <= SHARD_BYTES")
 
     def repeated_spans(self, docs: DataFrame) -> DataFrame:

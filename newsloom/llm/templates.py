@@ -127,10 +127,12 @@ def _count_tokens(pages: pa.RecordBatch, tag_cache: dict) -> Iterator[tuple]:
         # Token -> its parent, whether it is text, its first place, and the prose below it.
         seen = {_WHOLE_PAGE: [0, False, 0, 0]}
         for block in page.blocks:
-            seen.setdefault(block.token, [block.parent.token, False, block.first, 0])[3] += block.prose
-            seen.setdefault(-block.token, [block.parent.token, False, block.last, 0])
+            parent = block.parent.token
+            seen.setdefault(block.token, [parent, False, block.first, 0])[3] += block.prose
+            seen.setdefault(-block.token, [parent, False, block.last, 0])
         for text in page.texts:
-            seen.setdefault(text.token, [text.block.token, True, text.place, 0])[3] += prose_of(text)
+            parent = text.block.token
+            seen.setdefault(text.token, [parent, True, text.place, 0])[3] += prose_of(text)
         counts = Counter(page.tokens)
         # One signed 32-bit term per page and count, so that the sums cannot overflow in practice.
         terms = {n: xxhash.xxh32_intdigest(str(n), page_hash) - 2**31 for n in set(counts.values())}
@@ -189,13 +191,13 @@ class _Template:
         for _, (rank, begins, ends) in sorted(marks.items()):
             if begins and rank not in crossing:
                 open_classes.append(rank)
-            # An instance must end in the gap in which it began. Of two that cross, the larger stays.
+            # An instance must end in the gap where it began. Of two that cross, the larger stays.
             while rank not in crossing and open_classes[-1] != rank:
                 inner = open_classes[-1]
                 crossing.add(open_classes.pop() if inner > rank or inner in crossing else rank)
             if ends and rank not in crossing:
                 open_classes.pop()
-        return {token for rank, held in enumerate(ordered) if rank not in crossing for token in held}
+        return set().union(*[held for rank, held in enumerate(ordered) if rank not in crossing])
 
     def _article(self, page: TokenizedPage, template: set[int]) -> list[Text]:
         """The slots in the block that holds the article, led by the page's headline."""

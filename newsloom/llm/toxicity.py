@@ -179,7 +179,7 @@ class _Fit:
         )
 
     def _scales(self) -> np.ndarray:
-        """The squared rise that each feature gives to the log odds of more than the lowest grade."""
+        """The squared rise that each feature gives to the log odds of a higher grade."""
         is_higher = self.levels > 0
         if not is_higher.any():
             return np.zeros(len(self.features))

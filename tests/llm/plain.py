@@ -68,8 +68,12 @@ def text_statistics(text: str | None) -> dict:
 
 
 def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    name = "(?ai)(password|passwd|secret|token|api_?key)"
+    rules = [
+        ("assign", name + """["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     found = [
         (kind, *match.span(group))
         for kind, pattern, group, min_chars in rules
@@ -82,7 +86,9 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
 def repeated_runs(texts: list[str | None], width: int) -> list[tuple[list, bytes]]:
     """Each text's maximal removed runs, and what is left of it."""
     encoded = [(text or "").encode() for text in texts]
-    times = Counter(data[at : at + width] for data in encoded for at in range(len(data) - width + 1))
+    times = Counter(
+        data[at : at + width] for data in encoded for at in range(len(data) - width + 1)
+    )
     results = []
     for data in encoded:
         removed = bytearray(len(data))

@@ -68,7 +68,8 @@ def test_ids_that_cut_a_character_keep_their_bytes(spark, tokenizer):
 
 def test_odd_rows_and_an_empty_table(spark, tokenizer):
     found = tuples(bpe.encode_and_decode(odd_documents(spark), tokenizer), "text", "decoded_bytes")
-    assert len(found) == len(ODD_ROWS) and all((text or "").encode() == data for text, data in found)
+    assert len(found) == len(ODD_ROWS)
+    assert all((text or "").encode() == data for text, data in found)
     assert bpe.encode(documents(spark, []), tokenizer, offsets=True).collect() == []
     assert tuples(bpe.encode(documents(spark, [None]), tokenizer), "token_ids") == [([],)]
 

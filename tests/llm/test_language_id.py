@@ -37,7 +37,7 @@ def test_scores_are_out_of_place_distances(spark):
     for text, (_, lang, score) in zip(texts, tuples(found, "doc_id", "lang_pred", "score")):
         own = ranking([text], 60)
         distances = {
-            name: sum(abs(rank - ranks[gram]) if gram in ranks else 60 for gram, rank in own.items())
+            name: sum(abs(own[gram] - ranks[gram]) if gram in ranks else 60 for gram in own)
             for name, ranks in known.items()
         }
         assert lang == min(distances, key=distances.get)
