@@ -109,8 +109,8 @@ def _links(tables: Tables, options: argparse.Namespace) -> None:
 
 def _annotate(tables: Tables, options: argparse.Namespace) -> None:
     """Annotate the snapshots of some days and write their index files."""
-    annotator = _annotator(tables, options)
-    annotate.annotate_snapshots(tables.spark, annotator, options.output, options.days, options.index)
+    annotator, output = _annotator(tables, options), options.output
+    annotate.annotate_snapshots(tables.spark, annotator, output, options.days, options.index)
 
 
 def _daily(tables: Tables, options: argparse.Namespace) -> None:

@@ -19,7 +19,6 @@ from newsloom.operators.crawl.walk import next_page_walk
 from newsloom.operators.joins import join_summary
 from newsloom.operators.ordering import number_rows
 from newsloom.runtime import materialize
-from newsloom.schemas import RECORD_FIELDS
 
 NO_PAGE, BAD_PAGE = "no_page", "bad_page"
 

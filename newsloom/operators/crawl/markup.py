@@ -1,9 +1,9 @@
 """The per-page helper behind HTML selection: which elements a page has, and their text.
 
 Spark has no tolerant HTML reader, so this is the one step of collection that runs in Python.
-It makes a browser's repairs: unclosed elements end, formatting is reopened in later blocks and split
-around misnested ones, stray content moves out of tables, and a template's content is not part of
-the page. It is no full HTML5 parser; frames, `select` and foreign content get no special rules.
+It makes a browser's repairs: unclosed elements end, formatting is reopened in later blocks and
+split around misnested ones, stray content moves out of tables, and a template's content is no part
+of the page. It is no full HTML5 parser; frames, `select` and foreign content get no special rules.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Links articles to listed companies: by the tickers they name, and by names learned from notices."""
+"""Links articles to listed companies, by tickers and by names learned from notices."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,7 +91,8 @@ class CompanyLinker:
             )
         )
         best = first_row(scores, ["article_id"], ["doubt", "first_mention"])
-        return self._articles().join(best, "article_id", "left").select("article_id", "url", "company")
+        linked = self._articles().join(best, "article_id", "left")
+        return linked.select("article_id", "url", "company")
 
     def quality(self, companies: DataFrame) -> DataFrame:
         """One row: the F1 of `companies` on the press articles that have a tag of their own."""

@@ -47,7 +47,7 @@ class Annotator:
         return self.tag(articles).select(*articles.columns, *self._annotations)
 
     def outline(self, articles: DataFrame, key: Sequence[str]) -> DataFrame:
-        """`key`, n_chars, tokenized, plain pos_tags, and all entities with their token positions."""
+        """`key`, n_chars, tokenized, plain pos_tags, and all entities with their positions."""
 
         def of_kind(kind: str) -> Column:
             return F.transform(

@@ -63,7 +63,7 @@ class Taggers(ABC):
 
 
 class MixedTaggers(Taggers):
-    """Each task by the taggers given for it, such as linear ones for some and networks for others."""
+    """Each task by the taggers given for it: linear ones for some, say, and networks for others."""
 
     def __init__(self, by_task: Mapping[str, Taggers]) -> None:
         self._by_task = by_task

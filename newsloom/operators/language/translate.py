@@ -105,7 +105,8 @@ def translate_articles(articles: DataFrame, translator: Translator) -> DataFrame
     lines = articles.select(
         "article_id", "url", F.posexplode(title_and_body).alias("line_no", "line")
     ).withColumn("line_key", digest("line"))
-    translations = translator(lines.where(has_content("line")).select("line_key", "line").distinct())
+    wanted = lines.where(has_content("line")).select("line_key", "line")
+    translations = translator(wanted.distinct())
     places = lines.withColumns(
         {"n_thai": n_thai("line"), "line": F.when(~has_content("line"), F.col("line"))}
     )

@@ -116,7 +116,7 @@ class BatchedTable:
         return Lookup(known.select(*self._key)).attach(rows, self._key, "left_anti")
 
     def ledger_near(self, keys: DataFrame) -> DataFrame:
-        """The ledger's entries in the buckets of `keys`. Files and pages without any are skipped."""
+        """The ledger's entries in the buckets of `keys`. The scan skips pages without any."""
         buckets = [str(bucket) for (bucket,) in keys.select(self._bucket()).distinct().collect()]
         entries = self._load(range(self.next_batch()), "keys", self._ledger)
         return entries.where(f"bucket IN ({', '.join(buckets) or 'NULL'})")

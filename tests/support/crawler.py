@@ -177,15 +177,16 @@ class Crawl:
         return [f"https://{site}{TODAY_PATH}"]
 
     def links_on(self, site, day, listing_url):
-        """A listing's links of one day, with each page's capture_id and record by `site`'s layout."""
+        """A listing's links of one day, and their pages as the layout of `site` reads them."""
         layout, listing = self.layouts.get(site), self.pages.get((listing_url, day))
         is_read = listing and layout in READERS
         urls = page_links(listing["tree"], layout, listing["site"]) if is_read else []
         for position, url in enumerate(urls):
             page = self.pages.get((url, day), {})
-            record = page and page_record(page["tree"], layout, page["site"])
-            link = dict(site=site, run_date=day, listing_url=listing_url, link_pos=position, url=url)
-            yield link | dict(capture_id=page.get("capture_id"), has_record=bool(record), **record or {})
+            record = page and page_record(page["tree"], layout, page["site"]) or {}
+            link = dict(run_date=day, listing_url=listing_url, link_pos=position, url=url)
+            found = dict(site=site, capture_id=page.get("capture_id"), has_record=bool(record))
+            yield link | found | record
 
     def links(self, layouts=tuple(READERS), days=None):
         """The links of all sites and days, in the order of the snapshots."""

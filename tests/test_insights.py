@@ -75,7 +75,7 @@ def test_each_worker_loads_the_translation_model_once(spark):
         copy = f"{os.getpid()} {uuid.uuid4()}"
         return lambda lines: [copy] * len(lines)
 
-    articles = spark.range(300).selectExpr("id article_id", "'u' url", "string(id) title", "'' body")
+    articles = spark.sql("SELECT id article_id, 'u' url, string(id) title, '' body FROM range(300)")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
         copies = set(tuples(translate_articles(articles, by_model(load_model)), "title"))
     assert len(copies) == len({title.split()[0] for (title,) in copies})
@@ -120,8 +120,8 @@ def share_found(spark, monkeypatch):
     def measure(docs, n_blocks):
         index = postings(frame(spark, "article_id int, tokens array<string>", enumerate(docs)))
         true_total = sum(row[2] for row in tuples(related_articles(index, risk=0)))
-        exact_nearest, calls = related.exact_nearest, []
-        monkeypatch.setattr(related, "exact_nearest", lambda *a: calls.append(a) or exact_nearest(*a))
+        exact, calls = related.exact_nearest, []
+        monkeypatch.setattr(related, "exact_nearest", lambda *a: calls.append(a) or exact(*a))
         block = 1 + sum(len(set(doc)) for doc in docs) // n_blocks
         found = tuples(related_articles(index, entries_per_block=block))
         return sum(row[2] for row in found) / true_total, len(calls)
@@ -141,7 +141,7 @@ def test_neighbours_are_found_that_share_none_of_their_ten_heaviest_words(share_
 
 
 def test_one_exact_block_is_enough_where_the_search_does_well(share_found):
-    docs = [[f"story{no // 6}x{word}" for word in range(4)] + [f"day{no % 7}"] for no in range(4800)]
+    docs = [[f"{word}{no // 6}" for word in "abcd"] + [f"day{no % 7}"] for no in range(4800)]
     assert share_found(docs, 8) == (pytest.approx(1), 1)
 
 
@@ -159,7 +159,9 @@ def test_words_used_alike_get_alike_vectors(spark):
 
 def test_the_neighbour_check_covers_any_number_of_words(spark):
     words = spark.range(21_000).selectExpr(
-        "string(id) word", "string(id % 2) word_class", "array(float(id % 2), float(1 - id % 2)) vec"
+        "string(id) word",
+        "string(id % 2) word_class",
+        "array(float(id % 2), float(1 - id % 2)) vec",
     )
     check = neighbour_check(words.drop("word_class"), words.drop("vec"))
     assert tuples(check) == [(21_000, 1.0, 0.5)]

@@ -120,8 +120,9 @@ def test_superseded_and_unlinked_pages_are_not_parsed(spark, tmp_path, output, m
 
 def test_the_pages_of_a_small_day_are_one_file(spark, tmp_path, output):
     captures = [notice(no, no, f"0{1 + no % 2} 09:00") for no in range(200)]
+    tables = make_tables(spark, tmp_path, captures=captures)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        pages = Collector(make_tables(spark, tmp_path, captures=captures), str(output)).store_pages()
+        pages = Collector(tables, str(output)).store_pages()
     assert pages.count() == 200 and len(pages.inputFiles()) == 2
 
 
@@ -168,8 +169,8 @@ def test_the_daily_jobs_run_from_configuration_and_word_list_files(spark, tmp_pa
 
 def test_models_trained_from_the_command_line_annotate(spark, tables, tmp_path, output):
     def item(token):
-        labels = {f"{kind}_tag": "B" if kind == "per" and token == "ACME" else "O" for kind in ENTITY_KINDS}
-        return {"token": token, "pos_tag": "NAME" if token == "ACME" else "REST", **labels}
+        usual = {"token": token, "pos_tag": "REST", **{f"{kind}_tag": "O" for kind in ENTITY_KINDS}}
+        return usual | ({"pos_tag": "NAME", "per_tag": "B"} if token == "ACME" else {})
 
     docs = [
         {"doc_id": no, "fold": fold, "tokens": list(map(item, ["ACME", " ", str(no), ",", "000"]))}

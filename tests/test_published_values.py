@@ -37,7 +37,8 @@ def test_exactly_22_characters_become_tags(spark):
 
 def test_the_alphabet_has_the_ids_2_to_181(spark):
     thai = map(chr, [*range(0x0E01, 0x0E3B), *range(0x0E3F, 0x0E5C)])
-    alphabet = [" ", *string.digits, *string.ascii_letters, *".,-_()[]{}!?:;#'\"/\\%$`&=*+@^~|", *thai]
+    signs = ".,-_()[]{}!?:;#'\"/\\%$`&=*+@^~|"
+    alphabet = [" ", *string.digits, *string.ascii_letters, *signs, *thai]
     ids = dict(zip(alphabet, range(2, 182), strict=True))
     found = [encoded[0] for encoded in evaluate(spark, char_ids, CHARACTERS)]
     assert found == [ids.get(char, 1) for char in CHARACTERS]

@@ -133,7 +133,10 @@ def test_any_model_of_the_caller_gets_word_and_character_ids(spark):
     scored = score_tokens(docs, ["doc_id"], vocabulary(spark, WORD_IDS), {"cur": CapitalisedBank()})
     assert tuples(scored, "pos", "label") == [(0, "no"), (1, "yes"), (2, "no")]
 
-    taggers = NetworkTaggers(vocabulary(spark, WORD_IDS), {"cur": CapitalisedBank()})
+    class BankEntities(CapitalisedBank):
+        labels = ["O", "B"]
+
+    taggers = NetworkTaggers(vocabulary(spark, WORD_IDS), {"cur": BankEntities()})
     annotator = Annotator(Segmenter(frame(spark, "term string", [])), taggers)
     entities = annotator.entity_rows(frame(spark, "no int, body string", [(0, "a Bank")]), ["no"])
     assert tuples(entities) == [(0, "cur", 2, 2, "Bank")]
