@@ -27,7 +27,8 @@ _UNSEEN = set(
     textarea title video""".split()
 )
 # What pages call the furniture around an article, in tags and in class names, ids and roles.
-_FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
+_MARGIN_TAGS = set("aside dialog footer header menu nav".split())
+_FURNITURE_TAGS = _MARGIN_TAGS | {"form"}
 _FURNITURE_NAMES = re.compile(
     r"""(?<![a-z])(?: ads? | adverts? | advertisement | advertising | banner | breadcrumbs?
     | comments? | complementary | consent | contentinfo | cookies? | footer | masthead | menu
@@ -138,9 +139,10 @@ class TokenizedPage:
                 kind = "block"
             else:
                 kind = "unseen" if is_furniture else None
-            # Numbers and all class names but the first tend to differ from page to page.
+            # Numbers and all class names but the first tend to differ from page to page. No text
+            # has a line break, so none can be mistaken for the label.
             label = ".".join([name, *_DIGITS.sub("", names).split()[:1]])
-            self._tag_cache[key] = kind, f"<{label}>", is_furniture
+            self._tag_cache[key] = kind, f"\n{label}", is_furniture
         return self._tag_cache[key]
 
     def _close(self, end: int) -> None:
@@ -163,18 +165,21 @@ class TokenizedPage:
 
     def _mark_furniture(self) -> None:
         """Furniture covers all below it, unless it wraps the main part or heads an article."""
-        in_content: set[Block] = set()
-        wrappers: set[Block] = set()
+        in_content, heads_article, in_margin, wrappers = set(), set(), set(), set()
         for block in self.blocks:
             if block.name in ("article", "main") or block.parent in in_content:
                 in_content.add(block)
-            if block.name == "main" or (block.name == "h1" and block in in_content):
-                wrappers.add(block)
+            if block.name == "header" and block in in_content:
+                heads_article.add(block)
+            elif block.name in _MARGIN_TAGS:
+                in_margin.add(block)
+            if block.parent in in_margin:
+                in_margin.add(block)
         for block in reversed(self.blocks):
-            if block in wrappers:
-                wrappers.add(block.parent)
+            if block in wrappers or (block.name in ("main", "h1") and block not in in_margin):
+                wrappers.update((block, block.parent))
         for block in self.blocks:
-            is_named = block.is_furniture and block not in wrappers
+            is_named = block.is_furniture and block not in wrappers and block not in heads_article
             block.is_furniture = is_named or block.parent.is_furniture
         for text in self.texts:
             text.block.prose += prose_of(text)

@@ -106,6 +106,17 @@ def test_a_class_that_crosses_a_larger_one_is_no_template(spark):
     assert texts_of(pages(spark, rows))[-1] == f"{prose(15, 9)}\nOne\nTwo"
 
 
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<form><div class=with-sidebar><h1>Head</h1><p>Story</div><div class=ad>x</div></form>",
+        "<header><h1>Site</h1></header><article><header><h2>Head</h2></header><p>Story</article>",
+    ],
+)
+def test_an_article_is_found_inside_what_looks_like_furniture(spark, markup):
+    assert texts_of(pages(spark, [(1, "//a.example", markup)])) == ["Head\nStory"]
+
+
 def test_references_white_space_and_inline_markup(spark):
     body = """<article><h1> A &amp; B </h1><p>un<b>bro</b>ken\n <a href=x>link</a>&#x21;<!-- no -->
         <span hidden>no</span><ul><li>one<li>two</ul>tail<style>p {}</style> end</article>"""
