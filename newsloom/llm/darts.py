@@ -85,13 +85,14 @@ def _keep_earliest(sets: WeightedSets, n_darts: float, signatures: np.ndarray) -
     earliest = np.full(signatures.size, np.inf)
     waiting = np.arange(len(set_no))
     while len(waiting):
-        max_ranks = n_darts / totals[set_no[waiting]]
-        hit, darts, ranks = _throw(sets.elements[waiting], sets.weights[waiting], max_ranks)
-        coordinates = ((mix(darts) >> 32) * n_coordinates >> 32).astype(np.int64)
-        cells = set_no[waiting[hit]] * n_coordinates + coordinates
-        np.minimum.at(earliest, cells, ranks)
-        wins = earliest[cells] == ranks
-        signatures.flat[cells[wins]] = darts[wins]
+        for some in np.array_split(waiting, math.ceil(len(waiting) / _DARTS_AT_ONCE)):
+            max_ranks = n_darts / totals[set_no[some]]
+            hit, darts, ranks = _throw(sets.elements[some], sets.weights[some], max_ranks)
+            coordinates = ((mix(darts) >> 32) * n_coordinates >> 32).astype(np.int64)
+            cells = set_no[some[hit]] * n_coordinates + coordinates
+            np.minimum.at(earliest, cells, ranks)
+            wins = earliest[cells] == ranks
+            signatures.flat[cells[wins]] = darts[wins]
         has_gap = np.isinf(earliest).reshape(signatures.shape).any(axis=1)
         waiting, n_darts = np.flatnonzero(has_gap[set_no]), 2 * n_darts
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.arrays import bind, running_sum
 
 _MATCHES = "array<struct<start: int, end: int, value: string>>"
+_CHUNK_CHARS = 128
 
 
 def find_matches(text: Column, pattern: str) -> Column:
@@ -37,17 +38,20 @@ def find_matches(text: Column, pattern: str) -> Column:
 def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
     """`text` with each of the ordered, disjoint `spans` replaced. Both must be cheap to read."""
 
-    def rewrite(chars: Column) -> Column:
+    def rewrite(chunks: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(chars, start + 1, end - start), "")
+            numbers = F.sequence(*[(place / _CHUNK_CHARS).cast("int") for place in (start, end)])
+            joined = F.array_join(F.transform(numbers, lambda number: F.get(chunks, number)), "")
+            return F.substr(joined, start % _CHUNK_CHARS + 1, end - start)
 
         def up_to(span: Column, number: Column) -> Column:
             previous_end = F.coalesce(F.get(spans, number - 1).end, F.lit(0))
             return F.concat(between(previous_end, span.start), replacement(span))
 
-        tail = between(F.element_at(spans, -1).end, F.size(chars))
+        tail = between(F.element_at(spans, -1).end, F.size(chunks) * _CHUNK_CHARS)
         return F.concat(F.array_join(F.transform(spans, up_to), ""), tail)
 
-    # A substring is found by reading from the text's start, so many spans need an array.
-    rewritten = bind(F.split(F.make_valid_utf8(text), ""), rewrite)
+    # A substring is found by reading from the text's start, so many spans need it in chunks.
+    chunk = F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}")
+    rewritten = bind(F.regexp_extract_all(F.make_valid_utf8(text), chunk, 0), rewrite)
     return F.when(F.size(spans) > 0, rewritten).otherwise(text)

@@ -3,8 +3,8 @@
 Each validated value is read as a few digits of known radices, which a Feistel network permutes.
 The result is a valid value of the same kind and layout: a card number passes the Luhn check, a date
 is a real day. Equal values get equal pseudonyms in every document, however they are punctuated,
-and different values never share one. All of it is column expressions inside the row: there is no
-lookup table, no shuffle and no Python on the executors.
+and different values of one layout never share one. All of it is column expressions inside the row:
+there is no lookup table, no shuffle and no Python on the executors.
 """
 
 import datetime as dt
