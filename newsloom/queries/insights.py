@@ -6,7 +6,7 @@ from newsloom.operators.insights import facts, mentions, related, search, sketch
 from newsloom.operators.insights.graph import MentionGraph
 from newsloom.operators.insights.summaries import summarize
 from newsloom.operators.language import translate
-from newsloom.operators.language.syntax import parse_clauses
+from newsloom.operators.language.syntax import attachment_scores, parse_clauses
 from newsloom.plans.loading import load_annotator, load_current, load_records, load_segmenter
 from newsloom.runtime import new_work_folder
 from newsloom.schemas import ENTITY_KINDS
@@ -103,6 +103,13 @@ def syntactic_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_clauses(tokens)
 
 
+def parse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the parser finds the head and relation that people gave a word, per relation."""
+    tables = Tables(spark, data_dir)
+    taggers = load_annotator(tables, ["pos"]).taggers
+    return attachment_scores(tables.read_spread("parsed_docs"), taggers)
+
+
 def news_translation(
     spark: SparkSession, data_dir: str, translator: translate.Translator | None = None
 ) -> DataFrame:

@@ -16,6 +16,9 @@ INPUT_TABLES = {
         tokens array<struct<token: string, pos_tag: string, cur_tag: string, org_tag: string,
             per_tag: string, dat_tag: string, unit_start: boolean>>,
         sentiment string, intent string""",
+    "parsed_docs": """parsed_id bigint, fold string,
+        tokens array<struct<token: string, pos_tag: string, clause_no: int, head_pos: int,
+            relation: string>>""",
     "lexicon_lines": "line_no bigint, line_text string, added_on date",
     "saved_searches": "saved_id bigint, phrase string",
     "tagger_vocab": "task string, token string, word_id bigint, vec array<float>",

@@ -14,7 +14,7 @@ from newsloom.operators.insights.related import related_articles
 from newsloom.operators.insights.search import postings
 from newsloom.operators.insights.summaries import summarize
 from newsloom.operators.language.segment import Segmenter
-from newsloom.operators.language.syntax import parse_clauses
+from newsloom.operators.language.syntax import attachment_scores, parse_clauses
 from newsloom.operators.language.translate import (
     PHRASE_TABLE,
     by_model,
@@ -22,8 +22,10 @@ from newsloom.operators.language.translate import (
     finance_phrases,
     translate_articles,
 )
-from tests.support.compare import frame, settings, tuples
-from tests.support.sites import SITES, march
+from newsloom.plans.loading import load_annotator
+from newsloom.queries.insights import parse_scores
+from tests.support.compare import frame, make_tables, settings, tuples
+from tests.support.sites import LANGUAGE_TABLES, SITES, march
 
 
 def test_a_clause_has_subject_verb_object_and_modifiers(spark):
@@ -34,7 +36,7 @@ def test_a_clause_has_subject_verb_object_and_modifiers(spark):
         frame(spark, "article_id int, pos int, token string, tag string", tokens)
     )
     assert tuples(parsed, "pos", "clause_no", "phrase", "head_pos", "relation") == [
-        (0, 0, "CONJP", 3, "cc"),
+        (0, 0, "CONJP", 3, "mark"),
         (1, 0, "NP", 3, "nsubj"),
         (2, 0, "VP", 3, "aux"),
         (3, 0, "VP", None, "root"),
@@ -47,6 +49,26 @@ def test_a_clause_has_subject_verb_object_and_modifiers(spark):
     ]
 
 
+def test_heads_and_relations_are_scored_where_people_gave_them(spark, tmp_path):
+    # The tagger calls every word a noun, so each depends on the first as a compound.
+    words = [("a", -1, "root"), (" ", None, None), ("b", 0, "compound"), ("c", 2, "compound")]
+    words += [("d", 0, "amod"), ("e", None, None)]
+    tokens = [dict(zip(("token", "head_pos", "relation"), word)) for word in words]
+    docs = frame(spark, "parsed_docs", [(1, "test", tokens), (2, "test", [])])
+    taggers = load_annotator(make_tables(spark, tmp_path, **LANGUAGE_TABLES)).taggers
+    assert tuples(attachment_scores(docs, taggers)) == [
+        ("test", None, 4, 0.75, 0.5),
+        ("test", "amod", 1, 1, 0),
+        ("test", "compound", 2, 0.5, 0.5),
+        ("test", "root", 1, 1, 1),
+    ]
+
+
+def test_most_held_out_words_get_their_head_and_relation(spark, data_dir):
+    overall = parse_scores(spark, data_dir).where("fold = 'test' AND relation IS NULL").first()
+    assert overall.unlabelled >= overall.labelled > 0.6
+
+
 def test_the_glossary_translates_dates_and_amounts_and_keeps_the_rest(spark):
     rows = [
         (1, "u", None, "ข่าว5 ล้านบาทข่าว\n \n1 มี.ค. 2563"),
