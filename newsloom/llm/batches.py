@@ -54,8 +54,10 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def slices[Rows: (pa.Array, pa.RecordBatch)](
     rows: Rows, measured: pa.Array, limit: int = SLICE_BYTES
 ) -> Iterator[Rows]:
-    """`rows` in slices that hold about `limit` bytes of `measured`. No row is ever cut."""
-    return (rows[portion] for portion in portions(_row_bytes(measured) + 16, limit))
+    """`rows` in even slices that hold about `limit` bytes of `measured`. No row is ever cut."""
+    sizes = _row_bytes(measured) + 16
+    n_slices = max(round(sizes.sum() / limit), 1)
+    return (rows[portion] for portion in portions(sizes, sizes.sum() // n_slices + 1))
 
 
 def _row_bytes(values: pa.Array) -> np.ndarray:

@@ -22,6 +22,9 @@ CORPUS_TABLES = {
 ROW_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+# A batch is held several times outside the heap on its way to Python. Spark's default is 64 MB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 # Takes a slice of a column and returns one array per output column, with one value per row.
 Kernel = Callable[[pa.Array], Sequence]
 
@@ -72,6 +75,7 @@ def with_computed(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add `columns`, computed from `value` in slices of bounded size by a kernel per task."""
+    _limit_batches(rows.sparkSession)
     schema = arrow_schema(columns)
 
     @F.arrow_udf(StructType.fromDDL(columns))
@@ -80,11 +84,38 @@ def with_computed(
         for batch in batches:
             for part in slices(batch, batch, slice_bytes):
                 yield record_batch(schema, *kernel(part)).to_struct_array()
+        _release_memory()
 
     # Without the mark, a filter on the result would be pushed down and compute it a second time.
     return with_fields(rows, compute.asNondeterministic()(value), schema.names)
 
 
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator], columns: str
+) -> DataFrame:
+    """`mapInArrow` on small batches, for a function that yields one array per output column."""
+    _limit_batches(rows.sparkSession)
+    schema = arrow_schema(columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for arrays in function(batches):
+            yield record_batch(schema, *arrays)
+        _release_memory()
+
+    return rows.mapInArrow(run, columns)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and would hold on to what it freed during all later stages."""
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()
+
+
 def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     """Add the columns of `results`, whose first column is a unique `key`; null without a match.
 

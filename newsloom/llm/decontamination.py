@@ -10,7 +10,7 @@ Words are runs of ASCII letters, ASCII digits and characters beyond ASCII, with
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.llm import batches
-from newsloom.llm.corpus import ROW_KEY, arrow_schema, attach, row_key, unused_name, whole_text
+from newsloom.llm.corpus import ROW_KEY, attach, map_batches, row_key, unused_name, whole_text
 from newsloom.llm.words import Words
 from newsloom.operators.joins import join_summary
 from newsloom.runtime import broadcast_model, new_work_folder
@@ -55,15 +55,13 @@ class PositionalIndex:
     ) -> "PositionalIndex":
         """Index every word of `docs` at the new `path`, by default in the shared folder."""
         path = path or new_work_folder(docs.sparkSession)
-        schema = arrow_schema(SEGMENT)
 
-        def index(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def index(rows: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
             for batch in rows:
-                for part in batches.slices(batch, batch["text"], segment_bytes):
-                    yield batches.record_batch(schema, *_index_segment(part))
+                yield from map(_index_segment, batches.slices(batch, batch["text"], segment_bytes))
 
         texts = docs.select(row_key().alias("row_key"), whole_text().alias("text"))
-        texts.mapInArrow(index, SEGMENT).write.options(**_SEGMENT_FILES).parquet(path)
+        map_batches(texts, index, SEGMENT).write.options(**_SEGMENT_FILES).parquet(path)
         return cls.load(docs.sparkSession, path)
 
     @classmethod
@@ -102,15 +100,14 @@ class PositionalIndex:
     def _search_block(self, items: DataFrame, window: int | None, slop: int) -> DataFrame:
         id_type = items.schema["item_id"].dataType.simpleString()
         columns = f"row_key {ROW_KEY}, item_id {id_type}, start bigint, end bigint"
-        schema = arrow_schema(columns)
         shared = broadcast_model(items.sparkSession, _Phrases(items.toArrow(), window))
 
-        def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def search(rows: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
             for batch in rows:
                 for row in batch.to_struct_array():
-                    yield batches.record_batch(schema, *_Segment(row).search(shared.value, slop))
+                    yield _Segment(row).search(shared.value, slop)
 
-        return self.segments.mapInArrow(search, columns)
+        return map_batches(self.segments, search, columns)
 
 
 def contamination(

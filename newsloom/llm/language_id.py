@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm import batches
-from newsloom.llm.corpus import arrow_schema, unused_name, whole_text, with_computed
+from newsloom.llm.corpus import map_batches, unused_name, whole_text, with_computed
 from newsloom.operators.ordering import top_rows
 from newsloom.runtime import broadcast_model, fetch_if_small
 
@@ -70,10 +70,8 @@ def is_held_out() -> Column:
 
 def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
     """The profiles of all rows that have a text and a `lang`. Equal counts rank by n-gram."""
-    columns = "lang string, gram bigint, n bigint"
-    schema = arrow_schema(columns)
 
-    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[list]:
         counter = _GramCounter()
         for batch in rows:
             counted = []
@@ -81,12 +79,13 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
                 names = part["lang"].dictionary_encode()
                 name_no, grams, counts = counter.count(part["text"], names.indices.to_numpy())
                 languages = names.dictionary.take(name_no)
-                counted.append(batches.record_batch(schema, languages, grams, counts))
-            by_gram = pa.Table.from_batches(counted, schema).group_by(["lang", "gram"], False)
-            yield from by_gram.aggregate([("n", "sum")]).rename_columns(schema.names).to_batches()
+                counted.append(pa.table({"lang": languages, "gram": grams, "n": counts}))
+            by_gram = pa.concat_tables(counted).group_by(["lang", "gram"], use_threads=False)
+            yield [column.combine_chunks() for column in by_gram.aggregate([("n", "sum")]).columns]
 
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
-    totals = labelled.mapInArrow(count, columns).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = map_batches(labelled, count, "lang string, gram bigint, n bigint")
+    totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     ranked = top_rows(totals, ["lang"], [F.desc("n"), "gram"], size).drop("n")
     fetched = fetch_if_small(ranked, MAX_LANGUAGES * size)
     if fetched is None:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm import batches
-from newsloom.llm.corpus import MAX_BROADCAST_BYTES, arrow_schema, store
+from newsloom.llm.corpus import MAX_BROADCAST_BYTES, map_batches, store
 from newsloom.operators.joins import Lookup
 
 # Given one member of a tile and some others, says which of the others are similar to it.
@@ -86,21 +86,20 @@ def _remaining_tiles(members: DataFrame, share_of_block: Column) -> DataFrame:
 
 def _link_tiles(tiled: DataFrame, comparison: Callable[[pa.Array], Comparison]) -> DataFrame:
     """The members of each tile that get a new root there. Those that do not wait go first."""
-    schema = arrow_schema(_LINKS)
 
-    def link(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches.whole_groups(rows, "tile_id"):
             known, payloads = batch["root"].to_numpy(), batch["payload"]
             roots = known.copy()
             for first, end in pairwise(batches.group_bounds(batch["tile_id"].to_numpy()).tolist()):
                 _unite(roots[first:end], functools.partial(comparison, payloads[first:end]))
-            linked = batches.record_batch(schema, batch["group_id"], batch["node"], roots)
-            yield linked.filter(roots != known)
+            moved = roots != known
+            yield batch["group_id"].filter(moved), batch["node"].filter(moved), roots[moved]
 
     tile_id = F.xxhash64("group_id", "tile").alias("tile_id")
     tiles = tiled.select(tile_id, "group_id", "node", "root", "waits", "payload")
     ordered = tiles.repartition("tile_id").sortWithinPartitions("tile_id", "waits", "node")
-    return ordered.mapInArrow(link, _LINKS)
+    return map_batches(ordered, link, _LINKS)
 
 
 def _unite(roots: np.ndarray, prepare: Callable[[], Comparison]) -> None:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm import batches
-from newsloom.llm.corpus import ROW_KEY, arrow_schema, attach, row_key, store, with_computed
+from newsloom.llm.corpus import ROW_KEY, attach, map_batches, row_key, store, with_computed
 from newsloom.llm.suffix_array import common_prefixes, sort_suffixes
 from newsloom.llm.words import eight_bytes, hash_windows
 
@@ -93,27 +93,24 @@ class SuffixDedup:
     def _candidates(self, texts: DataFrame) -> DataFrame:
         """The pieces that may hold a repeat, with the number of shards that their anchor needs."""
         counts = "anchor bigint, n_pieces int, n_windows int"
-        count_schema, piece_schema = arrow_schema(counts), arrow_schema(_PIECES)
 
-        def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def count(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for _, pieces in self._cut_all(rows):
-                yield batches.record_batch(count_schema, pieces.anchors, *pieces.tallies())
+                yield pieces.anchors, *pieces.tallies()
 
-        def describe(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def describe(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for part, pieces in self._cut_all(rows):
                 owners = part["row_key"].take(pieces.text_no)
-                columns = pieces.anchors, pieces.digests(), owners, pieces.starts, pieces.sizes
-                yield batches.record_batch(piece_schema, *columns)
+                yield pieces.anchors, pieces.digests(), owners, pieces.starts, pieces.sizes
 
         n_bytes = F.sum(F.col("n_windows") + self.width)
         anchors = (
-            texts.select("bytes")
-            .mapInArrow(count, counts)
+            map_batches(texts.select("bytes"), count, counts)
             .groupBy("anchor")
             .agg(F.sum("n_pieces").alias("n"), F.ceil(n_bytes / self.shard_bytes).alias("n_shards"))
         )
         repeated = store(anchors.where(F.col("n") > 1).drop("n"))
-        return texts.mapInArrow(describe, _PIECES).join(repeated, "anchor")
+        return map_batches(texts, describe, _PIECES).join(repeated, "anchor")
 
     def _cut_all(self, rows: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in rows:
@@ -142,27 +139,21 @@ class SuffixDedup:
         return fetched.withColumn("shard_id", shard_id)
 
     def _search_shards(self, pieces: DataFrame) -> DataFrame:
-        schema = arrow_schema(_FINDINGS)
-
-        def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def search(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for batch in batches.whole_groups(rows, "shard_id"):
                 groups = batches.group_bounds(batch["shard_id"].to_numpy())
                 n_bytes = np.diff(batches.byte_parts(batch["bytes"])[1][groups])
                 for some in batches.portions(n_bytes, self.shard_bytes):
                     shard = _Shard(batch[groups[some.start] : groups[some.stop]], self.width)
-                    for columns in shard.marks(), shard.runs():
-                        n_rows = len(columns["anchor"])
-                        filled = (columns.get(name, pa.nulls(n_rows)) for name in schema.names)
-                        yield batches.record_batch(schema, *filled)
+                    yield shard.marks()
+                    yield shard.runs()
 
         # A repeated row delivers its pieces once per repetition, but they were counted before.
         dealt = pieces.repartition("shard_id").dropDuplicates(["shard_id", "digest"])
-        return dealt.sortWithinPartitions("shard_id", "digest").mapInArrow(search, _FINDINGS)
+        return map_batches(dealt.sortWithinPartitions("shard_id", "digest"), search, _FINDINGS)
 
     def _merge_runs(self, runs: DataFrame) -> DataFrame:
-        schema = arrow_schema(_MARKS)
-
-        def merge(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def merge(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for batch in batches.whole_groups(rows, "range_id"):
                 held = [np.frombuffer(run, _RUN_ENTRY) for run in batch["run"].to_pylist()]
                 groups = batches.group_bounds(batch["range_id"].to_numpy())
@@ -171,11 +162,11 @@ class SuffixDedup:
                 entries = np.concatenate(found)
                 firsts = entries["offset"].astype(np.int32)
                 digests = np.ascontiguousarray(entries["digest"])
-                yield batches.record_batch(schema, anchors, digests, firsts, firsts + self.width)
+                yield anchors, digests, firsts, firsts + self.width
 
         range_id = F.xxhash64("anchor", "range_id").alias("range_id")
         dealt = runs.select("anchor", range_id, "run").repartition("range_id")
-        return dealt.sortWithinPartitions("range_id").mapInArrow(merge, _MARKS)
+        return map_batches(dealt.sortWithinPartitions("range_id"), merge, _MARKS)
 
 
 def _text_bytes() -> Column:
@@ -263,7 +254,7 @@ class _Pieces:
 
 
 class _Shard:
-    """The classes of equal windows among some pieces."""
+    """The classes of equal windows among some pieces. Results are columns of `_FINDINGS`."""
 
     def __init__(self, pieces: pa.RecordBatch, width: int) -> None:
         self._pieces, self._width = pieces, width
@@ -276,16 +267,17 @@ class _Shard:
         self._piece, self._offset = batches.expand(n_windows)
         self._class = class_by_rank[ranks[firsts[self._piece] + self._offset]]
 
-    def marks(self) -> dict:
+    def marks(self) -> tuple:
         """The spans of windows that this shard alone shows to be repeated."""
         copies = self._pieces["n_copies"].to_numpy()[self._piece]
         repeats = np.bincount(self._class, copies)[self._class] > 1
         starts = self._piece[repeats] << 32 | self._offset[repeats]
         starts, ends = batches.merge_spans(starts, starts + self._width)
-        marked = {name: self._pieces[name].take(starts >> 32) for name in ("anchor", "digest")}
-        return marked | {"first": starts % 2**32, "end": ends % 2**32}
+        marked = [self._pieces[name].take(starts >> 32) for name in ("anchor", "digest")]
+        nulls = pa.nulls(len(starts))
+        return *marked, starts % 2**32, ends % 2**32, nulls, nulls
 
-    def runs(self) -> dict:
+    def runs(self) -> tuple:
         """For the anchors that other shards have too: one window per class, in sorted runs."""
         anchors, n_shards = (self._pieces[name].to_numpy() for name in ("anchor", "n_shards"))
         shared = np.flatnonzero(n_shards[self._piece] > 1)
@@ -304,7 +296,8 @@ class _Shard:
         firsts = np.flatnonzero(batches.is_first(anchors) | batches.is_first(range_no))
         bounds = np.append(firsts, len(order)) * _RUN_ENTRY.itemsize
         runs = batches.binaries(bounds, entries[order].view(np.uint8))
-        return {"anchor": anchors[firsts], "range_id": range_no[firsts], "run": runs}
+        nulls = pa.nulls(len(runs))
+        return anchors[firsts], nulls, nulls, nulls, range_no[firsts], runs
 
 
 def _in_several(runs: list[np.ndarray]) -> np.ndarray:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm import batches
-from newsloom.llm.corpus import arrow_schema, attach, store, unused_name, whole_text, with_computed
+from newsloom.llm.corpus import attach, map_batches, store, unused_name, whole_text, with_computed
 from newsloom.llm.page_tokens import TEXT_BLOCKS, Block, Text, TokenizedPage, prose_of
 
 # A token is frequent if this share of the host's pages has it, and two at least.
@@ -51,18 +51,16 @@ def deduce_templates(pages: DataFrame, min_support: float = MIN_SUPPORT) -> Data
     A template lists the tokens of its classes, larger classes first and each in its usual order,
     with token, parent, class_id, is_text and the mean prose below the token.
     """
-    schema = arrow_schema(_TOKEN_COUNTS)
 
-    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(rows: Iterator[pa.RecordBatch]) -> Iterator:
         tag_cache = {}
         for batch in rows:
             for part in batches.slices(batch, batch["html"], _SLICE_BYTES):
-                yield batches.record_batch(schema, *_count_tokens(part, tag_cache))
+                yield _count_tokens(part, tag_cache)
 
     located = pages.select(host_of().alias("host"), whole_text("html").alias("html"))
-    counted = located.where((F.col("host") != "") & (F.col("html") != "")).mapInArrow(
-        count, _TOKEN_COUNTS
-    )
+    located = located.where((F.col("host") != "") & (F.col("html") != ""))
+    counted = map_batches(located, count, _TOKEN_COUNTS)
     sums = [F.sum(name).alias(name) for name in ("n_pages", "vector", "place", "prose")]
     totals = counted.groupBy("host", "token", "parent", "is_text").agg(*sums)
     shared = store(totals.where(F.col("n_pages") > 1))
