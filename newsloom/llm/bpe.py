@@ -34,9 +34,9 @@ CHAR_TO_BYTE = {char: byte for byte, char in BYTE_TO_CHAR.items()}
 
 # First bytes of characters that are certainly no white space.
 _STARTS_VISIBLE = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2**20
 _WORDS_PER_CALL = 1024
-_MAX_REMEMBERED_BYTES = 32 * 2**20
+_MAX_REMEMBERED_BYTES = 12 * 2**20
 
 _IDS = "token_ids array<int>"
 _OFFSETS = "token_starts array<int>, token_ends array<int>"
