@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from newsloom.llm.batches import SLICE_BYTES, record_batch, slices
 from newsloom.operators.joins import Lookup
-from newsloom.runtime import new_work_folder
+from newsloom.runtime import materialize, new_work_folder
 from newsloom.sources.tables import write_and_read
 
 CORPUS_TABLES = {
@@ -21,6 +21,8 @@ CORPUS_TABLES = {
 }
 ROW_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 MAX_BROADCAST_BYTES = 16 * 2**20
+# A key is crowded only with more than one in so many rows, so there are fewer such keys than this.
+MAX_CROWDED_KEYS = 2**18
 
 # A batch is held several times outside the heap on its way to Python. Spark's default is 64 MB.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
@@ -121,8 +123,42 @@ def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
 
     The results are measured. While they are small, the texts in `rows` are not shuffled.
     """
+    return _attach(rows, key, Lookup(results, MAX_BROADCAST_BYTES))
+
+
+def attach_shared(rows: DataFrame, key: Column, results: DataFrame, part_rows: int) -> DataFrame:
+    """`attach` for a key that any share of the rows may have, such as a host.
+
+    If the rows must be shuffled, those of a crowded key are dealt into parts of about `part_rows`,
+    and each part gets a copy of the key's result. A row's part follows from its content, so a task
+    that is run again deals its rows as before.
+    """
+    lookup = Lookup(results, MAX_BROADCAST_BYTES)
+    if lookup.is_broadcast:
+        return _attach(rows, key, lookup)
+
     key_name, *values = results.columns
+    held, hashed, part = (unused_name(rows, name) for name in ("_key", "_hash", "_part"))
+    part_rows = max(part_rows, rows.count() / MAX_CROWDED_KEYS)
+    sizes = rows.groupBy(F.xxhash64(key).alias(hashed)).agg(
+        F.ceil(F.count("*") / part_rows).alias(part)
+    )
+    crowded = F.broadcast(materialize(sizes.where(F.col(part) > 1)))
+    n_parts = F.coalesce(part, F.lit(1))
+
+    def in_parts(keyed: DataFrame, number: Column) -> DataFrame:
+        sized = keyed.withColumn(hashed, F.xxhash64(held)).join(crowded, hashed, "left")
+        return sized.withColumn(part, number).drop(hashed)
+
+    lot = F.xxhash64(F.struct("*").cast("string"))
+    dealt = in_parts(rows.withColumn(held, key).drop(*values), F.pmod(lot, n_parts))
+    every_part = F.explode(F.sequence(F.lit(0), n_parts - 1))
+    copies = in_parts(lookup.table.withColumnRenamed(key_name, held), every_part)
+    return dealt.join(copies.hint("merge"), [held, part], "left").drop(held, part)
+
+
+def _attach(rows: DataFrame, key: Column, lookup: Lookup) -> DataFrame:
+    key_name, *values = lookup.table.columns
     held = unused_name(rows, "_key")
     keyed = rows.withColumn(held, key).drop(*values)
-    lookup = Lookup(results, MAX_BROADCAST_BYTES)
     return lookup.attach(keyed, held, "left", **{key_name: held}).drop(held)

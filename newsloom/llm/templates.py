@@ -23,7 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm import batches
-from newsloom.llm.corpus import attach, map_batches, store, unused_name, whole_text, with_computed
+from newsloom.llm.corpus import (
+    attach_shared,
+    map_batches,
+    store,
+    unused_name,
+    whole_text,
+    with_computed,
+)
 from newsloom.llm.page_tokens import TEXT_BLOCKS, Block, Text, TokenizedPage, prose_of
 
 # A token is frequent if this share of the host's pages has it, and two at least.
@@ -32,6 +39,9 @@ MIN_SUPPORT = 0.25
 MIN_TEXT_PAGES = 5
 # The search for the article descends into a block that has this share of the prose around it.
 DOMINANT_SHARE = 0.7
+# Where a host's pages or tokens must be shuffled, about so many of them stay together.
+PART_PAGES = 1_000
+PART_TOKENS = 500_000
 
 _SLICE_BYTES = 4 * 2**20
 _WHOLE_PAGE = 0
@@ -67,7 +77,7 @@ def deduce_templates(pages: DataFrame, min_support: float = MIN_SUPPORT) -> Data
 
     is_host = F.col("token") == _WHOLE_PAGE
     hosts = shared.where(is_host).select("host", F.col("n_pages").alias("host_pages"))
-    frequent = attach(shared.where(~is_host), F.col("host"), hosts).where(
+    frequent = attach_shared(shared.where(~is_host), F.col("host"), hosts, PART_TOKENS).where(
         (F.col("n_pages") >= min_support * F.col("host_pages"))
         & (~F.col("is_text") | (F.col("n_pages") >= MIN_TEXT_PAGES))
     )
@@ -113,7 +123,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
         return extract
 
-    matched = attach(pages, host_of(), packed)
+    matched = attach_shared(pages, host_of(), packed, PART_PAGES)
     return with_computed(matched, page, "text string", load_kernel).drop(held)
 
 
