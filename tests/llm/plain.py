@@ -7,6 +7,8 @@ import re
 import string
 from collections import Counter, defaultdict
 
+import numpy as np
+
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -123,3 +125,62 @@ def duplicate_classes(texts: dict[int, str | None], threshold: float = 0.8) -> d
             united = classes[a] | classes[b]
             classes.update(dict.fromkeys(united, united))
     return {doc_id: min(members) for doc_id, members in classes.items()}
+
+
+def merkle_leaf(doc: dict) -> str:
+    values = [doc[name] for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    return sha256("".join("-" if x is None else f"{len(str(x).encode())}:{x}" for x in values))
+
+
+def merkle_tree(nodes: list[str], arity: int) -> tuple[str, list[list[dict]]]:
+    """The root and each node's proof, with all levels in memory."""
+    proofs, places = [[] for _ in nodes], range(len(nodes))
+    while len(nodes) > 1:
+        runs = [nodes[at : at + arity] for at in range(0, len(nodes), arity)]
+        for proof, place in zip(proofs, places):
+            run, at = runs[place // arity], place % arity
+            proof.append({"left": run[:at], "right": run[at + 1 :]})
+        nodes, places = [sha256("".join(run)) for run in runs], [at // arity for at in places]
+    return nodes[0], proofs
+
+
+def merkle_proofs(docs: list[dict], arity: int = 8) -> list[dict]:
+    """Each document with its leaf, subroot, root and proof."""
+    by_lang = {}
+    for doc in docs:
+        by_lang.setdefault(doc["lang"], []).append({**doc, "leaf": merkle_leaf(doc)})
+    langs = sorted(by_lang, key=lambda lang: (lang is not None, (lang or "").encode()))
+    groups = [by_lang[lang] for lang in langs]
+    for group in groups:
+        group.sort(key=lambda doc: (doc["doc_id"] is not None, doc["doc_id"] or 0, doc["leaf"]))
+    trees = [merkle_tree([doc["leaf"] for doc in group], arity) for group in groups]
+    root, upper = merkle_tree([subroot for subroot, _ in trees], arity)
+    return [
+        {**doc, "subroot": subroot, "root": root, "proof": lower + above}
+        for group, (subroot, proofs), above in zip(groups, trees, upper)
+        for doc, lower in zip(group, proofs)
+    ]
+
+
+def merkle_fold(node: str, proof: list[dict]) -> str:
+    for step in proof:
+        node = sha256("".join([*step["left"], node, *step["right"]]))
+    return node
+
+
+def periodic_runs(words: list, min_words: int = 6, min_repeats: int = 4) -> list[tuple]:
+    """start, length and period of each run, by trying every period at every word."""
+    numbers = np.unique(np.array(words, object), return_inverse=True)[1]
+    periods = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        marks = (numbers[period:] == numbers[:-period]).tobytes()
+        fewest = max(min_words, min_repeats * period) - period
+        for match in re.finditer(b"\x01+", marks):
+            if len(match[0]) >= fewest:
+                periods.setdefault((match.start(), len(match[0]) + period), period)
+    return sorted(((*span, period) for span, period in periods.items()), key=lambda run: run[::2])
+
+
+def collapsed(words: list[str], runs: list[tuple]) -> str:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
