@@ -18,6 +18,7 @@ CORPUS_TABLES = {
     "benchmark": "item_id bigint, text string",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
+    "embeddings": "vec_id bigint, embedding array<float>",
 }
 ROW_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 MAX_BROADCAST_BYTES = 16 * 2**20
