@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from newsloom.llm import bpe, language_id, quality, toxicity
 from newsloom.llm.corpus import read_table
 from newsloom.llm.decontamination import PositionalIndex, contamination
+from newsloom.llm.merkle import MerkleManifest
 from newsloom.llm.near_dedup import NearDedup
+from newsloom.llm.neighbours import VectorIndex
+from newsloom.llm.periodic_runs import PeriodicRuns
 from newsloom.llm.pseudonyms import pseudonymize
 from newsloom.llm.secret_scan import BASE_KINDS, SecretScan
 from newsloom.llm.suffix_dedup import SuffixDedup
@@ -123,6 +126,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def inclusion_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its digest, and the siblings that lead from there to the corpus's root."""
+    return MerkleManifest.build(read_table(spark, data_dir, "documents")).prove()
+
+
+def collapsed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: where it repeats the same words over and over, and its text without that."""
+    collapsed = PeriodicRuns().collapse(_documents(spark, data_dir))
+    return collapsed.select("doc_id", "n_words", "runs", "collapsed")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 100: its ten nearest among all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
