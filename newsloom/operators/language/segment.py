@@ -73,6 +73,13 @@ class Segmenter:
         """Add `output`, the tokens of `text`; null for a blank text unless `split_blank`."""
         return self._find_all(docs, text, {output: _WHOLE_TOKEN}, split_blank)
 
+    def segment_with_terms(
+        self, docs: DataFrame, text: str, output: str, terms: str, split_blank: bool = False
+    ) -> DataFrame:
+        """Add the word list's tokens as `output`, and as `terms` with "" for each that is none."""
+        groups = {output: _WHOLE_TOKEN, terms: _TOKEN_IF_TERM}
+        return self._find_all(docs, text, groups, split_blank)
+
     def token_rows(self, docs: DataFrame, key: Sequence[str], text: str = "body") -> DataFrame:
         """One row per token of `text`: `key`, pos, token."""
         tokens = F.posexplode(computed_once("tokens")).alias("pos", "token")
@@ -80,9 +87,8 @@ class Segmenter:
 
     def flagged_token_rows(self, docs: DataFrame, key: Sequence[str]) -> DataFrame:
         """`token_rows` of the body with in_lexicon: whether the token was cut out as a term."""
-        groups = {"token": _WHOLE_TOKEN, "term": _TOKEN_IF_TERM}
         return (
-            self._find_all(docs, "body", groups, split_blank=False)
+            self.segment_with_terms(docs, "body", "token", "term")
             .select(*key, F.posexplode(F.arrays_zip("token", "term")).alias("pos", "match"))
             .select(*key, "pos", "match.token", (F.col("match.term") != "").alias("in_lexicon"))
         )

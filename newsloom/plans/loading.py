@@ -5,13 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.operators.language.annotate import Annotator, unpack_labels
+from newsloom.operators.language.boundaries import SPELLINGS, BoundarySegmenter
 from newsloom.operators.language.network import NetworkTaggers, WindowNetwork
 from newsloom.operators.language.segment import Segmenter
 from newsloom.operators.language.tagging import LinearTaggers, MixedTaggers, Taggers
 from newsloom.operators.records import VERSION_ORDER, article_records, current_articles
 from newsloom.runtime import concurrently
 from newsloom.schemas import TASKS
-from newsloom.sources.files import require_path
+from newsloom.sources.files import Folder, require_path
 from newsloom.sources.lexicon import lexicon_terms, listed_terms, read_word_list
 from newsloom.sources.tables import Tables
 from newsloom.sources.taggers import TaggerTables
@@ -27,6 +28,19 @@ def load_segmenter(tables: Tables) -> Segmenter:
     return Segmenter(listed_terms(tables.read("lexicon_lines")))
 
 
+def load_trained_segmenter(spark: SparkSession, folder: str) -> Segmenter:
+    """The word list in `folder`, or the word list and boundary model in two subfolders of it."""
+
+    def read(path: str, columns: str) -> DataFrame:
+        require_path(spark, f"{path}/_SUCCESS", "a complete segmenter")
+        return spark.read.schema(columns).parquet(path)
+
+    if not Folder(spark, folder).exists("spellings"):
+        return Segmenter(read(folder, "term string"))
+    terms = read(f"{folder}/terms", "term string")
+    return BoundarySegmenter(terms, read(f"{folder}/spellings", SPELLINGS))
+
+
 def model_folders(root: str, names: Sequence[str] = (SEGMENTER, *TASKS)) -> dict[str, str]:
     """One folder per model below `root`, as training writes them."""
     return {name: f"{root}/{name}" for name in names}
@@ -47,8 +61,7 @@ def load_annotator(
 
     def segmenter() -> Segmenter:
         if SEGMENTER in folders:
-            require_path(spark, f"{folders[SEGMENTER]}/_SUCCESS", "a complete segmenter")
-            return Segmenter(spark.read.schema("term string").parquet(folders[SEGMENTER]))
+            return load_trained_segmenter(spark, folders[SEGMENTER])
         return Segmenter(read_word_list(spark, word_list)) if word_list else load_segmenter(tables)
 
     def taggers() -> Taggers:
