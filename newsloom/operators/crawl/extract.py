@@ -50,10 +50,10 @@ def read_requested(
     """One row per capture_id and layout in `requests`, with what that page says as a `kind`.
 
     The request decides how a page is read, whatever site and kind it was captured under. No other
-    capture is parsed.
+    capture is parsed, and however many are requested, hardly any other is shuffled.
     """
-    wanted = Lookup(requests.select(*READING_KEY).dropna().distinct())
-    pages = wanted.attach(captures, "capture_id").withColumn("kind", F.lit(kind))
+    wanted = Lookup(requests.select(*READING_KEY).dropna().distinct(), MAX_BROADCAST_BYTES)
+    pages = wanted.attach_sparse(captures, ["capture_id"]).withColumn("kind", F.lit(kind))
     if is_narrow(captures):
         pages = on_all_cores(pages)
     said = ["links"] if kind == LISTING else ["missing", *RECORD_FIELDS]

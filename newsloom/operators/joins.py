@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from newsloom.operators.bloom import BloomFilter
 from newsloom.runtime import materialize, total_bytes
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -49,6 +50,18 @@ class Lookup:
         strategy = "broadcast" if self.is_broadcast else "merge"
         return rows.join(self.table.withColumnsRenamed(renamed).hint(strategy), key, how)
 
+    def attach_sparse(self, rows: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+        """`attach` for heavy rows of which many have no partner: inner, left_semi or left_anti.
+
+        If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead,
+        and only the rows that pass it are shuffled.
+        """
+        if self.is_broadcast:
+            return self.attach(rows, key, how)
+        sieve = BloomFilter(self.table.select(key), self.table.count())
+        joined = self.attach(sieve.likely(rows), key, how)
+        return joined.unionByName(sieve.ruled_out(rows)) if how == "left_anti" else joined
+
     def attach_evenly(self, rows: DataFrame, key: str, row_id: str, how: str) -> DataFrame:
         """`attach`, but a shuffle spreads each key over many tasks by `row_id`.
 
