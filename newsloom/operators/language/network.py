@@ -52,7 +52,10 @@ class SequenceModel(Protocol):
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """One hidden layer over the vectors of three adjacent words and the pooled characters."""
+    """One hidden layer over the vectors of some adjacent words and the pooled characters.
+
+    The rows of `hidden_w` tell how many words it reads on either side of a token; at least one.
+    """
 
     labels: Sequence[str]
     char_vecs: np.ndarray
@@ -80,7 +83,7 @@ class WindowNetwork:
         char_size, n_hidden = self.char_vecs.shape[-1], self.hidden_w.shape[-1]
         expected = {
             "char_vecs": (max(CHAR_IDS.values()) + 1, char_size),
-            "hidden_w": (3 * vec_size + char_size, n_hidden),
+            "hidden_w": (len(self._shifts(vec_size)) * vec_size + char_size, n_hidden),
             "output_w": (n_hidden, len(self.labels)),
         }
         for name, shape in expected.items():
@@ -94,15 +97,11 @@ class WindowNetwork:
             np.maximum(pooled, self.char_vecs[column], out=pooled)
 
         # The hidden layer is linear in its input's parts, so each is multiplied per distinct token.
-        for_previous, for_own, for_next, for_chars = np.split(
-            self.hidden_w, [size, 2 * size, 3 * size]
-        )
+        shifts = self._shifts(size)
+        *for_words, for_chars = np.split(self.hidden_w, size * np.arange(1, len(shifts) + 1))
         beyond_ends = np.pad(inputs.word_vecs, ((0, 1), (0, 0)))
-        parts = {
-            -1: beyond_ends @ for_previous,
-            0: inputs.word_vecs @ for_own + pooled @ for_chars,
-            1: beyond_ends @ for_next,
-        }
+        parts = {shift: beyond_ends @ weights for shift, weights in zip(shifts, for_words)}
+        parts[0][:-1] += pooled @ for_chars
         probabilities = np.empty((len(tokens.codes), len(self.labels)))
         for chunk in tokens.chunks():
             hidden = sum(part[tokens.neighbours(shift)[chunk]] for shift, part in parts.items())
@@ -111,6 +110,11 @@ class WindowNetwork:
             probabilities[chunk] = odds / odds.sum(axis=1, keepdims=True)
         return probabilities
 
+    def _shifts(self, vec_size: int) -> range:
+        n_words = (len(self.hidden_w) - self.char_vecs.shape[-1]) // max(vec_size, 1)
+        reach = max(n_words // 2, 1)
+        return range(-reach, reach + 1)
+
 
 class NetworkTaggers(Taggers):
     """The caller's `models` by task, checked against their entries in `vocab`.
@@ -150,6 +154,9 @@ class NetworkTaggers(Taggers):
         """The probability of each token's label in a tagged row."""
         return F.col(self._column(task))["probabilities"]
 
+    def token_details(self, task: str) -> list[Column]:
+        return [self.probabilities(task).alias("probability")]
+
     def _column(self, task: str) -> str:
         return f"scored_{self.tasks.index(task)}"
 

@@ -47,11 +47,16 @@ class Taggers(ABC):
         outside = [number for number, name in enumerate(self.label_names[task]) if name == OUTSIDE]
         return runs(self.label_nos(task), lambda number: ~number.isin(outside))
 
+    def token_details(self, task: str) -> list[Column]:
+        """What else these taggers tell of each token of a tagged row, as named lists."""
+        return []
+
     def labelled_tokens(self, docs: DataFrame, key: Sequence[str]) -> DataFrame:
-        """One row per token and task: `key`, task, pos, token, label."""
+        """One row per token and task: `key`, task, pos, token, label and any `token_details`."""
 
         def of_task(task: str) -> Column:
-            pairs = F.arrays_zip(F.col("tokens").alias("token"), self.labels(task).alias("label"))
+            labelled = F.col("tokens").alias("token"), self.labels(task).alias("label")
+            pairs = F.arrays_zip(*labelled, *self.token_details(task))
             return F.struct(F.lit(task).alias("task"), pairs.alias("pairs"))
 
         return (
@@ -62,6 +67,22 @@ class Taggers(ABC):
         )
 
 
+class Decided(Taggers):
+    """Stands in for costly `taggers` on rows that they have tagged already."""
+
+    def __init__(self, taggers: Taggers) -> None:
+        self._taggers, self.label_names = taggers, taggers.label_names
+
+    def tag(self, docs: DataFrame) -> DataFrame:
+        return docs
+
+    def label_nos(self, task: str) -> Column:
+        return self._taggers.label_nos(task)
+
+    def token_details(self, task: str) -> list[Column]:
+        return self._taggers.token_details(task)
+
+
 class MixedTaggers(Taggers):
     """Each task by the taggers given for it: linear ones for some, say, and networks for others."""
 
