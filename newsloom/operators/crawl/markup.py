@@ -36,8 +36,8 @@ _FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split
 _FORMATTING_SCOPES = _SCOPES - {"button", "table"}
 _TABLE_FRAME = _SECTIONS | {"table", "tr"}
 _FITS_TABLE_FRAME = {*_TABLE_PARENTS, "col", "form", "script", "style", "template"}
-# Beyond so many unclosed formatting tags, the oldest that is no link is not reopened any more.
-_MAX_REOPENED = 12
+# Of unclosed formatting tags with one name and the same attributes, only the last so many reopen.
+_MAX_ALIKE = 3
 
 # Tag -> (the open elements that it ends, the elements that stop the search for them).
 _ENDED_BY_START = {
@@ -80,6 +80,7 @@ class Element:
     parent: Element | None
     start: int = 0
     end: int = 0
+    look: tuple = ()  # A formatting element's name and attributes.
 
     def attribute(self, wanted: str) -> str | None:
         for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self.tag_body):
@@ -209,9 +210,10 @@ class _Tree:
         if is_empty:
             self._close_from(len(self._stack) - 1)
         elif name in _FORMATTING:
+            element.look = name, {(x.lower(), "".join(v)) for x, *v in _ATTRIBUTE.findall(tag_body)}
             self._formatting[-1][element] = True
-            if len(self._formatting[-1]) > _MAX_REOPENED:
-                del self._formatting[-1][next(e for e in self._formatting[-1] if e.name != "a")]
+            for oldest in [e for e in self._formatting[-1] if e.look == element.look][:-_MAX_ALIKE]:
+                del self._formatting[-1][oldest]
 
     def _end_tag(self, name: str) -> None:
         if name in _FORMATTING and self._end_formatting(name):
