@@ -1,5 +1,6 @@
 """Small folder operations on whichever file system Spark reads: local, HDFS or an object store."""
 
+import contextlib
 import time
 import uuid
 
@@ -19,6 +20,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._resolve("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme."""
+        return self._file_system.makeQualified(self._resolve("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._file_system.exists(self._resolve(name))
 
@@ -28,6 +34,11 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted(status.getPath().toString().split("/")[-depth:] for status in found)
 
+    def last(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob `pattern`."""
+        found = self._file_system.globStatus(self._resolve(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
     def partition_values(self, column: str) -> list[str]:
         """The values of the entries named `column=value`."""
         return [name.removeprefix(f"{column}=") for (name,) in self.find(f"{column}=*")]
@@ -35,6 +46,26 @@ class Folder:
     def touch(self, name: str) -> None:
         self._file_system.create(self._resolve(name), True).close()
 
+    def read_text(self, name: str) -> str:
+        with contextlib.closing(self._file_system.open(self._resolve(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create(self, name: str, text: str) -> bool:
+        """Let a file appear whole, by a rename. False if the name is taken.
+
+        HDFS refuses that rename for all but one of several writers. Local disks and object stores
+        leave a moment in which two can both succeed.
+        """
+        hidden = f"_{unique_name()}"
+        with contextlib.closing(self._file_system.create(self._resolve(hidden))) as stream:
+            stream.write(text.encode())
+        if self.exists(name):
+            return False
+        is_renamed = self._file_system.rename(self._resolve(hidden), self._resolve(name))
+        if not (is_renamed or self.exists(name)):
+            raise OSError(f"cannot create {name} in {self.path}")
+        return is_renamed
+
     def move(self, name: str, new_name: str) -> None:
         target = self._resolve(new_name)
         self._file_system.mkdirs(target.getParent())
