@@ -4,12 +4,20 @@ A document's id depends only on its url, so loading the files again, or loading
 version of an article, replaces the document instead of adding a copy.
 """
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from newsloom.runtime import no_rows
 from newsloom.schemas import ENTITY_KINDS
 
 DEFAULT_INDEX = "raws"
+# A search server takes one file per request, and limits the size of a request.
+MAX_FILE_BYTES = 1_000_000
 
 # The documents' keys, each with its column and its type.
 ARTICLE_KEYS = {
@@ -29,8 +37,10 @@ ANNOTATED_KEYS = {
     **{f"NER_{kind}": (f"ner_{kind}", "array<string>") for kind in ENTITY_KINDS},
 }
 
-# Quotes inside JSON strings are escaped, so this text can only begin an action line.
-_ACTION_START = '{"index":'
+# Quotes inside JSON strings are escaped, so these texts can only begin an action line.
+_INDEX_START, _DELETE_START = '{"index":', '{"delete":'
+_ENTRIES = """value string, action string, index_name string, doc_key string, file_name string,
+    file_bytes bigint"""
 
 Keys = dict[str, tuple[str, str]]
 
@@ -47,29 +57,90 @@ def annotated_entry(index: str = DEFAULT_INDEX) -> Column:
     return _entry(index, values)
 
 
+def delete_entry(index: str = DEFAULT_INDEX) -> Column:
+    """The one line that removes the document of a row's url."""
+    return _action("delete", index).alias("value")
+
+
+def doc_key() -> Column:
+    """The id of the document of a row's url."""
+    return F.sha2("url", 256)
+
+
+def _action(name: str, index: str) -> Column:
+    target = F.struct(F.lit(index).alias("_index"), doc_key().alias("_id"))
+    return F.to_json(F.struct(target.alias(name)))
+
+
 def _entry(index: str, values: dict[str, Column]) -> Column:
-    target = F.struct(F.lit(index).alias("_index"), F.sha2("url", 256).alias("_id"))
     document = F.struct(*[value.alias(key) for key, value in values.items()])
-    lines = (
-        F.to_json(F.struct(target.alias("index"))),
-        F.to_json(document, {"ignoreNullFields": "false"}),
-    )
+    lines = _action("index", index), F.to_json(document, {"ignoreNullFields": "false"})
     return F.concat_ws("\n", *lines).alias("value")
 
 
-def read_bulk_files(spark: SparkSession, path: str, keys: Keys = ARTICLE_KEYS) -> DataFrame:
-    """One row per document: index_name, doc_key and the columns of `keys`.
+def write_packed(entries: DataFrame, path: str, max_bytes: int = MAX_FILE_BYTES) -> None:
+    """Fill files of at most `max_bytes` with `entries`. A larger entry gets a file of its own.
 
-    Files are cut at the action lines rather than at line ends, so large files still split.
+    Each task packs its own rows in turn, so nothing is shuffled, and only sizes go to Python.
     """
-    entries = spark.read.text(path, lineSep=_ACTION_START).where(F.col("value") != "")
-    action = F.concat(F.lit(_ACTION_START), F.substring_index("value", "\n", 1))
-    document_type = ", ".join(f"{key} {data_type}" for key, (_, data_type) in keys.items())
-    return entries.select(
-        F.from_json(action, "index struct<_index: string, _id: string>").alias("action"),
-        F.from_json(F.substring_index("value", "\n", -2), document_type).alias("document"),
-    ).select(
-        F.col("action.index._index").alias("index_name"),
-        F.col("action.index._id").alias("doc_key"),
-        *[F.col(f"document.{key}").alias(column) for key, (column, _) in keys.items()],
+
+    @F.arrow_udf("int")
+    def file_numbers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        number, room = -1, 0
+        for sizes in batches:
+            numbers = []
+            for size in sizes.to_pylist():
+                if size > room:
+                    number, room = number + 1, max_bytes
+                room -= size
+                numbers.append(number)
+            yield pa.array(numbers, pa.int32())
+
+    file_no = file_numbers.asNondeterministic()(F.octet_length("value") + 1)
+    entries.withColumn("file_no", file_no).write.partitionBy("file_no").text(path)
+
+
+def read_entries(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """One row per action: its lines as value, action, index_name, doc_key, file_name, file_bytes.
+
+    Files are cut at the index actions rather than at line ends, so large files still split.
+    """
+    if not paths:
+        return no_rows(spark, StructType.fromDDL(_ENTRIES))
+    chunks = spark.read.text(paths, lineSep=_INDEX_START, recursiveFileLookup=True)
+    first = F.col("value").startswith(_DELETE_START)
+    lines = F.when(first, F.col("value")).otherwise(F.concat(F.lit(_INDEX_START), "value"))
+    parts = F.split(F.rtrim(lines, F.lit("\n")), f"\n(?={re.escape(_DELETE_START)})")
+    line = F.substring_index("value", "\n", 1)
+    action = F.map_entries(F.from_json(line, "map<string, struct<_index: string, _id: string>>"))
+    return (
+        chunks.where(F.col("value") != "")
+        .select(F.explode(parts).alias("value"), "_metadata.file_path", "_metadata.file_size")
+        .withColumn("action", F.get(action, 0))
+        .select(
+            "value",
+            F.col("action.key").alias("action"),
+            F.col("action.value._index").alias("index_name"),
+            F.col("action.value._id").alias("doc_key"),
+            F.substring_index("file_path", "/", -2).alias("file_name"),
+            F.col("file_size").alias("file_bytes"),
+        )
     )
+
+
+def read_actions(
+    spark: SparkSession, paths: str | list[str], keys: Keys = ARTICLE_KEYS
+) -> DataFrame:
+    """`read_entries` with the columns of `keys` in place of value; they are null for a delete."""
+    document_type = ", ".join(f"{key} {data_type}" for key, (_, data_type) in keys.items())
+    document = F.from_json(F.substring_index("value", "\n", -1), document_type)
+    fields = {column: F.col(f"value.{key}") for key, (column, _) in keys.items()}
+    parsed = read_entries(spark, paths).withColumn("value", document)
+    return parsed.withColumns(fields).drop("value")
+
+
+def read_bulk_files(
+    spark: SparkSession, paths: str | list[str], keys: Keys = ARTICLE_KEYS
+) -> DataFrame:
+    """One row per document of files without deletes: index_name, doc_key and those of `keys`."""
+    return read_actions(spark, paths, keys).drop("action", "file_name", "file_bytes")
