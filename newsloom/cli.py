@@ -14,8 +14,8 @@ from newsloom.operators.crawl.frontier import DAILY_PAGE_RANGES
 from newsloom.operators.language import translate
 from newsloom.operators.language.annotate import Annotator
 from newsloom.operators.records import with_null_text
-from newsloom.plans import annotate, archive, publish, train
-from newsloom.plans.collect import Collector
+from newsloom.plans import annotate, archive, publish, releases, train
+from newsloom.plans.collect import Collector, import_archives
 from newsloom.plans.loading import (
     SEGMENTER,
     load_annotator,
@@ -27,10 +27,12 @@ from newsloom.queries import annotation, collection, insights, text
 from newsloom.queries import archive as archive_reports
 from newsloom.schemas import ENTITY_KINDS, RECORD_FIELDS, TASKS
 from newsloom.session import build_session
-from newsloom.sources.bulk import DEFAULT_INDEX
+from newsloom.sources import legacy, warc
+from newsloom.sources.bulk import DEFAULT_INDEX, MAX_FILE_BYTES
 from newsloom.sources.dated import write_by_day
-from newsloom.sources.loose_files import read_legacy_files, read_page_files
+from newsloom.sources.loose_files import read_page_files
 from newsloom.sources.tables import Tables
+from newsloom.sources.versions import Manifest
 from newsloom.streaming import articles, captures
 
 STREAMS = {
@@ -46,6 +48,8 @@ STREAMS = {
 MODELS = {
     "annotator": train.annotator,
     "segmenter": train.word_segmenter,
+    "boundaries": train.boundary_model,
+    "networks": train.tagger_networks,
     "pos": train.pos_tagger,
     "entities": train.entity_taggers,
     "discourse": train.discourse_splitter,
@@ -65,7 +69,7 @@ REPORTS = {
 
 
 def _collector(tables: Tables, options: argparse.Namespace) -> Collector:
-    return Collector(tables, options.output, options.index, options.configs)
+    return Collector(tables, options.output, options.index, options.configs, options.archives)
 
 
 def _annotator(
@@ -116,7 +120,8 @@ def _annotate(tables: Tables, options: argparse.Namespace) -> None:
 def _daily(tables: Tables, options: argparse.Namespace) -> None:
     """Collect some days and annotate them."""
     annotator, output = _annotator(tables, options), options.output
-    annotate.run_daily_jobs(tables, annotator, output, options.days, options.index, options.configs)
+    inputs = options.configs, options.archives
+    annotate.run_daily_jobs(tables, annotator, output, options.days, options.index, *inputs)
 
 
 def _outline(tables: Tables, options: argparse.Namespace) -> None:
@@ -159,12 +164,36 @@ def _update(tables: Tables, options: argparse.Namespace) -> None:
 def _import_legacy(tables: Tables, options: argparse.Namespace) -> None:
     """Migrate the daily files of the old format."""
     if options.files:
-        files = read_legacy_files(tables.spark, options.files)
+        files = legacy.read_files(tables.spark, options.files)
     else:
         files = tables.read_spread("legacy_snapshots")
     archive.import_legacy_files(files, options.output)
 
 
+def _import_archives(tables: Tables, options: argparse.Namespace) -> None:
+    """Load crawl archives (WARC) into a table of captures."""
+    import_archives(tables.spark, options.paths, options.output)
+
+
+def _export_archives(tables: Tables, options: argparse.Namespace) -> None:
+    """Write the captures as crawl archives (WARC)."""
+    warc.write_archives(tables.read("captures"), f"{options.output}/archives", options.gzip)
+
+
+def _release(tables: Tables, options: argparse.Namespace) -> None:
+    """Publish the archive as a new version, with the changes that the search index needs."""
+    output = f"{options.output}/releases"
+    version = releases.publish(load_records(tables), output, options.index, options.max_file_bytes)
+    print(*version.folders(releases.CHANGES))
+
+
+def _unused(tables: Tables, options: argparse.Namespace) -> None:
+    """List the folders of versions that no longer count, for a retention policy."""
+    for output in options.output, f"{options.output}/releases":
+        for folder in Manifest.load(tables.spark, output).unused_folders():
+            print(folder)
+
+
 def _export(tables: Tables, options: argparse.Namespace) -> None:
     """Write the archive's current articles as search or API documents."""
     current = load_current(tables, *RECORD_FIELDS)
@@ -191,7 +220,10 @@ def _stream(tables: Tables, options: argparse.Namespace) -> None:
 def _train(tables: Tables, options: argparse.Namespace) -> None:
     """Train a model and store it with its scores and predictions."""
     folder = f"{options.output}/models/{options.name}"
-    MODELS[options.name](tables, folder).write.parquet(f"{folder}/predictions")
+    job = MODELS[options.name]
+    if options.name == "networks" and options.vectors:
+        job = functools.partial(job, start_from=tables.spark.read.parquet(options.vectors))
+    job(tables, folder).write.parquet(f"{folder}/predictions")
 
 
 def _report(tables: Tables, options: argparse.Namespace) -> None:
@@ -221,6 +253,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--index", default=DEFAULT_INDEX, help="name of the search index")
     inputs = parser.add_argument_group("inputs that replace tables")
     inputs.add_argument("--configs", help="a JSON file of categories by site, or a folder of them")
+    inputs.add_argument(
+        "--archives", action="append", default=[], help="a WARC file or folder; may be repeated"
+    )
     inputs.add_argument("--word-list", help="a text file with one term per line")
     inputs.add_argument("--models", help="a folder with a subfolder for each of the six models")
     inputs.add_argument(
@@ -259,12 +294,17 @@ def build_parser() -> argparse.ArgumentParser:
     means.add_argument("--phrases", help="lines of a phrase, a tab and its translation")
     migration = add("import-legacy", _import_legacy)
     migration.add_argument("--files", help="read this folder instead of legacy_snapshots")
+    add("import-archives", _import_archives).add_argument("paths", nargs="+", help="or folders")
+    add("export-archives", _export_archives).add_argument("--gzip", action="store_true")
+    add("release", _release).add_argument("--max-file-bytes", type=int, default=MAX_FILE_BYTES)
+    add("unused", _unused)
     export = add("export", _export, ["articles", "annotated", "api"])
     export.add_argument("--null-text", action="store_true", help='articles: "None" for no text')
     stream = add("stream", _stream, list(STREAMS))
     stream.add_argument("inbox", help="folder in which the files land")
     stream.add_argument("--follow", action="store_true", help="keep waiting for new files")
-    add("train", _train, list(MODELS))
+    training = add("train", _train, list(MODELS))
+    training.add_argument("--vectors", help="networks: start from this table of word and vec")
     add("report", _report, list(REPORTS))
     return parser
 

@@ -1,7 +1,7 @@
 """Exact pattern matching of many blocks at once, by the number-theoretic transform.
 
-A block p lies at offset d of a window w if sum((w[d + j] - p[j]) ** 2) is zero. Multiplied out, that
-is two sums of squares less twice a correlation, which one convolution gives for all offsets. It is
+A block p lies at offset d of a window w if sum((w[d + j] - p[j]) ** 2) is zero. Multiplied out,
+that is two sums of squares less twice a correlation, which one convolution gives for all d. It is
 computed modulo primes whose product exceeds the largest possible sum, so there is no rounding, and
 a sum that is zero modulo all of them is zero.
 """

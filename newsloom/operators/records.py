@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.dates import calendar_date, epoch_instant, iso_instant, local_day
 from newsloom.functions.text import digest, strip
 from newsloom.operators.crawl.links import DAY_FILTERED_LAYOUTS, published_on_run_date
-from newsloom.operators.joins import last_row
+from newsloom.operators.joins import Lookup, last_row
 from newsloom.operators.ordering import sort_into_slices
 from newsloom.schemas import RECORD_FIELDS, STRIPPED_FIELDS
 
@@ -51,6 +51,15 @@ def current_articles(records: DataFrame, *more: Column) -> DataFrame:
     return last_row(records, ["url"], VERSION_ORDER, *more)
 
 
+def without_stale(records: DataFrame, sites: DataFrame) -> DataFrame:
+    """Drop the records of day-filtered sites that were not published on their run date."""
+    filtered = sites.where(F.col("layout").isin(*DAY_FILTERED_LAYOUTS))
+    marks = Lookup(filtered.select("site", F.lit(True).alias("is_day_filtered")))
+    marked = marks.attach_evenly(records, "site", "article_id", "left")
+    is_fresh = F.isnull("is_day_filtered") | published_on_run_date()
+    return marked.where(is_fresh).select(records.columns)
+
+
 def same_day_audit(records: DataFrame, sites: DataFrame) -> DataFrame:
     """Per day-filtered site and run_date, how many stored records were really of that day."""
     same_day, same_day_number = published_on_run_date(), published_on_run_date(True)

@@ -9,25 +9,30 @@ from newsloom.runtime import concurrently, materialize
 from newsloom.schemas import RECORD, RECORD_FIELDS
 from newsloom.sources import legacy
 from newsloom.sources.batches import COMPACT_EVERY, BatchedTable
-from newsloom.sources.dated import snapshot_table, write_by_day
+from newsloom.sources.dated import write_by_day
 from newsloom.sources.tables import write_quarantine
+from newsloom.sources.versions import SNAPSHOTS, Draft, Manifest
 
 
-def store_snapshots(records: DataFrame, output: str, days: Days | None = None) -> None:
-    """Write archive records as dated snapshots, replacing only `days` or the days they have.
+def as_snapshots(records: DataFrame) -> DataFrame:
+    """Archive records with their article_id as doc_no, so that they read like the daily job's."""
+    return records.withColumns({"doc_no": F.col("article_id"), "layout": F.expr("string(NULL)")})
 
-    The article_id serves as doc_no, so these snapshots read like those of the daily job.
-    """
+
+def store_snapshots(records: DataFrame, output: str, days: Days | None = None) -> Manifest:
+    """Write archive records as dated snapshots, replacing only `days` or the days they have."""
     if days:
         records = records.where(F.col("run_date").between(days.first, days.last))
-    rows = records.withColumns(
-        {"doc_no": F.col("article_id"), "layout": F.lit(None).cast("string")}
-    )
-    snapshot_table(records.sparkSession, f"{output}/snapshots").write(rows, days)
+    draft = Draft(Manifest.load(records.sparkSession, output))
+    draft.write_days(SNAPSHOTS, as_snapshots(records), days)
+    return draft.commit()
 
 
 def import_legacy_files(files: DataFrame, output: str) -> DataFrame:
-    """Migrate old daily files into a table by run date and return it; quarantine broken ones."""
+    """Migrate old daily files into a table by run date and return it; quarantine broken ones.
+
+    `files` has a row per file like `legacy_snapshots`, or per piece as `legacy.read_files` gives.
+    """
     spark = files.sparkSession
     decoded = materialize(legacy.decode_files(files))
     records = clean_records(legacy.stored_records(decoded)).select(

@@ -7,41 +7,76 @@ Everything is written below one output folder:
     links/          each day's discovered links, as JSON Lines
     pages/          the page that stands for each URL on each day
     quarantine/     unreadable configuration files, pages and links, with the reason
-    completed/      one marker per day that the daily job has finished
+    manifests/      which files of the daily job count; a day is complete once it is listed here
+    captures/       what was imported from crawl archives
 """
 
 import datetime as dt
 import itertools
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import Days, local_day
 from newsloom.operators.crawl import frontier, links
 from newsloom.operators.crawl.extract import ALL_LAYOUTS, read_articles
 from newsloom.operators.crawl.pages import PAGE_KEY, daily_pages
-from newsloom.operators.joins import last_row
+from newsloom.operators.joins import Lookup, last_row
 from newsloom.runtime import concurrently, materialize, spread
-from newsloom.sources import bulk
+from newsloom.sources import bulk, warc
 from newsloom.sources.configs import categories, unreadable_configs
-from newsloom.sources.dated import CompletedDays, DatedTable, snapshot_table, write_by_day
+from newsloom.sources.dated import DatedTable, write_by_day
+from newsloom.sources.files import unique_name
 from newsloom.sources.loose_files import read_config_files
-from newsloom.sources.tables import Tables, write_quarantine
+from newsloom.sources.tables import Tables, write_and_read, write_quarantine
+from newsloom.sources.versions import SNAPSHOTS, Draft, Manifest, Output
 
 _PAGES = """url string, capture_id bigint, site string, kind string, fetched_at timestamp,
     n_chars int, n_fetches bigint, html string"""
 _LINKS = "site string, link_no bigint, listing_url string, link_pos int, url string"
 _REJECTS = f"{_LINKS}, reason string, capture_id bigint, detail string"
 
+ARTICLE_INDEX = Output("index/articles", "value string", "text")
+REJECTS = Output(
+    "quarantine/daily_links",
+    """site string, layout string, listing_url string, link_pos int, url string, reason string,
+    capture_id bigint, detail string""",
+    "json",
+)
+
 # Gives a job's listing pages from the captures of its days.
 _ListingsOf = Callable[[DataFrame], DataFrame]
 
 
+def import_archives(
+    spark: SparkSession, paths: Sequence[str], output: str, range_bytes: int = warc.RANGE_BYTES
+) -> DataFrame:
+    """Store the fetches in the WARC files at `paths` as a new table of captures, and return it.
+
+    It has one row per capture_id. Damaged records go to the quarantine with their file and offset.
+    """
+    records = warc.read_archives(spark, paths, range_bytes=range_bytes)
+    damage = ["file_name", "offset", "problem"]
+    damaged = records.where(F.isnotnull("problem")).select(*damage, "url")
+    fetches = records.where(F.isnull("problem")).drop(*damage)
+    repeated, _ = concurrently(
+        spark,
+        lambda: Lookup(fetches.groupBy("capture_id").count().where("count > 1").drop("count")),
+        lambda: write_quarantine(damaged, f"{output}/quarantine/archive_records"),
+    )
+    # Only pages that came more than once are shuffled.
+    single = repeated.attach_sparse(fetches, ["capture_id"], "left_anti")
+    copies = repeated.attach_sparse(fetches, ["capture_id"], "left_semi")
+    captures = single.unionByName(copies.dropDuplicates(["capture_id"]))
+    return write_and_read(captures, f"{output}/captures/import={unique_name()}")
+
+
 class Collector:
     """The collection jobs over `tables`. Where `days` is optional, None means all captured days.
 
     With `configs`, a JSON file or a folder of them, categories come from there and not the table.
+    With `archives`, the paths of WARC files or folders, so do the captures.
     """
 
     def __init__(
@@ -50,6 +85,7 @@ class Collector:
         output: str,
         index: str = bulk.DEFAULT_INDEX,
         configs: str | None = None,
+        archives: Sequence[str] = (),
     ) -> None:
         self._spark = tables.spark
         self._tables = tables
@@ -57,13 +93,12 @@ class Collector:
         self._sites = tables.read("sites")
         self._output = output
         self._index = index
-        self.snapshots = snapshot_table(self._spark, f"{output}/snapshots")
-        self.completed = CompletedDays(self._spark, f"{output}/completed")
+        self._imported = import_archives(self._spark, archives, output) if archives else None
 
     def collect(self, days: Days) -> None:
-        """The daily job: replace the snapshots, index files and rejected links of `days`."""
+        """The daily job: replace the snapshots, index files and rejects of `days`, all at once."""
         found, pages = self._discover(self._daily_listings, days)
-        resolved = pages.resolve(found)
+        resolved, draft = pages.resolve(found), Draft(self.manifest())
 
         def write_news() -> None:
             numbered = resolved.snapshot_links()
@@ -71,14 +106,20 @@ class Collector:
             entries = once_per_url.select("run_date", bulk.article_entry(self._index))
             concurrently(
                 self._spark,
-                lambda: self.snapshots.write(resolved.with_records(numbered), days),
-                lambda: write_by_day(entries, f"{self._output}/index/articles", "text", days),
+                lambda: draft.write_days(SNAPSHOTS, resolved.with_records(numbered), days),
+                lambda: draft.write_days(ARTICLE_INDEX, entries, days),
             )
 
-        concurrently(
-            self._spark, write_news, lambda: self._quarantine_links(resolved, "daily", days)
-        )
-        self.completed.add(days)
+        rejected = resolved.rejected()
+        concurrently(self._spark, write_news, lambda: draft.write_days(REJECTS, rejected, days))
+        draft.commit()
+
+    def manifest(self) -> Manifest:
+        """The daily outputs as they are now. Later runs do not change what it reads."""
+        return Manifest.load(self._spark, self._output)
+
+    def snapshots(self, days: Days | None = None) -> DataFrame:
+        return self.manifest().read(SNAPSHOTS, days)
 
     def collect_each(self, days: Iterable[dt.date], days_per_pass: int = 7) -> None:
         """`collect` for any days. Consecutive ones share their passes over the captures."""
@@ -92,7 +133,7 @@ class Collector:
 
         A stop loses at most the running pass, whose half-written days the next call replaces.
         """
-        pending = self.completed.pending(sorted(set(days)))
+        pending = sorted(set(days).difference(self.manifest().days(ARTICLE_INDEX)))
         self.collect_each(pending, days_per_pass)
         return pending
 
@@ -165,7 +206,7 @@ class Collector:
         return table.read(days)
 
     def _captures(self, days: Days | None) -> DataFrame:
-        captures = self._tables.read("captures")
+        captures = self._imported or self._tables.read("captures")
         return captures.where(days.cover(F.col("fetched_at"))) if days else captures
 
     def _daily_listings(self, captures: DataFrame) -> DataFrame:

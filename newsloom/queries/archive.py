@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from newsloom.functions.dates import Days
 from newsloom.operators import records
 from newsloom.operators.ordering import with_batch_no
-from newsloom.plans import archive, publish
+from newsloom.plans import archive, publish, releases
 from newsloom.plans.loading import load_current
 from newsloom.runtime import new_work_folder
 from newsloom.schemas import RECORD_FIELDS
 from newsloom.sources.bulk import DEFAULT_INDEX
-from newsloom.sources.dated import snapshot_table
 from newsloom.sources.tables import Tables
+from newsloom.sources.versions import SNAPSHOTS
 
 PUBLISHED_SINCE = dt.date(2020, 1, 15)
+FIRST_RELEASE_AT = dt.datetime.fromisoformat("2020-02-14T00:00+07:00")
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +44,11 @@ def snapshot_store(
 ) -> DataFrame:
     """Store the archive as JSON snapshots, rerun the last day, and read what is new `since`."""
     stored, output = _records(spark, data_dir), new_work_folder(spark)
-    snapshots = snapshot_table(spark, f"{output}/snapshots")
-    archive.store_snapshots(stored, output)
-    for last_day in snapshots.days()[-1:]:
-        archive.store_snapshots(stored, output, Days.single(last_day))
+    manifest = archive.store_snapshots(stored, output)
+    for last_day in manifest.days(SNAPSHOTS)[-1:]:
+        manifest = archive.store_snapshots(stored, output, Days.single(last_day))
     return (
-        snapshots.read()
+        manifest.read(SNAPSHOTS)
         .where(F.col("news_date") >= since)
         .select(F.col("doc_no").alias("article_id"), "run_date", "site", "url", *RECORD_FIELDS)
     )
@@ -76,3 +76,17 @@ def article_index_export(
     articles = load_current(Tables(spark, data_dir), *RECORD_FIELDS)
     documents = publish.export_articles(articles, new_work_folder(spark), index)
     return documents.select("url", "index_name", "doc_key", *RECORD_FIELDS)
+
+
+def index_change_feed(
+    spark: SparkSession, data_dir: str, first_release_at: dt.datetime = FIRST_RELEASE_AT
+) -> DataFrame:
+    """The index actions from an earlier release to one with all records but the stale ones.
+
+    The second release stops once before it is switched on, and is then run again.
+    """
+    stored, output = _records(spark, data_dir), new_work_folder(spark)
+    releases.publish(stored.where(F.col("stored_at") < first_release_at), output)
+    corrected = records.without_stale(stored, Tables(spark, data_dir).read("sites"))
+    releases.prepare(corrected, output)
+    return releases.read_changes(releases.publish(corrected, output))

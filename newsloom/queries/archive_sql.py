@@ -51,6 +51,25 @@ ARTICLE_DOCUMENTS = f"""
 SELECT url, 'raws' AS index_name, sha256(url) AS doc_key, {RECORD} FROM ({CURRENT_ARTICLES})
 """
 
+INDEX_CHANGES = f"""
+WITH records AS ({ARTICLE_RECORDS}), versions AS (
+    SELECT 1 AS version, records.* FROM records JOIN articles USING (article_id)
+    WHERE epoch_us(stored_at) < epoch_us(TIMESTAMPTZ '2020-02-14 00:00:00+07')
+    UNION ALL
+    SELECT 2, records.* FROM records LEFT JOIN sites USING (site)
+    WHERE coalesce(layout, '') NOT IN ('blog', 'newspaper') OR news_date = run_date
+), documents AS (
+    SELECT version, url, {RECORD} FROM versions
+    QUALIFY row_number() OVER (
+        PARTITION BY version, url ORDER BY run_date DESC, article_id DESC) = 1
+), earlier AS (SELECT url, {RECORD} FROM documents WHERE version = 1
+), later AS (SELECT url, {RECORD} FROM documents WHERE version = 2)
+SELECT url, 'index' AS action, sha256(url) AS doc_key, {RECORD}
+FROM (FROM later EXCEPT FROM earlier)
+UNION ALL BY NAME
+SELECT url, 'delete' AS action, sha256(url) AS doc_key FROM earlier ANTI JOIN later USING (url)
+"""
+
 SAME_DAY_AUDIT = f"""
 SELECT site, run_date, count(*) AS n_records,
     count(*) FILTER (news_date = run_date) AS n_same_day,

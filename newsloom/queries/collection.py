@@ -41,7 +41,7 @@ def daily_collect(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DA
     """Run the daily job and return the snapshot it wrote: the day's news of all sites, numbered."""
     collector, day = _collector(spark, data_dir), Days.single(run_date)
     collector.collect(day)
-    return collector.snapshots.read(day).drop("run_date")
+    return collector.snapshots(day).drop("run_date")
 
 
 def collect_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def collect_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     days = collector.captured_days()
     collector.backfill(days[:1])
     Collector(tables, output).backfill(days)
-    return collector.snapshots.read().select("run_date", "doc_no", "layout", *_LINKED_RECORD[1:])
+    return collector.snapshots().select("run_date", "doc_no", "layout", *_LINKED_RECORD[1:])
 
 
 def collect_to_entities(

@@ -1,10 +1,27 @@
 """Daily files in the old format: a JSON string that holds a JSON object of numbered records."""
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator
+from typing import BinaryIO
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.arrays import bind, last_entry_per_key
 from newsloom.functions.dates import calendar_date
+from newsloom.operators.joins import Lookup
+from newsloom.sources.byte_ranges import ByteRange, RangeSource, byte_ranges
+
+PIECE_BYTES = 2**22
+
+_PIECE = "piece_start"
+# Where one record ends and the next begins, as the outer string spells it. A quote inside a value
+# has more backslashes before it, so no text can be taken for this.
+_SPACE = rb"(?: |\\[nrt]){0,64}"
+_NUMBER, _FIELD = rb'\\"\d{1,10}\\"', rb'\\"(?:source|url|type|title|subtitle|body|date|tag)\\"'
+_NEXT_RECORD = _SPACE.join([b"", _NUMBER, b":", rb"\{", _FIELD])
+_BOUNDARY = re.compile(rb"\}%b,(?=%b)" % (_SPACE, _NEXT_RECORD))
+_SEARCH_BYTES, _MAX_BOUNDARY_BYTES = 2**16, 2**10
 
 _RECORDS = """map<string, struct<source: string, url: string, type: string, title: string,
     subtitle: string, body: string, date: string, tag: string>>"""
@@ -15,6 +32,42 @@ _STRICT_JSON = {
 }
 
 
+class LegacyFileSource(RangeSource):
+    """Per range, the records that begin in it, closed at both ends so that they read as a file."""
+
+    def schema(self) -> str:
+        return f"file_name string, {_PIECE} bigint, payload string"
+
+    @staticmethod
+    def rows(file: BinaryIO, own: ByteRange) -> Iterator[dict]:
+        opening = _next_boundary(file, own.start, own.end) if own.start else (0, 0)
+        if opening:
+            closing, start = _next_boundary(file, own.end, float("inf")), opening[1]
+            file.seek(start)
+            text = file.read(closing[0] + 1 - start) + b'}"' if closing else file.read()
+            payload = '"{' * (start > 0) + text.decode(errors="replace")
+            yield {"file_name": own.file_name, _PIECE: start, "payload": payload}
+
+
+def _next_boundary(file: BinaryIO, at: int, limit: float) -> tuple[int, int] | None:
+    """The offsets of the first closing brace of a record before `limit`, and behind its comma."""
+    while at < limit and file.seek(at) == at:
+        data = file.read(_SEARCH_BYTES + _MAX_BOUNDARY_BYTES)
+        if found := _BOUNDARY.search(data):
+            return (at + found.start(), at + found.end()) if at + found.start() < limit else None
+        at = at + _SEARCH_BYTES if len(data) > _SEARCH_BYTES else limit
+    return None
+
+
+def read_files(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The `.json` files at `path` like `legacy_snapshots`, but in pieces of whole records.
+
+    A file of any size is thus read by many tasks. Its snapshot_id is a hash of its name.
+    """
+    pieces = LegacyFileSource.load(spark, byte_ranges([path], piece_bytes, ".json"))
+    return pieces.withColumn("snapshot_id", F.xxhash64("file_name"))
+
+
 def _parse_whole(text: Column, data_type: str) -> Column:
     """`text` as one complete JSON value of `data_type`, or null.
 
@@ -29,7 +82,7 @@ def _parse_whole(text: Column, data_type: str) -> Column:
 
 
 def decode_files(files: DataFrame) -> DataFrame:
-    """One row per file: snapshot_id, file_name, run_date, and records (null if unreadable)."""
+    """Replace each row's payload by run_date and records, which is null if it is unreadable."""
 
     def numbered(entry: Column) -> Column:
         row_no = F.when(entry["key"].rlike(r"^\d+\z"), entry["key"].try_cast("int"))
@@ -44,22 +97,36 @@ def decode_files(files: DataFrame) -> DataFrame:
     entries = F.transform(F.map_entries(_parse_whole(content, _RECORDS)), numbered)
     stamp = F.regexp_extract("file_name", r"(\d{8})\.json\z", 1)
     return files.select(
-        "snapshot_id",
-        "file_name",
+        *files.drop("payload").columns,
         calendar_date(F.regexp_replace(stamp, "(....)(..)(..)", "$1-$2-$3")).alias("run_date"),
         bind(entries, if_all_valid).alias("records"),
     )
 
 
 def stored_records(decoded: DataFrame) -> DataFrame:
-    """The decoded files' records, not yet cleaned, under the column names of `articles`."""
-    return (
-        decoded.select("snapshot_id", "run_date", F.inline("records").alias("row_no", "record"))
-        .select("snapshot_id", "row_no", "run_date", "record.*")
+    """The decoded files' records, not yet cleaned, under the column names of `articles`.
+
+    Pieces give what their whole file would: no record if any of them is broken, and of the records
+    with one number only the last.
+    """
+    records = (
+        decoded.select("*", F.inline("records").alias("row_no", "record"))
+        .select("*", "record.*")
+        .drop("file_name", "records", "record")
         .withColumnsRenamed({"type": "news_type", "date": "date_text"})
     )
+    if _PIECE not in decoded.columns:
+        return records
+    broken = Lookup(unreadable_files(decoded).select("snapshot_id"))
+    key = ["snapshot_id", "row_no", _PIECE]
+    # A number occurs at most once per piece.
+    later = F.lead(_PIECE).over(Window.partitionBy("snapshot_id", "row_no").orderBy(_PIECE))
+    replaced = Lookup(records.select(*key, later.alias("later")).dropna().drop("later"))
+    whole = broken.attach_sparse(records, ["snapshot_id"], "left_anti")
+    return replaced.attach_sparse(whole, key, "left_anti").drop(_PIECE)
 
 
 def unreadable_files(decoded: DataFrame) -> DataFrame:
     """The snapshot_id and file_name of the files that give no records because they are broken."""
-    return decoded.where(F.col("records").isNull()).select("snapshot_id", "file_name")
+    broken = decoded.where(F.col("records").isNull()).select("snapshot_id", "file_name")
+    return broken.distinct() if _PIECE in decoded.columns else broken

@@ -24,11 +24,6 @@ def read_config_files(spark: SparkSession, path: str) -> DataFrame:
     return files.withColumn("config_id", F.coalesce(number, "config_id"))
 
 
-def read_legacy_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily files of the old format as a `legacy_snapshots` table."""
-    return _whole_files(spark, folder, "*.json").toDF("snapshot_id", "file_name", "payload")
-
-
 def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     require_path(spark, folder, f"{pattern} files")
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)

@@ -1,6 +1,7 @@
 """Order-blind comparison of results, and small inputs built from Python rows."""
 
 import contextlib
+import json
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from newsloom.schemas import INPUT_TABLES
 from newsloom.sources.tables import Tables
+from newsloom.sources.versions import Manifest, Output
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table | list[dict]) -> None:
@@ -78,6 +80,18 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
+def shuffled_bytes(spark) -> int:
+    """How many bytes the tasks of this local session have written to shuffles so far."""
+    counters = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    return counters.metricRegistry().counter("shuffleBytesWritten").getCount()
+
+
+def published_lines(manifest: Manifest, output: Output) -> list:
+    """The JSON lines in the files that count for `output`."""
+    files = [file for folder in manifest.folders(output) for file in Path(folder).glob("part-*")]
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
 @contextlib.contextmanager
 def settings(spark, values: dict[str, str]):
     """Session settings for the duration of a block."""

@@ -8,14 +8,19 @@ from newsloom import cli
 from newsloom.functions.dates import Days
 from newsloom.operators.crawl import html
 from newsloom.operators.records import article_records
-from newsloom.plans import collect
-from newsloom.plans.annotate import AnnotationTable, annotate_snapshots, collect_entities
+from newsloom.plans.annotate import (
+    ANNOTATED_INDEX,
+    AnnotationTable,
+    annotate_snapshots,
+    collect_entities,
+)
 from newsloom.plans.archive import ArticleTable, store_snapshots
-from newsloom.plans.collect import Collector
+from newsloom.plans.collect import ARTICLE_INDEX, REJECTS, Collector
 from newsloom.plans.loading import load_annotator
 from newsloom.schemas import ENTITY_KINDS
 from newsloom.sources.taggers import TaggerError
-from tests.support.compare import frame, make_tables, settings, tuples
+from newsloom.sources.versions import SNAPSHOTS, Draft, Manifest
+from tests.support.compare import frame, make_tables, published_lines, settings, tuples
 from tests.support.sites import (
     BLOG_PAGE,
     LANGUAGE_TABLES,
@@ -27,6 +32,7 @@ from tests.support.sites import (
     notice_list,
 )
 
+DAILY_OUTPUTS = SNAPSHOTS, ARTICLE_INDEX, REJECTS
 CAPTURES = [
     notice_list(1, [1], "01 23:00"),
     notice(2, 1, "01 23:59:59"),
@@ -100,7 +106,7 @@ def test_a_linked_page_is_read_by_the_layout_of_its_link(spark, tmp_path, output
     ]
     collector = Collector(make_tables(spark, tmp_path, captures=captures, sites=SITES), str(output))
     collector.collect(Days.single(march(2)))
-    assert tuples(collector.snapshots.read(), "doc_no", "title") == [(n, "Gamma") for n in range(4)]
+    assert tuples(collector.snapshots(), "doc_no", "title") == [(n, "Gamma") for n in range(4)]
     assert tuples(collector.exchange_feed(), "link_pos") == [(0,), (1,), (2,), (3,)]
     assert tuples(collector.report_rejects(), "reason", "capture_id") == [("bad_page", 16)]
 
@@ -131,7 +137,8 @@ def test_the_index_keeps_only_the_newest_document_in_any_order_of_runs(spark, ta
 
     def indexed_after(day):
         annotate_snapshots(spark, annotator, str(output), [march(day)])
-        return sorted(row["body"] for row in json_lines(output / "index" / "annotated")[1::2])
+        lines = published_lines(Manifest.load(spark, str(output)), ANNOTATED_INDEX)
+        return sorted(row["body"] for row in lines[1::2])
 
     stored = [article(1, "u", 1, "u1"), article(2, "v", 1, "v1"), article(3, "u", 2, "u2")]
     store_snapshots(records(spark, *stored), str(output))
@@ -215,22 +222,22 @@ def test_the_archive_jobs_from_the_command_line(spark, tables, output):
 
 
 def test_a_backfill_redoes_only_the_day_that_a_stop_left_half_written(tables, output, monkeypatch):
-    write_by_day = collect.write_by_day
+    write_days = Draft.write_days
 
-    def fail_on_second_index(rows, path, file_format, days, **options):
-        if "index" in path and march(2) in days:
+    def fail_on_second_index(draft, written, rows, days):
+        if written == ARTICLE_INDEX and march(2) in days:
             raise OSError("stopped")
-        write_by_day(rows, path, file_format, days, **options)
+        write_days(draft, written, rows, days)
 
     days = Days(march(1), march(2))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(collect, "write_by_day", fail_on_second_index)
+        patch.setattr(Draft, "write_days", fail_on_second_index)
         Collector(tables, str(output)).backfill(days, days_per_pass=1)
 
     restarted = Collector(tables, str(output))
     assert restarted.backfill(days) == [march(2)]
     assert restarted.backfill(days) == []
-    assert tuples(restarted.snapshots.read(), "run_date", "doc_no") == [
+    assert tuples(restarted.snapshots(), "run_date", "doc_no") == [
         (march(1), 0),
         (march(2), 0),
         (march(2), 1),
@@ -244,9 +251,28 @@ def test_entities_resume_from_the_snapshot_and_a_rerun_can_empty_it(spark, table
     entities = collect_entities(without_captures, str(output), day)
     assert tuples(entities, "doc_no", "kind", "text") == [(0, "org", "ACME"), (1, "org", "ACME")]
 
-    Collector(without_captures, str(output)).collect(day)
-    for folder in ("snapshots", "index", "quarantine/daily_links"):
-        assert json_lines(output / folder) == []
+    rerun = Collector(without_captures, str(output))
+    rerun.collect(day)
+    assert [published_lines(rerun.manifest(), part) for part in DAILY_OUTPUTS] == [[]] * 3
+
+
+def test_a_stopped_rerun_leaves_all_of_the_old_day(spark, tables, output, monkeypatch):
+    day, write_days = Days.single(march(2)), Draft.write_days
+    Collector(tables, str(output)).collect(day)
+    captures = [notice_list(1, [7, 8]), notice(2, 7)]
+    rerun = Collector(make_tables(spark, output / "new", captures=captures, sites=SITES), output)
+    before = [published_lines(rerun.manifest(), part) for part in DAILY_OUTPUTS]
+
+    def write_all_but_the_index(draft, written, *arguments):
+        if written == ARTICLE_INDEX:
+            raise OSError("stopped")
+        write_days(draft, written, *arguments)
+
+    monkeypatch.setattr(Draft, "write_days", write_all_but_the_index)
+    with pytest.raises(OSError, match="stopped"):
+        rerun.collect(day)
+    assert [published_lines(rerun.manifest(), part) for part in DAILY_OUTPUTS] == before
+    assert all(before) and len(rerun.manifest().unused_folders()) == 2
 
 
 def records(spark, *articles):

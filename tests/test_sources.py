@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from newsloom.operators.records import article_records, with_null_text
 from newsloom.plans.archive import import_legacy_files
 from newsloom.plans.publish import export_articles
 from newsloom.schemas import RECORD, RECORD_FIELDS
-from newsloom.sources import configs
+from newsloom.sources import configs, legacy
 from newsloom.sources.batches import BatchedTable, latest_by, summed_by
 from newsloom.sources.dated import DatedTable
-from newsloom.sources.loose_files import read_config_files, read_legacy_files
+from newsloom.sources.loose_files import read_config_files
 from tests.support.compare import assert_same_rows, final_plan, frame, settings, tuples
 from tests.support.sites import article, march
 
@@ -81,10 +82,37 @@ def test_configuration_and_legacy_files_are_read_from_folders(spark, tmp_path):
 
     found = configs.categories(read_config_files(spark, f"{tmp_path}/configs"))
     assert tuples(found, "site", "cat_pos", "category") == [("a", 0, "x"), ("a", 1, "y")]
-    records = import_legacy_files(read_legacy_files(spark, f"{tmp_path}/old"), f"{tmp_path}/out")
+    records = import_legacy_files(legacy.read_files(spark, f"{tmp_path}/old"), f"{tmp_path}/out")
     assert tuples(records, "run_date", "title") == [(march(1), "T")]
 
 
+def test_a_large_legacy_file_is_read_by_several_tasks_as_if_whole(spark, tmp_path):
+    texts = [*ODD_TEXTS, '},"5":{"source":"x"', "},", "\\", json.dumps('},"5":{"url":"')]
+    written = [json.dumps({"url": str(no), "body": text}) for no, text in enumerate(texts * 6)]
+    good = "{" + ",\n".join(f'"{no % 50}": {record}' for no, record in enumerate(written)) + "}"
+    payloads = [json.dumps(good), json.dumps(json.dumps(json.loads(good), separators=",:"))]
+    payloads += [payloads[0][:-40], json.dumps(good.replace('"33"', "33", 1)), "", '"{}"']
+    payloads += [json.dumps(good + good), json.dumps("{," + good[1:]), good]
+    files = [(no, f"{tmp_path}/old/{no}_20200301.json", text) for no, text in enumerate(payloads)]
+    (tmp_path / "old").mkdir()
+    for _, name, text in files:
+        Path(name).write_text(text)
+
+    def imported(rows, output):
+        records = import_legacy_files(rows, output).drop("snapshot_id")
+        quarantined = spark.read.json(f"{output}/quarantine/legacy_files")
+        return tuples(records), tuples(quarantined, "file_name")
+
+    pieces = legacy.read_files(spark, f"{tmp_path}/old", piece_bytes=150)
+    records, quarantined = imported(pieces, f"{tmp_path}/split")
+    whole = frame(spark, "legacy_snapshots", files)
+    assert (records, quarantined) == imported(whole, f"{tmp_path}/whole")
+    assert (len(records), len(quarantined)) == (100, 6)
+    of_one_file = legacy.read_files(spark, files[0][1], piece_bytes=150)
+    task_nos, sizes = zip(*tuples(of_one_file.select(F.spark_partition_id(), F.length("payload"))))
+    assert len(set(task_nos)) > 1 and max(sizes) < 300
+
+
 @pytest.mark.parametrize("file_format", ["json", "parquet"])
 def test_a_rerun_replaces_only_its_own_days(spark, tmp_path, file_format):
     def rows(*values):
