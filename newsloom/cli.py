@@ -53,6 +53,7 @@ MODELS = {
     "pos": train.pos_tagger,
     "entities": train.entity_taggers,
     "discourse": train.discourse_splitter,
+    "parser": train.dependency_parser,
     "sentiment": functools.partial(train.text_classifier, label="sentiment"),
     "intent": functools.partial(train.text_classifier, label="intent"),
     "company-sentiment": train.company_sentiment,

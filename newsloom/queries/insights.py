@@ -6,7 +6,8 @@ from newsloom.operators.insights import facts, mentions, related, search, sketch
 from newsloom.operators.insights.graph import MentionGraph
 from newsloom.operators.insights.summaries import summarize
 from newsloom.operators.language import translate
-from newsloom.operators.language.syntax import attachment_scores, parse_clauses
+from newsloom.operators.language.syntax import parse_clauses, with_tags
+from newsloom.plans import train
 from newsloom.plans.loading import load_annotator, load_current, load_records, load_segmenter
 from newsloom.runtime import new_work_folder
 from newsloom.schemas import ENTITY_KINDS
@@ -97,17 +98,24 @@ def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def syntactic_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dependency tree over the tagged tokens of every clause of every article."""
+    """A dependency tree for every clause of every article, by a parser learned from given trees."""
     tables = Tables(spark, data_dir)
-    tokens = load_annotator(tables, ["pos"]).token_rows(load_records(tables), ["article_id"])
-    return parse_clauses(tokens)
+    annotator = load_annotator(tables, ["pos"])
+    parser = train.train_and_reload_parser(tables, annotator.taggers, new_work_folder(spark))
+    segmented = annotator.segmenter.segment(load_records(tables))
+    return parser.parse(with_tags(segmented, annotator.taggers), ["article_id"])
 
 
 def parse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the parser finds the head and relation that people gave a word, per relation."""
+    return train.dependency_parser(Tables(spark, data_dir), new_work_folder(spark))
+
+
+def phrase_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clauses and phrases of every article with a shallow tree, by rules that need no model."""
     tables = Tables(spark, data_dir)
-    taggers = load_annotator(tables, ["pos"]).taggers
-    return attachment_scores(tables.read_spread("parsed_docs"), taggers)
+    tokens = load_annotator(tables, ["pos"]).token_rows(load_records(tables), ["article_id"])
+    return parse_clauses(tokens)
 
 
 def news_translation(

@@ -54,3 +54,11 @@ def entity_bounds(labels):
 
 def f1(gold: set, predicted: set) -> float:
     return 2 * len(gold & predicted) / (len(gold) + len(predicted))
+
+
+def is_tree(heads: dict) -> bool:
+    """Whether all positions hang below exactly one whose head is None."""
+    reached = [pos for pos, head in heads.items() if head is None][:1]
+    for above in reached:
+        reached += [pos for pos, head in heads.items() if head == above]
+    return len(reached) == len(heads)

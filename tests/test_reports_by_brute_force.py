@@ -23,7 +23,7 @@ from newsloom.queries import (
 from tests.support import graphs
 from tests.support.compare import assert_same_rows, write_table
 from tests.support.crawler import read_rows
-from tests.support.language import strip, words
+from tests.support.language import is_tree, strip, words
 
 CURRENT = f"({archive_sql.CURRENT_ARTICLES})"
 
@@ -198,8 +198,9 @@ def test_summaries_come_close_to_the_best_two_paragraphs(spark, data_dir, curren
         assert covered[row.summary] >= 0.75 * max(covered.values())
 
 
-def test_every_clause_is_a_tree_over_its_words(spark, data_dir, sql):
-    parsed = insights.syntactic_parse(spark, data_dir)
+@pytest.mark.parametrize("report", [insights.syntactic_parse, insights.phrase_chunks])
+def test_every_clause_is_a_tree_over_its_words(spark, data_dir, sql, report):
+    parsed = report(spark, data_dir)
     tagged_words = sql(f"""
         SELECT article_id, pos, token, tag FROM ({annotation_sql.ARTICLE_WORD_CLASSES})
         WHERE {archive_sql.stripped("token")} <> ''
@@ -207,9 +208,11 @@ def test_every_clause_is_a_tree_over_its_words(spark, data_dir, sql):
     assert_same_rows(parsed.select(*tagged_words.column_names), tagged_words)
     clauses = defaultdict(dict)
     for word in parsed.toArrow().to_pylist():
-        assert word["phrase"] and (word["relation"] == "root") == (word["head_pos"] is None)
+        assert word.get("phrase", True)
+        assert (word["relation"] == "root") == (word["head_pos"] is None)
         clauses[word["article_id"], word["clause_no"]][word["pos"]] = word["head_pos"]
-    for heads in clauses.values():
+    assert all(map(is_tree, clauses.values()))
+    for heads in clauses.values() if report is insights.phrase_chunks else ():
         (root,) = [pos for pos, head in heads.items() if head is None]
         assert all(head in (None, root) or heads[head] == root for head in heads.values())
 
