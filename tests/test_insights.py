@@ -10,6 +10,7 @@ import pytest
 from newsloom.learning.vectors import neighbour_check, train_word_vectors
 from newsloom.operators.insights import related, sketches
 from newsloom.operators.insights.companies import daily_sentiment
+from newsloom.operators.insights.nearest import exact_nearest
 from newsloom.operators.insights.related import related_articles
 from newsloom.operators.insights.search import postings
 from newsloom.operators.insights.summaries import summarize
@@ -66,7 +67,7 @@ def test_heads_and_relations_are_scored_where_people_gave_them(spark, tmp_path):
 
 def test_most_held_out_words_get_their_head_and_relation(spark, data_dir):
     overall = parse_scores(spark, data_dir).where("fold = 'test' AND relation IS NULL").first()
-    assert overall.unlabelled >= overall.labelled > 0.6
+    assert overall.unlabelled >= overall.labelled > 0.9
 
 
 def test_the_glossary_translates_dates_and_amounts_and_keeps_the_rest(spark):
@@ -162,6 +163,16 @@ def test_neighbours_are_found_that_share_none_of_their_ten_heaviest_words(share_
     assert share >= 0.8 and n_exact_blocks > 1
 
 
+def test_strangers_that_are_nearly_as_similar_do_not_pass_for_the_nearest(share_found, monkeypatch):
+    def search(vectors, top, width):
+        nearest = exact_nearest(vectors, vectors, top)
+        return nearest.withColumn("similarity", 0.99 * nearest.similarity)
+
+    monkeypatch.setattr(related, "_search", search)
+    docs = [[f"{word}{no // 6}" for word in "abcd"] for no in range(2400)]
+    assert share_found(docs, 2) == (pytest.approx(1), 2)
+
+
 def test_one_exact_block_is_enough_where_the_search_does_well(share_found):
     docs = [[f"{word}{no // 6}" for word in "abcd"] + [f"day{no % 7}"] for no in range(4800)]
     assert share_found(docs, 8) == (pytest.approx(1), 1)
