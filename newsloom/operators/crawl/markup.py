@@ -207,7 +207,7 @@ class _Tree:
             self._reopen_formatting()
         is_empty = name in _VOID or (name == "form" and self._stack[-1].name in _TABLE_FRAME)
         element = self._open(name, tag_body)
-        if is_empty:
+        if is_empty or (name in ("svg", "math") and tag_body.endswith("/")):
             self._close_from(len(self._stack) - 1)
         elif name in _FORMATTING:
             element.look = name, {(x.lower(), "".join(v)) for x, *v in _ATTRIBUTE.findall(tag_body)}
