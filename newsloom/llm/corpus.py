@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from newsloom.llm.batches import SLICE_BYTES, record_batch, slices
+from newsloom.operators.bloom import BloomFilter
 from newsloom.operators.joins import Lookup
 from newsloom.runtime import materialize, new_work_folder
 from newsloom.sources.tables import write_and_read
@@ -127,6 +128,22 @@ def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     return _attach(rows, key, Lookup(results, MAX_BROADCAST_BYTES))
 
 
+def attach_sifted(rows: DataFrame, key: Column, results: DataFrame, how: str) -> DataFrame:
+    """An inner or left `attach` for results that are many, but that most of `rows` lack.
+
+    A Bloom filter of their keys lets only the rows that have a result into the shuffle.
+    """
+    held = unused_name(rows, "_key")
+    stored = store(results.withColumnRenamed(results.columns[0], held))
+    sieve = BloomFilter(stored.select(held), stored.count())
+    keyed = rows.withColumn(held, key).drop(*results.columns[1:])
+    joined = sieve.likely(keyed).join(stored.hint("merge"), held, how)
+    if how == "left":
+        lacking = {name: F.lit(None).cast(data_type) for name, data_type in results.dtypes[1:]}
+        return joined.drop(held).union(sieve.ruled_out(keyed).drop(held).withColumns(lacking))
+    return joined.drop(held)
+
+
 def attach_shared(rows: DataFrame, key: Column, results: DataFrame, part_rows: int) -> DataFrame:
     """`attach` for a key that any share of the rows may have, such as a host.
 

@@ -12,7 +12,8 @@ substrings, so equal windows have equal anchors. A piece is a run of windows wit
    binary search. A window found in two runs is repeated too.
 
 Because shards are chosen by content, no shard is compared with all others, and no task holds more
-than one shard or one range, whatever the corpus repeats.
+than one shard or one range, whatever the corpus repeats. The plan is the same at every size: Bloom
+filters keep lone pieces, and the texts that have nothing to give or to lose, out of the shuffles.
 """
 
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm import batches
-from newsloom.llm.corpus import ROW_KEY, attach, map_batches, row_key, store, with_computed
+from newsloom.llm.corpus import ROW_KEY, attach_sifted, map_batches, row_key, store, with_computed
 from newsloom.llm.suffix_array import common_prefixes, sort_suffixes
 from newsloom.llm.words import eight_bytes, hash_windows
 
@@ -50,7 +51,8 @@ class SuffixDedup:
 
     Texts are read as UTF-8 bytes. The other place may overlap the first or lie in the same text,
     and all occurrences count, so repeated rows lose everything. A null or empty text, or one
-    shorter than `width`, loses nothing.
+    shorter than `width`, loses nothing. Pieces count as equal if their 64-bit anchors and digests
+    are, and windows in different shards if their 128-bit fingerprints are.
     """
 
     width: int = WIDTH
@@ -83,7 +85,8 @@ class SuffixDedup:
         spans = self.repeated_spans(docs).withColumnRenamed("edges", "removed_spans")
         edges = F.coalesce("removed_spans", F.array())
         cut = F.struct(_text_bytes().alias("bytes"), edges.alias("edges"))
-        kept = with_computed(attach(docs, row_key(), spans), cut, "kept_bytes binary", lambda: _cut)
+        marked = attach_sifted(docs, row_key(), spans, "left")
+        kept = with_computed(marked, cut, "kept_bytes binary", lambda: _cut)
         pairs = F.transform(
             F.slice(edges, 1, (F.size(edges) / 2).cast("int")),
             lambda _, no: F.struct(edges[2 * no].alias("start"), edges[2 * no + 1].alias("end")),
@@ -109,8 +112,8 @@ class SuffixDedup:
             .groupBy("anchor")
             .agg(F.sum("n_pieces").alias("n"), F.ceil(n_bytes / self.shard_bytes).alias("n_shards"))
         )
-        repeated = store(anchors.where(F.col("n") > 1).drop("n"))
-        return map_batches(texts, describe, _PIECES).join(repeated, "anchor")
+        pieces = map_batches(texts, describe, _PIECES)
+        return attach_sifted(pieces, F.col("anchor"), anchors.where("n > 1").drop("n"), "inner")
 
     def _cut_all(self, rows: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in rows:
@@ -126,15 +129,13 @@ class SuffixDedup:
         order = F.struct("anchor", "digest", "n_copies", "start", "n_windows", "n_shards")
         orders = distinct.select("*", "place.*").groupBy("row_key")
         orders = orders.agg(F.collect_list(order).alias("orders"))
-        ordered = attach(texts, F.col("row_key"), orders)
+        ordered = attach_sifted(texts, F.col("row_key"), orders, "inner")
 
         def fetch(piece: Column) -> Column:
             content = F.substring("bytes", piece.start + 1, piece.n_windows + self.width - 1)
             return piece.withField("bytes", content).dropFields("start", "n_windows")
 
-        fetched = ordered.where(F.col("orders").isNotNull()).select(
-            F.inline(F.transform("orders", fetch))
-        )
+        fetched = ordered.select(F.inline(F.transform("orders", fetch)))
         shard_id = F.xxhash64("anchor", F.pmod("digest", "n_shards"))
         return fetched.withColumn("shard_id", shard_id)
 
