@@ -20,7 +20,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--tables", required=True, help="folder of the input tables")
     parser.add_argument("--output", required=True, help="new folder for the result")
     options = parser.parse_args(arguments)
-    REPORTS[options.report](build_session(), options.tables).write.parquet(options.output)
+    spark, report = build_session(), REPORTS[options.report]
+    if report is queries.pseudonymized_texts and not spark.conf.get(queries.SECRET_SETTING, None):
+        parser.error(f"set {queries.SECRET_SETTING}; anyone can undo the trial secret's pseudonyms")
+    report(spark, options.tables).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.arrays import bind
+from newsloom.functions.arrays import bind, positions
 from newsloom.llm.corpus import whole_text, with_fields
 from newsloom.llm.matches import find_matches, replace_spans
 
@@ -34,9 +34,16 @@ DATE_LAYOUTS = {
     "dd/MM/yyyy": r"\d\d/\d\d/\d{4}",
     "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
 }
-# A character of a mail address stays within its alphabet.
+# A character of a mail address stays within its alphabet. That of any other letter is the small
+# and caseless letters in its block of 128 code points.
 ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
 
+# Scripts that put no space between a word and a number, and the letters of all others.
+_UNSPACED_SCRIPTS = "Thai Lao Khmer Myanmar Tibetan Han Hiragana Katakana Hangul".split()
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in _UNSPACED_SCRIPTS) + "ー"
+_UNSPACED_LETTER, _SPACED_LETTER = rf"[\p{{L}}&&[{_UNSPACED}]]", rf"[\p{{L}}&&[^{_UNSPACED}]]"
+_LETTER = f"[A-Za-z{_SPACED_LETTER}]"
+
 # Takes arrays of digits and of their radices, and returns the permuted digits.
 Cipher = Callable[[Column, Column], Column]
 
@@ -209,13 +216,22 @@ def _date(value: Column, cipher: Cipher) -> Column:
     return bind(_read_date(value), permute)
 
 
+def _letters_of_block(char: Column) -> Column:
+    """The small and caseless letters near `char`, or null if it is none."""
+    first = F.ascii(char) - F.ascii(char) % 128
+    codes = F.transform(F.sequence(first, first + 127), lambda code: F.lpad(F.hex(code), 8, "0"))
+    block = F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+    others = rf"[^\p{{Ll}}\p{{Lo}}\p{{Lm}}]|[{''.join(ALPHABETS)}]"
+    return F.when(~char.rlike(others), F.regexp_replace(block, others, ""))
+
+
 def _email(value: Column, cipher: Cipher) -> Column:
     """The name before the @ is lower-cased and permuted; other characters and the domain stay."""
 
     def permute(chars: Column) -> Column:
         def alphabet_of(char: Column) -> Column:
             holding = F.filter(F.lit(list(ALPHABETS)), lambda alphabet: alphabet.contains(char))
-            return F.coalesce(F.get(holding, 0), char)
+            return F.coalesce(F.get(holding, 0), _letters_of_block(char), char)
 
         def within(alphabets: Column) -> Column:
             ranks = F.zip_with(chars, alphabets, lambda char, held: F.position(char, held) - 1)
@@ -240,7 +256,9 @@ class Format:
 # Where several patterns match at one place, the first applies.
 FORMATS = {
     "email": Format(
-        r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
+        rf"(?=[^\s@]{{1,64}}+@)(?:[{_LETTER}\d][{_LETTER}\d._%+-]*+"
+        rf"|{_UNSPACED_LETTER}[{_UNSPACED_LETTER}\p{{M}}\d._%+-]*+)"
+        rf"@(?:[\p{{L}}\p{{M}}\d-]{{1,63}}+\.){{1,8}}(?:{_LETTER}{{2,24}}|\p{{L}}{{2,24}})",
         lambda value: ~value.rlike(r"\.[.@]"),
         _email,
     ),
@@ -266,21 +284,51 @@ FORMATS = {
         _phone,
     ),
 }
-# A value is no part of a longer word, nor of a longer number with dots or dashes.
+# A value is no part of a longer word, nor of a longer number with dots or dashes. But a dash may
+# join two values that have none of their own into a range.
+_UNDASHED = [FORMATS["ipv4"].pattern, *[form for form in DATE_LAYOUTS.values() if "-" not in form]]
 _ANY_FORMAT = (
-    r"(?<![\p{L}\d])(?<!\d[.-])(?:"
-    + "|".join(kind.pattern for kind in FORMATS.values())
-    + r")(?![.-]?\d|(?!T\d\d:)\p{L})"
+    rf"(?:(?<!\d-)(?:{'|'.join(kind.pattern for kind in FORMATS.values())})(?!-\d)"
+    rf"|{'|'.join(_UNDASHED)})(?!\.?\d|(?!T\d\d:){_LETTER})"
 )
+# Takes only a candidate's first character, so that one that fails its check hides no other.
+_CANDIDATE = rf"(?<![\d{_LETTER}])(?<!\d\.)(?=({_ANY_FORMAT}))."
+
+
+def _candidates(text: Column) -> Column:
+    """start, end and value of all that looks like one of the formats. They may overlap."""
+
+    def whole(first: Column, value: Column) -> Column:
+        return first.withField("end", first.start + F.length(value)).withField("value", value)
+
+    def complete(firsts: Column) -> Column:
+        values = F.regexp_extract_all(text, F.lit(_CANDIDATE), 1)
+        return F.when(F.size(firsts) > 0, F.zip_with(firsts, values, whole)).otherwise(firsts)
+
+    return bind(find_matches(text, _CANDIDATE), complete)
+
+
+def _without_overlaps(spans: Column) -> Column:
+    """From left to right, each of the ordered `spans` that begins after the last one kept."""
+
+    def visit(state: Column, number: Column) -> Column:
+        dropped = state.withField("dropped", F.array_append(state.dropped, number))
+        kept = state.withField("end", spans[number].end)
+        return F.when(spans[number].start < state.end, dropped).otherwise(kept)
+
+    start = F.struct(F.lit(0), F.array()).cast("struct<end: int, dropped: array<int>>")
+    dropped = F.aggregate(positions(spans), start, visit).dropped
+    return F.transform(F.array_except(positions(spans), dropped), lambda number: spans[number])
 
 
 def pseudonymize(docs: DataFrame, secret: str, inverse: bool = False) -> DataFrame:
     """Rewrite `text`, and add pii: the kind, start, end and pseudonym of each replaced value.
 
     A text keeps its length, so the code point positions hold before and after. Values that fail
-    their check stay as they are, a null text stays null, and both give no entry. With `inverse`,
-    the same secret turns pseudonyms back. Two things are not restored: capitals in a mail address,
-    and a month-first date whose pseudonym can be read with the day first.
+    their check stay as they are, a null text stays null, and both give no entry. Of valid values
+    that overlap, the first counts. With `inverse`, the same secret turns pseudonyms back. Three
+    things are not restored: capitals in a mail address, a month-first date whose pseudonym can be
+    read with the day first, and a pseudonym that forms a valid value with the digits before it.
 
     The key derived from `secret` is part of the query plan, so guard plans and event logs like it.
     """
@@ -307,5 +355,5 @@ def pseudonymize(docs: DataFrame, secret: str, inverse: bool = False) -> DataFra
         return F.struct(text.alias("text"), pii.alias("pii"))
 
     searched = F.when(F.col("text").rlike("[0-9@]"), whole_text()).otherwise("")
-    pii = F.array_compact(F.transform(find_matches(searched, _ANY_FORMAT), replace))
+    pii = bind(F.array_compact(F.transform(_candidates(searched), replace)), _without_overlaps)
     return with_fields(docs, F.explode(F.array(bind(pii, rewrite))), ["text", "pii"])

@@ -1,13 +1,16 @@
 import datetime as dt
+import hashlib
 import itertools
 import random
 import re
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from newsloom.llm import queries
-from newsloom.llm.pseudonyms import feistel, pseudonymize
+from newsloom.llm.__main__ import main
+from newsloom.llm.pseudonyms import ROUNDS, feistel, pseudonymize
 from tests.llm.samples import ODD_ROWS, documents, odd_documents
 from tests.support.compare import evaluate, tuples
 
@@ -94,6 +97,45 @@ def test_equal_values_stay_linked_across_layouts_but_not_across_secrets(spark):
     assert rewritten(spark, texts[:1], "two")[0][0] != card
 
 
+def test_values_are_found_beside_unspaced_scripts_invalid_ones_and_dashes(spark):
+    marked = ["โทร<202-555-0143>ครับ", "บัตร<4111111111111111>", "电话<202-555-0143>"]
+    marked += ["<иван@example.org>", "ติดต่อ<jo@example.org>ครับ", "<สมชาย9@example.org>"]
+    marked += ["<192.0.2.1>-<192.0.2.9>", "<01.02.2020>-<03.02.2020>"]
+    marked += ["<4000 0000 0000 0002> <4000 0000 0000 0002>", "2020 <4111 1111 1111 1111>"]
+    texts = [re.sub("[<>]", "", text) for text in marked]
+    results = rewritten(spark, texts)
+    for written, text, (_, pii) in zip(marked, texts, results):
+        assert [text[entry.start : entry.end] for entry in pii] == re.findall("<(.*?)>", written)
+        assert all(entry.pseudonym not in text for entry in pii)
+    assert re.fullmatch("[а-ѿ]{4}@example.org", results[3][0])
+    back = rewritten(spark, [text for text, _ in results[:-1]], inverse=True)
+    assert [text for text, _ in back] == texts[:-1]
+
+
+def test_the_network_equals_a_plain_version(spark):
+    def spark_hash(text: str, number: int) -> int:
+        seed = xxhash.xxh64_intdigest(text, 42)
+        return int.from_bytes(xxhash.xxh64_digest(number.to_bytes(4, "little"), seed), signed=True)
+
+    def plain_feistel(digits):
+        for number in range(ROUNDS):
+            message = str([number, *radices, *digits[1 - number % 2 :: 2]]).encode()
+            digest = hashlib.sha256(b"key" + message).hexdigest()
+            for place in range(number % 2, len(digits), 2):
+                digits[place] = (digits[place] + spark_hash(digest, place)) % radices[place]
+        return digits
+
+    draw, radices = random.Random(2), [10, 898, 26, 2, 10]
+    values = [list(map(draw.randrange, radices)) for _ in range(50)]
+    found = evaluate(spark, lambda x: feistel(b"key", x, F.lit(radices)), values, "array<int>")
+    assert found == list(map(plain_feistel, values))
+
+
+def test_the_command_line_needs_a_secret(spark, tmp_path):
+    with pytest.raises(SystemExit):
+        main(["pseudonymized_texts", "--tables", str(tmp_path), "--output", f"{tmp_path}/out"])
+
+
 def test_values_that_fail_their_check_stay(spark):
     assert rewritten(spark, NOT_PERSONAL) == [(text, []) for text in NOT_PERSONAL]
 
