@@ -7,6 +7,7 @@ layout gives two tokens.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import xxhash
@@ -17,6 +18,7 @@ from newsloom.operators.crawl.markup import Element, Page
 TEXT_BLOCKS = set(
     "address blockquote br caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 hr li ol p pre ul".split()
 )
+_HEADINGS = set("caption dt h1 h2 h3 h4 h5 h6 th".split())
 _CONTAINERS = set(
     """article aside center details dialog div fieldset figure footer form header hgroup main menu
     nav section summary table tbody td tfoot th thead tr""".split()
@@ -29,17 +31,28 @@ _UNSEEN = set(
 # What pages call the furniture around an article, in tags and in class names, ids and roles.
 _MARGIN_TAGS = set("aside dialog footer header menu nav".split())
 _FURNITURE_TAGS = _MARGIN_TAGS | {"form"}
-_FURNITURE_NAMES = re.compile(
-    r"""(?<![a-z])(?: ads? | adverts? | advertisement | advertising | banner | breadcrumbs?
-    | comments? | complementary | consent | contentinfo | cookies? | footer | masthead | menu
-    | modal | nav | navbar | navigation | newsletter | notice | pagination | popup | promo
-    | related | replies | share | sidebar | social | sponsor | sponsored | subscribe | widget
-    )(?![a-z])""",
-    re.VERBOSE,
+_FURNITURE_WORDS = set(
+    """ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments complementary
+    contentinfo footer masthead modal nav navbar newsletter pagination popup replies sidebar
+    sponsored subscribe widget""".split()
 )
+# These can be an article's subject too, so they count only beside words for parts of a layout.
+_AMBIGUOUS_WORDS = set(
+    """advertising banner consent cookie cookies menu navigation notice promo related share social
+    sponsor""".split()
+)
+_LAYOUT_WORDS = set(
+    """area article articles bar block bottom box btn button buttons container content entry icon
+    icons inner item items js left link links list main media mobile news page panel post posts
+    primary right section site slot stories sub text tools top wrap wrapper""".split()
+)
+# A name that begins so says what an element is about or has, not what it is.
+_DESCRIPTIVE_WORDS = set("category has no tag topic with without".split())
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none")
 _CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _DIGITS = re.compile(r"\d+")
+# Some frameworks put a whole page in a form. That is one with this share of its text.
+_WRAPPER_SHARE = 0.8
 _MAX_CACHED_TAGS = 100_000
 
 
@@ -47,6 +60,14 @@ def _token(parent: int, label: str) -> int:
     return xxhash.xxh3_64_intdigest(label, parent) >> 1
 
 
+def _names_furniture(name: str) -> bool:
+    words = re.findall("[a-z]+", _CAMEL_HUMP.sub(" ", name).lower())
+    if _DESCRIPTIVE_WORDS.intersection(words[:1]):
+        return False
+    telling = set(words) - _LAYOUT_WORDS
+    return bool(telling & _FURNITURE_WORDS or telling and telling <= _AMBIGUOUS_WORDS)
+
+
 @dataclass(slots=True, eq=False)
 class Block:
     """A block element. It has the tokens from `first` up to and including `last`."""
@@ -88,6 +109,12 @@ class TokenizedPage:
         self._walk()
         self._mark_furniture()
 
+    def signature(self) -> int:
+        """A hash of the first heading and the longest prose, which captures of one page share."""
+        heading = next((text.content for text in self.texts if is_heading(text)), "")
+        longest = max(self.texts, key=prose_of).content if self.texts else ""
+        return _token(0, f"{heading}\n{longest}")
+
     def _walk(self) -> None:
         # The innermost block element around each element, or None where nothing is seen.
         around: dict[Element | None, Block | None] = {}
@@ -126,8 +153,7 @@ class TokenizedPage:
         if key not in self._tag_cache:
             name = element.name
             names = " ".join(element.attribute(part) or "" for part in ("class", "id", "role"))
-            words = _CAMEL_HUMP.sub(" ", names).lower()
-            is_furniture = name in _FURNITURE_TAGS or bool(_FURNITURE_NAMES.search(words))
+            is_furniture = name in _FURNITURE_TAGS or any(map(_names_furniture, names.split()))
             is_hidden = element.attribute("hidden") is not None or _HIDDEN_STYLE.search(
                 element.attribute("style") or ""
             )
@@ -175,8 +201,15 @@ class TokenizedPage:
                 in_margin.add(block)
             if block.parent in in_margin:
                 in_margin.add(block)
+        n_chars = Counter()
+        for text in self.texts:
+            n_chars[text.block] += 0 if text.block in in_margin else len(text.content)
+        n_page_chars = n_chars.total()
         for block in reversed(self.blocks):
-            if block in wrappers or (block.name in ("main", "h1") and block not in in_margin):
+            n_chars[block.parent] += n_chars[block]
+            is_main = block.name in ("main", "h1") and block not in in_margin
+            wraps_page = block.name == "form" and n_chars[block] > _WRAPPER_SHARE * n_page_chars
+            if block in wrappers or is_main or wraps_page:
                 wrappers.update((block, block.parent))
         for block in self.blocks:
             is_named = block.is_furniture and block not in wrappers and block not in heads_article
@@ -187,5 +220,9 @@ class TokenizedPage:
             block.parent.prose += block.prose
 
 
+def is_heading(text: Text) -> bool:
+    return text.block.name in _HEADINGS and not text.block.is_furniture
+
+
 def prose_of(text: Text) -> int:
     return 0 if text.block.is_furniture else max(len(text.content) - text.n_linked, 0)

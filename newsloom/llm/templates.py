@@ -31,12 +31,13 @@ from newsloom.llm.corpus import (
     whole_text,
     with_computed,
 )
-from newsloom.llm.page_tokens import TEXT_BLOCKS, Block, Text, TokenizedPage, prose_of
+from newsloom.llm.page_tokens import TEXT_BLOCKS, Block, Text, TokenizedPage, is_heading, prose_of
 
 # A token is frequent if this share of the host's pages has it, and two at least.
 MIN_SUPPORT = 0.25
-# Articles share lines by chance, so a text is taken for template only on so many pages.
-MIN_TEXT_PAGES = 5
+# Articles share lines by chance, so a text is taken for template only beside so many different
+# ones. All captures of a page count as one, by setting the same of 63 bits.
+MIN_TEXT_ARTICLES = 5
 # The search for the article descends into a block that has this share of the prose around it.
 DOMINANT_SHARE = 0.7
 # Where a host's pages or tokens must be shuffled, about so many of them stay together.
@@ -46,7 +47,7 @@ PART_TOKENS = 500_000
 _SLICE_BYTES = 4 * 2**20
 _WHOLE_PAGE = 0
 _TOKEN_COUNTS = """host string, token bigint, parent bigint, is_text boolean, n_pages bigint,
-    vector bigint, place bigint, prose bigint"""
+    vector bigint, place bigint, prose bigint, articles bigint"""
 
 
 def host_of(url: str = "url") -> Column:
@@ -72,14 +73,15 @@ def deduce_templates(pages: DataFrame, min_support: float = MIN_SUPPORT) -> Data
     located = located.where((F.col("host") != "") & (F.col("html") != ""))
     counted = map_batches(located, count, _TOKEN_COUNTS)
     sums = [F.sum(name).alias(name) for name in ("n_pages", "vector", "place", "prose")]
-    totals = counted.groupBy("host", "token", "parent", "is_text").agg(*sums)
+    n_articles = F.bit_count(F.bit_or("articles")).alias("n_articles")
+    totals = counted.groupBy("host", "token", "parent", "is_text").agg(*sums, n_articles)
     shared = store(totals.where(F.col("n_pages") > 1))
 
     is_host = F.col("token") == _WHOLE_PAGE
     hosts = shared.where(is_host).select("host", F.col("n_pages").alias("host_pages"))
     frequent = attach_shared(shared.where(~is_host), F.col("host"), hosts, PART_TOKENS).where(
         (F.col("n_pages") >= min_support * F.col("host_pages"))
-        & (~F.col("is_text") | (F.col("n_pages") >= MIN_TEXT_PAGES))
+        & (~F.col("is_text") | (F.col("n_articles") >= MIN_TEXT_ARTICLES))
     )
     entry = F.struct(
         "token",
@@ -104,7 +106,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     `templates` defaults to those of `pages`. Null or empty html gives an empty text. A page with no
     template, as it has no host or is its host's only one, is judged by its own prose. Repeated
-    pages all count; if a host's pages are all the same, their article is kept.
+    and nearly equal pages keep their article however many they are. Of two blocks with equally much
+    prose, the first is taken for the article, and with it all entries of the same kind beside it.
     """
     held = unused_name(pages, "template")
     known = deduce_templates(pages) if templates is None else templates
@@ -129,7 +132,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
 def _count_tokens(pages: pa.RecordBatch, tag_cache: dict) -> Iterator[tuple]:
     """The columns of `_TOKEN_COUNTS`, summed over these pages."""
-    totals = defaultdict(lambda: [0, 0, 0, 0])
+    totals = defaultdict(lambda: [0, 0, 0, 0, 0])
     for host, html in zip(pages["host"].to_pylist(), pages["html"].to_pylist()):
         page, page_hash = TokenizedPage(html, tag_cache), xxhash.xxh3_64_intdigest(html)
         # Token -> its parent, whether it is text, its first place, and the prose below it.
@@ -141,7 +144,7 @@ def _count_tokens(pages: pa.RecordBatch, tag_cache: dict) -> Iterator[tuple]:
         for text in page.texts:
             parent = text.block.token
             seen.setdefault(text.token, [parent, True, text.place, 0])[3] += prose_of(text)
-        counts = Counter(page.tokens)
+        counts, article = Counter(page.tokens), 1 << page.signature() % 63
         # One signed 32-bit term per page and count, so that the sums cannot overflow in practice.
         terms = {n: xxhash.xxh32_intdigest(str(n), page_hash) - 2**31 for n in set(counts.values())}
         for token, (parent, is_text, place, prose) in seen.items():
@@ -150,6 +153,7 @@ def _count_tokens(pages: pa.RecordBatch, tag_cache: dict) -> Iterator[tuple]:
             total[1] += terms.get(counts[token], 0)
             total[2] += place
             total[3] += prose
+            total[4] |= article
     return zip(*((*key, *total) for key, total in totals.items()))
 
 
@@ -233,11 +237,24 @@ class _Template:
             is_one_of_many = sum(child.token == best.token for child in root.children) > 1
             if best.name in TEXT_BLOCKS or not best.children or is_one_of_many:
                 break
-            if weight(best) <= DOMINANT_SHARE * around:
+            # Paragraphs beside the body, such as a lead, show that the article is this block.
+            has_paragraphs = any(on_page[child] for child in root.children if _is_paragraph(child))
+            if has_paragraphs or weight(best) <= DOMINANT_SHARE * around:
                 break
             root = best
 
-        inside = [t for t in slots if _is_inside(t.place, root) and not _is_link_list(t, root)]
+        entries = root.parent.children if root.name == "article" else [root]
+        region = {entry for entry in entries if entry.token == root.token}
+        for block in page.blocks:
+            if block.parent in region:
+                region.add(block)
+        inside, leads_slot = [], False
+        for text in reversed([t for t in page.texts if t.block in region]):
+            # A heading that all articles have still belongs to the slot that follows it.
+            if not text.block.is_furniture:
+                leads_slot = text.token not in template or (leads_slot and is_heading(text))
+                inside += [text] * leads_slot
+        inside = inside[::-1] if root.name == "article" else _without_menus(inside[::-1], root)
         if inside and not any(text.block.name == "h1" for text in inside):
             before = [t for t in slots if t.block.name == "h1" and t.place < root.first]
             inside = [text for text in before[-1:] if prose_of(text)] + inside
@@ -248,6 +265,18 @@ def _is_inside(place: int, block: Block) -> bool:
     return block.first <= place <= block.last
 
 
+def _is_paragraph(block: Block) -> bool:
+    """Whether it is running text other than the headline. A bare div is, but not at page level."""
+    is_bare_div = block.name == "div" and not block.children and block.parent.parent is not None
+    return is_bare_div or (block.name in TEXT_BLOCKS and block.name != "h1")
+
+
+def _without_menus(texts: list[Text], root: Block) -> list[Text]:
+    """Lists of links belong to an article only between its other texts."""
+    others = [no for no, text in enumerate(texts) if not _is_link_list(text, root)]
+    return texts[others[0] : others[-1] + 1] if others else []
+
+
 def _is_link_list(text: Text, root: Block) -> bool:
     """Whether the text is one of several links in a block that holds nothing else."""
     around = text.block.parent

@@ -117,6 +117,40 @@ def test_an_article_is_found_inside_what_looks_like_furniture(spark, markup):
     assert texts_of(pages(spark, [(1, "//a.example", markup)])) == ["Head\nStory"]
 
 
+# Each {} stands for prose of the page's own. All that is visible here belongs to the article.
+ARTICLES = [
+    '<article class="post category-social"><h2>{}</h2><p>{}</article>',
+    "<form><div><h2>{}</h2><p>{}<p>{}</div></form>",
+    '<article><h1>{}</h1><svg width="9"/><p>{}<p>{}</article>',
+    "<article><p>{}<section id=social-impact><p>{}<span class=share-price>7</span></article>",
+    "<article><p>{}<ul><li><a href=a>{}</a><li><a href=b>{}</a></ul></article>",
+    "<div><p>{}<ul><li><a href=a>{}</a><li><a href=b>{}</a></ul><p>{}</div>",
+    "<article><h1>{}</h1><h2>Ingredients</h2><p>{}<h2>Method</h2><p>{}</article>",
+    "<div><p>{}</p><div class=body><p>{}<p>{}<p>{}<p>{}<p>{}<p>{}<p>{}</div><p>{}</div>",
+    "<main><article><p>{}<p>{}</article><article><p>{}</article></main>",
+]
+
+
+def test_ordinary_articles_keep_all_their_text_and_lose_their_furniture(spark):
+    rows, expected = [], []
+    for no in range(8 * len(ARTICLES)):
+        host = no % len(ARTICLES)
+        article = ARTICLES[host].format(*[prose(10 * no + part, 30) for part in range(9)])
+        furniture = f"<nav>{no}</nav><div class=share-buttons>{no}</div><div class=adSlot>x</div>"
+        rows.append((no, f"//{host if no > host else f'only{no}'}.example", furniture + article))
+        blocks = re.split("<[^>]*>", re.sub("</?span[^>]*>", "", article))
+        expected.append("\n".join(filter(None, blocks)))
+    assert texts_of(pages(spark, rows)) == expected
+
+
+def test_many_captures_of_one_article_are_no_template(spark):
+    texts = [["Head", prose(1, 40), prose(2, 30), f"Read {no} times"] for no in range(30)]
+    markup = "<article><h1>{}</h1><p>{}<p>{}<p>{}</article>"
+    hosts = "a" * 4 + "b" * 5 + "c" * 21
+    rows = [(no, f"//{hosts[no]}.example", markup.format(*text)) for no, text in enumerate(texts)]
+    assert texts_of(pages(spark, rows)) == ["\n".join(text) for text in texts]
+
+
 def test_references_white_space_and_inline_markup(spark):
     body = """<article><h1> A &amp; B </h1><p>un<b>bro</b>ken\n <a href=x>link</a>&#x21;<!-- no -->
         <span hidden>no</span><ul><li>one<li>two</ul>tail<style>p {}</style> end</article>"""
