@@ -28,8 +28,8 @@ MAX_FEATURE_VALUES = 6_000_000
 PRIOR_EXAMPLES = 8
 L1_PENALTY = 0.2
 L2_PENALTY = 1.0
-MAX_SWEEPS = 40
-# So many more weights may leave zero in each sweep, those with the steepest gradient first.
+# So many more weights, or half as many as have already, may leave zero in each sweep, those with
+# the steepest gradient first. Sweeps go on until none is left that would move.
 NEW_WEIGHTS_PER_SWEEP = 40
 TOLERANCE = 0.01
 
@@ -164,11 +164,14 @@ class _Fit:
         self.cuts = np.concatenate([[-np.inf], _logit(shares), [np.inf]])
 
     def run(self) -> OrdinalModel:
-        for _ in range(MAX_SWEEPS if len(self.grades) > 1 else 0):
-            steps = [self._move_weight(column) for column in self._columns_to_move()]
+        n_new = NEW_WEIGHTS_PER_SWEEP
+        while len(self.grades) > 1:
+            active, waiting = np.flatnonzero(self.weights), self._waiting_columns()
+            steps = [self._move_weight(column) for column in [*active, *waiting[:n_new]]]
             steps += [self._move_cut(cut) for cut in range(1, len(self.grades))]
-            if max(steps) < TOLERANCE:
+            if max(steps) < TOLERANCE and len(waiting) <= n_new:
                 break
+            n_new = len(waiting) if max(steps) < TOLERANCE else max(n_new, len(active) // 2)
         used = self.weights != 0
         return OrdinalModel(
             grades=self.grades if len(self.grades) else np.zeros(1, np.int32),
@@ -193,14 +196,15 @@ class _Fit:
         levels, scores = self.levels[rows], self.scores[rows]
         return _sigmoid(self.cuts[levels] - scores), _sigmoid(self.cuts[levels + 1] - scores)
 
-    def _columns_to_move(self) -> np.ndarray:
+    def _waiting_columns(self) -> np.ndarray:
+        """The zero weights whose gradient outweighs the penalty, the steepest first."""
         below, up_to = self._edges(slice(None))
         slopes = (1 - below - up_to).astype(np.float32)
         pull = np.abs(np.add.reduceat(self.values * slopes[self.rows], self.bounds[:-1]))
         norms = np.sqrt(np.add.reduceat(self.values**2, self.bounds[:-1]))
         waiting = np.flatnonzero((pull > L1_PENALTY) & (self.weights == 0))
         steepest = np.argsort((L1_PENALTY - pull[waiting]) / norms[waiting], kind="stable")
-        return np.append(np.flatnonzero(self.weights), waiting[steepest[:NEW_WEIGHTS_PER_SWEEP]])
+        return waiting[steepest]
 
     def _move_weight(self, column: int) -> float:
         """One bounded Newton step with soft thresholding; returns its size."""

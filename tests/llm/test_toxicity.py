@@ -1,11 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from newsloom.llm import queries
+from newsloom.llm import queries, toxicity
 from newsloom.llm.corpus import read_table
-from newsloom.llm.toxicity import fit_severity, score_severity
+from newsloom.llm.toxicity import fit_severity, score_severity, text_features
 from tests.llm.samples import ODD_ROWS, documents, odd_documents, prose
 from tests.support.compare import frame, tuples
 
@@ -36,6 +37,33 @@ def test_four_grades_share_one_score(spark):
     assert chances.min() >= 0 and np.abs(scored["expected_severity"] - grades[400:]).mean() < 0.1
 
 
+def test_thousands_of_cue_words_are_learned(spark):
+    texts = [f"{prose(no, 30)} q{no // 6}" if no % 2 else prose(no, 30) for no in range(18_000)]
+    model = fit_severity(documents(spark, texts), graded(spark, enumerate([0, 1] * 9000)))
+    cues = text_features(pa.array([f"q{no}" for no in range(3000)]))[1]
+    # A few share their hash with a common word.
+    assert np.isin(cues, model.features[model.weights > 0]).mean() > 0.995
+
+
+def test_no_small_change_of_the_fit_lowers_its_loss_computed_directly():
+    draw = np.random.default_rng(0)
+    dense = (draw.random((400, 12)) < 0.2).astype(np.float32)
+    grades = np.digitize(3 * dense[:, :4].sum(axis=1) + draw.logistic(size=400), [3, 6])
+    used = [np.flatnonzero(row) for row in dense]
+    ones = [np.ones(len(features), np.float32) for features in used]
+    fit = toxicity._Fit(pa.table({"grade": grades, "features": used, "values": ones}))
+    best = np.append(fit.run().thresholds, fit.weights)
+
+    def loss(cuts, weights):
+        at_most = 1 / (1 + np.exp((dense * fit.scales @ weights)[:, None] - cuts))
+        chances = np.diff(at_most, prepend=0, append=1)[range(400), grades]
+        penalties = toxicity.L1_PENALTY * abs(weights) + toxicity.L2_PENALTY * weights**2 / 2
+        return penalties.sum() - np.log(chances).sum()
+
+    nearby = [best + sign * step for sign in (0.1, -0.1) for step in np.eye(len(best))]
+    assert loss(best[:2], best[2:]) < min(loss(other[:2], other[2:]) for other in nearby)
+
+
 def test_held_out_documents_are_told_apart(spark, data_dir):
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     grades = labels.select("doc_id", F.col("toxic").alias("grade"))
