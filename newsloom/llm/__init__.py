@@ -4,6 +4,7 @@ The operators take a DataFrame with `doc_id` and `text` and share these rules:
 
 - Every input row gives one output row, also if its id is null or the row is repeated.
 - A null text is an empty text, and a text is read whole however long it is.
-- Other columns pass through. One that has the name of an output column is replaced by it.
+- Where an operator adds columns, the others pass through, and one that has the name of an output
+  column is replaced by it. Where its docstring lists a result's columns, there are no others.
 - An empty table gives an empty table with the usual columns.
 """

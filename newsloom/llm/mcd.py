@@ -10,14 +10,14 @@ rows have the same value there, and says which differences are too small to matt
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from newsloom.llm.corpus import arrow_schema
+from newsloom.llm.corpus import arrow_schema, map_batches
 from newsloom.operators.joins import Lookup
 
 PART_ROWS = 4000
@@ -64,8 +64,8 @@ class Mcd:
         median = chi_square_quantile(0.5, self.n_dimensions)
         self._consistency = 0.5 / chi_square_cdf(median, self.n_dimensions + 2)
 
-    def fit(self, rows: DataFrame, min_rows: int = 1) -> Lookup:
-        """A `MODEL` for each group of at least `min_rows` rows (group_id, vector, lot).
+    def fit(self, rows: DataFrame) -> Lookup:
+        """A `MODEL` for each group of `rows` (group_id, vector, lot).
 
         `lot` is a hash of the row, which decides the part that it is in.
         """
@@ -77,7 +77,7 @@ class Mcd:
         def step(bands: pa.Table) -> pa.Table:
             return pa.Table.from_pylist([self._step(bands.sort_by("band"))], schema)
 
-        firsts = self._first_parts(rows, min_rows)
+        firsts = self._first_parts(rows)
         models = Lookup(firsts.groupBy("group_id").applyInArrow(start, MODEL))
         for _ in range(MAX_STEPS):
             if models.table.where("NOT is_final").isEmpty():
@@ -87,12 +87,39 @@ class Mcd:
             models = Lookup(models.table.where("is_final").union(stepped))
         return models
 
-    def _first_parts(self, rows: DataFrame, min_rows: int) -> DataFrame:
+    def shrink(self, models: DataFrame, overall: Row) -> DataFrame:
+        """Give each model the moments of its mixture with the `overall` one.
+
+        A group counts half when half of its rows determine a scatter; fewer cannot outvote junk.
+        Its odds grow with the fourth power of its rows.
+        """
+        lower = np.tril_indices(self.n_dimensions)
+
+        def scatters(whitenings: np.ndarray) -> np.ndarray:
+            factors = np.zeros((len(whitenings), self.n_dimensions, self.n_dimensions))
+            factors[:, *lower] = whitenings
+            return np.linalg.inv(factors.mT @ factors)
+
+        def mix(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for part in map(pa.table, parts):
+                odds = (part["n_rows"].to_numpy() / 2 / (self.n_dimensions + 1)) ** 4
+                rest = (1 / (1 + odds))[:, None, None]
+                gaps = _matrix(part["center"]) - overall.center
+                own = scatters(_matrix(part["whitening"])) + rest * gaps[:, :, None] * gaps[:, None]
+                mixed = (1 - rest) * own + rest * scatters(np.array([overall.whitening]))
+                centers = overall.center + (1 - rest[:, 0]) * gaps
+                whitenings = np.linalg.inv(np.linalg.cholesky(mixed))[:, *lower]
+                yield part["group_id"].combine_chunks(), centers.tolist(), whitenings.tolist()
+
+        columns = "group_id string, center array<double>, whitening array<double>"
+        return map_batches(models, mix, columns)
+
+    def _first_parts(self, rows: DataFrame) -> DataFrame:
         """Of each group, the part that has the lowest lot. Repeated rows become a count."""
         groups = rows.groupBy("group_id").agg(
             F.count("*").alias("n_rows"), F.min("lot").alias("first_lot")
         )
-        sized = Lookup(groups.where(F.col("n_rows") >= min_rows)).attach(rows, "group_id")
+        sized = Lookup(groups).attach(rows, "group_id")
         n_parts = F.ceil(F.col("n_rows") / self.part_rows)
         firsts = sized.where(F.pmod("lot", n_parts) == F.pmod("first_lot", n_parts))
         return firsts.groupBy("group_id", "n_rows", "lot", "vector").agg(F.count("*").alias("n"))
@@ -113,6 +140,10 @@ class Mcd:
         i, j = np.tril_indices(self.n_dimensions + 1)
         moments = factors[:, i] * factors[:, j] * counts[:, None]
 
+        if part["n_rows"][0].as_py() == counts.sum() <= self.n_dimensions + 1:
+            # The nearest half of so few rows is all of them, so there is nothing to search.
+            return self._row(part, *self._nearest_half(moments), True)
+
         def concentrate(center: np.ndarray, whitening: np.ndarray, n_steps: int) -> tuple:
             log_det = np.inf
             for _ in range(n_steps):

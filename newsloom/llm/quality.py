@@ -16,12 +16,12 @@ from newsloom.llm import batches
 from newsloom.llm.corpus import store, whole_text, with_computed
 from newsloom.llm.mcd import PART_ROWS, Mcd, chi_square_quantile, squared_distance
 from newsloom.llm.words import NOT_SPACE, Words, byte_mask, hash_spans, hash_windows, salted
+from newsloom.operators.joins import Lookup
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 SYMBOLS = b"#*$%&|<>"
-MIN_GROUP_ROWS = 30
 # The share of a normally distributed group that the cut-off keeps.
 KEPT_SHARE = 0.9999
 
@@ -62,15 +62,14 @@ def judge_quality(
     docs: DataFrame,
     by: Sequence[str] = ("lang", "source"),
     kept_share: float = KEPT_SHARE,
-    min_group_rows: int = MIN_GROUP_ROWS,
     part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """One row per input row: doc_id, the `STATISTICS`, base_failed, kept and distance.
 
     `distance` is the Mahalanobis distance, and null for a text that fails a fixed rule, as null
-    and empty ones do. Null is a value of `by` like any other, and repeated rows all count. A group
-    with fewer than `min_group_rows` passing texts is judged by the estimate of the whole corpus.
-    If that is too small as well, only the fixed rules apply. A distance at the cut-off is kept.
+    and empty ones do. Null is a value of `by` like any other, and repeated rows all count. Each
+    group's estimate is drawn towards that of the whole corpus, the more the fewer texts it has.
+    A distance at the cut-off is kept.
     """
     group_id = F.to_json(F.array(*[F.col(name).cast("string") for name in by]))
     counted = text_statistics(docs.select("doc_id", group_id.alias("group_id"), "text"))
@@ -85,12 +84,12 @@ def judge_quality(
         "vector",
         F.xxhash64("doc_id", *STATISTICS, *_HELPERS).alias("lot"),
     )
-    models = Mcd(list(TRANSFORMS.values()), part_rows).fit(examples, min_group_rows)
+    estimator = Mcd(list(TRANSFORMS.values()), part_rows)
+    models = estimator.fit(examples)
+    if overall := models.table.where(F.col("group_id") == _WHOLE_CORPUS).first():
+        models = Lookup(estimator.shrink(models.table, overall))
 
     placed = models.attach(described, "group_id", "left")
-    if overall := models.table.where(F.col("group_id") == _WHOLE_CORPUS).first():
-        for part in "center", "whitening":
-            placed = placed.withColumn(part, F.coalesce(part, F.lit(overall[part])))
     measured = placed.withColumn("squared", squared_distance(len(TRANSFORMS)))
     is_near = F.coalesce("squared", F.lit(0)) <= chi_square_quantile(kept_share, len(TRANSFORMS))
     kept = (~F.col("base_failed") & is_near).alias("kept")

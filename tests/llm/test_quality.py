@@ -1,3 +1,5 @@
+import itertools
+
 import numpy as np
 import pytest
 
@@ -68,6 +70,25 @@ def test_what_is_usual_for_one_source_is_an_outlier_in_another(spark):
     assert tuples(judged.where("NOT kept"), "doc_id") == [(100,), (101,), (102,)]
 
 
+def test_a_source_of_like_texts_is_kept_at_any_size(spark):
+    rows = [(no, prose(no, 80 + no), "aa", "news", 0) for no in range(300)]
+    for size in 8, 12, 29, 30:
+        tables = [prose(no, 80 + no).replace(" ", " | ") for no in range(size)]
+        rows += [(1000 * size + no, text, "aa", f"of {size}", 0) for no, text in enumerate(tables)]
+    assert judge_quality(frame(spark, CORPUS_TABLES["documents"], rows)).where("NOT kept").isEmpty()
+
+
+def test_the_estimate_equals_the_best_of_all_halves(spark):
+    draw = np.random.default_rng(2)
+    points = np.vstack([draw.normal(0, 1, (8, 2)), draw.normal(0, 30, (5, 2))])
+    rows = [("g", point.tolist(), no) for no, point in enumerate(points)]
+    vectors = frame(spark, "group_id string, vector array<double>, lot bigint", rows)
+    (model,) = Mcd([1e-6, 1e-6]).fit(vectors).table.collect()
+    halves = map(np.array, itertools.combinations(points, 8))
+    best = min(halves, key=lambda half: np.linalg.det(np.cov(half.T)))
+    np.testing.assert_allclose(model.center, best.mean(axis=0))
+
+
 def test_stuttering_is_rejected_but_one_repeated_line_is_not(spark):
     line, stutter = prose(1, 9), " ".join(word for word in prose(2, 8).split() for _ in range(6))
     texts = [stutter, f"{line}\n{prose(3, 45)}\n{line}", *(prose(no, 50 + no) for no in range(60))]
