@@ -36,9 +36,11 @@ class BloomFilter:
             .agg(F.bit_or("word").alias("word"))
             .groupBy(_page_no(F.col("id")).alias("filter_page"))
             .agg(F.sort_array(F.collect_list(F.struct("id", "word")))["word"].alias("filter_words"))
+            .alias("bloom")
         )
-        word = F.col("filter_words")[(word_no % _WORDS_PER_PAGE).cast("int")]
-        self._holds = (F.col("filter_page") == _page_no(word_no)) & (word.bitwiseAND(mask) == mask)
+        word = F.col("bloom.filter_words")[(word_no % _WORDS_PER_PAGE).cast("int")]
+        is_on_page = F.col("bloom.filter_page") == _page_no(word_no)
+        self._holds = is_on_page & (word.bitwiseAND(mask) == mask)
 
     def likely(self, rows: DataFrame) -> DataFrame:
         """All of `rows` that have one of the keys, and a few others. No row is shuffled."""
