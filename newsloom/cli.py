@@ -15,7 +15,8 @@ from newsloom.operators.language import translate
 from newsloom.operators.language.annotate import Annotator
 from newsloom.operators.records import with_null_text
 from newsloom.plans import annotate, archive, publish, releases, train
-from newsloom.plans.collect import Collector, import_archives
+from newsloom.plans.collect import ARTICLE_INDEX, Collector, import_archives
+from newsloom.plans.index_feed import IndexFeed
 from newsloom.plans.loading import (
     SEGMENTER,
     load_annotator,
@@ -61,6 +62,7 @@ MODELS = {
     "topics": train.topic_model,
     "vectors": train.word_vectors,
 }
+INDEXES = {"articles": ARTICLE_INDEX, "annotated": annotate.ANNOTATED_INDEX}
 REPORTS = {
     name: function
     for module in (collection, archive_reports, text, annotation, insights)
@@ -82,7 +84,7 @@ def _annotator(
 
 def _collect(tables: Tables, options: argparse.Namespace) -> None:
     """Turn the captures of some days into snapshots and index files."""
-    _collector(tables, options).collect(options.days)
+    _collector(tables, options).collect(options.days, options.as_of)
 
 
 def _backfill(tables: Tables, options: argparse.Namespace) -> None:
@@ -188,6 +190,17 @@ def _release(tables: Tables, options: argparse.Namespace) -> None:
     print(*version.folders(releases.CHANGES))
 
 
+def _changes(tables: Tables, options: argparse.Namespace) -> None:
+    """Write what a search index needs after daily runs, and list the folders to load, in order."""
+    feed = IndexFeed(tables.spark, options.output, INDEXES[options.name], options.feed)
+    if not options.loaded:
+        feed.deliver(options.max_file_bytes)
+    for folder in options.loaded:
+        feed.acknowledge(folder)
+    for folder in feed.pending():
+        print(folder)
+
+
 def _unused(tables: Tables, options: argparse.Namespace) -> None:
     """List the folders of versions that no longer count, for a retention policy."""
     for output in options.output, f"{options.output}/releases":
@@ -239,6 +252,14 @@ def day_range(written: str) -> Days:
     return Days(dt.date.fromisoformat(first), dt.date.fromisoformat(last or first))
 
 
+def instant(written: str) -> dt.datetime:
+    """Read 2020-03-02T18:00+07:00."""
+    read = dt.datetime.fromisoformat(written)
+    if read.tzinfo is None:
+        raise argparse.ArgumentTypeError("the time needs an offset, such as +07:00")
+    return read
+
+
 def model_folder(written: str) -> tuple[str, str]:
     """Read org=/models/org."""
     name, _, folder = written.partition("=")
@@ -278,7 +299,8 @@ def build_parser() -> argparse.ArgumentParser:
             job.add_argument("days", type=day_range, help="a day, or FIRST..LAST")
         return job
 
-    add("collect", _collect, dated=True)
+    collect = add("collect", _collect, dated=True)
+    collect.add_argument("--as-of", type=instant, help="use only what was fetched before this time")
     add("backfill", _backfill, dated=True)
     add("annotate", _annotate, dated=True)
     add("daily", _daily, dated=True)
@@ -298,6 +320,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("import-archives", _import_archives).add_argument("paths", nargs="+", help="or folders")
     add("export-archives", _export_archives).add_argument("--gzip", action="store_true")
     add("release", _release).add_argument("--max-file-bytes", type=int, default=MAX_FILE_BYTES)
+    changes = add("changes", _changes, list(INDEXES))
+    changes.add_argument("--feed", help="a name for this server's feed, if there are several")
+    changes.add_argument("--max-file-bytes", type=int, default=MAX_FILE_BYTES)
+    changes.add_argument("--loaded", nargs="+", default=[], help="only tick these folders off")
     add("unused", _unused)
     export = add("export", _export, ["articles", "annotated", "api"])
     export.add_argument("--null-text", action="store_true", help='articles: "None" for no text')

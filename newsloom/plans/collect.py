@@ -95,9 +95,13 @@ class Collector:
         self._index = index
         self._imported = import_archives(self._spark, archives, output) if archives else None
 
-    def collect(self, days: Days) -> None:
-        """The daily job: replace the snapshots, index files and rejects of `days`, all at once."""
-        found, pages = self._discover(self._daily_listings, days)
+    def collect(self, days: Days, as_of: dt.datetime | None = None) -> None:
+        """The daily job: replace the snapshots, index files and rejects of `days`, all at once.
+
+        With `as_of`, only what was fetched before that instant counts, so that a run while the
+        crawler is still at work can be repeated with the same result.
+        """
+        found, pages = self._discover(self._daily_listings, days, as_of=as_of)
         resolved, draft = pages.resolve(found), Draft(self.manifest())
 
         def write_news() -> None:
@@ -213,10 +217,16 @@ class Collector:
         return links.daily_listings(captures, self._sites, self.categories())
 
     def _discover(
-        self, listings_of: _ListingsOf, days: Days | None, layouts: Collection[str] = ALL_LAYOUTS
+        self,
+        listings_of: _ListingsOf,
+        days: Days | None,
+        layouts: Collection[str] = ALL_LAYOUTS,
+        as_of: dt.datetime | None = None,
     ) -> tuple[DataFrame, links.DailyPages]:
         """The links on the listings, and the pages that they may lead to."""
         captures = self._captures(days)
+        if as_of:
+            captures = captures.where(F.col("fetched_at") < as_of)
         listings, pages = concurrently(
             self._spark,
             lambda: listings_of(captures),

@@ -19,7 +19,6 @@ from newsloom.operators.joins import Lookup
 from newsloom.operators.records import VERSION_ORDER, current_articles
 from newsloom.plans.archive import as_snapshots
 from newsloom.runtime import concurrently
-from newsloom.schemas import RECORD_FIELDS
 from newsloom.sources import bulk
 from newsloom.sources.tables import write_and_read
 from newsloom.sources.versions import SNAPSHOTS, Draft, Manifest, Output
@@ -58,13 +57,8 @@ def prepare(
 
 def read_changes(version: Manifest) -> DataFrame:
     """The actions in a version's files: url, action, doc_key, the record, file_name, file_bytes."""
-    actions = bulk.read_actions(version.spark, version.folders(CHANGES))
-    # A delete action has only the document's id.
     dropped = version.read(DOCUMENTS).where(F.isnull("digest"))
-    urls = dropped.select(bulk.doc_key().alias("doc_key"), F.col("url").alias("dropped_url"))
-    url = F.coalesce("url", "dropped_url").alias("url")
-    named = Lookup(urls).attach(actions, "doc_key", "left")
-    return named.select(url, "action", "doc_key", *RECORD_FIELDS, "file_name", "file_bytes")
+    return bulk.read_changes(version.folders(CHANGES), dropped)
 
 
 def _write_changed_days(draft: Draft, records: DataFrame) -> None:

@@ -9,7 +9,8 @@ from newsloom.functions.dates import Days
 from newsloom.operators.crawl import extract, frontier, html, monitoring, walk
 from newsloom.operators.crawl.pages import is_good
 from newsloom.plans.annotate import collect_entities
-from newsloom.plans.collect import Collector
+from newsloom.plans.collect import ARTICLE_INDEX, Collector
+from newsloom.plans.index_feed import IndexFeed
 from newsloom.runtime import new_work_folder
 from newsloom.schemas import RECORD_FIELDS
 from newsloom.sources.configs import categories
@@ -17,6 +18,7 @@ from newsloom.sources.tables import Tables
 
 RUN_DATE = dt.date(2020, 3, 2)
 PUBLISHED_SINCE = dt.date(2020, 2, 28)
+EARLY_RUN_AT = dt.datetime.fromisoformat("2020-03-02T12:00+07:00")
 
 BLOCK_SELECTORS = {
     "heading": "h1, h2, h3",
@@ -54,6 +56,23 @@ def collect_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return collector.snapshots().select("run_date", "doc_no", "layout", *_LINKED_RECORD[1:])
 
 
+def daily_index_changes(
+    spark: SparkSession, data_dir: str, early_run_at: dt.datetime = EARLY_RUN_AT
+) -> DataFrame:
+    """What the search index needs when a day that was collected early is collected again in full.
+
+    Before that, the index holds the news of the day before and of the early run.
+    """
+    output, day = new_work_folder(spark), early_run_at.date()
+    collector = Collector(Tables(spark, data_dir), output)
+    feed = IndexFeed(spark, output, ARTICLE_INDEX)
+    collector.collect(Days(day - dt.timedelta(1), day), as_of=early_run_at)
+    feed.acknowledge(feed.deliver())
+    collector.collect(Days.single(day))
+    feed.deliver()
+    return feed.read_pending()
+
+
 def collect_to_entities(
     spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE
 ) -> DataFrame:

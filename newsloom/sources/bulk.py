@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from newsloom.operators.joins import Lookup
 from newsloom.runtime import no_rows
 from newsloom.schemas import ENTITY_KINDS
 
@@ -57,7 +58,7 @@ def annotated_entry(index: str = DEFAULT_INDEX) -> Column:
     return _entry(index, values)
 
 
-def delete_entry(index: str = DEFAULT_INDEX) -> Column:
+def delete_entry(index: Column | str = DEFAULT_INDEX) -> Column:
     """The one line that removes the document of a row's url."""
     return _action("delete", index).alias("value")
 
@@ -67,7 +68,7 @@ def doc_key() -> Column:
     return F.sha2("url", 256)
 
 
-def _action(name: str, index: str) -> Column:
+def _action(name: str, index: Column | str) -> Column:
     target = F.struct(F.lit(index).alias("_index"), doc_key().alias("_id"))
     return F.to_json(F.struct(target.alias(name)))
 
@@ -128,6 +129,12 @@ def read_entries(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def read_dated_entries(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """`read_entries` for folders that are named `run_date=<day>`, with that run_date."""
+    day = F.regexp_extract("file_name", "run_date=([^/]+)", 1).cast("date")
+    return read_entries(spark, folders).withColumn("run_date", day)
+
+
 def read_actions(
     spark: SparkSession, paths: str | list[str], keys: Keys = ARTICLE_KEYS
 ) -> DataFrame:
@@ -139,6 +146,18 @@ def read_actions(
     return parsed.withColumns(fields).drop("value")
 
 
+def read_changes(paths: list[str], urls: DataFrame, keys: Keys = ARTICLE_KEYS) -> DataFrame:
+    """url, action, doc_key, the other columns of `keys`, file_name and file_bytes of each action.
+
+    A delete action has only the document's id, so its url is looked up in the distinct `urls`.
+    """
+    known = Lookup(urls.select(doc_key().alias("doc_key"), F.col("url").alias("known_url")))
+    named = known.attach(read_actions(urls.sparkSession, paths, keys), "doc_key", "left")
+    url = F.coalesce("url", "known_url").alias("url")
+    fields = [column for column, _ in keys.values() if column != "url"]
+    return named.select(url, "action", "doc_key", *fields, "file_name", "file_bytes")
+
+
 def read_bulk_files(
     spark: SparkSession, paths: str | list[str], keys: Keys = ARTICLE_KEYS
 ) -> DataFrame:

@@ -83,7 +83,8 @@ class Manifest:
         """The folders that hold the rows of `days`, or all rows, in order of the days."""
         root = f"{self.path}/{output.name}"
         if not output.is_dated:
-            return [f"{root}/version={own}" for own in self.outputs.get(output.name, {}).values()]
+            parts = sorted(self.outputs.get(output.name, {}).items())
+            return [f"{root}/version={version}" for _, version in parts if version]
         versions = self.versions(output)
         wanted = filter(versions.get, sorted(versions if days is None else set(days)))
         return [f"{root}/version={versions[day]}/run_date={day}" for day in wanted]
@@ -138,6 +139,16 @@ class Draft:
         self.claim(output, [_WHOLE])
         return self._folder(output)
 
+    def append(self, output: Output) -> str:
+        """The new folder for one more part of an output that is a queue of parts."""
+        self.claim(output, [_part_name(self.base.number + 1)])
+        return self._folder(output)
+
+    def drop_oldest(self, output: Output) -> None:
+        """Take the first part off such a queue."""
+        parts = self.base.outputs[output.name]
+        self._changes.setdefault(output.name, {})[min(filter(parts.get, parts))] = None
+
     def claim(self, output: Output, days: Iterable[dt.date | str]) -> None:
         """Record that this version holds `days` of `output`."""
         self._changes.setdefault(output.name, {}).update({str(day): self.version for day in days})
@@ -173,5 +184,9 @@ class Draft:
         return f"{self.base.path}/{output.name}/version={self.version}"
 
 
+def _part_name(number: int) -> str:
+    return f"{number:010d}"
+
+
 def _file_name(number: int) -> str:
-    return f"{number:010d}.json"
+    return f"{_part_name(number)}.json"

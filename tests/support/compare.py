@@ -92,6 +92,19 @@ def published_lines(manifest: Manifest, output: Output) -> list:
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 
+def replay(index: dict, files: list[Path]) -> dict:
+    """What a search server makes of bulk-load files, each of which it reads alone."""
+    index = dict(index)
+    for file in files:
+        lines = map(json.loads, file.read_bytes().splitlines())
+        for line in lines:
+            if "delete" in line:
+                index.pop(line["delete"]["_id"], None)
+            else:
+                index[line["index"]["_id"]] = next(lines)
+    return index
+
+
 @contextlib.contextmanager
 def settings(spark, values: dict[str, str]):
     """Session settings for the duration of a block."""
