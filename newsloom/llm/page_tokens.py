@@ -75,9 +75,11 @@ class Block:
     name: str
     token: int
     parent: Block | None
-    is_furniture: bool
+    # Whether its own tag or names say furniture, and whether it is taken for that in the end.
+    is_named: bool
     first: int
     last: int = 0
+    is_furniture: bool = False
     # Characters of text below it that are neither links nor furniture.
     prose: int = 0
     children: list[Block] = field(default_factory=list)
@@ -108,6 +110,9 @@ class TokenizedPage:
             tag_cache.clear()
         self._walk()
         self._mark_furniture()
+        # Names that leave a page without any running text are not believed.
+        if not any(prose_of(text) for text in self.texts if text.block.name in TEXT_BLOCKS):
+            self._mark_furniture(self._headline())
 
     def signature(self) -> int:
         """A hash of the first heading and the longest prose, which captures of one page share."""
@@ -189,7 +194,19 @@ class TokenizedPage:
                 self.texts.append(Text(content, token, self._block, len(self.tokens), n_linked))
                 self.tokens.append(token)
 
-    def _mark_furniture(self) -> None:
+    def _headline(self) -> Block | None:
+        """The heading with the most text beside it, if that is far more than the page's prose."""
+        n_chars = Counter()
+        for text in self.texts:
+            if text.block.name not in _HEADINGS and (above := text.block.parent):
+                for block in above, above.parent:
+                    n_chars[block] += len(text.content) - text.n_linked
+        enough = self.root.prose / (1 - _WRAPPER_SHARE)
+        headings = [text.block for text in self.texts if text.block.name in _HEADINGS]
+        weighty = [block for block in headings if n_chars[block.parent] > enough]
+        return max(weighty, key=lambda block: n_chars[block.parent], default=None)
+
+    def _mark_furniture(self, headline: Block | None = None) -> None:
         """Furniture covers all below it, unless it wraps the main part or heads an article."""
         in_content, heads_article, in_margin, wrappers = set(), set(), set(), set()
         for block in self.blocks:
@@ -207,13 +224,14 @@ class TokenizedPage:
         n_page_chars = n_chars.total()
         for block in reversed(self.blocks):
             n_chars[block.parent] += n_chars[block]
-            is_main = block.name in ("main", "h1") and block not in in_margin
+            is_main = (block.name in ("main", "h1") or block is headline) and block not in in_margin
             wraps_page = block.name == "form" and n_chars[block] > _WRAPPER_SHARE * n_page_chars
             if block in wrappers or is_main or wraps_page:
                 wrappers.update((block, block.parent))
         for block in self.blocks:
-            is_named = block.is_furniture and block not in wrappers and block not in heads_article
-            block.is_furniture = is_named or block.parent.is_furniture
+            is_named = block.is_named and block not in wrappers and block not in heads_article
+            block.is_furniture, block.prose = is_named or block.parent.is_furniture, 0
+        self.root.prose = 0
         for text in self.texts:
             text.block.prose += prose_of(text)
         for block in reversed(self.blocks):

@@ -7,7 +7,9 @@ where its tokens come in one order and its span nests with those of the larger c
 classes are the template, and the texts that they leave are the slots.
 
 The article is the part of the template whose slots hold most of the host's prose. Slots that the
-markup names as furniture, such as adverts and comments, vary too and are left out by name.
+markup names as furniture, such as adverts and comments, vary too and are left out by name. But the
+slots have the last word: a `main` or `article` tag counts only if they bear it out, and a name is
+ignored if it would leave the page without running text.
 
 Vectors are compared by a sum of hashes that adds up over any split of the pages. So a large host
 is never gathered: only its frequent tokens are, of which there are about as many as one page has.
@@ -40,6 +42,8 @@ MIN_SUPPORT = 0.25
 MIN_TEXT_ARTICLES = 5
 # The search for the article descends into a block that has this share of the prose around it.
 DOMINANT_SHARE = 0.7
+# This share is enough for a block that is tagged as the article, as is having the headline.
+TAGGED_SHARE = 0.25
 # Where a host's pages or tokens must be shuffled, about so many of them stay together.
 PART_PAGES = 1_000
 PART_TOKENS = 500_000
@@ -228,9 +232,12 @@ class _Template:
             return max(self._prose[block.token], 1.0) if is_known else on_page[block]
 
         root = page.root
+        headline = next((text.place for text in slots if text.block.name == "h1"), -1)
         for name in "main", "article":
-            named = [b for b in page.blocks if b.name == name and _is_inside(b.first, root)]
-            root = max(filter(weight, named), key=weight, default=root)
+            enough = TAGGED_SHARE * (own_prose[root] + sum(map(weight, root.children)))
+            tagged = [b for b in page.blocks if b.name == name and _is_inside(b.first, root)]
+            borne_out = [b for b in tagged if weight(b) >= enough or _is_inside(headline, b)]
+            root = max(filter(weight, borne_out), key=weight, default=root)
         while root.name != "article" and root.children:
             best = max(root.children, key=weight)
             around = own_prose[root] + sum(map(weight, root.children))

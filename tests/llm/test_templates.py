@@ -143,6 +143,27 @@ def test_ordinary_articles_keep_all_their_text_and_lose_their_furniture(spark):
     assert texts_of(pages(spark, rows)) == expected
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=a><h1>{}</h1><p>{}<p>{}</div><div class=b><article><p>{teaser}</article></div>",
+        "<div>Daily Example</div><div class='widget blog'><h3>{}</h3><p>{}<p>{}</div>",
+        "<div class=modal><h2>{}</h2><div><p>{}<p>{}</div></div><div class=ad><p>{teaser}</div>",
+    ],
+)
+def test_the_slots_overrule_misleading_tags_and_names(spark, layout):
+    texts = [[prose(3 * no, 4), prose(3 * no + 1, 40), prose(3 * no + 2, 40)] for no in range(8)]
+    filled = [layout.format(*text, teaser=prose(no, 9, "bb")) for no, text in enumerate(texts)]
+    rows = [(no, "//a.example", markup) for no, markup in enumerate(filled)]
+    assert texts_of(pages(spark, rows)) == ["\n".join(text) for text in texts]
+
+
+def test_a_page_of_furniture_has_no_text_and_the_first_of_two_equal_blocks_wins(spark):
+    furniture = "<aside><h2>More</h2><p>Teaser</aside><div class=ad><p>Buy</div>"
+    tie = "<div class=a><article><p>one</article></div><div class=b><article><p>two</article></div>"
+    assert texts_of(pages(spark, [(1, None, furniture), (2, None, tie)])) == ["", "one"]
+
+
 def test_many_captures_of_one_article_are_no_template(spark):
     texts = [["Head", prose(1, 40), prose(2, 30), f"Read {no} times"] for no in range(30)]
     markup = "<article><h1>{}</h1><p>{}<p>{}<p>{}</article>"
