@@ -2,7 +2,8 @@
 
 The table has a row of about 40 bytes per url and day: the id of the url's search document, and the
 number of its last record of that day. It is bucketed by that id, so the rows of earlier runs are
-already where they need to be, and are combined with the new ones bucket by bucket.
+already where they need to be, and are combined with the new ones bucket by bucket. A Bloom
+filter of the run's urls drops all others as they are scanned, so the history is not sorted either.
 """
 
 import contextlib
@@ -13,6 +14,7 @@ from collections.abc import Collection, Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.operators.bloom import BloomFilter
 from newsloom.runtime import materialize
 from newsloom.sources import bulk
 from newsloom.sources.files import Folder
@@ -54,9 +56,16 @@ def replace_days(draft: Draft, records: DataFrame, days: Collection[dt.date]) ->
             add(spark.table(table).where(_is_among(others)))
             draft.claim(URL_HISTORY, others)
 
+        history = spark.table(table)
+        if others:
+            # The name of a part lets the scan skip all that hold none of the days.
+            own = F.col("version").isin(draft.version, *filter(None, map(versions.get, days)))
+            touched = history.where(own & F.col("run_date").isin(*days)).select("doc_key")
+            history = BloomFilter(touched, touched.count()).likely(history)
+
         place = F.struct("run_date", "doc_no")
         stays = (F.col("version") == draft.version) | _is_among(others)
-        latest = spark.table(table).groupBy("doc_key").agg(
+        latest = history.groupBy("doc_key").agg(
             F.max(F.when(_is_among(versions), place)).alias("old"),
             F.max(F.when(stays, place)).alias("new"),
         )
