@@ -12,6 +12,7 @@ from newsloom.llm.batches import SLICE_BYTES, record_batch, slices
 from newsloom.operators.bloom import BloomFilter
 from newsloom.operators.joins import Lookup
 from newsloom.runtime import materialize, new_work_folder
+from newsloom.sources.files import Folder, unique_name
 from newsloom.sources.tables import write_and_read
 
 CORPUS_TABLES = {
@@ -25,6 +26,8 @@ ROW_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 MAX_BROADCAST_BYTES = 16 * 2**20
 # A key is crowded only with more than one in so many rows, so there are fewer such keys than this.
 MAX_CROWDED_KEYS = 2**18
+# About so many narrow rows of a crowded key stay together.
+PART_ROWS = 2**18
 
 # A batch is held several times outside the heap on its way to Python. Spark's default is 64 MB.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
@@ -32,14 +35,45 @@ BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2
 # Takes a slice of a column and returns one array per output column, with one value per row.
 Kernel = Callable[[pa.Array], Sequence]
 
+# The property of a thread that names the folder of its innermost `store_only`.
+_SCRATCH = "newsloom.scratch"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(CORPUS_TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def work_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. Inside `store_only`, it goes when that call ends."""
+    scratch = spark.sparkContext.getLocalProperty(_SCRATCH)
+    return f"{scratch}/{unique_name()}" if scratch else new_work_folder(spark)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """`rows` as read back from Parquet in the shared folder, where no lost executor harms them."""
-    return write_and_read(rows, new_work_folder(rows.sparkSession))
+    return write_and_read(rows, work_path(rows.sparkSession))
+
+
+def store_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`store` what `compute` returns, and delete the tables that it stored on the way."""
+    path, scratch, context = work_path(spark), _Scratch(spark), spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH)
+    context.setLocalProperty(_SCRATCH, scratch.path)
+    try:
+        return write_and_read(compute(), path)
+    finally:
+        context.setLocalProperty(_SCRATCH, outer)
+        scratch.release()
+
+
+class _Scratch(Folder):
+    """A folder of a new name, so that it holds nothing but what its maker wrote there."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, new_work_folder(spark))
+
+    def release(self) -> None:
+        self._file_system.delete(self._resolve(""), True)
 
 
 def arrow_schema(columns: str) -> pa.Schema:
@@ -120,63 +154,87 @@ def _release_memory() -> None:
         pool.release_unused()
 
 
-def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
-    """Add the columns of `results`, whose first column is a unique `key`; null without a match.
+def attach_sifted(
+    rows: DataFrame, key: Column, results: DataFrame, how: str, n_rows: str | None = None
+) -> DataFrame:
+    """Join `rows` with `results`, whose first column is a unique `key`: inner, left or left_anti.
 
-    The results are measured. While they are small, the texts in `rows` are not shuffled.
+    A Bloom filter of the keys lets only the rows that have a result into the shuffle, so the plan
+    is the same however many results there are. With `n_rows`, it goes on as `attach_counted`.
     """
-    return _attach(rows, key, Lookup(results, MAX_BROADCAST_BYTES))
-
+    keyed, results = _with_common_key(rows, key, results)
+    stored, held = store(results), results.columns[0]
+    sieve = BloomFilter(stored.select(held), stored.count())
+    sizes = stored.select(F.xxhash64(held), n_rows) if n_rows else None
+    joined = _join_in_parts(sieve.likely(keyed), stored, how, sizes, PART_ROWS)
+    if how == "inner":
+        return joined
+    lacking = [F.lit(None).cast(data_type).alias(name) for name, data_type in results.dtypes[1:]]
+    return joined.union(sieve.ruled_out(keyed).drop(held).select("*", *lacking))
 
-def attach_sifted(rows: DataFrame, key: Column, results: DataFrame, how: str) -> DataFrame:
-    """An inner or left `attach` for results that are many, but that most of `rows` lack.
 
-    A Bloom filter of their keys lets only the rows that have a result into the shuffle.
-    """
-    held = unused_name(rows, "_key")
-    stored = store(results.withColumnRenamed(results.columns[0], held))
-    sieve = BloomFilter(stored.select(held), stored.count())
-    keyed = rows.withColumn(held, key).drop(*results.columns[1:])
-    joined = sieve.likely(keyed).join(stored.hint("merge"), held, how)
-    if how == "left":
-        lacking = {name: F.lit(None).cast(data_type) for name, data_type in results.dtypes[1:]}
-        return joined.drop(held).union(sieve.ruled_out(keyed).drop(held).withColumns(lacking))
-    return joined.drop(held)
+def attach_counted(
+    rows: DataFrame, key: Column, results: DataFrame, how: str, n_rows: str
+) -> DataFrame:
+    """Join on a key that any share of `rows` may have: as many as `n_rows` of `results` says."""
+    keyed, results = _with_common_key(rows, key, results)
+    stored = store(results)
+    sizes = stored.select(F.xxhash64(results.columns[0]), n_rows)
+    return _join_in_parts(keyed, stored, how, sizes, PART_ROWS)
 
 
 def attach_shared(rows: DataFrame, key: Column, results: DataFrame, part_rows: int) -> DataFrame:
-    """`attach` for a key that any share of the rows may have, such as a host.
+    """A left join on a key that any share of `rows` may have, such as a host.
 
-    If the rows must be shuffled, those of a crowded key are dealt into parts of about `part_rows`,
-    and each part gets a copy of the key's result. A row's part follows from its content, so a task
-    that is run again deals its rows as before.
+    The results are measured, and broadcast while they are small. Otherwise the rows are counted.
     """
-    lookup = Lookup(results, MAX_BROADCAST_BYTES)
+    keyed, results = _with_common_key(rows, key, results)
+    lookup, held = Lookup(results, MAX_BROADCAST_BYTES), results.columns[0]
     if lookup.is_broadcast:
-        return _attach(rows, key, lookup)
+        return lookup.attach(keyed, held, "left").drop(held)
+    sizes = materialize(keyed.groupBy(F.xxhash64(held)).count())
+    return _join_in_parts(keyed, lookup.table, "left", sizes, part_rows)
+
+
+def _with_common_key(
+    rows: DataFrame, key: Column, results: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    held, (key_name, *values) = unused_name(rows, "_key"), results.columns
+    return rows.withColumn(held, key).drop(*values), results.withColumnRenamed(key_name, held)
 
-    key_name, *values = results.columns
-    held, hashed, part = (unused_name(rows, name) for name in ("_key", "_hash", "_part"))
-    part_rows = max(part_rows, rows.count() / MAX_CROWDED_KEYS)
-    sizes = rows.groupBy(F.xxhash64(key).alias(hashed)).agg(
-        F.ceil(F.count("*") / part_rows).alias(part)
-    )
-    crowded = F.broadcast(materialize(sizes.where(F.col(part) > 1)))
-    n_parts = F.coalesce(part, F.lit(1))
+
+def _join_in_parts(
+    rows: DataFrame, results: DataFrame, how: str, sizes: DataFrame | None, part_rows: float
+) -> DataFrame:
+    """Join on the first column of `results`. `sizes` has each key's hash and number of rows.
+
+    The rows of a crowded key are dealt into parts of about `part_rows`, and each part gets a copy
+    of the key's result. A row's part follows from its content, so a task that is run again deals
+    its rows as before.
+    """
+    held = results.columns[0]
+    hashed, part = (unused_name(rows, name) for name in ("_hash", "_part"))
+    total = largest = None
+    if sizes is not None:
+        sizes = sizes.toDF(hashed, part)
+        total, largest = sizes.agg(F.sum(part), F.max(part)).first()
+    if not total or largest <= (part_rows := max(part_rows, total / MAX_CROWDED_KEYS)):
+        return rows.join(results.hint("merge"), held, how).drop(held)
+
+    in_all = sizes.withColumn(part, F.ceil(F.col(part) / part_rows))
+    crowded, n_parts = F.broadcast(in_all.where(F.col(part) > 1)), F.coalesce(part, F.lit(1))
 
     def in_parts(keyed: DataFrame, number: Column) -> DataFrame:
         sized = keyed.withColumn(hashed, F.xxhash64(held)).join(crowded, hashed, "left")
         return sized.withColumn(part, number).drop(hashed)
 
-    lot = F.xxhash64(F.struct("*").cast("string"))
-    dealt = in_parts(rows.withColumn(held, key).drop(*values), F.pmod(lot, n_parts))
-    every_part = F.explode(F.sequence(F.lit(0), n_parts - 1))
-    copies = in_parts(lookup.table.withColumnRenamed(key_name, held), every_part)
-    return dealt.join(copies.hint("merge"), [held, part], "left").drop(held, part)
+    dealt = in_parts(rows, F.pmod(F.xxhash64(F.struct("*").cast("string")), n_parts))
+    copies = in_parts(results, F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return dealt.join(copies.hint("merge"), [held, part], how).drop(held, part)
 
 
-def _attach(rows: DataFrame, key: Column, lookup: Lookup) -> DataFrame:
-    key_name, *values = lookup.table.columns
-    held = unused_name(rows, "_key")
-    keyed = rows.withColumn(held, key).drop(*values)
-    return lookup.attach(keyed, held, "left", **{key_name: held}).drop(held)
+def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
+    """A left join with `results`, which are broadcast while they measure small."""
+    keyed, results = _with_common_key(rows, key, results)
+    held = results.columns[0]
+    return Lookup(results, MAX_BROADCAST_BYTES).attach(keyed, held, "left").drop(held)

@@ -17,7 +17,8 @@ SYLLABLES = {
 # Names that the operators use for their results or on the way to them.
 CLASHING = """row_key _key _fields _row _spans identity node n_kept contaminated score accepted
     lang_pred grade features values token_ids kept n_words vector group_id template host findings
-    pii bytes edges removed_spans digest signature owner chars_before""".split()
+    pii bytes edges removed_spans digest signature owner chars_before head filter_page
+    filter_words""".split()
 
 
 def prose(seed: int, n_words: int, lang: str = "aa") -> str:
