@@ -31,6 +31,17 @@ class WeightedSets:
     weights: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def unpack(cls, packed: pa.Array) -> "WeightedSets":
+        """From rows of ascending 64-bit elements. One that occurs n times weighs 1 + ln(n)."""
+        data, byte_bounds = batches.byte_parts(packed)
+        elements, bounds = data.view("<u8"), byte_bounds // 8
+        is_new = np.append(batches.is_first(elements), True)
+        is_new[bounds] = True
+        firsts = np.flatnonzero(is_new)
+        weights = 1 + np.log(np.diff(firsts))
+        return cls(elements[firsts[:-1]], weights, np.searchsorted(firsts, bounds))
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
@@ -47,7 +58,12 @@ class WeightedSets:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> WeightedSets:
-    """Each text's runs of `width` lower-cased words, weighted by 1 + ln(occurrences).
+    """Each text's runs of `width` lower-cased words, weighted by 1 + ln(occurrences)."""
+    return WeightedSets.unpack(packed_shingles(texts, width))
+
+
+def packed_shingles(texts: pa.Array, width: int) -> pa.Array:
+    """The ascending hashes of each text's runs of `width` lower-cased words, as bytes.
 
     A shorter text is one shingle, and a text without words has none.
     """
@@ -62,11 +78,7 @@ def shingle_sets(texts: pa.Array, width: int) -> WeightedSets:
     bounds = batches.bounds_of(counts)
     for of_one_text in np.split(shingles, bounds[1:-1]):
         of_one_text.sort()
-    is_new = np.append(batches.is_first(shingles), True)
-    is_new[bounds] = True
-    firsts = np.flatnonzero(is_new)
-    weights = 1 + np.log(np.diff(firsts))
-    return WeightedSets(shingles[firsts[:-1]], weights, np.searchsorted(firsts, bounds))
+    return batches.binaries(8 * bounds, shingles.astype("<u8", copy=False).view(np.uint8))
 
 
 def dart_minhash(sets: WeightedSets, n_coordinates: int) -> np.ndarray:

@@ -2,8 +2,9 @@
 
 A group is cut into blocks of bounded size, and a task returns only a spanning forest of what it
 compared. First each block is clustered together with the group's leader, which settles a group of
-any number of mutually similar members in linear time. Members that are then not linked with the
-leader meet every other block of their group in tiles, so no link is lost.
+any number of mutually similar members in linear time. A group that is still in several classes is
+then split by the caller, and its parts are treated in the same way. Only what is left after that
+meets every other block of its part in tiles, so no link is lost.
 """
 
 import functools
@@ -26,31 +27,74 @@ _LINKS = "group_id bigint, node bigint, root bigint"
 _ROW_BYTES = 32
 
 
+def link_small_groups(
+    members: DataFrame, comparison: Callable[[pa.Array], Comparison]
+) -> DataFrame:
+    """`link_groups` for groups that are known to fit in one block each."""
+    whole = {"root": F.col("node"), "tile": F.lit(0), "waits": F.lit(False)}
+    return _edges(_link_tiles(members.withColumns(whole), comparison))
+
+
 def link_groups(
-    members: DataFrame, comparison: Callable[[pa.Array], Comparison], block_bytes: int
+    members: DataFrame,
+    comparison: Callable[[pa.Array], Comparison],
+    block_bytes: int,
+    split: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Edges (a, b) that connect all similar members of each group, directly or through others.
 
     `members` has the numbers group_id, node and weight, and a payload for `comparison`. The member
-    with the highest weight leads its group; that choice affects only the cost.
+    with the highest weight leads its group; that choice affects only the cost. `split` gets the
+    members of unsettled groups, with their root and n_blocks, and puts them into new groups.
     """
-    members = store(members)
-    size = F.octet_length("payload") + _ROW_BYTES
+    alone = members.withColumn("root", F.col("node"))
+    links, unsettled = _link_blocks(alone, comparison, block_bytes)
+    if unsettled is not None:
+        more, unsettled = _link_blocks(split(unsettled), comparison, block_bytes)
+        links = links.union(more)
+    if unsettled is not None:
+        links = links.union(_link_tiles(_remaining_tiles(unsettled), comparison))
+    return _edges(links)
+
+
+def block_of_node(n_blocks: Column | str) -> Column:
+    return F.pmod(F.xxhash64("node"), n_blocks)
+
+
+def _edges(links: DataFrame) -> DataFrame:
+    return links.select(F.col("node").alias("a"), F.col("root").alias("b"))
+
+
+def _link_blocks(
+    members: DataFrame, comparison: Callable[[pa.Array], Comparison], block_bytes: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The links inside each block, and the members of groups that these do not settle, if any."""
+    share = (F.octet_length("payload") + _ROW_BYTES) / block_bytes
+    members = store(members.withColumn("share", share))
     groups = members.groupBy("group_id").agg(
-        F.least(F.ceil(F.sum(size) / block_bytes), F.count("*") - 1).alias("n_blocks"),
+        F.least(F.ceil(F.sum("share")), F.count("*") - 1).alias("n_blocks"),
         F.max_by("node", "weight").alias("leader"),
     )
     large = Lookup(groups.where(F.col("n_blocks") > 1), MAX_BROADCAST_BYTES)
     links = store(_link_tiles(_blocks(large.attach(members, "group_id", "left")), comparison))
-    if not large.table.isEmpty():
-        crowded = large.attach(members, "group_id").where(F.col("node") != F.col("leader"))
-        crowded = store(crowded.join(links, ["group_id", "node"], "left"))
-        links = links.union(_link_tiles(_remaining_tiles(crowded, size / block_bytes), comparison))
-    return links.select(F.col("node").alias("a"), F.col("root").alias("b"))
-
-
-def _block_of_node(n_blocks: Column | str) -> Column:
-    return F.pmod(F.xxhash64("node"), n_blocks)
+    if large.table.isEmpty():
+        return links, None
+
+    def with_new_roots(some: DataFrame) -> DataFrame:
+        moved = some.join(links.withColumnRenamed("root", "new"), ["group_id", "node"], "left")
+        return moved.withColumn("root", F.coalesce("new", "root")).drop("new")
+
+    crowded = with_new_roots(large.attach(members, "group_id"))
+    classes = crowded.groupBy("group_id", "n_blocks", "root").agg(F.sum("share").alias("share"))
+    sizes = classes.groupBy("group_id", "n_blocks").agg(
+        F.max_by("root", "share").alias("main_root"),
+        F.ceil(F.max("share")).alias("n_main"),
+        F.ceil(F.sum("share") - F.max("share")).alias("n_open"),
+    )
+    unsettled = Lookup(sizes.where(F.col("n_open") > 0), MAX_BROADCAST_BYTES)
+    if unsettled.table.isEmpty():
+        return links, None
+    return links, store(with_new_roots(unsettled.attach(members, "group_id")))
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -58,30 +102,20 @@ def _blocks(members: DataFrame) -> DataFrame:
     leads = F.col("node").eqNullSafe(F.col("leader"))
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     blocks = F.when(leads, F.sequence(F.lit(0), n_blocks - 1))
-    blocks = blocks.otherwise(F.array(_block_of_node(n_blocks)))
-    return members.withColumns({"root": F.col("node"), "waits": ~leads}).withColumn(
-        "tile", F.explode(blocks)
-    )
+    blocks = blocks.otherwise(F.array(block_of_node(n_blocks)))
+    return members.withColumn("waits", ~leads).withColumn("tile", F.explode(blocks))
 
 
-def _remaining_tiles(members: DataFrame, share_of_block: Column) -> DataFrame:
-    """Each block of members that the leader has not reached, paired with each block."""
-    reached = F.col("root").eqNullSafe(F.col("leader"))
-    sizes = members.groupBy("group_id").agg(
-        F.ceil(F.sum(F.when(~reached, share_of_block))).alias("n_open"),
-        F.ceil(F.sum(F.when(reached, share_of_block).otherwise(0))).alias("n_reached"),
-    )
-    members = Lookup(sizes.dropna(), MAX_BROADCAST_BYTES).attach(members, "group_id")
-    n_open = F.col("n_open")
-    own = F.when(reached, n_open + _block_of_node("n_reached")).otherwise(_block_of_node(n_open))
-    n_partners = F.when(reached, n_open).otherwise(n_open + F.col("n_reached"))
+def _remaining_tiles(members: DataFrame) -> DataFrame:
+    """Each block of members outside their group's largest class, paired with each block."""
+    is_main, n_open = F.col("root") == F.col("main_root"), F.col("n_open")
+    own = F.when(is_main, n_open + block_of_node("n_main")).otherwise(block_of_node(n_open))
+    n_partners = F.when(is_main, n_open).otherwise(n_open + F.col("n_main"))
     tiles = F.transform(
         F.sequence(F.lit(0), n_partners - 1),
         lambda other: F.shiftleft(F.least(own, other), 32) + F.greatest(own, other),
     )
-    return members.withColumn("tile", F.explode(tiles)).withColumns(
-        {"root": F.coalesce("root", "node"), "waits": reached}
-    )
+    return members.withColumn("tile", F.explode(tiles)).withColumn("waits", is_main)
 
 
 def _link_tiles(tiled: DataFrame, comparison: Callable[[pa.Array], Comparison]) -> DataFrame:

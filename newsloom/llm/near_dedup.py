@@ -3,7 +3,10 @@
 Equal texts are merged first. The others meet in the buckets of their signatures' bands, where
 those with nearly enough agreement form families of candidates. Only the members of a family are
 read a second time, and linked if their weighted Jaccard similarity really reaches the threshold.
-A class is what such links connect. Large buckets and families are split (see `linking`).
+A class is what such links connect. Large families are split (see `linking` and `prefix_filter`).
+
+Texts stay where they are scanned. Bloom filters pick out the candidates, of which only shingle
+hashes are shuffled, and the copies that are to be dropped.
 """
 
 import functools
@@ -16,9 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm import batches
-from newsloom.llm.corpus import attach, store, unused_name, whole_text, with_computed
-from newsloom.llm.darts import band_keys, dart_minhash, shingle_sets
-from newsloom.llm.linking import Comparison, link_groups
+from newsloom.llm.corpus import (
+    attach_counted,
+    attach_sifted,
+    store,
+    store_only,
+    unused_name,
+    whole_text,
+    with_computed,
+)
+from newsloom.llm.darts import WeightedSets, band_keys, dart_minhash, packed_shingles, shingle_sets
+from newsloom.llm.linking import Comparison, link_groups, link_small_groups
+from newsloom.llm.prefix_filter import regroup_by_prefixes
+from newsloom.operators.bloom import BloomFilter
 from newsloom.operators.components import connected_components
 from newsloom.operators.joins import join_summary
 
@@ -28,7 +41,8 @@ class NearDedup:
     """Finds texts whose shingles of `shingle_words` have a similarity of at least `threshold`.
 
     With the default bands, a pair right at 0.8 is missed once in about 6,000 cases, and one at 0.9
-    practically never. `block_bytes` bounds the text that one task compares at a time.
+    practically never. `block_bytes` bounds the hashes that one task compares at a time. The texts
+    in a bucket of over `screened_bucket` all go on to the exact check, unscreened by signatures.
     """
 
     threshold: float = 0.8
@@ -36,6 +50,7 @@ class NearDedup:
     n_bands: int = 25
     band_size: int = 5
     block_bytes: int = 2 * 2**20
+    screened_bucket: int = 256
 
     def classify(self, docs: DataFrame) -> DataFrame:
         """One row per input row: doc_id, class_id (its class's lowest id), class_size, keep.
@@ -44,36 +59,32 @@ class NearDedup:
         id does so only if the class has no other. A text of fewer words than a shingle is one
         shingle. A text without words is in a class with equal texts only, and null equals empty.
         """
-        rows = self._sketch(docs)
-        classes = self._classes(docs, rows)
-        judged = rows.select("identity").join(
-            classes, F.col("identity.digest") == F.col("digest"), "left"
-        )
-        head = F.coalesce("head", "identity")
-        return judged.select(
-            "identity.doc_id",
-            head.doc_id.alias("class_id"),
-            F.coalesce("class_size", F.lit(1)).alias("class_size"),
-            (head == F.col("identity")).alias("keep"),
-        )
+        judged = store_only(docs.sparkSession, lambda: self._judge(docs))
+        keep = (F.col("head") == F.col("identity")).alias("keep")
+        class_id = F.col("head.doc_id").alias("class_id")
+        return judged.select("identity.doc_id", class_id, "class_size", keep)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each class, unchanged: one that `classify` marks."""
+        key = unused_name(docs, "identity")
+        judged = store_only(docs.sparkSession, lambda: self._judge(docs))
+        judged, is_head = judged.withColumnRenamed("identity", key), F.col(key) == F.col("head")
+        shared = judged.where(F.col("class_size") > 1).groupBy(key, "head").count()
+        surplus = store(shared.where(~is_head | (F.col("count") > 1)).select(key))
+        sieve = BloomFilter(surplus, surplus.count())
+
+        # The heads that the filter catches, wrongly or for being repeated, are fetched back.
+        keyed, caught = docs.withColumn(key, _identity()), sieve.likely(judged.where(is_head))
+        spared = attach_sifted(sieve.likely(keyed), F.col(key), caught[[key]].distinct(), "inner")
+        return sieve.ruled_out(keyed).union(spared.dropDuplicates([key])).drop(key)
+
+    def _judge(self, docs: DataFrame) -> DataFrame:
+        """Per input row: its identity, that of its class's head, and class_size."""
         rows = self._sketch(docs)
-        classes = self._classes(docs, rows)
-        copies = rows.groupBy("identity").agg(F.count("*").alias("n_copies"))
-        grouped = copies.join(classes, F.col("identity.digest") == F.col("digest"))
-        n_kept = unused_name(docs, "n_kept")
-        is_head = (F.col("identity") == F.col("head")).cast("int")
-        verdicts = grouped.select("identity", (F.col("n_copies") * is_head).alias(n_kept))
-        judged = attach(docs, _identity(), verdicts)
-
-        kept = judged.where(F.coalesce(n_kept, F.lit(1)) == 1).drop(n_kept)
-        if copies.where(F.col("n_copies") > 1).isEmpty():
-            return kept
-        key = unused_name(judged, "identity")
-        repeated = judged.where(F.col(n_kept) > 1).withColumn(key, _identity())
-        return kept.union(repeated.dropDuplicates([key]).drop(n_kept, key))
+        classes, digest = self._classes(docs, rows), F.col("identity.digest")
+        judged = attach_counted(rows[["identity"]], digest, classes, "left", "n_rows")
+        head, size = F.coalesce("head", "identity"), F.coalesce("class_size", F.lit(1))
+        return judged.select("identity", head.alias("head"), size.alias("class_size"))
 
     def _sketch(self, docs: DataFrame) -> DataFrame:
         """Each row's identity, one byte per coordinate of its signature, and its bands' keys."""
@@ -95,7 +106,7 @@ class NearDedup:
         return store(with_computed(texts, F.col("text"), columns, lambda: sketch).drop("text"))
 
     def _classes(self, docs: DataFrame, rows: DataFrame) -> DataFrame:
-        """digest, head and class_size of the texts in classes of more than one row."""
+        """digest, n_rows, head and class_size of the texts in classes of more than one row."""
         distinct = rows.groupBy("identity.digest").agg(
             F.min("identity").alias("identity"),
             F.count("*").alias("n_rows"),
@@ -110,27 +121,44 @@ class NearDedup:
             F.min("identity").alias("head"), F.sum("n_rows").alias("class_size")
         )
         shared = join_summary(placed, classes.where(F.col("class_size") > 1), ["component"])
-        return store(shared.select("digest", "head", "class_size"))
+        return shared.select("digest", "n_rows", "head", "class_size")
 
     def _links(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Edges that connect the nodes whose texts are similar."""
+
+        def pack(texts: pa.Array) -> tuple:
+            return (packed_shingles(texts, self.shingle_words),)
+
+        families = store(self._families(nodes))
+        sieve = BloomFilter(families.select("identity"), families.count())
+        texts = sieve.likely(docs.select(_identity().alias("identity"), whole_text().alias("text")))
+        hashed = with_computed(texts, F.col("text"), "payload binary", lambda: pack).drop("text")
+        members = hashed.dropDuplicates(["identity"]).join(families.hint("merge"), "identity")
+        comparison = functools.partial(_ExactSimilarity, self.threshold)
+        split = functools.partial(regroup_by_prefixes, threshold=self.threshold)
+        return link_groups(members, comparison, self.block_bytes, split)
+
+    def _families(self, nodes: DataFrame) -> DataFrame:
+        """identity, group_id, node and weight of the texts that may have a near copy."""
         banded = nodes.select("node", F.explode("bands").alias("group_id"))
         buckets = banded.groupBy("group_id").agg(F.count("*").alias("bucket_size"))
-        meetings = store(banded.join(store(buckets.where(F.col("bucket_size") > 1)), "group_id"))
+        shared = buckets.where(F.col("bucket_size") > 1)
+        meetings = store(attach_sifted(banded, F.col("group_id"), shared, "inner", "bucket_size"))
         # The text in the fullest buckets is likely the one that the others derive from.
         weights = meetings.groupBy("node").agg(F.sum("bucket_size").alias("weight"))
         met = store(nodes.select("node", "identity", "signature").join(weights, "node"))
 
-        signed = meetings.join(met, "node").withColumnRenamed("signature", "payload")
-        columns = "group_id", "node", "weight", "payload"
-        likely = link_groups(signed.select(*columns), self._by_signature, self.block_bytes // 8)
+        is_small = F.col("bucket_size") <= self.screened_bucket
+        signed = meetings.where(is_small).join(met, "node").selectExpr("*", "signature AS payload")
+        crowded = meetings.where(~is_small)
+        firsts = crowded.groupBy("group_id").agg(F.min("node").alias("first"))
+        unscreened = join_summary(crowded, firsts, ["group_id"]).select("node", "first")
+        likely = link_small_groups(signed, self._by_signature).union(unscreened)
+
         members = connected_components(likely).withColumnRenamed("component", "group_id")
         lowest = members.select(F.col("group_id").alias("node"), "group_id").distinct()
         families = members.union(lowest).join(met, "node")
-
-        wanted = families.select("identity", "group_id", "node", "weight")
-        texts = attach(docs.select("doc_id", "text"), _identity(), wanted).dropna(subset="node")
-        texts = texts.withColumn("payload", whole_text()).select(*columns).dropDuplicates(["node"])
-        return link_groups(texts, functools.partial(_ExactSimilarity, self), self.block_bytes)
+        return families.select("identity", "group_id", "node", "weight")
 
     def _by_signature(self, signatures: pa.Array) -> Comparison:
         """Passes pairs whose agreement is under the threshold by at most four standard errors."""
@@ -153,8 +181,8 @@ def _identity() -> Column:
 class _ExactSimilarity:
     """Compares the texts of one tile through an inverted list of the shingles that they share."""
 
-    def __init__(self, rules: NearDedup, texts: pa.Array) -> None:
-        sets = shingle_sets(texts, rules.shingle_words)
+    def __init__(self, threshold: float, shingles: pa.Array) -> None:
+        sets = WeightedSets.unpack(shingles)
         order = np.argsort(sets.elements)
         self._sets, self._totals = sets, sets.totals()
         self._holders, self._weights = sets.set_numbers()[order], sets.weights[order]
@@ -165,7 +193,7 @@ class _ExactSimilarity:
         is_shared = np.repeat(n_holders > 1, n_holders)
         self._shared = np.bincount(self._holders, self._weights * is_shared, len(sets))
         # common / (a + b - common) >= t, solved for the common weight and safe from rounding.
-        self._needed_share = rules.threshold / (1 + rules.threshold) * (1 - 1e-12)
+        self._needed_share = threshold / (1 + threshold) * (1 - 1e-12)
 
     def __call__(self, member: int, others: np.ndarray) -> np.ndarray:
         needed = self._needed_share * (self._totals[member] + self._totals[others])

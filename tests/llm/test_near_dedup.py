@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import numpy as np
@@ -7,9 +8,10 @@ import pytest
 from newsloom.llm import queries
 from newsloom.llm.darts import WeightedSets, dart_minhash, shingle_sets
 from newsloom.llm.near_dedup import NearDedup
+from newsloom.llm.prefix_filter import prefix_entries
 from tests.llm import plain
 from tests.llm.samples import ODD_ROWS, documents, odd_documents, prose
-from tests.support.compare import tuples
+from tests.support.compare import shuffled_bytes, tuples
 
 
 def edited(text, seed, n_edits):
@@ -54,10 +56,38 @@ def test_groups_far_larger_than_a_block_lose_no_link(spark):
     random.Random(1).shuffle(texts)
     expected = plain.duplicate_classes(dict(enumerate(texts)))
     assert 50 < len(set(expected.values())) < 200
-    classes = NearDedup(block_bytes=24_000).classify(documents(spark, texts))
+    classes = NearDedup(block_bytes=24_000, screened_bucket=20).classify(documents(spark, texts))
     assert dict(tuples(classes, "doc_id", "class_id")) == expected
 
 
+@pytest.mark.parametrize("n_sampled", [0, 5, 80])
+def test_similar_sets_meet_in_their_prefixes_whatever_counts_as_rare(n_sampled):
+    texts = [edited(f"{prose(1, 40 + no % 9)} {prose(1, 9)}", no, no % 3) for no in range(80)]
+    sets, limits = shingle_sets(pa.array(texts), 5), [{} for _ in texts]
+    entries = prefix_entries(sets, sets.elements[: sets.bounds[n_sampled]], 0.8)
+    for no, element, total, reach in zip(*entries):
+        limits[no][element] = total, reach
+    weights = list(map(plain.shingle_weights, texts))
+    pairs = itertools.combinations(zip(weights, limits), 2)
+    similar = [(a, b) for (x, a), (y, b) in pairs if plain.similarity(x, y) >= 0.8]
+    assert len(similar) > 100 and len(entries[0]) < len(sets.elements) / 4
+    for a, b in similar:
+        assert any(a[at][0] <= b[at][1] and b[at][0] <= a[at][1] for at in a.keys() & b.keys())
+
+
+def test_texts_that_share_a_frame_cost_in_proportion_to_their_number(spark):
+    def shuffled(n_texts):
+        texts = [f"{prose(1, 150)} {prose(no + 2, 22, 'bb')} {no}" for no in range(n_texts)]
+        texts += [f"{text} again" for text in texts[::10]]
+        before = shuffled_bytes(spark)
+        classes = NearDedup(block_bytes=2**16).classify(documents(spark, texts))
+        found = [class_id for _, class_id in tuples(classes, "doc_id", "class_id")]
+        assert found == [*range(n_texts), *range(0, n_texts, 10)]
+        return shuffled_bytes(spark) - before
+
+    assert shuffled(4000) < 4.5 * shuffled(1000)
+
+
 def test_the_threshold_is_exact_and_inclusive(spark):
     texts = [prose(seed, n) for seed, n in [(1, 104), (1, 84), (2, 104), (2, 83)]]
     texts += ["Two words", "two, WORDS", "words two", "?", "!"]
