@@ -7,9 +7,10 @@ substrings, so equal windows have equal anchors. A piece is a run of windows wit
    and go on as one. Up to here only numbers are shuffled.
 2. The pieces are dealt to shards by anchor. Each shard sorts its suffixes and measures their common
    prefixes; neighbours that share `width` bytes are equal windows.
-3. An anchor with too many pieces is split over several shards. Each sends a sorted run of 128-bit
-   fingerprints of its distinct windows, cut into ranges, and the runs of each range are merged by
-   binary search. A window found in two runs is repeated too.
+3. An anchor with too many pieces is split over several shards. Each deals its distinct windows into
+   ranges, as runs in the order of its suffix array, and the runs of a range are merged by binary
+   search on their bytes. A window found in two runs is repeated too. A window whose hash no other
+   shard has is not sent.
 
 Because shards are chosen by content, no shard is compared with all others, and no task holds more
 than one shard or one range, whatever the corpus repeats. The plan is the same at every size: Bloom
@@ -27,9 +28,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm import batches
-from newsloom.llm.corpus import ROW_KEY, attach_sifted, map_batches, row_key, store, with_computed
+from newsloom.llm.corpus import (
+    ROW_KEY,
+    attach_counted,
+    attach_sifted,
+    map_batches,
+    row_key,
+    store,
+    store_only,
+    with_computed,
+)
 from newsloom.llm.suffix_array import common_prefixes, sort_suffixes
 from newsloom.llm.words import eight_bytes, hash_windows
+from newsloom.operators.bloom import BloomFilter
 
 WIDTH = 200
 SHARD_BYTES = 2**19
@@ -37,12 +48,16 @@ SHARD_BYTES = 2**19
 _WINDOWS_AT_ONCE = 2**15
 _SLICE_BYTES = 2**22
 _SEPARATOR = 257
+# Written out one by one, a shard's windows take many times the room that they take in its pieces.
+_RANGES_PER_SHARD = 32
 
 _PIECES = f"anchor bigint, digest bigint, row_key {ROW_KEY}, start int, n_windows int"
-# A row either marks the bytes `first` to `end` of a piece, or carries a run for the merge.
-_FINDINGS = "anchor bigint, digest bigint, first int, end int, range_id bigint, run binary"
-_MARKS = "anchor bigint, digest bigint, first int, end int"
-_RUN_ENTRY = np.dtype([("fingerprint", "S16"), ("digest", "<i8"), ("offset", "<u2")])
+_PIECE = ["anchor", "digest", "n_copies"]
+_MARKS = "anchor bigint, digest bigint, n_copies bigint, first int, end int"
+_OFFER = ["shard_id", "n_shards", "bytes", "windows"]
+# A row either marks the bytes `first` to `end` of a piece, or offers its windows to the merge.
+_FINDINGS = f"""{_MARKS}, shard_id bigint, n_shards bigint, bytes binary,
+    windows array<struct<offset: bigint, rank: bigint, hash: bigint>>"""
 
 
 @dataclass(frozen=True)
@@ -52,7 +67,7 @@ class SuffixDedup:
     Texts are read as UTF-8 bytes. The other place may overlap the first or lie in the same text,
     and all occurrences count, so repeated rows lose everything. A null or empty text, or one
     shorter than `width`, loses nothing. Pieces count as equal if their 64-bit anchors and digests
-    are, and windows in different shards if their 128-bit fingerprints are.
+    are. The windows of different pieces are compared byte by byte.
     """
 
     width: int = WIDTH
@@ -67,11 +82,13 @@ class SuffixDedup:
         texts = docs.select(row_key().alias("row_key"), _text_bytes().alias("bytes"))
         candidates = store(self._candidates(texts))
         findings = store(self._search_shards(self._distinct_pieces(texts, candidates)))
-        marks = findings.where(F.col("run").isNull()).drop("range_id", "run")
-        marks = marks.union(self._merge_runs(findings.where(F.col("run").isNotNull())))
-        per_piece = store(_united(marks, ["anchor", "digest"], F.col("first"), F.col("end")))
+        marks = findings.where(F.isnull("shard_id")).drop(*_OFFER)
+        marks = marks.union(self._merge_runs(findings.where(F.isnotnull("shard_id"))))
+        united = _united(marks, _PIECE, F.col("first"), F.col("end"))
 
-        placed = candidates.join(per_piece, ["anchor", "digest"])
+        piece = F.struct("anchor", "digest").alias("piece")
+        per_piece = united.select(piece, "n_copies", "edges")
+        placed = attach_counted(candidates, piece, per_piece, "inner", "n_copies")
         starts = F.sequence(F.lit(0), F.size("edges") - 2, F.lit(2))
         spans = placed.withColumn("at", F.explode(starts))
         first, end = (F.col("start") + F.col("edges")[F.col("at") + side] for side in (0, 1))
@@ -82,7 +99,8 @@ class SuffixDedup:
 
         A run may end inside a character, so what is kept need not be valid UTF-8.
         """
-        spans = self.repeated_spans(docs).withColumnRenamed("edges", "removed_spans")
+        spans = store_only(docs.sparkSession, lambda: self.repeated_spans(docs))
+        spans = spans.withColumnRenamed("edges", "removed_spans")
         edges = F.coalesce("removed_spans", F.array())
         cut = F.struct(_text_bytes().alias("bytes"), edges.alias("edges"))
         marked = attach_sifted(docs, row_key(), spans, "left")
@@ -112,8 +130,8 @@ class SuffixDedup:
             .groupBy("anchor")
             .agg(F.sum("n_pieces").alias("n"), F.ceil(n_bytes / self.shard_bytes).alias("n_shards"))
         )
-        pieces = map_batches(texts, describe, _PIECES)
-        return attach_sifted(pieces, F.col("anchor"), anchors.where("n > 1").drop("n"), "inner")
+        pieces, recurring = map_batches(texts, describe, _PIECES), anchors.where("n > 1")
+        return attach_sifted(pieces, F.col("anchor"), recurring, "inner", "n").drop("n")
 
     def _cut_all(self, rows: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in rows:
@@ -147,27 +165,37 @@ class SuffixDedup:
                 for some in batches.portions(n_bytes, self.shard_bytes):
                     shard = _Shard(batch[groups[some.start] : groups[some.stop]], self.width)
                     yield shard.marks()
-                    yield shard.runs()
+                    yield shard.offers()
 
         # A repeated row delivers its pieces once per repetition, but they were counted before.
         dealt = pieces.repartition("shard_id").dropDuplicates(["shard_id", "digest"])
         return map_batches(dealt.sortWithinPartitions("shard_id", "digest"), search, _FINDINGS)
 
-    def _merge_runs(self, runs: DataFrame) -> DataFrame:
+    def _merge_runs(self, offers: DataFrame) -> DataFrame:
+        """The marks of the windows that several shards have."""
+
         def merge(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for batch in batches.whole_groups(rows, "range_id"):
-                held = [np.frombuffer(run, _RUN_ENTRY) for run in batch["run"].to_pylist()]
-                groups = batches.group_bounds(batch["range_id"].to_numpy())
-                found = [_in_several(held[first:end]) for first, end in pairwise(groups)]
-                anchors = batch["anchor"].take(np.repeat(groups[:-1], list(map(len, found))))
-                entries = np.concatenate(found)
-                firsts = entries["offset"].astype(np.int32)
-                digests = np.ascontiguousarray(entries["digest"])
-                yield anchors, digests, firsts, firsts + self.width
-
-        range_id = F.xxhash64("anchor", "range_id").alias("range_id")
-        dealt = runs.select("anchor", range_id, "run").repartition("range_id")
-        return map_batches(dealt.sortWithinPartitions("range_id"), merge, _MARKS)
+                content = batches.byte_parts(batch["bytes"])[0].view(f"S{self.width}")
+                shards, found = batch["shard_id"].to_numpy(), []
+                for first, end in pairwise(batches.group_bounds(batch["range_id"].to_numpy())):
+                    cuts = batches.group_bounds(shards[first:end])[1:-1]
+                    found.append(_in_several(content, np.split(np.arange(first, end), cuts)))
+                repeated = batch.take(np.concatenate(found))
+                firsts = repeated["offset"].to_numpy()
+                yield *[repeated[name] for name in _PIECE], firsts, firsts + self.width
+
+        windows = offers.select("*", F.inline("windows"))
+        twice = store(windows.groupBy("hash").count().where("count > 1").drop("count"))
+        suspects = BloomFilter(twice, twice.count()).likely(windows)
+        range_no = F.pmod("hash", _RANGES_PER_SHARD * F.col("n_shards"))
+        dealt = suspects.select(
+            F.xxhash64("anchor", range_no).alias("range_id"),
+            F.substring("bytes", F.col("offset").cast("int") + 1, self.width).alias("bytes"),
+            *["shard_id", "rank", "offset", *_PIECE],
+        ).repartition("range_id")
+        in_runs = dealt.sortWithinPartitions("range_id", "shard_id", "rank")
+        return map_batches(in_runs, merge, _MARKS)
 
 
 def _text_bytes() -> Column:
@@ -274,41 +302,32 @@ class _Shard:
         repeats = np.bincount(self._class, copies)[self._class] > 1
         starts = self._piece[repeats] << 32 | self._offset[repeats]
         starts, ends = batches.merge_spans(starts, starts + self._width)
-        marked = [self._pieces[name].take(starts >> 32) for name in ("anchor", "digest")]
-        nulls = pa.nulls(len(starts))
-        return *marked, starts % 2**32, ends % 2**32, nulls, nulls
-
-    def runs(self) -> tuple:
-        """For the anchors that other shards have too: one window per class, in sorted runs."""
-        anchors, n_shards = (self._pieces[name].to_numpy() for name in ("anchor", "n_shards"))
-        shared = np.flatnonzero(n_shards[self._piece] > 1)
-        shared = shared[np.unique(self._class[shared], return_index=True)[1]]
+        marked = [self._pieces[name].take(starts >> 32) for name in _PIECE]
+        return *marked, starts % 2**32, ends % 2**32, *[pa.nulls(len(starts))] * len(_OFFER)
+
+    def offers(self) -> tuple:
+        """The pieces of anchors that other shards have too, with one window per class."""
+        shared = np.flatnonzero(self._pieces["n_shards"].to_numpy()[self._piece] > 1)
+        shared = np.sort(shared[np.unique(self._class[shared], return_index=True)[1]])
         piece, offset = self._piece[shared], self._offset[shared]
         data, places = memoryview(self._data), (self._bounds[piece] + offset).tolist()
-        hashes = b"".join([xxhash.xxh3_128_digest(data[at : at + self._width]) for at in places])
-        entries = np.empty(len(shared), _RUN_ENTRY)
-        entries["fingerprint"], entries["offset"] = np.frombuffer(hashes, "S16"), offset
-        entries["digest"] = self._pieces["digest"].to_numpy()[piece]
-
-        high, low = np.frombuffer(hashes, ">u8").astype(np.uint64).reshape(-1, 2).T
-        range_no = (high >> 33).astype(np.int64) * n_shards[piece] >> 31
-        order = np.lexsort((low, high, anchors[piece]))
-        anchors, range_no = anchors[piece[order]], range_no[order]
-        firsts = np.flatnonzero(batches.is_first(anchors) | batches.is_first(range_no))
-        bounds = np.append(firsts, len(order)) * _RUN_ENTRY.itemsize
-        runs = batches.binaries(bounds, entries[order].view(np.uint8))
-        nulls = pa.nulls(len(runs))
-        return anchors[firsts], nulls, nulls, nulls, range_no[firsts], runs
-
-
-def _in_several(runs: list[np.ndarray]) -> np.ndarray:
-    """The entries whose fingerprint is in more than one run. Runs are merged two by two."""
-    found = [np.zeros(0, _RUN_ENTRY)]
+        hashes = b"".join([xxhash.xxh3_64_digest(data[at : at + self._width]) for at in places])
+        fields = offset, self._class[shared], np.frombuffer(hashes, np.int64)
+        bounds = batches.group_bounds(piece)
+        windows = pa.StructArray.from_arrays(fields, ["offset", "rank", "hash"])
+        own, nulls = self._pieces.take(piece[bounds[:-1]]), pa.nulls(len(bounds) - 1)
+        named, carried = (own.select(names).columns for names in (_PIECE, _OFFER[:-1]))
+        return *named, nulls, nulls, *carried, batches.lists(bounds, windows)
+
+
+def _in_several(windows: np.ndarray, runs: list[np.ndarray]) -> np.ndarray:
+    """The numbers of the `windows` that are in more than one of the sorted runs of such numbers."""
+    found = [np.zeros(0, np.int64)]
     while len(runs) > 1:
         merged = []
         for left, right in zip(runs[::2], runs[1::2]):
-            at = np.searchsorted(left["fingerprint"], right["fingerprint"])
-            is_equal = left["fingerprint"].take(at, mode="clip") == right["fingerprint"]
+            at = np.searchsorted(windows[left], windows[right])
+            is_equal = windows[left.take(at, mode="clip")] == windows[right]
             found += [left[at[is_equal]], right[is_equal]]
             merged.append(np.insert(left, at[~is_equal], right[~is_equal]))
         runs = merged + runs[2 * len(merged) :]
