@@ -4,6 +4,7 @@ The index is partitioned by document: each of its rows is a segment that holds t
 few megabytes of text. Building and searching it shuffle nothing, and the postings of the most
 frequent word are spread as evenly as the texts are. A search starts from the postings of a
 phrase's rarest term and intersects them with those of the others, each shifted by its offset.
+A phrase is searched once, however often and in however many items it occurs.
 
 Words are runs of ASCII letters, ASCII digits and characters beyond ASCII, with A-Z lower-cased.
 """
@@ -20,10 +21,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.llm import batches
-from newsloom.llm.corpus import ROW_KEY, attach, map_batches, row_key, unused_name, whole_text
+from newsloom.llm.corpus import (
+    ROW_KEY,
+    attach_sifted,
+    map_batches,
+    row_key,
+    store_only,
+    whole_text,
+    work_path,
+)
 from newsloom.llm.words import Words
 from newsloom.operators.joins import join_summary
-from newsloom.runtime import broadcast_model, new_work_folder
+from newsloom.runtime import broadcast_model
 
 WINDOW_WORDS = 13
 # A document is contaminated once one in so many of its words is hit.
@@ -32,14 +41,16 @@ SEGMENT_BYTES = 2 * 2**20
 QUERY_BLOCK_BYTES = 8 * 2**20
 CANDIDATES_AT_ONCE = 2**20
 
-# `positions` holds, term after term, the ascending word positions in the segment as 32-bit numbers.
+# `steps` holds, term after term, the distances between its word positions in the segment. Their
+# four bytes lie in four planes, of which the higher ones are mostly zeros and compress well.
 SEGMENT = f"""row_keys array<{ROW_KEY}>, n_words array<bigint>, terms array<string>,
-    n_postings array<int>, positions binary"""
+    n_postings array<int>, steps binary"""
 # Segments are wide rows, so the writer must look at its buffers after each one.
 _SEGMENT_FILES = {
     "parquet.block.size": str(16 * 2**20),
     "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary": "false",
+    "compression": "zstd",
 }
 
 
@@ -54,7 +65,7 @@ class PositionalIndex:
         cls, docs: DataFrame, path: str | None = None, segment_bytes: int = SEGMENT_BYTES
     ) -> "PositionalIndex":
         """Index every word of `docs` at the new `path`, by default in the shared folder."""
-        path = path or new_work_folder(docs.sparkSession)
+        path = path or work_path(docs.sparkSession)
 
         def index(rows: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
             for batch in rows:
@@ -105,7 +116,7 @@ class PositionalIndex:
         def search(rows: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
             for batch in rows:
                 for row in batch.to_struct_array():
-                    yield _Segment(row).search(shared.value, slop)
+                    yield _Segment(row, shared.value).search(slop)
 
         return map_batches(self.segments, search, columns)
 
@@ -138,11 +149,13 @@ def contamination(
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
-    """The rows of `docs` that `contamination` finds clean, unchanged."""
-    judged = contamination(PositionalIndex.build(docs), benchmark, window, slop)
-    mark = unused_name(docs, "contaminated")
-    marked = judged.where("contaminated").select("row_key", F.lit(True).alias(mark)).distinct()
-    return attach(docs, row_key(), marked).where(F.col(mark).isNull()).drop(mark)
+    """The rows of `docs` that `contamination` finds clean, unchanged and hardly any shuffled."""
+
+    def find() -> DataFrame:
+        judged = contamination(PositionalIndex.build(docs), benchmark, window, slop)
+        return judged.where("contaminated").select("row_key").distinct()
+
+    return attach_sifted(docs, row_key(), store_only(docs.sparkSession, find), "left_anti")
 
 
 def _covered(sorted_spans: str) -> Column:
@@ -160,41 +173,77 @@ def _covered(sorted_spans: str) -> Column:
 def _index_segment(docs: pa.RecordBatch) -> list:
     words = Words.of(pc.ascii_lower(docs["text"]))
     term_numbers, terms = words.numbered()
-    postings = np.sort(term_numbers << 32 | np.arange(len(term_numbers)))
-    arrays = docs["row_key"], words.counts, terms, np.bincount(term_numbers)
+    positions = np.sort(term_numbers << 32 | np.arange(len(term_numbers))).astype("<i4")
+    n_postings = np.bincount(term_numbers)
+    steps, firsts = np.diff(positions, prepend=0).astype("<i4"), batches.bounds_of(n_postings)[:-1]
+    steps[firsts] = positions[firsts]
+    arrays = docs["row_key"], words.counts, terms, n_postings
     one_row = [batches.lists([0, len(values)], values) for values in arrays]
-    return [*one_row, [postings.astype("<i4").tobytes()]]
+    return [*one_row, [steps.view(np.uint8).reshape(-1, 4).T.tobytes()]]
 
 
 class _Phrases:
-    """The phrases of a block of items. Phrase `p` is `words[firsts[p]:][:sizes[p]]`."""
+    """The distinct phrases of a block of items. Phrase `p` is `words[firsts[p]:][:sizes[p]]`."""
 
     def __init__(self, items: pa.Table, window: int | None) -> None:
         words = Words.of(pc.ascii_lower(items["text"].combine_chunks()))
         sizes = np.minimum(words.counts, window) if window else words.counts
         self.item_ids = items["item_id"].combine_chunks()
         self.words, self.terms = words.numbered()
-        self.items, place = batches.expand(np.where(sizes > 0, words.counts - sizes + 1, 0))
-        self.firsts, self.sizes = words.bounds[self.items] + place, sizes[self.items]
+        item, place = batches.expand(np.where(sizes > 0, words.counts - sizes + 1, 0))
+        firsts = words.bounds[item] + place
+        classes = _window_classes(self.words, words.bounds, sizes.max(initial=0))[firsts]
+        _, chosen, phrase = np.unique(classes, return_index=True, return_inverse=True)
+        self.firsts, self.sizes = firsts[chosen], sizes[item[chosen]]
+        phrase, self._holders = np.divmod(np.unique(phrase << 32 | item), 2**32)
+        self._holder_bounds = batches.group_bounds(phrase)
+
+    def holders(self, phrases: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each place in `phrases` with each item that has that phrase, a bounded number at once."""
+        firsts = self._holder_bounds[phrases]
+        sizes = self._holder_bounds[phrases + 1] - firsts
+        for portion in batches.portions(sizes, CANDIDATES_AT_ONCE):
+            at, number = batches.expand(sizes[portion])
+            yield portion.start + at, self._holders[firsts[portion][at] + number]
+
+
+def _window_classes(words: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+    """Equal numbers where the next `width` words, or all up to their text's end, are equal."""
+    places, ends = np.arange(len(words)), np.repeat(bounds[1:], np.diff(bounds))
+    classes, reach = words, 1
+    while reach < width:
+        step = min(reach, width - reach)
+        later = np.where(places + step < ends, classes.take(places + step, mode="clip") + 1, 0)
+        classes, reach = np.unique(classes << 32 | later, return_inverse=True)[1], reach + step
+    return classes
 
 
 class _Segment:
-    """One row of the index. A posting is a term's number in the high bits and a position."""
+    """The postings that one row of the index has for the terms of some phrases.
 
-    def __init__(self, row: pa.StructScalar) -> None:
-        self.row_keys, self.terms = row["row_keys"].values, row["terms"].values
+    A posting is a term's number among those in the high bits, and a position.
+    """
+
+    def __init__(self, row: pa.StructScalar, phrases: _Phrases) -> None:
+        self.phrases, self.row_keys = phrases, row["row_keys"].values
         self.doc_bounds = batches.bounds_of(row["n_words"].values.to_numpy())
-        self.n_postings = row["n_postings"].values.to_numpy().astype(np.int64)
+        stored_sizes = np.append(row["n_postings"].values.to_numpy(), 0)
+        stored_no = pc.index_in(phrases.terms, row["terms"].values).fill_null(-1).to_numpy()
+        self.n_postings = stored_sizes[stored_no]
         self.term_bounds = batches.bounds_of(self.n_postings)
-        self.positions = np.frombuffer(row["positions"].as_py(), "<i4")
-        term_bits = np.repeat(np.arange(len(self.terms)) << 32, self.n_postings)
-        self.postings = np.append(term_bits | self.positions, len(self.terms) << 32)
 
-    def search(self, phrases: _Phrases, slop: int) -> tuple:
+        wanted = batches.ranges(batches.bounds_of(stored_sizes)[stored_no], self.n_postings)
+        planes = np.frombuffer(row["steps"].as_py(), np.uint8).reshape(4, -1)
+        steps = np.column_stack([plane[wanted] for plane in planes]).view("<i4").ravel()
+        passed = batches.bounds_of(steps)
+        term = np.repeat(np.arange(len(stored_no)), self.n_postings)
+        self.positions = passed[1:] - passed[self.term_bounds][term]
+        self.postings = np.append(term << 32 | self.positions, len(stored_no) << 32)
+
+    def search(self, slop: int) -> tuple:
         """The columns of this segment's matches."""
-        terms = pc.index_in(phrases.terms, self.terms).fill_null(-1).to_numpy()
-        terms = terms.astype(np.int64)[phrases.words]
-        n_absent = batches.bounds_of(terms < 0)
+        phrases, terms = self.phrases, self.phrases.words
+        n_absent = batches.bounds_of(self.n_postings[terms] == 0)
         possible = np.flatnonzero(
             n_absent[phrases.firsts] == n_absent[phrases.firsts + phrases.sizes]
         )
@@ -203,10 +252,12 @@ class _Segment:
             some = possible[portion]
             found = self._match(terms, phrases.firsts[some], phrases.sizes[some], slop)
             for phrase, start, end in found:
-                item_bits = phrases.items[some[phrase]] << 32
-                starts, ends = batches.merge_spans(
-                    np.append(starts, item_bits | start), np.append(ends, item_bits | end)
-                )
+                start, end = batches.merge_spans(phrase << 32 | start, phrase << 32 | end)
+                for at, item in phrases.holders(some[start >> 32]):
+                    starts, ends = batches.merge_spans(
+                        np.append(starts, item << 32 | start[at] % 2**32),
+                        np.append(ends, item << 32 | end[at] % 2**32),
+                    )
         item, start = np.divmod(starts, 2**32)
         doc = self._document(start)
         start -= self.doc_bounds[doc]
