@@ -231,10 +231,3 @@ def _join_in_parts(
     dealt = in_parts(rows, F.pmod(F.xxhash64(F.struct("*").cast("string")), n_parts))
     copies = in_parts(results, F.explode(F.sequence(F.lit(0), n_parts - 1)))
     return dealt.join(copies.hint("merge"), [held, part], how).drop(held, part)
-
-
-def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
-    """A left join with `results`, which are broadcast while they measure small."""
-    keyed, results = _with_common_key(rows, key, results)
-    held = results.columns[0]
-    return Lookup(results, MAX_BROADCAST_BYTES).attach(keyed, held, "left").drop(held)

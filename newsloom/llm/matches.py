@@ -7,30 +7,36 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.arrays import bind, running_sum
 
-_MATCHES = "array<struct<start: int, end: int, value: string>>"
+_MATCHES = "array<struct<start: int, end: int, value: string, before: string>>"
 _CHUNK_CHARS = 128
 
 
-def find_matches(text: Column, pattern: str) -> Column:
+def find_matches(text: Column, pattern: str, n_before: int = 0) -> Column:
     """start, end and value of the leftmost non-overlapping matches; code points, end exclusive.
 
-    `pattern` must not match the empty string.
+    `before` has the last `n_before` characters between the previous match and this one. `pattern`
+    must not match the empty string.
     """
 
-    def locate(held: Column, values: Column) -> Column:
-        gaps = F.slice(F.split(held, pattern), 1, F.size(values))
+    def locate(gaps: Column, values: Column) -> Column:
         ends = running_sum(F.zip_with(gaps, values, lambda gap, x: F.length(gap) + F.length(x)))
-        located = F.zip_with(
+        return F.transform(
             ends,
-            values,
-            lambda end, value: F.struct(
-                (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
+            lambda end, no: F.struct(
+                (end - F.length(values[no])).alias("start"),
+                end.alias("end"),
+                values[no].alias("value"),
+                F.right(gaps[no], F.lit(n_before)).alias("before"),
             ),
         )
+
+    def if_any(held: Column, values: Column) -> Column:
+        gaps = F.slice(F.split(held, pattern), 1, F.size(values))
+        located = bind(gaps, lambda x: locate(x, values))
         return F.when(F.size(values) > 0, located).otherwise(F.array().cast(_MATCHES))
 
     def search(held: Column) -> Column:
-        return bind(F.regexp_extract_all(held, F.lit(pattern), 0), lambda x: locate(held, x))
+        return bind(F.regexp_extract_all(held, F.lit(pattern), 0), lambda x: if_any(held, x))
 
     return bind(text, search)
 
