@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.llm import bpe, language_id
-from newsloom.llm.corpus import read_table, store, whole_text
+from newsloom.llm.corpus import read_table, store_only, whole_text
 from newsloom.llm.decontamination import decontaminate
 from newsloom.llm.near_dedup import NearDedup
 from newsloom.llm.secret_scan import SecretScan
@@ -35,7 +35,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask all credentials but widely copied examples, and bring n_chars up to date."""
+    """Mask credentials, but not copied examples or mere checksums, and bring n_chars up to date."""
     measured = docs.select(*DOCUMENT_COLUMNS, F.length("text").alias("chars_before"))
     growth = F.coalesce(F.length("text") - F.col("chars_before"), F.lit(0))
     redacted = SecretScan().redact(measured).withColumn("n_chars", F.col("n_chars") + growth)
@@ -60,8 +60,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is stored as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to `documents`.
+
+    Each result is stored as Parquet in the shared folder, until the next stage has stored its own.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return store_only(spark, lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
