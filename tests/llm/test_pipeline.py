@@ -1,13 +1,17 @@
+import random
+
 import duckdb
 import pytest
 
 import corpus_pipeline
 from newsloom.llm import bpe, queries_sql
 from newsloom.llm.__main__ import main
-from newsloom.llm.corpus import CORPUS_TABLES
+from newsloom.llm.corpus import CORPUS_TABLES, store
+from newsloom.runtime import shared_folder
+from newsloom.sources.files import Folder
 from tests.llm import plain
 from tests.llm.samples import documents, odd_documents, prose
-from tests.support.compare import assert_same_rows, frame, tuples
+from tests.support.compare import assert_same_rows, frame, settings, shuffled_bytes, tuples
 
 QUESTION = prose(1, 30, "bb")
 
@@ -19,12 +23,16 @@ def folder(spark, tmp_path):
     return str(tmp_path)
 
 
-def test_every_stage_takes_effect(spark, folder):
+def test_every_stage_takes_effect_and_only_the_last_result_is_left(spark, folder):
     # The password is made up for the test.
     texts = [prose(2, 200), "1 + 1 = 2", prose(2, 200), prose(2, 195), f"{prose(3, 90)} {QUESTION}"]
     texts += [f"{prose(4, 900)} {QUESTION}", f"{prose(5, 50)} password: 'q7w2e9r4t6y8'", None]
     documents(spark, texts).write.parquet(f"{folder}/documents.parquet")
+    earlier = store(spark.range(3))
+    shared = Folder(spark, shared_folder(spark))
+    n_before = len(shared.find("newsloom-*"))
     encoded = corpus_pipeline.run(spark, folder)
+    assert len(shared.find("newsloom-*")) == n_before + 1 and earlier.count() == 3
     decoded = bpe.decode(encoded.where("round_trips"), bpe.ByteBpe.from_ranks())
     assert tuples(decoded, "doc_id", "decoded_text") == [
         (0, texts[0]),
@@ -56,6 +64,20 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, n_kep
     assert name == "byte_bpe" or kept.dtypes == nothing.dtypes
 
 
+@pytest.mark.parametrize("name", ["near_dedup", "decontamination", "secret_scan"])
+def test_texts_without_a_verdict_and_dropped_copies_are_not_shuffled(spark, folder, name):
+    draw = random.Random(1)
+    texts = [draw.randbytes(5000).hex(" ", 4) for _ in range(200)]
+    # The password is made up for the test.
+    texts += texts[:100] + [QUESTION, "password: 'q7w2e9r4t6y8'"]
+    documents(spark, texts).write.parquet(f"{folder}/docs")
+    before, stage = shuffled_bytes(spark), dict(corpus_pipeline.STAGES)[name]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = stage(spark, spark.read.parquet(f"{folder}/docs"), folder).collect()
+    assert sorted(row.text for row in kept) != sorted(texts)
+    assert shuffled_bytes(spark) - before < sum(map(len, texts)) / 5
+
+
 def test_a_report_from_the_command_line_equals_its_statement(spark, data_dir, tmp_path):
     main(["benchmark_contamination", "--tables", data_dir, "--output", f"{tmp_path}/report"])
     with duckdb.connect(config={"temp_directory": ""}) as connection:
