@@ -14,7 +14,7 @@ from newsloom.llm.pseudonyms import pseudonymize
 from newsloom.llm.secret_scan import BASE_KINDS, SecretScan
 from newsloom.llm.suffix_dedup import SuffixDedup
 from newsloom.llm.templates import extract_main_text
-from newsloom.runtime import spread
+from newsloom.runtime import on_all_cores, spread
 
 # Spark hides settings with "secret" in their name from its logs.
 SECRET_SETTING = "spark.newsloom.pseudonyms.secret"
@@ -92,14 +92,14 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     Set `SECRET_SETTING` in the session before the result leaves your hands.
     """
     secret = spark.conf.get(SECRET_SETTING, TRIAL_SECRET)
-    rewritten = pseudonymize(read_table(spark, data_dir, "documents"), secret)
+    rewritten = pseudonymize(_documents(spark, data_dir), secret)
     n_replaced = _count("pii").alias("n_replaced")
     return rewritten.select("doc_id", "text", n_replaced, _listed(F.col("pii")).alias("spans"))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the credentials in it, and how many of them are live or mere examples."""
-    found = SecretScan().report(read_table(spark, data_dir, "documents"))
+    found = SecretScan().report(_documents(spark, data_dir))
 
     def those(field: str, *values: str) -> Column:
         return F.filter("findings", lambda finding: finding[field].isin(*values))
@@ -144,7 +144,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    """The table as it is scanned, or dealt out to all cores if its rows lie in too few splits."""
+    docs, few = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism / 2
+    splits = docs.select(F.spark_partition_id()).distinct()
+    return on_all_cores(docs) if len(docs.inputFiles()) <= few and splits.count() <= few else docs
 
 
 def _count(values: Column | str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from newsloom.llm import queries
 from newsloom.llm.__main__ import main
+from newsloom.llm.corpus import read_table
 from newsloom.llm.pseudonyms import ROUNDS, feistel, pseudonymize
 from tests.llm.samples import ODD_ROWS, documents, odd_documents
 from tests.support.compare import evaluate, tuples
@@ -142,7 +143,11 @@ def test_values_that_fail_their_check_stay(spark):
 
 def test_the_report_changes_only_its_spans_and_runs_no_python(spark, data_dir, stored):
     report = queries.pseudonymized_texts(spark, data_dir)
-    assert not re.search("Python|Arrow|Exchange", report._jdf.queryExecution().toString())
+    # The sample table is one split, which the report deals out. The operator shuffles nothing.
+    unwanted = "Python|Arrow|Exchange(?! RoundRobin)"
+    assert not re.search(unwanted, report._jdf.queryExecution().toString())
+    in_place = pseudonymize(read_table(spark, data_dir, "documents"), "any")
+    assert not re.search("Python|Arrow|Exchange", in_place._jdf.queryExecution().toString())
     found = {row.doc_id: row for row in report.collect()}
     assert sum(row.n_replaced for row in found.values()) > 10
     for row in filter(lambda row: row["text"], stored("documents")):
