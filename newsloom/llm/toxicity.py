@@ -32,6 +32,8 @@ L2_PENALTY = 1.0
 # the steepest gradient first. Sweeps go on until none is left that would move.
 NEW_WEIGHTS_PER_SWEEP = 40
 TOLERANCE = 0.01
+# While no score moves by more, the curvature less than doubles, so a Newton step lowers the loss.
+_SAFE_MOVE = 0.5
 
 
 @dataclass(frozen=True)
@@ -207,7 +209,7 @@ class _Fit:
         return waiting[steepest]
 
     def _move_weight(self, column: int) -> float:
-        """One bounded Newton step with soft thresholding; returns its size."""
+        """One Newton step with soft thresholding, halved until it pays; returns its size."""
         entries = slice(self.bounds[column], self.bounds[column + 1])
         rows, values, weight = self.rows[entries], self.values[entries], self.weights[column]
         below, up_to = self._edges(rows)
@@ -216,10 +218,22 @@ class _Fit:
         aim = weight - slope / curve
         aim = np.sign(aim) * max(abs(aim) - L1_PENALTY / curve, 0.0)
         step = min(max(aim - weight, -1.0), 1.0)
+        while abs(step) * values.max() > _SAFE_MOVE:
+            before = self._loss(rows, 0.0, weight)
+            if self._loss(rows, step * values, weight + step) <= before - curve * step**2 / 10:
+                break
+            step /= 2
         self.weights[column] += step
         self.scores[rows] += step * values
         return abs(step)
 
+    def _loss(self, rows: np.ndarray, shifts: np.ndarray | float, weight: float) -> float:
+        """The part of the objective that depends on one weight, with its rows' scores shifted."""
+        levels, scores = self.levels[rows], self.scores[rows] + shifts
+        overshoots = np.append(self.cuts[levels] - scores, scores - self.cuts[levels + 1])
+        penalty = L1_PENALTY * abs(weight) + L2_PENALTY * weight**2 / 2
+        return np.logaddexp(0, overshoots).sum() + penalty
+
     def _move_cut(self, cut: int) -> float:
         """Bisect for the best cut between its neighbours, which keeps the cuts in order."""
         before = self.cuts[cut]

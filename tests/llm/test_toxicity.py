@@ -64,6 +64,14 @@ def test_no_small_change_of_the_fit_lowers_its_loss_computed_directly():
     assert loss(best[:2], best[2:]) < min(loss(other[:2], other[2:]) for other in nearby)
 
 
+def test_steps_on_a_strong_feature_do_not_swing_back_and_forth():
+    grades = [1] * 9 + [0] * 991
+    features = [[0]] * 10 + [[1]] * 990
+    values = pa.array([[3.0]] * 1000, pa.list_(pa.float32()))
+    fit = toxicity._Fit(pa.table({"grade": grades, "features": features, "values": values}))
+    assert [fit._move_weight(0) for _ in range(30)][-1] < 1e-6
+
+
 def test_held_out_documents_are_told_apart(spark, data_dir):
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     grades = labels.select("doc_id", F.col("toxic").alias("grade"))
