@@ -29,6 +29,23 @@ def join_summary(
     return joined.drop("packed_key")
 
 
+def join_salted(
+    rows: DataFrame,
+    key: Sequence[str],
+    find_partners: Callable[[DataFrame], DataFrame],
+    how: str = "inner",
+) -> DataFrame:
+    """Join `rows` with a table of any size so that every key is spread over `N_SALTS` tasks.
+
+    `find_partners` gets the distinct pairs of `key` and salt, joins them with the table and keeps
+    their columns. It thus meets no key more than `N_SALTS` times, and a row of the table is copied
+    only to the salts at which its key occurs. Null keys match each other.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(N_SALTS)))
+    partners = find_partners(salted.select(*key, "salt").distinct())
+    return join_summary(salted, partners.hint("merge"), [*key, "salt"], how).drop("salt")
+
+
 class Lookup:
     """A table that is computed once and measured, to be joined with many more rows than it has.
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.text import digest
 from newsloom.functions.tokens import casing
-from newsloom.operators.joins import join_summary
+from newsloom.operators.joins import join_salted, join_summary
 from newsloom.operators.language.vocabulary import look_up_words
+from newsloom.runtime import materialize
 
 
 def with_joined_decisions(
@@ -79,9 +80,12 @@ def _best_labels(tokens: DataFrame, weights: DataFrame) -> DataFrame:
         _feature("word", F.col("word_id")), _feature("casing", casing(F.col("form"))), _any_token()
     )
     counted_by_word = F.coalesce(F.col("word_id") == F.col("weight_word_id"), F.lit(False))
+    # The salted join reads its rows twice.
+    placed = materialize(tokens.select("text_key", "n_tokens", "pos", "task", "word_id", "form"))
+    voters = placed.withColumn("feature", F.explode(features)).drop("form")
+    key = ["task", "feature"]
     return (
-        tokens.withColumn("feature", F.explode(features))
-        .join(weights.hint("merge"), ["task", "feature"])
+        join_salted(voters, key, lambda asked: asked.join(weights.hint("merge"), key))
         .where((F.col("feature.kind") != "casing") | ~counted_by_word)
         .withColumn("pos", F.col("pos") - F.col("shift"))
         .where(F.col("pos").between(0, F.col("n_tokens") - 1))

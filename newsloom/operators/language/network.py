@@ -198,10 +198,9 @@ def _check_vocabularies(vocab: DataFrame, models: Mapping[str, SequenceModel]) -
 def _with_entries(docs: DataFrame, vocab: DataFrame, task: str, name: str) -> DataFrame:
     """Rows need no key: equal token lists are looked up once and found again by their digest."""
     keyed = docs.withColumn("text_key", digest("tokens"))
-    texts = keyed.select("text_key", "tokens").distinct()
-    tokens = texts.select("text_key", F.posexplode("tokens").alias("pos", "token"))
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "word_id", "vec"))).alias(name)
-    entries = look_up_words(tokens, vocab, [task]).groupBy("text_key").agg(in_order)
+    words = keyed.select("text_key", F.explode("tokens").alias("token")).fillna({"token": ""})
+    each_once = F.collect_list(F.struct("token", "word_id", "vec")).alias(name)
+    entries = look_up_words(words.distinct(), vocab, [task]).groupBy("text_key").agg(each_once)
     return join_summary(keyed, entries, ["text_key"], "left").drop("text_key")
 
 
@@ -231,8 +230,8 @@ class _Scorer:
         if not forms:
             return np.empty((0, len(self._model.labels)))
         if self._entries is None:
-            _, first_uses = np.unique(batch.codes, return_index=True)
-            entries = own_entries.flatten().take(first_uses)
+            brought = own_entries.flatten()
+            entries = brought.take(pc.index_in(pa.array(batch.distinct), brought.field("token")))
         else:
             entries = self._entries.take(entry_numbers(forms, self._entry_of))
         vecs = entries.field("vec").flatten().to_numpy(zero_copy_only=False)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.arrays import computed_once
 from newsloom.functions.tokens import NORMALIZED_TASKS, casing, char_ids, normalize
+from newsloom.operators.joins import MAX_BROADCAST_BYTES, Lookup, join_salted
 from newsloom.operators.ordering import number_rows
 from newsloom.schemas import TASKS
 from newsloom.sources.taggers import PADDING_TOKEN, UNKNOWN_TOKEN
@@ -26,13 +27,26 @@ def with_forms(tokens: DataFrame, tasks: Sequence[str] = TASKS) -> DataFrame:
     )
 
 
-def look_up_words(tokens: DataFrame, vocab: DataFrame, tasks: Sequence[str] = TASKS) -> DataFrame:
+def look_up_words(
+    tokens: DataFrame,
+    vocab: DataFrame,
+    tasks: Sequence[str] = TASKS,
+    max_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
     """`with_forms`, plus the entry of the form, else of its lower case, else of the unknown word.
 
     The entry's columns are those of `vocab` beside task and token; `matched` says which it was.
+    A vocabulary that measures up to `max_bytes` is broadcast. Beyond that, tokens are shuffled once
+    and with a salt, since the space alone can be a third of them.
     """
+    measured = Lookup(vocab.where(F.col("task").isin(*tasks)), max_bytes)
+    if measured.is_broadcast:
+        return _with_entries(tokens, F.broadcast(measured.table), tasks)
+    return join_salted(tokens, ["token"], lambda asked: _with_entries(asked, measured.table, tasks))
+
+
+def _with_entries(tokens: DataFrame, vocab: DataFrame, tasks: Sequence[str]) -> DataFrame:
     values = [name for name in vocab.columns if name not in ("task", "token")]
-    vocab = vocab.where(F.col("task").isin(*tasks))
 
     def entries(key: str, name: str) -> DataFrame:
         return vocab.select("task", F.col("token").alias(key), F.struct(*values).alias(name))
