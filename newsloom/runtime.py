@@ -1,10 +1,11 @@
 """Where intermediate results live, and the size checks that guard what leaves the executors."""
 
 import atexit
+import contextlib
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 MAX_MODEL_BYTES = 2**30
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -49,6 +52,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextlib.contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each write in the block as soon as that write ends.
+
+    Otherwise they stay until the driver happens to collect garbage, and pile up in a loop.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """All of `rows` as an Arrow table, or None if there are more than `max_rows`."""
     fetched = rows.limit(max_rows + 1).toArrow()
