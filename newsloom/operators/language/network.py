@@ -130,12 +130,13 @@ class NetworkTaggers(Taggers):
         max_values: int = MAX_BROADCAST_VALUES,
     ) -> None:
         vocab = vocab.where(F.col("task").isin(*models)).select("task", "token", "word_id", "vec")
-        fetched = vocab.toArrow() if _check_vocabularies(vocab, models) <= max_values else None
+        is_small = _check_vocabularies(vocab, models) <= max_values
         self.label_names = {task: model.labels for task, model in models.items()}
-        self._joined_vocab = vocab if fetched is None else None
+        self._joined_vocab = None if is_small else vocab
         self._scorers = {}
         for task, model in models.items():
-            entries = None if fetched is None else fetched.filter(pc.field("task") == task)
+            # One task at a time, as a broadcast copies its entries several times on their way.
+            entries = vocab.where(F.col("task") == task).toArrow() if is_small else None
             self._scorers[task] = broadcast_model(vocab.sparkSession, _Scorer(task, model, entries))
 
     def tag(self, docs: DataFrame) -> DataFrame:
