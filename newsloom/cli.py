@@ -29,11 +29,10 @@ from newsloom.queries import archive as archive_reports
 from newsloom.schemas import ENTITY_KINDS, RECORD_FIELDS, TASKS
 from newsloom.session import build_session
 from newsloom.sources import legacy, warc
-from newsloom.sources.bulk import DEFAULT_INDEX, MAX_FILE_BYTES
-from newsloom.sources.dated import write_by_day
+from newsloom.sources.bulk import DEFAULT_INDEX, INDEX_FILE_BYTES, MAX_FILE_BYTES
 from newsloom.sources.loose_files import read_page_files
 from newsloom.sources.tables import Tables
-from newsloom.sources.versions import Manifest
+from newsloom.sources.versions import Manifest, Output, publish_days
 from newsloom.streaming import articles, captures
 
 STREAMS = {
@@ -72,7 +71,12 @@ REPORTS = {
 
 
 def _collector(tables: Tables, options: argparse.Namespace) -> Collector:
-    return Collector(tables, options.output, options.index, options.configs, options.archives)
+    inputs = {"configs": options.configs, "archives": options.archives}
+    return Collector(tables, options.output, **inputs, **_index_files(options))
+
+
+def _index_files(options: argparse.Namespace) -> dict:
+    return {"index": options.index, "max_file_bytes": options.index_file_bytes}
 
 
 def _annotator(
@@ -104,7 +108,7 @@ def _feed(tables: Tables, options: argparse.Namespace) -> None:
         records = collector.exchange_feed(days)
     else:
         records = collector.wire_feed(days)
-    write_by_day(records, f"{options.output}/feeds/{name}", "json", days)
+    publish_days(options.output, Output.like(f"feeds/{name}", records, "json"), records, days)
 
 
 def _links(tables: Tables, options: argparse.Namespace) -> None:
@@ -116,15 +120,15 @@ def _links(tables: Tables, options: argparse.Namespace) -> None:
 
 def _annotate(tables: Tables, options: argparse.Namespace) -> None:
     """Annotate the snapshots of some days and write their index files."""
-    annotator, output = _annotator(tables, options), options.output
-    annotate.annotate_snapshots(tables.spark, annotator, output, options.days, options.index)
+    annotator, files = _annotator(tables, options), _index_files(options)
+    annotate.annotate_snapshots(tables.spark, annotator, options.output, options.days, **files)
 
 
 def _daily(tables: Tables, options: argparse.Namespace) -> None:
     """Collect some days and annotate them."""
-    annotator, output = _annotator(tables, options), options.output
-    inputs = options.configs, options.archives
-    annotate.run_daily_jobs(tables, annotator, output, options.days, options.index, *inputs)
+    annotator, files = _annotator(tables, options), _index_files(options)
+    inputs = {"configs": options.configs, "archives": options.archives}
+    annotate.run_daily_jobs(tables, annotator, options.output, options.days, **inputs, **files)
 
 
 def _outline(tables: Tables, options: argparse.Namespace) -> None:
@@ -216,10 +220,10 @@ def _export(tables: Tables, options: argparse.Namespace) -> None:
         publish.export_api_documents(current, segmenter, options.output)
     elif options.name == "annotated":
         annotator = _annotator(tables, options)
-        publish.export_annotated(current, annotator, options.output, options.index)
+        publish.export_annotated(current, annotator, options.output, **_index_files(options))
     else:
         documents = with_null_text(current) if options.null_text else current
-        publish.export_articles(documents, options.output, options.index)
+        publish.export_articles(documents, options.output, **_index_files(options))
 
 
 def _stream(tables: Tables, options: argparse.Namespace) -> None:
@@ -273,6 +277,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--tables", required=True, help="folder of the input tables")
     parser.add_argument("--output", required=True, help="folder below which jobs write")
     parser.add_argument("--index", default=DEFAULT_INDEX, help="name of the search index")
+    parser.add_argument(
+        "--index-file-bytes",
+        type=int,
+        default=INDEX_FILE_BYTES,
+        help="the largest bulk-load file of the daily jobs and the exports",
+    )
     inputs = parser.add_argument_group("inputs that replace tables")
     inputs.add_argument("--configs", help="a JSON file of categories by site, or a folder of them")
     inputs.add_argument(

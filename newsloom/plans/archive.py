@@ -9,9 +9,10 @@ from newsloom.runtime import concurrently, materialize
 from newsloom.schemas import RECORD, RECORD_FIELDS
 from newsloom.sources import legacy
 from newsloom.sources.batches import COMPACT_EVERY, BatchedTable
-from newsloom.sources.dated import write_by_day
 from newsloom.sources.tables import write_quarantine
-from newsloom.sources.versions import SNAPSHOTS, Draft, Manifest
+from newsloom.sources.versions import SNAPSHOTS, Manifest, Output, publish_days
+
+LEGACY_RECORDS = Output("legacy_records", f"snapshot_id bigint, row_no int, url string, {RECORD}")
 
 
 def as_snapshots(records: DataFrame) -> DataFrame:
@@ -23,9 +24,7 @@ def store_snapshots(records: DataFrame, output: str, days: Days | None = None) -
     """Write archive records as dated snapshots, replacing only `days` or the days they have."""
     if days:
         records = records.where(F.col("run_date").between(days.first, days.last))
-    draft = Draft(Manifest.load(records.sparkSession, output))
-    draft.write_days(SNAPSHOTS, as_snapshots(records), days)
-    return draft.commit()
+    return publish_days(output, SNAPSHOTS, as_snapshots(records), days)
 
 
 def import_legacy_files(files: DataFrame, output: str) -> DataFrame:
@@ -33,19 +32,17 @@ def import_legacy_files(files: DataFrame, output: str) -> DataFrame:
 
     `files` has a row per file like `legacy_snapshots`, or per piece as `legacy.read_files` gives.
     """
-    spark = files.sparkSession
     decoded = materialize(legacy.decode_files(files))
     records = clean_records(legacy.stored_records(decoded)).select(
         "snapshot_id", "row_no", "run_date", "url", *RECORD_FIELDS
     )
     unreadable = legacy.unreadable_files(decoded)
-    concurrently(
-        spark,
+    _, manifest = concurrently(
+        files.sparkSession,
         lambda: write_quarantine(unreadable, f"{output}/quarantine/legacy_files"),
-        lambda: write_by_day(records, f"{output}/legacy_records"),
+        lambda: publish_days(output, LEGACY_RECORDS, records),
     )
-    stored = spark.read.schema(records.schema).parquet(f"{output}/legacy_records")
-    return stored.select(*records.columns)
+    return manifest.read(LEGACY_RECORDS).select(*records.columns)
 
 
 class ArticleTable:

@@ -3,11 +3,11 @@
 Everything is written below one output folder:
 
     snapshots/      each day's numbered records, as JSON Lines
-    index/articles/ each day's bulk-load files
+    index/articles/ each day's bulk-load files, of bounded size
     links/          each day's discovered links, as JSON Lines
     pages/          the page that stands for each URL on each day
     quarantine/     unreadable configuration files, pages and links, with the reason
-    manifests/      which files of the daily job count; a day is complete once it is listed here
+    manifests/      which files of the dated tables count; a day is complete once it is listed here
     captures/       what was imported from crawl archives
 """
 
@@ -26,17 +26,20 @@ from newsloom.operators.joins import Lookup, last_row
 from newsloom.runtime import concurrently, materialize, spread
 from newsloom.sources import bulk, warc
 from newsloom.sources.configs import categories, unreadable_configs
-from newsloom.sources.dated import DatedTable, write_by_day
 from newsloom.sources.files import unique_name
 from newsloom.sources.loose_files import read_config_files
 from newsloom.sources.tables import Tables, write_and_read, write_quarantine
-from newsloom.sources.versions import SNAPSHOTS, Draft, Manifest, Output
+from newsloom.sources.versions import SNAPSHOTS, Draft, Manifest, Output, publish_days
 
 _PAGES = """url string, capture_id bigint, site string, kind string, fetched_at timestamp,
     n_chars int, n_fetches bigint, html string"""
 _LINKS = "site string, link_no bigint, listing_url string, link_pos int, url string"
-_REJECTS = f"{_LINKS}, reason string, capture_id bigint, detail string"
 
+PAGES = Output("pages", _PAGES)
+LINKS = Output("links", _LINKS, "json")
+NUMBERED_REJECTS = Output(
+    "quarantine/numbered_links", f"{_LINKS}, reason string, capture_id bigint, detail string"
+)
 ARTICLE_INDEX = Output("index/articles", "value string", "text")
 REJECTS = Output(
     "quarantine/daily_links",
@@ -76,7 +79,8 @@ class Collector:
     """The collection jobs over `tables`. Where `days` is optional, None means all captured days.
 
     With `configs`, a JSON file or a folder of them, categories come from there and not the table.
-    With `archives`, the paths of WARC files or folders, so do the captures.
+    With `archives`, the paths of WARC files or folders, so do the captures. No index file has more
+    than `max_file_bytes`, unless it holds just one document.
     """
 
     def __init__(
@@ -86,13 +90,14 @@ class Collector:
         index: str = bulk.DEFAULT_INDEX,
         configs: str | None = None,
         archives: Sequence[str] = (),
+        max_file_bytes: int = bulk.INDEX_FILE_BYTES,
     ) -> None:
         self._spark = tables.spark
         self._tables = tables
         self._config_files = configs and read_config_files(self._spark, configs)
         self._sites = tables.read("sites")
         self._output = output
-        self._index = index
+        self._index, self._max_file_bytes = index, max_file_bytes
         self._imported = import_archives(self._spark, archives, output) if archives else None
 
     def collect(self, days: Days, as_of: dt.datetime | None = None) -> None:
@@ -108,10 +113,11 @@ class Collector:
             numbered = resolved.snapshot_links()
             once_per_url = resolved.with_records(last_row(numbered, PAGE_KEY, ["doc_no"]))
             entries = once_per_url.select("run_date", bulk.article_entry(self._index))
+            file_no = bulk.file_no(self._max_file_bytes)
             concurrently(
                 self._spark,
                 lambda: draft.write_days(SNAPSHOTS, resolved.with_records(numbered), days),
-                lambda: draft.write_days(ARTICLE_INDEX, entries, days),
+                lambda: draft.write_days(ARTICLE_INDEX, entries, days, file_no=file_no),
             )
 
         rejected = resolved.rejected()
@@ -190,24 +196,21 @@ class Collector:
 
     def store_pages(self, days: Days | None = None) -> DataFrame:
         """Store the page that stands for each URL on each day, and read the table back."""
-        table = DatedTable(self._spark, f"{self._output}/pages", _PAGES)
-        table.write(daily_pages(self._captures(days)), days)
-        return table.read(days)
+        pages = daily_pages(self._captures(days))
+        return publish_days(self._output, PAGES, pages, days).read(PAGES, days)
 
     def export_links(self, days: Days | None = None) -> DataFrame:
         """Write each site's numbered links of each day as JSON, and read them back."""
         found, _ = self._discover(self._daily_listings, days)
-        table = DatedTable(self._spark, f"{self._output}/links", _LINKS, "json")
-        table.write(links.number_links(found), days, regroup=False)
-        return table.read(days)
+        numbered = links.number_links(found)
+        return publish_days(self._output, LINKS, numbered, days, regroup=False).read(LINKS, days)
 
     def report_rejects(self, days: Days | None = None) -> DataFrame:
         """Store the links of `export_links` that give no record, and read them back."""
         found, pages = self._discover(self._daily_listings, days)
-        resolved = pages.resolve(links.number_links(found))
-        table = DatedTable(self._spark, f"{self._output}/quarantine/numbered_links", _REJECTS)
-        table.write(resolved.rejected(), days)
-        return table.read(days)
+        rejected = pages.resolve(links.number_links(found)).rejected()
+        manifest = publish_days(self._output, NUMBERED_REJECTS, rejected, days)
+        return manifest.read(NUMBERED_REJECTS, days)
 
     def _captures(self, days: Days | None) -> DataFrame:
         captures = self._imported or self._tables.read("captures")
@@ -243,4 +246,6 @@ class Collector:
         return resolved.accepted()
 
     def _quarantine_links(self, resolved: links.ResolvedLinks, job: str, days: Days | None) -> None:
-        write_by_day(resolved.rejected(), f"{self._output}/quarantine/{job}_links", "json", days)
+        rejected = resolved.rejected()
+        quarantine = Output.like(f"quarantine/{job}_links", rejected, "json")
+        publish_days(self._output, quarantine, rejected, days)

@@ -1,6 +1,7 @@
 """Jobs that publish current articles: search index files and documents for an API.
 
-Each replaces its own subfolder of the output folder and returns what a reader finds there.
+Each publishes a new version of its export below the output folder, and returns what a reader finds
+there. Until a job has ended, readers of the manifest get the whole export before it.
 """
 
 from pyspark.sql import DataFrame
@@ -11,33 +12,52 @@ from newsloom.functions.tokens import fold_numbers
 from newsloom.operators.language.annotate import Annotator
 from newsloom.operators.language.segment import Segmenter
 from newsloom.sources import bulk
+from newsloom.sources.versions import Draft, Manifest, Output
 
 NUMBER_PLACEHOLDER = "<number>"
 
-API_DOCUMENT = """url string, source string, date_key int, company string, news_type string,
+_API_DOCUMENT = """url string, source string, date_key int, company string, news_type string,
     paragraphs array<string>, tokenized array<string>, cln_tokenized array<string>"""
 
+ARTICLE_EXPORT = Output("export/articles", "value string", "text", is_dated=False)
+ANNOTATED_EXPORT = Output("export/annotated", "value string", "text", is_dated=False)
+API_EXPORT = Output("export/api", _API_DOCUMENT, "json", is_dated=False)
 
-def export_articles(articles: DataFrame, output: str, index: str = bulk.DEFAULT_INDEX) -> DataFrame:
+
+def export_articles(
+    articles: DataFrame,
+    output: str,
+    index: str = bulk.DEFAULT_INDEX,
+    max_file_bytes: int = bulk.INDEX_FILE_BYTES,
+) -> DataFrame:
     """Write a search document for each of `articles`, which have one row per url."""
-    path = f"{output}/export/articles"
-    articles.select(bulk.article_entry(index)).write.mode("overwrite").text(path)
-    return bulk.read_bulk_files(articles.sparkSession, path)
+    entries = articles.select(bulk.article_entry(index))
+    folders = _publish_entries(entries, output, ARTICLE_EXPORT, max_file_bytes)
+    return bulk.read_bulk_files(articles.sparkSession, folders)
 
 
 def export_annotated(
-    articles: DataFrame, annotator: Annotator, output: str, index: str = bulk.DEFAULT_INDEX
+    articles: DataFrame,
+    annotator: Annotator,
+    output: str,
+    index: str = bulk.DEFAULT_INDEX,
+    max_file_bytes: int = bulk.INDEX_FILE_BYTES,
 ) -> DataFrame:
     """Write annotated search documents, under the ids that `export_articles` uses."""
-    path = f"{output}/export/annotated"
     entries = annotator.annotate(articles).select(bulk.annotated_entry(index))
-    entries.write.mode("overwrite").text(path)
-    return bulk.read_bulk_files(articles.sparkSession, path, bulk.ANNOTATED_KEYS)
+    folders = _publish_entries(entries, output, ANNOTATED_EXPORT, max_file_bytes)
+    return bulk.read_bulk_files(articles.sparkSession, folders, bulk.ANNOTATED_KEYS)
+
+
+def _publish_entries(entries: DataFrame, output: str, export: Output, max_bytes: int) -> list[str]:
+    draft = Draft(Manifest.load(entries.sparkSession, output))
+    bulk.write_packed(entries, draft.replace(export), max_bytes)
+    return draft.commit().folders(export)
 
 
 def export_api_documents(articles: DataFrame, segmenter: Segmenter, output: str) -> DataFrame:
     """Write each article as JSON with its company, paragraphs, tokens and number-masked tokens."""
-    path = f"{output}/export/api"
+    draft = Draft(Manifest.load(articles.sparkSession, output))
     tokens = F.col("tokens")
     segmenter.segment(articles).select(
         "url",
@@ -48,5 +68,5 @@ def export_api_documents(articles: DataFrame, segmenter: Segmenter, output: str)
         F.when(tokens.isNotNull(), paragraphs("body")).alias("paragraphs"),
         tokens.alias("tokenized"),
         fold_numbers(tokens, NUMBER_PLACEHOLDER)["token"].alias("cln_tokenized"),
-    ).write.json(path, "overwrite", ignoreNullFields=False)
-    return articles.sparkSession.read.json(path, API_DOCUMENT)
+    ).write.json(draft.replace(API_EXPORT), ignoreNullFields=False)
+    return draft.commit().read(API_EXPORT)

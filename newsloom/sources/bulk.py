@@ -19,6 +19,8 @@ from newsloom.schemas import ENTITY_KINDS
 DEFAULT_INDEX = "raws"
 # A search server takes one file per request, and limits the size of a request.
 MAX_FILE_BYTES = 1_000_000
+# A whole index is loaded in larger requests than its changes.
+INDEX_FILE_BYTES = 16_000_000
 
 # The documents' keys, each with its column and its type.
 ARTICLE_KEYS = {
@@ -42,6 +44,8 @@ ANNOTATED_KEYS = {
 _INDEX_START, _DELETE_START = '{"index":', '{"delete":'
 _ENTRIES = """value string, action string, index_name string, doc_key string, file_name string,
     file_bytes bigint"""
+# A file is named by its folder and its own name, and by its day if that is the folder above.
+_FILE_NAME = r"/((?:run_date=[^/]++/)?[^/]++/[^/]++)\z"
 
 Keys = dict[str, tuple[str, str]]
 
@@ -80,7 +84,12 @@ def _entry(index: str, values: dict[str, Column]) -> Column:
 
 
 def write_packed(entries: DataFrame, path: str, max_bytes: int = MAX_FILE_BYTES) -> None:
-    """Fill files of at most `max_bytes` with `entries`. A larger entry gets a file of its own.
+    """Fill files of at most `max_bytes` with `entries`. A larger entry gets a file of its own."""
+    entries.withColumn("file_no", file_no(max_bytes)).write.partitionBy("file_no").text(path)
+
+
+def file_no(max_bytes: int) -> Column:
+    """Numbers a task's entries so that those of one number fit `max_bytes`, or are just one.
 
     Each task packs its own rows in turn, so nothing is shuffled, and only sizes go to Python.
     """
@@ -97,8 +106,7 @@ def write_packed(entries: DataFrame, path: str, max_bytes: int = MAX_FILE_BYTES)
                 numbers.append(number)
             yield pa.array(numbers, pa.int32())
 
-    file_no = file_numbers.asNondeterministic()(F.octet_length("value") + 1)
-    entries.withColumn("file_no", file_no).write.partitionBy("file_no").text(path)
+    return file_numbers.asNondeterministic()(F.octet_length("value") + 1)
 
 
 def read_entries(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -123,7 +131,7 @@ def read_entries(spark: SparkSession, paths: str | list[str]) -> DataFrame:
             F.col("action.key").alias("action"),
             F.col("action.value._index").alias("index_name"),
             F.col("action.value._id").alias("doc_key"),
-            F.substring_index("file_path", "/", -2).alias("file_name"),
+            F.regexp_extract("file_path", _FILE_NAME, 1).alias("file_name"),
             F.col("file_size").alias("file_bytes"),
         )
     )

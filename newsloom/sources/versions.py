@@ -14,7 +14,7 @@ import json
 from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from newsloom.runtime import no_rows
@@ -23,6 +23,8 @@ from newsloom.sources.files import Folder, unique_name
 
 # What an output that is not kept by day has in place of its days.
 _WHOLE = "all"
+# What Spark has in place of the day for rows whose run date is null.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentUpdate(RuntimeError):
@@ -38,6 +40,11 @@ class Output:
     file_format: str = "parquet"
     is_dated: bool = True
 
+    @classmethod
+    def like(cls, name: str, rows: DataFrame, file_format: str = "parquet") -> Output:
+        """A dated output with the columns of `rows`."""
+        return cls(name, ", ".join(map(" ".join, rows.drop("run_date").dtypes)), file_format)
+
     @property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns + ", run_date date" * self.is_dated)
@@ -73,20 +80,19 @@ class Manifest:
 
     def versions(self, output: Output) -> dict[dt.date, str | None]:
         stored = self.outputs.get(output.name, {})
-        return {dt.date.fromisoformat(day): stored[day] for day in sorted(stored)}
+        return {dt.date.fromisoformat(day): stored[day] for day in sorted(stored) if day != _NO_DAY}
 
     def days(self, output: Output) -> list[dt.date]:
         """The days of which `output` was published, with or without rows."""
         return list(self.versions(output))
 
     def folders(self, output: Output, days: Iterable[dt.date] | None = None) -> list[str]:
-        """The folders that hold the rows of `days`, or all rows, in order of the days."""
-        root = f"{self.path}/{output.name}"
+        """The folders that hold the rows of `days`, or all rows, by day; those without one last."""
+        root, versions = f"{self.path}/{output.name}", self.outputs.get(output.name, {})
         if not output.is_dated:
-            parts = sorted(self.outputs.get(output.name, {}).items())
+            parts = sorted(versions.items())
             return [f"{root}/version={version}" for _, version in parts if version]
-        versions = self.versions(output)
-        wanted = filter(versions.get, sorted(versions if days is None else set(days)))
+        wanted = filter(versions.get, sorted(versions if days is None else set(map(str, days))))
         return [f"{root}/version={versions[day]}/run_date={day}" for day in wanted]
 
     def read(self, output: Output, days: Iterable[dt.date] | None = None) -> DataFrame:
@@ -121,15 +127,19 @@ class Draft:
         rows: DataFrame,
         days: Iterable[dt.date] | None = None,
         regroup: bool = True,
+        file_no: Column | None = None,
     ) -> None:
         """Replace the run dates that are in `rows`, and empty those of `days` that are not.
 
         `regroup` first gathers each day's rows into few files, with large days split over several
-        tasks. Turn it off for rows that already lie together by day.
+        tasks. Turn it off for rows that already lie together by day. With `file_no`, a task writes
+        the rows of each number to a file of their own.
         """
         folder, rows = self._folder(output), rows.select(*output.schema.names)
-        dealt = rows.hint("rebalance", "run_date") if regroup else rows
-        dealt.write.save(folder, output.file_format, partitionBy="run_date")
+        dealt, levels = rows.hint("rebalance", "run_date") if regroup else rows, ["run_date"]
+        if file_no is not None:
+            dealt, levels = dealt.withColumn("file_no", file_no), [*levels, "file_no"]
+        dealt.write.save(folder, output.file_format, partitionBy=levels)
         written = Folder(self.base.spark, folder).partition_values("run_date")
         self._changes[output.name] = dict.fromkeys(map(str, days or ()))
         self.claim(output, written)
@@ -184,6 +194,19 @@ class Draft:
         return f"{self.base.path}/{output.name}/version={self.version}"
 
 
+def publish_days(
+    path: str,
+    output: Output,
+    rows: DataFrame,
+    days: Iterable[dt.date] | None = None,
+    regroup: bool = True,
+) -> Manifest:
+    """`Draft.write_days` and its commit, for an output below `path` that changes on its own."""
+    draft = Draft(Manifest.load(rows.sparkSession, path))
+    draft.write_days(output, rows, days, regroup)
+    return draft.commit()
+
+
 def _part_name(number: int) -> str:
     return f"{number:010d}"
 

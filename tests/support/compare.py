@@ -88,7 +88,7 @@ def shuffled_bytes(spark) -> int:
 
 def published_lines(manifest: Manifest, output: Output) -> list:
     """The JSON lines in the files that count for `output`."""
-    files = [file for folder in manifest.folders(output) for file in Path(folder).glob("part-*")]
+    files = [file for folder in manifest.folders(output) for file in Path(folder).rglob("part-*")]
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 

@@ -10,6 +10,7 @@ from newsloom.operators.crawl import html
 from newsloom.operators.records import article_records
 from newsloom.plans.annotate import (
     ANNOTATED_INDEX,
+    OUTLINES,
     AnnotationTable,
     annotate_snapshots,
     collect_entities,
@@ -189,7 +190,7 @@ def test_models_trained_from_the_command_line_annotate(spark, tables, tmp_path,
 
     def outline(name, *options):
         run(tables, output / name, *options, "outline")
-        row = spark.read.parquet(f"{output}/{name}/outlines").where("article_id = 2").first()
+        row = Manifest.load(spark, output / name).read(OUTLINES).where("article_id = 2").first()
         return row.pos_tags[0], [entity.kind for entity in row.entities]
 
     folder = f"{output}/models/annotator/model"
@@ -224,10 +225,10 @@ def test_the_archive_jobs_from_the_command_line(spark, tables, output):
 def test_a_backfill_redoes_only_the_day_that_a_stop_left_half_written(tables, output, monkeypatch):
     write_days = Draft.write_days
 
-    def fail_on_second_index(draft, written, rows, days):
+    def fail_on_second_index(draft, written, rows, days, **options):
         if written == ARTICLE_INDEX and march(2) in days:
             raise OSError("stopped")
-        write_days(draft, written, rows, days)
+        write_days(draft, written, rows, days, **options)
 
     days = Days(march(1), march(2))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
@@ -263,10 +264,10 @@ def test_a_stopped_rerun_leaves_all_of_the_old_day(spark, tables, output, monkey
     rerun = Collector(make_tables(spark, output / "new", captures=captures, sites=SITES), output)
     before = [published_lines(rerun.manifest(), part) for part in DAILY_OUTPUTS]
 
-    def write_all_but_the_index(draft, written, *arguments):
+    def write_all_but_the_index(draft, written, *arguments, **options):
         if written == ARTICLE_INDEX:
             raise OSError("stopped")
-        write_days(draft, written, *arguments)
+        write_days(draft, written, *arguments, **options)
 
     monkeypatch.setattr(Draft, "write_days", write_all_but_the_index)
     with pytest.raises(OSError, match="stopped"):

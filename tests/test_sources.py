@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from newsloom.operators.records import article_records, with_null_text
 from newsloom.plans.archive import import_legacy_files
-from newsloom.plans.publish import export_articles
+from newsloom.plans.publish import ARTICLE_EXPORT, export_articles
 from newsloom.schemas import RECORD, RECORD_FIELDS
 from newsloom.sources import configs, legacy
 from newsloom.sources.batches import BatchedTable, latest_by, summed_by
-from newsloom.sources.dated import DatedTable
 from newsloom.sources.loose_files import read_config_files
+from newsloom.sources.versions import Manifest, Output, publish_days
 from tests.support.compare import assert_same_rows, final_plan, frame, settings, tuples
 from tests.support.sites import article, march
 
@@ -118,13 +118,16 @@ def test_a_rerun_replaces_only_its_own_days(spark, tmp_path, file_format):
     def rows(*values):
         return frame(spark, "text string, run_date date", values)
 
-    table = DatedTable(spark, f"{tmp_path}/table", "text string", file_format)
-    assert tuples(table.read()) == []
-    first_day = rows(*[(text, march(1)) for text in ODD_TEXTS])
-    table.write(first_day.union(rows(("old", march(2)), ("old", march(3)))))
-    table.write(rows(("new", march(2))), days=[march(2), march(3)])
-    assert tuples(table.read()) == tuples(first_day.union(rows(("new", march(2)))))
-    assert all("2020-03-02" in path for path in table.read([march(2), march(9)]).inputFiles())
+    path, table = str(tmp_path), Output("table", "text string", file_format)
+    assert tuples(Manifest.load(spark, path).read(table)) == []
+    untouched = rows(*[(text, march(1)) for text in ODD_TEXTS], ("of no day", None))
+    old = untouched.union(rows(("old", march(2)), ("old", march(3))))
+    opened_before = publish_days(path, table, old).read(table)
+    rerun = publish_days(path, table, rows(("new", march(2))), days=[march(2), march(3)])
+    assert tuples(rerun.read(table)) == tuples(untouched.union(rows(("new", march(2)))))
+    some_days = rerun.read(table, [march(2), march(9)])
+    assert all("2020-03-02" in file for file in some_days.inputFiles())
+    assert tuples(opened_before) == tuples(old)
 
 
 def test_bulk_files_round_trip_however_they_are_split(spark, tmp_path):
@@ -138,7 +141,7 @@ def test_bulk_files_round_trip_however_they_are_split(spark, tmp_path):
         assert_same_rows(documents.select("url", *RECORD_FIELDS), articles.toArrow())
 
     export_articles(articles, str(tmp_path), "news")
-    (file,) = (tmp_path / "export" / "articles").glob("part-*")
+    (file,) = Path(*Manifest.load(spark, tmp_path).folders(ARTICLE_EXPORT)).rglob("part-*")
     lines = [json.loads(line) for line in file.read_bytes().splitlines()]
     assert {action["index"]["_index"] for action in lines[::2]} == {"news"}
     assert len({action["index"]["_id"] for action in lines[::2]}) == len(records) == len(lines) / 2
