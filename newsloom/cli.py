@@ -173,7 +173,7 @@ def _import_legacy(tables: Tables, options: argparse.Namespace) -> None:
     if options.files:
         files = legacy.read_files(tables.spark, options.files)
     else:
-        files = tables.read_spread("legacy_snapshots")
+        files = legacy.in_pieces(tables.read("legacy_snapshots"))
     archive.import_legacy_files(files, options.output)
 
 

@@ -30,7 +30,8 @@ def store_snapshots(records: DataFrame, output: str, days: Days | None = None) -
 def import_legacy_files(files: DataFrame, output: str) -> DataFrame:
     """Migrate old daily files into a table by run date and return it; quarantine broken ones.
 
-    `files` has a row per file like `legacy_snapshots`, or per piece as `legacy.read_files` gives.
+    `files` has a row per file like `legacy_snapshots`, or per piece as `legacy.read_files` and
+    `legacy.in_pieces` give.
     """
     decoded = materialize(legacy.decode_files(files))
     records = clean_records(legacy.stored_records(decoded)).select(

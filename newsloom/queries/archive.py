@@ -12,6 +12,7 @@ from newsloom.plans import archive, publish, releases
 from newsloom.plans.loading import load_current
 from newsloom.runtime import new_work_folder
 from newsloom.schemas import RECORD_FIELDS
+from newsloom.sources import legacy
 from newsloom.sources.bulk import DEFAULT_INDEX
 from newsloom.sources.tables import Tables
 from newsloom.sources.versions import SNAPSHOTS
@@ -56,7 +57,7 @@ def snapshot_store(
 
 def legacy_snapshot_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the old twice-encoded daily files, migrated to a typed table."""
-    files = Tables(spark, data_dir).read_spread("legacy_snapshots")
+    files = legacy.in_pieces(Tables(spark, data_dir).read("legacy_snapshots"))
     return archive.import_legacy_files(files, new_work_folder(spark))
 
 

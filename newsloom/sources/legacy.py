@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.arrays import bind, last_entry_per_key
 from newsloom.functions.dates import calendar_date
 from newsloom.operators.joins import Lookup
+from newsloom.runtime import spread
 from newsloom.sources.byte_ranges import ByteRange, RangeSource, byte_ranges
 
 PIECE_BYTES = 2**22
@@ -22,6 +23,7 @@ _NUMBER, _FIELD = rb'\\"\d{1,10}\\"', rb'\\"(?:source|url|type|title|subtitle|bo
 _NEXT_RECORD = _SPACE.join([b"", _NUMBER, b":", rb"\{", _FIELD])
 _BOUNDARY = re.compile(rb"\}%b,(?=%b)" % (_SPACE, _NEXT_RECORD))
 _SEARCH_BYTES, _MAX_BOUNDARY_BYTES = 2**16, 2**10
+_MAX_TASKS = 2**16
 
 _RECORDS = """map<string, struct<source: string, url: string, type: string, title: string,
     subtitle: string, body: string, date: string, tag: string>>"""
@@ -68,6 +70,36 @@ def read_files(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -
     return pieces.withColumn("snapshot_id", F.xxhash64("file_name"))
 
 
+def in_pieces(files: DataFrame, piece_chars: int = PIECE_BYTES) -> DataFrame:
+    """A table like `legacy_snapshots` with its long payloads cut as `read_files` cuts files.
+
+    A stored value is still read by one task, but all of them decode it. Only such payloads are
+    shuffled, unless the table has too few splits for the cores.
+    """
+    is_long = F.coalesce(F.octet_length("payload") > piece_chars, F.lit(False))
+    n_bytes = files.where(is_long).agg(F.sum(F.octet_length("payload"))).first()[0]
+    if not n_bytes:
+        return spread(files)
+    # A piece ends at the first boundary behind `piece_chars` characters, or with the payload.
+    comma = f"{_SPACE.decode()},(?={_NEXT_RECORD.decode()})"
+    piece = rf"(?s)\G(.{{{piece_chars}}}.*?\}}(?={comma})|.+)(?:{comma})?"
+    texts = F.regexp_extract_all("payload", F.lit(piece), 1)
+
+    def closed(texts: Column) -> Column:
+        return F.transform(
+            texts,
+            lambda text, no: F.concat_ws(
+                "", F.when(no > 0, '"{'), text, F.when(no < F.size(texts) - 1, '}"')
+            ),
+        )
+
+    cut = F.posexplode(bind(texts, closed)).alias(_PIECE, "payload")
+    pieces = files.where(is_long).select("snapshot_id", "file_name", cut)
+    n_tasks = min(n_bytes // piece_chars + 1, _MAX_TASKS)
+    dealt = pieces.repartition(n_tasks, "snapshot_id", _PIECE)
+    return spread(files.where(~is_long)).withColumn(_PIECE, F.lit(0)).unionByName(dealt)
+
+
 def _parse_whole(text: Column, data_type: str) -> Column:
     """`text` as one complete JSON value of `data_type`, or null.
 

@@ -108,9 +108,22 @@ def test_a_large_legacy_file_is_read_by_several_tasks_as_if_whole(spark, tmp_pat
     whole = frame(spark, "legacy_snapshots", files)
     assert (records, quarantined) == imported(whole, f"{tmp_path}/whole")
     assert (len(records), len(quarantined)) == (100, 6)
-    of_one_file = legacy.read_files(spark, files[0][1], piece_bytes=150)
-    task_nos, sizes = zip(*tuples(of_one_file.select(F.spark_partition_id(), F.length("payload"))))
-    assert len(set(task_nos)) > 1 and max(sizes) < 300
+    assert (records, quarantined) == imported(legacy.in_pieces(whole, 900), f"{tmp_path}/cut")
+
+    from_file = legacy.read_files(spark, files[0][1], piece_bytes=150)
+    for of_one in from_file, legacy.in_pieces(whole.where("snapshot_id = 0"), 150):
+        task_nos, sizes = zip(*tuples(of_one.select(F.spark_partition_id(), F.length("payload"))))
+        assert len(set(task_nos)) > 1 and max(sizes) < 300
+
+
+def test_a_stored_payload_of_many_megabytes_is_cut_between_its_records(spark):
+    records = {str(no): {"url": str(no), "body": "ข่าว😀}, " * 500} for no in range(2500)}
+    payload = json.dumps(json.dumps(records, ensure_ascii=False), ensure_ascii=False)
+    files = frame(spark, "legacy_snapshots", [(1, "a.json", payload), (2, "b.json", None)])
+    *pieces, absent = tuples(legacy.in_pieces(files), "snapshot_id", "piece_start", "payload")
+    decoded = [json.loads(json.loads(text)) for *_, text in pieces]
+    assert [entry for piece in decoded for entry in piece.items()] == list(records.items())
+    assert len(pieces) == 3 and absent == (2, 0, None)
 
 
 @pytest.mark.parametrize("file_format", ["json", "parquet"])
