@@ -71,8 +71,11 @@ REPORTS = {
 
 
 def _collector(tables: Tables, options: argparse.Namespace) -> Collector:
-    inputs = {"configs": options.configs, "archives": options.archives}
-    return Collector(tables, options.output, **inputs, **_index_files(options))
+    return Collector(tables, options.output, **_input_files(options), **_index_files(options))
+
+
+def _input_files(options: argparse.Namespace) -> dict:
+    return {name: getattr(options, name) for name in ("configs", "archives", "saved_pages")}
 
 
 def _index_files(options: argparse.Namespace) -> dict:
@@ -126,9 +129,8 @@ def _annotate(tables: Tables, options: argparse.Namespace) -> None:
 
 def _daily(tables: Tables, options: argparse.Namespace) -> None:
     """Collect some days and annotate them."""
-    annotator, files = _annotator(tables, options), _index_files(options)
-    inputs = {"configs": options.configs, "archives": options.archives}
-    annotate.run_daily_jobs(tables, annotator, options.output, options.days, **inputs, **files)
+    annotator, files = _annotator(tables, options), _input_files(options) | _index_files(options)
+    annotate.run_daily_jobs(tables, annotator, options.output, options.days, **files)
 
 
 def _outline(tables: Tables, options: argparse.Namespace) -> None:
@@ -288,6 +290,7 @@ def build_parser() -> argparse.ArgumentParser:
     inputs.add_argument(
         "--archives", action="append", default=[], help="a WARC file or folder; may be repeated"
     )
+    inputs.add_argument("--saved-pages", help="a folder of .html files that state their address")
     inputs.add_argument("--word-list", help="a text file with one term per line")
     inputs.add_argument("--models", help="a folder with a subfolder for each of the six models")
     inputs.add_argument(

@@ -55,3 +55,8 @@ def ascii_digits(text: Column) -> Column:
 def _digit_values() -> tuple[str, str]:
     digits = "".join(filter(str.isdecimal, map(chr, _DIGIT_PLANES)))
     return digits, "".join(str(unicodedata.decimal(digit)) for digit in digits)
+
+
+def url_host(url: Column) -> Column:
+    """The host of an absolute URL in lower case, without user and port."""
+    return F.lower(F.regexp_extract(url, "^[^/]*//(?:[^/?#]*@)?([^/?#:]*)", 1))

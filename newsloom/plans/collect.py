@@ -8,10 +8,11 @@ Everything is written below one output folder:
     pages/          the page that stands for each URL on each day
     quarantine/     unreadable configuration files, pages and links, with the reason
     manifests/      which files of the dated tables count; a day is complete once it is listed here
-    captures/       what was imported from crawl archives
+    captures/       what was imported from crawl archives and saved pages
 """
 
 import datetime as dt
+import functools
 import itertools
 from collections.abc import Callable, Collection, Iterable, Sequence
 
@@ -27,7 +28,7 @@ from newsloom.runtime import concurrently, materialize, spread
 from newsloom.sources import bulk, warc
 from newsloom.sources.configs import categories, unreadable_configs
 from newsloom.sources.files import unique_name
-from newsloom.sources.loose_files import read_config_files
+from newsloom.sources.loose_files import read_config_files, read_saved_captures
 from newsloom.sources.tables import Tables, write_and_read, write_quarantine
 from newsloom.sources.versions import SNAPSHOTS, Draft, Manifest, Output, publish_days
 
@@ -75,12 +76,27 @@ def import_archives(
     return write_and_read(captures, f"{output}/captures/import={unique_name()}")
 
 
+def import_saved_pages(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Store the `.html` files below `folder` as a new table of captures, and return it.
+
+    Files that do not state their address go to the quarantine, since no link could find them.
+    """
+    pages = read_saved_captures(spark, folder)
+    captures = pages.where(F.isnotnull("url")).drop("file_name")
+    stored = write_and_read(captures, f"{output}/captures/import={unique_name()}")
+    # Names and ids come from the listing, so no file is opened a second time.
+    left_out = pages.select("capture_id", "file_name").join(stored, "capture_id", "left_anti")
+    problem = F.lit("the page does not state its address").alias("problem")
+    write_quarantine(left_out.select("file_name", problem), f"{output}/quarantine/saved_pages")
+    return stored
+
+
 class Collector:
     """The collection jobs over `tables`. Where `days` is optional, None means all captured days.
 
     With `configs`, a JSON file or a folder of them, categories come from there and not the table.
-    With `archives`, the paths of WARC files or folders, so do the captures. No index file has more
-    than `max_file_bytes`, unless it holds just one document.
+    With `archives`, the paths of WARC files or folders, or `saved_pages`, a folder of HTML files,
+    so do the captures. No index file has more than `max_file_bytes`, unless it holds one document.
     """
 
     def __init__(
@@ -91,6 +107,7 @@ class Collector:
         configs: str | None = None,
         archives: Sequence[str] = (),
         max_file_bytes: int = bulk.INDEX_FILE_BYTES,
+        saved_pages: str | None = None,
     ) -> None:
         self._spark = tables.spark
         self._tables = tables
@@ -98,7 +115,9 @@ class Collector:
         self._sites = tables.read("sites")
         self._output = output
         self._index, self._max_file_bytes = index, max_file_bytes
-        self._imported = import_archives(self._spark, archives, output) if archives else None
+        self._imported = [import_archives(self._spark, archives, output)] if archives else []
+        if saved_pages:
+            self._imported.append(import_saved_pages(self._spark, saved_pages, output))
 
     def collect(self, days: Days, as_of: dt.datetime | None = None) -> None:
         """The daily job: replace the snapshots, index files and rejects of `days`, all at once.
@@ -213,7 +232,8 @@ class Collector:
         return manifest.read(NUMBERED_REJECTS, days)
 
     def _captures(self, days: Days | None) -> DataFrame:
-        captures = self._imported or self._tables.read("captures")
+        sources = self._imported or [self._tables.read("captures")]
+        captures = functools.reduce(DataFrame.unionByName, sources)
         return captures.where(days.cover(F.col("fetched_at"))) if days else captures
 
     def _daily_listings(self, captures: DataFrame) -> DataFrame:

@@ -3,15 +3,68 @@
 Each file becomes one row of the table of the same content. Its id is a hash of its path.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.functions.arrays import bind
+from newsloom.functions.text import url_host
 from newsloom.sources.files import require_path
 
+_ADDRESS = r"""(https?://[^\s"'<>]++)"""
+_SAVED_FROM = rf"(?i)<!--\s*saved from url=\(\d{{4}}\){_ADDRESS}"
+# Comments, scripts and the body may hold tags that speak of other pages.
+_NOT_OF_THE_HEAD = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|<body\b.*"
+
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved `.html` files as a `pages` table; url is the file's URI."""
-    return _whole_files(spark, folder, "*.html").toDF("page_id", "url", "html")
+    """Saved `.html` files as a `pages` table. url is `own_address`, or else the file's URI."""
+    url = F.coalesce(own_address(F.col("text")), "path")
+    pages = _whole_files(spark, folder, "*.html").select("file_id", url, "text")
+    return pages.toDF("page_id", "url", "html")
+
+
+def read_saved_captures(spark: SparkSession, folder: str, kind: str = "article") -> DataFrame:
+    """Saved `.html` files as successful `captures` of a `kind`, with their file_name.
+
+    A page was fetched when its file was last changed. url and site are null without `own_address`.
+    """
+    files = _whole_files(spark, folder, "*.html").withColumn("url", own_address(F.col("text")))
+    return files.select(
+        F.col("file_id").alias("capture_id"),
+        url_host(F.col("url")).alias("site"),
+        "url",
+        F.lit(kind).alias("kind"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.lit(200).alias("status"),
+        F.col("text").alias("html"),
+        F.col("path").alias("file_name"),
+    )
+
+
+def own_address(html: Column) -> Column:
+    """The absolute URL that a page has for itself, or null.
+
+    The note that a browser adds on saving comes first, then the canonical link, then og:url.
+    """
+
+    def declared(head: Column) -> Column:
+        canonical = _address_in(head, "link", "rel", "canonical", "href")
+        shared = _address_in(head, "meta", "property", "og:url", "content")
+        return F.regexp_replace(F.coalesce(canonical, shared), "&(?:amp|#0*38);", "&")
+
+    head = F.regexp_replace(html, _NOT_OF_THE_HEAD, "")
+    return F.coalesce(_first_match(html, _SAVED_FROM), bind(head, declared))
+
+
+def _address_in(head: Column, tag: str, key: str, value: str, attribute: str) -> Column:
+    """The URL in `attribute` of the first `tag` that has one and whose attribute `key` is `value`."""
+    equals = r"""\s*=\s*["']?\s*"""
+    is_wanted = rf"""(?=[^<>]*?\s{key}{equals}{value}["'\s/>])"""
+    return _first_match(head, rf"(?i)<{tag}\b{is_wanted}[^<>]*?\s{attribute}{equals}{_ADDRESS}")
+
+
+def _first_match(text: Column, pattern: str) -> Column:
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
 
 
 def read_config_files(spark: SparkSession, path: str) -> DataFrame:
@@ -19,7 +72,8 @@ def read_config_files(spark: SparkSession, path: str) -> DataFrame:
 
     A file whose name is a number has that id, which lets names decide the order of the files.
     """
-    files = _whole_files(spark, path, "*.json").toDF("config_id", "file_name", "config_json")
+    read = _whole_files(spark, path, "*.json").select("file_id", "path", "text")
+    files = read.toDF("config_id", "file_name", "config_json")
     number = F.regexp_extract("file_name", r"/(-?\d+)\.json\z", 1).try_cast("bigint")
     return files.withColumn("config_id", F.coalesce(number, "config_id"))
 
@@ -27,5 +81,5 @@ def read_config_files(spark: SparkSession, path: str) -> DataFrame:
 def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     require_path(spark, folder, f"{pattern} files")
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    return files.select(F.xxhash64("path"), "path", text)
+    text = F.make_valid_utf8(F.col("content").cast("string")).alias("text")
+    return files.select(F.xxhash64("path").alias("file_id"), "path", "modificationTime", text)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import iso_instant
+from newsloom.functions.text import url_host
 from newsloom.runtime import new_work_folder
 from newsloom.sources import warc_records
 from newsloom.sources.byte_ranges import ByteRange, RangeSource, byte_ranges
@@ -77,7 +78,6 @@ def read_archives(
 
     own, target = F.col("own"), F.regexp_replace(header("WARC-Target-URI"), r"^<(.*)>\z", "$1")
     is_http = (header("WARC-Type") == "response") & ~target.rlike("(?i)^(?!https?:)[a-z]+:")
-    host = F.lower(F.regexp_extract(target, "^[^/]*//(?:[^/?#]*@)?([^/?#:]*)", 1))
     fetched_at = iso_instant(header("WARC-Date"))
     record_hash = F.xxhash64(header("WARC-Record-ID"), target, fetched_at)
     unusable = (
@@ -91,7 +91,7 @@ def read_archives(
         .where(F.isnotnull("problem") | is_fetch)
         .select(
             F.coalesce(own["capture_id"], record_hash).alias("capture_id"),
-            F.coalesce(own["site"], host).alias("site"),
+            F.coalesce(own["site"], url_host(target)).alias("site"),
             F.coalesce(own["exact_url"], target).alias("url"),
             F.coalesce(own["kind"], F.lit(kind)).alias("kind"),
             fetched_at.alias("fetched_at"),
