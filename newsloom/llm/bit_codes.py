@@ -82,6 +82,8 @@ class Quantizer:
         """
         points, n_bits = self.rotate(queries), self.rotation.shape[1]
         bounds = np.zeros((len(codes.bits), len(points)))
+        if math.isinf(confidence):
+            return bounds
         # The inner product with the signs is looked up byte by byte, so codes are never unpacked.
         for no, byte in enumerate(codes.bits.T):
             bounds += (_SIGNS @ points[:, 8 * no : 8 * no + 8].T).take(byte, axis=0)

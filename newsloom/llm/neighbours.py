@@ -3,7 +3,8 @@
 The index is a table with each vector's code beside the vector itself, and is never shuffled.
 Queries come to it in blocks of bounded size. A task estimates the distances from the codes, and
 measures a vector exactly only if its lower bound is within the query's reach: the distance of the
-k-th nearest found so far. Rows whose cells lie beyond that reach are skipped altogether.
+k-th nearest found so far. Rows whose cells lie beyond that reach are skipped altogether, and so are
+the copies of a vector that would lose every tie.
 
 The rows are dealt at random into waves, each seven times as large as all before it. A wave starts
 from the reach that the earlier ones established, so it reports about 7k rows per query however
@@ -87,7 +88,7 @@ class VectorIndex:
         wave = F.ceil(F.log(float(_WAVE_GROWTH), F.greatest(_lot() * n_first_waves, F.lit(1))))
         coded = with_computed(rows, F.col("embedding"), _CODES, lambda: encode)
         dealt = coded.withColumn("wave", F.least(wave, F.lit(last_wave)))
-        by_cell = dealt.sortWithinPartitions("wave", "cell")
+        by_cell = dealt.sortWithinPartitions("wave", "cell", F.xxhash64("embedding"), "vec_id")
         by_cell.write.parquet(f"{folder}/rows", partitionBy="wave")
 
         model = {name: array.tolist() for name, array in vars(quantizer).items()}
@@ -107,6 +108,8 @@ class VectorIndex:
         score is the exact distance in double precision, and ties go to the smaller vec_id. Rows
         with the query's own id are not its candidates. A repeated candidate is listed once per
         copy. A query id that is repeated is searched once, with the least of its vectors.
+
+        With an infinite `confidence` no estimate is trusted, and the result is the true one.
         """
         once = _usable(queries).groupBy(F.col("vec_id").alias("query_id"))
         asked = store(once.agg(F.min("embedding").alias("embedding")))
@@ -123,6 +126,15 @@ class VectorIndex:
         reader = self._spark.read.schema("query_id bigint, rank int, vec_id bigint, score double")
         return reader.parquet(*[f"{folder}/{self._n_waves - 1}" for folder in folders])
 
+    def recall(self, queries: DataFrame, k: int = 10, confidence: float = CONFIDENCE) -> float:
+        """The share of the true neighbours of `queries` that `search` finds; 1 if there are none.
+
+        Finding the true ones may measure every row against every query, so ask for a few.
+        """
+        true, found = (self.search(queries, k, c).drop("rank") for c in (math.inf, confidence))
+        n_true = true.count()
+        return true.intersectAll(found).count() / n_true if n_true else 1.0
+
     def _search_block(self, block: _Block, folder: str) -> None:
         """Write the best found up to each wave to a subfolder with that wave's number."""
         columns = f"vec_id bigint, embedding {self._vector_type}, {_CODES}, wave int"
@@ -180,11 +192,14 @@ class _Search:
         bits = batches.byte_parts(rows["bits"])[0].reshape(len(rows), -1)
         scalars = {name: rows[name].to_numpy() for name in Codes._fields if name != "bits"}
         codes = Codes(bits=bits, **scalars)
+        if not (can_win := _can_win_a_tie(ids, vectors, block.k)).all():
+            ids, vectors = ids[can_win], vectors[can_win]
+            codes = Codes(*(values[can_win] for values in codes))
         for queries in self._within_reach(codes):
             bounds = block.quantizer.lower_bounds(codes, self._coded(queries), block.confidence)
             # No comparison holds for NaN, and it sorts last.
             bounds[ids[:, None] == block.ids[queries]] = np.nan
-            if np.isinf(self._reach[queries]).any() and len(rows) > 2 * block.k:
+            if np.isinf(self._reach[queries]).any() and len(ids) > 2 * block.k:
                 # The most promising rows come first, to give the queries a reach.
                 promising = np.partition(bounds, 2 * block.k, axis=0)[2 * block.k]
                 row_nos, columns = (bounds < promising).nonzero()
@@ -228,6 +243,19 @@ class _Search:
         self._reach[changed] = np.minimum(self._reach[changed], self.scores[changed, -1])
 
 
+def _can_win_a_tie(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """False for the copies of a vector that follow enough others to fill any query's `k` places.
+
+    One id may be the query's own, so `k` + 1 ids stay, each at most `k` times. Only copies that lie
+    together in order of their ids are compared, which is how the index stores them.
+    """
+    opens = np.append(True, (vectors[1:] != vectors[:-1]).any(axis=1) | (ids[1:] < ids[:-1]))
+    opens_id = opens | batches.is_first(ids)
+    id_no, copy_no = batches.expand(np.diff(np.flatnonzero(opens_id), append=len(ids)))
+    n_earlier_ids = id_no - np.maximum.accumulate(id_no * opens)
+    return (n_earlier_ids <= k) & (copy_no < k)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     values = F.col("embedding")
     if vectors.select(values).dtypes[0][1] != "array<float>":

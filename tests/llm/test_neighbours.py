@@ -94,6 +94,29 @@ def test_a_third_of_the_rows_are_one_vector_and_ties_go_to_smaller_ids(spark):
     assert tuples(found) == every_pair(rows, range(0, 3000, 300))
 
 
+def test_copies_that_would_lose_every_tie_are_not_measured(spark, tmp_path):
+    vectors = clustered(30_000, 16, 1)
+    vectors[::3] = vectors[0]
+    rows = [*enumerate(vectors.tolist()), *[(0, vectors[0].tolist())] * 40][::-1]
+    index = VectorIndex.build(table(spark, rows).coalesce(1), str(tmp_path / "index"))
+    asked = np.array([0, 3, 33, 29_997])
+    block = neighbours._Block(index._quantizer, asked, vectors[asked].astype(float), 10, 2.5)
+    search = neighbours._Search(block)
+    for part in pq.read_table(tmp_path / "index" / "rows").to_batches(2048):
+        search.visit(part)
+    assert search.ids.ravel().tolist() == [other for _, _, other, _ in every_pair(rows, asked)]
+    assert search.n_measured < 0.05 * len(asked) * 10_000
+
+
+def test_the_index_measures_its_own_recall(spark):
+    rows = list(enumerate(clustered(2000, 64, 10).tolist()))
+    index, asked = VectorIndex.build(table(spark, rows)), table(spark, rows[:40])
+    assert recall(index.search(asked, confidence=math.inf), rows, range(40)) == 1
+    careless = recall(index.search(asked, confidence=0), rows, range(40))
+    assert index.recall(asked, confidence=0) == careless < 0.99
+    assert index.recall(table(spark, [])) == 1
+
+
 def test_odd_rows_and_empty_tables(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf]]
     rows = [(0, [3.0, 4.0]), (0, [3.0, 4.0]), (1, [3.0]), (2, [0.0, 8.0]), (2, [0.0, 8.0])]
