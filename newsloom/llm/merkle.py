@@ -13,15 +13,18 @@ hashed where they are scanned.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from newsloom.llm.corpus import store, unused_name
 from newsloom.operators.joins import join_summary
 from newsloom.operators.ordering import number_rows
-from newsloom.runtime import new_work_folder
+from newsloom.runtime import new_work_folder, no_rows
 from newsloom.sources.tables import write_and_read
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -141,6 +144,31 @@ class MerkleManifest:
         keyed = docs.withColumn(digest, F.unhex(leaf_digest()))
         return keyed.join(leaves, digest, "left_anti").drop(digest)
 
+    def damaged(self) -> DataFrame:
+        """Where the stored digests do not follow from those below: part, lang, level, position.
+
+        Proofs are regenerated from stored nodes, so one altered or lost node fails the intact rows
+        of its whole subtree. This tells such damage from changed documents, and reads none of them.
+        part is `groups` in a language's tree, `subroots` where that tree's root enters the top
+        tree, `top` inside that one, and `root`. What does not apply to a part is null.
+        """
+        groups, top, key = self._groups, self._top, ["tree", "digest"]
+        entered = top.level(0, "group string").select("group", "digest").toDF(*key)
+        stated = top.spark.range(1).select(F.unhex(F.lit(self.root)).alias("digest")).dropna()
+        found = [
+            *(("groups", places) for places in groups.contradictions()),
+            ("subroots", _unmatched(groups.roots().select(key), entered)),
+            *(("top", places.drop("tree")) for places in top.contradictions()),
+            ("root", _unmatched(top.roots().select("digest"), stated)),
+        ]
+        places = reduce(
+            lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
+            (places.withColumn("part", F.lit(part)) for part, places in found),
+            no_rows(top.spark, StructType.fromDDL(f"{_NODES}, level int")),
+        )
+        lang = F.when(F.col("tree") != "", F.substr("tree", F.lit(2))).alias("lang")
+        return places.select("part", lang, "level", "position").distinct()
+
     def _entries(self) -> DataFrame:
         return self._groups.level(0, "doc_id bigint")
 
@@ -180,12 +208,7 @@ class _Forest:
             last, n_levels = last // arity**stride, n_levels + 1
         forest = cls(leaves.sparkSession, folder, arity, stride, n_levels)
         for no in range(1, n_levels):
-            tops = forest._regenerate(nodes).select(
-                "tree",
-                F.col("subtree").alias("position"),
-                F.unhex(F.col(f"nodes_{stride}")[0]).alias("digest"),
-            )
-            nodes = write_and_read(tops, f"{folder}/level={no * stride}")
+            nodes = write_and_read(forest._tops(nodes), f"{folder}/level={no * stride}")
         return forest
 
     def level(self, no: int, *more_columns: str) -> DataFrame:
@@ -195,6 +218,12 @@ class _Forest:
     def roots(self) -> DataFrame:
         return self.level(self.n_levels - 1)
 
+    def contradictions(self) -> Iterator[DataFrame]:
+        """Per stored level above the leaves: where it differs from what the one below gives."""
+        for no in range(1, self.n_levels):
+            differing = _unmatched(self._tops(self.level(no - 1)), self.level(no))
+            yield differing.withColumn("level", F.lit(no * self.stride))
+
     def descend(self, leaves: DataFrame, above: DataFrame, are_few: bool = False) -> DataFrame:
         """Hand the proof and other columns that `above` has for each root down to some `leaves`."""
         if self.n_levels == 1:
@@ -231,6 +260,11 @@ class _Forest:
             .select(*wanted.columns, *inherited)
         )
 
+    def _tops(self, stored: DataFrame) -> DataFrame:
+        """The next stored level above `stored`."""
+        digest = F.unhex(F.col(f"nodes_{self.stride}")[0]).alias("digest")
+        return self._regenerate(stored).select("tree", F.col("subtree").alias("position"), digest)
+
     def _regenerate(self, stored: DataFrame) -> DataFrame:
         """One row per tree and subtree, with its hex digests by height: nodes_0, nodes_1, ..."""
 
@@ -256,6 +290,13 @@ def _has_parents(nodes: Column) -> Column:
     return (F.col("subtree") > 0) | (F.size(nodes) > 1)
 
 
+def _unmatched(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows that two tables of the same columns do not have equally often."""
+    signed = one.withColumn("sign", F.lit(1)).unionByName(other.withColumn("sign", F.lit(-1)))
+    balances = signed.groupBy(*one.columns).agg(F.sum("sign").alias("balance"))
+    return balances.where(F.col("balance") != 0).drop("balance")
+
+
 def _id_and_digest() -> list[Column]:
     return [F.col("doc_id").cast("bigint"), F.unhex(leaf_digest()).alias("digest")]
 

@@ -1,5 +1,7 @@
 """The manifest against trees that are built whole, in memory."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +77,35 @@ def test_changed_missing_and_added_rows_are_told(spark):
     assert tuples(manifest.unlisted(offered), "n_chars") == [(0,), (1,), (31,)]
 
 
+def test_damage_to_the_manifest_is_located_without_the_documents(spark, tmp_path):
+    original, copy = tmp_path / "original", tmp_path / "copy"
+    docs = in_groups(spark, {"aa": 11, None: 6, "": 1})
+    manifest = MerkleManifest.build(docs, str(original), arity=2, stride=2)
+    assert manifest.damaged().isEmpty()
+
+    # The damage is made up for the test: an altered leaf and subroot, a lost leaf, another root.
+    altered = {("groups/level=0", "=aa", 9), ("top/level=0", "", 1)}
+    lost = "groups/level=0", "", 1
+    for level in original.glob("*/level=*"):
+        name, nodes = str(level.relative_to(original)), pq.read_table(level, partitioning=None)
+        placed = {(name, node["tree"], node["position"]): node for node in nodes.to_pylist()}
+        for place in altered & placed.keys():
+            placed[place]["digest"] = bytes(32)
+        placed.pop(lost, None)
+        (copy / name).mkdir(parents=True)
+        pq.write_table(pa.Table.from_pylist([*placed.values()], nodes.schema), copy / name / "part")
+    header = "".join(file.read_text() for file in original.glob("header/part-*"))
+    (copy / "header").write_text(header.replace(manifest.root, "0" * 64))
+
+    assert tuples(MerkleManifest(spark, str(copy)).damaged()) == [
+        ("groups", None, 2, 0),
+        ("groups", "aa", 2, 2),
+        ("root", None, None, None),
+        ("subroots", "", None, None),
+        ("top", None, 2, 0),
+    ]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = odd_documents(spark).withColumns(dict.fromkeys(["tree", "position", "proof"], F.lit(1)))
     manifest = MerkleManifest.build(docs)
@@ -83,5 +114,5 @@ def test_odd_rows_and_an_empty_table(spark):
     assert manifest.unlisted(docs).isEmpty()
 
     empty = MerkleManifest.build(documents(spark, []))
-    assert empty.root is None and empty.verify(docs).isEmpty()
+    assert empty.root is None and empty.verify(docs).isEmpty() and empty.damaged().isEmpty()
     assert empty.unlisted(docs).count() == docs.count()
