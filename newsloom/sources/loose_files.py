@@ -57,7 +57,7 @@ def own_address(html: Column) -> Column:
 
 
 def _address_in(head: Column, tag: str, key: str, value: str, attribute: str) -> Column:
-    """The URL in `attribute` of the first `tag` that has one and whose attribute `key` is `value`."""
+    """The URL in `attribute` of the first `tag` that has one and whose `key` is `value`."""
     equals = r"""\s*=\s*["']?\s*"""
     is_wanted = rf"""(?=[^<>]*?\s{key}{equals}{value}["'\s/>])"""
     return _first_match(head, rf"(?i)<{tag}\b{is_wanted}[^<>]*?\s{attribute}{equals}{_ADDRESS}")
