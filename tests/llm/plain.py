@@ -77,7 +77,7 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, min_chars in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_chars
