@@ -91,16 +91,30 @@ class DenseTagger:
         return np.pad(votes, ((0, 0), (0, 1), (0, 0)))
 
 
+def decision_fields(n_taggers: int, outputs: Sequence[str]) -> str:
+    """The names and types of the arrays <output>_<number> that `decide_all` returns."""
+    fields = (f"{name}_{no} {_OUTPUT_TYPES[name]}" for no in range(n_taggers) for name in outputs)
+    return ", ".join(fields)
+
+
+def decide_all(
+    taggers: Sequence[DenseTagger], batch: TokenBatch, outputs: Sequence[str]
+) -> pa.Array:
+    """Per document of the batch, a struct of the `decision_fields`."""
+    lists = {
+        f"{name}_{no}": batch.per_document(result[name])
+        for no, result in enumerate(tagger.decide(batch) for tagger in taggers)
+        for name in outputs
+    }
+    return pa.StructArray.from_arrays(list(lists.values()), names=list(lists))
+
+
 def dense_decisions(taggers: Broadcast, n_taggers: int, outputs: Sequence[str]) -> Column:
     """A struct with the array <output>_<number> for each tagger, over the row's `tokens`."""
-    fields = {f"{name}_{no}": _OUTPUT_TYPES[name] for no in range(n_taggers) for name in outputs}
 
-    @F.arrow_udf(", ".join(f"{name} {data_type}" for name, data_type in fields.items()))
+    @F.arrow_udf(decision_fields(n_taggers, outputs))
     def decide(documents: pa.Array) -> pa.Array:
-        batch = TokenBatch(documents)
-        decided = [tagger.decide(batch) for tagger in taggers.value]
-        lists = [batch.per_document(result[name]) for result in decided for name in outputs]
-        return pa.StructArray.from_arrays(lists, names=list(fields))
+        return decide_all(taggers.value, TokenBatch(documents), outputs)
 
     # Without the mark, a filter on the result would be pushed down and tag every row again.
     return decide.asNondeterministic()("tokens")

@@ -1,96 +1,122 @@
-"""Scores tokens with linear taggers of any size, by joining their tables to the tokens."""
+"""Scores tokens with taggers of any size, by joining their tables to bundles of whole texts.
 
-from collections.abc import Mapping, Sequence
+A bundle gets the entry of each of its distinct tokens once, and is then scored in one task as if
+its part of the taggers had been broadcast. The texts are shuffled once, and never as single tokens.
+"""
 
+import itertools
+import math
+from collections.abc import Callable, Mapping, Sequence
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from newsloom.functions.text import digest
-from newsloom.functions.tokens import casing
-from newsloom.operators.joins import join_salted, join_summary
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from newsloom.functions.arrays import array_literal
+from newsloom.functions.tokens import Casing, casing
+from newsloom.operators.joins import in_own_tasks, join_summary
+from newsloom.operators.language.dense_scoring import DenseTagger, decide_all, decision_fields
+from newsloom.operators.language.inference import TokenBatch
 from newsloom.operators.language.vocabulary import look_up_words
-from newsloom.runtime import materialize
+from newsloom.sources.tables import store_compactly
 
+TOKENS_PER_BUNDLE = 2**19
 
-def with_joined_decisions(
+_CELL = ("shift", "label_no", "weight")
+
+
+def with_bundle_scores(
     docs: DataFrame,
-    vocab: DataFrame,
-    weights: DataFrame,
-    n_labels: Mapping[str, int],
-    outputs: Sequence[str],
+    find_entries: Callable[[DataFrame], DataFrame],
+    score: Callable[[TokenBatch, pa.Table], Sequence[pa.Array]],
+    columns: str,
 ) -> DataFrame:
-    """Add `decisions`, a struct with the array <output>_<number> for each task in `n_labels`.
+    """Add `columns`, which `score` computes from a bundle's `tokens` and their entries.
 
-    Rows need no key: equal token lists are scored once and found again by their digest.
+    `find_entries` gets each distinct token once, and returns its entries with the column token.
     """
-    keyed = docs.withColumn("text_key", digest("tokens"))
-    tokens = (
-        keyed.select("text_key", "tokens", F.size("tokens").alias("n_tokens"))
-        .distinct()
-        .select("text_key", "n_tokens", F.posexplode("tokens").alias("pos", "token"))
-    )
-    found = look_up_words(tokens, vocab, list(n_labels))
-    best = _best_labels(found, _weights_by_feature(weights, n_labels))
-
-    def in_order(task: str, output: str) -> Column:
-        own = F.when(F.col("task") == task, F.struct("pos", f"best.{output}"))
-        return F.sort_array(F.collect_list(own))[output]
-
-    lists = {
-        f"{output}_{number}": in_order(task, output)
-        for number, task in enumerate(n_labels)
-        for output in outputs
-    }
-    per_text = best.groupBy("text_key").agg(*[values.alias(name) for name, values in lists.items()])
-    no_tokens = F.when(F.size("tokens") == 0, F.array())
-    decisions = F.struct(*[F.coalesce(name, no_tokens).alias(name) for name in lists])
-    decided = join_summary(keyed, per_text, ["text_key"], "left")
-    return decided.select(*docs.columns, decisions.alias("decisions"))
+    bundled, n_bundles = _in_bundles(docs)
+    uses = bundled.select(F.col("bundle").alias("for_bundle"), F.explode("tokens").alias("token"))
+    asked = store_compactly(uses.fillna({"token": ""}).distinct())
+    entries = join_summary(asked, find_entries(asked.select("token").distinct()), ["token"])
+    kept = docs.columns
+    schema = StructType([*bundled.drop("bundle").schema, *StructType.fromDDL(columns)])
+    arrow_schema = to_arrow_schema(schema)
 
+    def with_scores(texts: pa.Table, own_entries: pa.Table) -> pa.Table:
+        scores = score(TokenBatch(texts["tokens"].combine_chunks()), own_entries)
+        return pa.table([*texts.select(kept).columns, *scores], schema=arrow_schema)
 
-def _feature(kind: str, value: Column) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), value.cast("bigint").alias("value"))
+    needed = in_own_tasks(entries, "for_bundle", n_bundles)
+    paired = in_own_tasks(bundled, "bundle", n_bundles).cogroup(needed)
+    return paired.applyInArrow(with_scores, schema)
 
 
-def _any_token() -> Column:
-    """A feature that every token has. Its zero weights make every label a candidate."""
-    return _feature("any", F.lit(0))
+def _in_bundles(docs: DataFrame) -> tuple[DataFrame, int]:
+    """`docs` with their bundle, and the number of bundles. Rows need no key, and may be copies.
 
-
-def _weights_by_feature(weights: DataFrame, n_labels: Mapping[str, int]) -> DataFrame:
-    labels = [{"task": task, "label_no": no} for task, n in n_labels.items() for no in range(n)]
-    candidates = weights.sparkSession.createDataFrame(
-        pa.Table.from_pylist(labels), "task string, label_no int"
-    )
-    zeros = candidates.withColumns({"feature": _any_token(), "shift": F.lit(0), "weight": F.lit(0)})
-    features = F.array(_feature("word", F.col("word_id")), _feature("casing", F.col("casing")))
-    return (
-        weights.join(candidates, ["task", "label_no"], "left_semi")
-        .withColumn("feature", F.explode(features))
-        .where(F.isnotnull("feature.value"))
-        .withColumnRenamed("word_id", "weight_word_id")
-        .unionByName(zeros, allowMissingColumns=True)
+    Each partition is dealt into bundles of its own, so rows that were gathered by day stay so.
+    """
+    place = {"text_part": F.spark_partition_id(), "text_no": F.monotonically_increasing_id()}
+    stored = store_compactly(docs.withColumns(place))
+    n_tokens = F.sum(F.greatest(F.size("tokens"), F.lit(1)))
+    sizes = dict(stored.groupBy("text_part").agg(n_tokens).collect())
+    parts = range(max(sizes, default=0) + 1)
+    counts = [math.ceil(sizes.get(part, 0) / TOKENS_PER_BUNDLE) for part in parts]
+    first, count = (
+        F.get(array_literal(numbers, "int"), "text_part")
+        for numbers in (itertools.accumulate(counts, initial=0), counts)
     )
+    bundle = (first + F.try_mod("text_no", count)).cast("int")
+    return stored.withColumn("bundle", bundle).drop(*place), max(sum(counts), 1)
 
 
-def _best_labels(tokens: DataFrame, weights: DataFrame) -> DataFrame:
-    """Every token votes for the labels of its neighbours; `best` has the winner and its score."""
-    features = F.array(
-        _feature("word", F.col("word_id")), _feature("casing", casing(F.col("form"))), _any_token()
+def with_joined_decisions(
+    docs: DataFrame,
+    vocab: DataFrame,
+    weights: DataFrame,
+    n_labels: Mapping[str, int],
+    outputs: Sequence[str],
+) -> DataFrame:
+    """Add `decisions`, a struct with the array <output>_<number> for each task in `n_labels`."""
+    # These sums do not grow with the vocabulary, and every bundle needs them.
+    by_casing = (
+        weights.where(F.col("casing").between(0, len(Casing) - 1))
+        .groupBy("task", "casing", "shift", "label_no")
+        .agg(F.sum("weight").alias("weight"))
+        .toArrow()
     )
-    counted_by_word = F.coalesce(F.col("word_id") == F.col("weight_word_id"), F.lit(False))
-    # The salted join reads its rows twice.
-    placed = materialize(tokens.select("text_key", "n_tokens", "pos", "task", "word_id", "form"))
-    voters = placed.withColumn("feature", F.explode(features)).drop("form")
-    key = ["task", "feature"]
+
+    def score(batch: TokenBatch, entries: pa.Table) -> list[pa.Array]:
+        numbers = np.arange(len(entries))
+        forms = pa.table({"task": entries["task"], "token": entries["form"], "word_id": numbers})
+        owners = numbers.repeat(pc.list_value_length(entries["shift"]).fill_null(0).to_numpy())
+        cells = {name: pc.list_flatten(entries[name]) for name in _CELL}
+        by_word = pa.table({"task": entries["task"].take(owners), "word_id": owners, **cells})
+        own_weights = pa.concat_tables([by_casing, by_word], promote_options="permissive")
+        taggers = [DenseTagger.build(*sized, forms, own_weights) for sized in n_labels.items()]
+        return [decide_all(taggers, batch, outputs)]
+
+    def find_entries(tokens: DataFrame) -> DataFrame:
+        return _with_word_weights(look_up_words(tokens, vocab, list(n_labels)), weights)
+
+    columns = f"decisions struct<{decision_fields(len(n_labels), outputs)}>"
+    return with_bundle_scores(docs, find_entries, score, columns)
+
+
+def _with_word_weights(found: DataFrame, weights: DataFrame) -> DataFrame:
+    """token, task, form, and the lists shift, label_no and weight of what the word adds."""
+    key = ["task", "word_id"]
+    listed = F.collect_list(F.struct("casing", *_CELL)).alias("cells")
+    by_word = weights.dropna(subset=key).groupBy(*key).agg(listed)
+    # A weight that names the form's casing too is counted with the casings.
+    own = F.filter("cells", lambda cell: ~cell["casing"].eqNullSafe(F.col("shape")))
     return (
-        join_salted(voters, key, lambda asked: asked.join(weights.hint("merge"), key))
-        .where((F.col("feature.kind") != "casing") | ~counted_by_word)
-        .withColumn("pos", F.col("pos") - F.col("shift"))
-        .where(F.col("pos").between(0, F.col("n_tokens") - 1))
-        .groupBy("text_key", "task", "pos", "label_no")
-        .agg(F.sum("weight").alias("score"))
-        .groupBy("text_key", "task", "pos")
-        .agg(F.max(F.struct("score", -F.col("label_no"), "label_no")).alias("best"))
+        join_summary(found.withColumn("shape", casing(F.col("form"))), by_word, key, "left")
+        .withColumn("cells", own)
+        .select("token", "task", "form", *[F.col("cells")[name].alias(name) for name in _CELL])
     )
