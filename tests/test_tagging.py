@@ -79,6 +79,20 @@ def test_linear_taggers_follow_their_definition(spark, max_rows):
     )
 
 
+def test_each_tagger_counts_with_its_own_size_towards_the_broadcast_limit(spark):
+    # One tagger has many words and the other many labels and shifts, but both are small.
+    vocab = [("org", f"w{no}", no) for no in range(20_000)] + [("pos", "w0", 0)]
+    weights = [("org", 0, 0, None, 1, 1)] + [("pos", shift, 0, None, 1, 1) for shift in range(9)]
+    tables = TaggerTables(
+        frame(spark, "task string, token string, word_id bigint", vocab),
+        frame(spark, "tagger_weights", weights),
+        frame(spark, "tagger_models", [("org", ["O", "B"]), ("pos", list(map(str, range(200))))]),
+    )
+    docs = frame(spark, "tokens array<string>", [(["w0", "w1"],)])
+    plan = LinearTaggers(tables).tag(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def test_blank_bodies_keep_their_rows_and_a_last_entity_counts(spark, tmp_path):
     annotator = load_annotator(make_tables(spark, tmp_path, **LANGUAGE_TABLES))
     bodies = frame(spark, "no int, body string", enumerate([None, " \n", "up", "ACME, ACME"]))
