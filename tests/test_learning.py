@@ -12,7 +12,7 @@ from newsloom.learning.taggers import train_taggers
 from newsloom.operators.language import discourse
 from newsloom.operators.language.tagging import LinearTaggers
 from newsloom.sources.taggers import TaggerError
-from tests.support.compare import frame, settings, tuples
+from tests.support.compare import frame, settings, shuffled_bytes, tuples
 
 DOCS = "doc_id bigint, tokens array<string>"
 
@@ -23,6 +23,17 @@ def test_the_segmenter_learns_new_words_and_drops_terms_that_mislead(spark):
     assert tuples(terms, "term") == [("unused",), ("กลม",), ("ตา",)]
 
 
+def test_the_segmenter_counts_its_cuts_without_shuffling_the_texts(spark):
+    chance, endings = random.Random(7), [["ตา", "", "กลม"], ["ตาก", None, "ลม"]]
+    texts = [chance.choices(["ก่อน", "หุ้น", " "], k=200) + endings[no % 3 > 0] for no in range(600)]
+    docs, before = frame(spark, DOCS, enumerate(texts)), shuffled_bytes(spark)
+    terms = learn_terms(docs, frame(spark, "term string", []))
+    counts = {term: rest for term, *rest in tuples(terms)}
+    assert shuffled_bytes(spark) - before < 600 * 200
+    assert counts["ตาก"] == counts["ลม"] == [400, 200] and counts["ตา"] == [0, 0]
+    assert counts["หุ้น"] == [sum(text.count("หุ้น") for text in texts), 0]
+
+
 def test_taggers_learn_from_context_and_label_unseen_words(spark):
     def example(number):
         tokens = ["and", "mr", f"name{number}", "spoke", "and", "left", f"noun{number}"]
