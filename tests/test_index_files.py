@@ -1,21 +1,24 @@
 """The bulk-load files of whole indexes: their sizes, and what a stop or a rerun leaves."""
 
+import functools
 import json
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from newsloom import cli
+from newsloom.operators.joins import Lookup
 from newsloom.operators.records import article_records
-from newsloom.plans import publish
+from newsloom.plans import annotate, publish
 from newsloom.plans.annotate import ANNOTATED_INDEX, annotate_snapshots
 from newsloom.plans.archive import store_snapshots
 from newsloom.plans.collect import ARTICLE_INDEX
 from newsloom.plans.loading import load_annotator
 from newsloom.sources import bulk
 from newsloom.sources.versions import Manifest
-from tests.support.compare import frame, make_tables, replay, tuples
+from tests.support.compare import frame, make_tables, replay, shuffled_bytes, tuples
 from tests.support.sites import LANGUAGE_TABLES, SITES, article, march, notice, notice_list
 
 
@@ -53,6 +56,22 @@ def test_a_day_that_loses_documents_to_a_later_one_is_packed_again(spark, tmp_pa
     assert len(json.dumps(index["u1"])) > 1000
 
 
+def test_documents_are_not_shuffled_if_their_urls_are_too_many_to_broadcast(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(annotate, "Lookup", functools.partial(Lookup, max_bytes=0))
+    monkeypatch.setattr(annotate, "spread", lambda scan: scan)
+    draw, output = random.Random(0), f"{tmp_path}/out"
+    rows = [article(no, f"u{no % 28}", 1, draw.randbytes(5000).hex()) for no in range(30)]
+    store_snapshots(article_records(frame(spark, "articles", rows)), output)
+    annotator = load_annotator(make_tables(spark, tmp_path, **LANGUAGE_TABLES))
+    before = shuffled_bytes(spark)
+    annotate_snapshots(spark, annotator, output)
+    assert shuffled_bytes(spark) - before < 2 * sum(len(row["body"]) for row in rows)
+    index = annotate.read_annotated_index(spark, output)
+    assert tuples(index, "url", "body") == sorted((row["url"], row["body"]) for row in rows[2:])
+
+
 def test_a_stopped_export_leaves_the_earlier_one_and_a_rerun_disturbs_no_reader(spark, tmp_path):
     def export(articles):
         return publish.export_articles(articles, str(tmp_path), max_file_bytes=900)
