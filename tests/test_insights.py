@@ -5,6 +5,7 @@ import os
 import random
 import uuid
 
+import numpy as np
 import pytest
 
 from newsloom.learning.vectors import neighbour_check, train_word_vectors
@@ -178,6 +179,23 @@ def test_one_exact_block_is_enough_where_the_search_does_well(share_found):
     assert share_found(docs, 8) == (pytest.approx(1), 1)
 
 
+def test_a_failed_search_is_not_widened_where_exact_passes_are_cheaper(spark, monkeypatch):
+    chance, words = random.Random(2), [f"w{no}" for no in range(400)]
+    docs = [chance.choices(words, [1 / (9 + no) for no in range(400)], k=40) for _ in range(2600)]
+    search, widths = related._search, []
+    monkeypatch.setattr(related, "_search", lambda *a: widths.append(a[-1]) or search(*a))
+    index = postings(frame(spark, "article_id int, tokens array<string>", enumerate(docs)))
+    own, other, found = map(np.array, zip(*tuples(related_articles(index, entries_per_block=9000))))
+    assert widths == [1]
+
+    counts = np.array([[doc.count(word) for word in words] for doc in docs])
+    vectors = counts * np.log(len(docs) / (counts > 0).sum(axis=0))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = vectors @ vectors.T - np.eye(len(docs))
+    np.testing.assert_allclose(found, cosines[own, other])
+    np.testing.assert_allclose(np.sort(found.reshape(-1, 5)), np.sort(cosines)[:, -5:])
+
+
 def test_words_used_alike_get_alike_vectors(spark):
     docs = [["the", noun, verb, "up"] for noun in ("bank", "fund") for verb in ("rose", "fell")]
     docs += [["alone"], []]
