@@ -1,7 +1,8 @@
 """Topics of the news by latent Dirichlet allocation.
 
 Every word is hashed into a fixed number of buckets, so the model's size does not depend on the
-vocabulary. No word is left out and every iteration reads all articles.
+vocabulary. No word is left out, and every iteration draws from all articles, with replacement,
+about as many as there are.
 """
 
 import numpy as np
@@ -13,7 +14,9 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.learning.lda import fit_lda
 from newsloom.operators.joins import last_row
+from newsloom.runtime import materialize
 
 N_BUCKETS = 2**16
 
@@ -56,7 +59,9 @@ def train_topics(
         optimizeDocConcentration=False,
         seed=seed,
     )
-    return PipelineModel([*encoder, lda.fit(PipelineModel(encoder).transform(docs))])
+    terms = F.unwrap_udt(F.col("used"))["indices"].alias("terms")
+    encoded = PipelineModel(encoder).transform(docs).select(terms)
+    return PipelineModel([*encoder, fit_lda(lda, encoded, weights[used])])
 
 
 def _bucket_weights(hashed: DataFrame) -> np.ndarray:
@@ -71,7 +76,9 @@ def _bucket_weights(hashed: DataFrame) -> np.ndarray:
 def describe_topics(model: PipelineModel, docs: DataFrame, n_words: int = 10) -> DataFrame:
     """Each topic with its top_words: for its likeliest buckets, their commonest word in `docs`."""
     hasher, slicer, _, lda = model.stages
-    uses = docs.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    present = docs.select(F.explode(F.array_distinct("words")).alias("word"))
+    # Otherwise the join's test for a null bucket is pushed down, and hashes every use of a word.
+    uses = materialize(present.groupBy("word").count())
     bucket = F.get(F.unwrap_udt(F.col("used"))["indices"], 0).alias("bucket")
     hashed = PipelineModel([hasher, slicer]).transform(uses.withColumn("words", F.array("word")))
     names = last_row(hashed.select(bucket, "count", "word"), ["bucket"], ["count", "word"])
