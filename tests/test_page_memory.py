@@ -5,7 +5,11 @@ import tracemalloc
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from newsloom.operators.crawl import html
 from newsloom.operators.crawl.html import Rule, select_from_all
+from tests.support.compare import settings
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def test_a_batch_of_pages_is_never_held_as_python_objects_at_once(spark, monkeypatch):
@@ -22,3 +26,26 @@ def test_a_batch_of_pages_is_never_held_as_python_objects_at_once(spark, monkeyp
         tracemalloc.stop()
     assert peak < pages.nbytes / 4
     assert [row and dict(row)["text"][0][0]["text"] for row in fields.to_pylist()] == [None, *texts]
+
+
+def test_pages_reach_a_worker_in_small_batches_and_a_larger_page_whole(spark, monkeypatch):
+    slices = html._slices
+
+    def checked_slices(pages):
+        if pages[:-1].nbytes > 3 * 2**20:
+            raise MemoryError(f"a batch of {pages.nbytes} bytes")
+        return slices(pages)
+
+    monkeypatch.setattr(html, "_slices", checked_slices)
+    markup = F.expr("concat('<p>', repeat('x', if(id = 500, 5000000, 20000)), '</p>')")
+    with settings(spark, {BATCH_SETTING: "64m"}):
+        spark.conf.unset(BATCH_SETTING)
+        text = select_from_all({"text": Rule("p")}, markup)["text"][0][0]["text"]
+        lengths = spark.range(1000, numPartitions=1).select(F.length(text)).collect()
+    assert [length for (length,) in lengths] == [20_000] * 500 + [5_000_000] + [20_000] * 499
+
+
+def test_reading_pages_keeps_the_batch_limit_of_a_session(spark):
+    with settings(spark, {BATCH_SETTING: "16m"}):
+        select_from_all({"text": Rule("p")}, F.col("html"))
+        assert spark.conf.get(BATCH_SETTING) == "16m"
